@@ -1,0 +1,38 @@
+"""Small control files on whatever storage the session's Hadoop configuration reaches."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The files below one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._store = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._store.makeQualified(self._path(root)).toString().rstrip("/")
+
+    def exists(self, name: str) -> bool:
+        return self._store.exists(self._at(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._store.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear complete or not at all; an existing one is never replaced."""
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._store.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._store.rename(draft, self._at(name)):
+            raise FileExistsError(f"Another writer has published {self.root}/{name}")
+
+    def _at(self, name: str):
+        return self._path(f"{self.root}/{name}")
