@@ -77,6 +77,15 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
+def use_all_local_cores(rows: DataFrame, key: str) -> DataFrame:
+    """On one machine, fix a coming shuffle by ``key`` at one task per core.
+
+    Adaptive execution merges tasks by bytes, and would give a few megabytes of costly rows to one core.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism, key) if is_single_process(spark) else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all and raise the first failure."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

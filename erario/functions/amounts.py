@@ -5,52 +5,70 @@ from pyspark.sql import functions as F
 
 from erario.functions.text import SPACE, trim
 
-MINUS_SIGN = "\u2212"
+MINUS_SIGN = "−"
 
 # Printed around or between digits without meaning: no-break spaces, space, currency, thousands.
-FILLERS = "\u00a0\u202f $,"
+FILLERS = "   $,"
 
-_NUMBER = rf"\A{SPACE}*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACE}*+\z"
-_UNFORMATTED = r"\A-?[0-9]++\.?[0-9]*+\z"
-_AMOUNT_CHARACTERS = rf"\A[-+0-9.()eE{MINUS_SIGN}{FILLERS}{SPACE}]++\z"
+_MINUS = f"[-{MINUS_SIGN}]"
+_FILL = f"[{FILLERS}]*+"
+_PADDING = f"[{FILLERS}{SPACE}]*+"
+_DIGITS = f"[0-9][0-9{FILLERS}]*+"
+_SIGN = f"(?:[-+{MINUS_SIGN}]{_FILL})?"
+_MAGNITUDE = rf"(?:{_DIGITS}(?:\.[0-9{FILLERS}]*+)?|\.{_FILL}{_DIGITS})(?:[eE]{_FILL}{_SIGN}{_DIGITS})?"
 
+# The three ways to print an amount: as a machine would, with fillers, and with an accountant's minus.
+_PLAIN = r"\A-?[0-9]++\.?[0-9]*+\z"
+_FORMATTED = rf"\A{_PADDING}{_SIGN}{_MAGNITUDE}{_PADDING}\z"
+_UNSIGNED = f"{SPACE}*+{_FILL}{_MAGNITUDE}{_PADDING}"
+_NEGATED = rf"\A(?:{SPACE}*+\({_UNSIGNED}\)|{_UNSIGNED}{_MINUS}){SPACE}*+\z"
 
-def normalize_signs(cell: Column) -> Column:
-    """Trim a cell and rewrite ``(x)``, ``x-`` and U+2212 to a leading ``-``; blanks give null."""
-    return F.when(~trim(cell).rlike(r"\A(?i:nan)?\z"), _sign_in_front(cell))
-
-
-def parse_amount(cell: Column) -> Column:
-    """The finite number printed in a cell, else null. Commas never mark decimals."""
-    return _finite_number(_number_text(cell))
-
-
-def parse_each(cells: Column) -> Column:
-    """:func:`parse_amount` for every element of an array."""
-    return F.transform(F.transform(cells, _number_text), _finite_number)
+_DECORATION = rf"[^-+0-9.eE{MINUS_SIGN}]++|{_MINUS}{SPACE}*+\z"
 
 
-def _sign_in_front(cell: Column) -> Column:
-    text = F.replace(trim(cell), F.lit(MINUS_SIGN), F.lit("-"))
+def normalize_signs(cell: Column) -> Column:
+    """Trim a cell and rewrite ``(x)``, ``x-`` and U+2212 to a leading ``-``; blanks give null."""
+    text = _ascii_minus(trim(cell))
     length = F.length(text)
 
     def negated(start: int) -> Column:
         return F.concat(F.lit("-"), trim(text.substr(F.lit(start), length - start)))
 
     return (
-        F.when(text.startswith("(") & text.endswith(")"), negated(2))
+        F.when((text == "") | text.rlike(r"\A(?i)nan\z"), None)
+        .when(text.startswith("(") & text.endswith(")"), negated(2))
         .when(text.endswith("-") & ~text.startswith("-"), negated(1))
         .otherwise(text)
     )
 
 
-def _number_text(cell: Column) -> Column:
-    """The bare decimal notation of a cell. Plain numbers and prose skip the rewriting."""
-    rewritten = F.regexp_extract(F.translate(_sign_in_front(cell), FILLERS, ""), _NUMBER, 1)
-    return F.when(cell.rlike(_UNFORMATTED), cell).when(cell.rlike(_AMOUNT_CHARACTERS), rewritten)
+def parse_amount(cell: Column) -> Column:
+    """The finite number that a cell spells after :func:`normalize_signs` and without its fillers.
 
+    Anything else gives null. Commas never mark decimals.
+    """
+    return _finite(_number(cell))
 
-def _finite_number(text: Column) -> Column:
-    number = F.nullif(text, F.lit("")).cast("double")
+
+def parse_each(cells: Column) -> Column:
+    """:func:`parse_amount` for every element of an array."""
+    return F.transform(F.transform(cells, _number), _finite)
+
+
+def _number(cell: Column) -> Column:
+    """Cells are recognised as printed, so plain numbers and prose are never rewritten."""
+    digits = _ascii_minus(F.regexp_replace(cell, _DECORATION, "")).cast("double")
+    return (
+        F.when(cell.rlike(_PLAIN), cell.cast("double"))
+        .when(cell.rlike(_FORMATTED), digits)
+        .when(cell.rlike(_NEGATED), -digits)
+    )
+
+
+def _finite(number: Column) -> Column:
     # Adding zero turns -0.0 into 0.0.
     return F.when((number > float("-inf")) & (number < float("inf")), number + 0.0)
+
+
+def _ascii_minus(text: Column) -> Column:
+    return F.replace(text, F.lit(MINUS_SIGN), F.lit("-"))

@@ -13,5 +13,5 @@ def surrogate_key(*parts: Column) -> Column:
     for part in parts:
         text = part.cast("string")
         fields += [F.coalesce(F.octet_length(text).cast("string"), F.lit("null")), text]
-    digest = F.unhex(F.sha2(F.concat_ws(":", *fields), 256))
-    return F.translate(F.base64(digest), "+/=", "-_")
+    key = F.substring(F.base64(F.unhex(F.sha2(F.concat_ws(":", *fields), 256))), 1, 43)
+    return F.replace(F.replace(key, F.lit("+"), F.lit("-")), F.lit("/"), F.lit("_"))

@@ -40,10 +40,14 @@ def spending_profiles(lines: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 5, restarts: int = 4) -> DataFrame:
-    """Add each profile's k-means ``cluster`` and its ``distance`` from the cluster's mean."""
+    """Add each profile's k-means ``cluster`` and its ``distance`` from the cluster's mean.
+
+    There are fewer clusters than asked for only if there are fewer distinct profiles.
+    """
     columns = profiles.columns
     profiles, count = materialize_and_count(profiles)
-    if not count:
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     # Seeding samples each partition in order, so partitions and order must follow from the data alone.
     points = materialize(

@@ -15,7 +15,7 @@ from erario.functions.text import SPACE, fold, trim
 from erario.operators import bayes, grid
 from erario.operators.layout import TITLE_ROWS
 from erario.sources.tables import read_sheet_rows
-from erario.statements import BALANCE, STATEMENTS, classify_all
+from erario.statements import BALANCE, by_dataset, classify_all
 
 _COLUMN = ["doc_id", "col_idx"]
 _ROW = ["doc_id", "row_idx"]
@@ -31,8 +31,7 @@ def propose_lines(rows: DataFrame) -> DataFrame:
 
     A measure whose column the sheet lacks is not proposed.
     """
-    classified = classify_all(rows, STATEMENTS)
-    judged = materialize(classified.select(*grid.SHEET_COLUMNS, "row_idx", "cells", *_VERDICT))
+    judged = materialize(classify_all(rows).select(*grid.SHEET_COLUMNS, "row_idx", "cells", *_VERDICT))
     clean, rejected = judged.where(F.col("rejected").isNull()), judged.where(F.col("rejected").isNotNull())
     column_model, row_model = run_together(
         rows.sparkSession,
@@ -70,7 +69,7 @@ def _describe_columns(rows: DataFrame) -> DataFrame:
     cell, in_title = F.col("cell"), F.col("row_idx") < TITLE_ROWS
     columns = (
         grid.explode_cells(rows)
-        .groupBy(*_COLUMN, F.col("dataset").alias("task"))
+        .groupBy(*_COLUMN, "dataset")
         .agg(
             F.collect_list(F.when(in_title & cell.rlike(r"\p{L}"), cell)).alias("titles"),
             F.count("*").alias("filled"),
@@ -86,11 +85,12 @@ def _describe_columns(rows: DataFrame) -> DataFrame:
         *(_tag(kind, F.round(2 * F.col(kind) / F.col("filled"))) for kind in ("coded", "numeric")),
     )
     headings = F.flatten(F.transform("titles", lambda title: bayes.letter_grams(title)))
-    return columns.withColumn("content", content).withColumn("features", F.concat("content", headings))
+    described = {"task": F.col("dataset"), "features": F.concat("content", headings)}
+    return columns.withColumn("content", content).withColumns(described)
 
 
 def _column_role() -> Column:
-    measures = F.coalesce(*(F.when(F.col("task") == s.name, F.lit(list(s.amount_names))) for s in STATEMENTS))
+    measures = by_dataset(lambda statement: F.lit(list(statement.amount_names)))
     measure = F.coalesce(F.get(measures, F.col("amount_number") - 1), F.lit("other"))
     return F.when(F.col("col_idx") == F.col("label_col"), "label").otherwise(measure)
 
@@ -167,7 +167,7 @@ def _lines(rows: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "seccion": F.when(dataset != BALANCE.name, section),
-                "code": F.coalesce(*(F.when(dataset == s.name, s.code_of(label)) for s in STATEMENTS)),
+                "code": by_dataset(lambda statement: statement.code_of(label)),
                 "label": F.nullif(label, F.lit("")),
             }
         )

@@ -38,9 +38,8 @@ def detect_amount_columns(rows: DataFrame, wanted: int, span: int = 10, min_shar
     first = F.col("label_col") + 1
     section = grid.sheet("seccion")
     filled = [F.count(F.get("parsed", offset)).over(section) for offset in range(span)]
-    candidates = F.filter(
-        F.sequence(F.lit(0), F.lit(span - 1)),
-        lambda offset: F.get("filled", offset) / F.col("section_rows") >= min_share,
+    candidates = F.array_compact(
+        F.transform("filled", lambda count, offset: F.when(count / F.col("section_rows") >= min_share, offset))
     )
     outcome = (
         F.when(F.size("candidates") >= wanted, "detected")

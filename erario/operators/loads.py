@@ -24,7 +24,7 @@ def in_force(lines: DataFrame) -> DataFrame:
     return lines.join(last_loads(lines), LOAD, "left_semi").select(*lines.columns)
 
 
-def aggregate_in_force(lines: DataFrame, *group: str, **aggregates: Column) -> DataFrame:
+def aggregate_in_force(lines: DataFrame, /, *group: str, **aggregates: Column) -> DataFrame:
     """Aggregate the rows in force per body, year and ``group``.
 
     Every load is aggregated where it is read, and only those subtotals are shuffled and sifted.

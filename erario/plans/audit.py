@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.execution import materialize, run_together
+from erario.functions.cases import first_case
 from erario.operators.ordering import aggregate_preceding, running_sum
 from erario.plans.extract import Counts, Extraction, count_files
 from erario.plans.loads import JOBS, RELOAD_JOBS, Job, LoadRefused
@@ -96,7 +97,7 @@ def run_audited(
 
 def _plan_runs(jobs: Sequence[Job], store: DataFrame, ledger: Table) -> DataFrame:
     """One row per job and body with files, with its ``run_id`` and a small unique ``number``."""
-    job_name = F.coalesce(*(F.when(F.col("dataset") == job.statement.name, job.name) for job in jobs))
+    job_name = first_case((F.col("dataset") == job.statement.name, job.name) for job in jobs)
     wanted = catalog(store).select("entity", job_name.alias("job_name")).dropna()
     runs = following_run_ids(ledger.read(), wanted).where("is_wanted")
     placed = aggregate_preceding(runs, ["job_name"], ["entity"], place=running_sum(F.lit(1)))
@@ -117,7 +118,8 @@ def _attempt(job: Job, store: DataFrame, warehouse: Warehouse, strict: bool) ->
 def _closing_entries(runs: DataFrame, outcome: Outcome, opening_line: Column) -> DataFrame:
     entries, lines = runs.where(F.col("job_name") == outcome.job.name), [opening_line]
     if outcome.extraction:
-        counts = count_files(F.struct("rows_in", "rows_out", "reason"))
+        report = F.struct("rows_in", "rows_out", "reason")
+        counts = [value.alias(name) for name, value in count_files(report).items()]
         reasons = F.array_join(F.sort_array(F.collect_set("reason")), ", ").alias("reasons")
         entries = entries.join(outcome.extraction.files().groupBy("entity").agg(*counts, reasons), "entity")
         summary = "%d files, %d rejected, %d rows read, %d lines; reasons: [%s]"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions.cases import first_case
 from erario.plans.loads import JOBS, UPSERT_JOBS, Job, job_named
 from erario.sources import notifications
 from erario.sources.tables import read_table
@@ -18,7 +19,7 @@ def choose_jobs(messages: DataFrame) -> DataFrame:
     """
     default = F.lit(messages.sparkSession.conf.get(DEFAULT_JOB_SETTING, None))
     key = F.col("object_key")
-    by_key = F.coalesce(*(F.when(key.startswith(job.statement.folder), job.name) for job in UPSERT_JOBS))
+    by_key = first_case((key.startswith(job.statement.folder), job.name) for job in UPSERT_JOBS)
     by_name = F.nullif(F.col("requested_job"), F.lit(""))
     chosen_by = F.when(by_key.isNotNull(), "key").when(by_name.isNotNull(), "payload").otherwise("default")
     return (

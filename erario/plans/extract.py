@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.execution import materialize_and_measure
+from erario.execution import materialize_and_measure, run_together, use_all_local_cores
 from erario.operators import grid
 from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, workbooks
 from erario.sources.tables import read_workbooks
-from erario.statements import STATEMENTS, Statement
+from erario.statements import STATEMENTS, Statement, by_dataset
 
 _FILE = {"doc_id": "string", "dataset": "string", "entity": "string", "fiscal_year": "int"}
 _NEEDED_FOR_LINES = ("row_idx", "seccion", "label", "code", "amounts", "period_end", "dropped")
@@ -38,26 +38,27 @@ class Counts(NamedTuple):
     rows_out: int
 
 
-def count_files(report: Column) -> list[Column]:
+def count_files(report: Column) -> dict[str, Column]:
     """Aggregates of structs of ``rows_in``, ``rows_out`` and ``reason``, named as in :class:`Counts`."""
     sums = [F.count(report), F.count(report["reason"]), F.sum(report["rows_in"]), F.sum(report["rows_out"])]
-    return [F.zeroifnull(value).alias(name) for value, name in zip(sums, Counts._fields)]
+    return {name: F.zeroifnull(value) for name, value in zip(Counts._fields, sums)}
 
 
 @dataclass(frozen=True)
 class Extraction:
-    """Workbooks that have been decoded and judged once, and their ``totals`` by statement name."""
+    """Workbooks that have been decoded and judged once, and their ``totals`` by statement."""
 
-    _rows: DataFrame
-    totals: dict[str, Counts]
+    _rows: dict[Statement, DataFrame]
+    totals: dict[Statement, Counts]
 
     def lines(self, statement: Statement, *carry: str) -> DataFrame:
         """The table rows of one statement."""
-        return statement.to_lines(statement.own(self._rows), *carry)
+        return statement.to_lines(self._rows[statement], *carry)
 
     def files(self, *carry: str) -> DataFrame:
         """One row per file: sheet rows read, lines produced and, if there are none, the ``reason``."""
-        return self._rows.where(F.col("report").isNotNull()).select(*_FILE, "report.*", *carry)
+        rows = reduce(DataFrame.unionByName, self._rows.values())
+        return rows.where(F.col("report").isNotNull()).select(*_FILE, "report.*", *carry)
 
     def rejects(self) -> DataFrame:
         return self.files().where(F.col("reason").isNotNull())
@@ -69,34 +70,33 @@ class Extraction:
 
 
 def chosen_files(store: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The catalogued files, content included, whose ``doc_id`` has been chosen."""
+    """The catalogued files whose ``doc_id`` has been chosen."""
     return catalog.catalog(store).join(chosen.select("doc_id"), "doc_id", "left_semi")
 
 
 def extract(files: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> Extraction:
     """Decode catalogued files and judge their rows. Only what the loads need is kept, in shared storage."""
-    rows = reduce(DataFrame.unionByName, (_extract_statement(files, statement) for statement in statements))
-    reports = {s.name: F.when(F.col("dataset") == s.name, F.col("report")) for s in statements}
-    rows, totals = materialize_and_measure(
-        rows, **{name: F.array(*count_files(report)) for name, report in reports.items()}
-    )
-    return Extraction(rows, {name: Counts(*counts) for name, counts in totals.items()})
+    results = run_together(files.sparkSession, *(partial(_extract_one, files, s) for s in statements))
+    rows, totals = zip(*results)
+    return Extraction(dict(zip(statements, rows)), dict(zip(statements, totals)))
 
 
-def _extract_statement(files: DataFrame, statement: Statement) -> DataFrame:
-    decoded = workbooks.decode(statement.own(files).select(*_FILE, "modified_at", "content"))
+def _extract_one(files: DataFrame, statement: Statement) -> tuple[DataFrame, Counts]:
+    decoded = workbooks.decode(statement.own(files), "modified_at")
     kept, first = F.col("dropped").isNull(), F.col("row_idx") == 0
     report = F.struct(
         F.col("height").cast("bigint").alias("rows_in"),
         "rows_out",
         F.coalesce("read_error", "rejected", F.when(F.col("rows_out") == 0, "no_lines")).alias("reason"),
     )
-    return (
-        statement.classify(decoded)
+    rows, counts = materialize_and_measure(
+        statement.classify(use_all_local_cores(decoded, "doc_id"))
         .withColumn("rows_out", F.count_if(kept).over(grid.sheet()) * statement.lines_per_row)
         .where(kept | first)
-        .select(*_FILE, "modified_at", *_NEEDED_FOR_LINES, F.when(first, report).alias("report"))
+        .select(*_FILE, "modified_at", *_NEEDED_FOR_LINES, F.when(first, report).alias("report")),
+        **count_files(F.col("report")),
     )
+    return rows, Counts(**counts)
 
 
 def quarantine(store: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -111,8 +111,7 @@ def quarantine(store: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null cell of the statement sheet of every workbook."""
-    files = catalog.catalog(read_workbooks(spark, data_dir)).select(*_FILE, "content")
-    cells = grid.explode_cells(workbooks.decode(files))
+    cells = grid.explode_cells(workbooks.decode(catalog.catalog(read_workbooks(spark, data_dir))))
     return cells.select(*_FILE, "row_idx", "col_idx", "cell", "height", "width")
 
 
@@ -124,6 +123,5 @@ def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read and lines produced for each picked workbook, and the total of its statement."""
     extraction = extract(chosen_files(read_workbooks(spark, data_dir), catalog.file_resolve(spark, data_dir)))
-    totals = (F.when(F.col("dataset") == name, counts.rows_out) for name, counts in extraction.totals.items())
-    files = extraction.files().drop("reason")
-    return files.withColumn("dataset_rows_out", F.coalesce(*totals).cast("bigint"))
+    total = by_dataset(lambda statement: extraction.totals[statement].rows_out)
+    return extraction.files().drop("reason").withColumn("dataset_rows_out", total.cast("bigint"))

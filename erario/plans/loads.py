@@ -35,7 +35,7 @@ def full_reload(
     A rejected file is skipped, which takes its year out of the table; ``strict`` refuses instead.
     """
     extraction = _extract_checked(store, _resolved(store, statement), statement, strict)
-    if not extraction.totals[statement.name].rows_out:
+    if not extraction.totals[statement].rows_out:
         raise LoadRefused(f"None of the {statement.name} workbooks gives a line", extraction)
     reload = partial(warehouse.lines(statement).reload, extraction.lines(statement))
     run_together(warehouse.spark, reload, partial(extraction.record, warehouse))
@@ -110,7 +110,7 @@ def _resolved(store: DataFrame, statement: Statement) -> DataFrame:
 
 def _extract_checked(store: DataFrame, chosen: DataFrame, statement: Statement, strict: bool) -> Extraction:
     extraction = extract(chosen_files(store, chosen), [statement])
-    counts = extraction.totals[statement.name]
+    counts = extraction.totals[statement]
     if not counts.files:
         raise LoadRefused(f"No {statement.name} workbook was found under {statement.folder}", extraction)
     if strict and counts.files_rejected:

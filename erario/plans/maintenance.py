@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import dates, money
+from erario.functions.cases import first_case
 from erario.functions.text import label_or_null
 from erario.operators import loads
 from erario.sinks.table import Table, TableDefinition
@@ -83,7 +84,7 @@ def export_facts(balance: DataFrame, expenditure: DataFrame, revenue: DataFrame,
         stages = F.map_from_arrays(F.lit(STAGES), F.array(*amounts))
         return loads.in_force(lines).select("*", F.explode(stages).alias("stage", "amount"))
 
-    stage = F.coalesce(*(F.when(F.col("type") == t, s) for t, s in zip(BALANCE.amount_names, STAGES)))
+    stage = first_case((F.col("type") == kind, name) for kind, name in zip(BALANCE.amount_names, STAGES))
     parts = {
         BALANCE: loads.in_force(balance)
         .where(stage.isNotNull())

@@ -15,14 +15,16 @@ from erario.statements import STATEMENTS
 
 def ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that discovery passes over, and why."""
+    key = F.col("object_key")
     reason = (
         F.when(F.col("folder_dataset").isNull(), "outside_prefix")
-        .when(F.col("named_dataset").isNotNull(), "other_statement")
+        .when(catalog.named_dataset(key).isNotNull(), "other_statement")
         .otherwise("bad_name")
     )
     return (
         catalog.describe_files(read_table(spark, data_dir, "workbooks"))
         .where(F.col("dataset").isNull())
+        .withColumn("folder_dataset", catalog.folder_dataset(key))
         .select("doc_id", "entity", "folder_dataset", reason.alias("reason"))
     )
 

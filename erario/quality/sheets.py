@@ -23,7 +23,7 @@ def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet row that gives no line, with the rule that dropped it."""
-    rows = classify_all(read_sheet_rows(spark, data_dir), STATEMENTS)
+    rows = classify_all(read_sheet_rows(spark, data_dir))
     return rows.where(F.col("dropped").isNotNull()).select(
         "doc_id", "row_idx", "dataset", F.col("dropped").alias("reason")
     )
@@ -31,7 +31,7 @@ def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of printed figures that load as null, so that silently lost money is noticed."""
-    kept = classify_all(read_sheet_rows(spark, data_dir), STATEMENTS).where(F.col("dropped").isNull())
+    kept = classify_all(read_sheet_rows(spark, data_dir)).where(F.col("dropped").isNull())
     lost = F.zip_with("amount_cols", "amounts", lambda at, amount: F.when(amount.isNull(), grid.cell(at)))
     return (
         kept.select("dataset", "doc_id", "entity", F.explode(lost).alias("cell"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from erario.functions import dates
 from erario.operators import ordering
 from erario.plans.audit import FAILURE_STEP
-from erario.sources import catalog, notifications
+from erario.sources import notifications
 from erario.sources.tables import read_table
+from erario.statements import dataset_where
 
 RUN = ("entity", "job_name", "run_id")
 
@@ -86,7 +87,7 @@ def arrival_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("outcome") == "success")
         .select(
             "entity",
-            catalog.dataset_where(lambda s: F.col("job_name").startswith(s.job_prefix)).alias("dataset"),
+            dataset_where(lambda s: F.col("job_name").startswith(s.job_prefix)).alias("dataset"),
             F.col("started_at").alias("sent_at"),
             F.struct("started_at", "job_name", "run_id", "ended_at").alias("run"),
         )

@@ -5,49 +5,45 @@ A file store is a DataFrame of ``doc_id`` (the body, a slash and the object's ke
 """
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.sources.tables import read_table
-from erario.statements import STATEMENTS, Statement
+from erario.statements import STATEMENTS, Statement, dataset_where
 
 # One body's statement for one year.
 FILING = ["dataset", "entity", "fiscal_year"]
 
 
-def dataset_where(applies: Callable[[Statement], Column]) -> Column:
-    """The name of the first statement for which the condition holds, else null."""
-    return F.coalesce(*(F.when(applies(statement), statement.name) for statement in STATEMENTS))
-
-
 def folder_dataset(key: Column) -> Column:
     """The statement under whose folder an object key lies; case matters."""
     return dataset_where(lambda statement: key.startswith(statement.folder))
 
 
-def describe_keys(objects: DataFrame) -> DataFrame:
-    """Add what ``object_key`` reveals.
+def named_dataset(key: Column) -> Column:
+    """The statement whose file name an object key ends in, whatever its folder."""
+    return dataset_where(lambda statement: key.rlike(_key_pattern("", statement)))
+
 
-    ``folder_dataset`` and ``named_dataset`` are the statements that its folder and its file name point
-    to. ``dataset`` is set only if the two agree, which makes the object a statement file.
-    """
+def describe_keys(objects: DataFrame) -> DataFrame:
+    """Add ``dataset``, ``fiscal_year`` and ``is_exact`` where ``object_key`` is that of a statement file."""
     key = F.col("object_key")
-    file_name = F.substring_index(key, "/", -1)
     year = F.substring(key, -len("2024.xlsx"), 4)
-    named = dataset_where(lambda s: file_name.rlike(rf"\A(?i){re.escape(s.file_stem)}[0-9]{{4}}\.xlsx\z"))
     usual_keys = [F.concat(F.lit(s.folder + s.file_stem), year, F.lit(".xlsx")) for s in STATEMENTS]
-    agree = F.col("folder_dataset") == F.col("named_dataset")
-    return objects.withColumns({"folder_dataset": folder_dataset(key), "named_dataset": named}).withColumns(
+    return objects.withColumns(
         {
-            "dataset": F.when(agree, F.col("folder_dataset")),
-            "fiscal_year": F.when(agree, year).cast("int"),
+            "dataset": dataset_where(lambda statement: key.rlike(_key_pattern(statement.folder, statement))),
+            "fiscal_year": year.try_cast("int"),
             "is_exact": key.isin(*usual_keys),
         }
     )
 
 
+def _key_pattern(folder: str, statement: Statement) -> str:
+    return rf"(?s)\A{re.escape(folder)}(?:.*/)?(?i:{re.escape(statement.file_stem)}[0-9]{{4}}\.xlsx)\z"
+
+
 def describe_files(store: DataFrame) -> DataFrame:
     """Split ``doc_id`` into ``entity`` and ``object_key`` and apply :func:`describe_keys`."""
     entity = F.substring_index("doc_id", "/", 1)

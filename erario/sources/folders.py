@@ -1,10 +1,11 @@
-"""Folder trees as a file store, with the same columns as the ``workbooks`` table."""
+"""Folder trees as a file store, which every job takes in place of the ``workbooks`` table."""
 
 import os
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,19 @@ ENTRIES_PER_TASK = 1_000
 Roots = str | Sequence[str] | Mapping[str, str]
 
 
-def read_folders(spark: SparkSession, roots: Roots) -> DataFrame:
+def read_folders(spark: SparkSession, roots: Roots, descents: int = 100) -> DataFrame:
     """All files below the roots, to any depth. Of one path under two roots the newer file counts.
 
-    Executors list the trees level by level, so no process ever holds the whole listing, and a file is
-    fetched only if a query still wants it after its filters. Unlike Spark's ``binaryFile`` source this
-    also sees empty files, which must be rejected rather than overlooked.
+    Executors share out the subfolders to list, so no process ever holds the whole listing. In place of
+    ``content`` each file has its ``root`` and ``path``, and is fetched only once a job has chosen it. Unlike
+    Spark's ``binaryFile`` source this also sees empty files, which must be rejected, not overlooked.
     """
-    tops = [(_absolute(root), "", body) for body, root in _bodies_and_roots(roots)]
-    folders, waiting = spark.createDataFrame(tops, "root string, path string, doc_id string"), len(tops)
+    tops = [{"root": _absolute(root), "path": "", "doc_id": body} for body, root in _bodies_and_roots(roots)]
+    folders, waiting = spark.createDataFrame(pa.Table.from_pylist(tops)), len(tops)
     levels, listed = [], 0
     while waiting:
         children = folders.repartition(_tasks(spark, waiting), "root", "path").mapInArrow(
-            listing.list_children, from_arrow_schema(listing.ENTRY_FIELDS)
+            partial(listing.list_below, descents=descents), from_arrow_schema(listing.ENTRY_FIELDS)
         )
         children, found = materialize_and_measure(children, folders=F.count_if("is_folder"), all=F.count("*"))
         levels.append(children.where(~F.col("is_folder")))
@@ -46,15 +47,17 @@ def read_folders(spark: SparkSession, roots: Roots) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max(F.struct("modified_at", "root", "path", "size_bytes")).alias("file"))
         .repartition(_tasks(spark, listed), F.xxhash64("doc_id"))
-        .select(
-            "doc_id",
-            "file.modified_at",
-            "file.size_bytes",
-            F.arrow_udf(listing.fetch, "binary")("file.root", "file.path").alias("content"),
-        )
+        .select("doc_id", "file.modified_at", "file.size_bytes", "file.root", "file.path")
     )
 
 
+def with_content(files: DataFrame) -> DataFrame:
+    """Fetch the ``content`` of files that were listed by :func:`read_folders`; others have it already."""
+    if "content" in files.columns:
+        return files
+    return files.withColumn("content", F.arrow_udf(listing.fetch, "binary")("root", "path")).drop("root", "path")
+
+
 def watch_folders(spark: SparkSession, roots: Roots, max_files: int = 100_000) -> DataFrame:
     """The files below the roots as a stream, ``max_files`` to a batch.
 

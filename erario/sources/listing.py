@@ -1,6 +1,7 @@
 """Listing and fetching files inside tasks. This module imports nothing else from the package."""
 
 import posixpath
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,14 +19,18 @@ ENTRY_FIELDS = pa.schema(
 )
 
 
-def list_children(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files and folders directly inside each folder, whose ``path`` is relative to ``root``."""
+def list_below(folders: Iterator[pa.RecordBatch], descents: int) -> Iterator[pa.RecordBatch]:
+    """The entries below each folder, whose ``path`` is relative to its ``root``.
+
+    A batch descends into ``descents`` subfolders itself, and returns the others to be shared out again.
+    """
     for batch in folders:
-        stores = _open_stores(batch["root"])
-        for folder in batch.to_pylist():
+        stores, waiting, allowance = _open_stores(batch["root"]), deque(batch.to_pylist()), descents
+        while waiting:
+            folder, entries = waiting.popleft(), []
             store, base = stores[folder["root"]]
-            children = [
-                {
+            for child in store.get_file_info(fs.FileSelector(posixpath.join(base, folder["path"]))):
+                entry = {
                     "root": folder["root"],
                     "path": posixpath.join(folder["path"], child.base_name),
                     "doc_id": posixpath.join(folder["doc_id"], child.base_name),
@@ -33,9 +38,12 @@ def list_children(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     "modified_at": child.mtime,
                     "size_bytes": child.size,
                 }
-                for child in store.get_file_info(fs.FileSelector(posixpath.join(base, folder["path"])))
-            ]
-            yield pa.RecordBatch.from_pylist(children, ENTRY_FIELDS)
+                if entry["is_folder"] and allowance:
+                    waiting.append(entry)
+                    allowance -= 1
+                else:
+                    entries.append(entry)
+            yield pa.RecordBatch.from_pylist(entries, ENTRY_FIELDS)
 
 
 def fetch(roots: pa.Array, paths: pa.Array) -> pa.Array:

@@ -6,21 +6,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from erario.operators.grid import SHEET_COLUMNS
 from erario.sources import xlsx
-from erario.statements import STATEMENTS
+from erario.sources.folders import with_content
+from erario.statements import by_dataset
 
 # Tasks carry the decoder with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def decode(files: DataFrame) -> DataFrame:
-    """One row per row of each catalogued file's statement sheet, in place of its ``content``.
+def decode(files: DataFrame, *carry: str) -> DataFrame:
+    """One row per row of each catalogued file's statement sheet, with the file's ``carry`` columns.
 
     Adds ``row_idx``, ``cells`` and the sheet's ``height`` and ``width``. A file that cannot be read
     gives a single row without cells whose ``read_error`` says why, and never affects another file.
     Spark cannot push a filter through the decoder, so choose the files first.
     """
-    sheet_name = F.coalesce(*(F.when(F.col("dataset") == s.name, s.sheet_name) for s in STATEMENTS))
-    carried = [field for field in files.schema if field.name != "content"]
-    schema = StructType(carried + from_arrow_schema(xlsx.ROW_FIELDS).fields)
-    return files.withColumn("sheet_name", sheet_name).mapInArrow(xlsx.decode_batches, schema)
+    sheet_name = by_dataset(lambda statement: statement.sheet_name).alias("sheet_name")
+    inputs = with_content(files).select("content", sheet_name, *SHEET_COLUMNS, *carry)
+    schema = StructType(inputs.schema.fields[2:] + from_arrow_schema(xlsx.ROW_FIELDS).fields)
+    return inputs.mapInArrow(xlsx.decode_batches, schema)
+
+
+def unreadable(decoded: DataFrame) -> DataFrame:
+    """The files that :func:`decode` set aside, with their ``reason``."""
+    return decoded.select(*SHEET_COLUMNS, F.col("read_error").alias("reason")).dropna(subset="reason")

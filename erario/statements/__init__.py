@@ -1,10 +1,30 @@
 """The three annual statements: where their files lie and how their sheets become lines."""
 
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from erario.functions.cases import first_case
 from erario.statements.balance import BALANCE
-from erario.statements.base import Statement, classify_all
+from erario.statements.base import Statement
 from erario.statements.expenditure import EXPENDITURE
 from erario.statements.revenue import REVENUE
 
 STATEMENTS = (BALANCE, EXPENDITURE, REVENUE)
 
-__all__ = ["BALANCE", "EXPENDITURE", "REVENUE", "STATEMENTS", "Statement", "classify_all"]
+
+def classify_all(rows: DataFrame) -> DataFrame:
+    """Every row of the three statements with the verdict of its own statement."""
+    return reduce(DataFrame.unionByName, (statement.classify(rows) for statement in STATEMENTS))
+
+
+def dataset_where(applies: Callable[[Statement], Column]) -> Column:
+    """The name of the first statement for which the condition holds, else null."""
+    return first_case((applies(statement), statement.name) for statement in STATEMENTS)
+
+
+def by_dataset(value: Callable[[Statement], object]) -> Column:
+    """The value for the statement that the row's ``dataset`` names."""
+    return first_case((F.col("dataset") == statement.name, value(statement)) for statement in STATEMENTS)

@@ -1,8 +1,6 @@
 """What the three statements have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,8 +112,3 @@ class Statement(ABC):
     @abstractmethod
     def _shape(self, kept: DataFrame) -> DataFrame:
         """Add the table's columns."""
-
-
-def classify_all(rows: DataFrame, statements: Iterable[Statement]) -> DataFrame:
-    """Every row of the given statements with the verdict of its own statement."""
-    return reduce(DataFrame.unionByName, (statement.classify(rows) for statement in statements))

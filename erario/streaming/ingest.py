@@ -58,10 +58,11 @@ def ingest_notified(
     """
 
     def load_batch(batch: DataFrame) -> None:
-        doc_id = F.when(F.col("folder_dataset").isNotNull(), F.concat("entity", F.lit("/"), "object_key"))
+        doc_id = F.when(F.col("dataset").isNotNull(), F.concat("entity", F.lit("/"), "object_key"))
         records = materialize(
-            catalog.describe_keys(notifications.route(batch))
+            notifications.route(batch)
             .withColumns({"arrived_at": F.col("sent_at"), "doc_id": doc_id})
+            .transform(catalog.describe_keys)
             .select(*FILING, *_RANK)
         )
         extraction = extract(chosen_files(read_store(), lookup_side(records.select("doc_id").distinct())))
