@@ -13,8 +13,8 @@ from erario.plans.extract import quarantine
 from erario.plans.loads import JOBS, RELOAD_JOBS, Job, backfill, job_named
 from erario.session import cluster_session
 from erario.sinks.warehouse import Warehouse
-from erario.sources.folders import Roots, read_folders, watch_folders
-from erario.sources.tables import read_workbooks, stream_table
+from erario.sources.folders import Roots, look_up_files, read_folders, watch_folders
+from erario.sources.tables import look_up_workbooks, read_workbooks, stream_table
 from erario.streaming import health, ingest, spending, uploads
 from erario.streaming.runner import Schedule
 
@@ -107,7 +107,8 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     spark, schedule = warehouse.spark, Schedule(options.checkpoint, options.every)
     if options.notifications:
         messages = stream_table(spark, options.notifications, "notifications")
-        query = ingest.ingest_notified(messages, warehouse, schedule, partial(_store, spark, options))
+        source = (look_up_workbooks, options.tables) if options.tables else (look_up_files, _roots(options))
+        query = ingest.ingest_notified(messages, warehouse, schedule, partial(*source))
     elif options.tables:
         query = ingest.ingest_files(stream_table(spark, options.tables, "workbooks"), warehouse, schedule)
     else:

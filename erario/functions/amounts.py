@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.text import SPACE, trim
+from erario.functions.text import SPACE, WHITE_SPACE, trim
 
 MINUS_SIGN = "−"
 
@@ -23,12 +23,10 @@ _FORMATTED = rf"\A{_PADDING}{_SIGN}{_MAGNITUDE}{_PADDING}\z"
 _UNSIGNED = f"{SPACE}*+{_FILL}{_MAGNITUDE}{_PADDING}"
 _NEGATED = rf"\A(?:{SPACE}*+\({_UNSIGNED}\)|{_UNSIGNED}{_MINUS}){SPACE}*+\z"
 
-_DECORATION = rf"[^-+0-9.eE{MINUS_SIGN}]++|{_MINUS}{SPACE}*+\z"
-
 
 def normalize_signs(cell: Column) -> Column:
     """Trim a cell and rewrite ``(x)``, ``x-`` and U+2212 to a leading ``-``; blanks give null."""
-    text = _ascii_minus(trim(cell))
+    text = F.replace(trim(cell), F.lit(MINUS_SIGN), F.lit("-"))
     length = F.length(text)
 
     def negated(start: int) -> Column:
@@ -57,18 +55,14 @@ def parse_each(cells: Column) -> Column:
 
 def _number(cell: Column) -> Column:
     """Cells are recognised as printed, so plain numbers and prose are never rewritten."""
-    digits = _ascii_minus(F.regexp_replace(cell, _DECORATION, "")).cast("double")
+    bare = F.translate(cell, f"{MINUS_SIGN}(){FILLERS}{WHITE_SPACE}", "-")
     return (
         F.when(cell.rlike(_PLAIN), cell.cast("double"))
-        .when(cell.rlike(_FORMATTED), digits)
-        .when(cell.rlike(_NEGATED), -digits)
+        .when(cell.rlike(_FORMATTED), bare.cast("double"))
+        .when(cell.rlike(_NEGATED), -F.rtrim(bare, F.lit("-")).cast("double"))
     )
 
 
 def _finite(number: Column) -> Column:
     # Adding zero turns -0.0 into 0.0.
     return F.when((number > float("-inf")) & (number < float("inf")), number + 0.0)
-
-
-def _ascii_minus(text: Column) -> Column:
-    return F.replace(text, F.lit(MINUS_SIGN), F.lit("-"))

@@ -1,6 +1,6 @@
 """Forecasting how much of an approved expenditure line will be spent."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, materialize
@@ -26,13 +26,13 @@ def forecast_latest_year(lines: DataFrame) -> DataFrame:
     that, plus how this very line departs from both. Each term shrinks to nothing as evidence thins out,
     so new codes and bodies get the general rate.
     """
-    # Rows in force are one sheet per year, so no body is hot in these windows.
-    body, line = Window.partitionBy("entity"), Window.partitionBy("entity", "seccion", "codigo")
+    latest = lines.groupBy("entity").agg(F.max("fiscal_year").alias("latest_year"))
     held_out = F.col("held_out")
     rows = materialize(
         in_force(lines)
-        .select(*_LINE, (F.col("fiscal_year") == F.max("fiscal_year").over(body)).alias("held_out"))
         .where((finite("aprobado") > 0) & (finite("devengado") >= 0))
+        .join(lookup_side(latest), "entity")
+        .select(*_LINE, (F.col("fiscal_year") == F.col("latest_year")).alias("held_out"))
         .withColumn("rate", F.when(~held_out, finite(F.col("devengado") / F.col("aprobado"))))
     )
     by_code = lookup_side(exact_medians(rows.dropna(subset="rate"), ["codigo"], F.col("rate")))
@@ -40,21 +40,28 @@ def forecast_latest_year(lines: DataFrame) -> DataFrame:
     general = 1.0 if general is None else general
 
     trust = F.col("size") / (F.col("size") + PRIOR_LINES)
-    rows = rows.join(by_code, "codigo", "left").withColumn(
-        "expected", general + F.zeroifnull(trust * (F.col("median") - general))
-    )
-    for group in (body, line):
-        rows = rows.withColumn("expected", F.col("expected") + _usual_departure(group))
-    predicted = F.coalesce(finite(F.col("aprobado") * F.greatest("expected", F.lit(0.0))), "aprobado")
-    return rows.where(held_out).select(*_LINE, predicted.alias("predicted"))
+    code_rate = general + F.zeroifnull(trust * (F.col("median") - general))
+    rows = rows.join(by_code, "codigo", "left").withColumn("expected", code_rate)
+
+    departure, evidence = _departure_from_expected()
+    by_body = rows.groupBy("entity").agg(_shrunk(departure, evidence).alias("habit"))
+    rows = rows.join(lookup_side(by_body), "entity").withColumn("expected", F.col("expected") + F.col("habit"))
+
+    years = Window.partitionBy("entity", "seccion", "codigo")
+    rate = F.col("expected") + _shrunk(departure.over(years), evidence.over(years))
+    predicted = F.coalesce(finite(F.col("aprobado") * F.greatest(rate, F.lit(0.0))), "aprobado")
+    return rows.withColumn("predicted", predicted).where(held_out).select(*_LINE, "predicted")
 
 
-def _usual_departure(group: WindowSpec) -> Column:
-    """The shrunk mean residual, summed in whole millionths so that row order cannot change it."""
+def _departure_from_expected() -> tuple[Column, Column]:
+    """The sum and the count of residuals; the sum is in whole millionths, so row order cannot change it."""
     residual = F.col("rate") - F.col("expected")
     clipped = F.signum(residual) * F.least(F.abs(residual), F.lit(MAX_RESIDUAL))
-    total = F.zeroifnull(F.sum(F.rint(clipped * 1e6)).over(group)) / 1e6
-    return total / (F.count("rate").over(group) + PRIOR_LINES)
+    return F.sum(F.rint(clipped * 1e6)), F.count("rate")
+
+
+def _shrunk(departure: Column, evidence: Column) -> Column:
+    return F.zeroifnull(departure) / 1e6 / (evidence + PRIOR_LINES)
 
 
 def forecast_accrued_spending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from erario.execution import lookup_side, materialize
 from erario.functions import codes
 from erario.functions.text import trim
-from erario.operators import bayes, grid
+from erario.operators import bayes
 from erario.sources.tables import read_sheet_rows, read_table
 from erario.statements import EXPENDITURE, expenditure
 
@@ -24,7 +24,7 @@ def propose_codes(lines: DataFrame, rows: DataFrame) -> DataFrame:
     )
     model = bayes.train(_with_features(examples))
 
-    label = grid.cell(expenditure.LABEL_COLUMN)
+    label = F.col("label")
     labelled = materialize(
         expenditure.split_sections(EXPENDITURE.own(rows))
         .where(F.col("seccion").isNotNull() & (trim(label) != ""))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, materialize, materialize_and_count
+from erario.execution import lookup_side, materialize_and_count
 
 BATCH = "_batch"
 
@@ -44,22 +44,25 @@ def clashing(
     """
     key = list(key)
     claims = rows.select(BATCH, *key)
-    refused = [materialize(claims.join(stored, key, "left_semi").select(BATCH).distinct())]
-    claims = claims.join(refused[0], BATCH, "left_anti")
+    refused = [_batches_of(claims.join(stored, key, "left_semi"))]
     while True:
-        claims, remaining = materialize_and_count(_disputed(claims, key))
+        claims, remaining = materialize_and_count(_disputed(claims.join(refused[-1], BATCH, "left_anti"), key))
         if remaining <= max_sequential:
             break
-        waiting = claims.where(F.col(BATCH) > F.col("_first")).select(BATCH)
+        queued = claims.where(F.col(BATCH) > F.col("_first"))
+        waiting = _batches_of(queued)
         taken = claims.join(waiting, BATCH, "left_anti").select(*key)
-        rivals = claims.where(F.col(BATCH) > F.col("_first")).join(taken, key, "left_semi")
-        refused.append(materialize(rivals.select(BATCH).distinct()))
-        claims = claims.join(waiting, BATCH, "left_semi").join(refused[-1], BATCH, "left_anti").drop("_first")
+        refused.append(_batches_of(queued.join(taken, key, "left_semi")))
+        claims = claims.join(waiting, BATCH, "left_semi").drop("_first")
     if remaining:
         refused.append(_settle_in_order(claims, key))
     return reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit("existing_key"))
 
 
+def _batches_of(claims: DataFrame) -> DataFrame:
+    return lookup_side(claims.select(BATCH).distinct())
+
+
 def _disputed(claims: DataFrame, key: list[str]) -> DataFrame:
     """The claims on keys that several batches want, with the ``_first`` of those batches."""
     wanted = claims.groupBy(*key).agg(F.min(BATCH).alias("_first"), F.max(BATCH).alias("_last"))

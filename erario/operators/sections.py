@@ -25,13 +25,13 @@ class Marker:
         return grid.any_cell_matches(self.pattern, self.columns)
 
 
-def split_at_label(rows: DataFrame, label: Column, pattern: str, first_row: int) -> DataFrame:
-    """Add ``marker_row``, ``end_row`` and ``seccion`` for sheets divided by one label.
+def split_at_label(rows: DataFrame, pattern: str, first_row: int) -> DataFrame:
+    """Add ``marker_row``, ``end_row`` and ``seccion`` for sheets divided by one ``label``.
 
     Section II ends at the first blank text after the marker; an empty cell does not end it.
     A sheet without the marker has no sections.
     """
-    marker = F.col("marker_row")
+    label, marker = F.col("label"), F.col("marker_row")
     blank_below = grid.first_row_where((F.col("row_idx") > marker) & (trim(label) == ""))
     return (
         rows.withColumn("marker_row", grid.first_row_where(label.rlike(pattern)))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import materialize
+from erario.execution import lookup_side, materialize
 
 MIN_SIMILARITY = 0.5
 
@@ -23,8 +23,11 @@ def similar_pairs(sets: DataFrame) -> DataFrame:
     """
     sets = materialize(sets.withColumn("shape", F.unhex(F.sha2(F.col("items").cast("string"), 256))))
     shapes = sets.select("shape", "items").dropDuplicates(["shape"])
-    banded = materialize(shapes.select("shape", F.explode(_band_keys(F.col("items")))).toDF("member", "bucket"))
-    candidates = _expand(_shared_buckets(banded), banded).distinct()
+    bucket = F.explode(_band_keys(F.col("items")))
+    banded = materialize(shapes.select("shape", bucket).toDF("member", "bucket"))
+    meetings = lookup_side(_shared_buckets(banded))
+    meeting = materialize(banded.join(meetings, F.col("bucket") == F.col("bucket_a"), "left_semi"))
+    candidates = _expand(meetings, meeting).distinct()
 
     shared = F.size(F.array_intersect("items_a", "items_b"))
     matches = (

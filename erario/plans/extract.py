@@ -1,5 +1,6 @@
 """From chosen workbooks to statement lines, with an account of what became of every file."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,6 +18,8 @@ from erario.sources import catalog, workbooks
 from erario.sources.tables import read_workbooks
 from erario.statements import STATEMENTS, Statement, by_dataset
 
+_LOG = logging.getLogger(__name__)
+
 _FILE = {"doc_id": "string", "dataset": "string", "entity": "string", "fiscal_year": "int"}
 _NEEDED_FOR_LINES = ("row_idx", "seccion", "label", "code", "amounts", "period_end", "dropped")
 
@@ -96,6 +99,7 @@ def _extract_one(files: DataFrame, statement: Statement) -> tuple[DataFrame, Cou
         .select(*_FILE, "modified_at", *_NEEDED_FOR_LINES, F.when(first, report).alias("report")),
         **count_files(F.col("report")),
     )
+    _LOG.info("Read the %s workbooks: %s", statement.name, counts)
     return rows, Counts(**counts)
 
 

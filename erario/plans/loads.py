@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.execution import run_together
-from erario.operators.loads import PERIOD
+from erario.operators.loads import PERIOD, in_force
 from erario.plans.extract import Extraction, chosen_files, extract
 from erario.plans.maintenance import adopt_lines
 from erario.sinks.loader import require_valid_keys
@@ -120,53 +120,60 @@ def _extract_checked(store: DataFrame, chosen: DataFrame, statement: Statement,
     return extraction
 
 
-def _working_copy(spark: SparkSession, data_dir: str, *statements: Statement) -> Warehouse:
-    """A scratch warehouse that takes over the folder's loaded tables, which thus stay untouched."""
+def _reloaded(spark: SparkSession, data_dir: str, statement: Statement) -> DataFrame:
+    """Jobs on a data folder work on a scratch copy of its table, which thus stays untouched."""
     warehouse = Warehouse.scratch(spark)
-    stored = {statement: read_table(spark, data_dir, statement.table_name) for statement in statements}
-    run_together(spark, *(partial(adopt_lines, lines, s, warehouse) for s, lines in stored.items()))
-    return warehouse
+    adopt_lines(read_table(spark, data_dir, statement.table_name), statement, warehouse)
+    full_reload(read_workbooks(spark, data_dir), statement, warehouse)
+    return warehouse.lines(statement).read()
 
 
-def _table_after(job: Callable, statement: Statement, spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = _working_copy(spark, data_dir, statement)
-    job(read_workbooks(spark, data_dir), statement, warehouse)
+def _upserted(spark: SparkSession, data_dir: str, statement: Statement) -> DataFrame:
+    warehouse = _copy_in_force(spark, data_dir, statement)
+    latest_upsert(read_workbooks(spark, data_dir), statement, warehouse)
     return warehouse.lines(statement).read()
 
 
+def _copy_in_force(spark: SparkSession, data_dir: str, *statements: Statement) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    stored = {s: in_force(read_table(spark, data_dir, s.table_name)) for s in statements}
+    run_together(spark, *(partial(adopt_lines, lines, s, warehouse) for s, lines in stored.items()))
+    return warehouse
+
+
 def balance_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget balance table rebuilt from the workbooks of all bodies and years."""
-    return _table_after(full_reload, BALANCE, spark, data_dir)
+    return _reloaded(spark, data_dir, BALANCE)
 
 
 def expenditure_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenditure table rebuilt from the workbooks of all bodies and years."""
-    return _table_after(full_reload, EXPENDITURE, spark, data_dir)
+    return _reloaded(spark, data_dir, EXPENDITURE)
 
 
 def revenue_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table rebuilt from the workbooks of all bodies and years."""
-    return _table_after(full_reload, REVENUE, spark, data_dir)
+    return _reloaded(spark, data_dir, REVENUE)
 
 
 def balance_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget balance table with each body's latest workbook merged in."""
-    return _table_after(latest_upsert, BALANCE, spark, data_dir)
+    return _upserted(spark, data_dir, BALANCE)
 
 
 def expenditure_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenditure table with each body's latest workbook merged in."""
-    return _table_after(latest_upsert, EXPENDITURE, spark, data_dir)
+    return _upserted(spark, data_dir, EXPENDITURE)
 
 
 def revenue_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table with each body's latest workbook merged in."""
-    return _table_after(latest_upsert, REVENUE, spark, data_dir)
+    return _upserted(spark, data_dir, REVENUE)
 
 
 def backfill_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored filing after a backfill; ``doc_id`` is set for those that it added."""
-    warehouse = _working_copy(spark, data_dir, *STATEMENTS)
+    warehouse = _copy_in_force(spark, data_dir, *STATEMENTS)
     added = backfill(read_workbooks(spark, data_dir), warehouse).files().select(*FILING, "doc_id")
     filings = stored_filings(warehouse).join(added, FILING, "left")
     return filings.select(*FILING, "doc_id", "lines", "devengado")

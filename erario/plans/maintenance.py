@@ -37,8 +37,8 @@ _EXPENDITURE_LINE = [*loads.PERIOD, "seccion", "codigo"]
 
 
 def adopt_lines(lines: DataFrame, statement: Statement, warehouse: Warehouse) -> None:
-    """Take over a table of earlier loads: its rows in force, typed, under the keys they have."""
-    warehouse.lines(statement).reload(loads.typed(loads.in_force(lines), statement.table).drop("load_id"))
+    """Fill a statement's table with rows of earlier loads, typed and under the keys they have."""
+    warehouse.lines(statement).reload(loads.typed(lines, statement.table).drop("load_id"))
 
 
 def loaded_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,11 +50,12 @@ def default_database(spark: SparkSession) -> Database:
     """
     if url := spark.conf.get(SETTING_PREFIX + "url", None):
         return Database.from_settings(spark, url)
-    folder = urlparse(new_work_folder(spark, "database"))
-    if not is_single_process(spark) or folder.scheme not in ("", "file"):
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that every executor can reach")
+    folder = urlparse(new_work_folder(spark, "database"))
+    storage = "directory" if folder.scheme in ("", "file") else "memory"
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
-    return Database(f"jdbc:derby:{folder.path};create=true")
+    return Database(f"jdbc:derby:{storage}:{folder.path};create=true")
 
 
 class JdbcTable(Table):

@@ -7,7 +7,7 @@ is ever deleted, so readers keep a consistent view. A table has one writer at a
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -18,6 +18,8 @@ from erario.execution import lookup_side
 from erario.sinks.filesystem import FileSystem
 from erario.sinks.table import Table, TableDefinition
 
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -27,6 +29,8 @@ class _Version:
 
 
 class ParquetTable(Table):
+    compact_every = 16
+
     def __init__(self, spark: SparkSession, path: str, definition: TableDefinition):
         super().__init__(spark, definition)
         self._storage = FileSystem(spark, path)
@@ -46,23 +50,20 @@ class ParquetTable(Table):
         return self._scan(current.definition, current.files)
 
     def append(self, rows: DataFrame) -> None:
-        current = self._current()
+        current = self._compacted()
         self._publish(current, current.definition, current.files + self._write(current.definition, rows))
 
     def merge(self, rows: DataFrame, on: Sequence[str] = ()) -> None:
         """Only the files that hold a replaced row are rewritten; finding them reads just ``on``."""
-        current = self._current()
+        current = self._compacted()
         definition, on = current.definition, list(on or current.definition.key)
-        rows, untouched = definition.conform(rows), current.files
+        rows, touched = definition.conform(rows), set()
         if current.files:
             replaced = lookup_side(rows.select(*on).distinct())
             stored = self._scan(definition, current.files, "_metadata.file_path")
-            hits = stored.join(replaced, on, "left_semi").select("file_path").distinct()
-            if touched := {_below_data(hit.file_path) for hit in hits.collect()}:
-                survivors = self._scan(definition, sorted(touched)).join(replaced, on, "left_anti")
-                rows = survivors.unionByName(rows)
-                untouched = [file for file in current.files if file not in touched]
-        self._publish(current, definition, untouched + self._write(definition, rows))
+            touched = _file_names(stored.join(replaced, on, "left_semi"))
+            rows = self._scan(definition, touched).join(replaced, on, "left_anti").unionByName(rows)
+        self._swap(current, touched, rows)
 
     def reload(self, rows: DataFrame) -> None:
         current = self._current()
@@ -73,7 +74,20 @@ class ParquetTable(Table):
         definition = current.definition.with_columns_of(rows)
         self._publish(current, definition, self._write(definition, rows))
 
-    def _scan(self, definition: TableDefinition, files: list[str], *extra: str) -> DataFrame:
+    def _compacted(self) -> _Version:
+        """The current version. Now and then the small files that frequent writes leave are merged first."""
+        current = self._current()
+        if current.files and current.number % self.compact_every == 0:
+            listed = self.spark.read.format("binaryFile").load([f"{self._data}/{file}" for file in current.files])
+            if small := _file_names(listed.where(F.col("length") < SMALL_FILE_BYTES).select("_metadata.file_path")):
+                self._swap(current, small, self._scan(current.definition, small))
+        return self._seen
+
+    def _swap(self, current: _Version, retired: set[str], rows: DataFrame) -> None:
+        kept = [file for file in current.files if file not in retired]
+        self._publish(current, current.definition, kept + self._write(current.definition, rows))
+
+    def _scan(self, definition: TableDefinition, files: Collection[str], *extra: str) -> DataFrame:
         if not files:
             return definition.no_rows(self.spark)
         reader = self.spark.read.schema(definition.ddl).option("basePath", self._data)
@@ -114,5 +128,10 @@ def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
+def _file_names(rows: DataFrame) -> set[str]:
+    """The files named in ``file_path``: never more than the table's own list."""
+    return {_below_data(row.file_path) for row in rows.select("file_path").distinct().collect()}
+
+
 def _below_data(uri: str) -> str:
     return unquote(uri[uri.rindex("/write_id=") + 1 :])

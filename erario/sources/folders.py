@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from erario.execution import materialize_and_measure
+from erario.execution import materialize, materialize_and_count, materialize_and_measure
 from erario.sinks.filesystem import FileSystem
 from erario.sources import listing
 
@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(listing)
 
 ENTRIES_PER_TASK = 1_000
 
+# Ids from messages that could lead out of a root, or that no file system accepts.
+_UNSAFE = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00|[^/]{256}"
+
 # Folders that hold one subfolder per body, or a mapping from each body to its own folder or bucket.
 Roots = str | Sequence[str] | Mapping[str, str]
 
@@ -41,14 +44,24 @@ def read_folders(spark: SparkSession, roots: Roots, descents: int = 100) -> Data
         levels.append(children.where(~F.col("is_folder")))
         folders, waiting = children.where("is_folder"), found["folders"]
         listed += found["all"] - waiting
+    return _newest_files(reduce(DataFrame.unionByName, levels), listed)
 
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("modified_at", "root", "path", "size_bytes")).alias("file"))
-        .repartition(_tasks(spark, listed), F.xxhash64("doc_id"))
-        .select("doc_id", "file.modified_at", "file.size_bytes", "file.root", "file.path")
+
+def look_up_files(roots: Roots, wanted: DataFrame) -> DataFrame:
+    """Those files of :func:`read_folders` whose ``doc_id`` is wanted, found without listing any folder."""
+    wanted, count = materialize_and_count(wanted.select("doc_id").where(~F.col("doc_id").rlike(_UNSAFE)).distinct())
+
+    def places(body: str, root: str) -> DataFrame:
+        prefix = f"{body}/" if body else ""
+        columns = {"root": F.lit(_absolute(root)), "path": F.substr("doc_id", F.lit(len(prefix) + 1))}
+        return wanted.where(F.col("doc_id").startswith(prefix)).withColumns(columns)
+
+    entries = (
+        reduce(DataFrame.unionByName, (places(body, root) for body, root in _bodies_and_roots(roots)))
+        .repartition(_tasks(wanted.sparkSession, count), "doc_id")
+        .mapInArrow(listing.look_up, from_arrow_schema(listing.ENTRY_FIELDS))
     )
+    return _newest_files(materialize(entries), count)
 
 
 def with_content(files: DataFrame) -> DataFrame:
@@ -83,6 +96,16 @@ def watch_folders(spark: SparkSession, roots: Roots, max_files: int = 100_000) -
     return reduce(DataFrame.unionByName, (watch(body, root) for body, root in _bodies_and_roots(roots)))
 
 
+def _newest_files(entries: DataFrame, count: int) -> DataFrame:
+    """Tasks are sized by their number of files, since a listing says nothing of the work behind it."""
+    return (
+        entries.repartition(_tasks(entries.sparkSession, count), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("modified_at", "size_bytes", "root", "path")).alias("file"))
+        .select("doc_id", "file.*")
+    )
+
+
 def _bodies_and_roots(roots: Roots) -> list[tuple[str, str]]:
     if not roots:
         raise ValueError("Give at least one folder")

@@ -30,14 +30,8 @@ def list_below(folders: Iterator[pa.RecordBatch], descents: int) -> Iterator[pa.
             folder, entries = waiting.popleft(), []
             store, base = stores[folder["root"]]
             for child in store.get_file_info(fs.FileSelector(posixpath.join(base, folder["path"]))):
-                entry = {
-                    "root": folder["root"],
-                    "path": posixpath.join(folder["path"], child.base_name),
-                    "doc_id": posixpath.join(folder["doc_id"], child.base_name),
-                    "is_folder": child.type == fs.FileType.Directory,
-                    "modified_at": child.mtime,
-                    "size_bytes": child.size,
-                }
+                names = {name: posixpath.join(folder[name], child.base_name) for name in ("path", "doc_id")}
+                entry = folder | names | _facts(child)
                 if entry["is_folder"] and allowance:
                     waiting.append(entry)
                     allowance -= 1
@@ -46,6 +40,18 @@ def list_below(folders: Iterator[pa.RecordBatch], descents: int) -> Iterator[pa.
             yield pa.RecordBatch.from_pylist(entries, ENTRY_FIELDS)
 
 
+def look_up(places: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of those places at which there is a file."""
+    for batch in places:
+        stores, entries = _open_stores(batch["root"]), []
+        for place in batch.to_pylist():
+            store, base = stores[place["root"]]
+            found = store.get_file_info(posixpath.join(base, place["path"]))
+            if found.is_file:
+                entries.append(place | _facts(found))
+        yield pa.RecordBatch.from_pylist(entries, ENTRY_FIELDS)
+
+
 def fetch(roots: pa.Array, paths: pa.Array) -> pa.Array:
     """The bytes of each file; null for one that has gone since it was listed."""
     stores = _open_stores(roots)
@@ -60,6 +66,11 @@ def fetch(roots: pa.Array, paths: pa.Array) -> pa.Array:
     return pa.array(contents, pa.binary())
 
 
+def _facts(entry: fs.FileInfo) -> dict:
+    is_folder = entry.type == fs.FileType.Directory
+    return {"is_folder": is_folder, "modified_at": entry.mtime, "size_bytes": entry.size}
+
+
 def _open_stores(roots: pa.Array) -> dict[str, tuple[fs.FileSystem, str]]:
     # Hadoop and Arrow know the same object store under different schemes.
     return {root: fs.FileSystem.from_uri(root.replace("s3a://", "s3://")) for root in set(roots.to_pylist())}

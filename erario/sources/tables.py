@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.execution import spread
+from erario.execution import materialize, materialize_and_count, spread
 
 _BALANCE_LINE = """
     surrogate_key string, concept string, sublabel string, year_quarter string, full_date string,
@@ -48,6 +48,20 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "workbooks"), "doc_id")
 
 
+def look_up_workbooks(data_dir: str, wanted: DataFrame, max_listed: int = 10_000) -> DataFrame:
+    """The stored files whose ``doc_id`` is wanted.
+
+    Up to ``max_listed`` ids become a filter that lets Parquet skip the rest of the store; more are joined.
+    """
+    store = read_workbooks(wanted.sparkSession, data_dir)
+    wanted, count = materialize_and_count(wanted.select("doc_id").dropna().distinct())
+    if not 0 < count <= max_listed:
+        return store.join(wanted, "doc_id", "left_semi")
+    # One expression is far quicker to hand to the JVM than thousands of literals.
+    listed = ", ".join(f"string(X'{row.doc_id.encode().hex()}')" for row in wanted.collect())
+    return materialize(store.where(f"doc_id IN ({listed})"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = 64 * 2**30) -> DataFrame:
     """An input table as a stream of its present and future files, ``max_bytes`` to a batch."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)

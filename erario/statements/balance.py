@@ -45,16 +45,16 @@ class Balance(Statement):
         return codes.concept(label)
 
     def _judge(self, rows: DataFrame) -> DataFrame:
-        rejected = F.when(grid.sheet_width() != WIDTH, "bad_width")
         dropped = (
             F.when(F.col("rejected").isNotNull(), "rejected_sheet")
             .when(F.col("code").isNull(), "no_code")
             .when(F.col("row_idx") > F.col("kept_row"), "repeated_code")
         )
         return (
-            rows.withColumns({"seccion": F.lit(None).cast("string"), "rejected": rejected})
-            .transform(self._read_fixed_layout, LABEL_COLUMN)
-            .withColumn("dropped", dropped)
+            self._read_fixed_layout(rows, LABEL_COLUMN)
+            .withColumn("rejected", F.when(grid.sheet_width() != WIDTH, "bad_width"))
+            .withColumn("kept_row", grid.first_row_with_same("code"))
+            .withColumns({"seccion": F.lit(None).cast("string"), "dropped": dropped})
         )
 
     def _shape(self, kept: DataFrame) -> DataFrame:

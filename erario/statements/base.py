@@ -87,19 +87,19 @@ class Statement(ABC):
         return F.lit(None).cast("string")
 
     def _read_fixed_layout(self, rows: DataFrame, label_col: int) -> DataFrame:
-        """Read a sheet that has its amounts right after the label and closes at the end of its year."""
+        """Read rows that have their amounts right after the label and close at the end of their year.
+
+        This needs no other row, so it comes first and the shuffle carries numbers rather than cells.
+        """
         label, count = grid.cell(label_col), len(self.amount_names)
-        return (
-            rows.withColumns({"label": label, "code": self.code_of(label)})
-            .withColumn("kept_row", grid.first_row_with_same("seccion", "code"))
-            .withColumns(
-                {
-                    "label_col": F.lit(label_col),
-                    "amount_cols": F.sequence(F.lit(label_col + 1), F.lit(label_col + count)),
-                    "amounts": amounts.parse_each(grid.cell_range(label_col + 1, count)),
-                    "period_end": dates.year_end(F.col("fiscal_year")),
-                }
-            )
+        printed = F.when(F.col("code").isNotNull(), grid.cell_range(label_col + 1, count))
+        return rows.withColumns({"label": label, "code": self.code_of(label)}).withColumns(
+            {
+                "label_col": F.lit(label_col),
+                "amount_cols": F.sequence(F.lit(label_col + 1), F.lit(label_col + count)),
+                "amounts": amounts.parse_each(printed),
+                "period_end": dates.year_end(F.col("fiscal_year")),
+            }
         )
 
     def _named_amounts(self) -> dict[str, Column]:

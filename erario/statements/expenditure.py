@@ -54,9 +54,10 @@ class Expenditure(Statement):
             .when(F.col("row_idx") > F.col("kept_row"), "repeated_code")
         )
         return (
-            rows.withColumn("too_narrow", grid.sheet_width() < MIN_WIDTH)
-            .transform(split_sections)
-            .transform(self._read_fixed_layout, LABEL_COLUMN)
+            self._read_fixed_layout(rows, LABEL_COLUMN)
+            .withColumn("too_narrow", grid.sheet_width() < MIN_WIDTH)
+            .transform(sections.split_at_label, EARMARKED_TITLE, FIRST_ROW)
+            .withColumn("kept_row", grid.first_row_with_same("seccion", "code"))
             .withColumns({"rejected": rejected, "dropped": dropped})
         )
 
@@ -77,8 +78,9 @@ EXPENDITURE = Expenditure()
 
 
 def split_sections(rows: DataFrame) -> DataFrame:
-    """Tag the rows of expenditure sheets with their section."""
-    return sections.split_at_label(rows, grid.cell(LABEL_COLUMN), EARMARKED_TITLE, FIRST_ROW)
+    """Tag the rows of expenditure sheets with their ``label`` and section."""
+    labelled = rows.withColumn("label", grid.cell(LABEL_COLUMN))
+    return sections.split_at_label(labelled, EARMARKED_TITLE, FIRST_ROW)
 
 
 def expenditure_sections(spark: SparkSession, data_dir: str) -> DataFrame:

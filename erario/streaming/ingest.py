@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from erario.execution import lookup_side, materialize, materialize_and_measure, run_together, spread
 from erario.operators.loads import PERIOD
-from erario.plans.extract import Extraction, chosen_files, extract
+from erario.plans.extract import Extraction, extract
 from erario.plans.loads import stored_filings
 from erario.sinks.table import Table, TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, notifications
 from erario.sources.catalog import FILING
-from erario.sources.tables import read_workbooks
+from erario.sources.tables import look_up_workbooks
 from erario.statements import STATEMENTS, Statement
 from erario.streaming.runner import Schedule, for_each_batch, run_over_table
 
@@ -49,11 +49,11 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, schedule: Schedule) ->
 
 
 def ingest_notified(
-    messages: DataFrame, warehouse: Warehouse, schedule: Schedule, read_store: Callable[[], DataFrame]
+    messages: DataFrame, warehouse: Warehouse, schedule: Schedule, look_up: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
     """Keep each filing at the loadable file that was notified last.
 
-    ``read_store`` is called for every batch, so that it sees new uploads. A file is decoded once per
+    ``look_up`` gives the stored files for a DataFrame of ``doc_id`` values. A file is decoded once per
     batch however often it is named. Records that load nothing go to ``set_aside`` with the reason.
     """
 
@@ -65,7 +65,7 @@ def ingest_notified(
             .transform(catalog.describe_keys)
             .select(*FILING, *_RANK)
         )
-        extraction = extract(chosen_files(read_store(), lookup_side(records.select("doc_id").distinct())))
+        extraction = extract(catalog.catalog(look_up(records.where(F.col("dataset").isNotNull()))))
         found = lookup_side(extraction.files().select("doc_id", F.struct("reason").alias("file")))
         reason = (
             F.when(F.col("doc_id").isNull(), "unroutable")
@@ -122,6 +122,6 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_notified_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings stored after all upload notifications have streamed in."""
-    job = partial(ingest_notified, read_store=partial(read_workbooks, spark, data_dir))
+    job = partial(ingest_notified, look_up=partial(look_up_workbooks, data_dir))
     warehouse = run_over_table(spark, data_dir, "notifications", job)
     return current_filings(warehouse).select(*FILING, "doc_id", "event_id", "lines", "devengado")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from erario.execution import materialize
+from erario.execution import materialize_and_count
 from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import stream_table
@@ -45,7 +45,13 @@ def for_each_batch(stream: DataFrame, apply: BatchStep, schedule: Schedule) -> S
 
 def for_each_update(aggregates: DataFrame, apply: BatchStep, schedule: Schedule) -> StreamingQuery:
     """Hand the changed rows of a stateful stream to ``apply``, stored so that the state advances once."""
-    return for_each_batch(aggregates, lambda changed: apply(materialize(changed)), schedule)
+
+    def step(batch: DataFrame) -> None:
+        changed, count = materialize_and_count(batch)
+        if count:
+            apply(changed)
+
+    return for_each_batch(aggregates, step, schedule)
 
 
 def run_over_table(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> Warehouse:

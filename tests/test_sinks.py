@@ -86,6 +86,16 @@ def test_a_merge_rewrites_only_the_files_it_hits_and_old_readers_go_on(warehouse
     assert values(after, "note") == [("a",), ("c",)]
 
 
+def test_frequent_small_writes_do_not_pile_up_files(warehouse, items):
+    table = warehouse.table("items", ITEMS)
+    table.compact_every = 3
+    rows = [(f"k{n}", "a", 2020) for n in range(6)]
+    for row in rows:
+        table.append(items(row))
+    assert len(table.read().inputFiles()) <= 3
+    assert values(table.read()) == rows
+
+
 def test_the_loader_refuses_before_writing(warehouse, items):
     table = warehouse.table("items", ITEMS)
     table.reload(items(("k1", "a", 2020)))

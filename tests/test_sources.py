@@ -5,8 +5,8 @@ import pytest
 from erario.plans.dispatch import DEFAULT_JOB_SETTING, choose_jobs, job_for_message
 from erario.plans.extract import workbook_scan
 from erario.sources import catalog, notifications, workbooks, xlsx
-from erario.sources.folders import read_folders, with_content
-from erario.sources.tables import read_table
+from erario.sources.folders import look_up_files, read_folders, with_content
+from erario.sources.tables import look_up_workbooks, read_table
 from erario.statements import BALANCE, REVENUE, STATEMENTS
 from tests.support.compare import in_order, values
 from tests.support.sheets import grid_workbook, path_of, stored_file, upload_message, workbook, write_tree
@@ -98,6 +98,20 @@ def test_folder_trees_read_like_the_table(spark, tmp_path):
     assert values(set_aside, "doc_id", "reason") == [(first[0][0], "unreadable")]
 
 
+def test_named_files_are_looked_up_alike_in_the_table_and_in_folders(spark, tmp_path):
+    files = [stored_file(BALANCE, "town", year, [1], "d'año\\/") for year in (2023, 2024)]
+    outside = stored_file(BALANCE, "private", 2024, [2])
+    root, tables = write_tree(tmp_path / "root", files), add_rows(tmp_path, "workbooks", files)
+    write_tree(tmp_path, [outside])
+    names = [files[0][0], files[0][0], None, "town", "town/lost", f"../{outside[0]}", f"{tmp_path}/{outside[0]}"]
+    wanted = frame(spark, [(name,) for name in names], "doc_id string")
+
+    assert values(look_up_workbooks(tables, wanted)) == files[:1]
+    assert values(look_up_workbooks(tables, wanted, max_listed=1)) == files[:1]
+    assert values(with_content(look_up_files(root, wanted))) == files[:1]
+    assert values(with_content(look_up_files({"town": f"{root}/town"}, wanted))) == files[:1]
+
+
 def test_only_well_formed_uploads_are_routed(spark):
     def upload(key, source="aws:s3"):
         return {"eventSource": source, "s3": {"bucket": {"name": "town"}, "object": {"key": key}}}

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from erario.plans.extract import FILE_REPORTS
 from erario.sinks.parquet import ParquetTable
 from erario.sources.folders import watch_folders
-from erario.sources.tables import read_workbooks, stream_table
+from erario.sources.tables import look_up_workbooks, stream_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE
 from erario.streaming import health, ingest, spending, uploads
 from erario.streaming.runner import Schedule
@@ -126,7 +126,7 @@ def test_the_file_notified_last_wins_and_the_rest_is_set_aside(spark, warehouse,
     contents = {"a/": [1, 2], "b/": [4], "c/": [8], "d/": b"junk"}
     a, b, c, damaged = (path_of(EXPENDITURE, "town", 2024, subfolder) for subfolder in contents)
     files = [stored_file(EXPENDITURE, "town", 2024, content, subfolder) for subfolder, content in contents.items()]
-    job = partial(ingest.ingest_notified, read_store=partial(read_workbooks, spark, str(tmp_path)))
+    job = partial(ingest.ingest_notified, look_up=partial(look_up_workbooks, str(tmp_path)))
 
     add_rows(tmp_path, "workbooks", files[:1])
     early = [(1, minute(10), upload_message(a)), (2, minute(11), "{")]
