@@ -1,23 +1,17 @@
 """Grouping filings by how they share their spending among the chapters."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.execution import materialize, materialize_and_count, run_together
 from erario.functions import codes
 from erario.functions.money import finite
+from erario.operators import kmeans
 from erario.operators.loads import PERIOD, aggregate_in_force
 from erario.sources.tables import read_table
 from erario.statements import EXPENDITURE
 
 CHAPTERS = "ABCDEFGHI"
 
-_PROFILES_PER_TASK = 200_000
-
 
 def spending_profiles(lines: DataFrame) -> DataFrame:
     """Each filing's ``profile``, the chapters' shares of its accrued spending, and its ``top_chapter``."""
@@ -39,36 +33,9 @@ def spending_profiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 5, restarts: int = 4) -> DataFrame:
-    """Add each profile's k-means ``cluster`` and its ``distance`` from the cluster's mean.
-
-    There are fewer clusters than asked for only if there are fewer distinct profiles.
-    """
-    columns = profiles.columns
-    profiles, count = materialize_and_count(profiles)
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
-    if clusters < 2:
-        return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    # Seeding samples each partition in order, so partitions and order must follow from the data alone.
-    points = materialize(
-        profiles.repartition(1 + count // _PROFILES_PER_TASK, *PERIOD)
-        .sortWithinPartitions(*PERIOD)
-        .withColumn("features", array_to_vector("profile"))
-    )
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, predictionCol="cluster").fit(points)
-
-    models = run_together(profiles.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
-    assigned = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")).transform(points)
-
-    means = F.array(*(F.avg(F.get("profile", position)) for position in range(len(CHAPTERS))))
-    centres = sorted(assigned.groupBy("cluster").agg(means).collect())
-    number = (F.array_position(F.lit([cluster for cluster, _ in centres]), F.col("cluster")) - 1).cast("int")
-    centre = F.get(F.lit([mean for _, mean in centres]), number)
-    squares = F.zip_with("profile", centre, lambda share, mean: F.pow(share - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.select(*columns, number.alias("cluster"), distance.alias("distance"))
+def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
+    """Add each profile's ``cluster`` and its ``distance`` from the cluster's mean profile."""
+    return kmeans.cluster(profiles, "profile", len(CHAPTERS), clusters)
 
 
 def spending_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ def roll_up(values: DataFrame, parents: DataFrame, by: str, sums: Sequence[str])
     totals = own
     for power, jump in enumerate(jumps):
         moved = F.struct(F.col("target").alias("node"), (F.col("depth") + 2**power).alias("depth"))
-        spread = totals.join(jump, "node", "left").select(by, *sums, F.inline(F.array(F.struct("node", "depth"), moved)))
-        totals = combine(spread.where(F.col("node").isNotNull()))
+        both_places = F.inline(F.array(F.struct("node", "depth"), moved))
+        totals = combine(totals.join(jump, "node", "left").select(by, *sums, both_places).dropna(subset="node"))
     if cycles is None:
         return totals
 
@@ -75,8 +75,8 @@ def _doubling_jumps(parents: DataFrame) -> tuple[list[DataFrame], DataFrame | No
     Each jump also remembers the least node it passes (``leader``) and the ``steps`` to it. The set of
     targets shrinks until only cycles are left, and by then the nodes of a cycle agree on their leader.
     """
-    first = parents.select("node", F.col("parent").alias("target"), F.col("node").alias("leader"), F.lit(0).alias("steps"))
-    jump = materialize(first.withColumn("changed", F.lit(True)))
+    start = {"leader": F.col("node"), "steps": F.lit(0), "changed": F.lit(True)}
+    jump = materialize(parents.withColumnRenamed("parent", "target").withColumns(start))
     jumps, previous_targets = [], None
     while True:
         targets, changed = jump.agg(F.count_distinct("target"), F.bool_or("changed")).first()
@@ -107,8 +107,11 @@ def _around_cycles(entries: DataFrame, cycles: DataFrame, by: str, sums: Sequenc
     entries = entries.withColumn("to_leader", F.col("depth") + F.col("steps"))
     lengths = cycles.groupBy("leader").agg(F.count("*").alias("length"))
     totals = entries.groupBy(*group).agg(*_sums(sums), F.max("to_leader").alias("farthest")).join(lengths, "leader")
-    ring = cycles.join(lookup_side(totals), "leader").join(entries.select("node", by, "to_leader"), ["node", by], "left")
-    ring = aggregate_preceding(ring, group, ["steps"], downstream=running_max(F.col("to_leader")))
+    ring = (
+        cycles.join(lookup_side(totals), "leader")
+        .join(entries.select("node", by, "to_leader"), ["node", by], "left")
+        .transform(aggregate_preceding, group, ["steps"], downstream=running_max(F.col("to_leader")))
+    )
     depth = F.greatest("farthest", F.col("downstream") + F.col("length")) - F.col("steps")
     return ring.select("node", by, *sums, depth.cast("int").alias("depth"))
 

@@ -7,7 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.execution import run_together
+from erario.execution import lookup_side, run_together
+from erario.functions.money import finite
 from erario.operators.loads import PERIOD, in_force
 from erario.plans.extract import Extraction, chosen_files, extract
 from erario.plans.maintenance import adopt_lines
@@ -59,9 +60,8 @@ def latest_upsert(
 
 def backfill(store: DataFrame, warehouse: Warehouse) -> Extraction:
     """Add the years that are on file but not in the tables, and leave loaded years alone."""
-    loaded = _stored_lines(warehouse).select(*FILING).distinct()
-    missing = catalog.resolve(catalog.catalog(store)).join(loaded, FILING, "left_anti")
-    extraction = extract(chosen_files(store, missing))
+    missing = catalog.resolve(catalog.catalog(store)).join(stored_filings(warehouse), FILING, "left_anti")
+    extraction = extract(chosen_files(store, lookup_side(missing.select("doc_id"))))
     appends = [partial(warehouse.lines(s).append, extraction.lines(s)) for s in STATEMENTS]
     run_together(warehouse.spark, *appends, partial(extraction.record, warehouse))
     return extraction
@@ -90,18 +90,19 @@ def job_named(name: str | None) -> Job:
     return JOBS[name]
 
 
-def stored_filings(warehouse: Warehouse) -> DataFrame:
-    """The number of ``lines`` and the accrued total of every filing in the three statement tables."""
-    filings = _stored_lines(warehouse).groupBy(*FILING)
-    return filings.agg(F.count("*").alias("lines"), F.sum("accrued").alias("devengado"))
+def summarize_filings(lines_of: Callable[[Statement], DataFrame]) -> DataFrame:
+    """The number of ``lines`` and the accrued total of every filing of the three statements."""
+
+    def summarize(statement: Statement) -> DataFrame:
+        filings = lines_of(statement).groupBy(F.lit(statement.name).alias("dataset"), *PERIOD)
+        return filings.agg(F.count("*").alias("lines"), F.sum(finite(statement.accrued())).alias("devengado"))
 
+    return reduce(DataFrame.unionByName, map(summarize, STATEMENTS))
 
-def _stored_lines(warehouse: Warehouse) -> DataFrame:
-    def accrued(statement: Statement) -> DataFrame:
-        lines = warehouse.lines(statement).read()
-        return lines.select(F.lit(statement.name), *PERIOD, statement.accrued()).toDF(*FILING, "accrued")
 
-    return reduce(DataFrame.unionByName, map(accrued, STATEMENTS))
+def stored_filings(warehouse: Warehouse) -> DataFrame:
+    """:func:`summarize_filings` for the tables of a warehouse."""
+    return summarize_filings(lambda statement: warehouse.lines(statement).read())
 
 
 def _resolved(store: DataFrame, statement: Statement) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, materialize
-from erario.operators.loads import LOAD
-from erario.sources import catalog
+from erario.functions.money import differ
+from erario.operators.loads import LOAD, in_force
+from erario.plans.extract import chosen_files, extract
+from erario.plans.loads import summarize_filings
+from erario.sources import catalog, notifications
 from erario.sources.catalog import FILING
-from erario.sources.tables import read_table
+from erario.sources.tables import read_table, read_workbooks
 from erario.statements import STATEMENTS
 
 
@@ -71,3 +74,42 @@ def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("state", state)
     )
+
+
+def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the three full reloads: which filings they would add, change or lose.
+
+    A filing is changed if its number of lines or its accrued total would be. ``reason`` tells why the
+    picked file gives no lines.
+    """
+    extraction = extract(chosen_files(read_workbooks(spark, data_dir), catalog.file_resolve(spark, data_dir)))
+    stored = summarize_filings(lambda statement: in_force(read_table(spark, data_dir, statement.table_name)))
+    old, new = F.col("old_lines"), F.col("new_lines")
+    effect = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "lost")
+        .when((old != new) | differ(F.col("old_devengado"), F.col("new_devengado")), "changed")
+        .otherwise("unchanged")
+    )
+    return (
+        stored.toDF(*FILING, "old_lines", "old_devengado")
+        .join(summarize_filings(extraction.lines).toDF(*FILING, "new_lines", "new_devengado"), FILING, "full")
+        .withColumn("effect", effect)
+        .join(extraction.files().select(*FILING, "doc_id", "reason"), FILING, "left")
+        .withColumn("reason", F.when(F.col("doc_id").isNull(), "no_file").otherwise(F.col("reason")))
+    )
+
+
+def unnotified_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement files that no message has announced since they last changed, so no load was triggered."""
+    notified = (
+        notifications.statement_uploads(read_table(spark, data_dir, "notifications"))
+        .groupBy(notifications.named_file().alias("doc_id"))
+        .agg(F.max("sent_at").alias("last_notified_at"))
+    )
+    return (
+        catalog.file_catalog(spark, data_dir)
+        .select("doc_id", *FILING, "modified_at")
+        .join(notified, "doc_id", "left")
+        .where(F.col("last_notified_at").isNull() | (F.col("last_notified_at") < F.col("modified_at")))
+    )

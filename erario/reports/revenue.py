@@ -35,11 +35,29 @@ def revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revenue detail under its heading, for drilling down without counting anything twice."""
+    return _details_under_headings(read_sheet_rows(spark, data_dir)).drop("heading_recaudado")
+
+
+def revenue_heading_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each revenue heading says was collected against the sum of its own details."""
+    heading = ["doc_id", "heading_row", "seccion", "heading_key"]
+    return (
+        _details_under_headings(read_sheet_rows(spark, data_dir))
+        .where("letter_matches")
+        .groupBy(*heading, money.cents("heading_recaudado").alias("printed"))
+        .agg(F.count("*").alias("details"), money.total("recaudado").alias("summed"))
+        .withColumn("gap", F.col("printed") - F.col("summed"))
+        .withColumn("agrees", F.abs("gap") <= money.TOTAL_TOLERANCE)
+        .select(*heading, "details", *money.as_doubles("printed", "summed", "gap"), "agrees")
+    )
+
+
+def _details_under_headings(rows: DataFrame) -> DataFrame:
     line = F.struct("row_idx", "clave_primaria", "concepto", "recaudado")
     heading = F.last(F.when(F.col("clave_primaria").isNotNull(), line), ignorenulls=True)
     own_letter = F.upper(F.substring("clave_secundaria", 1, 1))
     return (
-        REVENUE.lines(read_sheet_rows(spark, data_dir), "doc_id", "row_idx")
+        REVENUE.lines(rows, "doc_id", "row_idx")
         .withColumn("heading", heading.over(grid.rows_down_to_here("seccion")))
         .where(F.col("clave_secundaria").isNotNull())
         .select(
@@ -50,6 +68,7 @@ def revenue_outline(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("heading.row_idx").alias("heading_row"),
             F.col("heading.clave_primaria").alias("heading_key"),
             F.col("heading.concepto").alias("heading_label"),
+            F.col("heading.recaudado").alias("heading_recaudado"),
             "recaudado",
             F.try_divide("recaudado", "heading.recaudado").alias("heading_share"),
             own_letter.eqNullSafe(F.substring("heading.clave_primaria", 1, 1)).alias("letter_matches"),

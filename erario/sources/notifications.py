@@ -63,6 +63,11 @@ def statement_uploads(notifications: DataFrame) -> DataFrame:
     return route(notifications).where(F.col("entity").isNotNull() & F.col("dataset").isNotNull())
 
 
+def named_file() -> Column:
+    """The ``doc_id`` that a routed record names; null without a body or a statement."""
+    return F.when(F.col("dataset").isNotNull(), F.concat("entity", F.lit("/"), "object_key"))
+
+
 def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every notified object mapped to its statement, redeliveries counting once."""
     return route(read_table(spark, data_dir, "notifications")).drop("sent_at").distinct()

@@ -7,7 +7,8 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
-from xml.etree.ElementTree import Element, fromstring
+from itertools import batched
+from xml.etree.ElementTree import Element, fromstring, iterparse
 
 import pyarrow as pa
 
@@ -18,6 +19,7 @@ NULL_TEXTS = frozenset({"", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "N
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+MAX_TREE_BYTES = 4 * 1024 * 1024
 ROWS_PER_BATCH = 20_000
 ROW_FIELDS = pa.schema(
     {
@@ -36,17 +38,20 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Replace ``content`` and ``sheet_name`` by the sheet's rows, repeating all other columns."""
     for batch in batches:
         carried = batch.drop_columns(["content", "sheet_name"])
-        origins, rows = [], []
-        for origin, (content, name) in enumerate(zip(batch["content"], batch["sheet_name"])):
-            grid, error = read_sheet(content.as_py(), name.as_py())
-            height, width = len(grid), max(map(len, grid), default=0)
-            rows += [(row_idx, cells, height, width, error) for row_idx, cells in enumerate(grid or [[]])]
-            origins += [origin] * max(height, 1)
-            if len(rows) >= ROWS_PER_BATCH or origin == batch.num_rows - 1:
-                decoded = [pa.array(values, field.type) for values, field in zip(zip(*rows), ROW_FIELDS)]
-                names = carried.schema.names + ROW_FIELDS.names
-                yield pa.record_batch(carried.take(origins).columns + decoded, names=names)
-                origins, rows = [], []
+        for rows in batched(_sheet_rows(batch), ROWS_PER_BATCH):
+            origins, *columns = zip(*rows)
+            decoded = [pa.array(values, field.type) for values, field in zip(columns, ROW_FIELDS)]
+            names = carried.schema.names + ROW_FIELDS.names
+            yield pa.record_batch(carried.take(list(origins)).columns + decoded, names=names)
+
+
+def _sheet_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The position of each file in the batch, followed by the ``ROW_FIELDS`` of each of its rows."""
+    for origin, (content, name) in enumerate(zip(batch["content"], batch["sheet_name"])):
+        grid, error = read_sheet(content.as_py(), name.as_py())
+        height, width = len(grid), max(map(len, grid), default=0)
+        for row_idx, cells in enumerate(grid or [[]]):
+            yield origin, row_idx, cells, height, width, error
 
 
 def read_sheet(content: bytes | None, name: str) -> tuple[Grid, str | None]:
@@ -65,7 +70,7 @@ def read_sheet(content: bytes | None, name: str) -> tuple[Grid, str | None]:
             if tab is None:
                 return [], "no_sheet"
             (link,) = (value for attribute, value in tab.items() if attribute.endswith("}id"))
-            grid = _grid(fromstring(archive.read(parts[link])), strings)
+            grid = _grid(_row_elements(archive, parts[link]), strings)
     except MemoryError:
         raise
     except Exception:
@@ -84,14 +89,25 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _grid(worksheet: Element, strings: list[str]) -> Grid:
-    namespace = worksheet.tag.removesuffix("worksheet")
-    cell_tag, value_tag, inline_tag = (namespace + tag for tag in ("c", "v", "is"))
+def _row_elements(archive: zipfile.ZipFile, part: str) -> Iterator[Element]:
+    """A usual sheet is parsed in one go, which is quickest; a large one row by row, to save memory."""
+    if archive.getinfo(part).file_size <= MAX_TREE_BYTES:
+        yield from fromstring(archive.read(part)).iterfind("{*}sheetData/{*}row")
+        return
+    for _, element in iterparse(archive.open(part)):
+        if element.tag.rpartition("}")[2] == "row":
+            yield element
+            element.clear()
+
+
+def _grid(rows: Iterator[Element], strings: list[str]) -> Grid:
     grid: Grid = []
     row_number = 0
-    for row in worksheet.iterfind(f"{namespace}sheetData/{namespace}row"):
+    for row in rows:
+        namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
         row_number, column = int(row.get("r", row_number + 1)), 0
-        for cell in row.findall(cell_tag):
+        for cell in row.findall(f"{namespace}c"):
             address, kind = cell.get("r"), cell.get("t")
             column = _column_number(address.rstrip("0123456789")) if address else column + 1
             text = _rich_text(cell.find(inline_tag)) if kind == "inlineStr" else cell.findtext(value_tag, "")

@@ -58,10 +58,9 @@ def ingest_notified(
     """
 
     def load_batch(batch: DataFrame) -> None:
-        doc_id = F.when(F.col("dataset").isNotNull(), F.concat("entity", F.lit("/"), "object_key"))
         records = materialize(
             notifications.route(batch)
-            .withColumns({"arrived_at": F.col("sent_at"), "doc_id": doc_id})
+            .withColumns({"arrived_at": F.col("sent_at"), "doc_id": notifications.named_file()})
             .transform(catalog.describe_keys)
             .select(*FILING, *_RANK)
         )

@@ -6,9 +6,11 @@ import pytest
 from erario import cli
 from erario.plans import audit, extract, loads
 from erario.plans.extract import FILE_REPORTS, Counts
-from erario.plans.maintenance import rekey
+from erario.plans.maintenance import FISCAL_FACTS, export_facts, rekey
+from erario.quality.files import reload_impact
 from erario.sinks.jdbc import default_database
 from erario.sinks.warehouse import Warehouse
+from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS
 from tests.support.compare import values
 from tests.support.sheets import grid_workbook, line, path_of, stored_file, upload_message, workbook, write_tree
@@ -84,6 +86,31 @@ def test_a_backfill_adds_only_the_missing_years(spark, folder):
     ]
 
 
+def test_a_dry_run_tells_what_a_reload_would_lose(spark, tmp_path):
+    contents = {2020: [1], 2021: [2], 2022: JUNK, 2024: [1]}
+    add_rows(tmp_path, "workbooks", [stored_file(EXPENDITURE, "town", *file) for file in contents.items()])
+    add_rows(tmp_path, "expenditure_lines", [spending_line("town", year, "A1", 1) for year in range(2020, 2024)])
+    add_rows(tmp_path, "balance_lines", [])
+    impact = reload_impact(spark, add_rows(tmp_path, "revenue_lines", []))
+    assert values(impact, "fiscal_year", "effect", "reason") == [
+        (2020, "unchanged", None),
+        (2021, "changed", None),
+        (2022, "lost", "unreadable"),
+        (2023, "lost", "no_file"),
+        (2024, "added", None),
+    ]
+
+
+def test_an_export_is_filed_by_dataset_and_year_and_replaces_the_last(spark, folder, warehouse):
+    target = warehouse.table("fiscal_facts", FISCAL_FACTS)
+    tables = [read_table(spark, folder, statement.table_name) for statement in STATEMENTS]
+    export_facts(*tables, target)
+    export_facts(*(table.where("entity = 'city'") for table in tables), target)
+    folders = {tuple(file.split("/")[-3:-1]) for file in target.read().inputFiles()}
+    assert folders == {(f"dataset={statement.name}", "fiscal_year=2024") for statement in STATEMENTS}
+    assert values(target.read(), "entity") == [("city",)] * 7
+
+
 def test_row_counts_cover_rejected_files_too(spark, folder):
     counts = extract.stage_row_counts(spark, folder).where("dataset = 'expenditure'")
     assert values(counts, "entity", "fiscal_year", "rows_in", "rows_out", "dataset_rows_out") == [

@@ -12,7 +12,7 @@ from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE
 from tests.support.compare import run_sql, values
 from tests.support.sheets import EARMARKED, line, sheet, titles
-from tests.support.tables import frame, spending_line
+from tests.support.tables import add_rows, frame, spending_line
 
 
 def test_predicted_codes_match_the_printed_ones(spark, data_dir):
@@ -103,7 +103,7 @@ def damage(row):
     return row | {"cells": cells}
 
 
-def test_damaged_sheets_are_recovered(spark, data_dir):
+def test_damaged_sheets_are_recovered(spark, data_dir, tmp_path):
     layouts = run_sql("revenue_columns", data_dir).to_pandas().groupby("doc_id").amount_cols
     usual_layout = {doc_id for doc_id, columns in layouts if set(columns) == {"2,3,4,5,6,7"}}
     truth, held_out = set(), set()
@@ -111,15 +111,14 @@ def test_damaged_sheets_are_recovered(spark, data_dir):
         lines = run_sql(f"{statement.name}_statement", data_dir).to_pylist()
         sheets = {row["doc_id"] for row in lines}
         held_out |= set(sorted(sheets & usual_layout if statement is REVENUE else sheets)[::4])
-        truth |= {
-            (row["doc_id"], row.get("seccion"), row.get("concept", row.get("codigo")), row.get("devengado", row.get("amount")))
-            for row in lines
-            if row["doc_id"] in held_out and row.get("type", "devengado") == "devengado"
-        }
+        for row in lines:
+            if row["doc_id"] in held_out and row.get("type", "devengado") == "devengado":
+                code, accrued = row.get("concept", row.get("codigo")), row.get("devengado", row.get("amount"))
+                truth.add((row["doc_id"], row.get("seccion"), code, accrued))
     rows = read_table(spark, data_dir, "sheet_rows").toArrow().to_pylist()
     rows = [damage(row) if row["doc_id"] in held_out else row for row in rows]
 
-    proposals = recovery.propose_lines(frame(spark, rows, "sheet_rows"))
+    proposals = recovery.recover_rejected_sheets(spark, add_rows(tmp_path, "sheet_rows", rows))
     accrued = proposals.where((F.col("measure") == "devengado") & F.col("doc_id").isin(held_out))
     found = set(values(accrued, "doc_id", "seccion", "code", "amount"))
     assert len(found & truth) >= 0.95 * len(truth)

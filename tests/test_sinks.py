@@ -103,7 +103,8 @@ def test_the_loader_refuses_before_writing(warehouse, items):
         load(items(), table, "replace")
     with pytest.raises(ValueError, match="no column extra"):
         load(items(("k2", "b", 2020)).withColumn("extra", F.lit(1)), table, "upsert")
-    for method, other_key, reason in [("upsert", None, "null"), ("upsert", "k2", "repeated"), ("insert", "k1", "existing")]:
+    violations = [("upsert", None, "null"), ("upsert", "k2", "repeated"), ("insert", "k1", "existing")]
+    for method, other_key, reason in violations:
         with pytest.raises(KeyViolation, match=f"{reason}_key"):
             load(items(("k2", "b", 2020), (other_key, "b", 2020)), table, method)
     assert values(table.read()) == [("k1", "a", 2020)]

@@ -30,6 +30,12 @@ def test_every_kind_of_cell_is_decoded():
     assert xlsx.read_sheet(content, "Data") == (grid, None)
 
 
+def test_a_very_long_sheet_is_read_whole():
+    grid = [[None, f"row {n} " * 20] for n in range(25_000)]
+    assert sum(len(cells[1]) for cells in grid) > xlsx.MAX_TREE_BYTES
+    assert xlsx.read_sheet(grid_workbook(BALANCE, grid), BALANCE.sheet_name) == (grid, None)
+
+
 # Deliberately broken files, made up for the test.
 BROKEN = {
     "null": (None, "unreadable"),

@@ -42,6 +42,7 @@ QUERIES = [
     files.ignored_files,
     files.identical_workbooks,
     files.load_coverage,
+    files.unnotified_files,
     sheets.sheet_rejects,
     sheets.dropped_rows,
     sheets.unparsed_amounts,
@@ -63,6 +64,7 @@ QUERIES = [
     spending.consolidated_spending,
     revenue_reports.revenue_mix,
     revenue_reports.revenue_outline,
+    revenue_reports.revenue_heading_checks,
     labels.frequent_labels,
     labels.label_families,
     runs.run_outcomes,

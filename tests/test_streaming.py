@@ -97,7 +97,10 @@ def test_a_watched_tree_keeps_the_newest_loadable_file(spark, warehouse, tmp_pat
         stream = watch_folders(spark, write_tree(tmp_path / "in box", files))
         ingest.ingest_files(stream, warehouse, Schedule(str(tmp_path / "checkpoint"))).awaitTermination()
 
-    arrive(stored_file(BALANCE, "town", 2024, [1, 2], modified=10), stored_file(BALANCE, "city", 2024, [3], modified=10))
+    arrive(
+        stored_file(BALANCE, "town", 2024, [1, 2], modified=10),
+        stored_file(BALANCE, "city", 2024, [3], modified=10),
+    )
     fail_next_merge(ingest.CURRENT_FILES)
     with pytest.raises(StreamingQueryException, match="power cut"):
         arrive(
