@@ -39,21 +39,21 @@ def clashing(
     """The batches that bring a key which is stored or which an earlier accepted batch brings.
 
     A refused batch frees its keys, so one decision can hang on a chain of others. Each pass accepts all
-    batches that are first in line for every one of their keys and refuses their rivals. That leaves only
-    the batches still in dispute, and a remainder of checked size is settled in one sweep.
+    batches that are first in line for every one of their keys and refuses their rivals. That settles any
+    crowd around one key at once. What is left are chains, and once these are few, one sweep ends them.
     """
     key = list(key)
     claims = rows.select(BATCH, *key)
     refused = [_batches_of(claims.join(stored, key, "left_semi"))]
-    while True:
-        claims, remaining = materialize_and_count(_disputed(claims.join(refused[-1], BATCH, "left_anti"), key))
-        if remaining <= max_sequential:
-            break
+    claims, remaining = _disputed(claims, refused[-1], key)
+    while remaining:
         queued = claims.where(F.col(BATCH) > F.col("_first"))
         waiting = _batches_of(queued)
         taken = claims.join(waiting, BATCH, "left_anti").select(*key)
         refused.append(_batches_of(queued.join(taken, key, "left_semi")))
-        claims = claims.join(waiting, BATCH, "left_semi").drop("_first")
+        claims, remaining = _disputed(claims.join(waiting, BATCH, "left_semi"), refused[-1], key)
+        if remaining <= max_sequential:
+            break
     if remaining:
         refused.append(_settle_in_order(claims, key))
     return reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit("existing_key"))
@@ -63,10 +63,12 @@ def _batches_of(claims: DataFrame) -> DataFrame:
     return lookup_side(claims.select(BATCH).distinct())
 
 
-def _disputed(claims: DataFrame, key: list[str]) -> DataFrame:
-    """The claims on keys that several batches want, with the ``_first`` of those batches."""
+def _disputed(claims: DataFrame, refused: DataFrame, key: list[str]) -> tuple[DataFrame, int]:
+    """The claims on keys that several unrefused batches want, with the ``_first`` of those, and their number."""
+    claims = claims.join(refused, BATCH, "left_anti").select(BATCH, *key)
     wanted = claims.groupBy(*key).agg(F.min(BATCH).alias("_first"), F.max(BATCH).alias("_last"))
-    return claims.join(lookup_side(wanted.where(F.col("_first") < F.col("_last")).drop("_last")), key)
+    contested = lookup_side(wanted.where(F.col("_first") < F.col("_last")).drop("_last"))
+    return materialize_and_count(claims.join(contested, key))
 
 
 def _settle_in_order(claims: DataFrame, key: list[str]) -> DataFrame:

@@ -20,15 +20,16 @@ _PROBES = [
 _LABELS_PER_PATTERN_TASK = 1_000
 
 
-def link_close_labels(labels: DataFrame, group: str, min_crowd: int = 100) -> DataFrame:
+def link_close_labels(labels: DataFrame, group: str, crowding: float = 1.0) -> DataFrame:
     """Links ``a``, ``b`` that connect, within a group, every two ``node`` ids with a close ``label``.
 
     Two edits leave one of three segments intact, so only labels in a block with a common segment are
     compared. The members of a crowded block are linked through patterns instead, whose cost grows with
-    the square of a label's length but not with the size of the crowd.
+    the square of a label's length but not with the size of the crowd. A block counts as crowded from
+    ``crowding`` times that square, which is about where the two ways cost the same.
     """
     blocks = _segment_blocks(labels, group)
-    break_even = F.greatest(F.lit(min_crowd), F.pow(F.min("partner_length"), 2) / 8)
+    break_even = crowding * F.pow(F.min("partner_length") + _SEGMENTS, 2)
     crowded, crowded_count = materialize_and_count(
         blocks.groupBy("block").agg((F.count("*") > break_even).alias("crowded")).where("crowded")
     )

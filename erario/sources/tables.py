@@ -64,6 +64,8 @@ def look_up_workbooks(data_dir: str, wanted: DataFrame, max_listed: int = 10_000
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = 64 * 2**30) -> DataFrame:
     """An input table as a stream of its present and future files, ``max_bytes`` to a batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
-    # A file stream refuses the path of a single file but accepts a pattern that matches it.
+    # A file stream refuses the path of a single file but accepts a pattern that matches it. A pattern
+    # may match nothing, so the batch reader first makes sure that the table is there.
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.execution import use_all_local_cores
 from erario.functions import codes, dates
 from erario.functions.text import SPACE, label_or_null, trim
 from erario.operators import grid, layout, sections
@@ -52,7 +53,8 @@ class Revenue(Statement):
 
     def _judge(self, rows: DataFrame) -> DataFrame:
         laid_out = (
-            rows.transform(layout.detect_label_column)
+            use_all_local_cores(rows, "doc_id")
+            .transform(layout.detect_label_column)
             .transform(split_sections)
             .transform(layout.detect_amount_columns, len(self.amount_names))
             .transform(layout.read_title_dates)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.execution import materialize_and_count
@@ -11,6 +12,8 @@ from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import stream_table
 
+_SALTS = 256
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -28,6 +31,16 @@ BatchStep = Callable[[DataFrame], None]
 StreamJob = Callable[[DataFrame, Warehouse, Schedule], StreamingQuery]
 
 
+def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
+    """One row per ``key`` (default: all columns), however late it comes again.
+
+    A stream drops duplicates without a map-side step, so a flood of copies is thinned out under salts first.
+    """
+    key = list(key or stream.columns)
+    salted = stream.withColumn("_salt", F.floor(F.rand(seed=0) * _SALTS))
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(key)
+
+
 def for_each_batch(stream: DataFrame, apply: BatchStep, schedule: Schedule) -> StreamingQuery:
     """Hand each batch to ``apply``, which must be idempotent: a batch is replayed after a failure."""
     # Batches belong to a copy of the session that has adaptive execution turned off. A union takes the

@@ -10,13 +10,12 @@ from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, notifications
 from erario.statements import STATEMENTS
-from erario.streaming.runner import Schedule, for_each_update, run_over_table
+from erario.streaming.runner import Schedule, first_sightings, for_each_update, run_over_table
 
 BURST_GAP_SECONDS = 30 * 60
 
 _COUNTED = ("records", "messages", "entity_count")
 _SPAN = {"first_at": "timestamp", "last_at": "timestamp", "records": "bigint"}
-_SALTS = 64
 
 ARRIVAL_COUNTS = TableDefinition(
     {"sent_on": "date", "dataset": "string", **dict.fromkeys(_COUNTED, "bigint")}, key=("sent_on", "dataset")
@@ -46,29 +45,16 @@ def count_arrivals(messages: DataFrame, warehouse: Warehouse, schedule: Schedule
     A stream cannot count distinct values, so every record yields three marks (itself, its message, its
     body), and the first sighting of each mark is counted. That also takes care of redeliveries.
     """
-    day = list(ARRIVAL_COUNTS.key)
-    records = notifications.route(messages).withColumns(
-        {"sent_on": dates.utc_day(F.col("sent_at")), "dataset": F.coalesce("dataset", F.lit("unrouted"))}
-    )
-    per_message = F.create_map(
-        F.lit("records"),
-        F.concat_ws("/", "event_id", "record_idx"),
-        F.lit("messages"),
-        F.col("event_id").cast("string"),
-    )
-    # Dropping duplicates has no map-side step, so a busy body is thinned out under salts first.
-    bodies = (
-        records.where(F.col("entity").isNotNull())
-        .select(*day, "entity", F.pmod(F.xxhash64("event_id"), F.lit(_SALTS)).alias("salt"))
-        .dropDuplicates()
-        .select(*day, F.lit("entity_count").alias("kind"), F.col("entity").alias("mark"))
-    )
+    day = {"sent_on": dates.utc_day(F.col("sent_at")), "dataset": F.coalesce("dataset", F.lit("unrouted"))}
+    marks = F.array(F.concat_ws("/", "event_id", "record_idx"), F.col("event_id").cast("string"), "entity")
     counts = (
-        records.select(*day, F.explode(per_message).alias("kind", "mark"))
-        .unionByName(bodies)
-        .dropDuplicates()
+        notifications.route(messages)
+        .withColumns(day)
+        .select(*day, F.posexplode(marks).alias("kind", "mark"))
+        .dropna()
+        .transform(first_sightings)
         .groupBy(*day)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _COUNTED))
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(_COUNTED)))
     )
     return for_each_update(counts, warehouse.table("arrival_counts", ARRIVAL_COUNTS).merge, schedule)
 
@@ -103,7 +89,7 @@ def track_bursts(messages: DataFrame, warehouse: Warehouse, schedule: Schedule)
 
     per_slot = (
         notifications.statement_uploads(messages)
-        .dropDuplicates(["event_id", "record_idx"])
+        .transform(first_sightings, "event_id", "record_idx")
         .withColumn("slot", F.floor(F.unix_seconds("sent_at") / BURST_GAP_SECONDS))
         .groupBy(*UPLOAD_SLOTS.key)
         .agg(F.min("sent_at"), F.max("sent_at"), F.count("*"))

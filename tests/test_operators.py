@@ -112,8 +112,8 @@ def edit_distance(left, right):
     return costs[-1]
 
 
-@pytest.mark.parametrize("min_crowd", [0, 10_000], ids=["with patterns", "segments only"])
-def test_spelling_links_connect_exactly_the_close_labels(spark, min_crowd):
+@pytest.mark.parametrize("crowding", [0, 0.03, 1e9], ids=["patterns", "both", "segments"])
+def test_spelling_links_connect_exactly_the_close_labels(spark, crowding):
     chance = random.Random(8)
     labels = set()
     for code in range(40):
@@ -131,7 +131,7 @@ def test_spelling_links_connect_exactly_the_close_labels(spark, min_crowd):
         if code == other_code and edit_distance(label, other) <= 2
     ]
     rows = frame(spark, [(node, *label) for node, label in nodes.items()], "node int, code int, label string")
-    links = values(spelling.link_close_labels(rows, "code", min_crowd).distinct())
+    links = values(spelling.link_close_labels(rows, "code", crowding).distinct())
     assert partition_of(nodes, links) == partition_of(nodes, close)
 
 

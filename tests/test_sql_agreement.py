@@ -1,5 +1,10 @@
 """Every query that has a SQL restatement returns what DuckDB returns for it."""
 
+import math
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from erario.plans import audit, batch_loads, dispatch, maintenance
@@ -8,10 +13,12 @@ from erario.reports import balance as balance_reports
 from erario.reports import labels, runs, spending
 from erario.reports import revenue as revenue_reports
 from erario.sources import catalog, notifications
+from erario.sources.tables import SCHEMAS
 from erario.statements import balance, cells, expenditure, revenue
 from erario.streaming import health, uploads
 from erario.streaming import spending as spending_stream
 from tests.support.compare import assert_matches_sql
+from tests.support.tables import add_rows
 
 QUERIES = [
     cells.parse_amounts,
@@ -78,6 +85,43 @@ QUERIES = [
 ]
 
 
+# Deliberately awkward values, made up for the test, that replace a few of the stored ones.
+ODD_CELLS = [
+    *(None, "", "\u3000", "nan", "None", "e", "1e308", "(1e-3)", "1.005", "-0", "😀) x"),
+    *("II.", "A. x", "a1) y", "A1. z\r\nq", "G2.", "(H =x", "Ingresos de libre disposición"),
+    *("II. Gasto Etiquetado", "Transferencias federales etiquetadas.", "derivados de\nfinanciamientos"),
+    *("al 31 de Junio de 2020", "AL 1 DE AÑO DE 0001"),
+]
+ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, 1.005, 2.675, 1e-9, -1e12]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir, tmp_path_factory):
+    """The shared tables with odd values, ragged and missing sheet rows, and repeated messages."""
+    folder, chance = tmp_path_factory.mktemp("odd"), random.Random(10)
+
+    def roughen(value):
+        if isinstance(value, list):
+            row = value[: chance.randint(0, 4)] if chance.random() < 0.02 else value
+            return [chance.choice(ODD_CELLS) if chance.random() < 0.01 else cell for cell in row]
+        return chance.choice(ODD_AMOUNTS) if isinstance(value, float) and chance.random() < 0.03 else value
+
+    for name in SCHEMAS:
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        rows = [{column: roughen(value) for column, value in row.items()} for row in table.to_pylist()]
+        if name == "sheet_rows":
+            rows = [row for row in rows if chance.random() > 0.01]
+        elif name == "notifications":
+            rows += rows[::5]
+        add_rows(folder, name, pa.Table.from_pylist(rows, table.schema))
+    return str(folder)
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_agrees_with_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), query.__name__, data_dir)
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_sql_on_odd_rows(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), query.__name__, odd_dir)

@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from erario.plans.extract import FILE_REPORTS
 from erario.sinks.parquet import ParquetTable
@@ -71,6 +71,11 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(data_dir, warehouse,
     assert_matches_sql(warehouse.table(name, definition).read(), f"stream_{name}", data_dir)
 
 
+def test_a_missing_input_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "notifications")
+
+
 def test_a_late_upload_joins_two_bursts(warehouse, deliver):
     def uploads_at(*minutes):
         return [(int(at * 1000), minute(at), upload_message(path_of(BALANCE, "town", 2024))) for at in minutes]
