@@ -13,8 +13,12 @@ SETTINGS = {
     # Most joins attach a small summary to many lines, which then need no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Inferred filters would evaluate the path and cell patterns again on the other side of each join.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # The plans hold large expressions; these three make them cheaper to build, describe and compile.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Streams accept rows however late they come, so their state has to be able to outgrow the heap.

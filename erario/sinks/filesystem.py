@@ -16,6 +16,11 @@ class FileSystem:
     def exists(self, name: str) -> bool:
         return self._store.exists(self._at(name))
 
+    def holds_data(self, folder: str) -> bool:
+        """Whether a folder has anything in it besides markers such as ``_SUCCESS``."""
+        entries = self._store.listStatus(self._at(folder))
+        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._at(name))
         try:

@@ -1,4 +1,4 @@
-"""The one way to put rows into a keyed table: keys are checked before anything is written."""
+"""Putting rows into a keyed table, with the keys checked before anything is written."""
 
 from collections.abc import Sequence
 
@@ -29,9 +29,9 @@ def load(
     ``insert`` adds new keys only, ``upsert`` also replaces every other column of known keys, and
     ``overwrite`` makes the table anew with the rows' own schema. ``key`` defaults to the table's.
 
-    With a ``batch_column`` the result is as if the batches had been offered one by one in its order,
-    though all are written at once. A batch is refused whole if a key in it is null or repeats, or if it
-    would insert a key that is taken. Without one the rows are a single batch, whose refusal raises.
+    With a ``batch_column`` the batches take effect in its order, though all are written at once. A batch is
+    refused whole if a key in it is null or repeats, or if it would insert a key that is taken by then.
+    Without one the rows are a single batch, whose refusal raises :class:`KeyViolation`.
     """
     if method not in METHODS:
         raise ValueError(f"Unknown load method {method!r}; choose from {', '.join(METHODS)}")
@@ -41,25 +41,24 @@ def load(
 
     offered = rows.withColumn(BATCH, F.col(batch_column) if batch_column else F.lit(0))
     refused = lookup_side(batches.malformed(offered, key))
-    accepted = offered.join(refused, BATCH, "left_anti")
     if method == "insert":
-        clashing = lookup_side(batches.clashing(accepted, table.read(), key))
-        accepted, refused = accepted.join(clashing, BATCH, "left_anti"), refused.unionByName(clashing)
+        clashing = batches.clashing(offered.join(refused, BATCH, "left_anti"), table.read(), key)
+        refused = lookup_side(refused.unionByName(clashing))
+
     if batch_column is None:
         _raise_if_any(refused, key)
-    elif method != "insert":
-        accepted = batches.last_per_key(accepted, key)
+    else:
+        accepted = offered.join(refused, BATCH, "left_anti")
+        rows = (accepted if method == "insert" else batches.last_per_key(accepted, key)).drop(BATCH)
+        if method != "overwrite" and batch_column not in table.definition.columns:
+            rows = rows.drop(batch_column)
 
-    accepted = accepted.select(*rows.columns)
-    if method == "overwrite":
-        table.overwrite(accepted)
+    if method == "insert":
+        table.append(rows)
+    elif method == "upsert":
+        table.merge(materialize(rows), key)
     else:
-        if batch_column and batch_column not in table.definition.columns:
-            accepted = accepted.drop(batch_column)
-        if method == "insert":
-            table.append(accepted)
-        else:
-            table.merge(materialize(accepted), key)
+        table.overwrite(rows)
     return refused.withColumnRenamed(BATCH, "batch_id")
 
 

@@ -1,7 +1,7 @@
 """A Parquet table that an interrupted job cannot damage.
 
 Spark's own overwrite deletes before it writes. Here each write goes to a new folder under ``data/`` and
-then publishes ``versions/<n>.json``, which lists the files that make up the table from then on. Nothing
+then publishes ``versions/<n>.json``, which lists the paths that make up the table from then on. Nothing
 is ever deleted, so readers keep a consistent view. A table has one writer at a time.
 """
 
@@ -23,9 +23,11 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 @dataclass(frozen=True)
 class _Version:
+    """``paths`` are whole folders of earlier writes, or the single files that remain of one."""
+
     number: int
     definition: TableDefinition
-    files: list[str]
+    paths: list[str]
 
 
 class ParquetTable(Table):
@@ -46,23 +48,19 @@ class ParquetTable(Table):
             self._publish(current, current.definition, [])
 
     def read(self) -> DataFrame:
-        current = self._current()
-        return self._scan(current.definition, current.files)
+        return self._scan(self._current().paths)
 
     def append(self, rows: DataFrame) -> None:
-        current = self._compacted()
-        self._publish(current, current.definition, current.files + self._write(current.definition, rows))
+        self._swap(self._compacted(), set(), rows)
 
     def merge(self, rows: DataFrame, on: Sequence[str] = ()) -> None:
         """Only the files that hold a replaced row are rewritten; finding them reads just ``on``."""
         current = self._compacted()
-        definition, on = current.definition, list(on or current.definition.key)
-        rows, touched = definition.conform(rows), set()
-        if current.files:
+        on, rows, touched = list(on or self.definition.key), self.definition.conform(rows), set()
+        if current.paths:
             replaced = lookup_side(rows.select(*on).distinct())
-            stored = self._scan(definition, current.files, "_metadata.file_path")
-            touched = _file_names(stored.join(replaced, on, "left_semi"))
-            rows = self._scan(definition, touched).join(replaced, on, "left_anti").unionByName(rows)
+            touched = _files_in(self._scan(current.paths, "_metadata.file_path").join(replaced, on, "left_semi"))
+            rows = self._scan(touched).join(replaced, on, "left_anti").unionByName(rows)
         self._swap(current, touched, rows)
 
     def reload(self, rows: DataFrame) -> None:
@@ -77,30 +75,38 @@ class ParquetTable(Table):
     def _compacted(self) -> _Version:
         """The current version. Now and then the small files that frequent writes leave are merged first."""
         current = self._current()
-        if current.files and current.number % self.compact_every == 0:
-            listed = self.spark.read.format("binaryFile").load([f"{self._data}/{file}" for file in current.files])
-            if small := _file_names(listed.where(F.col("length") < SMALL_FILE_BYTES).select("_metadata.file_path")):
-                self._swap(current, small, self._scan(current.definition, small))
+        if current.paths and current.number % self.compact_every == 0:
+            files = self._listing(current.paths).where(F.col("length") < SMALL_FILE_BYTES)
+            if small := _files_in(files.select("_metadata.file_path")):
+                self._swap(current, small, self._scan(small))
         return self._seen
 
     def _swap(self, current: _Version, retired: set[str], rows: DataFrame) -> None:
-        kept = [file for file in current.files if file not in retired]
-        self._publish(current, current.definition, kept + self._write(current.definition, rows))
-
-    def _scan(self, definition: TableDefinition, files: Collection[str], *extra: str) -> DataFrame:
-        if not files:
-            return definition.no_rows(self.spark)
-        reader = self.spark.read.schema(definition.ddl).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{file}" for file in files)).select(*definition.columns, *extra)
+        """Publish the table without the retired files and with the given rows."""
+        paths = set(current.paths)
+        if broken_up := paths & {file.partition("/")[0] for file in retired}:
+            paths = (paths - broken_up) | set(map(_below_data, self._listing(broken_up).inputFiles()))
+        self._publish(current, current.definition, sorted(paths - retired) + self._write(current.definition, rows))
+
+    def _scan(self, paths: Collection[str], *extra: str) -> DataFrame:
+        if not paths:
+            return self.definition.no_rows(self.spark)
+        reader = self.spark.read.schema(self.definition.ddl).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{path}" for path in paths)).select(*self.definition.columns, *extra)
+
+    def _listing(self, paths: Collection[str]) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([f"{self._data}/{path}" for path in paths])
 
     def _write(self, definition: TableDefinition, rows: DataFrame) -> list[str]:
-        folder = f"{self._data}/write_id=w{uuid.uuid4().hex}"
+        """Write to a new folder and return it, unless no file came of it."""
+        folder = f"write_id=w{uuid.uuid4().hex}"
         # Rebalancing splits a hot partition over many tasks and merges small ones into few files.
         rows = definition.conform(rows).hint("rebalance", *definition.partition_by)
         if definition.sort_by:
             rows = rows.sortWithinPartitions(*definition.partition_by, *definition.sort_by)
-        rows.write.partitionBy(*definition.partition_by).parquet(folder)
-        return sorted(map(_below_data, self.spark.read.schema(definition.ddl).parquet(folder).inputFiles()))
+        rows.write.partitionBy(*definition.partition_by).parquet(f"{self._data}/{folder}")
+        return [folder] if self._storage.holds_data(f"data/{folder}") else []
 
     def _current(self) -> _Version:
         # Versions are numbered without gaps, so the last is found in logarithmically many probes.
@@ -112,11 +118,11 @@ class ParquetTable(Table):
                 step //= 2
         if number != self._seen.number:
             stored = json.loads(self._storage.read_text(_version_file(number)))
-            self._remember(_Version(number, TableDefinition(**stored["definition"]), stored["files"]))
+            self._remember(_Version(number, TableDefinition(**stored["definition"]), stored["paths"]))
         return self._seen
 
-    def _publish(self, previous: _Version, definition: TableDefinition, files: list[str]) -> None:
-        version = _Version(previous.number + 1, definition, files)
+    def _publish(self, previous: _Version, definition: TableDefinition, paths: list[str]) -> None:
+        version = _Version(previous.number + 1, definition, paths)
         self._storage.publish_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
         self._remember(version)
 
@@ -128,8 +134,8 @@ def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
-def _file_names(rows: DataFrame) -> set[str]:
-    """The files named in ``file_path``: never more than the table's own list."""
+def _files_in(rows: DataFrame) -> set[str]:
+    """The files named in ``file_path``: never more than Spark has already listed for the scan."""
     return {_below_data(row.file_path) for row in rows.select("file_path").distinct().collect()}
 
 

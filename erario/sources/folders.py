@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from urllib.parse import urlparse
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +32,10 @@ def read_folders(spark: SparkSession, roots: Roots, descents: int = 100) -> Data
     ``content`` each file has its ``root`` and ``path``, and is fetched only once a job has chosen it. Unlike
     Spark's ``binaryFile`` source this also sees empty files, which must be rejected, not overlooked.
     """
-    tops = [{"root": _absolute(root), "path": "", "doc_id": body} for body, root in _bodies_and_roots(roots)]
-    folders, waiting = spark.createDataFrame(pa.Table.from_pylist(tops)), len(tops)
+    tops = [(_absolute(root), "", body) for body, root in _bodies_and_roots(roots)]
+    # Given as plain rows the roots have no size estimate. With one, Spark would take everything that is
+    # derived from them for just as tiny, and broadcast it.
+    folders, waiting = spark.createDataFrame(tops, "root string, path string, doc_id string"), len(tops)
     levels, listed = [], 0
     while waiting:
         children = folders.repartition(_tasks(spark, waiting), "root", "path").mapInArrow(

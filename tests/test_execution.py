@@ -47,6 +47,7 @@ def test_files_in_folders_are_fetched_only_once_chosen(spark, tmp_path, plan_of)
     store = read_folders(spark, write_tree(tmp_path, [stored_file(BALANCE, "town", 2024, [1])]))
     plan = plan_of(workbooks.decode(chosen_files(store, catalog.resolve(catalog.catalog(store)))))
     assert plan.count("fetch(") == 1
+    assert "Broadcast" not in plan
     assert plan.index("fetch(") < plan.index("LeftSemi")
 
 

@@ -118,10 +118,5 @@ def odd_dir(data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), query.__name__, data_dir)
-
-
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_sql_on_odd_rows(spark, odd_dir, query):
+def test_query_agrees_with_its_sql(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), query.__name__, odd_dir)
