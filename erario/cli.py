@@ -11,7 +11,7 @@ from erario.plans.audit import ledger_of, run_audited
 from erario.plans.dispatch import job_for_message
 from erario.plans.extract import quarantine
 from erario.plans.loads import JOBS, RELOAD_JOBS, Job, backfill, job_named
-from erario.session import cluster_session
+from erario.session import size_shuffles_for, submitted_session
 from erario.sinks.warehouse import Warehouse
 from erario.sources.folders import Roots, look_up_files, read_folders, watch_folders
 from erario.sources.tables import look_up_workbooks, read_workbooks, stream_table
@@ -31,7 +31,7 @@ MONITORS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its outcome as JSON lines and return the exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(Warehouse(cluster_session(), options.warehouse), options) or 0
+    return options.command(Warehouse(submitted_session(), options.warehouse), options) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,7 +135,9 @@ def _run_jobs(jobs: Sequence[Job], warehouse: Warehouse, options: argparse.Names
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return read_workbooks(spark, options.tables) if options.tables else read_folders(spark, _roots(options))
+    store = read_workbooks(spark, options.tables) if options.tables else read_folders(spark, _roots(options))
+    size_shuffles_for(store)
+    return store
 
 
 def _roots(options: argparse.Namespace) -> Roots:

@@ -25,7 +25,8 @@ def trim(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """Lower-case the text, make each run of white space one space, and trim it."""
-    return F.trim(F.regexp_replace(F.lower(text), f"{SPACE}+", " "))
+    # A lone ordinary space is left alone, which spares most labels any rewriting.
+    return F.trim(F.regexp_replace(F.lower(text), f"{SPACE}(?:{SPACE}++|(?<! ))", " "))
 
 
 def extract(text: Column, pattern: str, group: int = 1) -> Column:

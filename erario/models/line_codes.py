@@ -1,9 +1,11 @@
 """Proposing item codes for expenditure rows from their wording."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, materialize
+from erario.execution import lookup_side, materialize, run_together
 from erario.functions import codes
 from erario.functions.text import trim
 from erario.operators import bayes
@@ -22,15 +24,16 @@ def propose_codes(lines: DataFrame, rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .withColumn("wording", codes.item_wording(F.col("concepto")))
     )
-    model = bayes.train(_with_features(examples))
-
     label = F.col("label")
-    labelled = materialize(
+    labelled = (
         expenditure.split_sections(EXPENDITURE.own(rows))
         .where(F.col("seccion").isNotNull() & (trim(label) != ""))
         .withColumns({"printed_code": codes.item_code(label), "wording": codes.item_wording(label)})
         .select("doc_id", "row_idx", "printed_code", "wording")
     )
+    model, labelled = run_together(
+        rows.sparkSession, partial(bayes.train, _with_features(examples)), partial(materialize, labelled)
+    )
     answers = bayes.predict(model, _with_features(labelled.select("wording").distinct()), "wording")
     return labelled.join(lookup_side(answers), "wording", "left").select(
         "doc_id", "row_idx", "printed_code", F.col("target").alias("predicted_code"), "confidence"

@@ -6,7 +6,7 @@ than from position alone, and are then asked about the rejected sheets. Nothing
 are for a person to confirm.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.execution import materialize, run_together
@@ -19,9 +19,12 @@ from erario.statements import BALANCE, by_dataset, classify_all
 
 _COLUMN = ["doc_id", "col_idx"]
 _ROW = ["doc_id", "row_idx"]
-_VERDICT = ["seccion", "label_col", "amount_cols", "rejected", "dropped"]
+_FINDINGS = ["seccion", "label_col", "amount_cols", "rejected", "dropped"]
 _LOOKS_NUMERIC = r"\A[^\p{L}0-9]*+[0-9][^\p{L}]*+\z"
 
+# How far below a section title its first item is looked for.
+_LOOK_AHEAD = 4
+
 # How the first word of a label is reduced to its shape: "b12)" to "a9)" and "II." to "AA.".
 _SHAPES = {r"\p{Ll}++": "a", r"\p{Lu}": "A", "[0-9]++": "9"}
 
@@ -31,8 +34,8 @@ def propose_lines(rows: DataFrame) -> DataFrame:
 
     A measure whose column the sheet lacks is not proposed.
     """
-    judged = materialize(classify_all(rows).select(*grid.SHEET_COLUMNS, "row_idx", "cells", *_VERDICT))
-    clean, rejected = judged.where(F.col("rejected").isNull()), judged.where(F.col("rejected").isNotNull())
+    assessed = materialize(classify_all(rows).select(*grid.SHEET_COLUMNS, "row_idx", "cells", *_FINDINGS))
+    clean, rejected = assessed.where(F.col("rejected").isNull()), assessed.where(F.col("rejected").isNotNull())
     column_model, row_model = run_together(
         rows.sparkSession,
         lambda: _train(_describe_columns(clean).withColumn("target", _column_role())),
@@ -66,25 +69,31 @@ def _tag(name: str, value: Column) -> Column:
 
 def _describe_columns(rows: DataFrame) -> DataFrame:
     """Features of each column: its heading, what its cells look like, and its place beside the codes."""
-    cell, in_title = F.col("cell"), F.col("row_idx") < TITLE_ROWS
+    cell = F.col("cell")
+    titles = (
+        grid.explode_cells(rows.where(F.col("row_idx") < TITLE_ROWS))
+        .where(cell.rlike(r"\p{L}"))
+        .groupBy(*_COLUMN)
+        .agg(F.collect_list(cell).alias("titles"))
+    )
     columns = (
         grid.explode_cells(rows)
         .groupBy(*_COLUMN, "dataset")
         .agg(
-            F.collect_list(F.when(in_title & cell.rlike(r"\p{L}"), cell)).alias("titles"),
             F.count("*").alias("filled"),
-            F.count_if(codes.has_any_code(cell)).alias("coded"),
-            F.count_if(cell.rlike(_LOOKS_NUMERIC)).alias("numeric"),
+            F.count(F.when(codes.has_any_code(cell), 1)).alias("coded"),
+            F.count(F.when(cell.rlike(_LOOKS_NUMERIC), 1)).alias("numeric"),
             F.min("label_col").alias("label_col"),
             F.max(F.array_position("amount_cols", F.col("col_idx"))).cast("int").alias("amount_number"),
         )
+        .join(titles, _COLUMN, "left")
     )
     most_coded = F.max_by("col_idx", F.struct("coded", -F.col("col_idx"))).over(grid.sheet())
     content = F.array(
         _tag("offset", F.col("col_idx") - most_coded),
         *(_tag(kind, F.round(2 * F.col(kind) / F.col("filled"))) for kind in ("coded", "numeric")),
     )
-    headings = F.flatten(F.transform("titles", lambda title: bayes.letter_grams(title)))
+    headings = F.flatten(F.transform(F.coalesce("titles", F.array(F.lit(""))), lambda title: bayes.letter_grams(title)))
     described = {"task": F.col("dataset"), "features": F.concat("content", headings)}
     return columns.withColumn("content", content).withColumns(described)
 
@@ -117,9 +126,9 @@ def _describe_rows(rows: DataFrame) -> DataFrame:
     shape = lead = F.regexp_extract(label, rf"\A[^{SPACE}.)]*+[.)]?", 0)
     for pattern, symbol in _SHAPES.items():
         shape = F.regexp_replace(shape, pattern, symbol)
-    rows_below = grid.sheet().orderBy(F.desc("row_idx")).rowsBetween(Window.unboundedPreceding, -1)
-    nearest_chapter = F.last(chapter, ignorenulls=True)
-    starts_over = nearest_chapter.over(rows_below) < nearest_chapter.over(grid.rows_down_to_here())
+    rows_just_below = grid.sheet().orderBy("row_idx").rowsBetween(1, _LOOK_AHEAD)
+    next_chapter = F.first(chapter, ignorenulls=True).over(rows_just_below)
+    starts_over = next_chapter < F.last(chapter, ignorenulls=True).over(grid.rows_down_to_here())
     features = F.array(
         _tag("lead", F.lower(lead)),
         _tag("shape", shape),

@@ -8,7 +8,10 @@ sheets of a body that files again and again are spread over the whole cluster.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SHEET_COLUMNS = ("doc_id", "dataset", "entity", "fiscal_year")
+from erario.execution import lookup_side
+
+_FILING = ["dataset", "entity", "fiscal_year"]
+SHEET_COLUMNS = ("doc_id", *_FILING)
 
 
 def sheet(*within: str) -> WindowSpec:
@@ -69,7 +72,12 @@ def explode_cells(rows: DataFrame) -> DataFrame:
 
 def newest_sheets(rows: DataFrame) -> DataFrame:
     """The rows of the last sheet received per dataset, body and year; ties go to the greatest id."""
-    newest = rows.groupBy("dataset", "entity", "fiscal_year").agg(
-        F.max(F.struct("received_at", "doc_id"))["doc_id"].alias("doc_id")
-    )
+    newest = rows.groupBy(*_FILING).agg(F.max(F.struct("received_at", "doc_id"))["doc_id"].alias("doc_id"))
     return rows.join(newest.select("doc_id"), "doc_id", "left_semi")
+
+
+def refiled_sheets(rows: DataFrame) -> DataFrame:
+    """The rows of the sheets that share their dataset, body and year with another sheet."""
+    sheets = rows.select(*SHEET_COLUMNS).distinct()
+    refiled = lookup_side(sheets.groupBy(*_FILING).count().where(F.col("count") > 1))
+    return rows.join(sheets.join(refiled, _FILING, "left_semi").select("doc_id"), "doc_id", "left_semi")

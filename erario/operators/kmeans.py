@@ -24,6 +24,7 @@ _EXACT = "decimal(22,16)"
 def cluster(points: DataFrame, column: str, dimensions: int, k: int) -> DataFrame:
     """Add the ``cluster`` of each array in ``column`` and its ``distance`` from the cluster's mean.
 
+    Coordinates must be of modest size, such as shares or standard scores.
     There are fewer than ``k`` clusters only if there are fewer distinct points.
     """
     point = F.col(column)

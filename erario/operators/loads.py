@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.functions import dates, money
-from erario.sinks.table import TableDefinition
 
 PERIOD = ["entity", "fiscal_year"]
 LOAD = [*PERIOD, "load_id"]

@@ -2,10 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, materialize
+from erario.execution import lookup_side, materialize, materialize_and_measure
 
 MIN_SIMILARITY = 0.5
 
@@ -16,18 +16,14 @@ HASHES_PER_BAND = 4
 _SALTS = 256
 
 
-def similar_pairs(sets: DataFrame) -> DataFrame:
+def similar_pairs(sets: DataFrame, max_bucket: int = 100) -> DataFrame:
     """``id_a`` < ``id_b``, ``shared`` and Jaccard ``similarity`` of an ``id`` and its sorted ``items``.
 
     Equal sets are searched as one and always found, so a flood of exact copies costs only its output.
     """
     sets = materialize(sets.withColumn("shape", F.unhex(F.sha2(F.col("items").cast("string"), 256))))
-    shapes = sets.select("shape", "items").dropDuplicates(["shape"])
-    bucket = F.explode(_band_keys(F.col("items")))
-    banded = materialize(shapes.select("shape", bucket).toDF("member", "bucket"))
-    meetings = lookup_side(_shared_buckets(banded))
-    meeting = materialize(banded.join(meetings, F.col("bucket") == F.col("bucket_a"), "left_semi"))
-    candidates = _expand(meetings, meeting).distinct()
+    shapes = sets.select(F.col("shape").alias("member"), "items").dropDuplicates(["member"])
+    candidates = candidate_pairs(shapes, max_bucket)
 
     shared = F.size(F.array_intersect("items_a", "items_b"))
     matches = (
@@ -46,6 +42,36 @@ def similar_pairs(sets: DataFrame) -> DataFrame:
     return _expand(matches.unionByName(equal), copies, "shared", "similarity")
 
 
+def candidate_pairs(sets: DataFrame, max_bucket: int) -> DataFrame:
+    """The pairs of ``member`` ids that are worth comparing.
+
+    Sets that merely share a common template would crowd a band's bucket. The members of a bucket larger
+    than ``max_bucket`` are therefore not paired there but by their rare items, which loses no match.
+    """
+    bands = materialize(sets.select("member", F.explode(_band_keys(F.col("items"))).alias("bucket")))
+    sizes = lookup_side(bands.groupBy("bucket").count().where(F.col("count") > 1))
+    crowded = F.col("count") > max_bucket
+    members, found = materialize_and_measure(bands.join(sizes, "bucket"), crowds=F.bool_or(crowded))
+    if found["crowds"]:
+        in_crowds = sets.join(members.where(crowded), "member", "left_semi")
+        members = materialize(members.where(~crowded).drop("count").unionByName(_rare_item_buckets(in_crowds)))
+    return _expand(_shared_buckets(members), members).distinct()
+
+
+def _rare_item_buckets(sets: DataFrame) -> DataFrame:
+    """Two sets that overlap enough must share one of the rarest items of each (Chaudhuri et al., 2006)."""
+    items = materialize(sets.select("member", F.size("items").alias("size"), F.explode("items").alias("item")))
+    repeated = lookup_side(items.groupBy("item").count().where(F.col("count") > 1))
+    rarity = F.row_number().over(Window.partitionBy("member").orderBy(F.asc_nulls_first("count"), "item"))
+    is_rare = F.col("rarity") <= F.col("size") - F.ceil(F.col("size") * MIN_SIMILARITY) + 1
+    return (
+        items.join(repeated, "item", "left")
+        .withColumn("rarity", rarity)
+        .where(is_rare & F.col("count").isNotNull())
+        .select("member", F.xxhash64("item").alias("bucket"))
+    )
+
+
 def _shared_buckets(members: DataFrame, *carry: str) -> DataFrame:
     """Each bucket with two or more members, matched with itself."""
     shared = members.groupBy("bucket", *carry).count().where(F.col("count") > 1)

@@ -9,15 +9,17 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.execution import materialize, run_together
 from erario.functions.cases import first_case
 from erario.operators.ordering import aggregate_preceding, running_sum
 from erario.plans.extract import Counts, Extraction, count_files
 from erario.plans.loads import JOBS, RELOAD_JOBS, Job, LoadRefused
-from erario.sinks.table import Table, TableDefinition
+from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources.catalog import catalog
 from erario.sources.tables import read_table, read_workbooks
+from erario.statements import STATEMENTS
 
 LEDGER = TableDefinition(
     {
@@ -79,9 +81,11 @@ def run_audited(
     runs = _plan_runs(jobs, store, ledger)
 
     def append(entries: DataFrame, turn: int) -> None:
-        entry_id = last_id + 2 * F.col("number") + turn
+        # Each statement numbers its entries in a lane of its own, so separate processes cannot collide.
+        lanes = len(STATEMENTS)
+        entry_id = (last_id // lanes + 2 * F.col("place") + turn) * lanes + F.col("lane")
         stamp = {"entry_id": entry_id, "logged_at": F.current_timestamp(), "config": F.lit(config)}
-        ledger.append(entries.withColumns(stamp).drop("number"))
+        ledger.append(entries.withColumns(stamp).drop("place", "lane"))
 
     opening_line = _log_line("INFO", START_STEP, F.lit("Run started"))
     append(runs.withColumn("status", F.lit("start")), turn=1)
@@ -92,18 +96,18 @@ def run_audited(
     for outcome in outcomes:
         if outcome.extraction is None:
             raise outcome.error
-    return outcomes, ledger.read().where(F.col("entry_id") > last_id)
+    own_jobs = F.col("job_name").isin([job.name for job in jobs])
+    return outcomes, ledger.read().where(own_jobs & (F.col("entry_id") > last_id))
 
 
 def _plan_runs(jobs: Sequence[Job], store: DataFrame, ledger: Table) -> DataFrame:
-    """One row per job and body with files, with its ``run_id`` and a small unique ``number``."""
+    """One row per job and body with files, with its ``run_id`` and its ``place`` among the job's runs."""
     job_name = first_case((F.col("dataset") == job.statement.name, job.name) for job in jobs)
     wanted = catalog(store).select("entity", job_name.alias("job_name")).dropna()
     runs = following_run_ids(ledger.read(), wanted).where("is_wanted")
     placed = aggregate_preceding(runs, ["job_name"], ["entity"], place=running_sum(F.lit(1)))
-    lane = F.array_position(F.lit([job.name for job in jobs]), F.col("job_name")) - 1
-    numbered = placed.select(*_BODY_JOB, "next_run_id", F.col("place") * len(jobs) + lane)
-    return materialize(numbered.toDF(*_BODY_JOB, "run_id", "number"))
+    lane = first_case((F.col("job_name") == job.name, STATEMENTS.index(job.statement)) for job in jobs)
+    return materialize(placed.select(*_BODY_JOB, F.col("next_run_id").alias("run_id"), "place", lane.alias("lane")))
 
 
 def _attempt(job: Job, store: DataFrame, warehouse: Warehouse, strict: bool) -> Outcome:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from erario.functions.cases import first_case
 from erario.plans.loads import JOBS, UPSERT_JOBS, Job, job_named
 from erario.sources import notifications
-from erario.sources.tables import read_table
+from erario.sources.tables import read_notifications
 
 DEFAULT_JOB_SETTING = "spark.erario.defaultJob"
 
@@ -40,4 +40,4 @@ def job_for_message(spark: SparkSession, payload: str | None) -> Job:
 
 def dispatch_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job that each incoming message starts, and whether it is a known one."""
-    return choose_jobs(read_table(spark, data_dir, "notifications")).distinct()
+    return choose_jobs(read_notifications(spark, data_dir)).distinct()

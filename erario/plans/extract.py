@@ -4,15 +4,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.execution import materialize_and_measure, run_together, use_all_local_cores
 from erario.operators import grid
-from erario.sinks.table import TableDefinition
+from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, workbooks
 from erario.sources.tables import read_workbooks
@@ -30,9 +30,6 @@ FILE_REPORTS = TableDefinition(
 )
 QUARANTINE = TableDefinition(_FILE | {"reason": "string", "picked": "boolean"}, key=("doc_id",))
 
-# Jobs that run side by side share the table of reports, which takes one writer at a time.
-_REPORT_WRITER = Lock()
-
 
 class Counts(NamedTuple):
     files: int
@@ -49,7 +46,7 @@ def count_files(report: Column) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Extraction:
-    """Workbooks that have been decoded and judged once, and their ``totals`` by statement."""
+    """Workbooks that have been decoded and classified once, and their ``totals`` by statement."""
 
     _rows: dict[Statement, DataFrame]
     totals: dict[Statement, Counts]
@@ -60,16 +57,20 @@ class Extraction:
 
     def files(self, *carry: str) -> DataFrame:
         """One row per file: sheet rows read, lines produced and, if there are none, the ``reason``."""
-        rows = reduce(DataFrame.unionByName, self._rows.values())
-        return rows.where(F.col("report").isNotNull()).select(*_FILE, "report.*", *carry)
+        return reduce(DataFrame.unionByName, (_reports(rows, *carry) for rows in self._rows.values()))
 
     def rejects(self) -> DataFrame:
         return self.files().where(F.col("reason").isNotNull())
 
     def record(self, warehouse: Warehouse) -> None:
-        """Store the outcome of each file, rejected or not, in ``file_reports``."""
-        with _REPORT_WRITER:
-            warehouse.table("file_reports", FILE_REPORTS).merge(self.files())
+        """Store the outcome of each file, rejected or not, in place of an earlier one."""
+        merges = (partial(file_reports(warehouse, s).merge, _reports(rows)) for s, rows in self._rows.items())
+        run_together(warehouse.spark, *merges)
+
+
+def file_reports(warehouse: Warehouse, statement: Statement) -> Table:
+    """The table of what became of each of a statement's files when it was last read."""
+    return warehouse.table(f"{statement.name}_files", FILE_REPORTS)
 
 
 def chosen_files(store: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -78,13 +79,14 @@ def chosen_files(store: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def extract(files: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> Extraction:
-    """Decode catalogued files and judge their rows. Only what the loads need is kept, in shared storage."""
+    """Decode catalogued files and classify their rows. Only what the loads need is kept, in shared storage."""
     results = run_together(files.sparkSession, *(partial(_extract_one, files, s) for s in statements))
     rows, totals = zip(*results)
     return Extraction(dict(zip(statements, rows)), dict(zip(statements, totals)))
 
 
 def _extract_one(files: DataFrame, statement: Statement) -> tuple[DataFrame, Counts]:
+    """The rows that give lines, and the first row of every file, which carries the file's ``report``."""
     decoded = workbooks.decode(statement.own(files), "modified_at")
     kept, first = F.col("dropped").isNull(), F.col("row_idx") == 0
     report = F.struct(
@@ -103,6 +105,10 @@ def _extract_one(files: DataFrame, statement: Statement) -> tuple[DataFrame, Cou
     return rows, Counts(**counts)
 
 
+def _reports(rows: DataFrame, *carry: str) -> DataFrame:
+    return rows.where(F.col("report").isNotNull()).select(*_FILE, "report.*", *carry)
+
+
 def quarantine(store: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Validate all statement files, picked or not, and list the unusable ones in ``quarantine``."""
     files = catalog.catalog(store)

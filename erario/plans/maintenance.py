@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.functions import dates, money
 from erario.functions.cases import first_case
 from erario.functions.text import label_or_null
 from erario.operators import loads
-from erario.sinks.table import Table, TableDefinition
+from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS, Statement

@@ -12,7 +12,7 @@ from erario.plans.extract import chosen_files, extract
 from erario.plans.loads import summarize_filings
 from erario.sources import catalog, notifications
 from erario.sources.catalog import FILING
-from erario.sources.tables import read_table, read_workbooks
+from erario.sources.tables import read_notifications, read_table, read_workbooks
 from erario.statements import STATEMENTS
 
 
@@ -103,7 +103,7 @@ def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnotified_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement files that no message has announced since they last changed, so no load was triggered."""
     notified = (
-        notifications.statement_uploads(read_table(spark, data_dir, "notifications"))
+        notifications.statement_uploads(read_notifications(spark, data_dir))
         .groupBy(notifications.named_file().alias("doc_id"))
         .agg(F.max("sent_at").alias("last_notified_at"))
     )

@@ -40,7 +40,7 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def expenditure_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines added, removed or restated between successive filings of one expenditure statement."""
     lines = materialize(
-        EXPENDITURE.classify(read_sheet_rows(spark, data_dir))
+        EXPENDITURE.classify(grid.refiled_sheets(EXPENDITURE.own(read_sheet_rows(spark, data_dir))))
         .where(F.col("dropped").isNull())
         .select(*PERIOD, "received_at", "doc_id", "seccion", F.col("code").alias("codigo"), "amounts")
     )

@@ -18,11 +18,11 @@ _SKETCH_BITS = 14
 
 
 def label_cells(rows: DataFrame) -> DataFrame:
-    """The cells that hold a letter and no amount, with their text folded into ``label``."""
+    """The cells that hold a letter and no amount. Labels are compared after folding."""
     cell = F.col("cell")
     # An exponent is the only letter that an amount can hold, so only those cells need parsing.
     is_label = cell.rlike("[A-DF-Za-df-z]") | (cell.rlike("[Ee]") & amounts.parse_amount(cell).isNull())
-    return grid.explode_cells(rows).where(is_label).withColumn("label", fold(cell))
+    return grid.explode_cells(rows).where(is_label)
 
 
 def distinct_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def distinct_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         label_cells(read_sheet_rows(spark, data_dir))
         .groupBy(*levels)
-        .agg(F.count("*").alias("cells"), F.hll_sketch_agg("label", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("cells"), F.hll_sketch_agg(fold(F.col("cell")), _SKETCH_BITS).alias("sketch"))
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
@@ -47,8 +47,9 @@ def distinct_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's common vocabulary with exact counts; repeats are summed before the shuffle."""
-    labels = label_cells(read_sheet_rows(spark, data_dir))
-    counts = materialize(labels.groupBy("dataset", "label").agg(F.count("*").alias("estimate")))
+    spellings = label_cells(read_sheet_rows(spark, data_dir)).groupBy("dataset", "cell").count()
+    labels = spellings.groupBy("dataset", fold(F.col("cell")).alias("label"))
+    counts = materialize(labels.agg(F.sum("count").alias("estimate")))
     totals = lookup_side(counts.groupBy("dataset").agg(F.sum("estimate").alias("label_cells")))
     return counts.join(totals, "dataset").where(F.col("estimate") * FREQUENT_ONE_IN >= F.col("label_cells"))
 

@@ -7,7 +7,7 @@ from erario.functions import dates
 from erario.operators import ordering
 from erario.plans.audit import FAILURE_STEP
 from erario.sources import notifications
-from erario.sources.tables import read_table
+from erario.sources.tables import read_notifications, read_table
 from erario.statements import dataset_where
 
 RUN = ("entity", "job_name", "run_id")
@@ -81,7 +81,7 @@ def arrival_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     so no upload is ever paired with more than one run.
     """
     upload = ["event_id", "record_idx", "entity", "dataset", "sent_at"]
-    uploads = notifications.statement_uploads(read_table(spark, data_dir, "notifications")).select(*upload)
+    uploads = notifications.statement_uploads(read_notifications(spark, data_dir)).select(*upload)
     loads = (
         pair_entries(read_table(spark, data_dir, "ledger_entries"))
         .where(F.col("outcome") == "success")

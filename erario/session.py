@@ -2,7 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from erario.execution import is_single_process
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+WORKBOOK_BYTES_PER_TASK = 64 * 1024 * 1024
+MAX_PARTITIONS = 200_000
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,10 +37,21 @@ DISK_BACKED_STATE = {
 }
 
 
-def cluster_session(name: str = "erario") -> SparkSession:
-    """A session whose master, sizes and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    active = SparkSession.getActiveSession()
-    return active or SparkSession.builder.appName(name).config(map=SETTINGS | DISK_BACKED_STATE).getOrCreate()
+def submitted_session() -> SparkSession:
+    """The running session, or one whose master, sizes and shared folder come from ``spark-submit``."""
+    builder = SparkSession.builder.appName("erario").config(map=SETTINGS | DISK_BACKED_STATE)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    if is_single_process(spark):
+        _unless_set(spark, SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def size_shuffles_for(store: DataFrame) -> None:
+    """Start shuffles wide enough for the workbooks of a store; adaptive execution narrows small ones again."""
+    spark = store.sparkSession
+    needed = (store.agg(F.sum("size_bytes")).first()[0] or 0) // WORKBOOK_BYTES_PER_TASK
+    if needed > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        _unless_set(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", min(needed, MAX_PARTITIONS))
 
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,8 +59,13 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     local = {
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.appName("erario").master(f"local[{cores}]")
     return builder.config(map=SETTINGS | local | dict(settings or {})).getOrCreate()
+
+
+def _unless_set(spark: SparkSession, setting: str, value: int) -> None:
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)

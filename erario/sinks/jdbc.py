@@ -13,9 +13,10 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.execution import is_single_process, new_work_folder
 from erario.functions.money import finite
-from erario.sinks.table import Table, TableDefinition
+from erario.sinks.table import Table
 
 SETTING_PREFIX = "spark.erario.jdbc."
 

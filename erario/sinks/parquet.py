@@ -2,21 +2,23 @@
 
 Spark's own overwrite deletes before it writes. Here each write goes to a new folder under ``data/`` and
 then publishes ``versions/<n>.json``, which lists the paths that make up the table from then on. Nothing
-is ever deleted, so readers keep a consistent view. A table has one writer at a time.
+is ever deleted, so readers keep a consistent view. Appends aside, a table has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.execution import lookup_side
-from erario.sinks.filesystem import FileSystem
-from erario.sinks.table import Table, TableDefinition
+from erario.filesystem import FileSystem
+from erario.sinks.table import Table
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
@@ -51,7 +53,14 @@ class ParquetTable(Table):
         return self._scan(self._current().paths)
 
     def append(self, rows: DataFrame) -> None:
-        self._swap(self._compacted(), set(), rows)
+        """An append depends on no stored row, so if another writer publishes first it just goes next."""
+        with suppress(FileExistsError):
+            self._compacted()
+        added = self._write(self.definition, rows)
+        while True:
+            current = self._current()
+            with suppress(FileExistsError):
+                return self._publish(current, current.definition, current.paths + added)
 
     def merge(self, rows: DataFrame, on: Sequence[str] = ()) -> None:
         """Only the files that hold a replaced row are rewritten; finding them reads just ``on``."""

@@ -2,40 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-@dataclass(frozen=True)
-class TableDefinition:
-    """Column names with their Spark types, the primary key, and the layout of Parquet storage."""
-
-    columns: dict[str, str]
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Bind columns by name. Absent ones are null; one that the table lacks is an error."""
-        given = set(rows.columns)
-        if unknown := given - set(self.columns):
-            raise ValueError(f"The table has no column {', '.join(sorted(unknown))}")
-        values = {name: f"`{name}`" if name in given else "NULL" for name in self.columns}
-        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
-
-    def no_rows(self, spark: SparkSession) -> DataFrame:
-        return self.conform(spark.range(0).limit(0).select())
-
-    def with_columns_of(self, rows: DataFrame) -> "TableDefinition":
-        """The definition for rows of another schema; key and layout stay if their columns do."""
-        columns = dict(rows.dtypes)
-        settings = (self.key, self.partition_by, self.sort_by)
-        return TableDefinition(columns, *(names if set(names) <= set(columns) else () for names in settings))
+from erario.definition import TableDefinition
 
 
 class Table(ABC):

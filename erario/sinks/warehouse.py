@@ -2,10 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from erario.definition import TableDefinition
 from erario.execution import new_work_folder
 from erario.sinks.jdbc import Database, JdbcTable
 from erario.sinks.parquet import ParquetTable
-from erario.sinks.table import Table, TableDefinition
+from erario.sinks.table import Table
 from erario.statements import Statement
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from erario.execution import materialize, materialize_and_count, materialize_and_measure
-from erario.sinks.filesystem import FileSystem
+from erario.filesystem import FileSystem
 from erario.sources import listing
 
 cloudpickle.register_pickle_by_value(listing)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.sources.catalog import folder_dataset
-from erario.sources.tables import read_table
+from erario.sources.tables import read_notifications
 
 UPLOAD_SOURCE = "aws:s3"
 
@@ -70,7 +70,7 @@ def named_file() -> Column:
 
 def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every notified object mapped to its statement, redeliveries counting once."""
-    return route(read_table(spark, data_dir, "notifications")).drop("sent_at").distinct()
+    return route(read_notifications(spark, data_dir)).drop("sent_at").distinct()
 
 
 def _is_upload(record: Column) -> Column:

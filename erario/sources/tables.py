@@ -48,6 +48,11 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "workbooks"), "doc_id")
 
 
+def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages, spread over all cores for parsing."""
+    return spread(read_table(spark, data_dir, "notifications"), "event_id")
+
+
 def look_up_workbooks(data_dir: str, wanted: DataFrame, max_listed: int = 10_000) -> DataFrame:
     """The stored files whose ``doc_id`` is wanted.
 

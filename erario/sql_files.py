@@ -18,10 +18,6 @@ def _collect(name: str, found: dict[str, str]) -> None:
     found.setdefault(name, text)
 
 
-def has_sql(name: str) -> bool:
-    return name in _FILES
-
-
 def load_sql(name: str) -> str:
     """One self-contained statement for ``name.sql`` over views named after the input tables."""
     found: dict[str, str] = {}

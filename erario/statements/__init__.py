@@ -16,7 +16,7 @@ STATEMENTS = (BALANCE, EXPENDITURE, REVENUE)
 
 
 def classify_all(rows: DataFrame) -> DataFrame:
-    """Every row of the three statements with the verdict of its own statement."""
+    """Every row of the three statements with the findings of its own statement."""
     return reduce(DataFrame.unionByName, (statement.classify(rows) for statement in STATEMENTS))
 
 

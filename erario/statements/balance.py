@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.functions import codes
 from erario.operators import grid
-from erario.sinks.table import TableDefinition
 from erario.sources.tables import read_sheet_rows
 from erario.statements.base import ANNUAL, Statement
 
@@ -44,7 +44,7 @@ class Balance(Statement):
     def code_of(self, label: Column) -> Column:
         return codes.concept(label)
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _apply_rules(self, rows: DataFrame) -> DataFrame:
         dropped = (
             F.when(F.col("rejected").isNotNull(), "rejected_sheet")
             .when(F.col("code").isNull(), "no_code")

@@ -5,15 +5,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.functions import amounts, dates
 from erario.functions.keys import surrogate_key
 from erario.operators import grid
-from erario.sinks.table import TableDefinition
 
 # The period tag of an annual public account.
 ANNUAL = "CP"
 
-VERDICT_COLUMNS = (
+FINDINGS = (
     "seccion",
     "label_col",
     "label",
@@ -30,9 +30,9 @@ VERDICT_COLUMNS = (
 class Statement(ABC):
     """One kind of statement.
 
-    A sheet is read in two steps. :meth:`classify` passes a verdict on every row and loses none;
+    A sheet is read in two steps. :meth:`classify` decides about every row and loses none;
     :meth:`to_lines` shapes the rows that were kept. Loads and quality reports build on the same
-    verdicts, so a report always describes what the load really did.
+    findings, so a report always describes what the load really did.
     """
 
     name: str
@@ -53,13 +53,13 @@ class Statement(ABC):
         return rows.where(F.col("dataset") == self.name)
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """This statement's sheet rows, each followed by its verdict.
+        """This statement's sheet rows, each followed by its findings.
 
         ``rejected`` is why the whole sheet is unusable and ``dropped`` why this row gives no line; both
         are null if all is well. ``kept_row`` is the row that won this row's ``code``. ``label`` and
         ``amounts`` (in the order of ``amount_names``) were read at ``label_col`` and ``amount_cols``.
         """
-        return self._judge(self.own(rows)).select(*rows.columns, *VERDICT_COLUMNS)
+        return self._apply_rules(self.own(rows)).select(*rows.columns, *FINDINGS)
 
     def to_lines(self, classified: DataFrame, *carry: str) -> DataFrame:
         """The table rows that classified rows give, preceded by the columns named in ``carry``."""
@@ -106,8 +106,8 @@ class Statement(ABC):
         return {name: F.get("amounts", position) for position, name in enumerate(self.amount_names)}
 
     @abstractmethod
-    def _judge(self, rows: DataFrame) -> DataFrame:
-        """Add the verdict columns."""
+    def _apply_rules(self, rows: DataFrame) -> DataFrame:
+        """Add the ``FINDINGS`` columns."""
 
     @abstractmethod
     def _shape(self, kept: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.functions import codes
 from erario.functions.text import SPACE
 from erario.operators import grid, sections
-from erario.sinks.table import TableDefinition
 from erario.sources.tables import read_sheet_rows
 from erario.statements.base import ANNUAL, Statement
 
@@ -45,7 +45,7 @@ class Expenditure(Statement):
     def code_of(self, label: Column) -> Column:
         return codes.item_code(label)
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _apply_rules(self, rows: DataFrame) -> DataFrame:
         rejected = F.when(F.col("too_narrow"), "bad_width").when(F.col("marker_row").isNull(), "no_marker")
         dropped = (
             F.when(rejected.isNotNull(), "rejected_sheet")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.execution import use_all_local_cores
 from erario.functions import codes, dates
 from erario.functions.text import SPACE, label_or_null, trim
 from erario.operators import grid, layout, sections
 from erario.operators.sections import Marker
-from erario.sinks.table import TableDefinition
 from erario.sources.tables import read_sheet_rows
 from erario.statements.base import ANNUAL, Statement
 
@@ -51,7 +51,7 @@ class Revenue(Statement):
         sort_by=("entity",),
     )
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _apply_rules(self, rows: DataFrame) -> DataFrame:
         laid_out = (
             use_all_local_cores(rows, "doc_id")
             .transform(layout.detect_label_column)

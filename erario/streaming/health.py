@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario.definition import TableDefinition
 from erario.execution import lookup_side, materialize
 from erario.reports.runs import RUN, pair_entries
-from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.streaming.runner import Schedule, for_each_update, run_over_table
 
@@ -34,16 +34,16 @@ def watch_jobs(entries: DataFrame, warehouse: Warehouse, schedule: Schedule) ->
     """Keep ``runs`` and ``job_health`` current.
 
     A late entry can turn a job's last success into a failure, so the health of the jobs in a batch is
-    judged afresh from all their runs.
+    worked out afresh from all their runs.
     """
     runs, health = warehouse.table("runs", RUNS), warehouse.table("job_health", JOB_HEALTH)
 
-    def judge(changed: DataFrame) -> None:
+    def reassess(changed: DataFrame) -> None:
         runs.merge(changed)
         affected = runs.read().join(lookup_side(changed.select(*_JOB).distinct()), list(_JOB), "left_semi")
         health.merge(materialize(health_of(affected)))
 
-    return for_each_update(pair_entries(entries).select(*RUNS.columns), judge, schedule)
+    return for_each_update(pair_entries(entries).select(*RUNS.columns), reassess, schedule)
 
 
 def health_of(runs: DataFrame) -> DataFrame:

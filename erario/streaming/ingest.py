@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario.definition import TableDefinition
 from erario.execution import lookup_side, materialize, materialize_and_measure, run_together, spread
 from erario.operators.loads import PERIOD
 from erario.plans.extract import Extraction, extract
 from erario.plans.loads import stored_filings
-from erario.sinks.table import Table, TableDefinition
+from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, notifications
 from erario.sources.catalog import FILING
@@ -72,9 +73,9 @@ def ingest_notified(
             .when(F.col("file").isNull(), "missing_object")
             .otherwise(F.col("file.reason"))
         )
-        judged = records.join(found, "doc_id", "left").withColumn("reason", reason)
-        arrivals = judged.where(F.col("reason").isNull()).select(*FILING, *_RANK)
-        set_aside = judged.where(F.col("reason").isNotNull()).select(*SET_ASIDE.columns).distinct()
+        assessed = records.join(found, "doc_id", "left").withColumn("reason", reason)
+        arrivals = assessed.where(F.col("reason").isNull()).select(*FILING, *_RANK)
+        set_aside = assessed.where(F.col("reason").isNotNull()).select(*SET_ASIDE.columns).distinct()
         run_together(
             warehouse.spark,
             partial(_apply, arrivals, extraction, warehouse),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario.definition import TableDefinition
 from erario.execution import materialize_and_count
-from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import stream_table
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario.definition import TableDefinition
 from erario.execution import lookup_side, materialize, materialize_and_measure
 from erario.functions import codes, money
 from erario.operators.loads import LOAD, PERIOD, in_force
-from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.statements import EXPENDITURE
 from erario.streaming.runner import Schedule, for_each_update, run_over_table

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario.definition import TableDefinition
 from erario.execution import lookup_side, materialize
 from erario.functions import dates
-from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, notifications
 from erario.statements import STATEMENTS

@@ -10,6 +10,7 @@ from erario.quality.formulas import formula_totals
 from erario.quality.sheets import chapter_total_checks
 from erario.reports.revenue import revenue_outline
 from erario.reports.spending import top_underspent_lines
+from erario.session import size_shuffles_for
 from erario.sources import catalog, workbooks
 from erario.sources.folders import read_folders
 from erario.sources.tables import read_table
@@ -61,6 +62,12 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, plan_of):
     assert "strategy=broadcast" not in plan_of(lookup_side(rows, max_bytes=100), "extended")
 
 
+def test_shuffles_widen_with_the_store(spark):
+    session = spark.newSession()
+    size_shuffles_for(session.range(2**10).selectExpr(f"{2**30} AS size_bytes"))
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(2**14)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

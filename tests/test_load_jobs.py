@@ -5,7 +5,7 @@ import pytest
 
 from erario import cli
 from erario.plans import audit, extract, loads
-from erario.plans.extract import FILE_REPORTS, Counts
+from erario.plans.extract import Counts
 from erario.plans.maintenance import FISCAL_FACTS, export_facts, rekey
 from erario.quality.files import reload_impact
 from erario.sinks.jdbc import default_database
@@ -16,6 +16,7 @@ from tests.support.compare import values
 from tests.support.sheets import grid_workbook, line, path_of, stored_file, upload_message, workbook, write_tree
 from tests.support.tables import add_rows, frame, minute, spending_line
 
+# Made up for the tests, to stand for a damaged upload.
 JUNK = b"not a workbook"
 
 
@@ -149,7 +150,7 @@ def test_reruns_change_nothing_and_keys_match_the_rekeyed_ones(spark, warehouse)
     assert values(table.read()) == values(first)
     assert outcome.totals[EXPENDITURE] == Counts(files=2, files_rejected=1, rows_in=10, rows_out=1)
     assert values(outcome.rejects(), "entity", "reason") == [("city", "unreadable")]
-    reports = warehouse.table("file_reports", FILE_REPORTS).read()
+    reports = extract.file_reports(warehouse, EXPENDITURE).read()
     assert values(reports, "entity", "rows_out", "reason") == [("city", 0, "unreadable"), ("town", 1, None)]
     rekeyed = rekey(frame(spark, [spending_line("town", 2024, "A1", 9)], "expenditure_lines"))
     assert values(rekeyed, "surrogate_key") == values(first, "surrogate_key")
@@ -197,7 +198,8 @@ def test_a_stop_leaves_its_run_open_and_an_error_is_recorded_then_raised(spark,
     fail_with(SystemExit())
     fail_with(OSError("storage is 100% full"))
     entries = values(ledger.read(), "entry_id", "run_id", "status", "logs")
-    assert [entry[:3] for entry in entries] == [(1, 1, "start"), (2, 2, "start"), (3, 2, "fail")]
+    assert len({entry[0] for entry in entries}) == 3
+    assert [entry[1:3] for entry in entries] == [(1, "start"), (2, "start"), (2, "fail")]
     assert entries[-1][3].endswith("balance_cp_bulk - ERROR - 500 | OSError: storage is 100% full")
 
 
@@ -217,4 +219,4 @@ def test_the_command_line_loads_a_folder_tree_into_a_database(spark, tmp_path, c
     assert [(report["ok"], report["rows_out"]) for report in reports] == [(True, 3), (True, 1), (False, 0)]
     assert accrued(database.lines(REVENUE).read(), REVENUE) == [("town", 2023, 1), ("town", 2024, 4)]
     statuses = values(audit.ledger_of(database).read(), "entry_id", "status")
-    assert statuses == [(1, "start"), (2, "success"), (3, "start"), (4, "success")]
+    assert [status for _, status in statuses] == ["start", "success", "start", "success"]

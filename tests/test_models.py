@@ -92,7 +92,7 @@ def test_peer_groups_come_close_to_the_best_grouping(spark, shares):
 
 
 def damage(row):
-    """Break a clean sheet so that the rules reject it, keeping all its figures but one revenue column."""
+    """Damage made up for the test: the rules reject the sheet, but its accrued figures are intact."""
     cells = list(row["cells"])
     if row["dataset"] == BALANCE.name:
         cells.insert(3, None)

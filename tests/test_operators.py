@@ -135,7 +135,8 @@ def test_spelling_links_connect_exactly_the_close_labels(spark, crowding):
     assert partition_of(nodes, links) == partition_of(nodes, close)
 
 
-def test_similar_sets_are_found_down_to_the_threshold(spark):
+@pytest.mark.parametrize("max_bucket", [1, 100], ids=["rare items", "bands"])
+def test_similar_sets_are_found_down_to_the_threshold(spark, max_bucket):
     chance = random.Random(9)
     sets = {}
     for family in range(100):
@@ -150,8 +151,17 @@ def test_similar_sets_are_found_down_to_the_threshold(spark):
         if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
     }
     rows = frame(spark, [(name, sorted(items)) for name, items in sets.items()], "id string, items array<double>")
-    found = values(similarity.similar_pairs(rows))
+    found = values(similarity.similar_pairs(rows, max_bucket))
     assert len(found) == len(set(found))
     assert set(found) <= expected
     missed = expected - set(found)
     assert len(missed) <= 2 and all(pair[3] < 1 for pair in missed)
+
+
+def test_a_common_template_does_not_make_every_pair_a_candidate(spark):
+    count, template = 1_500, list(range(12))
+    sets = [(n, template + list(range(100 * n, 100 * n + 18))) for n in range(1, count + 1)]
+    sets.append((0, sets[0][1][:-1]))
+    candidates = values(similarity.candidate_pairs(frame(spark, sets, "member int, items array<int>"), 20))
+    assert (0, 1) in candidates
+    assert len(candidates) < 2 * count

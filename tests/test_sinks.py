@@ -3,12 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.operators import batches
 from erario.operators.batches import BATCH
 from erario.plans.batch_loads import load_insert
 from erario.sinks.jdbc import default_database
 from erario.sinks.loader import KeyViolation, load
-from erario.sinks.table import TableDefinition
 from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import read_table
 from tests.support.compare import assert_same_rows, in_order, values
@@ -74,6 +74,12 @@ def test_a_database_reload_that_breaks_the_key_is_rolled_back(database, items):
     assert values(table.read()) == [("k1", "a", 2020)]
 
 
+def test_rows_that_a_retried_task_stages_twice_are_stored_once(database, items):
+    table, rows = database.table("retried", ITEMS), [("k1", None, 2020), ("k2", "b", 2021)]
+    table.merge(items(*rows, *rows))
+    assert values(table.read()) == rows
+
+
 def test_a_merge_rewrites_only_the_files_it_hits_and_old_readers_go_on(warehouse, items):
     table = warehouse.table("items", ITEMS)
     table.reload(items(("k1", "a", 2020), ("k2", "b", 2021)))
@@ -96,6 +102,21 @@ def test_frequent_small_writes_do_not_pile_up_files(warehouse, items):
     assert values(table.read()) == rows
 
 
+def test_an_append_goes_after_a_rival_writer_and_a_merge_gives_way(warehouse, items, monkeypatch):
+    table, rival = warehouse.table("items", ITEMS), warehouse.table("items", ITEMS)
+    write, rival_keys = table._write, iter(["r1", "r2"])
+
+    def overtaken(*arguments):
+        rival.append(items((next(rival_keys), "a", 2020)))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", overtaken)
+    table.append(items(("k1", "a", 2020)))
+    with pytest.raises(FileExistsError):
+        table.merge(items(("k2", "a", 2020)))
+    assert values(table.read(), "id") == [("k1",), ("r1",), ("r2",)]
+
+
 def test_the_loader_refuses_before_writing(warehouse, items):
     table = warehouse.table("items", ITEMS)
     table.reload(items(("k1", "a", 2020)))

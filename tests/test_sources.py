@@ -124,6 +124,7 @@ def test_only_well_formed_uploads_are_routed(spark):
 
     good = json.dumps({"Records": [upload(BALANCE.folder + "x")]})
     records = [upload("a+b%2Bc%C3%B3%FF%zz%2520%"), upload("k", "aws:sqs"), 7, None, upload(["k"])]
+    # Deliberately broken payloads, made up for the test.
     malformed = [None, "", good[:-1], good + " x", good + "]", f"{good},{good}", f"[{good}]", good.replace('"', "'")]
     empty = ["{}", '{"Records":[]}', '{"Records":{"a":1}}', '{"Records":"x"}']
     payloads = [good, json.dumps({"Records": records}), *malformed, *empty]

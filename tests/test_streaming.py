@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from erario.plans.extract import FILE_REPORTS
+from erario.plans.extract import file_reports
 from erario.sinks.parquet import ParquetTable
 from erario.sources.folders import watch_folders
 from erario.sources.tables import look_up_workbooks, stream_table
@@ -120,7 +120,7 @@ def test_a_watched_tree_keeps_the_newest_loadable_file(spark, warehouse, tmp_pat
         (path_of(BALANCE, "city", 2024), 3, 3),
         (path_of(BALANCE, "town", 2024, "corrección 1/"), 3, 4),
     ]
-    rejects = warehouse.table("file_reports", FILE_REPORTS).read().dropna()
+    rejects = file_reports(warehouse, BALANCE).read().dropna()
     assert values(rejects, "doc_id", "reason") == [(path_of(BALANCE, "town", 2024, "corrección 2/"), "unreadable")]
 
 
