@@ -68,7 +68,7 @@ class ParquetTable(Table):
         on, rows, touched = list(on or self.definition.key), self.definition.conform(rows), set()
         if current.paths:
             replaced = lookup_side(rows.select(*on).distinct())
-            touched = _files_in(self._scan(current.paths, "_metadata.file_path").join(replaced, on, "left_semi"))
+            touched = self._files_holding(current, replaced)
             rows = self._scan(touched).join(replaced, on, "left_anti").unionByName(rows)
         self._swap(current, touched, rows)
 
@@ -81,6 +81,13 @@ class ParquetTable(Table):
         definition = current.definition.with_columns_of(rows)
         self._publish(current, definition, self._write(definition, rows))
 
+    def _files_holding(self, current: _Version, keys: DataFrame) -> set[str]:
+        stored = self._scan(current.paths, "_metadata.file_path")
+        for column in set(keys.columns) & set(current.definition.partition_by):
+            partitions = [value for (value,) in keys.select(column).distinct().collect()]
+            stored = stored.where(F.col(column).isin(partitions))
+        return _files_in(stored.join(keys, keys.columns, "left_semi"))
+
     def _compacted(self) -> _Version:
         """The current version. Now and then the small files that frequent writes leave are merged first."""
         current = self._current()

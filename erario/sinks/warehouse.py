@@ -4,8 +4,7 @@ from pyspark.sql import SparkSession
 
 from erario.definition import TableDefinition
 from erario.execution import new_work_folder
-from erario.sinks.jdbc import Database, JdbcTable
-from erario.sinks.parquet import ParquetTable
+from erario.sinks.locations import open_table
 from erario.sinks.table import Table
 from erario.statements import Statement
 
@@ -23,9 +22,7 @@ class Warehouse:
         return cls(spark, new_work_folder(spark, "warehouse"))
 
     def table(self, name: str, definition: TableDefinition) -> Table:
-        if self.location.startswith("jdbc:"):
-            return JdbcTable(self.spark, Database.from_settings(self.spark, self.location), name, definition)
-        return ParquetTable(self.spark, f"{self.location}/{name}", definition)
+        return open_table(self.spark, self.location, name, definition)
 
     def lines(self, statement: Statement) -> Table:
         """The table of one statement's lines."""

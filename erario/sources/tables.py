@@ -1,8 +1,17 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
+"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder).
+
+The location of a warehouse serves as a data folder too, so every report also runs on what the jobs load.
+"""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from erario.definition import TableDefinition
 from erario.execution import materialize, materialize_and_count, spread
+from erario.filesystem import FileSystem
+from erario.sinks.locations import is_database, open_table
 
 _BALANCE_LINE = """
     surrogate_key string, concept string, sublabel string, year_quarter string, full_date string,
@@ -35,7 +44,14 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    location = os.fspath(data_dir)
+    if is_database(location) or not FileSystem(spark, location).exists(f"{name}.parquet"):
+        definition = TableDefinition(dict(column.split() for column in SCHEMAS[name].split(",")))
+        table = open_table(spark, location, name, definition)
+        if table.exists():
+            # A warehouse holds only rows in force, as if one load had brought them all.
+            return definition.conform(table.read().withColumn("load_id", F.lit(0)).select(*definition.columns))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +87,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int =
     """An input table as a stream of its present and future files, ``max_bytes`` to a batch."""
     # A file stream refuses the path of a single file but accepts a pattern that matches it. A pattern
     # may match nothing, so the batch reader first makes sure that the table is there.
-    schema = read_table(spark, data_dir, name).schema
+    schema = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet").schema
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -8,6 +8,8 @@ from erario.plans import audit, extract, loads
 from erario.plans.extract import Counts
 from erario.plans.maintenance import FISCAL_FACTS, export_facts, rekey
 from erario.quality.files import reload_impact
+from erario.reports.balance import balance_summary
+from erario.reports.runs import run_outcomes, run_stage_timings
 from erario.sinks.jdbc import default_database
 from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import read_table
@@ -184,6 +186,14 @@ def test_audited_reloads_record_every_body(spark, folder):
     ]
 
 
+def test_reports_run_on_what_the_jobs_have_loaded(spark, warehouse):
+    store = frame(spark, [stored_file(BALANCE, "town", 2024, [1, 2])], "workbooks")
+    audit.run_audited([loads.job_named("balance_cp_single")], store, warehouse, audit.ledger_of(warehouse))
+    assert values(balance_summary(spark, warehouse.location), "entity", "revenue") == [("town", 3)] * 3
+    assert values(run_outcomes(spark, warehouse.location), "run_id", "outcome") == [(1, "success")]
+    assert values(run_stage_timings(spark, warehouse.location), "step") == [(100,), (320,), (499,)]
+
+
 def test_a_stop_leaves_its_run_open_and_an_error_is_recorded_then_raised(spark, warehouse):
     store = frame(spark, [stored_file(BALANCE, "town", 2024, [1])], "workbooks")
     ledger = audit.ledger_of(warehouse)
@@ -220,3 +230,4 @@ def test_the_command_line_loads_a_folder_tree_into_a_database(spark, tmp_path, c
     assert accrued(database.lines(REVENUE).read(), REVENUE) == [("town", 2023, 1), ("town", 2024, 4)]
     statuses = values(audit.ledger_of(database).read(), "entry_id", "status")
     assert [status for _, status in statuses] == ["start", "success", "start", "success"]
+    assert values(run_outcomes(spark, database.location), "outcome") == [("success",)] * 2
