@@ -5,6 +5,7 @@ This module runs inside tasks and imports nothing else from the package.
 
 import io
 import posixpath
+import string
 import zipfile
 from collections.abc import Iterator
 from itertools import batched
@@ -19,8 +20,10 @@ NULL_TEXTS = frozenset({"", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "N
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_LETTER_VALUES = {letter: position % 26 + 1 for position, letter in enumerate(string.ascii_letters)}
+
 MAX_TREE_BYTES = 4 * 1024 * 1024
-ROWS_PER_BATCH = 20_000
+ROWS_PER_BATCH = 5_000
 ROW_FIELDS = pa.schema(
     {
         "row_idx": pa.int32(),
@@ -101,44 +104,48 @@ def _row_elements(archive: zipfile.ZipFile, part: str) -> Iterator[Element]:
 
 
 def _grid(rows: Iterator[Element], strings: list[str]) -> Grid:
-    grid: Grid = []
-    row_number = 0
+    filled, number = {}, 0
     for row in rows:
-        namespace = row.tag.removesuffix("row")
-        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
-        row_number, column = int(row.get("r", row_number + 1)), 0
-        for cell in row.findall(f"{namespace}c"):
-            address, kind = cell.get("r"), cell.get("t")
-            column = _column_number(address.rstrip("0123456789")) if address else column + 1
-            text = _rich_text(cell.find(inline_tag)) if kind == "inlineStr" else cell.findtext(value_tag, "")
-            if kind == "s" and text:
-                text = strings[int(text)]
-            if kind == "e" or text in NULL_TEXTS:
-                continue
-            if not (0 < row_number <= MAX_ROWS and 0 < column <= MAX_COLUMNS):
-                raise ValueError("cell outside the worksheet")
-            while len(grid) < row_number:
-                grid.append([])
-            cells = grid[row_number - 1]
-            cells += [None] * (column - len(cells))
-            cells[column - 1] = text
-    return grid
+        number = int(row.get("r", number + 1))
+        if not 0 < number <= MAX_ROWS:
+            raise ValueError("row outside the worksheet")
+        if cells := _cells(row, strings):
+            filled[number] = cells
+    return [filled.get(number, []) for number in range(1, max(filled, default=0) + 1)]
+
+
+def _cells(row: Element, strings: list[str]) -> list[str | None]:
+    namespace = row.tag.removesuffix("row")
+    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
+    filled, position = {}, -1
+    for cell in row.findall(f"{namespace}c"):
+        address, kind = cell.get("r"), cell.get("t")
+        position = _column_position(address) if address else position + 1
+        text = _rich_text(cell.find(inline_tag)) if kind == "inlineStr" else cell.findtext(value_tag, "")
+        if kind == "s" and text:
+            text = strings[int(text)]
+        if kind != "e" and text not in NULL_TEXTS:
+            filled[position] = text
+    width = max(filled, default=-1) + 1
+    if width > MAX_COLUMNS:
+        raise ValueError("column outside the worksheet")
+    return list(map(filled.get, range(width)))
 
 
 def _rich_text(item: Element | None) -> str:
     """Plain text or formatted runs joined; phonetic guides are left out."""
     text = ""
-    for child in () if item is None else item:
-        tag = child.tag.rpartition("}")[2]
-        if tag == "t":
+    for child in () if item is None else item[:]:
+        if child.tag.endswith("}t"):
             text += child.text or ""
-        elif tag == "r":
+        elif child.tag.endswith("}r"):
             text += _rich_text(child)
     return text
 
 
-def _column_number(letters: str) -> int:
+def _column_position(address: str) -> int:
+    """0 for ``A7``, 26 for ``AA7``."""
     number = 0
-    for letter in letters:
-        number = number * 26 + int(letter, 36) - 9
-    return number
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + _LETTER_VALUES[letter]
+    return number - 1
