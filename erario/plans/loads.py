@@ -1,8 +1,10 @@
 """The load jobs: reload every year, upsert the latest year, or fill in the years that are missing."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from erario.operators.loads import PERIOD, in_force
 from erario.plans.extract import Extraction, chosen_files, extract
 from erario.plans.maintenance import adopt_lines
 from erario.sinks.loader import require_valid_keys
+from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog
 from erario.sources.catalog import FILING
@@ -28,59 +31,88 @@ class LoadRefused(RuntimeError):
         self.extraction = extraction
 
 
-def full_reload(
-    store: DataFrame, statement: Statement, warehouse: Warehouse, strict: bool = False
-) -> Extraction:
-    """Replace a statement table's contents by the lines of all bodies and years.
+@dataclass(frozen=True)
+class Job(ABC):
+    """A load of one statement, in two phases of which the first writes nothing."""
 
-    A rejected file is skipped, which takes its year out of the table; ``strict`` refuses instead.
-    """
-    extraction = _extract_checked(store, _resolved(store, statement), statement, strict)
-    if not extraction.totals[statement].rows_out:
-        raise LoadRefused(f"None of the {statement.name} workbooks gives a line", extraction)
-    reload = partial(warehouse.lines(statement).reload, extraction.lines(statement))
-    run_together(warehouse.spark, reload, partial(extraction.record, warehouse))
-    return extraction
+    statement: Statement
+    suffix: ClassVar[str]
 
+    @property
+    def name(self) -> str:
+        return self.statement.job_prefix + self.suffix
 
-def latest_upsert(
-    store: DataFrame, statement: Statement, warehouse: Warehouse, strict: bool = False
-) -> Extraction:
-    """Replace each body's latest year by the lines of its file, so that withdrawn lines go too.
+    def run(self, store: DataFrame, warehouse: Warehouse, strict: bool = False) -> Extraction:
+        extraction = self.prepare(store, strict)
+        self.write(extraction, warehouse)
+        return extraction
 
-    A body whose latest file is rejected keeps its rows and is listed by the result's ``rejects()``.
-    """
-    extraction = _extract_checked(store, catalog.latest_years(_resolved(store, statement)), statement, strict)
-    lines = extraction.lines(statement)
-    require_valid_keys(lines, statement.table.key)
-    merge = partial(warehouse.lines(statement).merge, lines, PERIOD)
-    run_together(warehouse.spark, merge, partial(extraction.record, warehouse))
-    return extraction
+    def prepare(self, store: DataFrame, strict: bool = False) -> Extraction:
+        """Read and check the job's files. A rejected one is skipped, or refuses the load if ``strict``."""
+        statement = self.statement
+        resolved = catalog.resolve(statement.own(catalog.catalog(store)))
+        extraction = extract(chosen_files(store, self._choose(resolved)), [statement])
+        counts = extraction.totals[statement]
+        if not counts.files:
+            raise LoadRefused(f"No {statement.name} workbook was found under {statement.folder}", extraction)
+        if strict and counts.files_rejected:
+            example = extraction.rejects().first()
+            message = f"{counts.files_rejected} files were rejected, such as {example.doc_id} ({example.reason})"
+            raise LoadRefused(message, extraction)
+        self._check(extraction)
+        return extraction
 
+    def write(self, extraction: Extraction, warehouse: Warehouse) -> None:
+        """Store the lines, and the report on each file."""
+        store_lines = partial(self._store, extraction.lines(self.statement), warehouse.lines(self.statement))
+        run_together(warehouse.spark, store_lines, partial(extraction.record, warehouse))
 
-def backfill(store: DataFrame, warehouse: Warehouse) -> Extraction:
-    """Add the years that are on file but not in the tables, and leave loaded years alone."""
-    missing = catalog.resolve(catalog.catalog(store)).join(stored_filings(warehouse), FILING, "left_anti")
-    extraction = extract(chosen_files(store, lookup_side(missing.select("doc_id"))))
-    appends = [partial(warehouse.lines(s).append, extraction.lines(s)) for s in STATEMENTS]
-    run_together(warehouse.spark, *appends, partial(extraction.record, warehouse))
-    return extraction
+    @abstractmethod
+    def _choose(self, resolved: DataFrame) -> DataFrame: ...
 
+    @abstractmethod
+    def _check(self, extraction: Extraction) -> None: ...
 
-@dataclass(frozen=True)
-class Job:
-    """A load that can be started by name."""
+    @abstractmethod
+    def _store(self, lines: DataFrame, table: Table) -> None: ...
 
-    name: str
-    statement: Statement
-    load: Callable[[DataFrame, Statement, Warehouse, bool], Extraction]
 
-    def run(self, store: DataFrame, warehouse: Warehouse, strict: bool = False) -> Extraction:
-        return self.load(store, self.statement, warehouse, strict)
+class FullReload(Job):
+    """Replaces the table's contents by all bodies and years; a skipped file takes its year out of it."""
+
+    suffix = "bulk"
+
+    def _choose(self, resolved: DataFrame) -> DataFrame:
+        return resolved
+
+    def _check(self, extraction: Extraction) -> None:
+        if not extraction.totals[self.statement].rows_out:
+            raise LoadRefused(f"None of the {self.statement.name} workbooks gives a line", extraction)
+
+    def _store(self, lines: DataFrame, table: Table) -> None:
+        table.reload(lines)
+
+
+class LatestUpsert(Job):
+    """Replaces each body's latest year by the lines of its file, so that withdrawn lines go too.
+
+    A body whose latest file is rejected keeps its rows and is listed by the result's ``rejects()``.
+    """
 
+    suffix = "single"
 
-UPSERT_JOBS = tuple(Job(f"{s.job_prefix}single", s, latest_upsert) for s in STATEMENTS)
-RELOAD_JOBS = tuple(Job(f"{s.job_prefix}bulk", s, full_reload) for s in STATEMENTS)
+    def _choose(self, resolved: DataFrame) -> DataFrame:
+        return catalog.latest_years(resolved)
+
+    def _check(self, extraction: Extraction) -> None:
+        require_valid_keys(extraction.lines(self.statement), self.statement.table.key)
+
+    def _store(self, lines: DataFrame, table: Table) -> None:
+        table.merge(lines, PERIOD)
+
+
+UPSERT_JOBS = tuple(map(LatestUpsert, STATEMENTS))
+RELOAD_JOBS = tuple(map(FullReload, STATEMENTS))
 JOBS = {job.name: job for job in UPSERT_JOBS + RELOAD_JOBS}
 
 
@@ -90,6 +122,15 @@ def job_named(name: str | None) -> Job:
     return JOBS[name]
 
 
+def backfill(store: DataFrame, warehouse: Warehouse) -> Extraction:
+    """Add the years that are on file but not in the tables, and leave loaded years alone."""
+    missing = catalog.resolve(catalog.catalog(store)).join(stored_filings(warehouse), FILING, "left_anti")
+    extraction = extract(chosen_files(store, lookup_side(missing.select("doc_id"))))
+    appends = [partial(warehouse.lines(s).append, extraction.lines(s)) for s in STATEMENTS]
+    run_together(warehouse.spark, *appends, partial(extraction.record, warehouse))
+    return extraction
+
+
 def summarize_filings(lines_of: Callable[[Statement], DataFrame]) -> DataFrame:
     """The number of ``lines`` and the accrued total of every filing of the three statements."""
 
@@ -105,76 +146,55 @@ def stored_filings(warehouse: Warehouse) -> DataFrame:
     return summarize_filings(lambda statement: warehouse.lines(statement).read())
 
 
-def _resolved(store: DataFrame, statement: Statement) -> DataFrame:
-    return catalog.resolve(statement.own(catalog.catalog(store)))
-
-
-def _extract_checked(store: DataFrame, chosen: DataFrame, statement: Statement, strict: bool) -> Extraction:
-    extraction = extract(chosen_files(store, chosen), [statement])
-    counts = extraction.totals[statement]
-    if not counts.files:
-        raise LoadRefused(f"No {statement.name} workbook was found under {statement.folder}", extraction)
-    if strict and counts.files_rejected:
-        example = extraction.rejects().first()
-        message = f"{counts.files_rejected} files were rejected, such as {example.doc_id} ({example.reason})"
-        raise LoadRefused(message, extraction)
-    return extraction
-
-
-def _reloaded(spark: SparkSession, data_dir: str, statement: Statement) -> DataFrame:
-    """Jobs on a data folder work on a scratch copy of its table, which thus stays untouched."""
-    warehouse = Warehouse.scratch(spark)
-    adopt_lines(read_table(spark, data_dir, statement.table_name), statement, warehouse)
-    full_reload(read_workbooks(spark, data_dir), statement, warehouse)
-    return warehouse.lines(statement).read()
-
-
-def _upserted(spark: SparkSession, data_dir: str, statement: Statement) -> DataFrame:
-    warehouse = _copy_in_force(spark, data_dir, statement)
-    latest_upsert(read_workbooks(spark, data_dir), statement, warehouse)
-    return warehouse.lines(statement).read()
-
-
-def _copy_in_force(spark: SparkSession, data_dir: str, *statements: Statement) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    stored = {s: in_force(read_table(spark, data_dir, s.table_name)) for s in statements}
-    run_together(spark, *(partial(adopt_lines, lines, s, warehouse) for s, lines in stored.items()))
-    return warehouse
+def _run_on_copy(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
+    """Run a job against a scratch copy of the data folder's table, which thus stays untouched."""
+    warehouse, stored = Warehouse.scratch(spark), read_table(spark, data_dir, job.statement.table_name)
+    if isinstance(job, LatestUpsert):
+        stored = in_force(stored)
+    extraction, _ = run_together(
+        spark,
+        partial(job.prepare, read_workbooks(spark, data_dir)),
+        partial(adopt_lines, stored, job.statement, warehouse),
+    )
+    job.write(extraction, warehouse)
+    return warehouse.lines(job.statement).read()
 
 
 def balance_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget balance table rebuilt from the workbooks of all bodies and years."""
-    return _reloaded(spark, data_dir, BALANCE)
+    return _run_on_copy(spark, data_dir, FullReload(BALANCE))
 
 
 def expenditure_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenditure table rebuilt from the workbooks of all bodies and years."""
-    return _reloaded(spark, data_dir, EXPENDITURE)
+    return _run_on_copy(spark, data_dir, FullReload(EXPENDITURE))
 
 
 def revenue_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table rebuilt from the workbooks of all bodies and years."""
-    return _reloaded(spark, data_dir, REVENUE)
+    return _run_on_copy(spark, data_dir, FullReload(REVENUE))
 
 
 def balance_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget balance table with each body's latest workbook merged in."""
-    return _upserted(spark, data_dir, BALANCE)
+    return _run_on_copy(spark, data_dir, LatestUpsert(BALANCE))
 
 
 def expenditure_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenditure table with each body's latest workbook merged in."""
-    return _upserted(spark, data_dir, EXPENDITURE)
+    return _run_on_copy(spark, data_dir, LatestUpsert(EXPENDITURE))
 
 
 def revenue_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table with each body's latest workbook merged in."""
-    return _upserted(spark, data_dir, REVENUE)
+    return _run_on_copy(spark, data_dir, LatestUpsert(REVENUE))
 
 
 def backfill_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored filing after a backfill; ``doc_id`` is set for those that it added."""
-    warehouse = _copy_in_force(spark, data_dir, *STATEMENTS)
+    warehouse = Warehouse.scratch(spark)
+    stored = {s: in_force(read_table(spark, data_dir, s.table_name)) for s in STATEMENTS}
+    run_together(spark, *(partial(adopt_lines, lines, s, warehouse) for s, lines in stored.items()))
     added = backfill(read_workbooks(spark, data_dir), warehouse).files().select(*FILING, "doc_id")
     filings = stored_filings(warehouse).join(added, FILING, "left")
     return filings.select(*FILING, "doc_id", "lines", "devengado")

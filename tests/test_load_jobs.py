@@ -11,6 +11,7 @@ from erario.quality.files import reload_impact
 from erario.reports.balance import balance_summary
 from erario.reports.runs import run_outcomes, run_stage_timings
 from erario.sinks.jdbc import default_database
+from erario.sinks.loader import KeyViolation
 from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS
@@ -145,9 +146,9 @@ def test_each_rejected_workbook_gets_the_first_reason_that_applies(spark, tmp_pa
 def test_reruns_change_nothing_and_keys_match_the_rekeyed_ones(spark, warehouse):
     files = [stored_file(EXPENDITURE, "town", 2024, [1]), stored_file(EXPENDITURE, "city", 2024, JUNK)]
     store, table = frame(spark, files, "workbooks"), warehouse.lines(EXPENDITURE)
-    loads.full_reload(store, EXPENDITURE, warehouse)
+    loads.FullReload(EXPENDITURE).run(store, warehouse)
     first = table.read().toArrow()
-    outcome = loads.latest_upsert(store, EXPENDITURE, warehouse)
+    outcome = loads.LatestUpsert(EXPENDITURE).run(store, warehouse)
 
     assert values(table.read()) == values(first)
     assert outcome.totals[EXPENDITURE] == Counts(files=2, files_rejected=1, rows_in=10, rows_out=1)
@@ -161,15 +162,23 @@ def test_reruns_change_nothing_and_keys_match_the_rekeyed_ones(spark, warehouse)
 @pytest.mark.parametrize(
     "job, contents, strict, message",
     [
-        (loads.latest_upsert, [], False, "No balance workbook"),
-        (loads.full_reload, [JUNK], False, "gives a line"),
-        (loads.full_reload, [JUNK, [1]], True, "unreadable"),
+        (loads.LatestUpsert, [], False, "No balance workbook"),
+        (loads.FullReload, [JUNK], False, "gives a line"),
+        (loads.FullReload, [JUNK, [1]], True, "unreadable"),
     ],
 )
 def test_unusable_input_is_refused_before_writing(spark, warehouse, job, contents, strict, message):
     files = [stored_file(BALANCE, "town", 2020 + n, content) for n, content in enumerate(contents)]
     with pytest.raises(loads.LoadRefused, match=message):
-        job(frame(spark, files, "workbooks"), BALANCE, warehouse, strict)
+        job(BALANCE).run(frame(spark, files, "workbooks"), warehouse, strict)
+    assert not warehouse.lines(BALANCE).exists()
+
+
+def test_an_upsert_with_a_repeated_key_writes_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(BALANCE, "line_key", lambda concept, _: concept)
+    store = frame(spark, [stored_file(BALANCE, "town", 2024, [1])], "workbooks")
+    with pytest.raises(KeyViolation, match="repeated_key"):
+        loads.LatestUpsert(BALANCE).run(store, warehouse)
     assert not warehouse.lines(BALANCE).exists()
 
 
@@ -199,11 +208,12 @@ def test_a_stop_leaves_its_run_open_and_an_error_is_recorded_then_raised(spark,
     ledger = audit.ledger_of(warehouse)
 
     def fail_with(error):
-        def load(*_):
-            raise error
+        class Failing(loads.FullReload):
+            def prepare(self, *_):
+                raise error
 
         with pytest.raises(type(error)):
-            audit.run_audited([loads.Job("balance_cp_bulk", BALANCE, load)], store, warehouse, ledger)
+            audit.run_audited([Failing(BALANCE)], store, warehouse, ledger)
 
     fail_with(SystemExit())
     fail_with(OSError("storage is 100% full"))
