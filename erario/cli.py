@@ -2,14 +2,14 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.plans.audit import ledger_of, run_audited
 from erario.plans.dispatch import job_for_message
-from erario.plans.extract import quarantine
+from erario.plans.extract import archive_sheets, quarantine
 from erario.plans.loads import JOBS, RELOAD_JOBS, Job, backfill, job_named
 from erario.session import size_shuffles_for, submitted_session
 from erario.sinks.warehouse import Warehouse
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="erario", description="Load public-finance statements with Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[*parents, target], help=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     add("reload-all", _reload_all, store, audited)
     add("backfill", _backfill, store)
     add("validate", _validate, store)
+    add("archive", _archive, store)
     add("watch", _watch, store, streamed).add_argument(
         "--notifications", metavar="FOLDER", help="load what notifications.parquet in this folder announces"
     )
@@ -102,6 +103,11 @@ def _validate(warehouse: Warehouse, options: argparse.Namespace) -> None:
         _report(dataset=dataset, reason=reason, files=files)
 
 
+def _archive(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """decode new and changed workbooks into the sheet_rows table of a folder warehouse"""
+    _report(sheet_rows=archive_sheets(_store(warehouse.spark, options), warehouse).count())
+
+
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """keep the statement tables up to date as workbooks arrive"""
     spark, schedule = warehouse.spark, Schedule(options.checkpoint, options.every)

@@ -72,10 +72,10 @@ def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFr
     return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Share a scan with fewer splits than cores among all cores; a larger scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)
 
 
 def use_all_local_cores(rows: DataFrame, key: str) -> DataFrame:

@@ -34,8 +34,8 @@ def propose_lines(rows: DataFrame) -> DataFrame:
 
     A measure whose column the sheet lacks is not proposed.
     """
-    assessed = materialize(classify_all(rows).select(*grid.SHEET_COLUMNS, "row_idx", "cells", *_FINDINGS))
-    clean, rejected = assessed.where(F.col("rejected").isNull()), assessed.where(F.col("rejected").isNotNull())
+    rows = materialize(classify_all(rows).select(*grid.SHEET_COLUMNS, "row_idx", "cells", *_FINDINGS))
+    clean, rejected = rows.where(F.col("rejected").isNull()), rows.where(F.col("rejected").isNotNull())
     column_model, row_model = run_together(
         rows.sparkSession,
         lambda: _train(_describe_columns(clean).withColumn("target", _column_role())),

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
-from erario.execution import materialize_and_measure, run_together, use_all_local_cores
+from erario.execution import materialize, materialize_and_measure, run_together, use_all_local_cores
 from erario.operators import grid
 from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, workbooks
-from erario.sources.tables import read_workbooks
+from erario.sources.tables import columns_of, read_workbooks
 from erario.statements import STATEMENTS, Statement, by_dataset
 
 _LOG = logging.getLogger(__name__)
@@ -29,6 +29,9 @@ FILE_REPORTS = TableDefinition(
     sort_by=("doc_id",),
 )
 QUARANTINE = TableDefinition(_FILE | {"reason": "string", "picked": "boolean"}, key=("doc_id",))
+SHEET_ROWS = TableDefinition(
+    columns_of("sheet_rows"), key=("doc_id", "row_idx"), partition_by=("dataset",), sort_by=("doc_id", "row_idx")
+)
 
 
 class Counts(NamedTuple):
@@ -119,6 +122,16 @@ def quarantine(store: DataFrame, warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def archive_sheets(store: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Decode the new and changed statement files into ``sheet_rows``, which the sheet checks read."""
+    table = warehouse.table("sheet_rows", SHEET_ROWS)
+    files = catalog.catalog(store).withColumnRenamed("modified_at", "received_at")
+    fresh = files.join(table.read().where(F.col("row_idx") == 0), ["doc_id", "received_at"], "left_anti")
+    readable = workbooks.decode(fresh, "received_at").where(F.col("read_error").isNull())
+    table.merge(materialize(readable.select(*SHEET_ROWS.columns)), ["doc_id"])
+    return table.read()
+
+
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null cell of the statement sheet of every workbook."""
     cells = grid.explode_cells(workbooks.decode(catalog.catalog(read_workbooks(spark, data_dir))))

@@ -1,7 +1,7 @@
 """Finding statement workbooks in a file store by their paths alone.
 
 A file store is a DataFrame of ``doc_id`` (the body, a slash and the object's key), ``modified_at``,
-``size_bytes`` and ``content``. Nothing here touches ``content``, so Spark never reads it for this.
+``size_bytes``, and either the ``content`` or where to fetch it. Nothing here reads any content.
 """
 
 import re

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
-from erario.execution import materialize, materialize_and_count, spread
+from erario.execution import materialize, materialize_and_measure, spread
 from erario.filesystem import FileSystem
 from erario.sinks.locations import is_database, open_table
 
@@ -42,11 +42,15 @@ SCHEMAS = {
 }
 
 
+def columns_of(name: str) -> dict[str, str]:
+    return dict(column.split() for column in SCHEMAS[name].split(","))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     location = os.fspath(data_dir)
     if is_database(location) or not FileSystem(spark, location).exists(f"{name}.parquet"):
-        definition = TableDefinition(dict(column.split() for column in SCHEMAS[name].split(",")))
+        definition = TableDefinition(columns_of(name))
         table = open_table(spark, location, name, definition)
         if table.exists():
             # A warehouse holds only rows in force, as if one load had brought them all.
@@ -66,17 +70,18 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, spread over all cores for parsing."""
-    return spread(read_table(spark, data_dir, "notifications"), "event_id")
+    return spread(read_table(spark, data_dir, "notifications"))
 
 
-def look_up_workbooks(data_dir: str, wanted: DataFrame, max_listed: int = 10_000) -> DataFrame:
+def look_up_workbooks(data_dir: str, wanted: DataFrame, max_listed_bytes: int = 2**18) -> DataFrame:
     """The stored files whose ``doc_id`` is wanted.
 
-    Up to ``max_listed`` ids become a filter that lets Parquet skip the rest of the store; more are joined.
+    A short list of ids becomes a filter that lets Parquet skip the rest of the store; a long one is joined.
     """
     store = read_workbooks(wanted.sparkSession, data_dir)
-    wanted, count = materialize_and_count(wanted.select("doc_id").dropna().distinct())
-    if not 0 < count <= max_listed:
+    ids = wanted.select("doc_id").dropna().distinct()
+    wanted, measured = materialize_and_measure(ids, size=F.zeroifnull(F.sum(F.octet_length("doc_id"))))
+    if not 0 < measured["size"] <= max_listed_bytes:
         return store.join(wanted, "doc_id", "left_semi")
     # One expression is far quicker to hand to the JVM than thousands of literals.
     listed = ", ".join(f"string(X'{row.doc_id.encode().hex()}')" for row in wanted.collect())

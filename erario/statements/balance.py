@@ -16,6 +16,7 @@ LABEL_COLUMN = 1
 class Balance(Statement):
     name = "balance"
     job_prefix = "balance_cp_"
+    # The published folder, file name and sheet, and the amount columns from left to right.
     folder = "finanzas/Balance_Presupuestario_CP/raw/"
     file_stem = "F4_Balance_Presupuestario_LDF_CP"
     sheet_name = "F4 BAP"

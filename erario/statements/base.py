@@ -37,9 +37,12 @@ class Statement(ABC):
 
     name: str
     job_prefix: str
+
+    # Where bodies upload the workbook, how its name starts, and which of its sheets is the statement.
     folder: str
     file_stem: str
     sheet_name: str
+
     amount_names: tuple[str, ...]
     table: TableDefinition
     lines_per_row = 1

@@ -21,6 +21,7 @@ EARMARKED_TITLE = rf"\A{SPACE}*+II\.{SPACE}*+Gasto Etiquetado"
 class Expenditure(Statement):
     name = "expenditure"
     job_prefix = "egresos_cp_"
+    # The published folder, file name and sheet, and the amount columns from left to right.
     folder = "finanzas/Egresos_Detallado_CP/raw/"
     file_stem = "F6_a_EAPED_Clas_Obj_Gas_LDF_CP"
     sheet_name = "F6a COG"

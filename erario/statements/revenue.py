@@ -29,6 +29,7 @@ CAPTION = "ingresos de libre disposición"
 class Revenue(Statement):
     name = "revenue"
     job_prefix = "ingresos_cp_"
+    # The published folder, file name and sheet, and the amount columns from left to right.
     folder = "finanzas/Ingresos_Detallado_CP/raw/"
     file_stem = "F5_Edo_Ana_Ing_Det_LDF_CP"
     sheet_name = "F5 EAI"

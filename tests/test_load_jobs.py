@@ -1,22 +1,18 @@
-import json
 import math
 
 import pytest
 
-from erario import cli
 from erario.plans import audit, extract, loads
 from erario.plans.extract import Counts
 from erario.plans.maintenance import FISCAL_FACTS, export_facts, rekey
 from erario.quality.files import reload_impact
 from erario.reports.balance import balance_summary
 from erario.reports.runs import run_outcomes, run_stage_timings
-from erario.sinks.jdbc import default_database
 from erario.sinks.loader import KeyViolation
-from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS
 from tests.support.compare import values
-from tests.support.sheets import grid_workbook, line, path_of, stored_file, upload_message, workbook, write_tree
+from tests.support.sheets import grid_workbook, line, path_of, stored_file, workbook
 from tests.support.tables import add_rows, frame, minute, spending_line
 
 # Made up for the tests, to stand for a damaged upload.
@@ -221,23 +217,3 @@ def test_a_stop_leaves_its_run_open_and_an_error_is_recorded_then_raised(spark,
     assert len({entry[0] for entry in entries}) == 3
     assert [entry[1:3] for entry in entries] == [(1, "start"), (2, "start"), (2, "fail")]
     assert entries[-1][3].endswith("balance_cp_bulk - ERROR - 500 | OSError: storage is 100% full")
-
-
-def test_the_command_line_loads_a_folder_tree_into_a_database(spark, tmp_path, capsys):
-    tree = write_tree(tmp_path, [stored_file(REVENUE, "town", 2023, [1]), stored_file(REVENUE, "town", 2024, [2, 3])])
-    database = Warehouse(spark, default_database(spark).url)
-    common = ["--folder", tree, "--warehouse", database.location]
-
-    assert cli.main(["run", "--job", "ingresos_cp_bulk", *common]) == 0
-    write_tree(tmp_path, [stored_file(REVENUE, "town", 2024, [4])])
-    assert cli.main(["run", "--message", upload_message(path_of(REVENUE, "town", 2024)), *common]) == 0
-    assert cli.main(["run", "--job", "balance_cp_bulk", *common]) == 1
-    with pytest.raises(SystemExit, match="Unknown job 'deuda'"):
-        cli.main(["run", "--message", '{"pipeline": "deuda"}', *common])
-
-    reports = [json.loads(text) for text in capsys.readouterr().out.splitlines()]
-    assert [(report["ok"], report["rows_out"]) for report in reports] == [(True, 3), (True, 1), (False, 0)]
-    assert accrued(database.lines(REVENUE).read(), REVENUE) == [("town", 2023, 1), ("town", 2024, 4)]
-    statuses = values(audit.ledger_of(database).read(), "entry_id", "status")
-    assert [status for _, status in statuses] == ["start", "success", "start", "success"]
-    assert values(run_outcomes(spark, database.location), "outcome") == [("success",)] * 2

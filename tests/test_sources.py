@@ -113,7 +113,7 @@ def test_named_files_are_looked_up_alike_in_the_table_and_in_folders(spark, tmp_
     wanted = frame(spark, [(name,) for name in names], "doc_id string")
 
     assert values(look_up_workbooks(tables, wanted)) == files[:1]
-    assert values(look_up_workbooks(tables, wanted, max_listed=1)) == files[:1]
+    assert values(look_up_workbooks(tables, wanted, max_listed_bytes=1)) == files[:1]
     assert values(with_content(look_up_files(root, wanted))) == files[:1]
     assert values(with_content(look_up_files({"town": f"{root}/town"}, wanted))) == files[:1]
 
