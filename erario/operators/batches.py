@@ -1,8 +1,10 @@
 """Deciding which of many batches a keyed table accepts, without offering them one at a time."""
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from erario.execution import lookup_side, materialize_and_count
 
 BATCH = "_batch"
 
-# Once no more claims than this are in dispute, one task settles them in order.
+# The most disputed claims that one task settles in order at a time.
 MAX_SEQUENTIAL_CLAIMS = 500_000
 
 
@@ -38,25 +40,26 @@ def clashing(
 ) -> DataFrame:
     """The batches that bring a key which is stored or which an earlier accepted batch brings.
 
-    A refused batch frees its keys, so one decision can hang on a chain of others. Each pass accepts all
-    batches that are first in line for every one of their keys and refuses their rivals. That settles any
-    crowd around one key at once. What is left are chains, and once these are few, one sweep ends them.
+    A refused batch frees its keys, so one decision can hang on a chain of others. Two steps take turns.
+    The first accepts all batches that are first in line for every one of their keys and refuses their
+    rivals, which settles any crowd around one key. The second sweeps through the earliest claims that are
+    still in dispute, which cuts a long stretch off any chain.
     """
     key = list(key)
     claims = rows.select(BATCH, *key)
     refused = [_batches_of(claims.join(stored, key, "left_semi"))]
-    claims, remaining = _disputed(claims, refused[-1], key)
-    while remaining:
-        queued = claims.where(F.col(BATCH) > F.col("_first"))
-        waiting = _batches_of(queued)
-        taken = claims.join(waiting, BATCH, "left_anti").select(*key)
-        refused.append(_batches_of(queued.join(taken, key, "left_semi")))
-        claims, remaining = _disputed(claims.join(waiting, BATCH, "left_semi"), refused[-1], key)
+    while True:
+        claims, remaining = _disputed(claims, refused[-1], key)
+        if remaining:
+            queued = claims.where(F.col(BATCH) > F.col("_first"))
+            waiting = _batches_of(queued)
+            taken = claims.join(waiting, BATCH, "left_anti").select(*key)
+            refused.append(_batches_of(queued.join(taken, key, "left_semi")))
+            claims, remaining = _disputed(claims.join(waiting, BATCH, "left_semi"), refused[-1], key)
+        if remaining and max_sequential:
+            refused.append(lookup_side(_sweep(_earliest(claims, max_sequential / remaining), key)))
         if remaining <= max_sequential:
-            break
-    if remaining:
-        refused.append(_settle_in_order(claims, key))
-    return reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit("existing_key"))
+            return reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit("existing_key"))
 
 
 def _batches_of(claims: DataFrame) -> DataFrame:
@@ -71,17 +74,27 @@ def _disputed(claims: DataFrame, refused: DataFrame, key: list[str]) -> tuple[Da
     return materialize_and_count(claims.join(contested, key))
 
 
-def _settle_in_order(claims: DataFrame, key: list[str]) -> DataFrame:
-    def sweep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch_ids, digests = pa.Table.from_batches(list(parts)).columns
-        taken, losers = set(), []
-        for batch_id, group in groupby(zip(batch_ids.to_pylist(), digests.to_pylist()), lambda claim: claim[0]):
-            wanted = {digest for _, digest in group}
+def _earliest(claims: DataFrame, share: float) -> DataFrame:
+    """The claims of the first batches, as long as they are at most that share of all."""
+    if share >= 1:
+        return claims
+    (end,) = claims.agg(F.percentile_approx(BATCH, 0.75 * share, math.ceil(4 / share))).first()
+    return claims.where(F.col(BATCH) < end)
+
+
+def _sweep(claims: DataFrame, key: list[str]) -> DataFrame:
+    """The batches that are refused if just these claims are granted in order."""
+
+    def losers(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = (claim for part in parts for claim in part.to_pylist())
+        taken, lost = set(), []
+        for batch_id, group in groupby(in_order, itemgetter(BATCH)):
+            wanted = {claim["digest"] for claim in group}
             if taken.isdisjoint(wanted):
                 taken |= wanted
             else:
-                losers.append(batch_id)
-        yield pa.record_batch([pa.array(losers, batch_ids.type)], names=[BATCH])
+                lost.append(batch_id)
+        yield pa.record_batch({BATCH: pa.array(lost, pa.int64())})
 
     digests = claims.select(BATCH, F.sha2(F.to_json(F.struct(*key)), 256).alias("digest"))
-    return digests.repartition(1).sortWithinPartitions(BATCH).mapInArrow(sweep, claims.select(BATCH).schema)
+    return digests.repartition(1).sortWithinPartitions(BATCH).mapInArrow(losers, f"{BATCH} bigint")

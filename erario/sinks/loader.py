@@ -29,7 +29,7 @@ def load(
     ``insert`` adds new keys only, ``upsert`` also replaces every other column of known keys, and
     ``overwrite`` makes the table anew with the rows' own schema. ``key`` defaults to the table's.
 
-    With a ``batch_column`` the batches take effect in its order, though all are written at once. A batch is
+    With an integer ``batch_column`` the batches take effect in its order, but are written at once. A batch is
     refused whole if a key in it is null or repeats, or if it would insert a key that is taken by then.
     Without one the rows are a single batch, whose refusal raises :class:`KeyViolation`.
     """

@@ -76,16 +76,21 @@ def track_completeness(messages: DataFrame, warehouse: Warehouse, schedule: Sche
 def track_bursts(messages: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Keep ``upload_bursts`` current: each body's uploads, grouped by gaps of over half an hour.
 
-    The stream sums uploads into half-hour slots, none of which can span two bursts. The bursts of the
-    bodies in a batch are then redrawn from their slots, which lets a late upload join two of them.
+    The stream sums uploads into half-hour slots, none of which can span two bursts. A body's bursts are
+    then redrawn from its slots, back to the earliest one that the batch can reach, which lets a late
+    upload join two of them.
     """
     slots = warehouse.table("upload_slots", UPLOAD_SLOTS)
     bursts = warehouse.table("upload_bursts", UPLOAD_BURSTS)
 
     def redraw(changed: DataFrame) -> None:
         slots.merge(changed)
-        affected = slots.read().join(lookup_side(changed.select("entity").distinct()), "entity", "left_semi")
-        bursts.merge(materialize(_bursts_of(affected)), ["entity"])
+        earliest = changed.groupBy("entity").agg(F.min("first_at").alias("changed_at"))
+        out_of_reach = dates.seconds_between(F.col("last_at"), F.col("changed_at")) > BURST_GAP_SECONDS
+        settled = bursts.read().join(earliest, "entity").where(out_of_reach).drop("changed_at")
+        horizons = earliest.join(settled.groupBy("entity").agg(F.max("last_at").alias("horizon")), "entity", "left")
+        reopened = slots.read().join(lookup_side(horizons), "entity").where("horizon IS NULL OR first_at > horizon")
+        bursts.merge(materialize(settled.unionByName(_bursts_of(reopened))), ["entity"])
 
     per_slot = (
         notifications.statement_uploads(messages)

@@ -143,7 +143,7 @@ def offer_one_by_one(taken, claims):
     return refused
 
 
-@pytest.mark.parametrize("max_sequential", [0, 40, batches.MAX_SEQUENTIAL_CLAIMS])
+@pytest.mark.parametrize("max_sequential", [0, 12, 40, batches.MAX_SEQUENTIAL_CLAIMS])
 def test_a_refused_batch_frees_its_keys(spark, max_sequential):
     chance = random.Random(2)
     claims = [(batch_id, key) for batch_id in range(60) for key in chance.sample(range(90), 2)]

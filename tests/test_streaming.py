@@ -81,10 +81,11 @@ def test_a_late_upload_joins_two_bursts(warehouse, deliver):
         return [(int(at * 1000), minute(at), upload_message(path_of(BALANCE, "town", 2024))) for at in minutes]
 
     bursts = warehouse.table("upload_bursts", uploads.UPLOAD_BURSTS)
-    deliver(uploads.track_bursts, "notifications", uploads_at(0, 60, 90.001))
-    assert bursts.read().count() == 3
+    deliver(uploads.track_bursts, "notifications", uploads_at(-31, 0, 60, 90.001))
+    assert bursts.read().count() == 4
     deliver(uploads.track_bursts, "notifications", uploads_at(30, 0))
     assert values(bursts.read()) == [
+        ("town", minute(-31), minute(-31), 1, 1),
         ("town", minute(0), minute(60), 3, 1),
         ("town", minute(90.001), minute(90.001), 1, 1),
     ]
