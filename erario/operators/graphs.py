@@ -45,14 +45,14 @@ def roll_up(values: DataFrame, parents: DataFrame, by: str, sums: Sequence[str])
     ``parents`` gives each ``node`` at most one ``parent``, and may contain cycles; every node counts
     once. ``depth`` is the most links that a contributing node needs. Subtotals jump 1, 2, 4, ... links
     at a time, so pairs of a node and its ancestors are never listed and long chains stay cheap.
+    ``values`` is read twice, so store it first if it is costly.
     """
     jumps, cycles = _doubling_jumps(parents.where(F.col("node") != F.col("parent")))
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("node", by).agg(*_sums(sums), F.max("depth").alias("depth"))
 
-    own = materialize(values.select("node", by, *sums, F.lit(0).alias("depth")))
-    totals = own
+    totals = own = values.select("node", by, *sums, F.lit(0).alias("depth"))
     for power, jump in enumerate(jumps):
         moved = F.struct(F.col("target").alias("node"), (F.col("depth") + 2**power).alias("depth"))
         both_places = F.inline(F.array(F.struct("node", "depth"), moved))
@@ -84,7 +84,8 @@ def _doubling_jumps(parents: DataFrame) -> tuple[list[DataFrame], DataFrame | No
             return jumps, None
         if targets == previous_targets and not changed:
             on_cycles = jump.join(jump.select(F.col("target").alias("node")).distinct(), "node", "left_semi")
-            return jumps, materialize(on_cycles.select("node", "leader", "steps"))
+            # The last jump reached nothing but cycles either, so the trees do not need it.
+            return jumps[:-1] or jumps, materialize(on_cycles.select("node", "leader", "steps"))
         onward = jump.select(F.col("node").alias("target"), F.struct("target", "leader", "steps").alias("onward"))
         better = F.col("onward.leader") < F.col("leader")
         doubled = jump.join(onward, "target").select(

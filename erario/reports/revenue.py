@@ -15,6 +15,7 @@ def revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each body's revenue comes from, how well it was collected and how much is earmarked."""
     lines = read_table(spark, data_dir, REVENUE.table_name).withColumn("is_heading", is_heading())
     totals = {name: money.total(name) for name in ("estimado", "recaudado")}
+    # The window sees only the subtotals of one load: a row for each heading of each section.
     filing, collected = Window.partitionBy(*PERIOD), F.col("recaudado")
     overall = F.sum(collected).over(filing)
     earmarked = F.sum(F.when(F.col("seccion") == "II", collected).otherwise(0)).over(filing)

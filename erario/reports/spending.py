@@ -37,7 +37,8 @@ def spending_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accrued spending per body and code against the year before, new and discontinued codes included."""
     sums = aggregate_in_force(_lines(spark, data_dir), "codigo", accrued=money.total("devengado"))
     now, before = F.col("now"), F.col("before")
-    # Each sum stands once in its own year and once, as the comparison, in the next.
+    # Each sum stands once in its own year and once, as the comparison, in the next. A body and year then
+    # hold the codes of two sheets at most, so one shuffle by them serves the grouping and the window.
     paired = (
         sums.withColumn("shift", F.explode(F.lit([0, 1])))
         .withColumn("fiscal_year", F.col("fiscal_year") + F.col("shift"))

@@ -8,7 +8,7 @@ from erario.quality.sheets import dropped_rows
 from erario.reports.runs import run_outcomes
 from erario.sinks.jdbc import default_database
 from erario.sinks.warehouse import Warehouse
-from erario.statements import BALANCE, REVENUE
+from erario.statements import BALANCE, REVENUE, STATEMENTS
 from erario.streaming.uploads import ARRIVAL_COUNTS
 from tests.support.compare import values
 from tests.support.sheets import path_of, stored_file, upload_message, write_tree
@@ -68,3 +68,17 @@ def test_archived_sheets_follow_their_files_and_feed_the_checks(spark, tmp_path,
     archive(stored_file(BALANCE, "town", 2024, [1] * 4, modified=5))
     assert printed() == [{"sheet_rows": 7}, {"sheet_rows": 5}]
     assert values(dropped_rows(spark, warehouse.location), "row_idx", "reason") == [(3, "no_code")]
+
+
+def test_validation_names_the_file_that_stops_a_strict_reload(spark, tmp_path, warehouse, printed):
+    files = [stored_file(statement, "town", 2024, [1]) for statement in STATEMENTS]
+    tables = add_rows(tmp_path, "workbooks", [*files, stored_file(BALANCE, "city", 2024, b"")])
+    common = ["--tables", tables, "--warehouse", warehouse.location]
+
+    cli.main(["validate", *common])
+    assert printed() == [{"dataset": "balance", "reason": "unreadable", "files": 1}]
+    assert cli.main(["reload-all", "--strict", *common]) == 1
+    assert [report["ok"] for report in printed()] == [False, True, True]
+    assert [warehouse.lines(statement).exists() for statement in STATEMENTS] == [False, True, True]
+    failed = run_outcomes(spark, warehouse.location).where("outcome = 'fail'")
+    assert values(failed, "entity", "job_name") == [("city", "balance_cp_bulk"), ("town", "balance_cp_bulk")]
