@@ -53,7 +53,7 @@ def clashing(
         if remaining:
             queued = claims.where(F.col(BATCH) > F.col("_first"))
             waiting = _batches_of(queued)
-            taken = claims.join(waiting, BATCH, "left_anti").select(*key)
+            taken = lookup_side(claims.join(waiting, BATCH, "left_anti").select(*key))
             refused.append(_batches_of(queued.join(taken, key, "left_semi")))
             claims, remaining = _disputed(claims.join(waiting, BATCH, "left_semi"), refused[-1], key)
         if remaining and max_sequential:
