@@ -29,15 +29,21 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear complete or not at all; an existing one is never replaced."""
+        """Make a new file appear complete or not at all, unless it exists.
+
+        Of two writers in the very same instant, one is refused only where a rename never overwrites, as on HDFS.
+        """
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._store.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._store.rename(draft, self._at(name)):
+        if not self.exists(name) and self._store.rename(draft, self._at(name)):
+            return
+        if self.exists(name):
             raise FileExistsError(f"Another writer has published {self.root}/{name}")
+        raise OSError(f"The storage refused to publish {self.root}/{name}")
 
     def _at(self, name: str):
         return self._path(f"{self.root}/{name}")
