@@ -1,10 +1,14 @@
 """How jobs hold intermediate results: in shared storage, so that they survive a lost executor."""
 
+import io
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+import zipfile
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
 
@@ -12,7 +16,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from erario.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -29,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="erario-")
+        folder = FileSystem(spark, Path(tempfile.gettempdir()).as_uri()).temporary_folder("erario")
     if current is None or urlparse(folder).path.rstrip("/") not in current:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -62,6 +69,44 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, which lasts as long as the application.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and tells the optimizer its true size.
+    The shuffle files behind it are released at once, so a chain of steps needs only the disk of its largest.
+    """
+    spark = rows.sparkSession
+    table = f"{FileSystem(spark, shared_folder(spark)).temporary_folder(purpose)}/rows"
+    with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(table, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, unless it was submitted as an archive or has been sent already."""
+    package = Path(__file__).parent
+    name = f"{package.name}-modules.zip"
+    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = FileSystem(spark, shared_folder(spark)).temporary_folder("modules")
+    FileSystem(spark, folder).create(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{name}")
+
+
 def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Prepare the smaller side of a join: broadcast it only if its measured size allows.
 

@@ -28,18 +28,29 @@ class FileSystem:
         finally:
             stream.close()
 
+    def create(self, name: str, content: bytes) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._store.create(self._at(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def temporary_folder(self, purpose: str) -> str:
+        """Make a folder under an unused name, which is removed again when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._store.mkdirs(self._at(name))
+        self._store.deleteOnExit(self._at(name))
+        return f"{self.root}/{name}"
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all, unless it exists.
 
         Of two writers in the very same instant, one is refused only where a rename never overwrites, as on HDFS.
         """
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._store.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self.exists(name) and self._store.rename(draft, self._at(name)):
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.create(draft, text.encode())
+        if not self.exists(name) and self._store.rename(self._at(draft), self._at(name)):
             return
         if self.exists(name):
             raise FileExistsError(f"Another writer has published {self.root}/{name}")

@@ -5,38 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, materialize, materialize_and_count
+from erario.execution import lookup_side, materialize, materialize_and_measure, store
 from erario.operators.ordering import aggregate_preceding, running_max
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component`` to nodes with a ``node`` id, given undirected links between ``a`` and ``b``.
+    """Add ``component``, the least id reachable from each ``node`` by undirected links between ``a`` and ``b``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with
-    the least hash until no link is left, which shrinks even a long chain geometrically.
+    Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star around its
+    least node. Both are a minimum and a join, so no task gathers the neighbours of a busy node.
     """
-    nodes = nodes.withColumn("component", F.col("node"))
-    links, remaining = materialize_and_count(_both_ways(links))
-    seed = 0
-    while remaining:
-        seed += 1
-        drawn = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
-        merges = materialize(
-            links.groupBy(F.col("a").alias("old")).agg(F.min(F.least(*drawn))["node"].alias("new"))
+    edges = links.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
+    while True:
+        edges = store(edges.where(F.col("child") != F.col("parent")).distinct(), "links")
+        ends = edges.select(F.explode(F.array("child", "parent")).alias("node"), "parent")
+        nearby, found = materialize_and_measure(
+            ends.groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("degree")),
+            inner_nodes=F.count_if((F.col("least") < F.col("node")) & (F.col("degree") > 1)),
         )
-        nodes = _relabel(nodes, "component", merges)
-        links, remaining = materialize_and_count(_both_ways(_relabel(_relabel(links, "a", merges), "b", merges)))
-    return nodes
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return links.where(F.col("a") != F.col("b")).select(F.inline(directions)).distinct()
+        if not found["inner_nodes"]:
+            labelled = nodes.join(nearby.select("node", F.col("least").alias("component")), "node", "left")
+            return labelled.withColumn("component", F.coalesce("component", "node"))
+        large_star = edges.join(nearby.withColumnRenamed("node", "parent"), "parent")
+        edges = _small_star(large_star.select("child", F.col("least").alias("parent")))
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each child and all its parents on the least of those parents."""
+    joined = edges.join(edges.groupBy("child").agg(F.min("parent").alias("least")), "child")
+    return joined.select(F.explode(F.array("child", "parent")).alias("child"), F.col("least").alias("parent"))
 
 
 def roll_up(values: DataFrame, parents: DataFrame, by: str, sums: Sequence[str]) -> DataFrame:
