@@ -8,14 +8,16 @@ import json
 import os
 import re
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from erario.llm.arrays import binary_array, offsets_of, raw_bytes
+from erario.llm.arrays import binary_array, chunk_slices, offsets_of, raw_bytes
+from erario.llm.merges import Merges
 
 TOKEN = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -25,14 +27,21 @@ FIRM_BOUNDARY = re.compile(r"\S[ \n\r\t]|[^\W_][,.;:!?/+=)、。，]")
 
 # In every white-space character beyond ASCII, one of these bytes is the last but one.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-_CACHED_WORDS = 400_000
-_CACHED_WORD_LENGTH = 40
+
+# The bulk of most texts: Latin, Greek or Cyrillic letters, perhaps after one space or line feed and before some
+# punctuation. The pre-tokenizer splits such a word only after the line feed and before the punctuation.
+_PUNCTUATION = b'!"#$%&()*,.:;?'
+_PLAIN_WORD = rf"\A[ \n]?[^\PL\x{{530}}-\x{{10FFFF}}]+[{_PUNCTUATION.decode()}]*\z"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION))
+_LONGEST_PLAIN_WORD = 48
+_WORD_BYTES_AT_ONCE = 2**17
 
 
 class ByteLevelBpe:
     """Encodes exactly as the library does without special tokens, truncation or padding.
 
-    Texts are cut before white space, where no token can reach across, and the library sees each distinct word once.
+    Texts are cut before white space, where no token can reach across, and each distinct word is encoded once. Plain
+    words are merged all together in NumPy, which is several times faster; the library splits and merges the rest.
     """
 
     def __init__(self, path: str | os.PathLike | None = None):
@@ -42,15 +51,15 @@ class ByteLevelBpe:
         _require_plain_byte_level(settings)
         self._spellings = _spellings(settings)
         self._sizes = np.diff(raw_bytes(self._spellings)[1])
-        self._known: dict[str, bytes] = {}
+        self._merges = _merges(settings["model"])
+        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Null counts as empty."""
         data, offsets = raw_bytes(texts)
         cuts = _word_cuts(data, offsets)
         words = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, word_offsets = raw_bytes(encoded.take(words.indices))
+        ids, word_offsets = raw_bytes(self._encode_words(words.dictionary).take(words.indices))
         return binary_array(ids, word_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     def decode(self, encoded: pa.Array) -> pa.Array:
@@ -71,18 +80,32 @@ class ByteLevelBpe:
     def _spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return raw_bytes(self._spellings.take(np.minimum(ids, len(self._spellings) - 1)))
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), 256):
-            missing = [words[place] for place in places]
-            ids = self.ids_of(*missing)
-            ends = np.searchsorted(offsets_of(self._sizes[ids]), offsets_of([len(word.encode()) for word in missing]))
-            packed = ids.tobytes()
-            for place, word, (start, end) in zip(places, missing, pairwise((ends * TOKEN.itemsize).tolist())):
-                found[place] = packed[start:end]
-                if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_LENGTH:
-                    self._known[word] = found[place]
-        return found
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.and_(
+            pc.match_substring_regex(words, _PLAIN_WORD), pc.less_equal(pc.binary_length(words), _LONGEST_PLAIN_WORD)
+        )
+        if self._added_tokens:
+            any_added = "|".join(rf"\Q{token}\E" for token in self._added_tokens)
+            is_plain = pc.and_not(is_plain, pc.match_substring_regex(words, any_added))
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        encoded = [self._by_library(others[rows]) for rows in chunk_slices(others, _WORD_BYTES_AT_ONCE)]
+        encoded += [self._by_merging(plain[rows]) for rows in chunk_slices(plain, _WORD_BYTES_AT_ONCE)]
+        places = np.empty(len(words), np.int64)
+        places[np.argsort(is_plain.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(words))
+        return pa.chunked_array(encoded, pa.large_binary()).combine_chunks().take(places)
+
+    def _by_merging(self, plain_words: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(plain_words)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = np.diff(_IS_PUNCTUATION.take(data)) | (data[:-1] == 0x0A)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, ends = self._merges.apply(data, cuts)
+        return binary_array(ids.astype(TOKEN), ends[np.searchsorted(cuts, offsets)] * TOKEN.itemsize)
+
+    def _by_library(self, words: pa.Array) -> pa.Array:
+        ids = self.ids_of(*words.to_pylist())
+        return binary_array(ids, np.searchsorted(offsets_of(self._sizes[ids]), raw_bytes(words)[1]) * TOKEN.itemsize)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -104,12 +127,23 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _byte_characters() -> list[str]:
+    """The vocabulary writes printable bytes as themselves and the others as the characters from U+0100 on."""
+    printable, stand_ins = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}, count(0x100)
+    return [chr(byte if byte in printable else next(stand_ins)) for byte in range(0x100)]
+
+
+def _merges(model: dict) -> Merges:
+    ids = model["vocab"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+    return Merges(np.array([ids[character] for character in _byte_characters()]), np.array(rules))
+
+
 def _spellings(settings: dict) -> pa.Array:
     """The bytes of each id, then an empty entry for all ids beyond."""
-    # The vocabulary writes printable bytes as themselves and the others as the characters from U+0100 on.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    stand_ins = dict(enumerate(sorted(set(range(0x100)) - set(printable)), start=0x100))
-    spelt = {i: token.translate(stand_ins).encode("latin-1") for token, i in settings["model"]["vocab"].items()}
+    to_bytes = {ord(character): byte for byte, character in enumerate(_byte_characters())}
+    spelt = {i: token.translate(to_bytes).encode("latin-1") for token, i in settings["model"]["vocab"].items()}
     spelt |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
     return pa.array([spelt.get(i, b"") for i in range(max(spelt) + 2)], pa.large_binary())
 
@@ -123,7 +157,9 @@ def _require_plain_byte_level(settings: dict) -> None:
         token["lstrip"] or token["rstrip"] or token["single_word"] or FIRM_BOUNDARY.search(token["content"])
         for token in settings["added_tokens"]
     )
-    if settings["model"]["type"] != "BPE" or settings["normalizer"] or not splits_plainly or reaches_across:
+    variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    merges_plainly = settings["model"]["type"] == "BPE" and not any(map(settings["model"].get, variations))
+    if settings["normalizer"] or reaches_across or not (splits_plainly and merges_plainly):
         raise ValueError(
-            "Only byte-level BPE is supported, without a normalizer, a prefix space or added tokens that span words"
+            "Only plain byte-level BPE works, without a normalizer, a prefix space or added tokens that span words"
         )
