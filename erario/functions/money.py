@@ -1,34 +1,84 @@
 """Arithmetic on stored amounts. Sums are taken in decimal cents, so row order cannot change them."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENTS = "decimal(30,2)"
+BEYOND_CENTS = 1e28
 
 # Statements are printed rounded: totals within one unit agree, figures within half a cent are equal.
 TOTAL_TOLERANCE = 1
 FIGURE_TOLERANCE = 0.005
 
 
+@dataclass(frozen=True, eq=False)
+class Money:
+    """An amount of any size: the decimal ``cents``, which are null if it is missing, plus the double ``excess``.
+
+    Only figures too large for a decimal go into the excess. The two parts are added up separately and joined at
+    the end, so such a figure counts in a total and still does not swallow the cents if another cancels it.
+    """
+
+    cents: Column
+    excess: Column
+
+    @classmethod
+    def of(cls, amount: Column | str) -> "Money":
+        """A double rounded to cents, halves away from zero; missing unless it is finite."""
+        amount = finite(amount)
+        too_large = F.abs(amount) >= BEYOND_CENTS
+        return cls(F.when(too_large, 0.0).otherwise(amount).cast(CENTS), F.when(too_large, amount).otherwise(0.0))
+
+    @classmethod
+    def named(cls, name: str) -> "Money":
+        """The amount that :func:`columns` has put under this name."""
+        return cls(*map(F.col, column_names(name)))
+
+    def __add__(self, other: "Money") -> "Money":
+        return Money(self.cents + other.cents, self.excess + other.excess)
+
+    def __sub__(self, other: "Money") -> "Money":
+        return Money(self.cents - other.cents, self.excess - other.excess)
+
+    def each(self, function: Callable[[Column], Column]) -> "Money":
+        """Apply a function, such as an aggregate, to both parts."""
+        return Money(function(self.cents), function(self.excess))
+
+    def double(self) -> Column:
+        return self.cents.cast("double") + self.excess
+
+    def descending(self) -> Column:
+        """A sort key that puts the greatest amount first, even among those that are equal as doubles."""
+        return F.struct(-self.double(), -self.cents)
+
+
+def column_names(*names: str) -> list[str]:
+    return [column for name in names for column in (name, f"{name}_excess")]
+
+
+def columns(**amounts: Money) -> dict[str, Column]:
+    """The two columns in which a table holds each amount."""
+    parts = (part for amount in amounts.values() for part in (amount.cents, amount.excess))
+    return {name: part.alias(name) for name, part in zip(column_names(*amounts), parts)}
+
+
 def finite(amount: Column | str) -> Column:
     """The amount, with NaN and infinities turned into null."""
     amount = F.col(amount) if isinstance(amount, str) else amount
     return F.when(F.abs(amount) < float("inf"), amount)
 
 
-def cents(amount: Column | str) -> Column:
-    """The amount rounded to cents, halves away from zero; null unless finite and below 1e28."""
-    return finite(amount).try_cast(CENTS)
-
-
-def total(amount: Column | str) -> Column:
+def total(amount: Column | str) -> Money:
     """Aggregate: the exact sum in cents, missing amounts counting as 0."""
-    return F.zeroifnull(F.sum(cents(amount)))
+    return Money.of(amount).each(F.sum).each(F.zeroifnull)
 
 
-def ratio(dividend: Column, divisor: Column) -> Column:
+def ratio(dividend: Money, divisor: Money) -> Column:
     """The quotient as a double, null unless the divisor is above 0."""
-    return F.when(divisor > 0, F.try_divide(dividend.cast("double"), divisor.cast("double")))
+    return F.when(divisor.double() > 0, F.try_divide(dividend.double(), divisor.double()))
 
 
 def differ(left: Column, right: Column) -> Column:
@@ -36,6 +86,7 @@ def differ(left: Column, right: Column) -> Column:
     return F.coalesce(F.abs(left - right) > FIGURE_TOLERANCE, left.isNull() != right.isNull())
 
 
-def as_doubles(*names: str) -> list[Column]:
-    """The named decimal columns in the type that results are published in."""
-    return [F.col(name).cast("double").alias(name) for name in names]
+def as_doubles(*names: str, **derived: Money) -> list[Column]:
+    """The named and the derived amounts in the type that results are published in."""
+    amounts = {name: Money.named(name) for name in names} | derived
+    return [amount.double().alias(name) for name, amount in amounts.items()]

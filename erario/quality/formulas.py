@@ -1,8 +1,16 @@
 """Recomputing the totals of balance sheets from the formulas printed in their labels."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections import defaultdict
+from decimal import Decimal
+from fractions import Fraction
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from erario.execution import ship_package
 from erario.functions import amounts, money
 from erario.functions.text import SPACE, extract
 from erario.operators import grid
@@ -13,80 +21,77 @@ from erario.statements import BALANCE
 _TERM = "[A-Z]++[0-9]*+"
 _TOTAL = rf"(?s)\A([A-Z]++)\..*\(\1=({_TERM}(?:[+-]{_TERM})*+)\)\z"
 
-_SUM = "decimal(38,2)"
+_AMOUNTS = dict.fromkeys(("computed", "printed", "gap"), pa.float64())
+_RESULTS = pa.list_(pa.struct({"name": pa.string(), "row_idx": pa.int32(), "depth": pa.int32(), **_AMOUNTS}))
 
 
 def formula_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each printed total beside the accrued value that its formula gives, followed to any depth.
 
-    Formulas refer only to their own sheet, so each sheet is solved in place, with no pass over the table
-    for each level of depth. A total that rests on an unknown or circular term stays null.
+    Formulas refer only to their own sheet, so each sheet is solved in place, in one step per term however deep
+    the formulas nest. A total that rests on an unknown or circular term stays null.
     """
+    ship_package(spark)
     rows = BALANCE.classify(read_sheet_rows(spark, data_dir)).where(F.col("rejected").isNull())
     compact = F.regexp_replace("label", f"{SPACE}++", "")
     accrued_col = F.get("amount_cols", BALANCE.amount_names.index("devengado"))
     is_concept = F.col("dropped").isNull()
     terms = F.regexp_extract_all(F.regexp_extract("compact", _TOTAL, 2), F.lit(f"[+-]?{_TERM}"), 0)
-    concept = F.struct("code", _solved(F.zeroifnull("printed"), F.lit(0)))
     total = F.struct("name", "row_idx", "printed", terms.alias("terms"))
     sheets = (
         rows.where(is_concept | F.col("label").contains("="))
         .withColumns({"compact": compact, "accrued": amounts.parse_amount(grid.cell(accrued_col))})
-        .withColumn("name", extract(F.col("compact"), _TOTAL))
+        .withColumns({"name": extract(F.col("compact"), _TOTAL), "printed": money.finite("accrued")})
         .withColumn("is_first", F.col("row_idx") == grid.first_row_with_same("name"))
-        .withColumn("printed", money.cents("accrued"))
         .groupBy("doc_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.when(is_concept, concept))).alias("concepts"),
+            F.collect_list(F.when(is_concept, F.struct("code", "printed"))).alias("concepts"),
             F.collect_list(F.when(F.col("name").isNotNull() & F.col("is_first"), total)).alias("totals"),
         )
-        .withColumn("known", _solve(F.col("concepts"), F.col("totals")))
-    )
-    results = F.transform("totals", lambda each: each.withField("result", _look_up("known", each["name"])))
-    return sheets.select("doc_id", F.inline(results)).select(
-        "doc_id",
-        "name",
-        "row_idx",
-        "result.depth",
-        F.col("result.value").cast("double").alias("computed"),
-        *money.as_doubles("printed"),
-        (F.col("printed") - F.col("result.value")).cast("double").alias("gap"),
     )
+    solve = F.arrow_udf(_solve_sheets, from_arrow_type(_RESULTS))
+    return sheets.select("doc_id", F.inline(solve("concepts", "totals")))
 
 
-def _solve(concepts: Column, totals: Column) -> Column:
-    """Extend the map of known values by every total whose terms are all known, until it stops growing."""
-
-    def is_ready(known: Column, total: Column) -> Column:
-        terms_known = F.forall(total["terms"], lambda term: _look_up(known, term).isNotNull())
-        return _look_up(known, total["name"]).isNull() & terms_known
-
-    def extend(state: Column, _: Column) -> Column:
-        known = state["known"]
-        ready = F.filter(totals, lambda total: is_ready(known, total))
-        solved = F.transform(ready, lambda total: F.struct(total["name"], _evaluate(known, total["terms"])))
-        extended = F.map_concat(known, F.map_from_entries(solved))
-        return F.when(F.size(known) > state["size_before"], _state(extended, F.size(known))).otherwise(state)
-
-    return F.aggregate(totals, _state(concepts, F.lit(-1)), extend, lambda state: state["known"])
+def _solve_sheets(concepts: pa.Array, totals: pa.Array) -> pa.Array:
+    return pa.array(map(_solve, concepts.to_pylist(), totals.to_pylist()), _RESULTS)
 
 
-def _evaluate(known: Column, terms: Column) -> Column:
-    def add(result: Column, term: Column) -> Column:
-        operand = _look_up(known, term)
-        signed = F.when(term.startswith("-"), -operand["value"]).otherwise(operand["value"])
-        return _solved(F.try_add(result["value"], signed), F.greatest(result["depth"], operand["depth"] + 1))
+def _solve(concepts: list[dict], totals: list[dict]) -> list[dict]:
+    """Work a total out as soon as its last term is known, in whole cents of any size."""
+    values = {concept["code"]: _cents(concept["printed"]) or 0 for concept in concepts}
+    depths, unknown_terms = dict.fromkeys(values, 0), {total["name"]: len(total["terms"]) for total in totals}
+    users = defaultdict(list)
+    for total in totals:
+        for term in total["terms"]:
+            users[term.lstrip("+-")].append(total)
 
-    return F.aggregate(terms, _solved(F.lit(0), F.lit(0)), add)
+    newly_known = list(values)
+    while newly_known:
+        for total in users[newly_known.pop()]:
+            name, terms = total["name"], total["terms"]
+            unknown_terms[name] -= 1
+            if not unknown_terms[name]:
+                values[name] = sum(values[term.lstrip("+-")] * (-1 if term[0] == "-" else 1) for term in terms)
+                depths[name] = 1 + max(depths[term.lstrip("+-")] for term in terms)
+                newly_known.append(name)
 
+    def result(total: dict) -> dict:
+        computed, printed = values.get(total["name"]), _cents(total["printed"])
+        gap = None if None in (computed, printed) else printed - computed
+        figures = {"computed": _units(computed), "printed": _units(printed), "gap": _units(gap)}
+        return total | {"depth": depths.get(total["name"])} | figures
 
-def _look_up(known: Column | str, term: Column) -> Column:
-    return F.try_element_at(known, F.btrim(term, F.lit("+-")))
+    return [result(total) for total in totals]
 
 
-def _solved(value: Column, depth: Column) -> Column:
-    return F.struct(value.cast(_SUM).alias("value"), depth.alias("depth"))
+def _cents(amount: float | None) -> int | None:
+    """The shortest decimal form of an amount, rounded with halves away from zero."""
+    if amount is None:
+        return None
+    size = math.floor(Fraction(repr(abs(amount))) * 100 + Fraction(1, 2))
+    return -size if amount < 0 else size
 
 
-def _state(known: Column, size_before: Column) -> Column:
-    return F.struct(known.alias("known"), size_before.alias("size_before"))
+def _units(cents: int | None) -> float | None:
+    return None if cents is None else float(Decimal(cents) / 100)

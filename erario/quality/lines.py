@@ -1,30 +1,33 @@
 """Checks on the loaded lines that are in force."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, materialize
-from erario.functions.money import TOTAL_TOLERANCE, as_doubles, cents, finite
+from erario.functions import money
+from erario.functions.money import TOTAL_TOLERANCE, Money, as_doubles, finite
 from erario.operators.loads import PERIOD, aggregate_in_force, in_force
 from erario.operators.ordering import exact_medians
 from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, Statement
 from erario.statements.revenue import is_heading
 
-# The gap of each rule. An equality fails in either direction, a ceiling only upwards.
+# The two sums that each rule compares. An equality fails in either direction, a ceiling only upwards.
 EQUALITIES = {
     EXPENDITURE: {
-        "modified": "modificado - ampliaciones_reducciones - aprobado",
-        "underspend": "subejercicio - modificado + devengado",
+        "modified": (["modificado"], ["ampliaciones_reducciones", "aprobado"]),
+        "underspend": (["subejercicio", "devengado"], ["modificado"]),
     },
     REVENUE: {
-        "modified": "modificado - ampliaciones_reducciones - estimado",
-        "difference": "diferencia - recaudado + estimado",
+        "modified": (["modificado"], ["ampliaciones_reducciones", "estimado"]),
+        "difference": (["diferencia", "estimado"], ["recaudado"]),
     },
 }
 CEILINGS = {
-    EXPENDITURE: {"overspent": "devengado - modificado", "oversettled": "pagado - devengado"},
-    REVENUE: {"oversettled": "recaudado - devengado"},
+    EXPENDITURE: {"overspent": (["devengado"], ["modificado"]), "oversettled": (["pagado"], ["devengado"])},
+    REVENUE: {"oversettled": (["recaudado"], ["devengado"])},
 }
 
 # The balance concept that sums up each section of the two detailed statements.
@@ -41,16 +44,20 @@ MIN_DEVIATION = 1e-6
 def line_arithmetic_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expenditure and revenue lines whose amount columns do not add up, one row per broken rule."""
 
+    def gap(*sides: list[str]) -> Column:
+        left, right = (reduce(Money.__add__, map(Money.named, names)) for names in sides)
+        return (left - right).double()
+
     def broken(statement: Statement) -> DataFrame:
         rules = EQUALITIES[statement] | CEILINGS[statement]
-        gaps = [F.struct(F.lit(rule).alias("rule"), F.expr(gap).alias("gap")) for rule, gap in rules.items()]
+        gaps = [F.struct(F.lit(rule).alias("rule"), gap(*sides).alias("gap")) for rule, sides in rules.items()]
         excess = F.when(F.col("rule").isin(*CEILINGS[statement]), F.col("gap")).otherwise(F.abs("gap"))
         return (
             in_force(read_table(spark, data_dir, statement.table_name))
-            .withColumns({name: cents(name) for name in statement.amount_names})
+            .withColumns(money.columns(**{name: Money.of(name) for name in statement.amount_names}))
             .select("*", F.lit(statement.name).alias("dataset"), F.inline(F.array(*gaps)))
             .where(excess > TOTAL_TOLERANCE)
-            .select("dataset", "surrogate_key", "rule", *PERIOD, *as_doubles("gap"))
+            .select("dataset", "surrogate_key", "rule", *PERIOD, "gap")
         )
 
     return broken(EXPENDITURE).unionByName(broken(REVENUE))
@@ -61,23 +68,25 @@ def cross_statement_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     concepts = [*REVENUE_CONCEPTS, *SPENDING_CONCEPTS]
 
     def sums(statement: Statement, conditions: dict[str, Column]) -> DataFrame:
-        accrued = cents(statement.accrued())
-        totals = {name: F.sum(F.when(wanted, accrued)) for name, wanted in conditions.items()}
-        return aggregate_in_force(read_table(spark, data_dir, statement.table_name), **totals)
+        totals = {name: Money.of(F.when(held, statement.accrued())).each(F.sum) for name, held in conditions.items()}
+        return aggregate_in_force(read_table(spark, data_dir, statement.table_name), **money.columns(**totals))
+
+    def compared(code: str) -> Column:
+        stated, detailed = Money.named(f"stated_{code}"), Money.named(code)
+        figures = as_doubles(stated=stated, detailed=detailed, gap=stated - detailed)
+        return F.struct(F.lit(code).alias("concept"), *figures)
 
     section = F.col("seccion")
     stated = sums(BALANCE, {f"stated_{code}": F.col("concept") == code for code in concepts})
     revenue = sums(REVENUE, {code: (section == name) & is_heading() for code, name in REVENUE_CONCEPTS.items()})
     spending = sums(EXPENDITURE, {code: section == name for code, name in SPENDING_CONCEPTS.items()})
-    sides = (part for code in concepts for part in (F.lit(code), f"stated_{code}", code))
     gap = F.col("gap")
     verdict = F.when(gap.isNull(), "missing").when(F.abs(gap) <= TOTAL_TOLERANCE, "agrees").otherwise("differs")
     return (
         stated.join(revenue, PERIOD, "full")
         .join(spending, PERIOD, "full")
-        .select(*PERIOD, F.stack(F.lit(len(concepts)), *sides).alias("concept", "stated", "detailed"))
-        .withColumn("gap", F.col("stated") - F.col("detailed"))
-        .select(*PERIOD, "concept", *as_doubles("stated", "detailed", "gap"), verdict.alias("verdict"))
+        .select(*PERIOD, F.inline(F.array(*map(compared, concepts))))
+        .withColumn("verdict", verdict)
     )
 
 

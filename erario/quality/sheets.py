@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import amounts, codes, money
+from erario.functions.money import Money
 from erario.functions.text import trim
 from erario.operators import grid
 from erario.sources.tables import read_sheet_rows
@@ -79,19 +80,16 @@ def chapter_total_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     accrued_col = F.get("amount_cols", EXPENDITURE.amount_names.index("devengado"))
     chapter_so_far = grid.rows_down_to_here("seccion", "chapter")
     heading = ["doc_id", "heading_row", "seccion", "chapter"]
+    printed = Money.of(F.max(F.when(~is_line, F.col("accrued"))))
+    summed = money.total(F.when(is_line, F.col("accrued")))
+    figures = money.as_doubles(printed=printed, summed=summed, gap=printed - summed)
     return (
         rows.where(is_line | is_heading)
         .withColumn("chapter", codes.chapter(F.coalesce("code", heading_key)))
         .withColumn("accrued", amounts.parse_amount(grid.cell(accrued_col)))
         .withColumn("heading_row", F.max(F.when(~is_line, F.col("row_idx"))).over(chapter_so_far))
         .groupBy(*heading)
-        .agg(
-            F.count_if(is_line).alias("lines"),
-            money.cents(F.max(F.when(~is_line, F.col("accrued")))).alias("printed"),
-            money.total(F.when(is_line, F.col("accrued"))).alias("summed"),
-        )
+        .agg(F.count_if(is_line).alias("lines"), *figures)
         .where(F.col("heading_row").isNotNull() & (F.col("lines") > 0))
-        .withColumn("gap", F.col("printed") - F.col("summed"))
         .withColumn("agrees", F.abs("gap") <= money.TOTAL_TOLERANCE)
-        .select(*heading, "lines", *money.as_doubles("printed", "summed", "gap"), "agrees")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions import money
+from erario.functions.money import Money
 from erario.operators.loads import PERIOD, aggregate_in_force
 from erario.sources.tables import read_table
 from erario.statements import BALANCE
@@ -22,17 +23,15 @@ FIGURES = {
 def balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body's revenue, spending and balance per year, as planned, accrued and settled."""
     totals = {name: money.total(_amount_of(F.col("amount"), *concepts)) for name, concepts in FIGURES.items()}
-    balance = F.col("revenue") + F.col("net_financing") - F.col("spending") + F.col("carry_over")
-    return (
-        aggregate_in_force(read_table(spark, data_dir, BALANCE.table_name), "type", **totals)
-        .withColumns({"balance": balance, "primary_balance": balance + F.col("interest")})
-        .select(
-            *PERIOD,
-            "type",
-            *money.as_doubles("revenue", "net_financing", "spending", "carry_over", "interest"),
-            *money.as_doubles("balance", "primary_balance"),
-            money.ratio(F.col("interest") + F.col("repayment"), F.col("revenue")).alias("debt_service_ratio"),
-        )
+    revenue, net_financing, spending, carry_over, interest, repayment = map(Money.named, FIGURES)
+    balance = revenue + net_financing - spending + carry_over
+    lines = read_table(spark, data_dir, BALANCE.table_name)
+    return aggregate_in_force(lines, "type", **money.columns(**totals)).select(
+        *PERIOD,
+        "type",
+        *money.as_doubles("revenue", "net_financing", "spending", "carry_over", "interest"),
+        *money.as_doubles(balance=balance, primary_balance=balance + interest),
+        money.ratio(interest + repayment, revenue).alias("debt_service_ratio"),
     )
 
 
@@ -44,19 +43,20 @@ def deficit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     accrued = BALANCE.accrued()
     spending, revenue = (money.total(_amount_of(accrued, *FIGURES[name])) for name in ("spending", "revenue"))
     has_revenue, has_spending = (F.count(money.finite(_amount_of(accrued, c))) > 0 for c in ("A1", "B1"))
-    deficit = F.when(has_revenue & has_spending, spending - revenue)
+    figures = money.columns(deficit=spending - revenue) | {"is_known": has_revenue & has_spending}
+    deficit = Money.named("deficit")
     streak = F.col("fiscal_year") - F.row_number().over(Window.partitionBy("entity").orderBy("fiscal_year"))
     return (
-        aggregate_in_force(read_table(spark, data_dir, BALANCE.table_name), deficit=deficit)
-        .where(F.col("deficit") > 0)
+        aggregate_in_force(read_table(spark, data_dir, BALANCE.table_name), **figures)
+        .where(F.col("is_known") & (deficit.double() > 0))
         .withColumn("streak", streak)
         .groupBy("entity", "streak")
         .agg(
             F.min("fiscal_year").alias("first_year"),
             F.max("fiscal_year").alias("last_year"),
             F.count("*").cast("int").alias("year_count"),
-            F.sum("deficit").cast("double").alias("total_deficit"),
-            F.min(F.struct(-F.col("deficit"), "fiscal_year"))["fiscal_year"].alias("worst_year"),
+            deficit.each(F.sum).double().alias("total_deficit"),
+            F.min(F.struct(deficit.descending(), "fiscal_year"))["fiscal_year"].alias("worst_year"),
         )
         .drop("streak")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions import money
+from erario.functions.money import Money
 from erario.operators import grid
 from erario.operators.loads import PERIOD, aggregate_in_force
 from erario.sources.tables import read_sheet_rows, read_table
@@ -16,18 +17,18 @@ def revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, REVENUE.table_name).withColumn("is_heading", is_heading())
     totals = {name: money.total(name) for name in ("estimado", "recaudado")}
     # The window sees only the subtotals of one load: a row for each heading of each section.
-    filing, collected = Window.partitionBy(*PERIOD), F.col("recaudado")
-    overall = F.sum(collected).over(filing)
-    earmarked = F.sum(F.when(F.col("seccion") == "II", collected).otherwise(0)).over(filing)
+    filing, collected = Window.partitionBy(*PERIOD), Money.named("recaudado")
+    overall = collected.each(lambda part: F.sum(part).over(filing))
+    earmarked = collected.each(lambda part: F.sum(F.when(F.col("seccion") == "II", part).otherwise(0)).over(filing))
     return (
-        aggregate_in_force(lines, "is_heading", "seccion", "clave_primaria", **totals)
+        aggregate_in_force(lines, "is_heading", "seccion", "clave_primaria", **money.columns(**totals))
         .where("is_heading")
         .select(
             *PERIOD,
             "seccion",
             "clave_primaria",
             *money.as_doubles(*totals),
-            money.ratio(collected, F.col("estimado")).alias("collection_rate"),
+            money.ratio(collected, Money.named("estimado")).alias("collection_rate"),
             money.ratio(collected, overall).alias("share"),
             money.ratio(earmarked, overall).alias("earmarked_share"),
         )
@@ -42,14 +43,13 @@ def revenue_outline(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_heading_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each revenue heading says was collected against the sum of its own details."""
     heading = ["doc_id", "heading_row", "seccion", "heading_key"]
+    printed, summed = Money.of(F.max("heading_recaudado")), money.total("recaudado")
     return (
         _details_under_headings(read_sheet_rows(spark, data_dir))
         .where("letter_matches")
-        .groupBy(*heading, money.cents("heading_recaudado").alias("printed"))
-        .agg(F.count("*").alias("details"), money.total("recaudado").alias("summed"))
-        .withColumn("gap", F.col("printed") - F.col("summed"))
+        .groupBy(*heading)
+        .agg(F.count("*").alias("details"), *money.as_doubles(printed=printed, summed=summed, gap=printed - summed))
         .withColumn("agrees", F.abs("gap") <= money.TOTAL_TOLERANCE)
-        .select(*heading, "details", *money.as_doubles("printed", "summed", "gap"), "agrees")
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, materialize
 from erario.functions import codes, money
+from erario.functions.money import Money
 from erario.operators import graphs, ordering
 from erario.operators.loads import PERIOD, aggregate_in_force, in_force
 from erario.sources.tables import read_table
@@ -16,7 +17,9 @@ TOP_LINES = 10
 def budget_execution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget and its execution by year, body, section and chapter, with every subtotal."""
     levels = ("fiscal_year", "entity", "seccion", "chapter")
-    totals = {name: money.total(name) for name in ("aprobado", "modificado", "devengado", "pagado")}
+    amounts = ("aprobado", "modificado", "devengado", "pagado")
+    totals = money.columns(**{name: money.total(name) for name in amounts})
+    _, modified, accrued, paid = map(Money.named, amounts)
     level = len(levels) - F.bit_count(F.grouping_id())
     return (
         aggregate_in_force(_lines(spark, data_dir), "seccion", "chapter", lines=F.count("*"), **totals)
@@ -26,17 +29,21 @@ def budget_execution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             "level",
             *levels,
             "lines",
-            *money.as_doubles(*totals),
-            money.ratio(F.col("devengado"), F.col("modificado")).alias("execution_rate"),
-            (F.col("devengado") - F.col("pagado")).cast("double").alias("unpaid"),
+            *money.as_doubles(*amounts),
+            money.ratio(accrued, modified).alias("execution_rate"),
+            *money.as_doubles(unpaid=accrued - paid),
         )
     )
 
 
 def spending_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accrued spending per body and code against the year before, new and discontinued codes included."""
-    sums = aggregate_in_force(_lines(spark, data_dir), "codigo", accrued=money.total("devengado"))
+    sums = aggregate_in_force(_lines(spark, data_dir), "codigo", **money.columns(accrued=money.total("devengado")))
     now, before = F.col("now"), F.col("before")
+
+    def shifted_by(years: int) -> Money:
+        return Money.named("accrued").each(lambda part: F.max(F.when(F.col("shift") == years, part)))
+
     # Each sum stands once in its own year and once, as the comparison, in the next. A body and year then
     # hold the codes of two sheets at most, so one shuffle by them serves the grouping and the window.
     paired = (
@@ -44,14 +51,11 @@ def spending_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("fiscal_year", F.col("fiscal_year") + F.col("shift"))
         .repartition(*PERIOD)
         .groupBy(*PERIOD, "codigo")
-        .agg(
-            F.max(F.when(F.col("shift") == 0, F.col("accrued"))).alias("now"),
-            F.max(F.when(F.col("shift") == 1, F.col("accrued"))).alias("before"),
-        )
+        .agg(*money.columns(now=shifted_by(0), before=shifted_by(1)).values())
     )
     filing = Window.partitionBy(*PERIOD)
     state = F.when(before.isNull(), "new").when(now.isNull(), "discontinued").otherwise("continued")
-    change = F.zeroifnull(now) - F.zeroifnull(before)
+    accrued, previous = (Money.named(name).each(F.zeroifnull) for name in ("now", "before"))
     return (
         paired.withColumn("both_filed", (F.count(now).over(filing) > 0) & (F.count(before).over(filing) > 0))
         .where("both_filed")
@@ -59,10 +63,8 @@ def spending_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
             *PERIOD,
             "codigo",
             state.alias("state"),
-            F.zeroifnull(now).cast("double").alias("devengado"),
-            F.zeroifnull(before).cast("double").alias("previous_devengado"),
-            change.cast("double").alias("change"),
-            money.ratio(change, before).alias("growth"),
+            *money.as_doubles(devengado=accrued, previous_devengado=previous, change=accrued - previous),
+            money.ratio(accrued - previous, previous).alias("growth"),
         )
     )
 
@@ -73,13 +75,15 @@ def top_underspent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark applies the limit within each task before the shuffle, so the few groups stay small.
     """
     group, line = ("fiscal_year", "chapter"), ("entity", "seccion", "codigo")
+    unspent = Money.of("modificado") - Money.of("devengado")
     return (
         in_force(_lines(spark, data_dir))
         .where(F.col("modificado") > F.col("devengado"))
-        .withColumn("unspent", money.cents("modificado") - money.cents("devengado"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("unspent"), *line)))
-        .where((F.col("place") <= TOP_LINES) & (F.col("unspent") > 0))
-        .select(*group, "place", *line, "concepto", "modificado", *money.as_doubles("unspent"))
+        .withColumn("unspent", unspent.double())
+        .where(F.col("unspent") > 0)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(unspent.descending(), *line)))
+        .where(F.col("place") <= TOP_LINES)
+        .select(*group, "place", *line, "concepto", "modificado", "unspent")
     )
 
 
@@ -87,7 +91,7 @@ def peer_spending_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending per inhabitant, ranked among the bodies of the same kind and year."""
     peers = ["kind", "fiscal_year"]
     bodies = materialize(
-        aggregate_in_force(_lines(spark, data_dir), devengado=money.total("devengado").cast("double"))
+        aggregate_in_force(_lines(spark, data_dir), devengado=money.total("devengado").double())
         .join(read_table(spark, data_dir, "entities"), "entity")
         .where(F.col("kind").isNotNull() & (F.col("population") > 0))
         .select(*PERIOD, "kind", "devengado", (F.col("devengado") / F.col("population")).alias("per_capita"))
@@ -115,14 +119,15 @@ def consolidated_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accrued spending of each body together with all bodies beneath it, to any depth."""
     links = read_table(spark, data_dir, "entities").select("entity", "parent_entity").toDF("node", "parent")
     parents = links.join(links.select(F.col("node").alias("parent")), "parent", "left_semi")
-    own = materialize(aggregate_in_force(_lines(spark, data_dir), accrued=money.total("devengado")))
+    accrued = money.columns(accrued=money.total("devengado"))
+    own = materialize(aggregate_in_force(_lines(spark, data_dir), **accrued))
     members = own.withColumnRenamed("entity", "node").withColumn("filing_members", F.lit(1).cast("bigint"))
-    groups = graphs.roll_up(members, parents, "fiscal_year", ["accrued", "filing_members"])
+    groups = graphs.roll_up(members, parents, "fiscal_year", [*accrued, "filing_members"])
     return (
-        groups.withColumnsRenamed({"node": "entity", "accrued": "group_devengado"})
-        .join(own, PERIOD, "left")
-        .withColumn("own_devengado", F.zeroifnull("accrued"))
-        .select(*PERIOD, *money.as_doubles("own_devengado", "group_devengado"), "filing_members", "depth")
+        groups.withColumnRenamed("node", "entity")
+        .withColumn("group_devengado", Money.named("accrued").double())
+        .join(own.select(*PERIOD, *money.as_doubles(own=Money.named("accrued"))), PERIOD, "left")
+        .select(*PERIOD, F.zeroifnull("own").alias("own_devengado"), "group_devengado", "filing_members", "depth")
     )
 
 

@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from erario.definition import TableDefinition
 from erario.execution import lookup_side, materialize, materialize_and_measure
 from erario.functions import codes, money
+from erario.functions.money import Money
 from erario.operators.loads import LOAD, PERIOD, in_force
 from erario.sinks.warehouse import Warehouse
 from erario.statements import EXPENDITURE
 from erario.streaming.runner import Schedule, for_each_update, run_over_table
 
 _AMOUNTS = ("modificado", "devengado")
+_PARTS = money.column_names(*_AMOUNTS)
 _GROUP = {"fiscal_year": "int", "seccion": "string", "chapter": "string"}
 
 BODY_SPENDING = TableDefinition(
@@ -21,7 +23,7 @@ BODY_SPENDING = TableDefinition(
         **_GROUP,
         "load_id": "bigint",
         "lines": "bigint",
-        **dict.fromkeys(_AMOUNTS, "decimal(38,2)"),
+        **{name: "decimal(38,2)" if name in _AMOUNTS else "double" for name in _PARTS},
     },
     key=("entity", *_GROUP),
     partition_by=("fiscal_year",),
@@ -49,17 +51,18 @@ def total_spending(lines: DataFrame, warehouse: Warehouse, schedule: Schedule) -
         current, touched = materialize_and_measure(
             in_force(stored.unionByName(changed))
             .groupBy(*BODY_SPENDING.key, "load_id")
-            .agg(F.max("lines").alias("lines"), *(F.max_by(name, "lines").alias(name) for name in _AMOUNTS)),
+            .agg(F.max("lines").alias("lines"), *(F.max_by(name, "lines").alias(name) for name in _PARTS)),
             years=F.collect_set("fiscal_year"),
         )
         bodies.merge(current, PERIOD)
-        sums = [F.sum(name).alias(name) for name in ("lines", *_AMOUNTS)]
+        sums = money.as_doubles(**{name: Money.named(name).each(F.sum) for name in _AMOUNTS})
         subtotals = bodies.read().where(F.col("fiscal_year").isin(touched["years"]))
-        summed = subtotals.groupBy(*_GROUP).agg(*sums, F.count("*").alias("entity_count"))
+        counts = [F.sum("lines").alias("lines"), F.count("*").alias("entity_count")]
+        summed = subtotals.groupBy(*_GROUP).agg(*counts, *sums)
         totals.merge(materialize(summed), ["fiscal_year"])
 
     per_load = lines.groupBy(*LOAD, "seccion", codes.chapter("codigo").alias("chapter")).agg(
-        F.count("*").alias("lines"), *(money.total(name).alias(name) for name in _AMOUNTS)
+        F.count("*").alias("lines"), *money.columns(**{name: money.total(name) for name in _AMOUNTS}).values()
     )
     return for_each_update(per_load, update, schedule)
 

@@ -114,8 +114,9 @@ def test_stored_dates_must_be_exact(spark):
 
 
 def test_cents_round_the_shortest_decimal_form_away_from_zero(spark):
-    expected = {1.005: Decimal("1.01"), -2.675: Decimal("-2.68"), math.inf: None, 1e300: None}
-    assert evaluate(spark, expected, money.cents, kind="double") == expected
+    expected = {1.005: (Decimal("1.01"), 0), -2.675: (Decimal("-2.68"), 0), math.inf: (None, 0), -1e28: (0, -1e28)}
+    parts = (lambda amount: money.Money.of(amount).cents, lambda amount: money.Money.of(amount).excess)
+    assert evaluate(spark, expected, *parts, kind="double") == expected
 
 
 def test_keys_tell_their_parts_apart(spark):

@@ -1,8 +1,10 @@
 """Reports that SQL does not restate, and corner cases that the shared tables lack."""
 
 import math
+import string
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import pairwise, product
 
 from erario.quality.filings import balance_history
 from erario.quality.formulas import formula_totals
@@ -47,6 +49,14 @@ def test_formulas_are_followed_to_any_depth_and_in_any_order(spark, tmp_path):
     ]
 
 
+def test_thousands_of_totals_that_rest_on_each_other_are_solved_exactly(spark, tmp_path):
+    names = ["".join(letters) for letters in product(string.ascii_uppercase, repeat=3)][:5000]
+    chain = [line(f"{name}. Paso ({name}={term}+A1)", 0, 0, 0) for term, name in pairwise(["B1", *names])]
+    grid = [line("A1. x", 0, 0.01, 0), line("B1. x", 0, "1e30", 0), *chain[::-1], line(f"Z. Fin (Z={names[-1]}-B1)")]
+    totals = formula_totals(spark, add_rows(tmp_path, "sheet_rows", sheet("d", BALANCE, grid)))
+    assert values(totals.where("depth >= 5000"), "depth", "computed") == [(5000, 1e30), (5001, 50)]
+
+
 def test_a_filing_without_the_line_ends_its_version(spark, tmp_path):
     filings = {"a": (0, "A1", 1), "b": (1, "A1", 9), "c": (1, "A1", 1), "d": (2, "B1", 1), "e": (3, "A1", 1)}
     rows = [
