@@ -1,6 +1,6 @@
 """Grouping filings by how they share their spending among the chapters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import codes
@@ -15,16 +15,24 @@ CHAPTERS = "ABCDEFGHI"
 
 def spending_profiles(lines: DataFrame) -> DataFrame:
     """Each filing's ``profile``, the chapters' shares of its accrued spending, and its ``top_chapter``."""
-    # Decimal sums make the profiles, and with them the groups, independent of row order.
-    accrued = F.when(finite("devengado") > 0, F.col("devengado")).try_cast("decimal(32,12)")
-    sums = {name: F.sum(F.when(codes.chapter("codigo") == name, accrued)).cast("double") for name in CHAPTERS}
+    is_kept = (finite("devengado") > 0) & codes.chapter("codigo").isin(*CHAPTERS)
+    item = F.struct("devengado", codes.chapter("codigo").alias("chapter"))
+    # Amounts near the largest double are scaled down, by a power of two, so that their sums stay finite.
+    scale = F.when(F.array_max("items.devengado") > 2.0**900, 2.0**-100).otherwise(1.0)
+
+    def chapter_total(name: str) -> Column:
+        amounts = F.filter("items", lambda each: each["chapter"] == name)["devengado"]
+        return F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount * F.col("scale"))
+
     spent = F.col("spent")
     top = F.array_position(spent, F.array_max(spent)).cast("int")
+    # A load is one sheet. Adding its amounts in sorted order makes the profile independent of row order.
     return (
-        aggregate_in_force(lines, **sums)
-        .select(*PERIOD, F.array(*map(F.zeroifnull, CHAPTERS)).alias("spent"))
+        aggregate_in_force(lines, items=F.sort_array(F.collect_list(F.when(is_kept, item))))
+        .where(F.size("items") > 0)
+        .withColumn("scale", scale)
+        .select(*PERIOD, F.array(*map(chapter_total, CHAPTERS)).alias("spent"))
         .withColumn("total", F.aggregate(spent, F.lit(0.0), lambda total, amount: total + amount))
-        .where(F.col("total") > 0)
         .select(
             *PERIOD,
             F.lit(CHAPTERS).substr(top, F.lit(1)).alias("top_chapter"),

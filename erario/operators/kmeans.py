@@ -1,96 +1,120 @@
 """k-means whose result depends on the points alone, not on their order or partitioning.
 
 MLlib seeds from random draws per partition and makes a single start, which can end far from the best
-grouping. Here many starts compete on a small coreset, and the winner is refined on all points.
+grouping. Here many starts share each pass over all points. They are seeded by k-means++, the worse half drops
+out after every few steps of Lloyd's method, and the last one runs until its centres no longer move.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import materialize_and_measure
-
-CORESET_SIZE = 256
-STARTS = 40
-MAX_PASSES = 50
+from erario.execution import materialize_and_count, ship_package
 
-# Refining stops once fewer than this share of the points change their cluster in a pass.
-SETTLED_SHARE = 0.002
+STARTS = 32
+STEPS_PER_HALVING = 2
 
-# Coordinates are averaged as decimals, which gives the same mean in any order.
+# Coordinates are added as integers or decimals, which gives the same sums in any order.
+_FIXED_POINT = 2**32
 _EXACT = "decimal(22,16)"
 
 
+class _Step(NamedTuple):
+    """What one pass found out about one start."""
+
+    empty_clusters: int
+    cost: float
+    next_centres: np.ndarray
+
+
 def cluster(points: DataFrame, column: str, dimensions: int, k: int) -> DataFrame:
     """Add the ``cluster`` of each array in ``column`` and its ``distance`` from the cluster's mean.
 
     Coordinates must be of modest size, such as shares or standard scores.
     There are fewer than ``k`` clusters only if there are fewer distinct points.
     """
-    point = F.col(column)
-    mean = F.array(*(_average(F.get(point, axis)) for axis in range(dimensions)))
-    points, overall = materialize_and_measure(
-        points, count=F.count("*"), mean=mean, square=_average(_squared_distance(point, F.lit([0.0] * dimensions)))
-    )
-    if not overall["count"]:
+    ship_package(points.sparkSession)
+    points, rows = materialize_and_count(points)
+    if not rows:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _best_start(*_coreset(points.select(point.alias("point")), **overall), k).tolist()
-    assignment = F.lit(-1)
-    for _ in range(MAX_PASSES):
-        nearest = _nearest(point, centres)
-        moved = F.count_if(F.col("cluster") != assignment).alias("moved")
-        groups = sorted(points.withColumn("cluster", nearest).groupBy("cluster").agg(mean, moved).collect())
-        if len(groups) < len(centres):
-            break
-        assignment, centres = nearest, [centre for _, centre, _ in groups]
-        if sum(group.moved for group in groups) <= SETTLED_SHARE * overall["count"]:
-            break
-    distance = F.sqrt(_squared_distance(point, F.get(F.lit(centres), "cluster")))
-    return points.withColumn("cluster", assignment).withColumn("distance", distance)
-
-
-def _coreset(points: DataFrame, count: int, mean: list[float], square: float) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted stand-ins for all points, favouring far-out ones (Bachem, Lucic and Krause, 2018)."""
-    variance = max(square - float(np.dot(mean, mean)), 1e-15)
-    importance = F.col("count") * (1 + _squared_distance(F.col("point"), F.lit(mean)) / variance) / (2 * count)
-    lot = (F.pmod(F.xxhash64("point"), F.lit(2**40)) + 1) / 2**40
-    drawn = (
-        points.groupBy("point")
-        .count()
-        .withColumn("importance", importance)
-        .orderBy(lot / F.col("importance"))
-        .limit(CORESET_SIZE)
-        .select("point", F.col("count") / F.least(F.lit(1.0), F.col("importance") * CORESET_SIZE))
-    )
-    coordinates, weights = zip(*drawn.collect())
-    return np.array(coordinates), np.array(weights)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The cheapest centres that k-means++ seeding and Lloyd's method find on the coreset."""
-    if len(points) <= k:
-        return points
-    chance, results = np.random.default_rng(0), []
-    for _ in range(STARTS):
-        centres, odds = points[:0], weights
-        while len(centres) < k:
-            centres = np.vstack([centres, chance.choice(points, p=odds / odds.sum())])
-            odds = weights * _squared_distances(points, centres).min(axis=1)
-        for _ in range(MAX_PASSES):
-            distances = _squared_distances(points, centres)
-            members = (distances.argmin(axis=1) == np.arange(k)[:, None]) * weights
-            if not members.any(axis=1).all():
-                break
-            results.append((weights @ distances.min(axis=1), centres))
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-            if np.array_equal(centres, results[-1][1]):
-                break
-    return min(results, key=lambda result: result[0])[1]
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+    point = F.col(column)
+    centres = _best_centres(points.select(point.alias("point"), F.xxhash64(point).alias("lot")), dimensions, k)
+    assigned = points.withColumn("cluster", _nearest(point, centres.tolist()))
+    mean = F.array(*(F.avg(F.get(point, axis).cast(_EXACT)).cast("double") for axis in range(dimensions)))
+    means = [centre for _, centre in sorted(assigned.groupBy("cluster").agg(mean).collect())]
+    return assigned.withColumn("distance", F.sqrt(_squared_distance(point, F.get(F.lit(means), "cluster"))))
+
+
+def _best_centres(points: DataFrame, dimensions: int, k: int) -> np.ndarray:
+    """A start begins with all centres at infinity, so that seeding is the same as refilling an empty cluster."""
+    passes, starts = count(), [np.full((k, dimensions), np.inf)] * STARTS
+    for _ in range(k):
+        starts = [step.next_centres for step in _advance(points, starts, next(passes), move=False)]
+    while len(starts) > 1:
+        for _ in range(STEPS_PER_HALVING):
+            steps = _advance(points, starts, next(passes))
+            starts = [step.next_centres for step in sorted(steps, key=lambda step: step[:2])]
+        starts = starts[: len(starts) // 2]
+
+    centres, visited = starts[0], {}
+    while centres.tobytes() not in visited:
+        (step,) = _advance(points, [centres], next(passes))
+        visited[centres.tobytes()] = (step.empty_clusters, -len(visited), centres)
+        centres = step.next_centres
+    *_, final = min(visited.values())
+    return final[np.isfinite(final[:, 0])]
+
+
+def _advance(points: DataFrame, starts: list[np.ndarray], seed: int, move: bool = True) -> list[_Step]:
+    """One pass for all starts. Centres move to their means, and the first empty cluster takes a drawn point."""
+    dimensions = starts[0].shape[1]
+    tally = partial(_tally, starts=starts, seed=seed)
+    tallies = points.mapInArrow(tally, "start int, wait double, drawn array<double>, cluster int, sums array<bigint>")
+    sums = F.array(*(F.sum(F.get("sums", at).cast("decimal(28,0)")).cast("double") for at in range(dimensions + 2)))
+    found = tallies.groupBy("start", "cluster").agg(sums.alias("sums"), F.min(F.struct("wait", "drawn")).alias("draw"))
+    clusters = sorted(found.collect())
+
+    def step(start: int) -> _Step:
+        own, centres = [row for row in clusters if row.start == start], starts[start].copy()
+        sizes, costs, *totals = np.array([row.sums for row in own]).T
+        empty = np.flatnonzero(sizes == 0)
+        # A cluster without spread already has its centre, exactly.
+        moving = (costs > 0) & move
+        centres[moving], centres[empty] = np.column_stack(totals)[moving] / sizes[moving, None], np.inf
+        wait, drawn = min(row.draw for row in own)
+        if np.isfinite(wait):
+            centres[empty[:1]] = drawn
+        return _Step(len(empty), costs.sum(), centres)
+
+    return [step(start) for start in range(len(starts))]
+
+
+def _tally(batches: Iterator[pa.RecordBatch], starts: list[np.ndarray], seed: int) -> Iterator[pa.RecordBatch]:
+    """For each start and cluster: the sums of 1, the squared distance and the coordinates, and a candidate seed.
+
+    Every point waits an exponential time, made from its hash, at the rate of its squared distance. The point that
+    waits least is then a draw in proportion to that distance, as k-means++ wants it, and is never a centre already.
+    """
+    multipliers = np.random.PCG64(seed).random_raw(len(starts)) | 1
+    for batch in batches:
+        points, rows = batch["point"].flatten().to_numpy().reshape(len(batch), -1), []
+        for start, (centres, multiplier) in enumerate(zip(starts, multipliers)):
+            squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+            nearest, square = squares.argmin(axis=1), np.nan_to_num(squares.min(axis=1), posinf=1)
+            uniform = ((batch["lot"].to_numpy().view(np.uint64) * multiplier >> 12) + 0.5) / 2**52
+            waits = np.log(-np.log(uniform)) - np.log(square, out=np.full(len(square), -np.inf), where=square > 0)
+            terms = np.rint(np.column_stack([np.ones(len(points)), square, points]) * _FIXED_POINT).astype(np.int64)
+            draw = {"start": np.int32(start), "wait": waits.min(), "drawn": points[waits.argmin()]}
+            for number in np.arange(len(centres), dtype=np.int32):
+                rows.append(draw | {"cluster": number, "sums": terms[nearest == number].sum(axis=0)})
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _nearest(point: Column, centres: list[list[float]]) -> Column:
@@ -103,7 +127,3 @@ def _nearest(point: Column, centres: list[list[float]]) -> Column:
 def _squared_distance(point: Column, centre: Column) -> Column:
     squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-
-def _average(value: Column) -> Column:
-    return F.avg(value.cast(_EXACT)).cast("double")
