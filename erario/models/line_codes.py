@@ -29,13 +29,14 @@ def propose_codes(lines: DataFrame, rows: DataFrame) -> DataFrame:
         expenditure.split_sections(EXPENDITURE.own(rows))
         .where(F.col("seccion").isNotNull() & (trim(label) != ""))
         .withColumns({"printed_code": codes.item_code(label), "wording": codes.item_wording(label)})
-        .select("doc_id", "row_idx", "printed_code", "wording")
+        .select("doc_id", "row_idx", "printed_code", "wording", F.unhex(F.md5("wording")).alias("digest"))
     )
     model, labelled = run_together(
         rows.sparkSession, partial(bayes.train, _with_features(examples)), partial(materialize, labelled)
     )
-    answers = bayes.predict(model, _with_features(labelled.select("wording").distinct()), "wording")
-    return labelled.join(lookup_side(answers), "wording", "left").select(
+    # Every n-gram's row carries the key through a shuffle, so the key must not be the wording itself.
+    answers = bayes.predict(model, _with_features(labelled.select("digest", "wording").distinct()), "digest")
+    return labelled.join(lookup_side(answers), "digest", "left").select(
         "doc_id", "row_idx", "printed_code", F.col("target").alias("predicted_code"), "confidence"
     )
 

@@ -1,29 +1,23 @@
-"""Finding pairs of sets that overlap by half or more, by MinHash banding and an exact check."""
+"""Finding pairs of sets that overlap by half or more, exactly and without comparing all pairs."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, materialize, materialize_and_measure
+from erario.execution import lookup_side, materialize
 
 MIN_SIMILARITY = 0.5
 
-# A pair at the threshold shares none of the bands with probability (1 - 0.5 ** 4) ** 96, or 0.2%.
-BANDS = 96
-HASHES_PER_BAND = 4
-
 _SALTS = 256
 
 
-def similar_pairs(sets: DataFrame, max_bucket: int = 100) -> DataFrame:
+def similar_pairs(sets: DataFrame) -> DataFrame:
     """``id_a`` < ``id_b``, ``shared`` and Jaccard ``similarity`` of an ``id`` and its sorted ``items``.
 
-    Equal sets are searched as one and always found, so a flood of exact copies costs only its output.
+    Equal sets are searched as one, so a flood of exact copies costs only its output.
     """
     sets = materialize(sets.withColumn("shape", F.unhex(F.sha2(F.col("items").cast("string"), 256))))
     shapes = sets.select(F.col("shape").alias("member"), "items").dropDuplicates(["member"])
-    candidates = candidate_pairs(shapes, max_bucket)
+    candidates = candidate_pairs(shapes)
 
     shared = F.size(F.array_intersect("items_a", "items_b"))
     matches = (
@@ -42,19 +36,9 @@ def similar_pairs(sets: DataFrame, max_bucket: int = 100) -> DataFrame:
     return _expand(matches.unionByName(equal), copies, "shared", "similarity")
 
 
-def candidate_pairs(sets: DataFrame, max_bucket: int) -> DataFrame:
-    """The pairs of ``member`` ids that are worth comparing.
-
-    Sets that merely share a common template would crowd a band's bucket. The members of a bucket larger
-    than ``max_bucket`` are therefore not paired there but by their rare items, which loses no match.
-    """
-    bands = materialize(sets.select("member", F.explode(_band_keys(F.col("items"))).alias("bucket")))
-    sizes = lookup_side(bands.groupBy("bucket").count().where(F.col("count") > 1))
-    crowded = F.col("count") > max_bucket
-    members, found = materialize_and_measure(bands.join(sizes, "bucket"), crowds=F.bool_or(crowded))
-    if found["crowds"]:
-        in_crowds = sets.join(members.where(crowded), "member", "left_semi")
-        members = materialize(members.where(~crowded).drop("count").unionByName(_rare_item_buckets(in_crowds)))
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """The pairs of ``member`` ids that are worth comparing. Sharing a common template is not enough."""
+    members = materialize(_rare_item_buckets(sets))
     return _expand(_shared_buckets(members), members).distinct()
 
 
@@ -89,21 +73,3 @@ def _expand(matches: DataFrame, members: DataFrame, *carry: str) -> DataFrame:
         matches = matches.withColumn(keys[1], F.explode(f"salts_{side}")).join(salted.toDF(*keys, side), keys)
     once = matches.where((F.col("bucket_a") != F.col("bucket_b")) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), *carry)
-
-
-def _band_keys(items: Column) -> Column:
-    """One hash per band of the MinHash signature. The hashing runs over whole Arrow batches."""
-    odd_numbers = np.random.default_rng(0).integers(2**64, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) | 1
-
-    @F.arrow_udf("array<bigint>")
-    def band_keys(hashed: pa.Array) -> pa.Array:
-        values = hashed.flatten().to_numpy().view(np.uint64)
-        starts = hashed.offsets.to_numpy()[:-1] - hashed.offsets[0].as_py()
-        keys = np.zeros((BANDS, len(hashed)), np.uint64)
-        for key, multipliers in zip(keys, odd_numbers):
-            for multiplier in multipliers:
-                key += np.minimum.reduceat(values * multiplier, starts)
-        offsets = np.arange(len(hashed) + 1, dtype=np.int32) * BANDS
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
-
-    return band_keys(F.transform(items, lambda item: F.xxhash64(item)))

@@ -1,103 +1,74 @@
 """Linking labels that are at most two edits apart, exactly and without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import materialize_and_count
+from erario.execution import materialize_and_count, store
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
 
-# Where an unedited segment of a partner that is `shorter` can lie in a label (Pass-Join, Li et al. 2011).
-_PROBES = [
-    (shorter, segment, shift)
-    for shorter in range(MAX_EDITS + 1)
-    for segment in range(_SEGMENTS)
-    for shift in range(-segment, segment + 1)
-    if abs(shorter - shift) <= MAX_EDITS - segment
-]
-
-_LABELS_PER_PATTERN_TASK = 1_000
 
+def link_close_labels(labels: DataFrame, group: str, max_block: int = 128) -> DataFrame:
+    """Links ``a``, ``b`` between every two ``node`` ids of a group that have a close ``label``.
 
-def link_close_labels(labels: DataFrame, group: str, crowding: float = 1.0) -> DataFrame:
-    """Links ``a``, ``b`` that connect, within a group, every two ``node`` ids with a close ``label``.
-
-    Two edits leave one of three segments intact, so only labels in a block with a common segment are
-    compared. The members of a crowded block are linked through patterns instead, whose cost grows with
-    the square of a label's length but not with the size of the crowd. A block counts as crowded from
-    ``crowding`` times that square, which is about where the two ways cost the same.
+    Two edits leave one of three segments intact, so only labels in a block with a common segment are compared.
+    Without that segment the two labels are still as close. A block with more than ``max_block`` owners is therefore
+    split by the segments of what remains, again and again, until it is small or its owners differ in two places only.
     """
-    blocks = _segment_blocks(labels, group)
-    break_even = crowding * F.pow(F.min("partner_length") + _SEGMENTS, 2)
-    crowded, crowded_count = materialize_and_count(
-        blocks.groupBy("block").agg((F.count("*") > break_even).alias("crowded")).where("crowded")
+    roles = [(True, 0), *((False, shorter) for shorter in range(MAX_EDITS + 1))]
+    role = F.inline(F.array(*(F.struct(F.lit(own).alias("owns"), F.lit(by).alias("shorter")) for own, by in roles)))
+    partner_length = F.length("rest") - F.col("shorter")
+    members = (
+        labels.select("node", group, "label", F.col("label").alias("rest"), role)
+        .where(partner_length >= 0)
+        .withColumn("block", F.xxhash64(group, partner_length))
     )
-    if not crowded_count:
-        return _compare_members(blocks, group)
-    in_crowds = blocks.join(crowded, "block", "left_semi").select("node", group, "label").distinct()
-    compared = _compare_members(blocks.join(crowded, "block", "left_anti"), group)
-    return compared.unionByName(_link_by_patterns(in_crowds, group))
-
-
-def _segment_blocks(labels: DataFrame, group: str) -> DataFrame:
-    probes = ", ".join(f"named_struct('shorter', {a}, 'segment', {b}, 'shift', {c})" for a, b, c in _PROBES)
-    length = F.length("label") - F.col("shorter")
-    start, end = ((length * (F.col("segment") + edge) / _SEGMENTS).cast("int") for edge in (0, 1))
-    text = _part(start + F.col("shift"), end + F.col("shift"))
+    settled = []
+    while True:
+        members = _split_by_segment(members)
+        owners = members.where(F.col("owns") & (F.length("rest") > MAX_EDITS)).groupBy("block").count()
+        crowded, any_crowded = materialize_and_count(owners.where(F.col("count") > max_block).select("block"))
+        if not any_crowded:
+            return _compare_members(reduce(DataFrame.unionByName, settled, members), group)
+        settled.append(members.join(crowded, "block", "left_anti"))
+        members = store(members.join(crowded, "block", "left_semi").distinct(), "crowded-labels")
+
+
+def _split_by_segment(members: DataFrame) -> DataFrame:
+    """Move each member into the sub-block of each segment of its ``rest``, and take that segment out.
+
+    A member that ``owns`` its block offers its own segments. The others look for owners that are ``shorter``, at
+    every place where an unedited segment of such an owner can lie (Pass-Join, Li et al. 2011).
+    """
+    segment, shift, shorter = F.col("segment"), F.col("shift"), F.col("shorter")
+    start, end = (((F.length("rest") - shorter) * (segment + edge) / _SEGMENTS).cast("int") + shift for edge in (0, 1))
+    possible = F.when(F.col("owns"), shift == 0).otherwise(F.abs(shorter - shift) <= MAX_EDITS - segment)
+    split = {
+        "block": F.xxhash64("block", "segment", _part(start, end)),
+        "rest": F.concat(_part(F.lit(0), start), _part(end, F.length("rest"))),
+    }
     return (
-        labels.selectExpr("*", f"inline(array({probes}))")
-        .where(length >= 0)
-        .select(
-            "node",
-            group,
-            "label",
-            length.alias("partner_length"),
-            ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("is_own"),
-            F.xxhash64(group, length, "segment", text).alias("block"),
-        )
+        members.withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .withColumn("shift", F.explode(F.sequence(-segment, segment)))
+        .where(possible & (start >= 0) & (end <= F.length("rest")))
+        .withColumns(split)
+        .select(*members.columns)
     )
 
 
-def _compare_members(blocks: DataFrame, group: str) -> DataFrame:
-    owners = blocks.where("is_own").select("block", group, "node", "label").toDF("block", group, "b", "other")
-    longer, shorter = (
-        F.struct(F.length(name).alias("length"), F.col(name).alias("text")) for name in ("label", "other")
-    )
+def _compare_members(members: DataFrame, group: str) -> DataFrame:
+    owners = members.where("owns").select("block", group, "node", "label").toDF("block", group, "b", "other")
+    comes_later = (F.col("shorter") > 0) | (F.col("label") > F.col("other"))
     return (
-        blocks.join(owners, ["block", group])
-        .where((longer > shorter) & (F.levenshtein("label", "other", MAX_EDITS) >= 0))
+        members.where(~F.col("owns"))
+        .join(owners, ["block", group])
+        .where(comes_later & (F.levenshtein("label", "other", MAX_EDITS) >= 0))
         .select(F.col("node").alias("a"), "b")
     )
 
 
-def _link_by_patterns(labels: DataFrame, group: str) -> DataFrame:
-    """Cut two holes of no or one character into each label, in every possible way.
-
-    Labels are close exactly if they share such a pattern, so each is linked to one representative of the
-    pattern. A pattern leaves only two characters free, which bounds how many labels can share it.
-    """
-    labels, count = materialize_and_count(labels)
-    tasks = max(labels.sparkSession.sparkContext.defaultParallelism, count // _LABELS_PER_PATTERN_TASK)
-    # Hole 2n lies before character n and is empty; hole 2n + 1 takes that character.
-    last_hole = 2 * F.length("label")
-    opens = {hole: F.shiftright(hole, 1) for hole in ("first", "second")}
-    closes = {hole: F.shiftright(F.col(hole) + 1, 1) for hole in ("first", "second")}
-    pattern = F.array(
-        _part(F.lit(0), opens["first"]),
-        _part(closes["first"], opens["second"]),
-        _part(closes["second"], F.length("label")),
-    )
-    # Leading with a hash spares the sort most comparisons of the patterns themselves.
-    sharers = Window.partitionBy(F.xxhash64("pattern"), group, "pattern")
-    return (
-        labels.repartition(tasks, "node")
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last_hole)))
-        .withColumn("second", F.explode(F.sequence(2 * closes["first"], last_hole)))
-        .select("node", group, pattern.alias("pattern"))
-        .select(F.col("node").alias("a"), F.min("node").over(sharers).alias("b"))
-    )
-
-
 def _part(start: Column, end: Column) -> Column:
-    return F.col("label").substr(start + 1, end - start)
+    return F.col("rest").substr(start + 1, end - start)

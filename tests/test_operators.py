@@ -112,8 +112,8 @@ def edit_distance(left, right):
     return costs[-1]
 
 
-@pytest.mark.parametrize("crowding", [0, 0.03, 1e9], ids=["patterns", "both", "segments"])
-def test_spelling_links_connect_exactly_the_close_labels(spark, crowding):
+@pytest.mark.parametrize("max_block", [1, 5, 1000], ids=["split to the end", "split some", "unsplit"])
+def test_spelling_links_connect_exactly_the_close_labels(spark, max_block):
     chance = random.Random(8)
     labels = set()
     for code in range(40):
@@ -131,12 +131,11 @@ def test_spelling_links_connect_exactly_the_close_labels(spark, crowding):
         if code == other_code and edit_distance(label, other) <= 2
     ]
     rows = frame(spark, [(node, *label) for node, label in nodes.items()], "node int, code int, label string")
-    links = values(spelling.link_close_labels(rows, "code", crowding).distinct())
-    assert partition_of(nodes, links) == partition_of(nodes, close)
+    links = values(spelling.link_close_labels(rows, "code", max_block).distinct())
+    assert sorted(tuple(sorted(link)) for link in links) == close
 
 
-@pytest.mark.parametrize("max_bucket", [1, 100], ids=["rare items", "bands"])
-def test_similar_sets_are_found_down_to_the_threshold(spark, max_bucket):
+def test_similar_sets_are_found_down_to_the_threshold(spark):
     chance = random.Random(9)
     sets = {}
     for family in range(100):
@@ -151,17 +150,13 @@ def test_similar_sets_are_found_down_to_the_threshold(spark, max_bucket):
         if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
     }
     rows = frame(spark, [(name, sorted(items)) for name, items in sets.items()], "id string, items array<double>")
-    found = values(similarity.similar_pairs(rows, max_bucket))
-    assert len(found) == len(set(found))
-    assert set(found) <= expected
-    missed = expected - set(found)
-    assert len(missed) <= 2 and all(pair[3] < 1 for pair in missed)
+    assert values(similarity.similar_pairs(rows)) == in_order(expected)
 
 
 def test_a_common_template_does_not_make_every_pair_a_candidate(spark):
     count, template = 1_500, list(range(12))
     sets = [(n, template + list(range(100 * n, 100 * n + 18))) for n in range(1, count + 1)]
     sets.append((0, sets[0][1][:-1]))
-    candidates = values(similarity.candidate_pairs(frame(spark, sets, "member int, items array<int>"), 20))
+    candidates = values(similarity.candidate_pairs(frame(spark, sets, "member int, items array<int>")))
     assert (0, 1) in candidates
     assert len(candidates) < 2 * count
