@@ -27,6 +27,14 @@ class TableDefinition:
         values = {name: f"`{name}`" if name in given else "NULL" for name in self.columns}
         return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a new Parquet folder in this layout."""
+        # Rebalancing splits a hot partition over many tasks and merges small ones into few files.
+        rows = self.conform(rows).hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.partitionBy(*self.partition_by).parquet(path)
+
     def no_rows(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(0).limit(0).select())
 

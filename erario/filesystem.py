@@ -16,10 +16,16 @@ class FileSystem:
     def exists(self, name: str) -> bool:
         return self._store.exists(self._at(name))
 
-    def holds_data(self, folder: str) -> bool:
-        """Whether a folder has anything in it besides markers such as ``_SUCCESS``."""
-        entries = self._store.listStatus(self._at(folder))
-        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+    def data_in(self, folder: str) -> list[str]:
+        """The names in a folder, if it exists, without hidden ones such as ``_SUCCESS``."""
+        entries = self._store.listStatus(self._at(folder)) if self.exists(folder) else []
+        return [name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", "."))]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or a folder to a place that is free."""
+        self._store.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._store.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"The storage refused to move {self.root}/{name} to {new_name}")
 
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._at(name))
@@ -57,4 +63,4 @@ class FileSystem:
         raise OSError(f"The storage refused to publish {self.root}/{name}")
 
     def _at(self, name: str):
-        return self._path(f"{self.root}/{name}")
+        return self._path(self.root if name == "." else f"{self.root}/{name}")

@@ -1,22 +1,17 @@
 """Deciding which of many batches a keyed table accepts, without offering them one at a time."""
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, materialize_and_count
+from erario.operators.graphs import connected_components
 
 BATCH = "_batch"
 
-# The most disputed claims that one task settles in order at a time.
-MAX_SEQUENTIAL_CLAIMS = 500_000
-
 
 def malformed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batches in which a key is null (``null_key``) or occurs twice (``repeated_key``)."""
@@ -35,31 +30,26 @@ def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), BATCH).alias("_row")).select("_row.*")
 
 
-def clashing(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], max_sequential: int = MAX_SEQUENTIAL_CLAIMS
-) -> DataFrame:
+def clashing(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batches that bring a key which is stored or which an earlier accepted batch brings.
 
-    A refused batch frees its keys, so one decision can hang on a chain of others. Two steps take turns.
-    The first accepts all batches that are first in line for every one of their keys and refuses their
-    rivals, which settles any crowd around one key. The second sweeps through the earliest claims that are
-    still in dispute, which cuts a long stretch off any chain.
+    A refused batch frees its keys, so one decision can hang on a chain of others. A first pass accepts all
+    batches that are first in line for every one of their keys and refuses their rivals, which settles a crowd
+    around one key. What is left falls into disputes that share no key, and these are settled side by side.
     """
     key = list(key)
     claims = rows.select(BATCH, *key)
     refused = [_batches_of(claims.join(stored, key, "left_semi"))]
-    while True:
-        claims, remaining = _disputed(claims, refused[-1], key)
-        if remaining:
-            queued = claims.where(F.col(BATCH) > F.col("_first"))
-            waiting = _batches_of(queued)
-            taken = lookup_side(claims.join(waiting, BATCH, "left_anti").select(*key))
-            refused.append(_batches_of(queued.join(taken, key, "left_semi")))
-            claims, remaining = _disputed(claims.join(waiting, BATCH, "left_semi"), refused[-1], key)
-        if remaining and max_sequential:
-            refused.append(lookup_side(_sweep(_earliest(claims, max_sequential / remaining), key)))
-        if remaining <= max_sequential:
-            return reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit("existing_key"))
+    claims, remaining = _disputed(claims, refused[-1], key)
+    if remaining:
+        queued = claims.where(F.col(BATCH) > F.col("_first"))
+        waiting = _batches_of(queued)
+        taken = lookup_side(claims.join(waiting, BATCH, "left_anti").select(*key))
+        refused.append(_batches_of(queued.join(taken, key, "left_semi")))
+        claims, remaining = _disputed(claims.join(waiting, BATCH, "left_semi"), refused[-1], key)
+    if remaining:
+        refused.append(_settle_disputes(claims, key))
+    return reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit("existing_key"))
 
 
 def _batches_of(claims: DataFrame) -> DataFrame:
@@ -74,27 +64,24 @@ def _disputed(claims: DataFrame, refused: DataFrame, key: list[str]) -> tuple[Da
     return materialize_and_count(claims.join(contested, key))
 
 
-def _earliest(claims: DataFrame, share: float) -> DataFrame:
-    """The claims of the first batches, as long as they are at most that share of all."""
-    if share >= 1:
-        return claims
-    (end,) = claims.agg(F.percentile_approx(BATCH, 0.75 * share, math.ceil(4 / share))).first()
-    return claims.where(F.col(BATCH) < end)
-
-
-def _sweep(claims: DataFrame, key: list[str]) -> DataFrame:
-    """The batches that are refused if just these claims are granted in order."""
+def _settle_disputes(claims: DataFrame, key: list[str]) -> DataFrame:
+    """The batches that are refused if these claims are granted in order, within each group of rival batches."""
 
     def losers(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = (claim for part in parts for claim in part.to_pylist())
-        taken, lost = set(), []
-        for batch_id, group in groupby(in_order, itemgetter(BATCH)):
-            wanted = {claim["digest"] for claim in group}
-            if taken.isdisjoint(wanted):
-                taken |= wanted
-            else:
-                lost.append(batch_id)
-        yield pa.record_batch({BATCH: pa.array(lost, pa.int64())})
-
-    digests = claims.select(BATCH, F.sha2(F.to_json(F.struct(*key)), 256).alias("digest"))
-    return digests.repartition(1).sortWithinPartitions(BATCH).mapInArrow(losers, f"{BATCH} bigint")
+        current, taken = None, set()
+        for part in parts:
+            lost = []
+            for dispute, batch_id, wanted in zip(*part.to_pydict().values()):
+                if dispute != current:
+                    current, taken = dispute, set()
+                if taken.isdisjoint(wanted):
+                    taken.update(wanted)
+                else:
+                    lost.append(batch_id)
+            yield pa.record_batch({BATCH: pa.array(lost, pa.int64())})
+
+    digests = F.collect_list(F.unhex(F.sha2(F.to_json(F.struct(*key)), 256))).alias("wanted")
+    batches = claims.groupBy(F.col(BATCH).alias("node")).agg(digests)
+    disputes = connected_components(batches, claims.select(BATCH, "_first").toDF("a", "b"))
+    in_turn = disputes.repartition("component").sortWithinPartitions("component", "node")
+    return in_turn.select("component", "node", "wanted").mapInArrow(losers, f"{BATCH} bigint")

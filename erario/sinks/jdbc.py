@@ -60,6 +60,8 @@ def default_database(spark: SparkSession) -> Database:
 
 
 class JdbcTable(Table):
+    rows_per_connection = 1_000
+
     def __init__(self, spark: SparkSession, database: Database, name: str, definition: TableDefinition):
         super().__init__(spark, definition)
         self._database = database
@@ -79,18 +81,11 @@ class JdbcTable(Table):
             self._transact(self._create_sql(self._name, self.definition))
 
     def read(self) -> DataFrame:
-        """Ranges of the first integer partition column are read over parallel connections."""
+        """Equal ranges of the primary key are read over parallel connections."""
         if not self.exists():
             return self.definition.no_rows(self.spark)
-        table = _quote(self._name)
-        options = {"dbtable": table, "fetchsize": 10_000}
-        numeric = (name for name in self.definition.partition_by if self.definition.columns[name] == "int")
-        if column := next(map(_quote, numeric), None):
-            low, high = self._load(query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
-            if low is not None:
-                options |= {"partitionColumn": column, "lowerBound": low, "upperBound": high + 1}
-                options["numPartitions"] = min(self._database.connections, high + 1 - low)
-        return self._load(**options)
+        url, properties = self._database.url, self._database.credentials | {"fetchsize": "10000"}
+        return self.spark.read.jdbc(url, _quote(self._name), predicates=self._ranges(), properties=properties)
 
     def append(self, rows: DataFrame) -> None:
         self.create()
@@ -99,14 +94,14 @@ class JdbcTable(Table):
 
     def merge(self, rows: DataFrame, on: Sequence[str] = ()) -> None:
         self.create()
-        on, target = on or self.definition.key, _quote(self._name)
-        matches = " AND ".join(f"s.{name} = {target}.{name}" for name in map(_quote, on))
         with self._staged(self.definition, rows) as stage:
-            self._transact(
-                f"CREATE INDEX {_quote(stage + '_on')} ON {_quote(stage)} ({_quoted_list(on)})",
-                f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {_quote(stage)} s WHERE {matches})",
-                self._insert_sql(self.definition, stage),
-            )
+            deletion = self._delete_sql(on or self.definition.key, stage)
+            self._transact(*deletion, self._insert_sql(self.definition, stage))
+
+    def delete(self, keys: DataFrame) -> None:
+        self.create()
+        with self._staged(TableDefinition(dict(keys.dtypes)), keys.dropna()) as stage:
+            self._transact(*self._delete_sql(keys.columns, stage))
 
     def reload(self, rows: DataFrame) -> None:
         self.create()
@@ -161,8 +156,32 @@ class JdbcTable(Table):
         target = f"{_quote(self._name)} ({_quoted_list(definition.columns)})"
         return f"INSERT INTO {target} {select} {values} FROM {_quote(stage)}"
 
-    def _load(self, **options: str | int) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+    def _delete_sql(self, on: Sequence[str], stage: str) -> list[str]:
+        """Lengths are compared too, since some databases take "k " for "k".
+
+        There the insert that follows breaks the primary key and is rolled back, rather than replacing the wrong row.
+        """
+        target = _quote(self._name)
+        texts = [_quote(name) for name in on if self.definition.columns[name] == "string"]
+        matches = [f"s.{name} = {target}.{name}" for name in map(_quote, on)]
+        matches += [f"LENGTH(s.{name}) = LENGTH({target}.{name})" for name in texts]
+        return [
+            f"CREATE INDEX {_quote(stage + '_on')} ON {_quote(stage)} ({_quoted_list(on)})",
+            f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {_quote(stage)} s WHERE {' AND '.join(matches)})",
+        ]
+
+    def _ranges(self) -> list[str]:
+        """Conditions that divide the rows evenly by the first key column that is text or a whole number."""
+        usable = (name for name in self.definition.key if self.definition.columns[name] in ("string", "int", "bigint"))
+        column, table = next(map(_quote, usable), None), _quote(self._name)
+        with closing(self._connect()) as connection:
+            rows = _single_value(connection, f"SELECT COUNT(*) FROM {table}") if column else 0
+            parts = min(self._database.connections, rows // self.rows_per_connection)
+            query = f"SELECT {column} FROM {table} ORDER BY {column} OFFSET {{}} ROWS FETCH FIRST 1 ROW ONLY"
+            bounds = [_literal(_single_value(connection, query.format(rows * n // parts))) for n in range(1, parts)]
+        lower = ["1 = 1", *(f"{column} >= {bound}" for bound in bounds)]
+        upper = [*(f"{column} < {bound}" for bound in bounds), "1 = 1"]
+        return [f"{low} AND {high}" for low, high in zip(lower, upper)]
 
     def _connect(self):
         """A connection made the way Spark makes its own, so that jars given by ``--jars`` are found."""
@@ -185,6 +204,17 @@ class JdbcTable(Table):
                 raise
 
 
+def _single_value(connection, query: str) -> str | int:
+    with closing(connection.createStatement()) as command:
+        result = command.executeQuery(query)
+        result.next()
+        return result.getObject(1)
+
+
+def _literal(value: str | int) -> str:
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+
+
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

@@ -63,14 +63,12 @@ class ParquetTable(Table):
                 return self._publish(current, current.definition, current.paths + added)
 
     def merge(self, rows: DataFrame, on: Sequence[str] = ()) -> None:
-        """Only the files that hold a replaced row are rewritten; finding them reads just ``on``."""
-        current = self._compacted()
-        on, rows, touched = list(on or self.definition.key), self.definition.conform(rows), set()
-        if current.paths:
-            replaced = lookup_side(rows.select(*on).distinct())
-            touched = self._files_holding(current, replaced)
-            rows = self._scan(touched).join(replaced, on, "left_anti").unionByName(rows)
-        self._swap(current, touched, rows)
+        definition = self._current().definition
+        rows = definition.conform(rows)
+        self._replace(rows.select(*(on or definition.key)), rows)
+
+    def delete(self, keys: DataFrame) -> None:
+        self._replace(keys, self._current().definition.no_rows(self.spark))
 
     def reload(self, rows: DataFrame) -> None:
         current = self._current()
@@ -81,6 +79,15 @@ class ParquetTable(Table):
         definition = current.definition.with_columns_of(rows)
         self._publish(current, definition, self._write(definition, rows))
 
+    def _replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Only the files that hold one of the keys are rewritten; finding them reads just those columns."""
+        current, touched = self._compacted(), set()
+        if current.paths:
+            replaced = lookup_side(keys.distinct())
+            touched = self._files_holding(current, replaced)
+            rows = self._scan(touched).join(replaced, keys.columns, "left_anti").unionByName(rows)
+        self._swap(current, touched, rows)
+
     def _files_holding(self, current: _Version, keys: DataFrame) -> set[str]:
         stored = self._scan(current.paths, "_metadata.file_path")
         for column in set(keys.columns) & set(current.definition.partition_by):
@@ -117,12 +124,8 @@ class ParquetTable(Table):
     def _write(self, definition: TableDefinition, rows: DataFrame) -> list[str]:
         """Write to a new folder and return it, unless no file came of it."""
         folder = f"write_id=w{uuid.uuid4().hex}"
-        # Rebalancing splits a hot partition over many tasks and merges small ones into few files.
-        rows = definition.conform(rows).hint("rebalance", *definition.partition_by)
-        if definition.sort_by:
-            rows = rows.sortWithinPartitions(*definition.partition_by, *definition.sort_by)
-        rows.write.partitionBy(*definition.partition_by).parquet(f"{self._data}/{folder}")
-        return [folder] if self._storage.holds_data(f"data/{folder}") else []
+        definition.write(rows, f"{self._data}/{folder}")
+        return [folder] if self._storage.data_in(f"data/{folder}") else []
 
     def _current(self) -> _Version:
         # Versions are numbered without gaps, so the last is found in logarithmically many probes.

@@ -38,6 +38,10 @@ class Table(ABC):
     def merge(self, rows: DataFrame, on: Sequence[str] = ()) -> None:
         """Add rows in place of all stored rows that equal one of them in ``on`` (default: the key)."""
 
+    @abstractmethod
+    def delete(self, keys: DataFrame) -> None:
+        """Take out all rows that equal a row of ``keys`` in its columns."""
+
     @abstractmethod
     def reload(self, rows: DataFrame) -> None:
         """Replace the contents and keep the definition."""

@@ -48,6 +48,28 @@ def test_reload_then_upsert_then_insert(table, items):
     assert values(table.read()) == [("k1", "año", 2020), ("k2", None, None), ("k3", "", 2022), ("k4", None, 2022)]
 
 
+def test_a_delete_takes_out_only_the_matching_rows(table, items):
+    table.reload(items(("k1", "a", 2020), ("k2", "a", 2021), ("k3", "b", 2021)))
+    table.delete(items(("k2",), ("unknown",)).select("id"))
+    assert values(table.read(), "id") == [("k1",), ("k3",)]
+
+
+def test_a_database_that_ignores_trailing_spaces_refuses_rather_than_replaces(database, items):
+    table = database.table("padded", ITEMS)
+    table.reload(items(("k", "stored", 2020)))
+    with pytest.raises(Exception, match="duplicate key"):
+        table.merge(items(("k ", "other", 2020), ("new", "x", 2020)))
+    assert values(table.read()) == [("k", "stored", 2020)]
+
+
+def test_a_database_table_of_one_year_is_read_in_equal_parts(database, items):
+    table, rows = database.table("ranges", ITEMS), [(f"k'{n:02}", None, 2020) for n in range(40)]
+    table.reload(items(*rows))
+    table.rows_per_connection = 10
+    assert values(table.read().groupBy(F.spark_partition_id()).count(), "count") == [(10,)] * 4
+    assert values(table.read()) == rows
+
+
 def test_overwrite_replaces_the_definition(spark, table, items):
     load(items(("k1", "a", 2020)), table, "overwrite")
     load(frame(spark, [("k2", 1.5)], "id string, amount double"), table, "overwrite")
@@ -143,13 +165,13 @@ def offer_one_by_one(taken, claims):
     return refused
 
 
-@pytest.mark.parametrize("max_sequential", [0, 12, 40, batches.MAX_SEQUENTIAL_CLAIMS])
-def test_a_refused_batch_frees_its_keys(spark, max_sequential):
+@pytest.mark.parametrize("keys", [20, 90, 400])
+def test_a_refused_batch_frees_its_keys(spark, keys):
     chance = random.Random(2)
-    claims = [(batch_id, key) for batch_id in range(60) for key in chance.sample(range(90), 2)]
-    claims += [(100 + link, 100 + link + step) for link in range(6) for step in (0, 1)]
+    claims = [(batch_id, key) for batch_id in range(60) for key in chance.sample(range(keys), 2)]
+    claims += [(link, link + step) for link in [*range(1000, 1006), *range(2000, 2040)] for step in (0, 1)]
     stored = frame(spark, [(0,), (1,), (2,)], "id int")
-    refused = batches.clashing(frame(spark, claims, f"{BATCH} bigint, id int"), stored, ["id"], max_sequential)
+    refused = batches.clashing(frame(spark, claims, f"{BATCH} bigint, id int"), stored, ["id"])
     assert values(refused, BATCH) == [(batch_id,) for batch_id in sorted(offer_one_by_one({0, 1, 2}, claims))]
 
 
