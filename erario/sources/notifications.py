@@ -10,30 +10,34 @@ UPLOAD_SOURCE = "aws:s3"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Asked for text, Spark's JSON reader gives a string's contents but any other value's source. To tell the two apart,
+# every string of a payload, names included, gets a mark in front.
+_MARK = "_"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
 
 def parse_messages(notifications: DataFrame) -> DataFrame:
-    """Replace ``payload`` by its ``records`` and the ``requested_job``; both null if it is malformed."""
+    """Replace ``payload`` by its ``records`` and the ``requested_job``; both null if it is malformed.
+
+    Records stay text until one of their fields is asked for, so nothing in another field can affect them.
+    """
+    marked = F.regexp_replace("payload", _STRING, f'"{_MARK}$1')
     # Spark's JSON readers ignore whatever follows the first value. Reading the payload as the first of
-    # two array elements, the second derived from the payload itself, exposes any such trailing text.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, "array<struct<Records: variant, pipeline: variant, seal: string>>", _STRICT_JSON)
-    message = F.when(F.get("parsed", 1)["seal"] == seal.cast("string"), F.get("parsed", 0))
-    return (
-        notifications.withColumn("parsed", parsed)
-        .withColumns(
-            {
-                "records": F.try_variant_get(message["Records"], "$", "array<variant>"),
-                "requested_job": _text_at(message["pipeline"], "$"),
-            }
-        )
-        .drop("payload", "parsed")
-    )
+    # two array elements exposes any such trailing text, and no payload can imitate an unmarked name.
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":true}]'))
+    schema = f"array<struct<{_MARK}Records: string, {_MARK}pipeline: string, seal: boolean>>"
+    message = F.when(F.get("parsed", 1)["seal"], F.get("parsed", 0))
+    fields = {
+        "records": F.from_json(message[f"{_MARK}Records"], "array<string>"),
+        "requested_job": _text_at(message[f"{_MARK}pipeline"]),
+    }
+    parsed = notifications.withColumn("parsed", F.from_json(sealed, schema, _STRICT_JSON))
+    return parsed.withColumns(fields).drop("payload", "parsed")
 
 
 def uploaded_key(record: Column) -> Column:
     """The decoded object key of an upload record. A ``%`` that starts no escape stays as it is."""
-    key = F.when(_is_upload(record), _text_at(record, "$.s3.object.key"))
+    key = F.when(_is_upload(record), _text_at(record, "s3", "object", "key"))
     return F.try_url_decode(F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25"))
 
 
@@ -51,7 +55,7 @@ def route(notifications: DataFrame) -> DataFrame:
             "event_id",
             "sent_at",
             F.coalesce("position", F.lit(-1)).alias("record_idx"),
-            F.when(_is_upload(record), _text_at(record, "$.s3.bucket.name")).alias("entity"),
+            F.when(_is_upload(record), _text_at(record, "s3", "bucket", "name")).alias("entity"),
             uploaded_key(record).alias("object_key"),
         )
         .withColumn("dataset", folder_dataset(F.col("object_key")))
@@ -74,10 +78,12 @@ def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_upload(record: Column) -> Column:
-    return F.try_variant_get(record, "$.eventSource", "string") == UPLOAD_SOURCE
+    return _text_at(record, "eventSource") == UPLOAD_SOURCE
 
 
-def _text_at(value: Column, path: str) -> Column:
-    """The JSON string at a path; null for any other kind of value."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
+def _text_at(value: Column, *path: str) -> Column:
+    """The string at a path of field names within marked JSON; null for any other kind of value."""
+    for name in path:
+        value = F.from_json(value, f"{_MARK}{name} string")[_MARK + name]
+    strings = F.filter(F.array(value), lambda text: text.startswith(_MARK))
+    return F.substr(F.get(strings, 0), F.lit(len(_MARK) + 1))
