@@ -3,21 +3,32 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from erario.plans.audit import ledger_of, run_audited
+from erario.plans.audit import every_run, ledger_of, run_audited
 from erario.plans.dispatch import job_for_message
 from erario.plans.extract import archive_sheets, quarantine
-from erario.plans.loads import JOBS, RELOAD_JOBS, Job, backfill, job_named
+from erario.plans.loads import JOBS, RELOAD_JOBS, UPSERT_JOBS, Job, LatestUpsert, YearUpsert, backfill, job_named
 from erario.session import size_shuffles_for, submitted_session
 from erario.sinks.warehouse import Warehouse
-from erario.sources.folders import Roots, look_up_files, read_folders, watch_folders
-from erario.sources.tables import look_up_workbooks, read_workbooks, stream_table
+from erario.sources.catalog import catalog
+from erario.sources.folders import Roots, look_up_files
+from erario.sources.stores import open_store
+from erario.sources.tables import look_up_workbooks, read_table, stream_table
+from erario.statements import STATEMENTS
 from erario.streaming import health, ingest, spending, uploads
 from erario.streaming.runner import Schedule
 
+# The body under which the ledger records a run that found no file and was told of no body.
+ANY_BODY = "*"
+
+# A job's report names this many failed bodies; the ledger has them all.
+FAILURES_SHOWN = 20
+
 # The streams that need no file store, each with the input table that it follows.
 MONITORS = {
     "arrival-counts": ("notifications", uploads.count_arrivals),
@@ -27,6 +38,8 @@ MONITORS = {
     "spending-totals": ("expenditure_lines", spending.total_spending),
 }
 
+_STATEMENT_NAMES = [statement.name for statement in STATEMENTS]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its outcome as JSON lines and return the exit status."""
@@ -46,7 +59,20 @@ def _parser() -> argparse.ArgumentParser:
 
     audited = argparse.ArgumentParser(add_help=False)
     audited.add_argument("--ledger", help="folder or JDBC URL of the run ledger (default: the warehouse)")
-    audited.add_argument("--strict", action="store_true", help="write nothing if any file is rejected")
+    audited.add_argument("--strict", action="store_true", help="load nothing if any file is rejected")
+    audited.add_argument(
+        "--prefix",
+        action="append",
+        default=[],
+        type=_statement_and_prefix,
+        metavar="STATEMENT=PREFIX",
+        help="where a statement's files lie within each body's tree, empty for a flat folder; repeatable",
+    )
+    audited.add_argument("--registry", metavar="FOLDER", help="data folder whose entities are all expected to file")
+    audited.set_defaults(entity=None)
+
+    some_bodies = argparse.ArgumentParser(add_help=False)
+    some_bodies.add_argument("--entity", action="append", help="load only this body; repeatable")
 
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
@@ -64,6 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     choice.add_argument("--job", choices=list(JOBS))
     choice.add_argument("--message", help='an upload notification or {"pipeline": JOB}, as JSON')
     add("reload-all", _reload_all, store, audited)
+    add("upsert-all", _upsert_all, store, audited, some_bodies)
+    one_year = add("load-year", _load_year, store, audited, some_bodies)
+    one_year.add_argument("year", type=int)
+    one_year.add_argument("--statement", action="append", choices=_STATEMENT_NAMES, help="default: all; repeatable")
     add("backfill", _backfill, store)
     add("validate", _validate, store)
     add("archive", _archive, store)
@@ -90,6 +120,17 @@ def _reload_all(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _run_jobs(RELOAD_JOBS, warehouse, options)
 
 
+def _upsert_all(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """run the three upserts of the latest year under the ledger"""
+    return _run_jobs(UPSERT_JOBS, warehouse, options)
+
+
+def _load_year(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """load or correct one year under the ledger, and leave all others alone"""
+    statements = [s for s in STATEMENTS if s.name in (options.statement or _STATEMENT_NAMES)]
+    return _run_jobs([YearUpsert(statement, year=options.year) for statement in statements], warehouse, options)
+
+
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """load the years that are on file but not in the tables"""
     for statement, counts in backfill(_store(warehouse.spark, options), warehouse).totals.items():
@@ -118,7 +159,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     elif options.tables:
         query = ingest.ingest_files(stream_table(spark, options.tables, "workbooks"), warehouse, schedule)
     else:
-        query = ingest.ingest_files(watch_folders(spark, _roots(options)), warehouse, schedule)
+        query = ingest.ingest_folders(_roots(options), warehouse, schedule)
     query.awaitTermination()
 
 
@@ -130,22 +171,60 @@ def _monitor(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _run_jobs(jobs: Sequence[Job], warehouse: Warehouse, options: argparse.Namespace) -> int:
-    spark = warehouse.spark
-    ledger = ledger_of(Warehouse(spark, options.ledger or options.warehouse))
-    outcomes, _ = run_audited(jobs, _store(spark, options), warehouse, ledger, options.strict)
+    """Report on each job. The exit status is 1 if the ledger records a failure for any body."""
+    jobs = [replace(job, prefix=dict(options.prefix).get(job.statement.name)) for job in jobs]
+    store = _store(warehouse.spark, options)
+    if options.entity:
+        store = store.where(F.substring_index("doc_id", "/", 1).isin(options.entity))
+    ledger = ledger_of(Warehouse(warehouse.spark, options.ledger or warehouse.location))
+    outcomes, entries = run_audited(jobs, store, warehouse, ledger, options.strict, _expected(jobs, store, options))
+
+    failures = entries.where(F.col("status") == "fail")
+    failed = dict(failures.groupBy("job_name").count().collect())
     for outcome in outcomes:
-        counts = outcome.extraction.totals[outcome.job.statement]
-        error = {"error": str(outcome.error)} if outcome.error else {}
-        _report(job=outcome.job.name, ok=not error, **counts._asdict(), **error)
-    return int(any(outcome.error for outcome in outcomes))
+        name, facts = outcome.job.name, outcome.extraction.totals[outcome.job.statement]._asdict()
+        if name in failed:
+            shown = failures.where(F.col("job_name") == name).orderBy("entity").select("entity", "reason")
+            facts |= {"bodies_failed": failed[name], "failures": dict(shown.take(FAILURES_SHOWN))}
+        if outcome.error:
+            facts["error"] = str(outcome.error)
+        _report(job=name, ok=name not in failed, **facts)
+    return int(bool(failed))
+
+
+def _expected(jobs: Sequence[Job], store: DataFrame, options: argparse.Namespace) -> DataFrame:
+    """The runs that are due even without a file.
+
+    They are those of the named bodies, or else of the registered ones; a body that files any statement also owes
+    the latest year of the others. A job that would have no run at all gets one, so that its failure is on record.
+    """
+
+    def listed(names: list[str]) -> DataFrame:
+        return store.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("entity"))
+
+    if named := options.entity or [name for name, _ in options.body or []]:
+        return every_run(listed(named), jobs)
+    files = catalog(store, {job.statement: job.folder for job in jobs})
+    bodies = files.select("entity").where(F.lit(all(isinstance(job, LatestUpsert) for job in jobs)))
+    if options.registry:
+        bodies = bodies.union(read_table(store.sparkSession, options.registry, "entities").select("entity"))
+    idle = [job for job in jobs if job.statement.own(files).isEmpty()] if bodies.isEmpty() else []
+    return every_run(listed([ANY_BODY]), idle) if idle else every_run(bodies, jobs)
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = read_workbooks(spark, options.tables) if options.tables else read_folders(spark, _roots(options))
+    store = open_store(spark, "table" if options.tables else "folders", options.tables or _roots(options))
     size_shuffles_for(store)
     return store
 
 
+def _statement_and_prefix(text: str) -> tuple[str, str]:
+    name, separator, prefix = text.partition("=")
+    if not separator or name not in _STATEMENT_NAMES:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(_STATEMENT_NAMES)}, then = and the prefix")
+    return name, prefix
+
+
 def _roots(options: argparse.Namespace) -> Roots:
     return options.folder or dict(options.body)
 

@@ -69,7 +69,7 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which lasts as long as the application.
 
     Unlike a checkpoint, the table is compressed, can be read by column and tells the optimizer its true size.
@@ -78,7 +78,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     table = f"{FileSystem(spark, shared_folder(spark)).temporary_folder(purpose)}/rows"
     with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.parquet(table, compression="zstd")
+        rows.write.partitionBy(*partition_by).parquet(table, compression="zstd")
     return spark.read.schema(rows.schema).parquet(table)
 
 
@@ -123,15 +123,6 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)
 
 
-def use_all_local_cores(rows: DataFrame, key: str) -> DataFrame:
-    """On one machine, fix a coming shuffle by ``key`` at one task per core.
-
-    Adaptive execution merges tasks by bytes, and would give a few megabytes of costly rows to one core.
-    """
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism, key) if is_single_process(spark) else rows
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all and raise the first failure."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

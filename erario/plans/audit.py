@@ -1,8 +1,8 @@
 """Running load jobs under the run ledger: a start entry before, a closing entry after, for each body."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -13,46 +13,60 @@ from erario.definition import TableDefinition
 from erario.execution import materialize, run_together
 from erario.functions.cases import first_case
 from erario.operators.ordering import aggregate_preceding, running_sum
-from erario.plans.extract import Counts, Extraction, count_files
-from erario.plans.loads import JOBS, RELOAD_JOBS, Job, LoadRefused
+from erario.plans.extract import Counts, Extraction, count_files, read_sheets, store_sheets
+from erario.plans.loads import JOBS, RELOAD_JOBS, UPSERT_JOBS, Job, LoadRefused, choose_together, warehouse_in_force
+from erario.plans.run_log import Step, log_line, logged_steps
+from erario.sinks.folder import ParquetFolder
+from erario.sinks.locations import is_database
 from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources.catalog import catalog
-from erario.sources.tables import read_table, read_workbooks
+from erario.sources.tables import columns_of, read_table, read_workbooks
 from erario.statements import STATEMENTS
 
+# A closing entry adds the counts of its files, their latest year, why it failed, and the body's rows in the table.
 LEDGER = TableDefinition(
-    {
-        "entry_id": "bigint",
-        "entity": "string",
-        "job_name": "string",
-        "run_id": "bigint",
-        "logged_at": "timestamp",
-        "status": "string",
-        "config": "string",
-        "logs": "string",
-        **dict.fromkeys(Counts._fields, "bigint"),
-    },
+    columns_of("ledger_entries")
+    | dict.fromkeys(Counts._fields, "bigint")
+    | {"fiscal_year": "int", "reason": "string", "rows_stored": "bigint"},
     key=("entry_id",),
 )
 
-# The step numbers of log lines.
-START_STEP, COUNTS_STEP, SUCCESS_STEP, FAILURE_STEP = 100, 320, 499, 500
+Ledger = Table | ParquetFolder
 
 _BODY_JOB = ["entity", "job_name"]
 
-
-@dataclass(frozen=True)
+# The message of each step of a run, and the columns that fill it in.
+_MESSAGES = {
+    Step.STARTED: ["Run started"],
+    Step.REGISTERED: ["Registered as run %d", "run_id"],
+    Step.SEARCHING: ["Looking for workbooks"],
+    Step.FOUND: ["Picked %d files, up to %d", "files", "fiscal_year"],
+    Step.READING: ["Reading"],
+    Step.READ: ["Read %d rows", "rows_in"],
+    Step.TRANSFORMING: ["Transforming"],
+    Step.TRANSFORMED: ["Made %d lines; %d files rejected", "rows_out", "files_rejected"],
+    Step.OPENING: ["Opening the table"],
+    Step.LOADING: ["Loading"],
+    Step.SUCCEEDED: ["Run succeeded"],
+}
+
+
+@dataclass
 class Outcome:
-    """How a job ended. ``extraction`` is missing only after an unexpected error."""
+    """How far a job came and when. ``extraction`` is missing if it broke off before its sheets were classified."""
 
     job: Job
-    extraction: Extraction | None
-    error: Exception | None
+    reached: dict[Step, datetime] = field(default_factory=dict)
+    extraction: Extraction | None = None
+    error: Exception | None = None
 
 
-def ledger_of(warehouse: Warehouse) -> Table:
-    return warehouse.table("ledger_entries", LEDGER)
+def ledger_of(warehouse: Warehouse) -> Ledger:
+    """In a folder the ledger is a plain table that only gains files, so that a stream can follow it."""
+    if is_database(warehouse.location):
+        return warehouse.table("ledger_entries", LEDGER)
+    return ParquetFolder(warehouse.spark, f"{warehouse.location}/ledger_entries.parquet", LEDGER)
 
 
 def following_run_ids(entries: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -64,95 +78,171 @@ def following_run_ids(entries: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def every_run(bodies: DataFrame, jobs: Iterable[Job]) -> DataFrame:
+    """Each ``entity`` with the ``job_name`` of each job."""
+    return bodies.select("entity", F.explode(F.lit([job.name for job in jobs])).alias("job_name"))
+
+
 def run_audited(
-    jobs: Sequence[Job], store: DataFrame, warehouse: Warehouse, ledger: Table, strict: bool = False
+    jobs: Sequence[Job],
+    store: DataFrame,
+    warehouse: Warehouse,
+    ledger: Ledger,
+    strict: bool = False,
+    expected: DataFrame | None = None,
 ) -> tuple[list[Outcome], DataFrame]:
-    """Run jobs on different statements side by side; return their outcomes and the new ledger entries.
+    """Run jobs on different statements over one reading of the store; return their outcomes and new entries.
 
-    Each body with files is a run of its own, which fails if they give no line. A job that refuses its
-    input fails all its runs. Any other error does so too, and is raised once the ledger is written.
-    Runs that an earlier process left open stay as they are.
+    Each body with files is a run of its own, which fails if they give no line. Each row of ``expected`` is
+    one too, and fails if it has no file. A job that refuses its input fails all its runs. Any other error does so
+    too, and is raised once the ledger is written. Runs that an earlier process left open stay as they are.
     """
     if len({job.statement.name for job in jobs}) < len(jobs):
         raise ValueError("Jobs that run together must load different statements")
-    spark = warehouse.spark
-    config = json.dumps({"strict": strict, "application": spark.sparkContext.applicationId})
+    outcomes = [Outcome(job) for job in jobs]
+    _reach(Step.STARTED, *outcomes)
+    settings = {"strict": strict, "application": warehouse.spark.sparkContext.applicationId}
+    config = first_case((F.col("job_name") == job.name, json.dumps(settings | job.settings)) for job in jobs)
     last_id = ledger.read().agg(F.max("entry_id")).first()[0] or 0
-    runs = _plan_runs(jobs, store, ledger)
+    files = catalog(store, {job.statement: job.folder for job in jobs})
+    runs = _plan_runs(jobs, files, expected, ledger)
 
     def append(entries: DataFrame, turn: int) -> None:
         # Each statement numbers its entries in a lane of its own, so separate processes cannot collide.
         lanes = len(STATEMENTS)
         entry_id = (last_id // lanes + 2 * F.col("place") + turn) * lanes + F.col("lane")
-        stamp = {"entry_id": entry_id, "logged_at": F.current_timestamp(), "config": F.lit(config)}
+        stamp = {"entry_id": entry_id, "logged_at": F.current_timestamp(), "config": config}
         ledger.append(entries.withColumns(stamp).drop("place", "lane"))
 
-    opening_line = _log_line("INFO", START_STEP, F.lit("Run started"))
     append(runs.withColumn("status", F.lit("start")), turn=1)
-    outcomes = run_together(spark, *(partial(_attempt, job, store, warehouse, strict) for job in jobs))
-    closing = (_closing_entries(runs, outcome, opening_line) for outcome in outcomes)
-    append(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), closing), turn=2)
+    _reach(Step.REGISTERED, *outcomes)
+    _attempt_all(outcomes, files, warehouse, strict)
+    append(reduce(DataFrame.unionByName, (_closing_entries(runs, outcome, warehouse) for outcome in outcomes)), turn=2)
 
     for outcome in outcomes:
-        if outcome.extraction is None:
+        if _broke_off(outcome):
             raise outcome.error
     own_jobs = F.col("job_name").isin([job.name for job in jobs])
     return outcomes, ledger.read().where(own_jobs & (F.col("entry_id") > last_id))
 
 
-def _plan_runs(jobs: Sequence[Job], store: DataFrame, ledger: Table) -> DataFrame:
-    """One row per job and body with files, with its ``run_id`` and its ``place`` among the job's runs."""
+def _plan_runs(jobs: Sequence[Job], files: DataFrame, expected: DataFrame | None, ledger: Ledger) -> DataFrame:
+    """One row per job and body, with its ``run_id`` and its ``place`` among the job's runs."""
     job_name = first_case((F.col("dataset") == job.statement.name, job.name) for job in jobs)
-    wanted = catalog(store).select("entity", job_name.alias("job_name")).dropna()
-    runs = following_run_ids(ledger.read(), wanted).where("is_wanted")
+    wanted = files.select("entity", job_name.alias("job_name"))
+    if expected is not None:
+        wanted = wanted.unionByName(expected)
+    runs = following_run_ids(ledger.read(), wanted.dropna()).where("is_wanted")
     placed = aggregate_preceding(runs, ["job_name"], ["entity"], place=running_sum(F.lit(1)))
     lane = first_case((F.col("job_name") == job.name, STATEMENTS.index(job.statement)) for job in jobs)
     return materialize(placed.select(*_BODY_JOB, F.col("next_run_id").alias("run_id"), "place", lane.alias("lane")))
 
 
-def _attempt(job: Job, store: DataFrame, warehouse: Warehouse, strict: bool) -> Outcome:
+def _reach(step: Step, *outcomes: Outcome, error: Exception | None = None) -> None:
+    now = datetime.now(UTC)
+    for outcome in outcomes:
+        outcome.reached[step], outcome.error = now, error
+
+
+def _broke_off(outcome: Outcome) -> bool:
+    return outcome.error is not None and not isinstance(outcome.error, LoadRefused)
+
+
+def _attempt_all(outcomes: list[Outcome], files: DataFrame, warehouse: Warehouse, strict: bool) -> None:
+    try:
+        _reach(Step.SEARCHING, *outcomes)
+        chosen = choose_together([outcome.job for outcome in outcomes], files)
+        _reach(Step.FOUND, *outcomes)
+        _reach(Step.READING, *outcomes)
+        sheets = store_sheets(read_sheets(files, chosen))
+        _reach(Step.READ, *outcomes)
+    except Exception as error:
+        _reach(Step.FAILED, *outcomes, error=error)
+    else:
+        run_together(warehouse.spark, *(partial(_attempt, outcome, sheets, warehouse, strict) for outcome in outcomes))
+
+
+def _attempt(outcome: Outcome, sheets: DataFrame, warehouse: Warehouse, strict: bool) -> None:
+    job = outcome.job
     try:
-        return Outcome(job, job.run(store, warehouse, strict), None)
-    except LoadRefused as refusal:
-        return Outcome(job, refusal.extraction, refusal)
+        _reach(Step.TRANSFORMING, outcome)
+        outcome.extraction = job.transform(sheets)
+        job.admit(outcome.extraction, warehouse, strict)
+        _reach(Step.TRANSFORMED, outcome)
+        _reach(Step.OPENING, outcome)
+        warehouse.lines(job.statement).create()
+        _reach(Step.LOADING, outcome)
+        job.write(outcome.extraction, warehouse)
+        _reach(Step.SUCCEEDED, outcome)
     except Exception as error:
-        return Outcome(job, None, error)
+        _reach(Step.FAILED, outcome, error=error)
 
 
-def _closing_entries(runs: DataFrame, outcome: Outcome, opening_line: Column) -> DataFrame:
-    entries, lines = runs.where(F.col("job_name") == outcome.job.name), [opening_line]
+def _closing_entries(runs: DataFrame, outcome: Outcome, warehouse: Warehouse) -> DataFrame:
+    entries = runs.where(F.col("job_name") == outcome.job.name)
     if outcome.extraction:
-        report = F.struct("rows_in", "rows_out", "reason")
-        counts = [value.alias(name) for name, value in count_files(report).items()]
-        reasons = F.array_join(F.sort_array(F.collect_set("reason")), ", ").alias("reasons")
-        entries = entries.join(outcome.extraction.files().groupBy("entity").agg(*counts, reasons), "entity")
-        summary = "%d files, %d rejected, %d rows read, %d lines; reasons: [%s]"
-        lines.append(_log_line("INFO", COUNTS_STEP, F.format_string(summary, *Counts._fields, "reasons")))
-    succeeded = F.lit(False) if outcome.error else F.col("rows_out") > 0
-    problem = f"{type(outcome.error).__name__}: {outcome.error}" if outcome.error else "No file gives a line"
-    success_line = _log_line("INFO", SUCCESS_STEP, F.lit("Run succeeded"))
-    lines.append(F.when(succeeded, success_line).otherwise(_log_line("ERROR", FAILURE_STEP, F.lit(problem))))
-    closed = {"status": F.when(succeeded, "success").otherwise("fail"), "logs": F.concat_ws("\n", *lines)}
-    return entries.withColumns(closed).drop("reasons")
-
-
-def _log_line(level: str, step: int, message: Column) -> Column:
-    """A line in the ledger's log format, stamped now."""
-    now = datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S,%f")[:-3]
-    return F.format_string(f"{now} - %s - {level} - {step} | %s", "job_name", message)
+        counts = count_files(F.struct("rows_in", "rows_out", "reason"))
+        reasons = F.when(counts["rows_out"] == 0, F.array_join(F.sort_array(F.collect_set("reason")), ", "))
+        facts = counts | {"fiscal_year": F.max("fiscal_year"), "reason": reasons}
+        bodies = outcome.extraction.files().groupBy("entity").agg(*(fact.alias(name) for name, fact in facts.items()))
+        entries = entries.join(bodies, "entity", "left").fillna(0, list(counts))
+        entries = entries.withColumn("reason", F.when(F.col("files") == 0, "no_file").otherwise(F.col("reason")))
+    # After an unexpected error the table itself may be out of reach, and must not keep the ledger from being written.
+    if not _broke_off(outcome):
+        stored = warehouse.lines(outcome.job.statement).read().groupBy("entity").agg(F.count("*").alias("rows_stored"))
+        entries = entries.join(stored, "entity", "left").fillna(0, ["rows_stored"])
+    entries = entries.unionByName(LEDGER.no_rows(warehouse.spark), allowMissingColumns=True)
+    if outcome.error:
+        entries = entries.fillna({"reason": "error" if _broke_off(outcome) else "refused"})
+    status = F.when(F.col("reason").isNull(), "success").otherwise("fail")
+    return entries.withColumns({"status": status, "logs": _log_text(outcome)})
+
+
+def _log_text(outcome: Outcome) -> Column:
+    """A body's log: the job's steps as far as the body took part, at the times when the job reached them."""
+    fails_at = {Step.FOUND: F.col("files") == 0, Step.READ: F.col("rows_in") == 0}
+    fails_at[Step.TRANSFORMED] = F.col("rows_out") == 0
+    first_missed = first_case((fails, step.value) for step, fails in fails_at.items()).otherwise(Step.FAILED.value)
+    lines = [
+        F.when(first_missed > step.value, log_line(outcome.reached[step], step, F.format_string(*message)))
+        for step, message in _MESSAGES.items()
+        if step in outcome.reached
+    ]
+    ended = max(outcome.reached.values())
+    problem = F.lit(f"{type(outcome.error).__name__}: {outcome.error}") if outcome.error else F.col("reason")
+    failures = [(fails, outcome.reached.get(step, ended)) for step, fails in fails_at.items()]
+    failures.append((F.col("reason").isNotNull(), ended))
+    return F.concat_ws("\n", *lines, first_case((fails, log_line(at, Step.FAILED, problem)) for fails, at in failures))
+
+
+def _copy_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
+    ledger = ledger_of(warehouse)
+    ledger.append(read_table(warehouse.spark, data_dir, "ledger_entries"))
+    return ledger
 
 
 def audited_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three full reloads under a copy of the ledger, and return the entries that they add."""
     warehouse = Warehouse.scratch(spark)
-    ledger = ledger_of(warehouse)
-    ledger.reload(read_table(spark, data_dir, "ledger_entries"))
-    _, entries = run_audited(RELOAD_JOBS, read_workbooks(spark, data_dir), warehouse, ledger)
+    _, entries = run_audited(RELOAD_JOBS, read_workbooks(spark, data_dir), warehouse, _copy_ledger(warehouse, data_dir))
     return entries.select(*_BODY_JOB, "run_id", "status", *Counts._fields)
 
 
+def audited_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three upserts for every registered or filing body, on copies of the tables and the ledger.
+
+    Returns the entries that they add, with the steps of each log. A body without a file is recorded as failed.
+    """
+    warehouse, store = warehouse_in_force(spark, data_dir), read_workbooks(spark, data_dir)
+    bodies = read_table(spark, data_dir, "entities").select("entity").union(catalog(store).select("entity"))
+    ledger = _copy_ledger(warehouse, data_dir)
+    _, entries = run_audited(UPSERT_JOBS, store, warehouse, ledger, expected=every_run(bodies, UPSERT_JOBS))
+    steps = F.array_join(logged_steps(F.col("logs"))["step"].cast("array<string>"), ",").alias("log_steps")
+    facts = ["fiscal_year", "reason", "rows_in", "rows_out", "rows_stored"]
+    return entries.select(*_BODY_JOB, "run_id", "status", *facts, steps)
+
+
 def next_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next run id of every body's jobs, including jobs that never ran."""
-    job_name = F.explode(F.lit(list(JOBS))).alias("job_name")
-    wanted = read_table(spark, data_dir, "entities").select("entity", job_name)
+    wanted = every_run(read_table(spark, data_dir, "entities"), JOBS.values())
     return following_run_ids(read_table(spark, data_dir, "ledger_entries"), wanted).drop("is_wanted")

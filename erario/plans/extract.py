@@ -9,9 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario import execution
 from erario.definition import TableDefinition
-from erario.execution import materialize, materialize_and_measure, run_together, use_all_local_cores
+from erario.execution import materialize, materialize_and_measure, run_together
 from erario.operators import grid
+from erario.operators.membership import probably_among
 from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, workbooks
@@ -29,6 +31,7 @@ FILE_REPORTS = TableDefinition(
     sort_by=("doc_id",),
 )
 QUARANTINE = TableDefinition(_FILE | {"reason": "string", "picked": "boolean"}, key=("doc_id",))
+UNREADABLE_FILES = TableDefinition(_FILE | {"reason": "string"}, key=("doc_id",))
 SHEET_ROWS = TableDefinition(
     columns_of("sheet_rows"), key=("doc_id", "row_idx"), partition_by=("dataset",), sort_by=("doc_id", "row_idx")
 )
@@ -76,21 +79,38 @@ def file_reports(warehouse: Warehouse, statement: Statement) -> Table:
     return warehouse.table(f"{statement.name}_files", FILE_REPORTS)
 
 
-def chosen_files(store: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The catalogued files whose ``doc_id`` has been chosen."""
-    return catalog.catalog(store).join(chosen.select("doc_id"), "doc_id", "left_semi")
+def read_sheets(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """The sheet rows of catalogued files, or only of those whose ``doc_id`` is ``chosen``.
 
+    The bytes of a workbook never enter a shuffle. A table of them is thinned out where it is read, and the few
+    files that pass by chance are dropped once decoded, in the shuffle by sheet that classifying needs anyway.
+    """
+    if chosen is None:
+        return workbooks.decode(files, "modified_at")
+    ids = chosen.select("doc_id")
+    if workbooks.holds_content(files):
+        return read_sheets(probably_among(files, ids, "doc_id")).join(ids, "doc_id", "left_semi")
+    return read_sheets(files.join(ids, "doc_id", "left_semi"))
 
-def extract(files: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> Extraction:
-    """Decode catalogued files and classify their rows. Only what the loads need is kept, in shared storage."""
-    results = run_together(files.sparkSession, *(partial(_extract_one, files, s) for s in statements))
-    rows, totals = zip(*results)
+
+def store_sheets(sheets: DataFrame) -> DataFrame:
+    """Decode now and file the rows by statement, so that each statement reads only its own and no workbook twice."""
+    return execution.store(sheets, "sheets", "dataset")
+
+
+def classify_sheets(sheets: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> Extraction:
+    """Classify the rows of :func:`read_sheets`. Only what the loads need is kept, in shared storage."""
+    rows, totals = zip(*run_together(sheets.sparkSession, *(partial(_classify_one, sheets, s) for s in statements)))
     return Extraction(dict(zip(statements, rows)), dict(zip(statements, totals)))
 
 
-def _extract_one(files: DataFrame, statement: Statement) -> tuple[DataFrame, Counts]:
+def extract(files: DataFrame, chosen: DataFrame | None = None) -> Extraction:
+    """Read and classify the files of all three statements in one pass over the store."""
+    return classify_sheets(store_sheets(read_sheets(files, chosen)))
+
+
+def _classify_one(sheets: DataFrame, statement: Statement) -> tuple[DataFrame, Counts]:
     """The rows that give lines, and the first row of every file, which carries the file's ``report``."""
-    decoded = workbooks.decode(statement.own(files), "modified_at")
     kept, first = F.col("dropped").isNull(), F.col("row_idx") == 0
     report = F.struct(
         F.col("height").cast("bigint").alias("rows_in"),
@@ -98,7 +118,7 @@ def _extract_one(files: DataFrame, statement: Statement) -> tuple[DataFrame, Cou
         F.coalesce("read_error", "rejected", F.when(F.col("rows_out") == 0, "no_lines")).alias("reason"),
     )
     rows, counts = materialize_and_measure(
-        statement.classify(use_all_local_cores(decoded, "doc_id"))
+        statement.classify(sheets)
         .withColumn("rows_out", F.count_if(kept).over(grid.sheet()) * statement.lines_per_row)
         .where(kept | first)
         .select(*_FILE, "modified_at", *_NEEDED_FOR_LINES, F.when(first, report).alias("report")),
@@ -123,12 +143,21 @@ def quarantine(store: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def archive_sheets(store: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Decode the new and changed statement files into ``sheet_rows``, which the sheet checks read."""
-    table = warehouse.table("sheet_rows", SHEET_ROWS)
-    files = catalog.catalog(store).withColumnRenamed("modified_at", "received_at")
-    fresh = files.join(table.read().where(F.col("row_idx") == 0), ["doc_id", "received_at"], "left_anti")
-    readable = workbooks.decode(fresh, "received_at").where(F.col("read_error").isNull())
-    table.merge(materialize(readable.select(*SHEET_ROWS.columns)), ["doc_id"])
+    """Decode the new and changed statement files into ``sheet_rows``, which the sheet checks read.
+
+    A file that cannot be read loses the rows it had, and stays in ``unreadable_files`` until it can.
+    """
+    table, set_aside = warehouse.table("sheet_rows", SHEET_ROWS), warehouse.table("unreadable_files", UNREADABLE_FILES)
+    files = catalog.catalog(store)
+    archived = table.read().where(F.col("row_idx") == 0).select("doc_id", F.col("received_at").alias("modified_at"))
+    fresh = files.select(*archived.columns).join(archived, archived.columns, "left_anti")
+    sheets = store_sheets(read_sheets(files, fresh)).withColumnRenamed("modified_at", "received_at")
+    readable, unreadable = sheets.where(F.col("read_error").isNull()), workbooks.unreadable(sheets)
+    # The new rows go in last: until then the files still count as fresh, so a run that stops can be repeated.
+    set_aside.merge(unreadable)
+    set_aside.delete(readable.where(F.col("row_idx") == 0).select("doc_id"))
+    table.delete(unreadable.select("doc_id"))
+    table.merge(readable.select(*SHEET_ROWS.columns), ["doc_id"])
     return table.read()
 
 
@@ -145,6 +174,6 @@ def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read and lines produced for each picked workbook, and the total of its statement."""
-    extraction = extract(chosen_files(read_workbooks(spark, data_dir), catalog.file_resolve(spark, data_dir)))
+    extraction = extract(catalog.catalog(read_workbooks(spark, data_dir)), catalog.file_resolve(spark, data_dir))
     total = by_dataset(lambda statement: extraction.totals[statement].rows_out)
     return extraction.files().drop("reason").withColumn("dataset_rows_out", total.cast("bigint"))

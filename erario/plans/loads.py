@@ -1,78 +1,103 @@
-"""The load jobs: reload every year, upsert the latest year, or fill in the years that are missing."""
+"""The load jobs: reload every year, upsert the latest or a chosen year, or fill in the years that are missing."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, run_together
+from erario.execution import materialize, run_together
 from erario.functions.money import finite
 from erario.operators.loads import PERIOD, in_force
-from erario.plans.extract import Extraction, chosen_files, extract
+from erario.plans.extract import Extraction, classify_sheets, extract, file_reports, read_sheets, store_sheets
 from erario.plans.maintenance import adopt_lines
 from erario.sinks.loader import require_valid_keys
 from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog
 from erario.sources.catalog import FILING
+from erario.sources.stores import open_store
 from erario.sources.tables import read_table, read_workbooks
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS, Statement
 
+_LOG = logging.getLogger(__name__)
 
-class LoadRefused(RuntimeError):
-    """A job stopped before writing because of its input; ``extraction`` tells about each file."""
 
-    def __init__(self, message: str, extraction: Extraction):
-        super().__init__(message)
-        self.extraction = extraction
+class LoadRefused(RuntimeError):
+    """A job stopped because of its input, before it wrote any line."""
 
 
 @dataclass(frozen=True)
 class Job(ABC):
-    """A load of one statement, in two phases of which the first writes nothing."""
+    """A load of one statement. Its files lie below ``prefix``, by default the statement's usual folder."""
 
     statement: Statement
+    prefix: str | None = None
     suffix: ClassVar[str]
 
     @property
     def name(self) -> str:
         return self.statement.job_prefix + self.suffix
 
+    @property
+    def folder(self) -> str:
+        """The prefix with its closing slash. The empty prefix stands for a body's own, flat folder."""
+        if self.prefix is None:
+            return self.statement.folder
+        return f"{self.prefix.rstrip('/')}/" if self.prefix.strip("/") else ""
+
+    @property
+    def settings(self) -> dict[str, object]:
+        return {"prefix": self.folder}
+
     def run(self, store: DataFrame, warehouse: Warehouse, strict: bool = False) -> Extraction:
-        extraction = self.prepare(store, strict)
+        extraction = self.prepare(store)
+        self.admit(extraction, warehouse, strict)
         self.write(extraction, warehouse)
         return extraction
 
-    def prepare(self, store: DataFrame, strict: bool = False) -> Extraction:
-        """Read and check the job's files. A rejected one is skipped, or refuses the load if ``strict``."""
-        statement = self.statement
-        resolved = catalog.resolve(statement.own(catalog.catalog(store)))
-        extraction = extract(chosen_files(store, self._choose(resolved)), [statement])
-        counts = extraction.totals[statement]
+    def prepare(self, store: DataFrame) -> Extraction:
+        """Choose, read and transform the job's files. Nothing is written."""
+        files = catalog.catalog(store, {self.statement: self.folder})
+        return self.transform(read_sheets(files, self.choose(files)))
+
+    def choose(self, files: DataFrame) -> DataFrame:
+        """Of catalogued files, the ones to load."""
+        return self._choose(catalog.resolve(self.statement.own(files)))
+
+    def transform(self, sheets: DataFrame) -> Extraction:
+        return classify_sheets(sheets, [self.statement])
+
+    def admit(self, extraction: Extraction, warehouse: Warehouse, strict: bool = False) -> None:
+        """Raise unless the lines may be stored. A rejected file is skipped, or refuses the load if ``strict``.
+
+        A refused load leaves the statement's table alone, but stores why each of its files was rejected.
+        """
+        if objection := self._objection(extraction, strict):
+            file_reports(warehouse, self.statement).merge(extraction.rejects())
+            raise LoadRefused(objection)
+
+    def write(self, extraction: Extraction, warehouse: Warehouse) -> None:
+        """Store the lines, and only then the report that says so for each file."""
+        self._store(extraction.lines(self.statement), warehouse.lines(self.statement))
+        extraction.record(warehouse)
+
+    def _objection(self, extraction: Extraction, strict: bool) -> str | None:
+        counts = extraction.totals[self.statement]
         if not counts.files:
-            raise LoadRefused(f"No {statement.name} workbook was found under {statement.folder}", extraction)
+            return f"No {self.statement.name} workbook was found for {self.settings}"
         if strict and counts.files_rejected:
             example = extraction.rejects().first()
-            message = f"{counts.files_rejected} files were rejected, such as {example.doc_id} ({example.reason})"
-            raise LoadRefused(message, extraction)
-        self._check(extraction)
-        return extraction
-
-    def write(self, extraction: Extraction, warehouse: Warehouse) -> None:
-        """Store the lines, and the report on each file."""
-        store_lines = partial(self._store, extraction.lines(self.statement), warehouse.lines(self.statement))
-        run_together(warehouse.spark, store_lines, partial(extraction.record, warehouse))
+            return f"{counts.files_rejected} files were rejected, such as {example.doc_id} ({example.reason})"
+        return None
 
     @abstractmethod
     def _choose(self, resolved: DataFrame) -> DataFrame: ...
 
-    @abstractmethod
-    def _check(self, extraction: Extraction) -> None: ...
-
     @abstractmethod
     def _store(self, lines: DataFrame, table: Table) -> None: ...
 
@@ -85,30 +110,46 @@ class FullReload(Job):
     def _choose(self, resolved: DataFrame) -> DataFrame:
         return resolved
 
-    def _check(self, extraction: Extraction) -> None:
-        if not extraction.totals[self.statement].rows_out:
-            raise LoadRefused(f"None of the {self.statement.name} workbooks gives a line", extraction)
+    def _objection(self, extraction: Extraction, strict: bool) -> str | None:
+        empty = f"None of the {self.statement.name} workbooks gives a line"
+        return super()._objection(extraction, strict) or (None if extraction.totals[self.statement].rows_out else empty)
 
     def _store(self, lines: DataFrame, table: Table) -> None:
         table.reload(lines)
 
 
-class LatestUpsert(Job):
-    """Replaces each body's latest year by the lines of its file, so that withdrawn lines go too.
+class Upsert(Job):
+    """Replaces one year of each body by the lines of its file, so that withdrawn lines go too.
 
-    A body whose latest file is rejected keeps its rows and is listed by the result's ``rejects()``.
+    A body whose file is rejected keeps its rows and is listed by the result's ``rejects()``.
     """
 
     suffix = "single"
 
+    def _store(self, lines: DataFrame, table: Table) -> None:
+        require_valid_keys(lines, self.statement.table.key)
+        table.merge(lines, PERIOD)
+
+
+class LatestUpsert(Upsert):
+    """Loads each body's latest year."""
+
     def _choose(self, resolved: DataFrame) -> DataFrame:
         return catalog.latest_years(resolved)
 
-    def _check(self, extraction: Extraction) -> None:
-        require_valid_keys(extraction.lines(self.statement), self.statement.table.key)
 
-    def _store(self, lines: DataFrame, table: Table) -> None:
-        table.merge(lines, PERIOD)
+@dataclass(frozen=True)
+class YearUpsert(Upsert):
+    """Loads or corrects one given ``year``, even if later ones exist."""
+
+    year: int = field(kw_only=True)
+
+    @property
+    def settings(self) -> dict[str, object]:
+        return super().settings | {"year": self.year}
+
+    def _choose(self, resolved: DataFrame) -> DataFrame:
+        return resolved.where(F.col("fiscal_year") == self.year)
 
 
 UPSERT_JOBS = tuple(map(LatestUpsert, STATEMENTS))
@@ -124,13 +165,46 @@ def job_named(name: str | None) -> Job:
 
 def backfill(store: DataFrame, warehouse: Warehouse) -> Extraction:
     """Add the years that are on file but not in the tables, and leave loaded years alone."""
-    missing = catalog.resolve(catalog.catalog(store)).join(stored_filings(warehouse), FILING, "left_anti")
-    extraction = extract(chosen_files(store, lookup_side(missing.select("doc_id"))))
-    appends = [partial(warehouse.lines(s).append, extraction.lines(s)) for s in STATEMENTS]
-    run_together(warehouse.spark, *appends, partial(extraction.record, warehouse))
+    files = catalog.catalog(store)
+    missing = catalog.resolve(files).join(stored_filings(warehouse), FILING, "left_anti")
+    extraction = extract(files, materialize(missing.select("doc_id")))
+    run_together(warehouse.spark, *(partial(warehouse.lines(s).append, extraction.lines(s)) for s in STATEMENTS))
+    extraction.record(warehouse)
     return extraction
 
 
+def load_year(
+    store: DataFrame,
+    warehouse: Warehouse,
+    year: int,
+    statements: Sequence[Statement] = STATEMENTS,
+    prefixes: Mapping[Statement, str] | None = None,
+) -> DataFrame:
+    """Load one year of some statements over one reading of the store, and return the report on each file.
+
+    A statement without a file for that year is logged as a warning and does not stop the others.
+    """
+    jobs = [YearUpsert(statement, (prefixes or {}).get(statement), year=year) for statement in statements]
+    files = catalog.catalog(store, {job.statement: job.folder for job in jobs})
+    sheets = store_sheets(read_sheets(files, choose_together(jobs, files)))
+
+    def load(job: Job) -> DataFrame:
+        extraction = job.transform(sheets)
+        try:
+            job.admit(extraction, warehouse)
+            job.write(extraction, warehouse)
+        except LoadRefused as refusal:
+            _LOG.warning("%s", refusal)
+        return extraction.files()
+
+    return reduce(DataFrame.unionByName, run_together(warehouse.spark, *(partial(load, job) for job in jobs)))
+
+
+def choose_together(jobs: Sequence[Job], files: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every catalogued file that one of the jobs loads."""
+    return materialize(reduce(DataFrame.unionByName, (job.choose(files).select("doc_id") for job in jobs)))
+
+
 def summarize_filings(lines_of: Callable[[Statement], DataFrame]) -> DataFrame:
     """The number of ``lines`` and the accrued total of every filing of the three statements."""
 
@@ -146,16 +220,25 @@ def stored_filings(warehouse: Warehouse) -> DataFrame:
     return summarize_filings(lambda statement: warehouse.lines(statement).read())
 
 
+def warehouse_in_force(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse whose three tables start with the data folder's rows in force."""
+    warehouse = Warehouse.scratch(spark)
+    stored = {s: in_force(read_table(spark, data_dir, s.table_name)) for s in STATEMENTS}
+    run_together(spark, *(partial(adopt_lines, lines, s, warehouse) for s, lines in stored.items()))
+    return warehouse
+
+
 def _run_on_copy(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
     """Run a job against a scratch copy of the data folder's table, which thus stays untouched."""
     warehouse, stored = Warehouse.scratch(spark), read_table(spark, data_dir, job.statement.table_name)
-    if isinstance(job, LatestUpsert):
+    if isinstance(job, Upsert):
         stored = in_force(stored)
     extraction, _ = run_together(
         spark,
         partial(job.prepare, read_workbooks(spark, data_dir)),
         partial(adopt_lines, stored, job.statement, warehouse),
     )
+    job.admit(extraction, warehouse)
     job.write(extraction, warehouse)
     return warehouse.lines(job.statement).read()
 
@@ -192,9 +275,21 @@ def revenue_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored filing after a backfill; ``doc_id`` is set for those that it added."""
-    warehouse = Warehouse.scratch(spark)
-    stored = {s: in_force(read_table(spark, data_dir, s.table_name)) for s in STATEMENTS}
-    run_together(spark, *(partial(adopt_lines, lines, s, warehouse) for s, lines in stored.items()))
-    added = backfill(read_workbooks(spark, data_dir), warehouse).files().select(*FILING, "doc_id")
-    filings = stored_filings(warehouse).join(added, FILING, "left")
-    return filings.select(*FILING, "doc_id", "lines", "devengado")
+    warehouse = warehouse_in_force(spark, data_dir)
+    return _filings_with_origin(warehouse, backfill(read_workbooks(spark, data_dir), warehouse).files())
+
+
+def load_chosen_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored filing after loading 2023 from the usual folders and 2025 from their ``listo`` siblings.
+
+    ``doc_id`` is set for the filings that were loaded.
+    """
+    warehouse, store = warehouse_in_force(spark, data_dir), open_store(spark, "table", data_dir)
+    siblings = {statement: statement.folder.replace("/raw/", "/listo/") for statement in STATEMENTS}
+    reports = load_year(store, warehouse, 2023).unionByName(load_year(store, warehouse, 2025, prefixes=siblings))
+    return _filings_with_origin(warehouse, reports)
+
+
+def _filings_with_origin(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
+    loaded = reports.where(F.col("reason").isNull()).select(*FILING, "doc_id")
+    return stored_filings(warehouse).join(loaded, FILING, "left").select(*FILING, "doc_id", "lines", "devengado")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
+from erario.execution import new_work_folder
 from erario.functions import dates, money
 from erario.functions.cases import first_case
 from erario.functions.text import label_or_null
 from erario.operators import loads
-from erario.sinks.table import Table
+from erario.sinks.folder import ParquetFolder
 from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS, Statement
@@ -78,8 +79,11 @@ def rekey_loaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*_EXPENDITURE_LINE, "surrogate_key", "old_key", "load_id", "copies_removed")
 
 
-def export_facts(balance: DataFrame, expenditure: DataFrame, revenue: DataFrame, target: Table) -> None:
-    """Replace the target's contents by the amounts in force of all three statements, one per row."""
+def export_facts(balance: DataFrame, expenditure: DataFrame, revenue: DataFrame, path: str) -> DataFrame:
+    """Publish the amounts in force of all three statements, one per row, as a plain Parquet folder; read it back.
+
+    The export takes the place of an earlier one at the same path.
+    """
 
     def by_stage(lines: DataFrame, *amounts: str) -> DataFrame:
         stages = F.map_from_arrays(F.lit(STAGES), F.array(*amounts))
@@ -99,11 +103,12 @@ def export_facts(balance: DataFrame, expenditure: DataFrame, revenue: DataFrame,
         ),
     }
     named = (p.withColumn("dataset", F.lit(s.name)).select(*FISCAL_FACTS.columns) for s, p in parts.items())
+    target = ParquetFolder(balance.sparkSession, path, FISCAL_FACTS)
     target.reload(reduce(DataFrame.unionByName, named).withColumn("amount", money.finite("amount")))
+    return target.read()
 
 
 def fiscal_facts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three loaded statements published as one long table, in folders by dataset and year."""
-    target = Warehouse.scratch(spark).table("fiscal_facts", FISCAL_FACTS)
-    export_facts(*(read_table(spark, data_dir, s.table_name) for s in STATEMENTS), target)
-    return target.read()
+    tables = (read_table(spark, data_dir, statement.table_name) for statement in STATEMENTS)
+    return export_facts(*tables, new_work_folder(spark, "fiscal-facts"))

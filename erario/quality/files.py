@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario.execution import lookup_side, materialize
 from erario.functions.money import differ
 from erario.operators.loads import LOAD, in_force
-from erario.plans.extract import chosen_files, extract
+from erario.plans.extract import extract
 from erario.plans.loads import summarize_filings
 from erario.sources import catalog, notifications
 from erario.sources.catalog import FILING
@@ -82,7 +82,7 @@ def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     A filing is changed if its number of lines or its accrued total would be. ``reason`` tells why the
     picked file gives no lines.
     """
-    extraction = extract(chosen_files(read_workbooks(spark, data_dir), catalog.file_resolve(spark, data_dir)))
+    extraction = extract(catalog.catalog(read_workbooks(spark, data_dir)), catalog.file_resolve(spark, data_dir))
     stored = summarize_filings(lambda statement: in_force(read_table(spark, data_dir, statement.table_name)))
     old, new = F.col("old_lines"), F.col("new_lines")
     effect = (

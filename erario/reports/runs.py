@@ -1,23 +1,17 @@
 """Reports on the run ledger."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import dates
 from erario.operators import ordering
-from erario.plans.audit import FAILURE_STEP
+from erario.plans.run_log import Step, logged_steps
 from erario.sources import notifications
 from erario.sources.tables import read_notifications, read_table
 from erario.statements import dataset_where
 
 RUN = ("entity", "job_name", "run_id")
 
-# The start of a log line: "2026-01-13 09:03:48,010 - job - INFO - 210 | ".
-_LOG_LINE = (
-    r"(?md)^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
-    r" - [^ \n]++ - [^ \n]++ - [0-9]{3}(?= \| )"
-)
-
 
 def pair_entries(entries: DataFrame) -> DataFrame:
     """One row per run, for a table or a stream of ledger entries. The latest closing entry decides."""
@@ -52,16 +46,10 @@ def run_stage_timings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A log's lines are paired inside its own row, so only subtotals per step are shuffled.
     """
-
-    def parse(line: Column) -> Column:
-        instant = F.concat(F.translate(F.substring(line, 1, 23), ",", "."), F.lit("Z")).try_cast("timestamp")
-        return F.struct(F.unix_millis(instant).alias("at"), F.substring(line, -3, 3).cast("int").alias("step"))
-
-    found = F.transform(F.regexp_extract_all("logs", F.lit(_LOG_LINE), 0), parse)
     duration = F.zeroifnull(F.col("next.at") - F.col("line.at"))
     return (
         read_table(spark, data_dir, "ledger_entries")
-        .select("job_name", F.filter(found, lambda line: line["at"].isNotNull()).alias("line"))
+        .select("job_name", logged_steps(F.col("logs")).alias("line"))
         .withColumn("next", F.slice("line", 2, F.array_size("line")))
         .select("job_name", F.inline(F.arrays_zip("line", "next")))
         .groupBy("job_name", F.col("line.step").alias("step"))
@@ -69,7 +57,7 @@ def run_stage_timings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("lines"),
             F.sum(duration).alias("total_ms"),
             F.max(duration).alias("max_ms"),
-            F.count_if(F.col("next.step") == FAILURE_STEP).alias("failures_after"),
+            F.count_if(F.col("next.step") == Step.FAILED.value).alias("failures_after"),
         )
     )
 

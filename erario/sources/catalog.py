@@ -5,16 +5,22 @@ A file store is a DataFrame of ``doc_id`` (the body, a slash and the object's ke
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.functions.cases import first_case
 from erario.sources.tables import read_table
 from erario.statements import STATEMENTS, Statement, dataset_where
 
 # One body's statement for one year.
 FILING = ["dataset", "entity", "fiscal_year"]
 
+# The folder, empty or ending in a slash, below which to look for the files of each statement.
+Folders = Mapping[Statement, str]
+USUAL_FOLDERS = {statement: statement.folder for statement in STATEMENTS}
+
 
 def folder_dataset(key: Column) -> Column:
     """The statement under whose folder an object key lies; case matters."""
@@ -26,14 +32,14 @@ def named_dataset(key: Column) -> Column:
     return dataset_where(lambda statement: key.rlike(_key_pattern("", statement)))
 
 
-def describe_keys(objects: DataFrame) -> DataFrame:
+def describe_keys(objects: DataFrame, folders: Folders = USUAL_FOLDERS) -> DataFrame:
     """Add ``dataset``, ``fiscal_year`` and ``is_exact`` where ``object_key`` is that of a statement file."""
     key = F.col("object_key")
     year = F.substring(key, -len("2024.xlsx"), 4)
-    usual_keys = [F.concat(F.lit(s.folder + s.file_stem), year, F.lit(".xlsx")) for s in STATEMENTS]
+    usual_keys = [F.concat(F.lit(folder + s.file_stem), year, F.lit(".xlsx")) for s, folder in folders.items()]
     return objects.withColumns(
         {
-            "dataset": dataset_where(lambda statement: key.rlike(_key_pattern(statement.folder, statement))),
+            "dataset": first_case((key.rlike(_key_pattern(folder, s)), s.name) for s, folder in folders.items()),
             "fiscal_year": year.try_cast("int"),
             "is_exact": key.isin(*usual_keys),
         }
@@ -44,17 +50,17 @@ def _key_pattern(folder: str, statement: Statement) -> str:
     return rf"(?s)\A{re.escape(folder)}(?:.*/)?(?i:{re.escape(statement.file_stem)}[0-9]{{4}}\.xlsx)\z"
 
 
-def describe_files(store: DataFrame) -> DataFrame:
+def describe_files(store: DataFrame, folders: Folders = USUAL_FOLDERS) -> DataFrame:
     """Split ``doc_id`` into ``entity`` and ``object_key`` and apply :func:`describe_keys`."""
     entity = F.substring_index("doc_id", "/", 1)
     key = F.substr("doc_id", F.length(entity) + 2)
-    return describe_keys(store.withColumns({"entity": entity, "object_key": key}))
+    return describe_keys(store.withColumns({"entity": entity, "object_key": key}), folders)
 
 
-def catalog(store: DataFrame) -> DataFrame:
+def catalog(store: DataFrame, folders: Folders = USUAL_FOLDERS) -> DataFrame:
     """The statement files of a store, with their filing and whether they lie at the usual path."""
     others = [name for name in store.columns if name != "doc_id"]
-    files = describe_files(store).where(F.col("dataset").isNotNull())
+    files = describe_files(store, folders).where(F.col("dataset").isNotNull())
     return files.select("doc_id", *FILING, "is_exact", *others)
 
 

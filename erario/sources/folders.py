@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from erario.execution import materialize, materialize_and_count, materialize_and_measure
-from erario.filesystem import FileSystem
 from erario.sources import listing
 
 cloudpickle.register_pickle_by_value(listing)
@@ -19,7 +18,7 @@ cloudpickle.register_pickle_by_value(listing)
 ENTRIES_PER_TASK = 1_000
 
 # Ids from messages that could lead out of a root, or that no file system accepts.
-_UNSAFE = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00|[^/]{256}"
+_UNSAFE = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
 
 # Folders that hold one subfolder per body, or a mapping from each body to its own folder or bucket.
 Roots = str | Sequence[str] | Mapping[str, str]
@@ -65,42 +64,14 @@ def look_up_files(roots: Roots, wanted: DataFrame) -> DataFrame:
     return _newest_files(materialize(entries), count)
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Fetch the ``content`` of files that were listed by :func:`read_folders`; others have it already."""
-    if "content" in files.columns:
-        return files
-    return files.withColumn("content", F.arrow_udf(listing.fetch, "binary")("root", "path")).drop("root", "path")
-
-
-def watch_folders(spark: SparkSession, roots: Roots, max_files: int = 100_000) -> DataFrame:
-    """The files below the roots as a stream, ``max_files`` to a batch.
-
-    Spark's file stream reads each path once and passes over empty files, so a correction needs a new
-    path. Where files are overwritten in place, load from upload notifications instead.
-    """
-
-    def watch(body: str, root: str) -> DataFrame:
-        files = (
-            spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
-            .load(root)
-        )
-        below_root = F.substr("path", F.lit(len(FileSystem(spark, root).root) + 2))
-        return files.select(
-            F.concat(F.lit(f"{body}/" if body else ""), below_root).alias("doc_id"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
-        )
-
-    return reduce(DataFrame.unionByName, (watch(body, root) for body, root in _bodies_and_roots(roots)))
+def in_tasks(files: DataFrame, count: int) -> DataFrame:
+    """Share ``count`` listed files out by their number, since a listing's size says nothing of the work behind it."""
+    return files.repartition(_tasks(files.sparkSession, count), "doc_id")
 
 
 def _newest_files(entries: DataFrame, count: int) -> DataFrame:
-    """Tasks are sized by their number of files, since a listing says nothing of the work behind it."""
     return (
-        entries.repartition(_tasks(entries.sparkSession, count), "doc_id")
+        in_tasks(entries, count)
         .groupBy("doc_id")
         .agg(F.max(F.struct("modified_at", "size_bytes", "root", "path")).alias("file"))
         .select("doc_id", "file.*")

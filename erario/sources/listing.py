@@ -1,5 +1,6 @@
 """Listing and fetching files inside tasks. This module imports nothing else from the package."""
 
+import errno
 import posixpath
 from collections import deque
 from collections.abc import Iterator
@@ -7,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 
+CONTENT_BYTES_PER_BATCH = 16 * 1024 * 1024
 ENTRY_FIELDS = pa.schema(
     {
         "root": pa.string(),
@@ -46,24 +48,41 @@ def look_up(places: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores, entries = _open_stores(batch["root"]), []
         for place in batch.to_pylist():
             store, base = stores[place["root"]]
-            found = store.get_file_info(posixpath.join(base, place["path"]))
+            try:
+                found = store.get_file_info(posixpath.join(base, place["path"]))
+            except OSError as error:
+                # A name that this storage cannot hold names no file. Any other failure must not pass for that.
+                if error.errno not in (errno.ENAMETOOLONG, errno.EINVAL):
+                    raise
+                continue
             if found.is_file:
                 entries.append(place | _facts(found))
         yield pa.RecordBatch.from_pylist(entries, ENTRY_FIELDS)
 
 
-def fetch(roots: pa.Array, paths: pa.Array) -> pa.Array:
-    """The bytes of each file; null for one that has gone since it was listed."""
-    stores = _open_stores(roots)
-    contents = []
-    for root, path in zip(roots.to_pylist(), paths.to_pylist()):
-        store, base = stores[root]
-        try:
-            with store.open_input_file(posixpath.join(base, path)) as file:
-                contents.append(file.read())
-        except FileNotFoundError:
-            contents.append(None)
-    return pa.array(contents, pa.binary())
+def fetch(files: Iterator[pa.RecordBatch], max_bytes: int = CONTENT_BYTES_PER_BATCH) -> Iterator[pa.RecordBatch]:
+    """Replace ``root`` and ``path`` by the ``content``, which is null for a file that has gone since it was listed.
+
+    A batch ends with the file that takes it to ``max_bytes``.
+    """
+    for batch in files:
+        stores, others = _open_stores(batch["root"]), batch.drop_columns(["root", "path"])
+        contents, size = [], 0
+        for end, (root, path) in enumerate(zip(batch["root"].to_pylist(), batch["path"].to_pylist()), start=1):
+            store, base = stores[root]
+            contents.append(_read(store, posixpath.join(base, path)))
+            size += len(contents[-1] or b"")
+            if size >= max_bytes or end == len(batch):
+                yield others[end - len(contents) : end].append_column("content", pa.array(contents, pa.large_binary()))
+                contents, size = [], 0
+
+
+def _read(store: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with store.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
 
 
 def _facts(entry: fs.FileInfo) -> dict:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
-from erario.execution import materialize, materialize_and_measure, spread
+from erario.execution import spread
 from erario.filesystem import FileSystem
 from erario.sinks.locations import is_database, open_table
 
@@ -53,8 +53,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         definition = TableDefinition(columns_of(name))
         table = open_table(spark, location, name, definition)
         if table.exists():
-            # A warehouse holds only rows in force, as if one load had brought them all.
-            return definition.conform(table.read().withColumn("load_id", F.lit(0)).select(*definition.columns))
+            rows = table.read()
+            # A table without load ids holds only rows in force, as if one load had brought them all.
+            rows = rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(0))
+            return definition.conform(rows.select(*definition.columns))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
 
 
@@ -73,19 +75,10 @@ def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "notifications"))
 
 
-def look_up_workbooks(data_dir: str, wanted: DataFrame, max_listed_bytes: int = 2**18) -> DataFrame:
-    """The stored files whose ``doc_id`` is wanted.
-
-    A short list of ids becomes a filter that lets Parquet skip the rest of the store; a long one is joined.
-    """
-    store = read_workbooks(wanted.sparkSession, data_dir)
-    ids = wanted.select("doc_id").dropna().distinct()
-    wanted, measured = materialize_and_measure(ids, size=F.zeroifnull(F.sum(F.octet_length("doc_id"))))
-    if not 0 < measured["size"] <= max_listed_bytes:
-        return store.join(wanted, "doc_id", "left_semi")
-    # One expression is far quicker to hand to the JVM than thousands of literals.
-    listed = ", ".join(f"string(X'{row.doc_id.encode().hex()}')" for row in wanted.collect())
-    return materialize(store.where(f"doc_id IN ({listed})"))
+def look_up_workbooks(data_dir: str, wanted: DataFrame) -> DataFrame:
+    """The stored files from the first to the last wanted ``doc_id``. Parquet skips the rest by its statistics."""
+    first, last = wanted.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return read_workbooks(wanted.sparkSession, data_dir).where(F.col("doc_id").between(F.lit(first), F.lit(last)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = 64 * 2**30) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from erario.operators.grid import SHEET_COLUMNS
-from erario.sources import xlsx
-from erario.sources.folders import with_content
+from erario.sources import listing, xlsx
 from erario.statements import by_dataset
 
 # Tasks carry the decoder with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(listing)
 cloudpickle.register_pickle_by_value(xlsx)
 
 
@@ -23,9 +23,17 @@ def decode(files: DataFrame, *carry: str) -> DataFrame:
     Spark cannot push a filter through the decoder, so choose the files first.
     """
     sheet_name = by_dataset(lambda statement: statement.sheet_name).alias("sheet_name")
-    inputs = with_content(files).select("content", sheet_name, *SHEET_COLUMNS, *carry)
-    schema = StructType(inputs.schema.fields[2:] + from_arrow_schema(xlsx.ROW_FIELDS).fields)
-    return inputs.mapInArrow(xlsx.decode_batches, schema)
+    carried = [*SHEET_COLUMNS, *carry]
+    schema = StructType(files.select(*carried).schema.fields + from_arrow_schema(xlsx.ROW_FIELDS).fields)
+    if holds_content(files):
+        return files.select("content", sheet_name, *carried).mapInArrow(xlsx.decode_batches, schema)
+    places = files.select("root", "path", sheet_name, *carried)
+    return places.mapInArrow(lambda batches: xlsx.decode_batches(listing.fetch(batches)), schema)
+
+
+def holds_content(files: DataFrame) -> bool:
+    """Whether the rows carry the files' bytes. Those of a folder listing are fetched by the decoder instead."""
+    return "content" in files.columns
 
 
 def unreadable(decoded: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def read_sheet(content: bytes | None, name: str) -> tuple[Grid, str | None]:
             book = _related_parts(archive, "")["officeDocument"]
             parts = _related_parts(archive, book)
             shared = fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else ()
-            strings = [_rich_text(item) for item in shared]
+            strings = dict(enumerate(map(_rich_text, shared)))
             tabs = fromstring(archive.read(book)).iterfind("{*}sheets/{*}sheet")
             tab = next((tab for tab in tabs if tab.get("name") == name), None)
             if tab is None:
@@ -103,7 +103,7 @@ def _row_elements(archive: zipfile.ZipFile, part: str) -> Iterator[Element]:
             element.clear()
 
 
-def _grid(rows: Iterator[Element], strings: list[str]) -> Grid:
+def _grid(rows: Iterator[Element], strings: dict[int, str]) -> Grid:
     filled, number = {}, 0
     for row in rows:
         number = int(row.get("r", number + 1))
@@ -114,7 +114,7 @@ def _grid(rows: Iterator[Element], strings: list[str]) -> Grid:
     return [filled.get(number, []) for number in range(1, max(filled, default=0) + 1)]
 
 
-def _cells(row: Element, strings: list[str]) -> list[str | None]:
+def _cells(row: Element, strings: dict[int, str]) -> list[str | None]:
     namespace = row.tag.removesuffix("row")
     value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
     filled, position = {}, -1

@@ -1,0 +1,27 @@
+"""Tables of per-body history, filed by a hash of the body so that a small batch touches a small part."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from erario.definition import TableDefinition
+from erario.sinks.table import Table
+
+BUCKET = "bucket"
+BUCKETS = 64
+
+
+def bucketed_by_body(columns: dict[str, str], key: Sequence[str]) -> TableDefinition:
+    """The bucket is part of the key, which lets a merge look in the buckets of its rows only."""
+    return TableDefinition(columns | {BUCKET: "int"}, key=(*key, BUCKET), partition_by=(BUCKET,), sort_by=("entity",))
+
+
+def with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("entity"), F.lit(BUCKETS)).cast("int"))
+
+
+def read_buckets_of(rows: DataFrame, table: Table) -> DataFrame:
+    """The part of a table that can hold the bodies of these rows."""
+    buckets = [bucket for (bucket,) in rows.select(BUCKET).distinct().collect()]
+    return table.read().where(F.col(BUCKET).isin(buckets)).drop(BUCKET)

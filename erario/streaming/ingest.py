@@ -1,7 +1,7 @@
 """Loading workbooks as they arrive, or as their upload is notified.
 
 Beside the statement tables, ``current_files`` records which arrival each filing's lines came from. A file
-replaces them only if it ranks after that arrival, so the order of delivery does not matter. That table is
+replaces them unless it ranks before that arrival, so the order of delivery does not matter. That table is
 written last: a batch that is cut short is replayed against the old record and reaches the same result.
 """
 
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.definition import TableDefinition
-from erario.execution import lookup_side, materialize, materialize_and_measure, run_together, spread
+from erario.execution import (
+    lookup_side,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    run_together,
+    spread,
+)
 from erario.operators.loads import PERIOD
 from erario.plans.extract import Extraction, extract
 from erario.plans.loads import stored_filings
@@ -21,6 +28,7 @@ from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, notifications
 from erario.sources.catalog import FILING
+from erario.sources.folders import Roots, in_tasks, read_folders
 from erario.sources.tables import look_up_workbooks
 from erario.statements import STATEMENTS, Statement
 from erario.streaming.runner import Schedule, for_each_batch, run_over_table
@@ -29,8 +37,11 @@ from erario.streaming.runner import Schedule, for_each_batch, run_over_table
 _RANK = {"arrived_at": "timestamp", "event_id": "bigint", "record_idx": "int", "doc_id": "string"}
 
 CURRENT_FILES = TableDefinition(
-    {"dataset": "string", "entity": "string", "fiscal_year": "int", **_RANK}, key=FILING, sort_by=("entity",)
+    {"dataset": "string", "entity": "string", "fiscal_year": "int", **_RANK},
+    key=("entity", "dataset", "fiscal_year"),
+    sort_by=("entity",),
 )
+SEEN_FILES = TableDefinition({"doc_id": "string", "modified_us": "bigint", "size_bytes": "bigint"}, key=("doc_id",))
 SET_ASIDE = TableDefinition(
     {"event_id": "bigint", "record_idx": "int", "doc_id": "string", "reason": "string"},
     key=("event_id", "record_idx"),
@@ -39,14 +50,32 @@ SET_ASIDE = TableDefinition(
 
 def ingest_files(files: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Keep each filing at its loadable file with the latest ``modified_at``."""
+    return for_each_batch(files, lambda batch: _load_files(spread(batch, "doc_id"), warehouse), schedule)
+
+
+def ingest_folders(roots: Roots, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+    """Like :func:`ingest_files`, for the files below some folders, also those that are overwritten in place.
+
+    Spark's file stream reads a path only once, passes over empty files and some folders, and lists in one process.
+    So at each trigger the executors list the trees, and the files that differ from ``seen_files`` are loaded.
+    """
+    seen = warehouse.table("seen_files", SEEN_FILES)
+
+    def poll(_: DataFrame) -> None:
+        files = read_folders(warehouse.spark, roots).withColumn("modified_us", F.unix_micros("modified_at"))
+        fresh, count = materialize_and_count(files.join(seen.read(), list(SEEN_FILES.columns), "left_anti"))
+        if count:
+            _load_files(in_tasks(fresh, count), warehouse)
+            seen.merge(fresh.select(*SEEN_FILES.columns))
+
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, poll, schedule)
 
-    def load_batch(batch: DataFrame) -> None:
-        extraction = extract(catalog.catalog(spread(batch, "doc_id")))
-        loadable = extraction.files("modified_at").where(F.col("reason").isNull())
-        arrivals = loadable.select(*FILING, F.col("modified_at").alias("arrived_at"), "doc_id")
-        _apply(arrivals, extraction, warehouse)
 
-    return for_each_batch(files, load_batch, schedule)
+def _load_files(files: DataFrame, warehouse: Warehouse) -> None:
+    extraction = extract(catalog.catalog(files))
+    loadable = extraction.files("modified_at").where(F.col("reason").isNull())
+    _apply(loadable.select(*FILING, F.col("modified_at").alias("arrived_at"), "doc_id"), extraction, warehouse)
 
 
 def ingest_notified(
@@ -54,8 +83,8 @@ def ingest_notified(
 ) -> StreamingQuery:
     """Keep each filing at the loadable file that was notified last.
 
-    ``look_up`` gives the stored files for a DataFrame of ``doc_id`` values. A file is decoded once per
-    batch however often it is named. Records that load nothing go to ``set_aside`` with the reason.
+    ``look_up`` gives a part of the store that includes the files for a DataFrame of ``doc_id`` values. A file is
+    decoded once per batch however often it is named. Records that load nothing go to ``set_aside`` with the reason.
     """
 
     def load_batch(batch: DataFrame) -> None:
@@ -65,7 +94,8 @@ def ingest_notified(
             .transform(catalog.describe_keys)
             .select(*FILING, *_RANK)
         )
-        extraction = extract(catalog.catalog(look_up(records.where(F.col("dataset").isNotNull()))))
+        named = records.where(F.col("dataset").isNotNull()).select("doc_id").distinct()
+        extraction = extract(catalog.catalog(look_up(named)), named)
         found = lookup_side(extraction.files().select("doc_id", F.struct("reason").alias("file")))
         reason = (
             F.when(F.col("doc_id").isNull(), "unroutable")
@@ -99,7 +129,7 @@ def _apply(arrivals: DataFrame, extraction: Extraction, warehouse: Warehouse) ->
     best = CURRENT_FILES.conform(arrivals).groupBy(*FILING).agg(F.max(F.struct(*_RANK)).alias("new"))
     winners, changed = materialize_and_measure(
         best.join(register.read().select(*FILING, F.struct(*_RANK).alias("old")), FILING, "left")
-        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        .where(F.col("old").isNull() | (F.col("new") >= F.col("old")))
         .select(*FILING, "new.*"),
         **{s.name: F.count_if(F.col("dataset") == s.name) for s in STATEMENTS},
     )
@@ -109,7 +139,8 @@ def _apply(arrivals: DataFrame, extraction: Extraction, warehouse: Warehouse) ->
         warehouse.lines(statement).merge(lines.drop("doc_id"), PERIOD)
 
     merges = [partial(merge, statement) for statement in STATEMENTS if changed[statement.name]]
-    run_together(warehouse.spark, *merges, partial(extraction.record, warehouse))
+    run_together(warehouse.spark, *merges)
+    extraction.record(warehouse)
     if merges:
         register.merge(winners)
 

@@ -10,6 +10,7 @@ from erario.functions import dates
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, notifications
 from erario.statements import STATEMENTS
+from erario.streaming.buckets import BUCKET, bucketed_by_body, read_buckets_of, with_bucket
 from erario.streaming.runner import Schedule, first_sightings, for_each_update, run_over_table
 
 BURST_GAP_SECONDS = 30 * 60
@@ -29,14 +30,9 @@ FILING_COMPLETENESS = TableDefinition(
     },
     key=("entity", "fiscal_year"),
 )
-UPLOAD_SLOTS = TableDefinition(
-    {"entity": "string", "slot": "bigint", "object_key": "string", **_SPAN},
-    key=("entity", "slot", "object_key"),
-    sort_by=("entity",),
-)
-UPLOAD_BURSTS = TableDefinition(
-    {"entity": "string", **_SPAN, "objects": "bigint"}, key=("entity", "first_at"), sort_by=("entity",)
-)
+_SLOT = {"entity": "string", "slot": "bigint", "object_key": "string"}
+UPLOAD_SLOTS = bucketed_by_body(_SLOT | _SPAN, key=tuple(_SLOT))
+UPLOAD_BURSTS = bucketed_by_body({"entity": "string", **_SPAN, "objects": "bigint"}, key=("entity", "first_at"))
 
 
 def count_arrivals(messages: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
@@ -87,18 +83,20 @@ def track_bursts(messages: DataFrame, warehouse: Warehouse, schedule: Schedule)
         slots.merge(changed)
         earliest = changed.groupBy("entity").agg(F.min("first_at").alias("changed_at"))
         out_of_reach = dates.seconds_between(F.col("last_at"), F.col("changed_at")) > BURST_GAP_SECONDS
-        settled = bursts.read().join(earliest, "entity").where(out_of_reach).drop("changed_at")
+        settled = read_buckets_of(changed, bursts).join(earliest, "entity").where(out_of_reach).drop("changed_at")
         horizons = earliest.join(settled.groupBy("entity").agg(F.max("last_at").alias("horizon")), "entity", "left")
-        reopened = slots.read().join(lookup_side(horizons), "entity").where("horizon IS NULL OR first_at > horizon")
-        bursts.merge(materialize(settled.unionByName(_bursts_of(reopened))), ["entity"])
+        history = read_buckets_of(changed, slots).join(lookup_side(horizons), "entity")
+        redrawn = _bursts_of(history.where("horizon IS NULL OR first_at > horizon"))
+        bursts.merge(materialize(with_bucket(settled.unionByName(redrawn))), ["entity", BUCKET])
 
     per_slot = (
         notifications.statement_uploads(messages)
         .transform(first_sightings, "event_id", "record_idx")
         .withColumn("slot", F.floor(F.unix_seconds("sent_at") / BURST_GAP_SECONDS))
-        .groupBy(*UPLOAD_SLOTS.key)
+        .groupBy(*_SLOT)
         .agg(F.min("sent_at"), F.max("sent_at"), F.count("*"))
-        .toDF(*UPLOAD_SLOTS.columns)
+        .toDF(*_SLOT, *_SPAN)
+        .transform(with_bucket)
     )
     return for_each_update(per_slot, redraw, schedule)
 
@@ -137,4 +135,4 @@ def stream_filing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body's bursts of uploads, of which each needs only one load."""
     warehouse = run_over_table(spark, data_dir, "notifications", track_bursts)
-    return warehouse.table("upload_bursts", UPLOAD_BURSTS).read()
+    return warehouse.table("upload_bursts", UPLOAD_BURSTS).read().drop(BUCKET)

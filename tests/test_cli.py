@@ -4,11 +4,14 @@ import pytest
 
 from erario import cli
 from erario.plans import audit
+from erario.plans.extract import UNREADABLE_FILES
 from erario.quality.sheets import dropped_rows
 from erario.reports.runs import run_outcomes
 from erario.sinks.jdbc import default_database
 from erario.sinks.warehouse import Warehouse
+from erario.sources.stores import open_store
 from erario.statements import BALANCE, REVENUE, STATEMENTS
+from erario.streaming.health import JOB_HEALTH
 from erario.streaming.uploads import ARRIVAL_COUNTS
 from tests.support.compare import values
 from tests.support.sheets import path_of, stored_file, upload_message, write_tree
@@ -35,8 +38,46 @@ def test_jobs_load_a_folder_tree_into_a_database(spark, tmp_path, printed):
     assert [(report["ok"], report["rows_out"]) for report in printed()] == [(True, 3), (True, 1), (False, 0)]
     assert values(database.lines(REVENUE).read(), "fiscal_year", "devengado") == [(2023, 1), (2024, 4)]
     statuses = values(audit.ledger_of(database).read(), "entry_id", "status")
-    assert [status for _, status in statuses] == ["start", "success", "start", "success"]
-    assert values(run_outcomes(spark, database.location), "outcome") == [("success",)] * 2
+    assert [status for _, status in statuses] == ["start", "success", "start", "success", "start", "fail"]
+    outcomes = values(run_outcomes(spark, database.location), "entity", "outcome")
+    assert outcomes == [(cli.ANY_BODY, "fail"), ("town", "success"), ("town", "success")]
+
+
+def test_failed_upserts_exit_with_an_error_and_the_monitor_follows_their_ledger(spark, tmp_path, warehouse, printed):
+    files = [stored_file(BALANCE, "town", 2024, b""), stored_file(BALANCE, "city", 2024, [1])]
+    tree, target = write_tree(tmp_path / "in", files), ["--warehouse", warehouse.location]
+    monitor = ["monitor", "job-health", "--tables", warehouse.location, "--checkpoint", f"{tmp_path}/progress", *target]
+
+    assert cli.main(["run", "--job", "balance_cp_single", "--folder", tree, *target]) == 1
+    cli.main(monitor)
+    assert cli.main(["upsert-all", "--entity", "town", "--folder", tree, *target]) == 1
+    cli.main(monitor)
+
+    reasons = ["unreadable", "unreadable", "no_file", "no_file"]
+    assert [(report["ok"], report["failures"]) for report in printed()] == [(False, {"town": r}) for r in reasons]
+    assert values(warehouse.table("job_health", JOB_HEALTH).read(), "entity", "job_name", "failed", "alert") == [
+        ("city", "balance_cp_single", 0, False),
+        ("town", "balance_cp_single", 2, True),
+        ("town", "egresos_cp_single", 1, False),
+        ("town", "ingresos_cp_single", 1, False),
+    ]
+
+
+def test_an_old_year_is_corrected_from_a_flat_folder_and_all_other_rows_stay(spark, tmp_path, warehouse):
+    tree = write_tree(tmp_path / "tree", [stored_file(REVENUE, "town", year, [1, 2]) for year in (2021, 2022)])
+    corrections = [stored_file(REVENUE, "town", year, [7]) for year in (2021, 2022)]
+    flat = write_tree(tmp_path / "flat", [(doc_id.rpartition("/")[2], *rest) for doc_id, *rest in corrections])
+    table, target = warehouse.lines(REVENUE), ["--warehouse", warehouse.location]
+
+    options = ["--folder", tree, "--prefix", "revenue=finanzas", *target]
+    assert cli.main(["run", "--job", "ingresos_cp_bulk", *options]) == 0
+    later = values(table.read().where("fiscal_year = 2022"))
+    options = ["--statement", "revenue", "--body", "town", flat, "--prefix", "revenue=", *target]
+    assert cli.main(["load-year", "2021", *options]) == 0
+    assert values(table.read().where("fiscal_year = 2021"), "devengado") == [(7,)]
+    assert values(table.read().where("fiscal_year = 2022")) == later
+    with pytest.raises(ValueError, match="Unknown source 'ftp'"):
+        open_store(spark, "ftp", flat)
 
 
 def test_a_notified_upload_is_loaded_and_a_backfill_adds_the_rest_once(spark, tmp_path, warehouse, printed):
@@ -61,7 +102,7 @@ def test_a_monitor_fills_its_table(spark, tmp_path, warehouse):
 
 def test_archived_sheets_follow_their_files_and_feed_the_checks(spark, tmp_path, warehouse, printed):
     def archive(*files):
-        tables = add_rows(tmp_path / str(len(files)), "workbooks", files)
+        tables = add_rows(tmp_path / str(hash(files)), "workbooks", files)
         cli.main(["archive", "--tables", tables, "--warehouse", warehouse.location])
 
     archive(stored_file(BALANCE, "town", 2024, [1] * 6), stored_file(BALANCE, "city", 2024, [1]))
@@ -69,6 +110,12 @@ def test_archived_sheets_follow_their_files_and_feed_the_checks(spark, tmp_path,
     assert printed() == [{"sheet_rows": 7}, {"sheet_rows": 5}]
     assert values(dropped_rows(spark, warehouse.location), "row_idx", "reason") == [(3, "no_code")]
 
+    set_aside = warehouse.table("unreadable_files", UNREADABLE_FILES)
+    archive(stored_file(BALANCE, "town", 2024, b"", modified=6))
+    assert values(set_aside.read(), "entity", "reason") == [("town", "unreadable")]
+    archive(stored_file(BALANCE, "town", 2024, [1], modified=7))
+    assert printed() == [{"sheet_rows": 1}, {"sheet_rows": 2}] and set_aside.read().isEmpty()
+
 
 def test_validation_names_the_file_that_stops_a_strict_reload(spark, tmp_path, warehouse, printed):
     files = [stored_file(statement, "town", 2024, [1]) for statement in STATEMENTS]

@@ -5,7 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from erario.execution import lookup_side, shared_folder
-from erario.plans.extract import chosen_files
+from erario.operators.membership import probably_among
+from erario.plans.audit import audited_reload
+from erario.plans.extract import read_sheets, workbook_rejects
+from erario.plans.loads import FullReload, LatestUpsert
 from erario.quality.formulas import formula_totals
 from erario.quality.sheets import chapter_total_checks
 from erario.reports.revenue import revenue_outline
@@ -45,11 +48,45 @@ def test_discovery_never_reads_file_contents(spark, data_dir, plan_of):
 
 
 def test_files_in_folders_are_fetched_only_once_chosen(spark, tmp_path, plan_of):
-    store = read_folders(spark, write_tree(tmp_path, [stored_file(BALANCE, "town", 2024, [1])]))
-    plan = plan_of(workbooks.decode(chosen_files(store, catalog.resolve(catalog.catalog(store)))))
-    assert plan.count("fetch(") == 1
-    assert "Broadcast" not in plan
-    assert plan.index("fetch(") < plan.index("LeftSemi")
+    files = catalog.catalog(read_folders(spark, write_tree(tmp_path, [stored_file(BALANCE, "town", 2024, [1])])))
+    plan = plan_of(read_sheets(files, catalog.resolve(files)))
+    assert "Broadcast" not in plan and "content" not in plan
+    assert plan.index("MapInArrow") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("job", [FullReload(BALANCE), LatestUpsert(BALANCE)], ids=lambda job: job.name)
+def test_workbook_bytes_go_from_the_scan_straight_to_the_decoder(spark, data_dir, plan_of, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    files = catalog.catalog(read_table(session, data_dir, "workbooks"))
+    steps = plan_of(read_sheets(files, job.choose(files)), "formatted").split("\n\n")
+    with_bytes = [step.split()[1] for step in steps if "content#" in step]
+    assert with_bytes.count("Scan") == 1
+    assert set(with_bytes) == {"Scan", "Filter", "Project", "MapInArrow"}
+
+
+@pytest.mark.parametrize("query", [audited_reload, workbook_rejects])
+def test_jobs_on_all_statements_read_the_workbooks_once(spark, data_dir, monkeypatch, query):
+    passed, decode = spark.sparkContext.accumulator(0), workbooks.decode
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    def counting_decode(files, *carry):
+        return decode(files.mapInArrow(count, files.schema), *carry)
+
+    monkeypatch.setattr(workbooks, "decode", counting_decode)
+    query(spark, data_dir).collect()
+    wanted = catalog.file_resolve if query is audited_reload else catalog.file_catalog
+    assert passed.value == wanted(spark, data_dir).count()
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    passed = probably_among(spark.range(200_000), spark.range(0, 200_000, 2), "id")
+    assert passed.where("id % 2 = 0").count() == 100_000
+    assert passed.count() < 100_100
 
 
 def test_top_lines_are_cut_down_before_the_shuffle(spark, data_dir, plan_of):

@@ -1,5 +1,7 @@
 import math
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from erario.plans import audit, extract, loads
@@ -9,6 +11,7 @@ from erario.quality.files import reload_impact
 from erario.reports.balance import balance_summary
 from erario.reports.runs import run_outcomes, run_stage_timings
 from erario.sinks.loader import KeyViolation
+from erario.sinks.parquet import ParquetTable
 from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS
 from tests.support.compare import values
@@ -42,6 +45,7 @@ def folder(spark, tmp_path_factory):
         stored = [("town", 2023, 70, 1), ("town", 2023, math.nan, 2), ("town", 2024, 80, 1), ("city", 2024, 90, 1)]
         add_rows(folder, statement.table_name, [old_line(*row) for row in stored])
     add_rows(folder, "workbooks", [stored_file(BALANCE, "port", 2024, JUNK)])
+    add_rows(folder, "entities", [("town",), ("hamlet",)])
     return add_rows(folder, "ledger_entries", [(10, "town", "balance_cp_bulk", 7, minute(0), "start", None, None)])
 
 
@@ -101,14 +105,40 @@ def test_a_dry_run_tells_what_a_reload_would_lose(spark, tmp_path):
     ]
 
 
-def test_an_export_is_filed_by_dataset_and_year_and_replaces_the_last(spark, folder, warehouse):
-    target = warehouse.table("fiscal_facts", FISCAL_FACTS)
+def test_an_export_is_a_plain_folder_by_dataset_and_year_that_replaces_the_last(spark, folder, tmp_path):
     tables = [read_table(spark, folder, statement.table_name) for statement in STATEMENTS]
-    export_facts(*tables, target)
-    export_facts(*(table.where("entity = 'city'") for table in tables), target)
-    folders = {tuple(file.split("/")[-3:-1]) for file in target.read().inputFiles()}
+    export_facts(*tables, str(tmp_path))
+    export_facts(*(table.where("entity = 'city'") for table in tables), str(tmp_path))
+    export = spark.read.parquet(str(tmp_path))
+    folders = {tuple(file.split("/")[-3:-1]) for file in export.inputFiles()}
     assert folders == {(f"dataset={statement.name}", "fiscal_year=2024") for statement in STATEMENTS}
-    assert values(target.read(), "entity") == [("city",)] * 7
+    assert values(export, "entity") == values(pq.read_table(tmp_path), "entity") == [("city",)] * 7
+
+
+def test_the_load_ids_of_a_stored_table_survive_reading_it(spark, folder, warehouse):
+    lines = read_table(spark, folder, EXPENDITURE.table_name)
+    warehouse.lines(EXPENDITURE).overwrite(lines)
+    stored = read_table(spark, warehouse.location, EXPENDITURE.table_name)
+    assert values(stored, "surrogate_key", "load_id") == values(lines, "surrogate_key", "load_id")
+
+
+def test_chosen_years_come_from_their_own_folders_and_leave_the_others(spark, tmp_path):
+    def in_sibling(file):
+        return (file[0].replace("/raw/", "/listo/"), *file[1:])
+
+    contents = {("town", 2023): [1, 2], ("town", 2024): [4], ("town", 2025): [8], ("city", 2023): JUNK}
+    files = [stored_file(EXPENDITURE, *filing, content) for filing, content in contents.items()]
+    files += [in_sibling(stored_file(EXPENDITURE, "town", year, [16])) for year in (2023, 2025)]
+    add_rows(tmp_path, "workbooks", [*files, stored_file(EXPENDITURE, "city", 2023, [32], "spare/")])
+    stored = [old_line("town", 2023, 70, 1), old_line("town", 2024, 80, 1), old_line("city", 2023, 90, 1)]
+    for statement in STATEMENTS:
+        add_rows(tmp_path, statement.table_name, stored if statement is EXPENDITURE else [])
+    assert values(loads.load_chosen_year(spark, str(tmp_path)).drop("dataset")) == [
+        ("city", 2023, None, 1, 90),
+        ("town", 2023, files[0][0], 2, 3),
+        ("town", 2024, None, 1, 80),
+        ("town", 2025, files[-1][0], 1, 16),
+    ]
 
 
 def test_row_counts_cover_rejected_files_too(spark, folder):
@@ -168,6 +198,17 @@ def test_unusable_input_is_refused_before_writing(spark, warehouse, job, content
     with pytest.raises(loads.LoadRefused, match=message):
         job(BALANCE).run(frame(spark, files, "workbooks"), warehouse, strict)
     assert not warehouse.lines(BALANCE).exists()
+    assert values(extract.file_reports(warehouse, BALANCE).read(), "reason") == [("unreadable",)] * contents.count(JUNK)
+
+
+def test_lines_that_fail_to_be_stored_are_not_reported_as_loaded(spark, warehouse, monkeypatch):
+    def full_disk(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(ParquetTable, "reload", full_disk)
+    with pytest.raises(OSError, match="no space left"):
+        loads.FullReload(BALANCE).run(frame(spark, [stored_file(BALANCE, "town", 2024, [1])], "workbooks"), warehouse)
+    assert extract.file_reports(warehouse, BALANCE).read().isEmpty()
 
 
 def test_an_upsert_with_a_repeated_key_writes_nothing(spark, warehouse, monkeypatch):
@@ -191,12 +232,28 @@ def test_audited_reloads_record_every_body(spark, folder):
     ]
 
 
+def test_audited_upserts_log_how_far_each_body_came(spark, folder, tmp_path):
+    shutil.copytree(folder, tmp_path, dirs_exist_ok=True)
+    too_narrow = stored_file(BALANCE, "zone", 2022, grid_workbook(BALANCE, [line("A1. x", 1)]))
+    entries = audit.audited_latest_upsert(spark, add_rows(tmp_path, "workbooks", [too_narrow]))
+    assert values(entries.where("status = 'start'"), *entries.columns[4:]) == [(None,) * 6] * 15
+    assert values(entries.where("job_name = 'balance_cp_single' AND status <> 'start'").drop("job_name")) == [
+        ("city", 1, "fail", 2024, "unreadable", 0, 0, 1, "100,105,115,120,200,500"),
+        ("hamlet", 1, "fail", None, "no_file", 0, 0, 0, "100,105,115,500"),
+        ("port", 1, "fail", 2024, "unreadable", 0, 0, 0, "100,105,115,120,200,500"),
+        ("town", 1, "success", 2024, None, 2, 6, 7, "100,105,115,120,200,210,300,310,400,410,499"),
+        ("zone", 1, "fail", 2022, "bad_width", 1, 0, 0, "100,105,115,120,200,210,300,500"),
+    ]
+
+
 def test_reports_run_on_what_the_jobs_have_loaded(spark, warehouse):
     store = frame(spark, [stored_file(BALANCE, "town", 2024, [1, 2])], "workbooks")
     audit.run_audited([loads.job_named("balance_cp_single")], store, warehouse, audit.ledger_of(warehouse))
     assert values(balance_summary(spark, warehouse.location), "entity", "revenue") == [("town", 3)] * 3
     assert values(run_outcomes(spark, warehouse.location), "run_id", "outcome") == [(1, "success")]
-    assert values(run_stage_timings(spark, warehouse.location), "step") == [(100,), (320,), (499,)]
+    durations = dict(values(run_stage_timings(spark, warehouse.location), "step", "total_ms"))
+    assert list(durations) == [100, 105, 115, 120, 200, 210, 300, 310, 400, 410, 499]
+    assert all(durations[stage] > 0 for stage in (200, 300, 410))
 
 
 def test_a_stop_leaves_its_run_open_and_an_error_is_recorded_then_raised(spark, warehouse):
@@ -205,7 +262,7 @@ def test_a_stop_leaves_its_run_open_and_an_error_is_recorded_then_raised(spark,
 
     def fail_with(error):
         class Failing(loads.FullReload):
-            def prepare(self, *_):
+            def transform(self, *_):
                 raise error
 
         with pytest.raises(type(error)):

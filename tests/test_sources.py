@@ -1,11 +1,12 @@
 import json
 
+import pyarrow as pa
 import pytest
 
 from erario.plans.dispatch import DEFAULT_JOB_SETTING, choose_jobs, job_for_message
-from erario.plans.extract import workbook_scan
-from erario.sources import catalog, notifications, workbooks, xlsx
-from erario.sources.folders import look_up_files, read_folders, with_content
+from erario.plans.extract import read_sheets, workbook_scan
+from erario.sources import catalog, listing, notifications, workbooks, xlsx
+from erario.sources.folders import look_up_files, read_folders
 from erario.sources.tables import look_up_workbooks, read_table
 from erario.statements import BALANCE, REVENUE, STATEMENTS
 from tests.support.compare import in_order, values
@@ -13,6 +14,12 @@ from tests.support.sheets import grid_workbook, path_of, stored_file, upload_mes
 from tests.support.tables import add_rows, frame, minute
 
 
+def with_content(files):
+    batches = list(listing.fetch(files.toArrow().combine_chunks().to_batches(), max_bytes=0))
+    assert {batch.num_rows for batch in batches} == {1}
+    return pa.Table.from_batches(batches)
+
+
 def test_every_kind_of_cell_is_decoded():
     shared = (
         "<si><t> plain </t></si>"
@@ -43,6 +50,7 @@ BROKEN = {
     "cut off": (workbook({"Data": "<row><c><v>1</v></c></row>"})[:-30], "unreadable"),
     "damaged late": (workbook({"Data": "<row><c><v>1</v></c></row><row>"}), "unreadable"),
     "lost string": (workbook({"Data": '<row><c t="s"><v>4</v></c></row>'}), "unreadable"),
+    "negative string": (workbook({"Data": '<row><c t="s"><v>-1</v></c></row>'}, "<si><t>x</t></si>"), "unreadable"),
     "off the sheet": (workbook({"Data": '<row r="99999999"><c><v>1</v></c></row>'}), "unreadable"),
     "renamed": (workbook({"data": "<row><c><v>1</v></c></row>"}), "no_sheet"),
     "blank": (workbook({"Data": "<row><c/></row>"}), "empty_sheet"),
@@ -110,10 +118,11 @@ def test_named_files_are_looked_up_alike_in_the_table_and_in_folders(spark, tmp_
     root, tables = write_tree(tmp_path / "root", files), add_rows(tmp_path, "workbooks", files)
     write_tree(tmp_path, [outside])
     names = [files[0][0], files[0][0], None, "town", "town/lost", f"../{outside[0]}", f"{tmp_path}/{outside[0]}"]
+    names.append(f"town/{'long' * 100}/name")
     wanted = frame(spark, [(name,) for name in names], "doc_id string")
 
-    assert values(look_up_workbooks(tables, wanted)) == files[:1]
-    assert values(look_up_workbooks(tables, wanted, max_listed_bytes=1)) == files[:1]
+    assert values(read_sheets(catalog.catalog(look_up_workbooks(tables, wanted)), wanted), "doc_id") == [files[0][:1]]
+    assert values(look_up_workbooks(tables, frame(spark, [files[1][:1]], "doc_id string"))) == files[1:]
     assert values(with_content(look_up_files(root, wanted))) == files[:1]
     assert values(with_content(look_up_files({"town": f"{root}/town"}, wanted))) == files[:1]
 
@@ -138,6 +147,17 @@ def test_only_well_formed_uploads_are_routed(spark):
     ]
 
 
+def test_a_name_repeated_in_an_ignored_field_changes_nothing(spark):
+    (record,) = map(json.dumps, json.loads(upload_message(path_of(REVENUE, 'the "town"', 2024)))["Records"])
+    untidy = record.replace("{", '{"x":1,"x":2,')
+    records = f"[{record},{untidy},{json.dumps(record)},[{record}]]"
+    payload = f'{{"x":1,"x":2,"pipeline":"balance_cp_bulk","Records":{records}}}'
+    messages = frame(spark, [(1, minute(0), payload)], "notifications")
+    routed = values(notifications.route(messages), "record_idx", "entity", "dataset")
+    assert routed == [(0, 'the "town"', "revenue"), (1, 'the "town"', "revenue"), (2, None, None), (3, None, None)]
+    assert values(choose_jobs(messages)) == [(1, "ingresos_cp_single", "key", True)]
+
+
 def test_a_message_chooses_its_job_by_key_then_by_name(spark):
     upload = upload_message(path_of(REVENUE, "town", 2024))
     payloads = [

@@ -1,18 +1,21 @@
 """Streams give the same result however their input is ordered, batched or interrupted."""
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from erario.plans.extract import file_reports
 from erario.sinks.parquet import ParquetTable
-from erario.sources.folders import watch_folders
+from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import look_up_workbooks, stream_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE
 from erario.streaming import health, ingest, spending, uploads
+from erario.streaming.buckets import BUCKET
 from erario.streaming.runner import Schedule
 from tests.support.compare import assert_matches_sql, values
 from tests.support.sheets import path_of, stored_file, upload_message, write_tree
@@ -68,7 +71,7 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(data_dir, warehouse,
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(job, table, second)
     deliver(job, table)
-    assert_matches_sql(warehouse.table(name, definition).read(), f"stream_{name}", data_dir)
+    assert_matches_sql(warehouse.table(name, definition).read().drop(BUCKET), f"stream_{name}", data_dir)
 
 
 def test_a_missing_input_table_is_an_error(spark, tmp_path):
@@ -84,7 +87,7 @@ def test_a_late_upload_joins_two_bursts(warehouse, deliver):
     deliver(uploads.track_bursts, "notifications", uploads_at(-31, 0, 60, 90.001))
     assert bursts.read().count() == 4
     deliver(uploads.track_bursts, "notifications", uploads_at(30, 0))
-    assert values(bursts.read()) == [
+    assert values(bursts.read().drop(BUCKET)) == [
         ("town", minute(-31), minute(-31), 1, 1),
         ("town", minute(0), minute(60), 3, 1),
         ("town", minute(90.001), minute(90.001), 1, 1),
@@ -98,11 +101,44 @@ def test_a_newer_load_takes_back_a_chapter_and_an_older_one_adds_nothing(warehou
     assert values(totals) == [(2024, "I", "B", 1, 1, 0, 3)]
 
 
-def test_a_watched_tree_keeps_the_newest_loadable_file(spark, warehouse, tmp_path, fail_next_merge):
-    def arrive(*files):
-        stream = watch_folders(spark, write_tree(tmp_path / "in box", files))
-        ingest.ingest_files(stream, warehouse, Schedule(str(tmp_path / "checkpoint"))).awaitTermination()
+def test_a_batch_of_one_body_touches_one_part_of_the_history(warehouse, deliver):
+    runs = warehouse.table("runs", health.RUNS)
+    deliver(health.watch_jobs, "ledger_entries", [(n, f"body-{n}", "job", 1, minute(0), "start") for n in range(30)])
+    before = set(runs.read().inputFiles())
+    (own_file,) = values(runs.read().where("entity = 'body-7'"), F.input_file_name())
+    # A batch that read any other part would now fail on it.
+    for file in before - set(own_file):
+        Path.from_uri(file).write_bytes(b"made unreadable by the test")
+    deliver(health.watch_jobs, "ledger_entries", [(30, "body-7", "job", 1, minute(1), "fail")])
+    assert len(before) > 15 and before - set(runs.read().inputFiles()) == set(own_file)
 
+
+@pytest.fixture
+def arrive(warehouse, tmp_path):
+    """Put files into a watched tree, then restart the watch and let it catch up."""
+
+    def run(*files):
+        schedule = Schedule(str(tmp_path / "tree checkpoint"))
+        ingest.ingest_folders(write_tree(tmp_path / "in box", files), warehouse, schedule).awaitTermination()
+
+    return run
+
+
+def test_a_watched_tree_sees_overwritten_empty_and_hidden_files_as_the_table_does(spark, warehouse, tmp_path, arrive):
+    others = [stored_file(BALANCE, "city", 2024, [2], "_old/"), stored_file(BALANCE, "port", 2024, b"")]
+    corrected = stored_file(BALANCE, "town", 2024, [99], modified=5)
+    arrive(stored_file(BALANCE, "town", 2024, [1, 1]), *others)
+    arrive(corrected)
+    assert values(ingest.current_filings(warehouse), "entity", "devengado") == [("city", 2), ("town", 99)]
+
+    by_table = Warehouse(spark, str(tmp_path / "by table"))
+    stream = stream_table(spark, add_rows(tmp_path, "workbooks", [corrected, *others]), "workbooks")
+    ingest.ingest_files(stream, by_table, Schedule(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert values(warehouse.lines(BALANCE).read()) == values(by_table.lines(BALANCE).read())
+    assert values(file_reports(warehouse, BALANCE).read()) == values(file_reports(by_table, BALANCE).read())
+
+
+def test_a_watched_tree_keeps_the_newest_loadable_file(warehouse, arrive, fail_next_merge):
     arrive(
         stored_file(BALANCE, "town", 2024, [1, 2], modified=10),
         stored_file(BALANCE, "city", 2024, [3], modified=10),
