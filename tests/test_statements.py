@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from erario.sources.tables import read_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS
+from erario.statements.revenue import revenue_sections
 from tests.support.compare import values
 from tests.support.sheets import EARMARKED, line, sheet, titles
-from tests.support.tables import frame
+from tests.support.tables import add_rows, frame
 
 REVENUE_WITH_SECTIONS = [
     *titles(3),
@@ -28,21 +29,22 @@ REVENUE_WITH_SECTIONS = [
 
 def test_balance_keeps_the_first_row_of_each_detail_code(spark):
     grid = [
-        line("A. Entradas (A=A1+A2+A3)", 100, 90, 95),
-        line("A1. Entradas libres", "1,000", "(50)", 900),
-        line("A1. Entradas libres", 7, 7, 7),
-        line("B1. Salidas", None, 40, 40),
-        line("X. Sin clave", 1, 2, 3),
+        line("G2. Amortización etiquetada", "$ 73,412.08", "6,204-", "s/d"),
+        line("G. Amortización (G=G1+G2)", 81_377, 3_118, 2_906),
+        line("D1. Clave que no existe", 14, 15, 16),
+        line(" C1. Con sangría", 21, 22, 23),
+        line("E1.Intereses", 0, "3.5e2", "(18.25)"),
+        line("G2. Amortización, otra vez", 61, 62, 63),
     ]
     rows = frame(spark, sheet("good", BALANCE, grid) + sheet("wide", BALANCE, [*grid, [None] * 6]), "sheet_rows")
     lines = BALANCE.lines(rows).toArrow()
     assert values(lines, "concept", "type", "amount") == [
-        ("A1", "devengado", -50.0),
-        ("A1", "estimated_or_approved", 1000.0),
-        ("A1", "recaudado_pagado", 900.0),
-        ("B1", "devengado", 40.0),
-        ("B1", "estimated_or_approved", None),
-        ("B1", "recaudado_pagado", 40.0),
+        ("E1", "devengado", 350.0),
+        ("E1", "estimated_or_approved", 0.0),
+        ("E1", "recaudado_pagado", -18.25),
+        ("G2", "devengado", -6204.0),
+        ("G2", "estimated_or_approved", 73412.08),
+        ("G2", "recaudado_pagado", None),
     ]
     assert set(values(lines, "year_quarter", "full_date")) == {("2024_CP", date(2024, 12, 31))}
     assert values(BALANCE.rejects(rows), "doc_id", "reason") == [("wide", "bad_width")]
@@ -98,21 +100,37 @@ def test_revenue_is_read_alike_wherever_its_columns_stand(spark):
 
 def test_a_sparse_revenue_column_never_shifts_amounts_under_other_names(spark):
     grid = [
-        *titles(3),
-        [None, "al", "31", "de", "marzo", "de", "2022"],
-        *titles(3),
-        line("A. Tributos", "1,000", "", "1,000", 900, 850, 150),
-        line("a1) Renta", "(50)", "", "(50)", "−25", "−30", 5),
+        [None, "Corte", "al", "28", "de", "febrero", "de", "2019"],
+        *titles(6),
+        line("d4) Licencias", 5_310, 47, 5_357, None, 4_988, -322),
+        line("d5) Multas", 268, "12-", 256, "", 301, 33),
+        line("E. Productos", "$9,604.50", 0, 9_604.5, "-", 9_771, 166.5),
     ]
-    ambiguous = [cells[:5] + [None] + cells[5:] for cells in grid]
+    ambiguous = [cells[:3] + [None] + cells[3:] for cells in grid]
     rows = frame(spark, sheet("sparse", REVENUE, grid) + sheet("ambiguous", REVENUE, ambiguous), "sheet_rows")
-    assert values(REVENUE.lines(rows), "estimado", "ampliaciones_reducciones", "devengado", "fecha") == [
-        (-50.0, None, -25.0, date(2022, 3, 31)),
-        (1000.0, None, 900.0, date(2022, 3, 31)),
+    assert values(REVENUE.lines(rows), "modificado", "devengado", "recaudado", "fecha") == [
+        (256.0, None, 301.0, date(2019, 2, 28)),
+        (5357.0, None, 4988.0, date(2019, 2, 28)),
+        (9604.5, None, 9771.0, date(2019, 2, 28)),
     ]
     assert values(REVENUE.rejects(rows), "doc_id", "reason") == [("ambiguous", "amount_columns")]
 
 
+def test_a_lone_roman_two_opens_the_earmarked_section_only_without_a_title(spark, tmp_path):
+    roman = [*titles(8), line("II. Otros"), line(" ii.\t"), line("x"), line("Derivados de Financiamientos"), line("y")]
+    grids = {
+        "roman": roman,
+        "titled": [*roman, line("Transferencias Federales Etiquetadas"), line("z")],
+        "too far right": [*titles(8), [None] * 6 + ["II."]],
+    }
+    rows = [row for name, grid in grids.items() for row in sheet(name, REVENUE, grid)]
+    assert values(revenue_sections(spark, add_rows(tmp_path, "sheet_rows", rows))) == [
+        ("roman", "roman", 9, 11, 2, 1),
+        ("titled", "title", 13, None, 6, 1),
+        ("too far right", "none", None, None, 2, 0),
+    ]
+
+
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda statement: statement.name)
 def test_empty_input_gives_the_declared_schema(spark, statement):
     lines = statement.lines(frame(spark, [], "sheet_rows"))
