@@ -62,13 +62,20 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     next_sequence = None
     for pool in _tokenized_pools(batches, bpe.value, end_id, pool_tokens):
-        # The first row id of a partition opens a range of 2**33 numbers that no other partition uses.
-        first_sequence = pool["row_id"][0].as_py() if next_sequence is None else next_sequence
+        first_sequence = _own_range(pool["row_id"][0].as_py()) if next_sequence is None else next_sequence
         pieces = _pack_pool(pool, window, split_tails, first_sequence)
         next_sequence = pc.max(pieces["sequence_id"]).as_py() + 1
         yield pieces
 
 
+def _own_range(first_row_id: int) -> int:
+    """The start of 2**33 numbers that no other partition uses.
+
+    Spark numbers a partition's rows from such a start, except that it numbers rows given as literals consecutively.
+    """
+    return first_row_id if first_row_id >= 2**33 else first_row_id * 2**33
+
+
 def _tokenized_pools(
     batches: Iterator[pa.RecordBatch], bpe: ByteLevelBpe, end_id: int, pool_tokens: int
 ) -> Iterator[pa.Table]:
