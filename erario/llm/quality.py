@@ -2,16 +2,18 @@
 
 One logistic classifier sees a document's content, another its page metadata (:mod:`erario.llm.quality_views`).
 In each exchange Spark scores all unlabelled documents with both, and each classifier's most confident verdicts
-become training labels for the other. Both are calibrated on held-out true labels and then combined.
+become training labels for the other. Both are calibrated, and then combined, on what they would have
+said about each truly labelled document had it been left out.
 """
 
 from dataclasses import dataclass
+from itertools import permutations
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.execution import store
@@ -22,9 +24,9 @@ from erario.llm.words import WORD_CHARACTER
 
 VIEWS = ("content", "metadata")
 
-_PENALTIES = {"content": 0.1, "metadata": 5.0}
+_PENALTIES = {"content": 0.02, "metadata": 5.0}
 _CALIBRATION_PENALTY = 2.0
-_HELD_OUT_EVERY = 4
+_MAX_DISSENT = 1.0
 
 
 @dataclass(frozen=True)
@@ -38,16 +40,17 @@ class Linear:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two calibrated classifiers, and the log-odds of a good document before either has looked at it."""
+    """Two calibrated classifiers, how to weigh their log-odds, and the log-odds of a good document beforehand."""
 
     content: Linear
     metadata: Linear
+    combination: Linear
     prior: float
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Every row with the probability that it is good: ``content_score``, ``metadata_score`` and ``score``.
 
-        The last adds the evidence of both views to the prior, and ``kept`` says whether it reaches ``threshold``.
+        The last combines the evidence of both views, and ``kept`` says whether it reaches ``threshold``.
         A text without words, null included, scores 0. Columns with the names of results are replaced.
         """
         judge = text_udf(
@@ -58,9 +61,8 @@ class QualityModel:
         return with_fields(docs, judge(text_of(), metadata_facts(docs)))
 
     def _judge(self, content: np.ndarray, metadata: np.ndarray, threshold: float) -> pa.StructArray:
-        by_content = np.where(content.any(axis=1), self.content.log_odds(content), -np.inf)
-        by_metadata = self.metadata.log_odds(metadata)
-        scores = [_sigmoid(odds) for odds in (by_content, by_metadata, by_content + by_metadata - self.prior)]
+        by_view = np.column_stack([self.content.log_odds(content), self.metadata.log_odds(metadata)])
+        scores = [_sigmoid(odds) * content.any(axis=1) for odds in (*by_view.T, self.combination.log_odds(by_view))]
         names = ["content_score", "metadata_score", "score", "kept"]
         return pa.StructArray.from_arrays([*scores, scores[-1] >= threshold], names)
 
@@ -75,9 +77,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Co-train on ``docs`` and on ``labels`` that give some ``doc_id`` a ``quality`` of 0 or 1.
 
-    At most ``max_labelled`` labelled documents are used, a quarter of them for calibration. In each of the
-    ``exchanges``, a view may label ``labels_per_exchange`` documents more than in the last, in the proportion of the
-    classes, and only those of which it has the given ``confidence``.
+    At most ``max_labelled`` labelled documents are used. In each of the ``exchanges``, a view may label
+    ``labels_per_exchange`` documents more than in the last, in the proportion of the classes, and only those of
+    which it has the given ``confidence``.
 
     A document's label is the majority of its labels. Null labels, tied votes, null ids and labels of unknown
     documents count for nothing, nor do texts without words. Without any label, every text scores one half.
@@ -85,19 +87,10 @@ def train_quality_model(
     features = _features(docs, labels)
     labelled = features.dropna(subset="label")
     known = bounded_sample(labelled, labelled.count(), max_labelled, F.col("lot")).toArrow()
-    held_out = np.arange(known.num_rows) % _HELD_OUT_EVERY == _HELD_OUT_EVERY - 1
-    lessons, exam = known.filter(~held_out), known.filter(held_out)
-    good_share = (known["label"].to_numpy().sum() + 1) / (known.num_rows + 2)
-
-    def fit(taught: dict[str, list[pa.Table]]) -> QualityModel:
-        classifiers = (_fit_view(view, pa.concat_tables([lessons, *taught.get(view, [])]), exam) for view in VIEWS)
-        return QualityModel(*classifiers, prior=np.log(good_share / (1 - good_share)))
-
-    model, unlabelled = fit({}), features.where(F.isnull("label"))
+    model, unlabelled = _fit(known, dict.fromkeys(VIEWS, known[:0])), features.where(F.isnull("label"))
     for exchange in range(1, exchanges + 1):
         verdicts = confident_verdicts(model, unlabelled, exchange * labels_per_exchange, confidence)
-        from_other = {view: verdicts.filter(pc.field("teacher") != view).select(known.column_names) for view in VIEWS}
-        model = fit({view: [table.cast(known.schema)] for view, table in from_other.items()})
+        model = _fit(known, {view: verdicts.filter(pc.field("teacher") != view).sort_by("lot") for view in VIEWS})
     return model
 
 
@@ -112,21 +105,30 @@ def _features(docs: DataFrame, labels: DataFrame) -> DataFrame:
         metadata_facts(docs).alias("metadata"),
     )
     label = F.when(F.col("vote") != 0.5, F.col("vote") > 0.5).cast("int").alias("label")
-    return store(views.join(store(votes, "quality-votes"), "doc_id", "left").select("lot", *VIEWS, label), "quality-views")
+    voted = views.join(store(votes, "quality-votes"), "doc_id", "left")
+    return store(voted.select("lot", *VIEWS, label), "quality-views")
 
 
 def confident_verdicts(model: QualityModel, unlabelled: DataFrame, count: int, confidence: float) -> pa.Table:
-    """Up to ``count`` documents for each ``teacher`` view, with the ``label`` that it is surest of."""
+    """Up to ``count`` documents for each ``teacher`` view, with the ``label`` that it is surest of.
+
+    A verdict against which the other view has real evidence is withheld, so a weak view cannot unteach a strong one.
+    """
 
     @F.arrow_udf("struct<content: double, metadata: double>")
     def log_odds(content: pa.Array, metadata: pa.Array) -> pa.Array:
         rows = pa.table([content, metadata], VIEWS)
         return pa.StructArray.from_arrays([getattr(model, view).log_odds(_matrix(view, rows)) for view in VIEWS], VIEWS)
 
-    by_view = (F.struct(F.lit(view).alias("teacher"), F.col("odds")[view].alias("log_odds")) for view in VIEWS)
-    verdicts = unlabelled.withColumn("odds", log_odds(*VIEWS)).select("lot", *VIEWS, F.inline(F.array(*by_view)))
-    verdicts = verdicts.withColumns({"label": (F.col("log_odds") > 0).cast("int"), "doubt": -F.abs("log_odds")})
-    confident = verdicts.where(-F.col("doubt") >= np.log(confidence / (1 - confidence)))
+    def verdict(teacher: str, pupil: str) -> Column:
+        own, other = F.col("odds")[teacher], F.col("odds")[pupil]
+        dissent = F.signum(own) * (F.lit(model.prior) - other)
+        facts = {"label": (own > 0).cast("int"), "doubt": -F.abs(own), "dissent": dissent}
+        return F.struct(F.lit(teacher).alias("teacher"), *(fact.alias(name) for name, fact in facts.items()))
+
+    both_ways = F.inline(F.array(*(verdict(*roles) for roles in permutations(VIEWS))))
+    verdicts = unlabelled.withColumn("odds", log_odds(*VIEWS)).select("lot", *VIEWS, both_ways)
+    confident = verdicts.where((F.col("doubt") <= np.log(1 / confidence - 1)) & (F.col("dissent") < _MAX_DISSENT))
     good = ceil(count * _sigmoid(model.prior))
     ranked = top_per_group(confident, ["teacher", "label"], ["doubt", "lot"], count)
     return ranked.where(F.col("rank") <= F.when(F.col("label") == 1, good).otherwise(count - good)).toArrow()
@@ -136,17 +138,34 @@ def _matrix(view: str, rows: pa.Table) -> np.ndarray:
     return as_matrix(rows[view], CONTENT_WIDTH) if view == "content" else metadata_view(rows[view])
 
 
-def _fit_view(view: str, lessons: pa.Table, exam: pa.Table) -> Linear:
-    """A classifier with Platt scaling, which stays close to no scaling where held-out labels are few."""
-    fitted = _logistic(_matrix(view, lessons), lessons["label"].to_numpy(), _PENALTIES[view])
-    odds = fitted.log_odds(_matrix(view, exam))
-    correction = _logistic(odds[:, None], exam["label"].to_numpy(), _CALIBRATION_PENALTY, offset=odds)
-    slope = max(1 + correction.weights[0], 0)
-    return Linear(slope * fitted.weights, slope * fitted.bias + correction.bias)
+def _fit(known: pa.Table, taught: dict[str, pa.Table]) -> QualityModel:
+    """Fit each view to the true labels and to those it was taught. Only true labels calibrate and combine."""
+    truth = known["label"].to_numpy()
+    prior = np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1))
+    classifiers, honest_odds = [], []
+    for view in VIEWS:
+        features = np.vstack([_matrix(view, known), _matrix(view, taught[view])])
+        fitted, left_out = _logistic(features, np.append(truth, taught[view]["label"].to_numpy()), _PENALTIES[view])
+        platt = _rescaling(left_out[: len(truth), None], truth)
+        classifiers.append(Linear(platt.weights * fitted.weights, platt.log_odds(np.array([fitted.bias]))))
+        honest_odds.append(platt.log_odds(left_out[: len(truth), None]))
+    # Were the views independent, the right combination would be their sum, less the prior that both contain.
+    return QualityModel(*classifiers, _rescaling(np.column_stack(honest_odds), truth, bias=-prior), prior)
 
 
-def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float, offset: np.ndarray | float = 0.0) -> Linear:
-    """Ridge logistic regression by Newton's method, halving a step that would raise the loss."""
+def _rescaling(log_odds: np.ndarray, labels: np.ndarray, bias: float = 0.0) -> Linear:
+    """Weights for columns of log-odds, and a bias. Where labels are few, they stay near 1 and the given bias."""
+    correction, _ = _logistic(log_odds, labels, _CALIBRATION_PENALTY, offset=log_odds.sum(axis=1) + bias)
+    return Linear(1 + correction.weights, bias + correction.bias)
+
+
+def _logistic(
+    features: np.ndarray, labels: np.ndarray, penalty: float, offset: np.ndarray | float = 0.0
+) -> tuple[Linear, np.ndarray]:
+    """Ridge logistic regression by Newton's method, and each example's log-odds had it been left out.
+
+    Leaving an example out is one more Newton step, which has a closed form (Rad and Maleki, 2020).
+    """
     design = np.column_stack([features, np.ones(len(features))])
 
     def loss(weights: np.ndarray) -> float:
@@ -156,10 +175,14 @@ def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float, offset:
     while True:
         chance = _sigmoid(design @ weights + offset)
         gradient = design.T @ (chance - labels) + penalty * weights
-        scaled = design * np.sqrt(chance * (1 - chance))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
+        variance = chance * (1 - chance)
+        scaled = design * np.sqrt(variance)[:, None]
+        inverse = np.linalg.inv(scaled.T @ scaled + penalty * np.eye(len(weights)))
+        step = inverse @ gradient
         if gradient @ step < 1e-4:
-            return Linear(weights[:-1], weights[-1])
+            leverage = (design @ inverse * design).sum(axis=1)
+            left_out = design @ weights + (chance - labels) * leverage / (1 - variance * leverage)
+            return Linear(weights[:-1], weights[-1]), left_out
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step

@@ -14,6 +14,8 @@ METADATA_COLUMNS = ("source", "lang", "n_chars")
 
 _BYTE_CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()-", b"!?", b"#$%&*+/<=>@[\\]^_`{|}~"]
 _WORD_BUCKETS = 128
+# Scaled down, the many word buckets need more evidence than the few traits before a classifier leans on them.
+_BAG_WEIGHT = 0.1
 _METADATA_FACTS = 6
 
 CONTENT_WIDTH = len(_BYTE_CLASSES) + 9 + _WORD_BUCKETS
@@ -39,8 +41,8 @@ def content_view(texts: pa.Array) -> np.ndarray:
     bucket = words.owners * _WORD_BUCKETS + (words.hashes % _WORD_BUCKETS).astype(np.intp)[words.ids]
     bag = np.bincount(bucket, minlength=len(texts) * _WORD_BUCKETS).reshape(len(texts), _WORD_BUCKETS)
     by_byte = np.column_stack(characters) / np.maximum(words.totals(sizes), 1)[:, None]
-    by_word = np.column_stack([*map(words.totals, kinds), *_repetition(words), bag]) / np.maximum(words.counts, 1)[:, None]
-    return np.sqrt(np.hstack([by_byte, by_word])).astype(np.float32)
+    by_word = np.column_stack([*map(words.totals, kinds), *_repetition(words), _BAG_WEIGHT * bag])
+    return np.sqrt(np.hstack([by_byte, by_word / np.maximum(words.counts, 1)[:, None]])).astype(np.float32)
 
 
 def _repetition(words: Words) -> list[np.ndarray]:
@@ -48,11 +50,13 @@ def _repetition(words: Words) -> list[np.ndarray]:
     texts, base, ids = len(words.counts), max(len(words.vocabulary), 1), words.ids.astype(np.int64)
     follows = np.flatnonzero(words.owners[1:] == words.owners[:-1]) + 1
     echoes = np.bincount(words.owners[follows], ids[follows] == ids[follows - 1], texts)
-    distinct, uses = np.unique(words.owners * base + ids, return_counts=True)
+    uses_in_texts = words.owners * base + ids
+    distinct, uses = np.unique(uses_in_texts, return_counts=True)
     commonest = np.zeros(texts, np.int64)
     np.maximum.at(commonest, distinct // base, uses - 1)
-    pairs, pair_uses = np.unique((words.owners[follows] * base + ids[follows]) * base + ids[follows - 1], return_counts=True)
-    return [echoes, np.bincount(distinct // base, uses - 1, texts), commonest, np.bincount(pairs // base**2, pair_uses - 1, texts)]
+    pairs, pair_uses = np.unique(uses_in_texts[follows] * base + ids[follows - 1], return_counts=True)
+    recurring = np.bincount(distinct // base, uses - 1, texts)
+    return [echoes, recurring, commonest, np.bincount(pairs // base**2, pair_uses - 1, texts)]
 
 
 def metadata_facts(docs: DataFrame) -> Column:
