@@ -7,7 +7,9 @@ from html.parser import HTMLParser
 
 # Element names by the part that they play on a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = set("article body center div main section".split())
 _PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
@@ -20,7 +22,9 @@ _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 _SIBLINGS["tr"] = {"td", "th", "tr"}
 
 # Roles, and words in class names and ids, by which sites mark what surrounds an article.
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+_FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply

@@ -46,10 +46,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     nodes = numbered(distinct, "distinct-texts")
 
     visits = _with_text(_visits(nodes, block_texts), nodes, texts).withColumn("other", F.explode("others"))
-    tiles = visits.select(
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "text"
-    )
-    summaries = tiles.groupBy("low", "high").applyInArrow(lambda tile: _link_tile(tile, similarity), LINK_SUMMARY)
+    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tiles = visits.withColumns(tile).drop("other", "others")
+    summaries = tiles.groupBy(*tile).applyInArrow(lambda members: _link_tile(members, similarity), LINK_SUMMARY)
 
     placed = texts.select("doc_id", "digest").join(classes_of(nodes, summaries), "digest", "left")
     class_id = F.coalesce("class_id", "doc_id")

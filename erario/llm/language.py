@@ -84,7 +84,9 @@ class LanguageModel:
         return counts, sums
 
 
-def train_language_model(docs: DataFrame, sample_bytes: int = 6 * 2**20, steps_per_language: int = 400) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, sample_bytes: int = 6 * 2**20, steps_per_language: int = 400
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample of the rows that have a language and a letter.
 
     The sample consists of whole, distinct texts and gives each language an equal share of ``sample_bytes``, plus
@@ -131,14 +133,18 @@ def _subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield first[inside], buckets[inside].astype(np.int32)
 
 
-def _passages(words: Words, texts: np.ndarray, wanted: np.ndarray, random: np.random.Generator):
-    """A random passage of each of ``texts``, of the wanted length if it has that: all their words, and whose each is."""
+def _passages(
+    words: Words, texts: np.ndarray, wanted: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """A random passage of up to the wanted length from each of ``texts``: all their words, and whose each is."""
     lengths = np.minimum(wanted, words.counts[texts])
     starts = words.offsets[texts] + random.integers(words.counts[texts] - lengths + 1)
     return words.ids[ranges(starts, lengths)], owners_of(lengths)
 
 
-def _descend(words: Words, labels: np.ndarray, texts: np.ndarray, steps: int, random: np.random.Generator) -> np.ndarray:
+def _descend(
+    words: Words, labels: np.ndarray, texts: np.ndarray, steps: int, random: np.random.Generator
+) -> np.ndarray:
     """Minibatch SGD on short passages, which teaches the rare subwords that short texts depend on."""
     owners, buckets = map(np.concatenate, zip(*_subwords(words)))
     buckets, sizes = buckets[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words.vocabulary))

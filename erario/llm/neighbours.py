@@ -123,16 +123,18 @@ def _located(vectors: DataFrame, curves: list[Curve], dimension: int) -> DataFra
 def _search_tile(tile: pa.Table, dimension: int, k: int) -> pa.Table:
     queries, vectors = tile.filter(pc.field("guest")), tile.filter(~pc.field("guest"))
     query, vector, distance = _nearest(queries, vectors, dimension, k)
-    return pa.table({"query_id": queries["vec_id"].take(query), "vec_id": vectors["vec_id"].take(vector), "score": distance})
+    columns = [queries["vec_id"].take(query), vectors["vec_id"].take(vector), distance]
+    return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def _scan(batches: Iterator[pa.RecordBatch], probes: Broadcast, dimension: int, k: int) -> Iterator[pa.RecordBatch]:
     """Each batch's nearest vectors to each probe, and how many ranges ``apart`` the two are on the best curve."""
     queries = probes.value.combine_chunks().to_batches()[0]
     curves = len(queries["ranges"][0])
+    own_ranges = as_matrix(queries["ranges"], curves, np.int32)
     for batch in batches:
         query, vector, distance = _nearest(queries, batch, dimension, k)
-        apart = as_matrix(queries["ranges"], curves, np.int32)[query] - as_matrix(batch["ranges"], curves, np.int32)[vector]
+        apart = own_ranges[query] - as_matrix(batch["ranges"], curves, np.int32)[vector]
         columns = [queries["vec_id"].take(query), batch["vec_id"].take(vector), distance, np.abs(apart).min(axis=1)]
         yield pa.record_batch(columns, ["query_id", "vec_id", "score", "apart"])
 

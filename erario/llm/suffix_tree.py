@@ -123,7 +123,9 @@ class SuffixTree:
         )
 
 
-def train_suffix_tree(docs: DataFrame, depth: int = 3, min_share: float = 1e-6, min_divergence: float = 1.0) -> SuffixTree:
+def train_suffix_tree(
+    docs: DataFrame, depth: int = 3, min_share: float = 1e-6, min_divergence: float = 1.0
+) -> SuffixTree:
     """Learn contexts of up to ``depth`` words from the ``text`` of every row, repeated rows included.
 
     A sequence is frequent if it makes up ``min_share`` of the tokens and occurs at least twice. A context is

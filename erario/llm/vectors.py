@@ -10,7 +10,8 @@ def is_usable(dimension: int | None = None) -> Column:
     vector = F.col("embedding")
     # NaN sorts above every number, so both extremes are finite only if all components are.
     extreme = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
-    usable = F.col("vec_id").isNotNull() & ~F.exists(vector, lambda x: x.isNull()) & (extreme > 0) & (extreme < float("inf"))
+    complete = F.col("vec_id").isNotNull() & ~F.exists(vector, lambda component: component.isNull())
+    usable = complete & (extreme > 0) & (extreme < float("inf"))
     return F.coalesce(usable if dimension is None else usable & (F.size(vector) == dimension), F.lit(False))
 
 
