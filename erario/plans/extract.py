@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erario import execution
 from erario.definition import TableDefinition
-from erario.execution import materialize, materialize_and_measure, run_together
+from erario.execution import materialize_and_measure, run_together
 from erario.operators import grid
 from erario.operators.membership import probably_among
 from erario.sinks.table import Table

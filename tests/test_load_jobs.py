@@ -6,7 +6,7 @@ import pytest
 
 from erario.plans import audit, extract, loads
 from erario.plans.extract import Counts
-from erario.plans.maintenance import FISCAL_FACTS, export_facts, rekey
+from erario.plans.maintenance import export_facts, rekey
 from erario.quality.files import reload_impact
 from erario.reports.balance import balance_summary
 from erario.reports.runs import run_outcomes, run_stage_timings
