@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from erario.llm.frames import text_of, text_udf
 from erario.llm.html_lines import Line, read_lines
 
+_LEAST_SHARE = 0.4
+
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Every row with ``text``, the article in its ``html``; a column of that name is replaced.
@@ -38,10 +40,25 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     smoothed = _smoothed(ratios, smoothing)
     is_dense = np.minimum(ratios, smoothed) >= _two_means_threshold(smoothed)
     dense = [line for line, chosen in zip(lines, is_dense) if chosen] or [lines[ratios.argmax()]]
-    regions = {_region(line) for line in [line for line in dense if line.element.article] or dense}
-    return " ".join(
-        line.text for line in lines if _region(line) in regions and not line.element.furniture and not line.is_link_list
-    )
+    content = [line for line in lines if not line.element.furniture and not line.is_link_list]
+    regions = _main_regions(dense, content)
+    return " ".join(line.text for line in content if _region(line) in regions)
+
+
+def _main_regions(dense: list[Line], content: list[Line]) -> set[Hashable]:
+    """The regions of the dense lines, without those that the largest dwarfs, such as an unmarked notice.
+
+    Where the page marks articles, only they compete, and one with the page's headline does so however short it is.
+    """
+    headlines = [line for line in content if line.element.block == "h1"]
+    in_articles = ([line for line in group if line.element.article] for group in (headlines, dense))
+    sizes = dict.fromkeys(map(_region, next(filter(None, in_articles), dense)), 0)
+    for line in content:
+        if _region(line) in sizes:
+            sizes[_region(line)] += len(line.text)
+    largest = max(sizes.values())
+    regions = {region for region, size in sizes.items() if size >= _LEAST_SHARE * largest}
+    return regions | set(map(_region, headlines[-1:]))
 
 
 def _ratio(line: Line) -> float:
@@ -66,6 +83,7 @@ def _two_means_threshold(values: np.ndarray) -> float:
 
 
 def _region(line: Line) -> Hashable:
-    """The article or container around a line. A line boxed on its own belongs with its siblings of the same style."""
+    """The article around a line, or else its container together with the sibling containers of the same style."""
     container = line.element.container
-    return line.element.article or (container if container.lines > 1 else (container.parent, container.style))
+    is_plain_box = container.style == ("div", None) and container.lines > 1
+    return line.element.article or (container if is_plain_box else (container.parent, container.style))

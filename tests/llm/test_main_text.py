@@ -22,6 +22,10 @@ LAYOUTS = {
     "no hints at all": f"<div>{MENU}</div><div>Buy now</div><div>{PARAGRAPHS}</div><div>{MENU}</div>{SMALL_PRINT}",
     "named boxes": f'<div class="has-sidebar"><div>{PARAGRAPHS}</div><div id="readerComments">{CHATTER}</div></div>',
     "a box for each paragraph": MENU + "".join(f'<div class="t">{b}</div>' for b in BLOCKS) + "<div>Buy now</div>",
+    "sections and a notice": f"<section>{PARAGRAPHS[:-4]}</section><div><p>{prose(CHANCE, 150)}</p></div>".replace(
+        "</p><p>", "</p></section><section><p>", 3
+    ),
+    "headline in its own box": f"{MENU}<div><h1>{BLOCKS[0]}</h1></div><div>{PARAGRAPHS.partition('</p>')[2]}</div>",
     "line breaks": f"{MENU}<div>{'<br>'.join(BLOCKS)}</div>{SMALL_PRINT}",
     "furniture inside": f'<article>{PARAGRAPHS}<div class="ad">{CHATTER}</div>{MENU}<form>{CHATTER}</form></article>',
     "never closed": f"<form><nav>{MENU}</nav></div><article>" + "".join(f"<p><b>{block}" for block in BLOCKS),
@@ -34,6 +38,10 @@ def test_the_whole_article_and_nothing_else_is_kept(body):
     assert main_text(f"<!DOCTYPE html><html><body>{body}") == " ".join(BLOCKS)
 
 
+def test_a_short_article_outranks_long_unmarked_chatter():
+    assert main_text(f"<div>{CHATTER}</div><article><h1>Closed</h1><p>Back soon.</article>") == "Closed Back soon."
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     html = "<article><header><h1> Caf&eacute;\n&amp;lt;</h1></header><p>un<b>bro</b>ken&nbsp; <a href=x>&#x1F600;</a>"
     assert main_text(html) == "Café &lt; unbroken 😀"
