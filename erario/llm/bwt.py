@@ -1,19 +1,16 @@
 """Suffix sorting for many short strings, one column of symbols at a time.
 
-This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Round j inserts the suffix of length j of
+This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Each round inserts one more suffix of
 every string into the sorted suffixes found so far. Its place follows from the Burrows-Wheeler transform of those
 suffixes, and its common prefixes with its neighbours follow from theirs, so no two strings are ever compared.
 """
 
 import os
 import tempfile
-from contextlib import ExitStack
 from typing import BinaryIO
 
 import numpy as np
 
-_TERMINATOR = 0
-
 
 class _Column:
     """A column with one entry per sorted suffix, in a file that is only ever read or written from end to end."""
@@ -34,52 +31,66 @@ class _Column:
         self._size = len(values)
 
 
-def sort_suffixes(data: np.ndarray, offsets: np.ndarray, shortest: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of the non-empty strings ``data[offsets[i] : offsets[i + 1]]``, and its common prefixes.
 
-    Each string ends in a terminator of its own, so no prefix runs from one string into the next. The first
-    result gives the start in ``data`` of each suffix in order, or -1 if it has fewer than ``shortest`` bytes. The
-    second gives the number of bytes that each suffix shares with the one before.
+    The first result gives the start in ``data`` of each suffix, in order. The second gives the number of bytes
+    that each shares with the one before. Each string ends in a terminator of its own, so no prefix runs from one
+    string into the next.
     """
-    present = np.bincount(data, minlength=256) > 0
-    symbols = np.cumsum(present).astype(np.min_scalar_type(present.sum()))[data]
-    begins, cursors = offsets[:-1], offsets[1:]
-    strings, longest = len(begins), int(np.diff(offsets).max())
-    newest = np.arange(strings)
-
-    with ExitStack() as files:
-        bwt_file = _Column(files.enter_context(_spill_file()), symbols[cursors - 1])
-        lcp_file = _Column(files.enter_context(_spill_file()), np.zeros(strings, np.min_scalar_type(longest)))
-        start_file = _Column(files.enter_context(_spill_file()), np.empty(0, np.int32))
-        for length in range(1, longest + 1):
-            bwt, lcp = bwt_file.read(), lcp_file.read()
-            # Strings that still have symbols left, in the order that their next suffixes will have.
-            active = np.argsort(bwt[newest], kind="stable")[np.count_nonzero(cursors == begins) :]
-            begins, cursors = begins[active], cursors[active] - 1
-            newest, above, below = _extend(bwt, lcp, newest[active])
+    lengths = np.diff(offsets)
+    # The strings that have begun, and the row of each one's longest suffix so far, in the order of those rows.
+    begins = newest = np.empty(0, np.int64)
+    with _spill_file() as first, _spill_file() as second:
+        bwt_file, lcp_file = _Column(first, data[:0]), _Column(second, np.empty(0, np.min_scalar_type(lengths.max())))
+        # Strings are aligned on the left, so a short one begins late and the files stay short for longer.
+        for column in range(lengths.max(), -1, -1):
+            bwt, lcp, joining = bwt_file.read(), lcp_file.read(), offsets[:-1][lengths == column]
+            order = np.argsort(bwt[newest], kind="stable")
+            ranks, above, below = _extend(bwt, lcp, newest[order])
+            # A string begins with its empty suffix, and those of all strings come first.
+            extended = len(begins) + len(joining) + ranks
+            newest = np.concatenate([len(begins) + np.arange(len(joining)), extended])
+            begins = np.concatenate([joining, begins[order]])
 
             is_old = np.ones(len(bwt) + len(newest), bool)
             is_old[newest] = False
-            bwt_file.write(_merged(bwt, is_old, newest, np.where(cursors > begins, symbols[cursors - 1], _TERMINATOR)))
-            lcp = _merged(lcp, is_old, newest, above)
-            lcp[newest[below > 0] + 1] = below[below > 0]
+            bwt, lcp = _spread(bwt, is_old), _spread(lcp, is_old)
+            bwt[newest] = data[begins + column - 1]
+            lcp[extended[below > 0] + 1], lcp[extended] = below[below > 0], above
+            bwt_file.write(bwt)
             lcp_file.write(lcp)
-            if length >= shortest:
-                starts = start_file.read() if length > shortest else np.full(len(bwt), -1, np.int32)
-                start_file.write(_merged(starts, is_old, newest, cursors))
-        return start_file.read() if longest >= shortest else np.full(len(lcp), -1, np.int32), lcp
+    return _starts(bwt, np.flatnonzero(is_old), newest, begins), lcp[len(begins) :]
+
+
+def _starts(bwt: np.ndarray, preceded: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Where each non-empty suffix starts, by following every string from its own row to ever shorter suffixes.
+
+    ``preceded`` are the rows that have a symbol before them, which is all but those of the whole strings.
+    """
+    empty_suffixes = len(rows)
+    shorter = preceded[np.argsort(bwt[preceded], kind="stable")] - empty_suffixes
+    starts, rows = np.empty(len(shorter), np.int64), rows - empty_suffixes
+    while len(rows):
+        starts[rows] = positions
+        goes_on = shorter[rows] >= 0
+        rows, positions = shorter[rows[goes_on]], positions[goes_on] + 1
+    return starts
 
 
 def _extend(bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Prepend its symbol to the suffix in each of ``rows``: the new rows, and the prefixes shared above and below.
+    """Prepend its symbol to the suffix in each of ``rows``: the new ranks, and the prefixes shared above and below.
 
     The new neighbours extend the nearest rows with the same symbol, and share one byte more than those do.
     """
-    by_symbol = np.argsort(bwt, kind="stable")
-    chosen = np.zeros(len(bwt), bool)
-    chosen[rows] = True
-    ranks = np.flatnonzero(chosen.take(by_symbol))
-    previous, following = by_symbol.take(ranks - 1, mode="clip"), by_symbol.take(ranks + 1, mode="clip")
+    # Sorting symbol and row as one narrow integer is several times faster than a stable sort of the symbols.
+    row_bits = max(len(bwt).bit_length(), 24)
+    keys = bwt.astype(np.min_scalar_type(255 << row_bits)) << row_bits
+    keys |= np.arange(len(bwt), dtype=keys.dtype)
+    own_keys = keys[rows]
+    keys.sort()
+    ranks = np.searchsorted(keys, own_keys)
+    previous, following = (keys.take(ranks + step, mode="clip").astype(np.int64) % 2**row_bits for step in (-1, 1))
     with_next = np.append(lcp[1:], lcp[:1])
 
     def shared(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -88,14 +99,12 @@ def _extend(bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray) -> tuple[np.ndar
         least = np.minimum.reduceat(with_next, bounds)[::2][::-1]
         return np.where((upper < lower) & (bwt[upper] == bwt[lower]), least + 1, 0)
 
-    # Each string has a row for its empty suffix; the terminators that precede the ranks count the finished ones.
-    return ranks + len(rows), shared(previous, rows), shared(rows, following)
+    return ranks, shared(previous, rows), shared(rows, following)
 
 
-def _merged(old: np.ndarray, is_old: np.ndarray, rows: np.ndarray, new: np.ndarray) -> np.ndarray:
-    column = np.empty(len(is_old), old.dtype)
+def _spread(old: np.ndarray, is_old: np.ndarray) -> np.ndarray:
+    column = np.zeros(len(is_old), old.dtype)
     column[is_old] = old
-    column[rows] = new
     return column
 
 

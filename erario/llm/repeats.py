@@ -118,7 +118,7 @@ def _repeated_spans(texts: DataFrame, length: int, collection_size: int) -> Data
     )
     in_crowds = _search_crowds(rivals.join(crowds, "anchor", "left_semi"), length)
     copies = shared.where("is_copy").select(*_PLACE, "size")
-    return copies.unionByName(store(by_suffix_array.unionByName(in_crowds), "repeated-spans"))
+    return store(by_suffix_array, "repeated-spans").unionByName(copies).unionByName(in_crowds)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -194,13 +194,10 @@ def _search_collection(fragments: pa.Table, length: int) -> pa.Table:
     """The spans of windows that equal an earlier window of the same collection."""
     fragments = fragments.sort_by([(name, "ascending") for name in _PLACE])
     data, offsets = raw_bytes(fragments["content"])
-    suffixes, common = sort_suffixes(data, offsets, shortest=length)
-    windows, is_new = suffixes[suffixes >= 0], common[suffixes >= 0] < length
+    suffixes, common = sort_suffixes(data, offsets)
     # The fragments lie in corpus order, so the earliest of equal windows has the least position.
-    earliest = np.minimum.reduceat(windows, np.flatnonzero(is_new))
-    repeated = np.zeros(len(data), bool)
-    repeated[windows] = True
-    repeated[earliest] = False
+    repeated = np.ones(len(data), bool)
+    repeated[np.minimum.reduceat(suffixes, np.flatnonzero(common < length))] = False
 
     first, beyond = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     owners = np.searchsorted(offsets, first, side="right") - 1
