@@ -69,17 +69,30 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
-def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which lasts as long as the application.
 
     Unlike a checkpoint, the table is compressed, can be read by column and tells the optimizer its true size.
     The shuffle files behind it are released at once, so a chain of steps needs only the disk of its largest.
     """
-    spark = rows.sparkSession
-    table = f"{FileSystem(spark, shared_folder(spark)).temporary_folder(purpose)}/rows"
-    with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.partitionBy(*partition_by).parquet(table, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(table)
+    return _write_table(rows, _shared_storage(rows.sparkSession).temporary_folder(purpose))
+
+
+@contextmanager
+def store_briefly(rows: DataFrame, purpose: str, *partition_by: str) -> Iterator[DataFrame]:
+    """Like :func:`store`, for the length of a block, so that a stream does not pile up a table for each batch."""
+    with _shared_storage(rows.sparkSession).scratch_folder(purpose) as folder:
+        yield _write_table(rows, folder, *partition_by)
+
+
+def _shared_storage(spark: SparkSession) -> FileSystem:
+    return FileSystem(spark, shared_folder(spark))
+
+
+def _write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    with _setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
@@ -102,7 +115,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = FileSystem(spark, shared_folder(spark)).temporary_folder("modules")
+    folder = _shared_storage(spark).temporary_folder("modules")
     FileSystem(spark, folder).create(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder}/{name}")
 

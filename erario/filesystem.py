@@ -1,6 +1,8 @@
 """Small control files on whatever storage the session's Hadoop configuration reaches."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,16 @@ class FileSystem:
         self._store.deleteOnExit(self._at(name))
         return f"{self.root}/{name}"
 
+    @contextmanager
+    def scratch_folder(self, purpose: str) -> Iterator[str]:
+        """A :meth:`temporary_folder` that is removed as soon as the block ends."""
+        folder = self.temporary_folder(purpose)
+        try:
+            yield folder
+        finally:
+            self._store.delete(self._path(folder), True)
+            self._store.cancelDeleteOnExit(self._path(folder))
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all, unless it exists.
 

@@ -9,7 +9,7 @@ are for a person to confirm.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.execution import materialize, run_together
+from erario.execution import materialize, run_together, store
 from erario.functions import amounts, codes
 from erario.functions.text import SPACE, fold, trim
 from erario.operators import bayes, grid
@@ -34,7 +34,7 @@ def propose_lines(rows: DataFrame) -> DataFrame:
 
     A measure whose column the sheet lacks is not proposed.
     """
-    rows = materialize(classify_all(rows).select(*grid.SHEET_COLUMNS, "row_idx", "cells", *_FINDINGS))
+    rows = store(classify_all(rows).select(*grid.SHEET_COLUMNS, "row_idx", "cells", *_FINDINGS), "classified-rows")
     clean, rejected = rows.where(F.col("rejected").isNull()), rows.where(F.col("rejected").isNotNull())
     column_model, row_model = run_together(
         rows.sparkSession,

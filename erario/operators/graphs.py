@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each child and all its parents on the least of those parents."""
-    joined = edges.join(edges.groupBy("child").agg(F.min("parent").alias("least")), "child")
+    joined = edges.join(materialize(edges.groupBy("child").agg(F.min("parent").alias("least"))), "child")
     return joined.select(F.explode(F.array("child", "parent")).alias("child"), F.col("least").alias("parent"))
 
 

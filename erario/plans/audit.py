@@ -13,7 +13,7 @@ from erario.definition import TableDefinition
 from erario.execution import materialize, run_together
 from erario.functions.cases import first_case
 from erario.operators.ordering import aggregate_preceding, running_sum
-from erario.plans.extract import Counts, Extraction, count_files, read_sheets, store_sheets
+from erario.plans.extract import Counts, Extraction, count_files, read_sheets, stored_sheets
 from erario.plans.loads import JOBS, RELOAD_JOBS, UPSERT_JOBS, Job, LoadRefused, choose_together, warehouse_in_force
 from erario.plans.run_log import Step, log_line, logged_steps
 from erario.sinks.folder import ParquetFolder
@@ -154,12 +154,11 @@ def _attempt_all(outcomes: list[Outcome], files: DataFrame, warehouse: Warehouse
         chosen = choose_together([outcome.job for outcome in outcomes], files)
         _reach(Step.FOUND, *outcomes)
         _reach(Step.READING, *outcomes)
-        sheets = store_sheets(read_sheets(files, chosen))
-        _reach(Step.READ, *outcomes)
+        with stored_sheets(read_sheets(files, chosen)) as sheets:
+            _reach(Step.READ, *outcomes)
+            run_together(warehouse.spark, *(partial(_attempt, each, sheets, warehouse, strict) for each in outcomes))
     except Exception as error:
         _reach(Step.FAILED, *outcomes, error=error)
-    else:
-        run_together(warehouse.spark, *(partial(_attempt, outcome, sheets, warehouse, strict) for outcome in outcomes))
 
 
 def _attempt(outcome: Outcome, sheets: DataFrame, warehouse: Warehouse, strict: bool) -> None:

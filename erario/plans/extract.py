@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -9,9 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario import execution
 from erario.definition import TableDefinition
-from erario.execution import materialize_and_measure, run_together
+from erario.execution import materialize_and_measure, run_together, store_briefly
 from erario.operators import grid
 from erario.operators.membership import probably_among
 from erario.sinks.table import Table
@@ -93,9 +93,9 @@ def read_sheets(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     return read_sheets(files.join(ids, "doc_id", "left_semi"))
 
 
-def store_sheets(sheets: DataFrame) -> DataFrame:
+def stored_sheets(sheets: DataFrame) -> AbstractContextManager[DataFrame]:
     """Decode now and file the rows by statement, so that each statement reads only its own and no workbook twice."""
-    return execution.store(sheets, "sheets", "dataset")
+    return store_briefly(sheets, "sheets", "dataset")
 
 
 def classify_sheets(sheets: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> Extraction:
@@ -106,7 +106,8 @@ def classify_sheets(sheets: DataFrame, statements: Sequence[Statement] = STATEME
 
 def extract(files: DataFrame, chosen: DataFrame | None = None) -> Extraction:
     """Read and classify the files of all three statements in one pass over the store."""
-    return classify_sheets(store_sheets(read_sheets(files, chosen)))
+    with stored_sheets(read_sheets(files, chosen)) as sheets:
+        return classify_sheets(sheets)
 
 
 def _classify_one(sheets: DataFrame, statement: Statement) -> tuple[DataFrame, Counts]:
@@ -151,13 +152,13 @@ def archive_sheets(store: DataFrame, warehouse: Warehouse) -> DataFrame:
     files = catalog.catalog(store)
     archived = table.read().where(F.col("row_idx") == 0).select("doc_id", F.col("received_at").alias("modified_at"))
     fresh = files.select(*archived.columns).join(archived, archived.columns, "left_anti")
-    sheets = store_sheets(read_sheets(files, fresh)).withColumnRenamed("modified_at", "received_at")
-    readable, unreadable = sheets.where(F.col("read_error").isNull()), workbooks.unreadable(sheets)
-    # The new rows go in last: until then the files still count as fresh, so a run that stops can be repeated.
-    set_aside.merge(unreadable)
-    set_aside.delete(readable.where(F.col("row_idx") == 0).select("doc_id"))
-    table.delete(unreadable.select("doc_id"))
-    table.merge(readable.select(*SHEET_ROWS.columns), ["doc_id"])
+    with stored_sheets(read_sheets(files, fresh).withColumnRenamed("modified_at", "received_at")) as sheets:
+        readable, unreadable = sheets.where(F.col("read_error").isNull()), workbooks.unreadable(sheets)
+        # The new rows go in last: until then the files still count as fresh, so a run that stops can be repeated.
+        set_aside.merge(unreadable)
+        set_aside.delete(readable.where(F.col("row_idx") == 0).select("doc_id"))
+        table.delete(unreadable.select("doc_id"))
+        table.merge(readable.select(*SHEET_ROWS.columns), ["doc_id"])
     return table.read()
 
 

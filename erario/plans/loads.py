@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from erario.execution import materialize, run_together
 from erario.functions.money import finite
 from erario.operators.loads import PERIOD, in_force
-from erario.plans.extract import Extraction, classify_sheets, extract, file_reports, read_sheets, store_sheets
+from erario.plans.extract import Extraction, classify_sheets, extract, file_reports, read_sheets, stored_sheets
 from erario.plans.maintenance import adopt_lines
 from erario.sinks.loader import require_valid_keys
 from erario.sinks.table import Table
@@ -186,9 +186,8 @@ def load_year(
     """
     jobs = [YearUpsert(statement, (prefixes or {}).get(statement), year=year) for statement in statements]
     files = catalog.catalog(store, {job.statement: job.folder for job in jobs})
-    sheets = store_sheets(read_sheets(files, choose_together(jobs, files)))
 
-    def load(job: Job) -> DataFrame:
+    def load(job: Job, sheets: DataFrame) -> DataFrame:
         extraction = job.transform(sheets)
         try:
             job.admit(extraction, warehouse)
@@ -197,7 +196,9 @@ def load_year(
             _LOG.warning("%s", refusal)
         return extraction.files()
 
-    return reduce(DataFrame.unionByName, run_together(warehouse.spark, *(partial(load, job) for job in jobs)))
+    with stored_sheets(read_sheets(files, choose_together(jobs, files))) as sheets:
+        reports = run_together(warehouse.spark, *(partial(load, job, sheets) for job in jobs))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def choose_together(jobs: Sequence[Job], files: DataFrame) -> DataFrame:
