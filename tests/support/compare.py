@@ -6,7 +6,6 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from erario.sources.tables import SCHEMAS
 from erario.sql_files import load_sql
 
 
@@ -32,10 +31,8 @@ def assert_same_rows(actual, expected):
 
 def run_sql(name, data_dir):
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(load_sql(name)).to_arrow_table()
 
 
