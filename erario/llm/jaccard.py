@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import store
+from erario.execution import lookup_side, store
 from erario.llm.arrays import rows_array
 from erario.llm.frames import restore, set_aside, text_of, text_udf
 from erario.llm.links import LINK_SUMMARY, classes_of, numbered, summarize_links
@@ -77,7 +77,10 @@ def _digest() -> Column:
 
 
 def _visits(nodes: DataFrame, block_texts: int) -> DataFrame:
-    """The nodes that share a bucket, each with its ``block`` and the ``others`` that hold its possible partners."""
+    """The nodes that share a bucket, each with its ``block`` and the ``others`` that hold its possible partners.
+
+    Each summary is stored before it is joined back, the shape in which adaptive execution can split a hot key.
+    """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("count"))
     shared = store(shared.where(F.col("count") > 1).drop("count"), "shared-buckets")
@@ -86,12 +89,12 @@ def _visits(nodes: DataFrame, block_texts: int) -> DataFrame:
     # Near copies nearly always share a bucket with the first of their group, and so get the same home.
     homes = members.groupBy("node").agg(F.min("home").alias("home")).join(nodes.select("node", "size"), "node")
     share = F.greatest(F.col("size") / _BLOCK_BYTES, F.lit(1 / block_texts))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts"))
+    parts = lookup_side(homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts")))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))
     blocks = store(homes.join(parts, "home").select("node", block.alias("block")), "text-blocks")
 
     placed = members.join(blocks, "node")
-    present = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
+    present = store(placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks")), "bucket-blocks")
     others = F.array_distinct(F.flatten(F.collect_list("blocks")))
     return placed.join(present, "bucket").groupBy("node", "block").agg(others.alias("others"))
 

@@ -53,7 +53,8 @@ def classes_of(items: DataFrame, summaries: DataFrame) -> DataFrame:
         summaries.select(F.col("node").alias("a"), F.col("root").alias("b")),
     )
     seniority = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")
-    leaders = members.groupBy("component").agg(F.min(seniority).alias("leader"))
+    # Stored, so that adaptive execution can split a very large class in the join.
+    leaders = store(members.groupBy("component").agg(F.min(seniority).alias("leader")), "class-leaders")
     return members.join(leaders, "component").select(
         "digest",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

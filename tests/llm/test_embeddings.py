@@ -1,7 +1,6 @@
 import math
 from itertools import product
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -9,9 +8,8 @@ from erario.llm.hilbert import hilbert_keys
 from erario.llm.neighbours import build_index
 from erario.llm.queries import duplicate_embeddings, nearest_embeddings
 from erario.llm.semantic_duplicates import semantic_duplicates
-from erario.sql_files import load_sql
 from tests.llm.corpus import EMBEDDINGS, classes_by_brute_force, data_folder, with_clashing_columns
-from tests.support.compare import values
+from tests.support.compare import assert_matches_sql, values
 from tests.support.tables import frame
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
@@ -101,8 +99,6 @@ def test_the_query_agrees_with_its_sql(spark, tmp_path):
     points = np.random.default_rng(4).normal(size=(200, 4)).tolist()
     rows = [(n, point, [None, 1, 2][n % 3]) for n, point in enumerate([*points, *UNUSABLE])]
     folder = data_folder(tmp_path, embeddings=rows)
-    with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/embeddings.parquet").create_view("embeddings")
-        expected = values(database.sql(load_sql("duplicate_embeddings")).to_arrow_table())
-    assert any(not kept for *_, kept in expected)
-    assert values(duplicate_embeddings(spark, folder)) == expected
+    found = duplicate_embeddings(spark, folder)
+    assert not found.where("NOT kept").isEmpty()
+    assert_matches_sql(found, "duplicate_embeddings", folder)
