@@ -10,8 +10,8 @@ collections of short strings in a way that keeps equal windows together:
    repeats nothing. Of identical fragments the earliest stands for all, and the others go whole.
 3. The remaining fragments get their bytes and are dealt by anchor into collections. Each collection's suffixes
    are sorted column by column (:mod:`erario.llm.bwt`); equal windows are then neighbours with a long common prefix.
-4. An anchor with too many different fragments for a collection is split into its single windows, which are
-   grouped by their bytes.
+4. The fragments of an anchor that has too many for one collection go through the same steps again, with longer
+   anchors. In the end an anchor is a whole window, whose fragments are all identical.
 """
 
 from collections.abc import Iterator
@@ -25,17 +25,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.execution import ship_package, store
-from erario.llm.arrays import SpanHashes, chunked, raw_bytes
+from erario.llm.arrays import SpanHashes, raw_bytes
 from erario.llm.bwt import sort_suffixes
 from erario.llm.frames import restore, set_aside
 
 _DOCUMENT = ["doc_id", "variant"]
+_TEXT = [*_DOCUMENT, "origin"]
 _PLACE = [*_DOCUMENT, "start"]
 _SPAN = "doc_id bigint, variant int, start int, size int"
 
+_ANCHOR_SHARES = (1 / 3, 0.9, 1)
 _SEGMENT_WINDOWS = 2**16
 _POSITION_MASK = np.uint64(2**20 - 1)
-_CUT_BYTES = 16 * 2**20
+_BATCH_FRAGMENTS = 2**19
 _LANE_ROWS = 16
 
 
@@ -56,7 +58,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, collection_size: int = 20
     ship_package(docs.sparkSession)
     document = {"doc_id": F.col("doc_id").cast("bigint"), "variant": F.hash("text")}
     texts = docs.select(*(value.alias(name) for name, value in document.items()), F.col("text").cast("binary"))
-    spans = _repeated_spans(texts.dropna(), length, collection_size)
+    anchor_lengths = sorted({ceil(length * share) for share in _ANCHOR_SHARES})
+    spans = _repeated_spans(texts.dropna().withColumn("origin", F.lit(0)), length, anchor_lengths, collection_size)
     bounds = spans.groupBy(*_DOCUMENT).agg(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list(F.col("start") + F.col("size"))).alias("ends"),
@@ -101,54 +104,65 @@ def _gaps(body: Column, runs: Column) -> Column:
     return F.zip_with(starts, ends, lambda start, end: F.substr(body, start + 1, end - start))
 
 
-def _repeated_spans(texts: DataFrame, length: int, collection_size: int) -> DataFrame:
-    """Spans that together cover exactly the windows which have occurred before."""
-    fragments = texts.mapInArrow(partial(_cut, length=length), f"{_SPAN}, anchor bigint, digest bigint, lane int")
+def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: list[int], collection_size: int) -> DataFrame:
+    """Spans that cover just the windows which occurred before. A ``text`` lies at ``origin`` in its document."""
+    anchor_length, *longer_anchors = anchor_lengths
+    cut = partial(_cut, length=length, anchor_length=anchor_length)
+    fragments = texts.mapInArrow(cut, f"{_SPAN}, origin int, anchor bigint, digest bigint, lane int")
     shared = store(_fold_identical(fragments), "shared-fragments")
+    spans = shared.where("is_copy").select(*_PLACE, "size")
     rivals = store(_with_bytes(shared.where(~F.col("is_copy")), texts), "rival-fragments")
-
-    crowds = rivals.groupBy("anchor").count().where(F.col("count") > collection_size)
-    crowds = store(crowds.select("anchor"), "crowded-anchors")
     collection = F.pmod(F.xxhash64("anchor"), F.lit(max(ceil(rivals.count() / collection_size), 1)))
-    by_suffix_array = (
-        rivals.join(crowds, "anchor", "left_anti")
-        .withColumn("collection", collection)
-        .groupBy("collection")
-        .applyInArrow(lambda members: _search_collection(members, length), _SPAN)
-    )
-    in_crowds = _search_crowds(rivals.join(crowds, "anchor", "left_semi"), length)
-    copies = shared.where("is_copy").select(*_PLACE, "size")
-    return store(by_suffix_array, "repeated-spans").unionByName(copies).unionByName(in_crowds)
+
+    crowds = store(rivals.groupBy("anchor").count().where(F.col("count") > collection_size), "crowded-anchors")
+    if longer_anchors and not crowds.isEmpty():
+        in_crowds = rivals.join(crowds, "anchor", "left_semi").select(*_PLACE, "content").toDF(*_TEXT, "text")
+        in_crowds = store(in_crowds, "crowded-fragments")
+        spans = spans.unionByName(_repeated_spans(in_crowds, length, longer_anchors, collection_size))
+        rivals = rivals.join(crowds, "anchor", "left_anti")
+    collections = rivals.withColumn("collection", collection).groupBy("collection")
+    found = collections.applyInArrow(lambda members: _search_collection(members, length), _SPAN)
+    return spans.unionByName(store(found, "repeated-spans"))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The fragments of texts. Those of one anchor are dealt into lanes, a few from each batch to a lane."""
-    for batch in chunked(batches, _CUT_BYTES):
+def _cut(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+    """The fragments of texts. Long texts are cut segment by segment, so that the working arrays stay small."""
+    for batch in batches:
         data, offsets = raw_bytes(batch["text"])
-        parts = []
+        parts, count = [], 0
         for row, text in enumerate(np.split(data, offsets[1:-1])):
             for begin in range(0, len(text) - length + 1, _SEGMENT_WINDOWS):
-                starts, *rest = _fragments(text[begin : begin + _SEGMENT_WINDOWS + length - 1], length)
+                starts, *rest = _fragments(text[begin : begin + _SEGMENT_WINDOWS + length - 1], length, anchor_length)
                 parts.append((np.full(len(starts), row), starts + begin, *rest))
+                count += len(starts)
+                if count >= _BATCH_FRAGMENTS:
+                    yield _fragment_rows(batch, parts)
+                    parts, count = [], 0
         if parts:
-            rows, starts, sizes, anchors, digests = map(np.concatenate, zip(*parts))
-            lanes = pd.Series(anchors).groupby(anchors, sort=False).cumcount().to_numpy() // _LANE_ROWS
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(rows) for name in _DOCUMENT},
-                    "start": starts.astype(np.int32),
-                    "size": sizes.astype(np.int32),
-                    "anchor": anchors.view(np.int64),
-                    "digest": digests.view(np.int64),
-                    "lane": lanes.astype(np.int32),
-                }
-            )
-
-
-def _fragments(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+            yield _fragment_rows(batch, parts)
+
+
+def _fragment_rows(texts: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """The fragments of one anchor are dealt into lanes, a few from each batch to a lane, so that none runs hot."""
+    rows, starts, sizes, anchors, digests = map(np.concatenate, zip(*parts))
+    origins = texts["origin"].to_numpy()[rows]
+    lanes = pd.Series(anchors).groupby(anchors, sort=False).cumcount().to_numpy() // _LANE_ROWS
+    return pa.record_batch(
+        {
+            **{name: texts[name].take(rows) for name in _DOCUMENT},
+            "start": origins + starts.astype(np.int32),
+            "size": sizes.astype(np.int32),
+            "origin": origins,
+            "anchor": anchors.view(np.int64),
+            "digest": digests.view(np.int64),
+            "lane": lanes.astype(np.int32),
+        }
+    )
+
+
+def _fragments(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """The starts, sizes, anchor hashes and own hashes of the fragments of one string."""
     hashes = SpanHashes(data)
-    anchor_length = ceil(length / 3)
     anchors = hashes.of_length(anchor_length)
     # With its position in the low bits, the least value of a window names its leftmost least anchor.
     least = (anchors & ~_POSITION_MASK) | np.arange(len(anchors), dtype=np.uint64)
@@ -176,17 +190,18 @@ def _fold_identical(fragments: DataFrame) -> DataFrame:
     )
     from_repeated_row = same["doc_id"] & same["variant"] & same["start"]
     wanted = (same["digest"] | has_rivals) & ~from_repeated_row
-    judged = fragments.select("anchor", *_PLACE, "size", same["digest"].alias("is_copy"), wanted.alias("wanted"))
-    return judged.where("wanted").drop("wanted")
+    judged = fragments.withColumns({"is_copy": same["digest"], "wanted": wanted})
+    return judged.where("wanted").drop("wanted", "digest", "lane")
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = fragments.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("anchor", "start", "size")).alias("wanted"))
+    wanted = fragments.groupBy(*_TEXT).agg(F.collect_set(F.struct("anchor", "start", "size")).alias("wanted"))
 
     def filled(fragment: Column) -> Column:
-        return fragment.withField("content", F.substr(F.col("text"), fragment["start"] + 1, fragment["size"]))
+        content = F.substr("text", fragment["start"] - F.col("origin") + 1, fragment["size"])
+        return fragment.withField("content", content)
 
-    found = texts.dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT)
+    found = texts.dropDuplicates(_TEXT).join(wanted, _TEXT)
     return found.select(*_DOCUMENT, F.inline(F.transform("wanted", filled)))
 
 
@@ -204,16 +219,3 @@ def _search_collection(fragments: pa.Table, length: int) -> pa.Table:
     starts = fragments["start"].to_numpy()[owners] + first - offsets[owners]
     spans = {"start": starts.astype(np.int32), "size": (beyond - first + length - 1).astype(np.int32)}
     return pa.table({name: fragments[name].take(owners) for name in _DOCUMENT} | spans)
-
-
-def _search_crowds(fragments: DataFrame, length: int) -> DataFrame:
-    """The same as :func:`_search_collection` by an aggregation and a join, for anchors of any popularity."""
-    shifts = fragments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("size") - length)))
-    windows = shifts.select(
-        F.unhex(F.md5(F.substr("content", F.col("shift") + 1, F.lit(length)))).alias("window"),
-        F.struct(*_DOCUMENT, (F.col("start") + F.col("shift")).alias("start")).alias("place"),
-    )
-    earliest = windows.groupBy("window").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
-    earliest = store(earliest.where(F.col("count") > 1), "earliest-windows")
-    later = windows.join(earliest, "window").where(F.col("place") != F.col("earliest"))
-    return later.select("place.*", F.lit(length).alias("size"))
