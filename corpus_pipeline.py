@@ -5,7 +5,7 @@ last return the columns of their input. Rows with nulls, repeated rows and empty
 operators in :mod:`erario.llm` describe, and a stage's working columns never clash with those of the documents.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.execution import store
@@ -76,6 +76,6 @@ def _exposing(docs: DataFrame, *inputs: str) -> DataFrame:
     return set_aside(docs, **{name: F.col(name) for name in inputs if name in docs.columns})
 
 
-def _without_text():
+def _without_text() -> Column:
     """The struct of :func:`_exposing` with a null text, so that a shuffle does not carry the text twice."""
     return F.col("row").withField("text", F.lit(None).cast("string"))

@@ -14,7 +14,7 @@ collections of short strings in a way that keeps equal windows together:
    anchors. In the end an anchor is a whole window, whose fragments are all identical.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
 
@@ -70,26 +70,33 @@ def remove_repeats(docs: DataFrame, length: int = 100, collection_size: int = 20
         F.coalesce("row.text", F.lit("")).cast("binary").alias("body"),
         F.coalesce(_maximal_runs(F.col("starts"), F.col("ends")), F.array()).alias("removed"),
     )
-    gaps = F.transform(_gaps(F.col("body"), F.col("removed")), lambda gap: F.hex(gap))
+    gaps = F.transform(_once(F.col("body"), lambda body: _gaps(body, F.col("removed"))), lambda gap: F.hex(gap))
     kept = F.when(F.size("removed") == 0, F.col("body")).otherwise(F.unhex(F.array_join(gaps, "")))
     return restore(marked, removed=F.col("removed"), kept=kept)
 
 
 def kept_text(deduplicated: DataFrame) -> DataFrame:
     """Replace ``text`` in a result of :func:`remove_repeats` by its characters that lost no byte."""
-    rows = set_aside(deduplicated, body=F.col("text").cast("binary"))
-    body, removed = F.col("body"), F.col("row.removed")
+    removed = F.col("removed")
 
-    def to_boundary(offset: Column, step: int) -> Column:
-        tried = [offset + step * distance for distance in range(4)]
-        continues = [F.substr(body, at + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in tried]
-        return F.coalesce(*(F.when((at >= 0) & ~inside, at) for at, inside in zip(tried, continues)), offset)
+    def whole_characters(body: Column) -> Column:
+        def to_boundary(offset: Column, step: int) -> Column:
+            tried = [offset + step * distance for distance in range(4)]
+            continues = [F.substr(body, at + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in tried]
+            return F.coalesce(*(F.when((at >= 0) & ~inside, at) for at, inside in zip(tried, continues)), offset)
 
-    def widened(run: Column) -> Column:
-        return F.struct(to_boundary(run["start"], -1).alias("start"), to_boundary(run["end"], 1).alias("end"))
+        def widened(run: Column) -> Column:
+            return F.struct(to_boundary(run["start"], -1).alias("start"), to_boundary(run["end"], 1).alias("end"))
 
-    rest = F.array_join(_gaps(body, F.transform(removed, widened)).cast("array<string>"), "")
-    return restore(rows, text=F.when(F.size(removed) == 0, F.col("row.text")).otherwise(rest))
+        return F.array_join(_gaps(body, F.transform(removed, widened)).cast("array<string>"), "")
+
+    rest = _once(F.col("text").cast("binary"), whole_characters)
+    return deduplicated.withColumn("text", F.when(F.size(removed) == 0, F.col("text")).otherwise(rest))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda variable. Inlined by the optimizer, a whole text would be copied for every run."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _maximal_runs(starts: Column, ends: Column) -> Column:
