@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.execution import lookup_side
-from erario.llm.arrays import SpanHashes, offsets_of, owners_of, ranges, raw_bytes
+from erario.llm.arrays import SpanHashes, chunk_slices, offsets_of, owners_of, ranges, raw_bytes
 from erario.llm.frames import draw, text_of, text_udf, with_fields
 from erario.llm.words import Words
 
@@ -23,7 +23,8 @@ UNDETERMINED = "und"
 
 _LETTER = r"\pL"
 _BUCKET_BITS = 17
-_SUBWORD_LENGTHS = (1, 2, 3, 4)
+_LONGEST_SUBWORD = 4
+_WORD_BYTES_AT_ONCE = 2**16
 _DIMENSIONS = 12
 _PASSAGE_WORDS = np.array([1, 2, 4, 8, 16])
 _BATCH_PASSAGES = 64
@@ -75,12 +76,11 @@ class LanguageModel:
 
     def _word_sums(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """For each distinct word, its number of subwords and their summed weights for each language."""
-        size = len(words.vocabulary)
-        counts, sums = np.zeros(size), np.zeros((len(self.languages), size))
-        for word, bucket in _subwords(words):
-            counts += np.bincount(word, minlength=size)
+        counts, sums = np.zeros(len(words.vocabulary)), np.zeros((len(self.languages), len(words.vocabulary)))
+        for entries, sizes, buckets in _subwords(words):
+            counts[entries] = sizes
             for total, weights in zip(sums, self.weights):
-                total += np.bincount(word, weights.take(bucket), size)
+                total[entries] = np.add.reduceat(weights.take(buckets), offsets_of(sizes)[:-1])
         return counts, sums
 
 
@@ -118,19 +118,23 @@ def _sample(docs: DataFrame, sample_bytes: int) -> pa.Table:
     return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
-def _subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each subword length, the vocabulary entry and the bucket of every subword of the words with a letter."""
+def _subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some vocabulary entries with a letter at a time: the entries, their numbers of subwords, and those buckets."""
     lettered = np.flatnonzero(words.matching(_LETTER))
-    data, offsets = raw_bytes(pc.binary_join_element_wise(" ", words.vocabulary.take(lettered).cast("string"), " ", ""))
-    starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    owners = np.repeat(lettered, np.diff(np.searchsorted(starts, offsets)))
-    hashes = SpanHashes(data)
-    for length in _SUBWORD_LENGTHS:
-        first, last = owners[: max(len(owners) - length + 1, 0)], owners[length - 1 :]
-        # The space that marks a word's ends says nothing by itself.
-        inside = first == last if length > 1 else data[starts[:-1]] != ord(" ")
-        buckets = hashes.between(starts[: len(first)], starts[length:]) >> (64 - _BUCKET_BITS)
-        yield first[inside], buckets[inside].astype(np.int32)
+    padded = pc.binary_join_element_wise(" ", words.vocabulary.take(lettered).cast("string"), " ", "")
+    for part in chunk_slices(padded, _WORD_BYTES_AT_ONCE):
+        data, offsets = raw_bytes(padded[part])
+        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        starts, word_bounds, hashes = characters[:-1], np.searchsorted(characters, offsets), SpanHashes(data)
+        room = np.repeat(word_bounds[1:], np.diff(word_bounds)) - np.arange(len(starts))
+        buckets, is_subword = (np.zeros((len(starts), _LONGEST_SUBWORD), kind) for kind in (np.int32, bool))
+        for length in range(1, _LONGEST_SUBWORD + 1):
+            ends = characters[length:]
+            buckets[: len(ends), length - 1] = hashes.between(starts[: len(ends)], ends) >> (64 - _BUCKET_BITS)
+            # The space that marks a word's ends says nothing by itself.
+            is_subword[:, length - 1] = room >= length if length > 1 else data[starts] != ord(" ")
+        sizes = np.add.reduceat(is_subword.ravel(), word_bounds[:-1] * _LONGEST_SUBWORD, dtype=np.int64)
+        yield lettered[part], sizes, buckets[is_subword]
 
 
 def _passages(
@@ -146,8 +150,9 @@ def _descend(
     words: Words, labels: np.ndarray, texts: np.ndarray, steps: int, random: np.random.Generator
 ) -> np.ndarray:
     """Minibatch SGD on short passages, which teaches the rare subwords that short texts depend on."""
-    owners, buckets = map(np.concatenate, zip(*_subwords(words)))
-    buckets, sizes = buckets[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words.vocabulary))
+    entries, entry_sizes, buckets = map(np.concatenate, zip(*_subwords(words)))
+    sizes = np.zeros(len(words.vocabulary), np.int64)
+    sizes[entries] = entry_sizes
     firsts, targets = offsets_of(sizes), np.eye(labels.max() + 1)
     embeddings = np.zeros((_DIMENSIONS, 2**_BUCKET_BITS))
     output = random.normal(size=(len(targets), _DIMENSIONS)) / np.sqrt(_DIMENSIONS)
