@@ -13,12 +13,12 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.execution import store
 from erario.llm.arrays import as_matrix, rows_array
-from erario.llm.frames import bounded_sample, draw, text_of, text_udf, top_per_group, with_fields
+from erario.llm.frames import bounded_sample, draw, text_of, text_udf, with_fields
 from erario.llm.quality_views import CONTENT_WIDTH, content_view, metadata_facts, metadata_view
 from erario.llm.words import WORD_CHARACTER
 
@@ -89,7 +89,7 @@ def train_quality_model(
     known = bounded_sample(labelled, labelled.count(), max_labelled, F.col("lot")).toArrow()
     model, unlabelled = _fit(known, dict.fromkeys(VIEWS, known[:0])), features.where(F.isnull("label"))
     for exchange in range(1, exchanges + 1):
-        verdicts = confident_verdicts(model, unlabelled, exchange * labels_per_exchange, confidence)
+        verdicts = confident_verdicts(model, unlabelled, labels_per_exchange, exchange, confidence)
         model = _fit(known, {view: verdicts.filter(pc.field("teacher") != view).sort_by("lot") for view in VIEWS})
     return model
 
@@ -109,9 +109,12 @@ def _features(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return store(voted.select("lot", *VIEWS, label), "quality-views")
 
 
-def confident_verdicts(model: QualityModel, unlabelled: DataFrame, count: int, confidence: float) -> pa.Table:
-    """Up to ``count`` documents for each ``teacher`` view, with the ``label`` that it is surest of.
+def confident_verdicts(
+    model: QualityModel, unlabelled: DataFrame, pools: int, per_pool: int, confidence: float
+) -> pa.Table:
+    """The documents whose ``label`` each ``teacher`` view is surest of, a few from each of many random pools.
 
+    The pools together hold all documents, and are shared between the labels in the proportion of the classes.
     A verdict against which the other view has real evidence is withheld, so a weak view cannot unteach a strong one.
     """
 
@@ -129,9 +132,9 @@ def confident_verdicts(model: QualityModel, unlabelled: DataFrame, count: int, c
     both_ways = F.inline(F.array(*(verdict(*roles) for roles in permutations(VIEWS))))
     verdicts = unlabelled.withColumn("odds", log_odds(*VIEWS)).select("lot", *VIEWS, both_ways)
     confident = verdicts.where((F.col("doubt") <= np.log(1 / confidence - 1)) & (F.col("dissent") < _MAX_DISSENT))
-    good = ceil(count * _sigmoid(model.prior))
-    ranked = top_per_group(confident, ["teacher", "label"], ["doubt", "lot"], count)
-    return ranked.where(F.col("rank") <= F.when(F.col("label") == 1, good).otherwise(count - good)).toArrow()
+    own_pools = F.lit([ceil(pools * _sigmoid(odds)) for odds in (-model.prior, model.prior)])[F.col("label")]
+    pool = Window.partitionBy("teacher", "label", F.floor(F.col("lot") * own_pools)).orderBy("doubt", "lot")
+    return confident.withColumn("rank", F.row_number().over(pool)).where(F.col("rank") <= per_pool).toArrow()
 
 
 def _matrix(view: str, rows: pa.Table) -> np.ndarray:
