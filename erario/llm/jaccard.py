@@ -17,6 +17,7 @@ from erario.llm.frames import restore, set_aside, text_of, text_udf
 from erario.llm.links import LINK_SUMMARY, classes_of, numbered, summarize_links
 from erario.llm.minhash import Similarity, signatures_of
 from erario.llm.words import WORD_CHARACTER
+from erario.operators.membership import probably_among
 
 _BLOCK_BYTES = 4 * 2**20
 
@@ -100,7 +101,9 @@ def _visits(nodes: DataFrame, block_texts: int) -> DataFrame:
 
 
 def _with_text(visits: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = visits.join(nodes.select("node", "digest", "copies", "first_id"), "node")
+    """Add each node's text. Most texts have no candidate, and are passed over where they are read."""
+    wanted = store(visits.join(nodes.select("node", "digest", "copies", "first_id"), "node"), "candidates")
+    texts = probably_among(texts, wanted.select(F.col("first_id").alias("doc_id")), "doc_id")
     first_copy = (wanted["digest"] == texts["digest"]) & wanted["first_id"].eqNullSafe(texts["doc_id"])
     found = wanted.join(texts, first_copy).select("node", "copies", "block", "others", "text")
     return store(found.dropDuplicates(["node"]), "candidate-texts")
