@@ -1,6 +1,6 @@
 """Suffix sorting for many short strings, one column of symbols at a time.
 
-This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Each round inserts one more suffix of
+This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Each pass inserts one more suffix of
 every string into the sorted suffixes found so far. Its place follows from the Burrows-Wheeler transform of those
 suffixes, and its common prefixes with its neighbours follow from theirs, so no two strings are ever compared.
 """

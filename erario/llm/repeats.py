@@ -1,7 +1,7 @@
 """Removal of every passage that has occurred earlier in a corpus, by suffix arrays.
 
 A *window* is a string of the length from which a repeat counts. One suffix array over the whole corpus would
-need as many rounds as its longest text has bytes, in one place. So the corpus is first dealt into small
+need as many passes as its longest text has bytes, in one place. So the corpus is first dealt into small
 collections of short strings in a way that keeps equal windows together:
 
 1. Each window has an *anchor*, its substring of a fixed length with the least hash. Consecutive windows with the
@@ -28,6 +28,7 @@ from erario.execution import ship_package, store
 from erario.llm.arrays import SpanHashes, raw_bytes
 from erario.llm.bwt import sort_suffixes
 from erario.llm.frames import restore, set_aside
+from erario.operators.membership import probably_among
 
 _DOCUMENT = ["doc_id", "variant"]
 _TEXT = [*_DOCUMENT, "origin"]
@@ -59,7 +60,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, collection_size: int = 20
     document = {"doc_id": F.col("doc_id").cast("bigint"), "variant": F.hash("text")}
     texts = docs.select(*(value.alias(name) for name, value in document.items()), F.col("text").cast("binary"))
     anchor_lengths = sorted({ceil(length * share) for share in _ANCHOR_SHARES})
-    spans = _repeated_spans(texts.dropna().withColumn("origin", F.lit(0)), length, anchor_lengths, collection_size)
+    # A literal 0 would be folded out of some shuffle keys but not others, and the texts then shuffled twice.
+    origin = F.least(F.octet_length("text"), F.lit(0))
+    spans = _repeated_spans(texts.dropna().withColumn("origin", origin), length, anchor_lengths, collection_size)
     bounds = spans.groupBy(*_DOCUMENT).agg(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list(F.col("start") + F.col("size"))).alias("ends"),
@@ -208,7 +211,7 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
         content = F.substr("text", fragment["start"] - F.col("origin") + 1, fragment["size"])
         return fragment.withField("content", content)
 
-    found = texts.dropDuplicates(_TEXT).join(wanted, _TEXT)
+    found = probably_among(texts, fragments, "doc_id").dropDuplicates(_TEXT).join(wanted, _TEXT)
     return found.select(*_DOCUMENT, F.inline(F.transform("wanted", filled)))
 
 
