@@ -7,11 +7,22 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, ship_package
-from erario.llm.arrays import chunk_slices
+from erario.llm.arrays import CHUNK_BYTES, chunk_slices
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HEATS = 256
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package and, unless the session says otherwise, small batches.
+
+    A batch of texts is held several times over outside the heap, by the executor and by its worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, CHUNK_BYTES)
+
+
 def text_of(column: str = "text") -> Column:
     """A text as tasks want it: valid UTF-8, and empty in place of null."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -19,7 +30,7 @@ def text_of(column: str = "text") -> Column:
 
 def text_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls ``function`` on Arrow arrays, a few megabytes of its first argument at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(c[rows] for c in columns)) for rows in chunk_slices(columns[0])])

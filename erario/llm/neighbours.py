@@ -20,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.execution import ship_package, store
+from erario.execution import store
 from erario.llm.arrays import as_matrix, rows_array
-from erario.llm.frames import bounded_sample, draw, tiled, top_per_group
+from erario.llm.frames import bounded_sample, draw, prepare_workers, tiled, top_per_group
 from erario.llm.hilbert import Curve
 from erario.llm.vectors import is_usable, usual_dimension
 
@@ -91,7 +91,7 @@ def build_index(
     ``range_rows`` are fitted on a sample of at most ``sample_values`` numbers; where that is too coarse for the
     table, ranges are longer, and are split when they are searched.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     dimension = usual_dimension(vectors)
     # Ties go to the smaller id, so only the first k + 1 copies of a vector can ever be among anyone's neighbours.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))

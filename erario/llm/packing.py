@@ -14,10 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import ship_package
 from erario.llm.arrays import binary_array, chunked, offsets_of, owners_of, ranges, raw_bytes
 from erario.llm.differencing import fit_windows
-from erario.llm.frames import text_of
+from erario.llm.frames import prepare_workers, text_of
 from erario.llm.tokenizer import TOKEN, ByteLevelBpe
 
 _PIECE = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -44,7 +43,7 @@ def pack(
     A null or empty text is the one token ``end_id``. Every row is packed, also a repeated one or one without an
     id. Other columns are ignored, and an empty table gives no pieces.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     packer = partial(
         _pack_partition,
         bpe=docs.sparkSession.sparkContext.broadcast(bpe),

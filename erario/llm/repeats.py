@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.execution import ship_package, store
+from erario.execution import store
 from erario.llm.arrays import SpanHashes, raw_bytes
 from erario.llm.bwt import sort_suffixes
-from erario.llm.frames import restore, set_aside
+from erario.llm.frames import prepare_workers, restore, set_aside
 from erario.operators.membership import probably_among
 
 _DOCUMENT = ["doc_id", "variant"]
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, collection_size: int = 20
     """
     if not 2 <= length <= _SEGMENT_WINDOWS:
         raise ValueError(f"length must be from 2 to {_SEGMENT_WINDOWS}")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     document = {"doc_id": F.col("doc_id").cast("bigint"), "variant": F.hash("text")}
     texts = docs.select(*(value.alias(name) for name, value in document.items()), F.col("text").cast("binary"))
     anchor_lengths = sorted({ceil(length * share) for share in _ANCHOR_SHARES})

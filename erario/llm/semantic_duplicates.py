@@ -16,9 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import ship_package, store
+from erario.execution import store
 from erario.llm.arrays import as_matrix, list_array, whole
-from erario.llm.frames import bounded_sample, draw, tiled
+from erario.llm.frames import bounded_sample, draw, prepare_workers, tiled
 from erario.llm.links import LINK_SUMMARY, classes_of, numbered, summarize_links
 from erario.llm.vectors import is_usable, unit_rows, usual_dimension
 
@@ -47,7 +47,7 @@ def semantic_duplicates(
     of the dimension. Visits cover so many ``deviations``; from the root of the dimension on, no link can be missed.
     The cells, at most ``max_cells``, come from ``passes`` of Lloyd's algorithm over all distinct vectors.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     dimension = usual_dimension(vectors)
     takes_part = is_usable(dimension) & F.col("label").isNotNull()
     digest = F.when(takes_part, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)))

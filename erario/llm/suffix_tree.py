@@ -23,9 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import ship_package, store
+from erario.execution import store
 from erario.llm.arrays import chunked, list_array, offsets_of, owners_of
-from erario.llm.frames import text_udf
+from erario.llm.frames import prepare_workers, text_udf
 from erario.llm.words import Words
 
 _END = 0
@@ -132,7 +132,7 @@ def train_suffix_tree(
     retained if its count times its Kullback-Leibler divergence from its suffix, which is the log-likelihood that
     it gains, reaches ``min_divergence`` nats for each frequent successor; so is every suffix of a retained context.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     word_counts = store(_count(texts, []), "word-counts")
     tokens, vocabulary = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
