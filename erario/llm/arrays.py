@@ -73,6 +73,11 @@ def chunked(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) ->
             yield batch[rows]
 
 
+def row_slices(rows: pa.Table, size: int) -> list[pa.Table]:
+    """Runs of at most ``size`` rows. An empty table is one empty run."""
+    return [rows.slice(start, size) for start in range(0, max(len(rows), 1), size)]
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """Spread the information in 64-bit values over all their bits, without merging any two."""
     hashes = (hashes ^ (hashes >> 32)) * np.uint64(_BASE)

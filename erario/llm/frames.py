@@ -1,12 +1,14 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, ship_package
+from erario.execution import lookup_side, ship_package, store
 from erario.llm.arrays import CHUNK_BYTES, chunk_slices
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -79,26 +81,45 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
     return best(best(rows, *keys, F.pmod(F.xxhash64(*order), F.lit(_HEATS))), *keys)
 
 
-def tiled(rows: DataFrame, keys: Sequence[str], identity: str, block_rows: int) -> GroupedData:
-    """Group rows so that every ``guest`` meets every other row with the same keys, its host, exactly once.
+def compare_in_tiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: str,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    returns: str,
+    block_rows: int,
+    waves: int = 1,
+) -> DataFrame:
+    """Let every ``guest`` meet every other row with the same keys, its host, in one call ``compare(guests, hosts)``.
 
-    Guests and hosts are dealt into blocks of about ``block_rows``, and a group is one block of each. A key that
-    holds much of the data thus becomes many tasks of ordinary size. ``rows`` is read twice.
+    Guests and hosts are dealt into blocks of about ``block_rows``, and a tile is one block of each. A key that
+    holds much of the data thus becomes many tasks of ordinary size.
+
+    The keys are worked off in ``waves``. Each reads ``rows`` again, stores its results and releases its shuffle,
+    so the executors' disks hold only one wave at a time, and a lost executor costs no more than that.
     """
     guest = F.col("guest")
     blocks = rows.groupBy(*keys).agg(
         F.ceil(F.count_if(guest) / block_rows).alias("guest_blocks"),
         F.ceil(F.count_if(~guest) / block_rows).alias("host_blocks"),
     )
-    sized = rows.join(lookup_side(blocks.where(F.least("guest_blocks", "host_blocks") > 0)), list(keys))
+    blocks = lookup_side(blocks.where(F.least("guest_blocks", "host_blocks") > 0))
 
     def by_role(for_guests: str, for_hosts: str) -> Column:
         return F.when(guest, F.col(for_guests)).otherwise(F.col(for_hosts))
 
-    dealt = sized.select(
-        *rows.columns,
-        F.pmod(F.xxhash64(identity), by_role("guest_blocks", "host_blocks")).alias("own"),
-        F.explode(F.sequence(F.lit(0), by_role("host_blocks", "guest_blocks") - 1)).alias("other"),
-    )
-    tile = {"guest_block": by_role("own", "other"), "host_block": by_role("other", "own")}
-    return dealt.withColumns(tile).drop("own", "other").groupBy(*keys, *tile)
+    def compare_sides(tile: pa.Table) -> pa.Table:
+        return compare(tile.filter(pc.field("guest")), tile.filter(~pc.field("guest")))
+
+    def compared(wave: int) -> DataFrame:
+        sized = rows.where(F.pmod(F.xxhash64(*keys), F.lit(waves)) == wave).join(blocks, list(keys))
+        dealt = sized.select(
+            *rows.columns,
+            F.pmod(F.xxhash64(identity), by_role("guest_blocks", "host_blocks")).alias("own"),
+            F.explode(F.sequence(F.lit(0), by_role("host_blocks", "guest_blocks") - 1)).alias("other"),
+        )
+        tile = {"guest_block": by_role("own", "other"), "host_block": by_role("other", "own")}
+        tiles = dealt.withColumns(tile).drop("own", "other").groupBy(*keys, *tile)
+        return store(tiles.applyInArrow(compare_sides, returns), "compared-tiles")
+
+    return reduce(DataFrame.unionByName, map(compared, range(waves)))

@@ -1,36 +1,47 @@
 """Approximate nearest neighbours along several shifted Hilbert curves (Liao, Lopez and Leutenegger, 2001).
 
 Each curve orders all vectors and is partitioned into key ranges of about equal size. A query visits, on every
-curve, the window of ranges around its own key. Each range returns its nearest vectors by true distance, and these
-are merged and ranked.
+curve, the window of ranges around its own key. Adjacent ranges go to one task as a *stretch*, which a query is sent
+to only once. Each stretch returns its nearest vectors by true distance, and these are merged and ranked.
 
 How wide a window must be depends on the data: a range or two where vectors cluster or fill few dimensions, and a
 good part of the curve where they fill many evenly. So the width is not guessed but measured, by searching a few
-queries exhaustively and looking how far along the curves their true neighbours lie.
+queries exhaustively and looking how far along the curves their true neighbours lie. The same measurement says how
+many curves are worth searching: each one narrows the windows, but costs a shuffle of all vectors.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.execution import store
-from erario.llm.arrays import as_matrix, rows_array
-from erario.llm.frames import bounded_sample, draw, prepare_workers, tiled, top_per_group
+from erario.llm.arrays import as_matrix, row_slices, rows_array
+from erario.llm.frames import bounded_sample, compare_in_tiles, draw, prepare_workers, top_per_group
 from erario.llm.hilbert import Curve
-from erario.llm.vectors import is_usable, usual_dimension
+from erario.llm.vectors import BLOCK_VALUES, COPIES_PER_WAVE, is_usable, usual_dimension
 
 _NEIGHBOUR = "query_id bigint, vec_id bigint, score double"
 _SAMPLE_ROWS_PER_RANGE = 8
+_LEAST_CURVES = 3
+_PRODUCTS_AT_ONCE = 2**20
 _PAIRS_AT_ONCE = 8192
 
 
+@dataclass(frozen=True)
+class Windows:
+    """A query visits the first so many ``curves``, and on each ``reach`` ranges to either side of its own."""
+
+    curves: int
+    reach: int
+
+
 @dataclass(frozen=True)
 class CurveIndex:
     """Stored ``vectors``, each with the number of its range on each curve in ``ranges``."""
@@ -51,34 +62,57 @@ class CurveIndex:
         """
         queries = _located(_usable(queries, self.dimension).distinct(), self.curves, self.dimension)
         queries = store(queries, "located-queries")
-        reach = self.reach(queries, recall, probes)
-
-        def on_curves(rows: DataFrame, guest: bool) -> DataFrame:
-            places = F.posexplode("ranges").alias("curve", "range")
-            return rows.select("vec_id", "embedding", F.lit(guest).alias("guest"), places)
-
-        last = F.array(*(F.lit(len(curve.boundaries)) for curve in self.curves))[F.col("curve")]
-        window = F.sequence(F.greatest(F.col("range") - reach, F.lit(0)), F.least(F.col("range") + reach, last))
-        visits = on_curves(queries, guest=True).withColumn("range", F.explode(window))
-        rows = on_curves(self.vectors, guest=False).unionByName(visits)
-        dimension, k = self.dimension, self.k
-        found = tiled(rows, ["curve", "range"], "vec_id", 2 * self.range_rows).applyInArrow(
-            lambda tile: _search_tile(tile, dimension, k), _NEIGHBOUR
-        )
+        found = self._visit(queries, self.windows(queries, recall, probes))
         merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+
+    def windows(self, queries: DataFrame, recall: float, probes: int) -> Windows:
+        """Of the windows that give the located queries this recall, those that need the fewest vectors and visits."""
+        vectors, asking = self.vectors.count(), queries.count()
+        choices = [Windows(*choice) for choice in enumerate(self.reaches(queries, recall, probes), start=1)]
+        return min(
+            choices[min(_LEAST_CURVES, len(choices)) - 1 :],
+            key=lambda windows: windows.curves * (vectors + asking * (2 * windows.reach + 1)),
+        )
 
-    def reach(self, queries: DataFrame, recall: float, probes: int) -> int:
-        """How many ranges to each side of their own the located queries have to visit for this recall."""
+    def reaches(self, queries: DataFrame, recall: float, probes: int) -> list[int]:
+        """How far to each side the located queries have to look for this recall, on one curve, on two, and so on."""
         sample = bounded_sample(queries, queries.count(), probes, draw("vec_id", "embedding")).toArrow()
         if not sample.num_rows:
-            return 1
+            return [1] * len(self.curves)
         shared = queries.sparkSession.sparkContext.broadcast(sample)
         scan = partial(_scan, probes=shared, dimension=self.dimension, k=self.k)
-        nearest = self.vectors.mapInArrow(scan, f"{_NEIGHBOUR}, apart int")
+        nearest = self.vectors.mapInArrow(scan, f"{_NEIGHBOUR}, apart array<int>")
         apart = top_per_group(nearest, ["query_id"], ["score", "vec_id"], self.k).select("apart").toArrow()["apart"]
-        return max(int(np.quantile(apart.to_numpy(), recall, method="higher")), 1) if len(apart) else 1
+        if not len(apart):
+            return [1] * len(self.curves)
+        on_best_curve = np.minimum.accumulate(as_matrix(apart, len(self.curves), np.int32), axis=1)
+        return np.quantile(on_best_curve, recall, axis=0, method="higher").clip(min=1).tolist()
+
+    def _visit(self, queries: DataFrame, windows: Windows) -> DataFrame:
+        """For each query and each stretch that its windows touch, the nearest vectors within them."""
+        stretch_ranges = max(min(windows.reach, BLOCK_VALUES // (self.dimension * self.range_rows)), 1)
+
+        def on_curves(rows: DataFrame, guest: bool) -> DataFrame:
+            places = F.posexplode(F.slice("ranges", 1, windows.curves)).alias("curve", "range")
+            return rows.select("vec_id", "embedding", F.lit(guest).alias("guest"), places)
+
+        def stretch(offset: int) -> Column:
+            last = F.array(*(F.lit(len(curve.boundaries)) for curve in self.curves))[F.col("curve")]
+            return F.floor(F.least(F.greatest(F.col("range") + offset, F.lit(0)), last) / stretch_ranges)
+
+        touched = F.explode(F.sequence(stretch(-windows.reach), stretch(windows.reach)))
+        visits = on_curves(queries, guest=True).withColumn("stretch", touched)
+        return compare_in_tiles(
+            on_curves(self.vectors, guest=False).withColumn("stretch", stretch(0)).unionByName(visits),
+            ["curve", "stretch"],
+            "vec_id",
+            partial(_search_tile, dimension=self.dimension, k=self.k, reach=windows.reach),
+            _NEIGHBOUR,
+            block_rows=2 * stretch_ranges * self.range_rows,
+            waves=ceil((windows.curves + visits.count() / max(self.vectors.count(), 1)) / COPIES_PER_WAVE),
+        )
 
 
 def build_index(
@@ -93,17 +127,17 @@ def build_index(
     """
     prepare_workers(vectors.sparkSession)
     dimension = usual_dimension(vectors)
-    # Ties go to the smaller id, so only the first k + 1 copies of a vector can ever be among anyone's neighbours.
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    distinct = _usable(vectors, dimension).distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    distinct = store(distinct.drop("copy"), "distinct-vectors")
-
-    total = distinct.count()
-    sample = bounded_sample(distinct, total, max(sample_values // dimension, 1), draw("vec_id", "embedding")).toArrow()
-    points = as_matrix(sample["embedding"], dimension) if sample.num_rows else np.zeros((1, dimension))
+    usable = _usable(vectors, dimension)
+    rows, total = usable.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("embedding"))).first()
+    sample = bounded_sample(usable, rows, max(sample_values // dimension, 1), draw("vec_id", "embedding")).toArrow()
+    points = np.unique(as_matrix(sample["embedding"], dimension), axis=0) if len(sample) else np.zeros((1, dimension))
     ranges = max(min(total // max(range_rows, k + 1), len(points) // _SAMPLE_ROWS_PER_RANGE), 1)
     random = np.random.default_rng(0)
     fitted = [Curve.fit(points, ranges, random) for _ in range(curves)]
+
+    # Ties go to the smaller id, so only the first k + 1 copies of a vector can ever be among anyone's neighbours.
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    distinct = usable.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
     return CurveIndex(store(_located(distinct, fitted, dimension), "curve-index"), fitted, dimension, k, range_rows)
 
 
@@ -120,43 +154,46 @@ def _located(vectors: DataFrame, curves: list[Curve], dimension: int) -> DataFra
     return vectors.withColumn("ranges", ranges("embedding"))
 
 
-def _search_tile(tile: pa.Table, dimension: int, k: int) -> pa.Table:
-    queries, vectors = tile.filter(pc.field("guest")), tile.filter(~pc.field("guest"))
-    query, vector, distance = _nearest(queries, vectors, dimension, k)
-    columns = [queries["vec_id"].take(query), vectors["vec_id"].take(vector), distance]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
+def _search_tile(queries: pa.Table, vectors: pa.Table, dimension: int, k: int, reach: int) -> pa.Table:
+    points, ids, ranges = as_matrix(vectors["embedding"], dimension), vectors["vec_id"].to_numpy(), vectors["range"]
+    found = []
+    for some in row_slices(queries, ceil(_PRODUCTS_AT_ONCE / max(len(vectors), 1))):
+        own_ids = some["vec_id"].to_numpy()
+        in_window = np.abs(some["range"].to_numpy()[:, None] - ranges.to_numpy()) <= reach
+        allowed = in_window & (own_ids[:, None] != ids)
+        query, vector, distance = _nearest(as_matrix(some["embedding"], dimension), points, ids, allowed, k)
+        found.append(pa.table({"query_id": own_ids[query], "vec_id": ids[vector], "score": distance}))
+    return pa.concat_tables(found)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], probes: Broadcast, dimension: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Each batch's nearest vectors to each probe, and how many ranges ``apart`` the two are on the best curve."""
-    queries = probes.value.combine_chunks().to_batches()[0]
+    """Each batch's nearest vectors to each probe, and how many ranges ``apart`` the two are on each curve."""
+    queries = probes.value
     curves = len(queries["ranges"][0])
-    own_ranges = as_matrix(queries["ranges"], curves, np.int32)
+    own_ids, own_ranges = queries["vec_id"].to_numpy(), as_matrix(queries["ranges"], curves, np.int32)
+    own_points = as_matrix(queries["embedding"], dimension)
     for batch in batches:
-        query, vector, distance = _nearest(queries, batch, dimension, k)
-        apart = own_ranges[query] - as_matrix(batch["ranges"], curves, np.int32)[vector]
-        columns = [queries["vec_id"].take(query), batch["vec_id"].take(vector), distance, np.abs(apart).min(axis=1)]
-        yield pa.record_batch(columns, ["query_id", "vec_id", "score", "apart"])
+        ids, points = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], dimension)
+        query, vector, distance = _nearest(own_points, points, ids, own_ids[:, None] != ids, k)
+        apart = rows_array(np.abs(own_ranges[query] - as_matrix(batch["ranges"], curves, np.int32)[vector]))
+        yield pa.record_batch({"query_id": own_ids[query], "vec_id": ids[vector], "score": distance, "apart": apart})
 
 
 def _nearest(
-    queries: pa.Table | pa.RecordBatch, vectors: pa.Table | pa.RecordBatch, dimension: int, k: int
+    queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, allowed: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of each query and of its ``k`` nearest vectors, with their distances.
+    """The positions of each query and of its ``k`` nearest ``allowed`` vectors, with their distances.
 
     A matrix product makes a shortlist, with room for its rounding errors; distances come from the differences.
     """
-    q, v = (as_matrix(side["embedding"], dimension) for side in (queries, vectors))
-    ids = vectors["vec_id"].to_numpy()
-    allowed = queries["vec_id"].to_numpy()[:, None] != ids
-    if len(v) > k:
-        squares = (q**2).sum(axis=1)[:, None] + (v**2).sum(axis=1)
-        rough, error = np.where(allowed, squares - 2 * q @ v.T, np.inf), 1e-12 * squares
-        allowed &= ~(rough - error > np.partition(rough + error, k - 1, axis=1)[:, k - 1 : k])
+    if len(vectors) > k:
+        squares = (queries**2).sum(axis=1)[:, None] + np.einsum("ij,ij->i", vectors, vectors)
+        rough, error = np.where(allowed, squares - 2 * queries @ vectors.T, np.inf), 1e-12 * squares
+        allowed = allowed & ~(rough - error > np.partition(rough + error, k - 1, axis=1)[:, k - 1 : k])
     query, vector = np.nonzero(allowed)
     distance = np.empty(len(query))
     for start in range(0, len(query), _PAIRS_AT_ONCE):
         pairs = slice(start, start + _PAIRS_AT_ONCE)
-        distance[pairs] = np.linalg.norm(q[query[pairs]] - v[vector[pairs]], axis=1)
+        distance[pairs] = np.linalg.norm(queries[query[pairs]] - vectors[vector[pairs]], axis=1)
     best = np.lexsort((ids[vector], distance, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
     return query[best], vector[best], distance[best]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from erario.execution import store
 from erario.llm.arrays import as_matrix, list_array, whole
-from erario.llm.frames import bounded_sample, draw, prepare_workers, tiled
+from erario.llm.frames import bounded_sample, compare_in_tiles, draw, prepare_workers
 from erario.llm.links import LINK_SUMMARY, classes_of, numbered, summarize_links
 from erario.llm.vectors import is_usable, unit_rows, usual_dimension
 
@@ -66,9 +66,8 @@ def semantic_duplicates(
     located = store(located.select("*", "place.*").drop("place"), "located-vectors")
     hosts = located.withColumns({"cell": F.col("home"), "guest": F.lit(False)})
     guests = located.withColumn("cell", F.explode("cells")).withColumns({"cells": F.lit(None), "guest": F.lit(True)})
-    summaries = tiled(hosts.unionByName(guests), ["label", "cell"], "node", block_rows).applyInArrow(
-        lambda tile: _link_tile(tile, dimension, threshold), LINK_SUMMARY
-    )
+    link = partial(_link_tile, dimension=dimension, threshold=threshold)
+    summaries = compare_in_tiles(hosts.unionByName(guests), ["label", "cell"], "node", link, LINK_SUMMARY, block_rows)
     component = F.coalesce("class_id", "vec_id")
     return rows.join(classes_of(nodes, summaries), "digest", "left").select(
         "vec_id",
@@ -123,7 +122,8 @@ def _locate(points: np.ndarray, centres: np.ndarray, margin: float) -> pa.Struct
     return pa.StructArray.from_arrays([home.astype(np.int32), cells], ["home", "cells"])
 
 
-def _link_tile(tile: pa.Table, dimension: int, threshold: float) -> pa.Table:
+def _link_tile(visitors: pa.Table, members: pa.Table, dimension: int, threshold: float) -> pa.Table:
+    tile = pa.concat_tables([visitors, members])
     is_guest, node, home = (tile[name].to_numpy() for name in ("guest", "node", "home"))
     guests, hosts = np.flatnonzero(is_guest), np.flatnonzero(~is_guest)
     points = unit_rows(as_matrix(tile["embedding"], dimension))

@@ -4,6 +4,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The numbers in one block of vectors that a task compares with another, whatever their dimension.
+BLOCK_VALUES = 2**20
+# How many times the table of vectors may lie in the shuffle at once.
+COPIES_PER_WAVE = 2
+
 
 def is_usable(dimension: int | None = None) -> Column:
     """Whether a row has a ``vec_id``, and an ``embedding`` of finite numbers that are not all zero."""

@@ -2,8 +2,10 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from erario.llm.frames import compare_in_tiles
 from erario.llm.hilbert import hilbert_keys
 from erario.llm.neighbours import build_index
 from erario.llm.queries import duplicate_embeddings, nearest_embeddings
@@ -42,7 +44,29 @@ def test_recall_holds_beyond_the_probes_and_windows_fit_the_data(spark, own_dime
     assert np.mean([np.isin(own, true).mean() for own, true in zip(ids, nearest)]) >= 0.9
     assert (found[:, :, 1] == np.arange(1, 11)).all() and (np.diff(found[:, :, 3]) >= 0).all()
     assert found[:, :, 3] == pytest.approx(np.take_along_axis(distances, ids, axis=1), rel=1e-14)
-    assert index.reach(index.vectors, recall=0.9, probes=100) <= widest_reach
+    reaches = index.reaches(index.vectors, recall=0.9, probes=100)
+    assert reaches == sorted(reaches, reverse=True) and reaches[-1] <= widest_reach
+
+
+def test_more_curves_are_searched_only_where_many_queries_repay_their_shuffle(spark):
+    index = build_index(embeddings(spark, np.random.default_rng(5).normal(size=(4000, 6))), range_rows=16)
+    for_few, for_all = (index.windows(index.vectors.where(which), 0.97, 100) for which in ("vec_id < 5", "true"))
+    assert for_few.curves < for_all.curves and for_few.reach > for_all.reach
+
+
+@pytest.mark.parametrize("waves", [1, 3])
+def test_each_guest_meets_each_host_of_its_key_once_in_a_small_tile(spark, waves):
+    rows = [(n, max(n % 12 - 5, 0), n % 5 < 2) for n in range(240)] + [(240, 7, True), (241, 8, False)]
+
+    def meetings(guests, hosts):
+        a, b = np.meshgrid(guests["id"].to_numpy(), hosts["id"].to_numpy())
+        return pa.table({"a": a.ravel(), "b": b.ravel(), "size": np.full(a.size, len(guests) + len(hosts))})
+
+    table = frame(spark, rows, "id bigint, key int, guest boolean")
+    met = compare_in_tiles(table, ["key"], "id", meetings, "a bigint, b bigint, size bigint", 10, waves)
+    expected = [(a, b) for a, key, guest in rows if guest for b, other, visits in rows if key == other and not visits]
+    assert values(met, "a", "b") == expected
+    assert met.where("size > 40").isEmpty()
 
 
 def test_ties_among_a_crowd_of_copies_go_to_the_smaller_ids(spark):
