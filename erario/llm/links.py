@@ -30,6 +30,16 @@ def summarize_links(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.
     return pa.table({"node": distinct, "links": links, "root": roots}).filter(links > 0)
 
 
+def merge_summaries(summaries: list[pa.Table]) -> pa.Table:
+    """The one row per node that :func:`summarize_links` would give for the pairs of all these summaries."""
+    nodes, links, roots = (column.to_numpy() for column in pa.concat_tables(summaries).columns)
+    distinct, position = np.unique(nodes, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, position, links)
+    least = _least_connected(len(distinct), position, np.searchsorted(distinct, roots))
+    return pa.table({"node": distinct, "links": totals, "root": distinct[least]})
+
+
 def _least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     root = np.arange(count)
     while (apart := root[a] != root[b]).any():

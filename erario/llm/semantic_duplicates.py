@@ -2,11 +2,13 @@
 
 A pair that a cell boundary divides would be lost, so a vector also visits the cells whose boundary it lies near.
 Of two linked vectors, one is at most half their distance away from the boundary between their cells. Cells are
-compared in blocks of bounded size, and each block returns a row per vector (:mod:`erario.llm.links`).
+compared in blocks of bounded size, and each block returns a row per vector (:mod:`erario.llm.links`). The visits
+outnumber the vectors many times, so the cells are worked off in waves, each about twice the size of the table.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 from math import ceil, sqrt
 
 import numpy as np
@@ -16,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import store
-from erario.llm.arrays import as_matrix, list_array, whole
+from erario.execution import store_briefly
+from erario.llm.arrays import as_matrix, list_array, row_slices, whole
 from erario.llm.frames import bounded_sample, compare_in_tiles, draw, prepare_workers
-from erario.llm.links import LINK_SUMMARY, classes_of, numbered, summarize_links
-from erario.llm.vectors import is_usable, unit_rows, usual_dimension
+from erario.llm.links import LINK_SUMMARY, classes_of, merge_summaries, numbered, summarize_links
+from erario.llm.vectors import BLOCK_VALUES, COPIES_PER_WAVE, is_usable, unit_rows, usual_dimension
 
 _ROWS_AT_ONCE = 1024
 _FIXED_POINT = 2**20
@@ -32,7 +34,7 @@ def semantic_duplicates(
     deviations: float = 5.0,
     max_cells: int = 4096,
     passes: int = 4,
-    block_rows: int = 1024,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Link the rows with the same ``label`` whose ``embedding`` has a cosine of ``threshold`` or more.
 
@@ -46,6 +48,7 @@ def semantic_duplicates(
     The difference of two linked vectors has, across a boundary, a standard deviation of its length over the root
     of the dimension. Visits cover so many ``deviations``; from the root of the dimension on, no link can be missed.
     The cells, at most ``max_cells``, come from ``passes`` of Lloyd's algorithm over all distinct vectors.
+    ``block_rows``, by default as many as hold a million numbers, bounds a task and does not affect the result.
     """
     prepare_workers(vectors.sparkSession)
     dimension = usual_dimension(vectors)
@@ -53,21 +56,12 @@ def semantic_duplicates(
     digest = F.when(takes_part, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)))
     rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"))
     distinct = rows.dropna(subset="digest").groupBy("digest", "label", "embedding")
-    nodes = numbered(distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
-
-    centres = vectors.sparkSession.sparkContext.broadcast(spherical_kmeans(nodes, dimension, max_cells, passes))
+    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     margin = sqrt(2 - 2 * threshold) / 2 * min(deviations / sqrt(dimension), 1)
-
-    @F.arrow_udf("struct<home: int, cells: array<int>>")
-    def locate(embeddings: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_locate(points, centres.value, margin) for points in _units(embeddings, dimension)])
-
-    located = nodes.select("node", "copies", "label", "embedding", locate("embedding").alias("place"))
-    located = store(located.select("*", "place.*").drop("place"), "located-vectors")
-    hosts = located.withColumns({"cell": F.col("home"), "guest": F.lit(False)})
-    guests = located.withColumn("cell", F.explode("cells")).withColumns({"cells": F.lit(None), "guest": F.lit(True)})
-    link = partial(_link_tile, dimension=dimension, threshold=threshold)
-    summaries = compare_in_tiles(hosts.unionByName(guests), ["label", "cell"], "node", link, LINK_SUMMARY, block_rows)
+    with store_briefly(distinct, "distinct-vectors") as stored:
+        centres = spherical_kmeans(stored, dimension, max_cells, passes)
+        nodes = numbered(_located(stored, centres, margin), "located-vectors")
+    summaries = _link_cells(nodes, dimension, threshold, block_rows or ceil(BLOCK_VALUES / dimension))
     component = F.coalesce("class_id", "vec_id")
     return rows.join(classes_of(nodes, summaries), "digest", "left").select(
         "vec_id",
@@ -112,6 +106,17 @@ def _cell_sums(batches: Iterator[pa.RecordBatch], centres: Broadcast) -> Iterato
     yield pa.record_batch({"place": np.flatnonzero(sums), "total": sums[sums != 0]})
 
 
+def _located(vectors: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
+    """Add each vector's ``home`` cell and the ``cells`` that it visits."""
+    shared, dimension = vectors.sparkSession.sparkContext.broadcast(centres), centres.shape[1]
+
+    @F.arrow_udf("struct<home: int, cells: array<int>>")
+    def locate(embeddings: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_locate(points, shared.value, margin) for points in _units(embeddings, dimension)])
+
+    return vectors.withColumn("place", locate("embedding")).select(*vectors.columns, "place.*")
+
+
 def _locate(points: np.ndarray, centres: np.ndarray, margin: float) -> pa.StructArray:
     """Each point's nearest centre, and all cells, its own included, whose boundary is within the margin."""
     cosines = points @ centres.T
@@ -122,18 +127,40 @@ def _locate(points: np.ndarray, centres: np.ndarray, margin: float) -> pa.Struct
     return pa.StructArray.from_arrays([home.astype(np.int32), cells], ["home", "cells"])
 
 
-def _link_tile(visitors: pa.Table, members: pa.Table, dimension: int, threshold: float) -> pa.Table:
-    tile = pa.concat_tables([visitors, members])
-    is_guest, node, home = (tile[name].to_numpy() for name in ("guest", "node", "home"))
-    guests, hosts = np.flatnonzero(is_guest), np.flatnonzero(~is_guest)
-    points = unit_rows(as_matrix(tile["embedding"], dimension))
-    i, j = np.nonzero(points[guests] @ points[hosts].T >= threshold)
-    guest, host = guests[i], hosts[j]
+def _link_cells(nodes: DataFrame, dimension: int, threshold: float, block_rows: int) -> DataFrame:
+    """Link summaries from comparing, label by label, the vectors at home in each cell with all that visit it."""
+    located = nodes.select("node", "copies", "label", "embedding", "home", "cells")
+    hosts = located.withColumns({"cell": F.col("home"), "guest": F.lit(False)})
+    guests = located.withColumn("cell", F.explode("cells")).withColumns({"cells": F.lit(None), "guest": F.lit(True)})
+    visits_per_vector = located.agg(F.zeroifnull(F.avg(F.size("cells")))).first()[0]
+    return compare_in_tiles(
+        hosts.unionByName(guests),
+        ["label", "cell"],
+        "node",
+        partial(_link_tile, dimension=dimension, threshold=threshold),
+        LINK_SUMMARY,
+        block_rows,
+        waves=ceil((1 + visits_per_vector) / COPIES_PER_WAVE),
+    )
+
+
+def _link_tile(guests: pa.Table, hosts: pa.Table, dimension: int, threshold: float) -> pa.Table:
+    """Parts of a tile are compared one after another, since all of its pairs may be links."""
+    parts = product(row_slices(guests, _ROWS_AT_ONCE), row_slices(hosts, _ROWS_AT_ONCE))
+    return merge_summaries([_link_part(*sides, dimension, threshold) for sides in parts])
+
+
+def _link_part(guests: pa.Table, hosts: pa.Table, dimension: int, threshold: float) -> pa.Table:
+    both = pa.concat_tables([guests, hosts])
+    node, home, copies = (both[name].to_numpy() for name in ("node", "home", "copies"))
+    points = unit_rows(as_matrix(both["embedding"], dimension))
+    guest, host = np.nonzero(points[: len(guests)] @ points[len(guests) :].T >= threshold)
+    host += len(guests)
 
     # If the host visits the guest's cell as well, the two meet twice, and the lesser node counts as the guest.
-    cells = whole(tile["cells"])
+    cells = whole(both["cells"])
     visited = cells.flatten().to_numpy()
-    visits = np.zeros((len(tile), max(home.max(), visited.max(initial=0)) + 1), bool)
+    visits = np.zeros((len(both), max(home.max(), visited.max(initial=0)) + 1), bool)
     visits[pc.list_parent_indices(cells).to_numpy(), visited] = True
     counts_here = ~visits[host, home[guest]] | (node[guest] < node[host])
-    return summarize_links(node, tile["copies"].to_numpy(), guest[counts_here], host[counts_here])
+    return summarize_links(node, copies, guest[counts_here], host[counts_here])

@@ -108,6 +108,16 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, block_rows):
     assert values(found) == [(vec_id, links, least, vec_id == least) for vec_id, least, links in expected]
 
 
+def test_a_cell_of_thousands_is_linked_across_the_parts_in_which_it_is_compared(spark):
+    random = np.random.default_rng(6)
+    angles = random.uniform(0, 2, 2500) + np.pi * (np.arange(2500) % 2)
+    points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
+    units = points / np.linalg.norm(points.astype(np.float64), axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum(axis=1) - 1
+    found = semantic_duplicates(embeddings(spark, points), max_cells=1, passes=1)
+    assert values(found) == [(n, links[n], n % 2, n < 2) for n in range(2500)]
+
+
 def test_odd_rows_link_as_stated(spark):
     rows = [(1, [1.0, 0.0], 7), (1, [1.0, 0.0], 7), (2, [3e38, 1e30], 7), (None, [1.0, 0.0], 7)]
     rows += [(3, [1.0, 0.0], None), (4, [1.0, 0.0], None), *((n, v, 7) for n, v in enumerate(UNUSABLE * 2, start=5))]
