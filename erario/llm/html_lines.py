@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Element names by the part that they play on a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -11,11 +12,12 @@ _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
-_CONTAINERS = set("article body center div main section".split())
-_PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
+_CONTAINERS = set("article body center div main section td".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p"}
 _OTHER_BLOCKS = set(
     """address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr html li ol pre summary
-    table tbody td tfoot th thead tr ul""".split()
+    table tbody tfoot th thead tr ul""".split()
 )
 _BLOCKS = _FURNITURE | _CONTAINERS | _PROSE | _OTHER_BLOCKS
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -31,6 +33,8 @@ _FURNITURE_WORDS = set(
     share sidebar signup social sponsor sponsored subscribe""".split()
 )
 _STATE_WORDS = {"category", "has", "no", "tag", "with", "without"}
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_FRAME_SHARE = 0.9
 
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -40,11 +44,24 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class Container:
-    """An element that groups blocks. ``lines`` counts those that no inner container of several lines has taken."""
+    """An element that groups blocks. ``lines`` counts those that no inner container of several lines has taken.
+
+    For an article, ``has_paragraph`` says whether its text has begun.
+    """
 
     parent: "Container | None"
     style: tuple[str, str | None]
     lines: int = 0
+    has_paragraph: bool = False
+
+
+@dataclass(eq=False, slots=True)
+class Furniture:
+    """An element that is marked as no part of the article, and the positions of the lines within it."""
+
+    tag: str
+    start: int
+    end: int | None = None
 
 
 @dataclass(slots=True)
@@ -56,7 +73,7 @@ class Element:
     article: Container | None = None
     block: str = "html"
     unseen: bool = False
-    furniture: str | None = None
+    furniture: Furniture | None = None
 
 
 @dataclass(slots=True)
@@ -80,9 +97,21 @@ def read_lines(html: str) -> list[Line]:
     # A number of thousands of digits is beyond any character, but Python would refuse to read it.
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
+    _release_frame(reader.lines)
     return reader.lines
 
 
+def _release_frame(lines: list[Line]) -> None:
+    """Unmark furniture that holds nearly all text, with a headline and paragraphs of its own: it frames the page."""
+    before = [0, *accumulate(len(line.text) for line in lines)]
+    own_blocks = Counter((line.element.furniture, line.element.block) for line in lines)
+    for line in lines:
+        mark = line.element.furniture
+        if mark and own_blocks[mark, "h1"] and own_blocks[mark, "p"] > 1:
+            if before[mark.end] - before[mark.start] >= _FRAME_SHARE * before[-1]:
+                line.element.furniture = None
+
+
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -98,7 +127,7 @@ class _LineReader(HTMLParser):
                 self._close(block)
         self._line.tags += 1
         if tag not in _VOID:
-            self._stack.append(_child(self._stack[-1], tag, dict(attrs)))
+            self._stack.append(self._child(tag, dict(attrs)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -134,6 +163,8 @@ class _LineReader(HTMLParser):
             self._open[element.tag] -= 1
             if element.tag in _CONTAINERS and element.container.lines == 1:
                 element.container.parent.lines += 1
+            if element.furniture:
+                element.furniture.end = len(self.lines)
             if element.tag == tag:
                 return
 
@@ -143,30 +174,40 @@ class _LineReader(HTMLParser):
         line.parts.clear()
         if line.text:
             line.element.container.lines += 1
+            if line.element.article and line.element.block == "p" and not line.element.furniture:
+                line.element.article.has_paragraph = True
             self.lines.append(line)
             self._line = Line()
 
-
-def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
-    marked = tag not in ("html", "body", "main") and _is_marked(attributes, parent.article is not None)
-    hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
-    unseen = parent.unseen or tag in _UNSEEN or hidden or (marked and tag not in _BLOCKS)
-    container = Container(parent.container, (tag, attributes.get("class"))) if tag in _CONTAINERS else parent.container
-
-    furniture = parent.furniture
-    if tag == "main" or (tag == "article" and furniture == "form"):
-        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-        furniture = None
-    if marked or (tag in _FURNITURE and not (tag == "header" and parent.article)):
-        furniture = tag
-    article = parent.article or (container if tag == "article" else None)
-    return Element(tag, container, article, tag if tag in _BLOCKS else parent.block, unseen, furniture)
-
-
-def _is_marked(attributes: dict[str, str | None], in_article: bool) -> bool:
-    """Whether an element's role, class or id calls it page furniture. An article's own header is not."""
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if (words & _FURNITURE_WORDS or ("header" in words and not in_article)) and not words & _STATE_WORDS:
-            return True
-    return attributes.get("role") in _FURNITURE_ROLES
+    def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
+        parent, role = self._stack[-1], attributes.get("role")
+        part = role if tag in _CONTAINERS and role in ("article", "main") else tag
+        # The id of a heading repeats its words, and the classes within code name its syntax.
+        names = f"{attributes.get('class') or ''} {'' if tag in _HEADINGS else attributes.get('id') or ''}"
+        words = set() if tag not in _BLOCKS and (self._open["pre"] or self._open["code"]) else _words_in(names)
+        own_header = bool(parent.article or self._open["main"] or words & _ARTICLE_WORDS)
+        is_named = bool(words & _FURNITURE_WORDS) or ("header" in words and not own_header)
+        marked = part not in ("html", "body", "main") and (is_named or role in _FURNITURE_ROLES)
+        hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
+        unseen = parent.unseen or tag in _UNSEEN or hidden or (marked and tag not in _BLOCKS)
+
+        furniture = parent.furniture
+        if part == "main" or (part == "article" and furniture and furniture.tag == "form"):
+            # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+            furniture = None
+        # An article within the text of another is how HTML writes a comment on it.
+        is_comment = part == "article" and parent.article and parent.article.has_paragraph
+        if marked or is_comment or (tag in _FURNITURE and not (tag == "header" and own_header)):
+            furniture = Furniture(tag, len(self.lines))
+
+        container = parent.container
+        if tag in _CONTAINERS:
+            container = Container(container, (tag, attributes.get("class")))
+        article = parent.article or (container if part == "article" else None)
+        return Element(tag, container, article, tag if tag in _BLOCKS else parent.block, unseen, furniture)
+
+
+def _words_in(names: str) -> set[str]:
+    """The words of class names and ids, without those names that tell a state, such as ``has-sidebar``."""
+    by_name = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
+    return {word for words in by_name if not words & _STATE_WORDS for word in words}

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from erario.llm.frames import text_of, text_udf
-from erario.llm.html_lines import Line, read_lines
+from erario.llm.html_lines import Container, Line, read_lines
 
 _LEAST_SHARE = 0.4
 
@@ -42,7 +42,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     dense = [line for line, chosen in zip(lines, is_dense) if chosen] or [lines[ratios.argmax()]]
     content = [line for line in lines if not line.element.furniture and not line.is_link_list]
     regions = _main_regions(dense, content)
-    return " ".join(line.text for line in content if _region(line) in regions)
+    return " ".join(line.text for line in content if _region(line) in regions or _around_table(line) in regions)
 
 
 def _main_regions(dense: list[Line], content: list[Line]) -> set[Hashable]:
@@ -84,6 +84,15 @@ def _two_means_threshold(values: np.ndarray) -> float:
 
 def _region(line: Line) -> Hashable:
     """The article around a line, or else its container together with the sibling containers of the same style."""
+    return line.element.article or _box(line.element.container)
+
+
+def _around_table(line: Line) -> Hashable:
+    """For a line in a table cell, the region of the table. A table of data is kept with the text around it."""
     container = line.element.container
-    is_plain_box = container.style == ("div", None) and container.lines > 1
-    return line.element.article or (container if is_plain_box else (container.parent, container.style))
+    return _box(container.parent) if container.style[0] == "td" else None
+
+
+def _box(container: Container) -> Hashable:
+    is_plain = container.style in (("div", None), ("td", None)) and container.lines > 1
+    return container if is_plain else (container.parent, container.style)

@@ -13,6 +13,8 @@ from tests.support.tables import frame
 CHANCE = random.Random(13)
 BLOCKS = [" ".join(prose(CHANCE, words).split()) for words in (4, 60, 2, 900, 45, 1)]
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS)
+HEADLINE, REST = f"<h1>{BLOCKS[0]}</h1>", PARAGRAPHS.partition("</p>")[2]
+STORY = HEADLINE + REST
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = f"<p>{prose(CHANCE, 150)}</p>" * 3
 SMALL_PRINT = "<div><span>Updated</span> <b>today</b><br><i>All</i> <i>rights</i> <i>reserved</i></div>"
@@ -30,6 +32,18 @@ LAYOUTS = {
     "furniture inside": f'<article>{PARAGRAPHS}<div class="ad">{CHATTER}</div>{MENU}<form>{CHATTER}</form></article>',
     "never closed": f"<form><nav>{MENU}</nav></div><article>" + "".join(f"<p><b>{block}" for block in BLOCKS),
     "unseen": f'<title>T</title><script>x="</p>"</script><div hidden>{CHATTER}</div><![x[ ]]><!-- c -->{PARAGRAPHS}',
+    "a form around the page": f"<form>{MENU}<div>{STORY}</div><aside>{CHATTER}</aside></form>",
+    "a frame named after its sidebar": f'<div class="sidebar-left"><div>{STORY}</div><div id=comments>{CHATTER}</div>',
+    "a header left open": f"<header>{MENU}<div>{STORY}</div><footer>{CHATTER}</footer>",
+    "a table as layout": f"<table><tr><td>The Daily<tr><td>{MENU}Buy now<td>{STORY}<tr><td>All rights reserved</table>",
+    "a table as content": f"{MENU}<div><table><tr><td>{BLOCKS[0].replace(' ', '<br>', 1)}</table>{REST}</div>",
+    "roles for tags": f'<div>{CHATTER * 3}</div><div role="article">{STORY}</div>',
+    "the header of the main part": f"<header>{CHATTER}</header><main><header>{HEADLINE}</header>{REST}</main>",
+    "the header of a post": f"<div id=header>The Daily</div><header class=entry-header>{HEADLINE}</header><div>{REST}",
+    "comments as inner articles": f"<article>{STORY}<section><article>{CHATTER}</article></section></article>",
+    "an article as a mere wrapper": f"<article><article>{STORY}</article></article>",
+    "an anchor named after its heading": f'<article><h2 id="social-costs">{BLOCKS[0]}</h2>{REST}</article>',
+    "highlighted code": f'<article><pre><span class="comment">{BLOCKS[0]}</span></pre>{REST}</article>',
 }
 
 
@@ -42,6 +56,11 @@ def test_a_short_article_outranks_long_unmarked_chatter():
     assert main_text(f"<div>{CHATTER}</div><article><h1>Closed</h1><p>Back soon.</article>") == "Closed Back soon."
 
 
+@pytest.mark.parametrize("banner", ["<h1>The Daily</h1>", "<h1>The Daily</h1><p>All the news, every morning</p>"])
+def test_a_page_with_nothing_but_its_banner_has_no_article(banner):
+    assert main_text(f"<header>{banner}{MENU}</header>") == ""
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     html = "<article><header><h1> Caf&eacute;\n&amp;lt;</h1></header><p>un<b>bro</b>ken&nbsp; <a href=x>&#x1F600;</a>"
     assert main_text(html) == "Café &lt; unbroken 😀"
