@@ -155,6 +155,7 @@ def _located(vectors: DataFrame, curves: list[Curve], dimension: int) -> DataFra
 
 
 def _search_tile(queries: pa.Table, vectors: pa.Table, dimension: int, k: int, reach: int) -> pa.Table:
+    vectors = vectors.sort_by("vec_id")
     points, ids, ranges = as_matrix(vectors["embedding"], dimension), vectors["vec_id"].to_numpy(), vectors["range"]
     found = []
     for some in row_slices(queries, ceil(_PRODUCTS_AT_ONCE / max(len(vectors), 1))):
@@ -172,7 +173,7 @@ def _scan(batches: Iterator[pa.RecordBatch], probes: Broadcast, dimension: int,
     curves = len(queries["ranges"][0])
     own_ids, own_ranges = queries["vec_id"].to_numpy(), as_matrix(queries["ranges"], curves, np.int32)
     own_points = as_matrix(queries["embedding"], dimension)
-    for batch in batches:
+    for batch in (unsorted.sort_by("vec_id") for unsorted in batches):
         ids, points = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], dimension)
         query, vector, distance = _nearest(own_points, points, ids, own_ids[:, None] != ids, k)
         apart = rows_array(np.abs(own_ranges[query] - as_matrix(batch["ranges"], curves, np.int32)[vector]))
@@ -185,15 +186,23 @@ def _nearest(
     """The positions of each query and of its ``k`` nearest ``allowed`` vectors, with their distances.
 
     A matrix product makes a shortlist, with room for its rounding errors; distances come from the differences.
+    The vectors are in the order of their ``ids``, and of those under one id only the nearest counts.
     """
-    if len(vectors) > k:
+    id_starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    if len(id_starts) > k:
         squares = (queries**2).sum(axis=1)[:, None] + np.einsum("ij,ij->i", vectors, vectors)
         rough, error = np.where(allowed, squares - 2 * queries @ vectors.T, np.inf), 1e-12 * squares
-        allowed = allowed & ~(rough - error > np.partition(rough + error, k - 1, axis=1)[:, k - 1 : k])
+        at_most = rough + error
+        if len(id_starts) < len(ids):
+            at_most = np.minimum.reduceat(at_most, id_starts, axis=1)
+        allowed = allowed & ~(rough - error > np.partition(at_most, k - 1, axis=1)[:, k - 1 : k])
     query, vector = np.nonzero(allowed)
     distance = np.empty(len(query))
     for start in range(0, len(query), _PAIRS_AT_ONCE):
         pairs = slice(start, start + _PAIRS_AT_ONCE)
         distance[pairs] = np.linalg.norm(queries[query[pairs]] - vectors[vector[pairs]], axis=1)
-    best = np.lexsort((ids[vector], distance, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
+    order = np.lexsort((vector, distance, query))
+    same_ids = query[order] * len(ids) + np.searchsorted(ids, ids[vector[order]])
+    order = order[np.sort(np.unique(same_ids, return_index=True)[1])]
+    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
     return query[best], vector[best], distance[best]

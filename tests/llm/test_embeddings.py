@@ -79,6 +79,13 @@ def test_ties_among_a_crowd_of_copies_go_to_the_smaller_ids(spark):
     assert [row[2] for row in found[6:]] == np.argsort(np.linalg.norm(stored - stored[601], axis=1))[1:4].tolist()
 
 
+def test_many_vectors_under_one_id_take_one_place_among_the_neighbours(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), *((7, [1.0, n / 32]) for n in range(30, 0, -1))]
+    rows += [(n, [1.0, float(n)]) for n in range(10, 30)]
+    found = nearest_embeddings(spark, data_folder(tmp_path, embeddings=rows))
+    assert values(found, "vec_id", "score") == [(7, 1 / 32), *((n, n) for n in range(10, 19))]
+
+
 def test_unusable_vectors_neither_ask_nor_answer(spark, tmp_path):
     rows = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (2, [4.0, 5.0]), (1, [5.0, 4.0]), (1, [5.0, 4.0]), (None, [1.0, 2.0])]
     rows += [(100 * n, vector) for n, vector in enumerate(UNUSABLE, start=1)]
