@@ -92,7 +92,8 @@ class CurveIndex:
 
     def _visit(self, queries: DataFrame, windows: Windows) -> DataFrame:
         """For each query and each stretch that its windows touch, the nearest vectors within them."""
-        stretch_ranges = max(min(windows.reach, BLOCK_VALUES // (self.dimension * self.range_rows)), 1)
+        ranges_per_core = len(self.curves[0].boundaries) // queries.sparkSession.sparkContext.defaultParallelism
+        stretch_ranges = max(min(windows.reach, ranges_per_core, BLOCK_VALUES // (self.dimension * self.range_rows)), 1)
 
         def on_curves(rows: DataFrame, guest: bool) -> DataFrame:
             places = F.posexplode(F.slice("ranges", 1, windows.curves)).alias("curve", "range")
