@@ -1,18 +1,23 @@
 """A word-level probabilistic suffix tree (Ron, Singer and Tishby, 1996) for scoring texts.
 
-The root is the add-one distribution of all training words. It grows with the corpus and stays a table. As the
-method prescribes, a longer word sequence is considered only if its share of the training tokens reaches a
-minimum. That bounds each level of the tree by the inverse of that share, so the levels can be broadcast, and it
-leaves only words that are rare, and therefore never hot, to be joined.
-
-The levels are counted one after another over all training texts. A context gives each frequent successor its
-discounted share and leaves the rest to the next shorter context. It is retained if that distribution diverges
-significantly from the shorter context's, and a token is predicted by the longest retained context before it.
+The root is the add-one distribution of all training words. A context gives each frequent successor its discounted
+share and leaves the rest to the next shorter context. It is retained if that distribution diverges significantly
+from the shorter context's, and a token is predicted by the longest retained context before it.
+
+Every suffix of a retained context is retained, so a prediction is the root's times one factor for each retained
+context before the token: its backoff weight, corrected if the token is a frequent successor. The log probability of
+a text is therefore the root's plus a ``gain`` for each word sequence in it.
+
+All levels grow with the corpus and stay tables, keyed by 64-bit hashes. Their commonest sequences are also
+broadcast, which leaves only those that were rare in training to be joined. Sequences are shuffled in packets, since
+a row for each would cost more than all the work on it. Those of one length take several times the space of the
+texts, so they go in waves, each of which releases its shuffle before the next.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil, log10
 
 import numpy as np
@@ -20,37 +25,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.execution import store
-from erario.llm.arrays import chunked, list_array, offsets_of, owners_of
+from erario.execution import store, store_briefly
+from erario.llm.arrays import binary_array, chunked, list_array, offsets_of, owners_of, raw_bytes, scramble
 from erario.llm.frames import prepare_workers, text_udf
 from erario.llm.words import Words
 
 _END = 0
 _DISCOUNT = 0.75
-_WORD_BITS = 32
-
-
-@dataclass
-class Level:
-    """The frequent sequences of one length. A sequence is known by its position in ``keys``.
-
-    The key of a word is its hash; that of a longer sequence holds the positions of its prefix and its last word.
-    ``suffix`` is the position of the sequence without its first word, one level up. ``probability`` is that of
-    the last word after the others. As a context, a sequence multiplies the probability of any word that is not
-    its frequent successor by ``backoff``, if it is ``retained``.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    suffix: np.ndarray
-    probability: np.ndarray
-
-    def __post_init__(self):
-        self.backoff = np.ones(len(self.keys))
-        self.retained = np.zeros(len(self.keys), bool)
+_MIN_COUNT = 2
+_BUCKET_TOKENS = 2**19
+_WAVES = 2
 
 
 class _Tokens:
@@ -58,37 +45,57 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array):
         words = Words(pc.ascii_lower(texts))
-        self.hashes = np.append(words.hashes.view(np.int64), _END)
+        self.counts = words.counts + 1
         self.owners = owners_of(words.counts + 2)
-        self.ids = np.full(len(self.owners), len(words.vocabulary))
-        self.ids[np.arange(len(words.ids)) + 2 * words.owners + 1] = words.ids
-        self.predicted = np.ones(len(self.ids), bool)
-        self.predicted[offsets_of(words.counts + 2)[:-1]] = False
-
-    def walk(self, levels: list[Level]) -> list[np.ndarray]:
-        """For each level, the position of the sequence that ends at each token, or -1."""
-        found = [levels[0].keys.get_indexer(self.hashes)[self.ids]]
-        for level in levels[1:]:
-            places, keys = self.extensions(found)
-            found.append(np.full(len(self.ids), -1))
-            found[-1][places] = level.keys.get_indexer(keys)
-        return found
-
-    def extensions(self, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the sequences one longer, whose prefix and suffix are both frequent."""
-        frequent = found[-1] >= 0
-        places = np.flatnonzero(frequent[:-1] & frequent[1:] & self.predicted[1:]) + 1
-        return places, found[-1][places - 1] << _WORD_BITS | found[0][places]
+        self.hashes = np.full(len(self.owners), _END, np.int64)
+        self.hashes[np.arange(len(words.ids)) + 2 * words.owners + 1] = words.hashes.view(np.int64)[words.ids]
+
+    def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the key of every sequence of this length that ends in a predicted token."""
+        if length == 1:
+            places = self._starts(2) + 1
+            return self.owners[places], self.hashes[places]
+        starts = self._starts(length)
+        return self.owners[starts], self._keys(length)[starts]
+
+    def parts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of those sequences without their last word, and without their first."""
+        starts, shorter = self._starts(length), self._keys(length - 1)
+        return shorter[starts], shorter[starts + 1]
+
+    def _starts(self, length: int) -> np.ndarray:
+        return np.flatnonzero(self.owners[: 1 - length] == self.owners[length - 1 :])
+
+    def _keys(self, length: int) -> np.ndarray:
+        keys = self.hashes
+        for _ in range(length - 1):
+            keys = _key_of(keys[:-1], keys[1:])
+        return keys
+
+
+class _Lookup:
+    """Some rows of a level in memory, by the position of their key in ``keys``."""
+
+    def __init__(self, rows: pa.Table):
+        places, keys = pd.factorize(rows["key"].to_numpy())
+        self.keys = pd.Index(keys)
+        self.gains = np.bincount(places, rows["gain"].to_numpy(), len(keys))
+        self.counts = np.zeros(len(keys), np.int64)
+        self.counts[places] = rows["count"].to_numpy()
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``word_counts`` has the ``count`` of every training token by its 64-bit hash ``key``."""
+    """``levels`` has a table of ``key``, ``count`` and ``gain`` for each length of sequence.
+
+    The first has one row for every training word. A longer sequence may have two, as a context and as a successor,
+    whose gains add up. Sequences whose count reaches ``head_count`` are broadcast.
+    """
 
-    word_counts: DataFrame
+    levels: list[DataFrame]
     tokens: int
     vocabulary: int
-    levels: list[Level]
+    head_count: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and two log10 probabilities.
@@ -97,20 +104,34 @@ class SuffixTree:
         words with A-Z lower-cased and then one end token, which is all that a null or empty text has. Repeated
         rows and rows without an id are scored like any other, and other columns are ignored.
         """
-        levels = docs.sparkSession.sparkContext.broadcast(self.levels)
+        spark, in_head = docs.sparkSession, F.col("count") >= self.head_count
+        heads = [spark.sparkContext.broadcast(_Lookup(level.where(in_head).toArrow())) for level in self.levels]
+        tails = [level.where(~in_head) for level in self.levels]
         walk = text_udf(
-            docs.sparkSession,
-            lambda texts: _score_frequent(levels.value, texts),
+            spark,
+            lambda texts: _score_heads([head.value for head in heads], texts),
             "struct<n_tokens: bigint, log_counts: double, gain: double, rare: array<bigint>>",
         )
-        walked = docs.select("doc_id", walk(F.coalesce("text", F.lit(""))).alias("walk")).select("doc_id", "walk.*")
+        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        walked = texts.withColumn("walk", walk("text")).select("doc_id", "text", "walk.*")
         walked = walked.withColumns({"n_rare": F.size("rare"), "row": F.monotonically_increasing_id()})
         walked = store(walked, "walked-texts")
+        buckets = _buckets_for(spark, walked.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0])
+
+        words = walked.select("row", F.explode("rare").alias("key")).join(tails[0], "key")
+        found = [words.select("row", "gain", F.log10(F.col("count") + 1).alias("log_count"))]
+        for length, (head, tail) in enumerate(zip(heads[1:], tails[1:]), start=2):
+            for wave in range(0 if tail.isEmpty() else _WAVES):
+                gains = _tail_gains(walked, head, tail, length, buckets, wave)
+                found.append(gains.withColumn("log_count", F.lit(None)))
         rare = (
-            walked.select("row", F.explode("rare").alias("key"))
-            .join(self.word_counts, "key")
+            reduce(DataFrame.unionByName, found)
             .groupBy("row")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare_counts"))
+            .agg(
+                F.count("log_count").alias("known"),
+                F.sum("log_count").alias("log_rare_counts"),
+                F.sum("gain").alias("rare_gain"),
+            )
         )
         log_total = F.col("n_tokens") * log10(self.tokens + self.vocabulary + 1)
         base_score = F.col("log_counts") + F.zeroifnull("log_rare_counts") - log_total
@@ -119,93 +140,203 @@ class SuffixTree:
             "n_tokens",
             (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("known")).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
         )
 
 
 def train_suffix_tree(
-    docs: DataFrame, depth: int = 3, min_share: float = 1e-6, min_divergence: float = 1.0
+    docs: DataFrame, depth: int = 3, min_share: float = 0.0, min_divergence: float = 1.0, head_share: float = 1e-6
 ) -> SuffixTree:
     """Learn contexts of up to ``depth`` words from the ``text`` of every row, repeated rows included.
 
-    A sequence is frequent if it makes up ``min_share`` of the tokens and occurs at least twice. A context is
-    retained if its count times its Kullback-Leibler divergence from its suffix, which is the log-likelihood that
-    it gains, reaches ``min_divergence`` nats for each frequent successor; so is every suffix of a retained context.
+    A sequence is frequent if it occurs at least twice, however large the corpus; a caller who wants a smaller model
+    may also ask that it make up ``min_share`` of the tokens. A context is retained if its count times its
+    Kullback-Leibler divergence from its suffix, which is the log-likelihood that it gains, reaches
+    ``min_divergence`` nats for each frequent successor; so is every suffix of a retained context.
+
+    Sequences that make up ``head_share`` of the tokens are broadcast for scoring. That does not affect the result.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    word_counts = store(_count(texts, []), "word-counts")
-    tokens, vocabulary = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    with ExitStack() as scratch:
 
-    def frequent(counts: DataFrame) -> tuple[pd.Index, np.ndarray]:
-        table = counts.where(F.col("count") >= max(2, ceil(min_share * tokens))).toArrow().sort_by("key")
-        return pd.Index(table["key"].to_numpy()), table["count"].to_numpy()
+        def held(rows: DataFrame, purpose: str) -> DataFrame:
+            return scratch.enter_context(store_briefly(rows, purpose))
 
-    keys, counts = frequent(word_counts)
-    levels = [Level(keys, counts, np.full(len(keys), -1), (counts + 1) / (tokens + vocabulary + 1))]
-    while len(levels) <= depth and len(levels[-1].keys):
-        levels.append(_grow(levels, *frequent(_count(texts, levels)), min_divergence))
-    for shorter, longer in reversed(list(zip(levels, levels[1:]))):
-        shorter.retained[longer.suffix[longer.retained]] = True
-    return SuffixTree(word_counts, tokens, vocabulary, levels)
+        words = held(_count_words(texts), "word-counts")
+        tokens, vocabulary = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        min_count, head_count = (max(_MIN_COUNT, ceil(share * tokens)) for share in (min_share, head_share))
+        buckets = _buckets_for(docs.sparkSession, tokens)
 
+        # The suffix of a word is the root, whose count includes the ones that smoothing adds.
+        counts = {1: words.withColumns({"suffix": F.lit(0), "suffix_count": F.lit(tokens + vocabulary + 1)})}
+        for length in range(2, depth + 2):
+            suffixes = counts[length - 1].select("key", "count").toDF("suffix", "suffix_count")
+            waves = (_count_sequences(texts, length, min_count, buckets, wave) for wave in range(_WAVES))
+            linked = (held(sequences.join(suffixes, "suffix", "left"), "sequence-counts") for sequences in waves)
+            counts[length] = reduce(DataFrame.unionByName, linked)
 
-def _count(texts: DataFrame, levels: list[Level]) -> DataFrame:
-    """The ``count`` of each ``key`` that may belong to the next level."""
-    counter = partial(_count_batches, levels=texts.sparkSession.sparkContext.broadcast(levels))
-    return texts.mapInArrow(counter, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+        levels, longer = [], None
+        for length in range(depth, 0, -1):
+            inherited = F.col("suffix_count") + (1.0 if length == 1 else -_DISCOUNT)
+            successors = counts[length + 1].withColumns({"own": F.col("count") - _DISCOUNT, "inherited": inherited})
+            contexts = held(_retained(counts[length], successors, longer, min_divergence), "contexts")
+            gains = _successor_gains(successors, contexts)
+            if longer is not None:
+                gains = gains.unionByName(longer.select(*gains.columns))
+            # A common sequence is listed even without a gain, so that no text has to ask for it in the join.
+            levels.insert(0, store(gains.where((F.col("gain") != 0) | (F.col("count") >= head_count)), "tree-level"))
+            longer = contexts
 
+        root = words.withColumn("gain", F.lit(0.0))
+        if longer is not None:
+            root = words.join(longer.select("key", "gain"), "key", "left").fillna(0.0, "gain")
+        return SuffixTree([store(root, "tree-level"), *levels], tokens, vocabulary, head_count)
 
-def _count_batches(batches: Iterator[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in chunked(batches):
-        tokens = _Tokens(batch["text"])
-        if levels.value:
-            _, keys = tokens.extensions(tokens.walk(levels.value))
-        else:
-            keys = tokens.hashes[tokens.ids[tokens.predicted]]
-        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each token by its ``key``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            _, keys = _Tokens(batch["text"]).sequences(1)
+            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+
+    return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _grow(levels: list[Level], keys: pd.Index, counts: np.ndarray, min_divergence: float) -> Level:
-    """The next level. Its sequences are the successors that complete the contexts of the last level."""
-    contexts = levels[-1]
-    context, word = np.divmod(keys.to_numpy(), 2**_WORD_BITS)
-    suffix = word if len(levels) == 1 else contexts.keys.get_indexer(contexts.suffix[context] << _WORD_BITS | word)
-    own, inherited = (counts - _DISCOUNT) / contexts.counts[context], contexts.probability[suffix]
+def _count_sequences(texts: DataFrame, length: int, min_count: int, buckets: int, wave: int) -> DataFrame:
+    """The ``key`` and ``count`` of a wave's frequent sequences, with the keys of their ``prefix`` and ``suffix``."""
 
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(contexts.keys))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            prefix, suffix = _Tokens(batch["text"]).parts(length)
+            due = np.flatnonzero(_wave_of(_key_of(prefix, suffix)) == wave)
+            totals = _totals(prefix[due], suffix[due], np.ones(len(due), np.int64))
+            yield _packets(totals.pop("key"), buckets, totals)
 
-    left_over, successors = 1 - by_context(own), by_context(None)
-    contexts.backoff = left_over / (1 - by_context(inherited))
-    divergence = by_context(own * np.log(own / inherited)) + left_over * np.log(contexts.backoff)
-    contexts.retained = (successors > 0) & (contexts.counts * divergence >= min_divergence * successors)
-    return Level(keys, counts, suffix, own)
+    def add_up(packets: pa.Table) -> pa.Table:
+        totals = _totals(*_unpacked(packets, "prefix", "suffix", "count"))
+        return pa.table(totals).filter(totals["count"] >= min_count)
 
+    packets = texts.mapInArrow(count, "bucket bigint, prefix binary, suffix binary, count binary")
+    return packets.groupBy("bucket").applyInArrow(add_up, "key bigint, prefix bigint, suffix bigint, count bigint")
 
-def _score_frequent(levels: list[Level], texts: pa.Array) -> pa.StructArray:
-    """All that the levels know about each text, and the ``rare`` words whose counts they lack.
 
-    ``gain`` is what the contexts add to the root's log probability. For a rare word that is a product of backoff
-    weights, which does not depend on the word's count.
+def _totals(prefix: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    places, keys = pd.factorize(_key_of(prefix, suffix))
+    example = np.empty(len(keys), np.int64)
+    example[places] = np.arange(len(places))
+    counts = np.bincount(places, counts, len(keys)).astype(np.int64)
+    return {"key": keys, "prefix": prefix[example], "suffix": suffix[example], "count": counts}
+
+
+def _retained(contexts: DataFrame, successors: DataFrame, longer: DataFrame | None, min_divergence: float) -> DataFrame:
+    """The contexts that diverge or are the suffix of a ``longer`` one. Their ``gain`` is the log10 backoff weight.
+
+    ``own`` and ``inherited`` are a successor's adjusted counts after the context and after the context's suffix.
     """
-    tokens = _Tokens(texts)
-    found = tokens.walk(levels)
-    word, ratio = found[0], np.ones(len(tokens.ids))
-    for contexts, successors, context, successor in zip(levels, levels[1:], found, found[1:]):
-        places = np.flatnonzero(np.append(contexts.retained, False)[context[:-1]] & tokens.predicted[1:]) + 1
-        ratio[places] *= contexts.backoff[context[places - 1]]
-        places = places[successor[places] >= 0]
-        ratio[places] = successors.probability[successor[places]] / levels[0].probability[word[places]]
-
-    def by_text(values: np.ndarray) -> np.ndarray:
-        return np.bincount(tokens.owners, values * tokens.predicted, len(texts))
-
-    is_rare = (word < 0) & tokens.predicted
+    sums = successors.groupBy(F.col("prefix").alias("key")).agg(
+        F.count("*").alias("successors"),
+        F.sum("own").alias("own"),
+        F.sum("inherited").alias("inherited"),
+        F.sum(F.col("own") * F.log(F.col("own") / F.col("inherited"))).alias("log_ratios"),
+    )
+    left_over = F.col("count") - F.col("own")
+    backoff = left_over / (F.col("suffix_count") - F.col("inherited")) * _rarity()
+    gained = F.col("log_ratios") + F.col("own") * F.log(_rarity()) + left_over * F.log(backoff)
+    tested, is_retained = contexts.join(sums, "key"), gained >= min_divergence * F.col("successors")
+    if longer is not None:
+        needed = longer.select(F.col("suffix").alias("key")).distinct().withColumn("needed", F.lit(True))
+        tested, is_retained = tested.join(needed, "key", "left"), is_retained | F.col("needed").isNotNull()
+    return tested.where(is_retained).select(
+        "key", "suffix", "count", _rarity().alias("rarity"), F.log10(backoff).alias("gain")
+    )
+
+
+def _rarity() -> Column:
+    """How many times rarer a context is than its suffix, which turns a ratio of counts into one of probabilities."""
+    return F.col("suffix_count") / F.col("count")
+
+
+def _successor_gains(successors: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The ``gain`` that puts each successor's own probability in place of backing off, if its context is retained."""
+    retained = contexts.select("key", "rarity", "gain").toDF("prefix", "rarity", "log_backoff")
+    gain = F.log10(F.col("own") / F.col("inherited") * F.col("rarity")) - F.col("log_backoff")
+    return successors.join(retained, "prefix", "left").select("key", "count", F.zeroifnull(gain).alias("gain"))
+
+
+def _score_heads(heads: list[_Lookup], texts: pa.Array) -> pa.StructArray:
+    """All that the heads of the levels know about each text, and the ``rare`` words whose counts they lack."""
+    tokens, gain = _Tokens(texts), np.zeros(len(texts))
+
+    def by_text(owners: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, np.append(values, 0.0)[places], len(texts))
+
+    for length, head in enumerate(heads[1:], start=2):
+        owners, keys = tokens.sequences(length)
+        gain += by_text(owners, head.keys.get_indexer(keys), head.gains)
+    owners, keys = tokens.sequences(1)
+    word = heads[0].keys.get_indexer(keys)
     fields = {
-        "n_tokens": by_text(tokens.predicted).astype(np.int64),
-        "log_counts": by_text(np.append(np.log10(levels[0].counts + 1), 0)[word]),
-        "gain": by_text(np.log10(ratio)),
-        "rare": list_array(tokens.hashes[tokens.ids[is_rare]], by_text(is_rare)),
+        "n_tokens": tokens.counts.astype(np.int64),
+        "log_counts": by_text(owners, word, np.log10(heads[0].counts + 1)),
+        "gain": gain + by_text(owners, word, heads[0].gains),
+        "rare": list_array(keys[word < 0], np.bincount(owners[word < 0], minlength=len(texts))),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _tail_gains(texts: DataFrame, head: Broadcast, tail: DataFrame, length: int, buckets: int, wave: int) -> DataFrame:
+    """The ``gain`` of each ``row`` from a wave's sequences of one length that are too rare for the head."""
+    ask = partial(_ask_beyond_head, head=head, length=length, buckets=buckets, wave=wave)
+    asked = texts.select("row", "text").mapInArrow(ask, "bucket bigint, row binary, key binary")
+    due = tail.where(F.pmod(F.shiftright("key", 32), F.lit(_WAVES)) == wave)
+    known = due.withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    gains = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answer, "row bigint, gain double")
+    return store(gains.groupBy("row").agg(F.sum("gain").alias("gain")), "tail-gains")
+
+
+def _ask_beyond_head(
+    batches: Iterator[pa.RecordBatch], head: Broadcast, length: int, buckets: int, wave: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in chunked(batches):
+        owners, keys = _Tokens(batch["text"]).sequences(length)
+        due = np.flatnonzero(_wave_of(keys) == wave)
+        rare = due[head.value.keys.get_indexer(keys[due]) < 0]
+        rows, keys = batch["row"].to_numpy()[owners[rare]], keys[rare]
+        yield _packets(keys, buckets, {"row": rows, "key": keys})
+
+
+def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    (rows, keys), level = _unpacked(asked, "row", "key"), _Lookup(known)
+    places = level.keys.get_indexer(keys)
+    owners, rows = pd.factorize(rows[places >= 0])
+    gains = np.bincount(owners, level.gains[places[places >= 0]], len(rows))
+    return pa.table({"row": rows, "gain": gains.astype(np.float64)})
+
+
+def _key_of(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    return scramble(scramble(prefix.view(np.uint64)) + suffix.view(np.uint64)).view(np.int64)
+
+
+def _wave_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 32) % _WAVES
+
+
+def _buckets_for(spark: SparkSession, tokens: int) -> int:
+    """So many that a bucket keeps its size as the corpus grows."""
+    return max(ceil(tokens / _WAVES / _BUCKET_TOKENS), spark.sparkContext.defaultParallelism)
+
+
+def _packets(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each ``bucket`` of the keys, with its share of each column of 64-bit integers as bytes."""
+    bucket = keys % buckets
+    order, sizes = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable"), np.bincount(bucket)
+    offsets = 8 * offsets_of(sizes[sizes > 0])
+    packed = (binary_array(values[order].view(np.uint8), offsets).cast(pa.binary()) for values in columns.values())
+    return pa.record_batch([np.flatnonzero(sizes), *packed], ["bucket", *columns])
+
+
+def _unpacked(packets: pa.Table, *names: str) -> list[np.ndarray]:
+    return [raw_bytes(packets[name])[0].view(np.int64) for name in names]

@@ -74,6 +74,24 @@ def test_scores_equal_those_of_a_plain_tree_whose_distributions_sum_to_one(spark
     assert [score for _, score in scores] == pytest.approx(list(map(plain.score, texts)))
 
 
+@pytest.mark.parametrize("head_share", [5e-3, 1.0], ids=["partly broadcast", "all joined"])
+def test_scores_do_not_depend_on_what_is_broadcast(spark, head_share):
+    chance = random.Random(14)
+    phrases = ["a b c", "d b e", "a b c f", "x a b e", "g", "h"]
+    texts = [" ".join(chance.choices([*phrases, f"rare{n % 40} end"], k=chance.randint(0, 20))) for n in range(120)]
+    plain, docs = PlainTree(texts[:90], 3, 0), documents(spark, list(enumerate(texts)))
+    tree = train_suffix_tree(docs.where("doc_id < 90"), head_share=head_share)
+    scores = values(tree.score(docs), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(list(map(plain.score, texts)))
+    assert tree.score(documents(spark, [(1, None)])).first().score == pytest.approx(plain.score(None))
+
+
+def test_a_pair_seen_twice_among_millions_of_tokens_is_still_predicted(spark):
+    rows = [*((n, "a " * 10_000) for n in range(210)), (210, "tierra firme"), (211, "tierra firme")]
+    scored = train_suffix_tree(documents(spark, rows)).score(documents(spark, rows[-1:])).first()
+    assert scored.score == pytest.approx(math.log10(1.25 / 212 * (1.25 / 2) ** 2))
+
+
 def test_base_scores_follow_their_formula_on_odd_rows(spark, tmp_path):
     rows = [(None, "x y"), (0, None), (1, ""), (2, "É é\xa0X\x0b\x0cx"), (2, "É é\xa0X\x0b\x0cx")]
     rows += [(n, f" x\tonly{n}\r\n") for n in range(3, 20)]
