@@ -48,17 +48,30 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
 def _main_regions(dense: list[Line], content: list[Line]) -> set[Hashable]:
     """The regions of the dense lines, without those that the largest dwarfs, such as an unmarked notice.
 
-    Where the page marks articles, only they compete, and one with the page's headline does so however short it is.
+    The last headline and every article with a headline add their regions, however short they are.
     """
     headlines = [line for line in content if line.element.block == "h1"]
-    in_articles = ([line for line in group if line.element.article] for group in (headlines, dense))
-    sizes = dict.fromkeys(map(_region, next(filter(None, in_articles), dense)), 0)
+    marked = {_region(line) for line in headlines if line.element.article or line is headlines[-1]}
+    sizes = dict.fromkeys(set(map(_region, dense)) - _above_article(content), 0)
     for line in content:
         if _region(line) in sizes:
             sizes[_region(line)] += len(line.text)
-    largest = max(sizes.values())
-    regions = {region for region, size in sizes.items() if size >= _LEAST_SHARE * largest}
-    return regions | set(map(_region, headlines[-1:]))
+    largest = max(sizes.values(), default=0)
+    return marked | {region for region, size in sizes.items() if size >= _LEAST_SHARE * largest}
+
+
+def _above_article(content: list[Line]) -> set[Hashable]:
+    """The nameless boxes that end above the page's first headline, if that opens an article."""
+    first = next((at for at, line in enumerate(content) if line.element.block == "h1"), None)
+    if first is None or not content[first].element.article:
+        return set()
+    return {_region(line) for line in content[:first] if _is_nameless(line)} - set(map(_region, content[first:]))
+
+
+def _is_nameless(line: Line) -> bool:
+    """Whether a line lies outside all articles, in a box whose tag and class say nothing about it."""
+    tag, name = line.element.container.style
+    return not line.element.article and not name and tag not in ("main", "section")
 
 
 def _ratio(line: Line) -> float:

@@ -56,6 +56,14 @@ def test_a_short_article_outranks_long_unmarked_chatter():
     assert main_text(f"<div>{CHATTER}</div><article><h1>Closed</h1><p>Back soon.</article>") == "Closed Back soon."
 
 
+@pytest.mark.parametrize("box", ["div", 'div class="body"', "section", "article"])
+@pytest.mark.parametrize("blocks", [BLOCKS[2:], BLOCKS[3:4]], ids=["paragraphs", "one paragraph"])
+def test_a_dense_body_outside_the_article_of_the_headline_is_kept(box, blocks):
+    body = f"<{box}>{''.join(f'<p>{block}</p>' for block in blocks)}</{box.split()[0]}>"
+    html = f"{MENU}<article>{HEADLINE}<p>{BLOCKS[1]}</p></article>{body}{MENU}{SMALL_PRINT}"
+    assert main_text(html) == " ".join(BLOCKS[:2] + blocks)
+
+
 @pytest.mark.parametrize("banner", ["<h1>The Daily</h1>", "<h1>The Daily</h1><p>All the news, every morning</p>"])
 def test_a_page_with_nothing_but_its_banner_has_no_article(banner):
     assert main_text(f"<header>{banner}{MENU}</header>") == ""
