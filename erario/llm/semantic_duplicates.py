@@ -31,7 +31,6 @@ _FIXED_POINT = 2**20
 def semantic_duplicates(
     vectors: DataFrame,
     threshold: float = 0.93,
-    deviations: float = 5.0,
     max_cells: int = 4096,
     passes: int = 4,
     block_rows: int | None = None,
@@ -45,8 +44,7 @@ def semantic_duplicates(
     non-finite number or has another length than most. Repeated rows are linked to each other and get the same
     result. Other columns are ignored.
 
-    The difference of two linked vectors has, across a boundary, a standard deviation of its length over the root
-    of the dimension. Visits cover so many ``deviations``; from the root of the dimension on, no link can be missed.
+    Visits reach half the greatest distance of two linked vectors, so no link is missed however the vectors spread.
     The cells, at most ``max_cells``, come from ``passes`` of Lloyd's algorithm over all distinct vectors.
     ``block_rows``, by default as many as hold a million numbers, bounds a task and does not affect the result.
     """
@@ -57,7 +55,7 @@ def semantic_duplicates(
     rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"))
     distinct = rows.dropna(subset="digest").groupBy("digest", "label", "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    margin = sqrt(2 - 2 * threshold) / 2 * min(deviations / sqrt(dimension), 1)
+    margin = sqrt(2 - 2 * threshold) / 2
     with store_briefly(distinct, "distinct-vectors") as stored:
         centres = spherical_kmeans(stored, dimension, max_cells, passes)
         nodes = numbered(_located(stored, centres, margin), "located-vectors")

@@ -115,6 +115,15 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, block_rows):
     assert values(found) == [(vec_id, links, least, vec_id == least) for vec_id, least, links in expected]
 
 
+def test_no_link_is_lost_among_vectors_with_few_effective_dimensions(spark):
+    random = np.random.default_rng(7)
+    axes = np.linalg.qr(random.normal(size=(768, 4)))[0]
+    points = (random.normal(size=(300, 4)) @ axes.T).astype(np.float32)
+    units = points / np.linalg.norm(points.astype(np.float64), axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum(axis=1) - 1
+    assert values(semantic_duplicates(embeddings(spark, points)), "vec_id", "n_links") == list(enumerate(links))
+
+
 def test_a_cell_of_thousands_is_linked_across_the_parts_in_which_it_is_compared(spark):
     random = np.random.default_rng(6)
     angles = random.uniform(0, 2, 2500) + np.pi * (np.arange(2500) % 2)
