@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 from erario.llm.frames import text_of, text_udf
 from erario.llm.html_lines import Container, Line, read_lines
 
-_LEAST_SHARE = 0.4
-
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Every row with ``text``, the article in its ``html``; a column of that name is replaced.
@@ -46,18 +44,32 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
 
 
 def _main_regions(dense: list[Line], content: list[Line]) -> set[Hashable]:
-    """The regions of the dense lines, without those that the largest dwarfs, such as an unmarked notice.
+    """The regions of the dense lines, whatever their size, without unmarked notices, which their position gives away.
 
     The last headline and every article with a headline add their regions, however short they are.
     """
     headlines = [line for line in content if line.element.block == "h1"]
     marked = {_region(line) for line in headlines if line.element.article or line is headlines[-1]}
-    sizes = dict.fromkeys(set(map(_region, dense)) - _above_article(content), 0)
-    for line in content:
-        if _region(line) in sizes:
-            sizes[_region(line)] += len(line.text)
-    largest = max(sizes.values(), default=0)
-    return marked | {region for region, size in sizes.items() if size >= _LEAST_SHARE * largest}
+    regions = set(map(_region, dense)) - _above_article(content)
+    return marked | (regions - _closing_notice([line for line in content if _region(line) in regions]))
+
+
+def _closing_notice(chosen: list[Line]) -> set[Hashable]:
+    """The nameless box of a lone last line, if the text before it is set in sections or in the page's main part."""
+    if len(chosen) < 2:
+        return set()
+    *text, last = chosen
+    is_lone = _is_nameless(last) and _region(last) not in map(_region, text)
+    ended = text[-1].element
+    is_outside = ended.container.style[0] in ("main", "section") and not _lies_in(last, ended.container)
+    return {_region(last)} if is_lone and is_outside and not ended.article else set()
+
+
+def _lies_in(line: Line, outer: Container) -> bool:
+    container = line.element.container
+    while container and container is not outer:
+        container = container.parent
+    return container is outer
 
 
 def _above_article(content: list[Line]) -> set[Hashable]:

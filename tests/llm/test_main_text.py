@@ -64,6 +64,14 @@ def test_a_dense_body_outside_the_article_of_the_headline_is_kept(box, blocks):
     assert main_text(html) == " ".join(BLOCKS[:2] + blocks)
 
 
+@pytest.mark.parametrize("names", [("intro", "body", "conclusion"), ("", "body", "")], ids=["named", "nameless"])
+def test_dense_regions_are_kept_beside_a_much_larger_one(names):
+    parts = [[" ".join(prose(random.Random(n), 150).split())] * count for n, count in enumerate((1, 6, 1))]
+    parts[0][0], parts[2][0] = f"{parts[0][0]} {parts[2][0]}", f"{parts[2][0]} {parts[0][0]}"
+    boxes = "".join(f'<div class="{name}"><p>{"</p><p>".join(part)}</p></div>' for name, part in zip(names, parts))
+    assert main_text(f"{MENU}{boxes}{MENU}{SMALL_PRINT}") == " ".join(block for part in parts for block in part)
+
+
 @pytest.mark.parametrize("banner", ["<h1>The Daily</h1>", "<h1>The Daily</h1><p>All the news, every morning</p>"])
 def test_a_page_with_nothing_but_its_banner_has_no_article(banner):
     assert main_text(f"<header>{banner}{MENU}</header>") == ""
