@@ -11,6 +11,8 @@ from erario.execution import lookup_side, materialize_and_count
 from erario.operators.graphs import connected_components
 
 BATCH = "_batch"
+# A pass that settles less of the claims than this is working along a chain, which a sweep does far sooner.
+_LEAST_PROGRESS = 0.1
 
 
 def malformed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,20 +35,24 @@ def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def clashing(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batches that bring a key which is stored or which an earlier accepted batch brings.
 
-    A refused batch frees its keys, so one decision can hang on a chain of others. A first pass accepts all
-    batches that are first in line for every one of their keys and refuses their rivals, which settles a crowd
-    around one key. What is left falls into disputes that share no key, and these are settled side by side.
+    A refused batch frees its keys, so one decision can hang on a chain of others. A pass accepts all batches
+    that are first in line for every one of their keys and refuses their rivals, which settles a crowd around one
+    key. Passes repeat while they shrink the claims. What is left falls into disputes that share no key, and these
+    are settled side by side.
     """
     key = list(key)
     claims = rows.select(BATCH, *key)
     refused = [_batches_of(claims.join(stored, key, "left_semi"))]
     claims, remaining = _disputed(claims, refused[-1], key)
-    if remaining:
+    while remaining:
+        before = remaining
         queued = claims.where(F.col(BATCH) > F.col("_first"))
         waiting = _batches_of(queued)
         taken = lookup_side(claims.join(waiting, BATCH, "left_anti").select(*key))
         refused.append(_batches_of(queued.join(taken, key, "left_semi")))
         claims, remaining = _disputed(claims.join(waiting, BATCH, "left_semi"), refused[-1], key)
+        if before - remaining < _LEAST_PROGRESS * before:
+            break
     if remaining:
         refused.append(_settle_disputes(claims, key))
     return reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit("existing_key"))

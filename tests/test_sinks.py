@@ -175,6 +175,13 @@ def test_a_refused_batch_frees_its_keys(spark, keys):
     assert values(refused, BATCH) == [(batch_id,) for batch_id in sorted(offer_one_by_one({0, 1, 2}, claims))]
 
 
+def test_crowds_that_hang_on_each_other_are_settled_without_a_sweep(spark, monkeypatch):
+    claims = [(batch_id, batch_id // 50) for batch_id in range(150)] + [(49, 1), (99, 2)]
+    monkeypatch.setattr(batches, "_settle_disputes", lambda *_: pytest.fail("A crowd was left to one task"))
+    refused = batches.clashing(frame(spark, claims, f"{BATCH} bigint, id int"), frame(spark, [], "id int"), ["id"])
+    assert values(refused, BATCH) == [(batch_id,) for batch_id in sorted(offer_one_by_one((), claims))]
+
+
 def test_inserting_all_batches_equals_offering_them_in_turn(spark, data_dir):
     stored = values(read_table(spark, data_dir, "balance_lines").drop("load_id"))
     offered = values(read_table(spark, data_dir, "balance_batches"))
