@@ -3,6 +3,7 @@
 import io
 import json
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -22,6 +23,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A row of an intermediate table may hold megabytes, and Parquet would otherwise buffer a hundred before it looks.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+
+# For each session, the threads that are writing such a table and the cleanup setting that the first one found.
+_WRITERS: dict[SparkSession, tuple[int, str]] = {}
+_WRITERS_LOCK = threading.Lock()
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -90,19 +98,26 @@ def _shared_storage(spark: SparkSession) -> FileSystem:
 
 
 def _write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    with _setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression="zstd")
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.options(**_TABLE_OPTIONS).partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the session delete a query's shuffle files as it ends, until the last thread has left this block."""
+    with _WRITERS_LOCK:
+        writers, before = _WRITERS.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        _WRITERS[spark] = writers + 1, before
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _WRITERS_LOCK:
+            if others := _WRITERS.pop(spark)[0] - 1:
+                _WRITERS[spark] = others, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -130,10 +145,13 @@ def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFr
     return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Share a scan with fewer splits than cores among all cores; a larger scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)
+def spread(rows: DataFrame, *key: str, like: DataFrame | None = None) -> DataFrame:
+    """Share a scan with fewer splits than cores among all cores; a larger scan is left alone.
+
+    Rows that are more than a scan would have to be computed to tell, so name the scan that they are split ``like``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if (rows if like is None else like).rdd.getNumPartitions() >= cores else rows.repartition(cores, *key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

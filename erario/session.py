@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Sheet rows cost far more to process than their bytes suggest, so idle cores get even small shares of them.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A row may be a whole workbook of several megabytes, and the reader counts its batches in rows.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most joins attach a small summary to many lines, which then need no sorting.
