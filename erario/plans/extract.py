@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
-from erario.execution import materialize_and_measure, run_together, store_briefly
+from erario.execution import materialize_and_measure, run_together, spread, store_briefly
 from erario.operators import grid
 from erario.operators.membership import probably_among
 from erario.sinks.table import Table
 from erario.sinks.warehouse import Warehouse
-from erario.sources import catalog, workbooks
+from erario.sources import catalog, parts, workbooks
 from erario.sources.tables import columns_of, read_workbooks
 from erario.statements import STATEMENTS, Statement, by_dataset
 
@@ -82,15 +82,26 @@ def file_reports(warehouse: Warehouse, statement: Statement) -> Table:
 def read_sheets(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """The sheet rows of catalogued files, or only of those whose ``doc_id`` is ``chosen``.
 
-    The bytes of a workbook never enter a shuffle. A table of them is thinned out where it is read, and the few
-    files that pass by chance are dropped once decoded, in the shuffle by sheet that classifying needs anyway.
+    Of a table of workbooks, only the parts that hold a chosen one are read (:mod:`erario.sources.parts`), and the
+    other rows of those parts are dropped at the scan. Where the chosen are too many to broadcast, a Bloom filter
+    does that, and the few files that pass it by chance are dropped once decoded, in the shuffle by sheet that
+    classifying needs anyway. Bytes are shuffled only to keep cores busy that the scan has no split for.
     """
-    if chosen is None:
-        return workbooks.decode(files, "modified_at")
-    ids = chosen.select("doc_id")
-    if workbooks.holds_content(files):
-        return read_sheets(probably_among(files, ids, "doc_id")).join(ids, "doc_id", "left_semi")
-    return read_sheets(files.join(ids, "doc_id", "left_semi"))
+
+    def decode(some: DataFrame) -> DataFrame:
+        return workbooks.decode(some, "modified_at")
+
+    ids = None if chosen is None else chosen.select("doc_id")
+    if not workbooks.holds_content(files):
+        return decode(files if ids is None else files.join(ids, "doc_id", "left_semi"))
+    if ids is None:
+        return decode(spread(files, "doc_id"))
+    places = parts.locate(files, ids)
+    scan = files.where(places.condition)
+    if places.ids is None:
+        return decode(spread(probably_among(scan, ids, "doc_id"), "doc_id", like=scan)).join(ids, "doc_id", "left_semi")
+    listed = F.broadcast(files.sparkSession.createDataFrame(places.ids))
+    return decode(spread(scan.join(listed, "doc_id", "left_semi"), "doc_id", like=scan))
 
 
 def stored_sheets(sheets: DataFrame) -> AbstractContextManager[DataFrame]:

@@ -12,6 +12,7 @@ from erario.definition import TableDefinition
 from erario.execution import spread
 from erario.filesystem import FileSystem
 from erario.sinks.locations import is_database, open_table
+from erario.sources import parts
 
 _BALANCE_LINE = """
     surrogate_key string, concept string, sublabel string, year_quarter string, full_date string,
@@ -57,7 +58,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             # A table without load ids holds only rows in force, as if one load had brought them all.
             rows = rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(0))
             return definition.conform(rows.select(*definition.columns))
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).options(**_listing(name)).parquet(f"{location}/{name}.parquet")
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +67,8 @@ def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file store, spread over all cores for jobs that decode its files."""
-    return spread(read_table(spark, data_dir, "workbooks"), "doc_id")
+    """The file store with the place of each file in it, by which a job reads only the files that it chooses."""
+    return parts.with_places(read_table(spark, data_dir, "workbooks"))
 
 
 def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +77,20 @@ def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def look_up_workbooks(data_dir: str, wanted: DataFrame) -> DataFrame:
-    """The stored files from the first to the last wanted ``doc_id``. Parquet skips the rest by its statistics."""
-    first, last = wanted.agg(F.min("doc_id"), F.max("doc_id")).first()
-    return read_workbooks(wanted.sparkSession, data_dir).where(F.col("doc_id").between(F.lit(first), F.lit(last)))
+    """A part of the store that includes each wanted ``doc_id``. The bytes of the rest are not read."""
+    store = read_workbooks(wanted.sparkSession, data_dir)
+    return store.where(parts.locate(store, wanted).condition).drop(*parts.PLACE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = 64 * 2**30) -> DataFrame:
     """An input table as a stream of its present and future files, ``max_bytes`` to a batch."""
     # A file stream refuses the path of a single file but accepts a pattern that matches it. A pattern
     # may match nothing, so the batch reader first makes sure that the table is there.
-    schema = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
+    schema = spark.read.schema(SCHEMAS[name]).options(**_listing(name)).parquet(f"{data_dir}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes, **_listing(name))
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def _listing(name: str) -> dict[str, bool]:
+    """The ledger gains a subfolder with each append, and these are no partitions."""
+    return {"recursiveFileLookup": name == "ledger_entries"}

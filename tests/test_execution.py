@@ -16,7 +16,7 @@ from erario.reports.spending import top_underspent_lines
 from erario.session import size_shuffles_for
 from erario.sources import catalog, workbooks
 from erario.sources.folders import read_folders
-from erario.sources.tables import read_table
+from erario.sources.tables import read_table, read_workbooks
 from erario.statements import BALANCE, STATEMENTS
 from tests.support.sheets import stored_file, write_tree
 
@@ -58,7 +58,8 @@ def test_files_in_folders_are_fetched_only_once_chosen(spark, tmp_path, plan_of)
 def test_workbook_bytes_go_from_the_scan_straight_to_the_decoder(spark, data_dir, plan_of, job):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    files = catalog.catalog(read_table(session, data_dir, "workbooks"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    files = catalog.catalog(read_workbooks(session, data_dir))
     steps = plan_of(read_sheets(files, job.choose(files)), "formatted").split("\n\n")
     with_bytes = [step.split()[1] for step in steps if "content#" in step]
     assert with_bytes.count("Scan") == 1
