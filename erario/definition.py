@@ -19,6 +19,11 @@ class TableDefinition:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def bucket_by(self) -> Sequence[str]:
+        """What divides a large partition: the leading column of the sort order, or else of the key or the table."""
+        return [*self.sort_by, *self.key, *self.columns][:1]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind columns by name. Absent ones are null; one that the table lacks is an error."""
         given = set(rows.columns)

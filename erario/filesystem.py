@@ -23,6 +23,13 @@ class FileSystem:
         entries = self._store.listStatus(self._at(folder)) if self.exists(folder) else []
         return [name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", "."))]
 
+    def data_below(self, folder: str, depth: int) -> list[str]:
+        """Like :meth:`data_in`, the paths that lead ``depth`` levels down from a folder."""
+        names = self.data_in(folder)
+        if depth == 1:
+            return names
+        return [f"{name}/{rest}" for name in names for rest in self.data_below(f"{folder}/{name}", depth - 1)]
+
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or a folder to a place that is free."""
         self._store.mkdirs(self._at(new_name).getParent())

@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 _WORD_BITS = 21
 _MARKS_PER_KEY = 3
+_MAX_PUSHED = 64
+
+
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``wanted`` in its columns. Store ``wanted`` first if it is costly.
+
+    If its first column has few values, they are also handed to the source as a filter, so that Parquet can skip
+    pages by their statistics and a database sends no other rows.
+    """
+    leading = wanted.columns[0]
+    values = [value for (value,) in wanted.select(leading).distinct().take(_MAX_PUSHED + 1)]
+    narrowed = rows.where(F.col(leading).isin(values)) if len(values) <= _MAX_PUSHED else rows
+    return narrowed.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

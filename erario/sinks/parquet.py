@@ -1,18 +1,22 @@
 """A Parquet table that an interrupted job cannot damage.
 
-Spark's own overwrite deletes before it writes. Here each write goes to a new folder under ``data/`` and
-then publishes ``versions/<n>.json``, which lists the paths that make up the table from then on. Nothing
-is ever deleted, so readers keep a consistent view. Appends aside, a table has one writer at a time.
+Spark's own overwrite deletes before it writes. Here a write puts the partitions that it changes, whole, into a new
+folder under ``data/``, and then publishes a pointer, ``versions/<n>.json``, that names the folder of each partition
+from then on. Nothing is ever deleted, so readers keep a consistent view. Appends aside, a table has one writer at a
+time.
+
+A partition is one value of the definition's partition columns and one hash bucket, for statement lines a year and
+some bodies. The buckets double as the table grows, so changing one row costs about the same at any size.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
@@ -20,26 +24,47 @@ from erario.execution import lookup_side
 from erario.filesystem import FileSystem
 from erario.sinks.table import Table
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+MAX_BUCKETS = 2**14
+
+_BUCKET = "hash_bucket"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _Version:
-    """``paths`` are whole folders of earlier writes, or the single files that remain of one."""
+class _Pointer:
+    """``partitions`` maps the path of each partition to the folder of the write that holds it."""
 
     number: int
     definition: TableDefinition
-    paths: list[str]
+    rows: int = 0
+    buckets: int = 1
+    partitions: Mapping[str, str] = field(default_factory=dict)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*map(self._as_stored, self.definition.bucket_by)), F.lit(self.buckets))
+
+    def folders(self, known: Sequence[str]) -> list[Column]:
+        """The names of the folders that hold a row, as far as its ``known`` columns decide them."""
+        levels = {name: self._as_stored(name) for name in self.definition.partition_by if name in known}
+        if set(self.definition.bucket_by) <= set(known):
+            levels[_BUCKET] = self.bucket()
+        return [
+            F.concat(F.lit(f"{name}="), F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit(_NO_VALUE)))
+            for name, value in levels.items()
+        ]
+
+    def _as_stored(self, name: str) -> Column:
+        return F.col(name).cast(self.definition.columns[name])
 
 
 class ParquetTable(Table):
-    compact_every = 16
+    rows_per_bucket = 2**23
 
     def __init__(self, spark: SparkSession, path: str, definition: TableDefinition):
         super().__init__(spark, definition)
         self._storage = FileSystem(spark, path)
         self._data = f"{self._storage.root}/data"
-        self._seen = _Version(0, definition, [])
+        self._seen = _Pointer(0, definition)
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -47,116 +72,123 @@ class ParquetTable(Table):
     def create(self) -> None:
         current = self._current()
         if not current.number:
-            self._publish(current, current.definition, [])
+            self._publish(current)
 
     def read(self) -> DataFrame:
-        return self._scan(self._current().paths)
+        return self._scan(self._current().partitions)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        return self._scan(_partitions_for(keys, self._current()))
 
     def append(self, rows: DataFrame) -> None:
         """An append depends on no stored row, so if another writer publishes first it just goes next."""
-        with suppress(FileExistsError):
-            self._compacted()
-        added = self._write(self.definition, rows)
         while True:
-            current = self._current()
             with suppress(FileExistsError):
-                return self._publish(current, current.definition, current.paths + added)
+                return self._change(self._current(), rows)
 
     def merge(self, rows: DataFrame, on: Sequence[str] = ()) -> None:
-        definition = self._current().definition
-        rows = definition.conform(rows)
-        self._replace(rows.select(*(on or definition.key)), rows)
+        current = self._current()
+        self._change(current, rows, current.definition.conform(rows).select(*(on or current.definition.key)))
 
     def delete(self, keys: DataFrame) -> None:
-        self._replace(keys, self._current().definition.no_rows(self.spark))
+        current = self._current()
+        self._change(current, current.definition.no_rows(self.spark), keys)
 
     def reload(self, rows: DataFrame) -> None:
-        current = self._current()
-        self._publish(current, current.definition, self._write(current.definition, rows))
+        self._fill(self._current(), rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         current = self._current()
-        definition = current.definition.with_columns_of(rows)
-        self._publish(current, definition, self._write(definition, rows))
-
-    def _replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Only the files that hold one of the keys are rewritten; finding them reads just those columns."""
-        current, touched = self._compacted(), set()
-        if current.paths:
-            replaced = lookup_side(keys.distinct())
-            touched = self._files_holding(current, replaced)
-            rows = self._scan(touched).join(replaced, keys.columns, "left_anti").unionByName(rows)
-        self._swap(current, touched, rows)
-
-    def _files_holding(self, current: _Version, keys: DataFrame) -> set[str]:
-        stored = self._scan(current.paths, "_metadata.file_path")
-        for column in set(keys.columns) & set(current.definition.partition_by):
-            partitions = [value for (value,) in keys.select(column).distinct().collect()]
-            stored = stored.where(F.col(column).isin(partitions))
-        return _files_in(stored.join(keys, keys.columns, "left_semi"))
-
-    def _compacted(self) -> _Version:
-        """The current version. Now and then the small files that frequent writes leave are merged first."""
-        current = self._current()
-        if current.paths and current.number % self.compact_every == 0:
-            files = self._listing(current.paths).where(F.col("length") < SMALL_FILE_BYTES)
-            if small := _files_in(files.select("_metadata.file_path")):
-                self._swap(current, small, self._scan(small))
-        return self._seen
-
-    def _swap(self, current: _Version, retired: set[str], rows: DataFrame) -> None:
-        """Publish the table without the retired files and with the given rows."""
-        paths = set(current.paths)
-        if broken_up := paths & {file.partition("/")[0] for file in retired}:
-            paths = (paths - broken_up) | set(map(_below_data, self._listing(broken_up).inputFiles()))
-        self._publish(current, current.definition, sorted(paths - retired) + self._write(current.definition, rows))
-
-    def _scan(self, paths: Collection[str], *extra: str) -> DataFrame:
-        if not paths:
+        self._fill(replace(current, definition=current.definition.with_columns_of(rows)), rows)
+
+    def _fill(self, current: _Pointer, rows: DataFrame) -> None:
+        count = rows.count()
+        self._write(replace(current, rows=count, buckets=self._buckets_for(count), partitions={}), rows)
+
+    def _change(self, current: _Pointer, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Rewrite the partitions that gain one of the rows or lose one to the ``replaced`` keys."""
+        if not current.partitions:
+            return self._fill(current, rows)
+        rows = current.definition.conform(rows)
+        partition = F.array(*current.folders(rows.columns)).alias("partition")
+        moves = rows.select(partition, F.lit(1).alias("gain"))
+        if replaced is not None:
+            replaced = lookup_side(replaced.distinct())
+            leaving = self._scan(_partitions_for(replaced, current)).join(replaced, replaced.columns, "left_semi")
+            moves = moves.union(leaving.select(partition, F.lit(-1)))
+        gains = {tuple(folders): gain for folders, gain in moves.groupBy("partition").sum("gain").collect()}
+        if not gains:
+            return None
+
+        count = current.rows + sum(gains.values())
+        buckets, touched, left = max(current.buckets, self._buckets_for(count)), {}, {}
+        for path, write in current.partitions.items():
+            (touched if buckets > current.buckets or _folders_of(path) in gains else left)[path] = write
+        stored = self._scan(touched)
+        staying = stored if replaced is None else stored.join(replaced, replaced.columns, "left_anti")
+        return self._write(replace(current, rows=count, buckets=buckets, partitions=left), staying.unionByName(rows))
+
+    def _buckets_for(self, rows: int) -> int:
+        return min(2 ** (max(rows - 1, 0) // self.rows_per_bucket).bit_length(), MAX_BUCKETS)
+
+    def _scan(self, partitions: Mapping[str, str]) -> DataFrame:
+        if not partitions:
             return self.definition.no_rows(self.spark)
+        paths = (f"{self._data}/{write}/{path}" for path, write in partitions.items())
         reader = self.spark.read.schema(self.definition.ddl).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{path}" for path in paths)).select(*self.definition.columns, *extra)
-
-    def _listing(self, paths: Collection[str]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([f"{self._data}/{path}" for path in paths])
-
-    def _write(self, definition: TableDefinition, rows: DataFrame) -> list[str]:
-        """Write to a new folder and return it, unless no file came of it."""
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        definition.write(rows, f"{self._data}/{folder}")
-        return [folder] if self._storage.data_in(f"data/{folder}") else []
-
-    def _current(self) -> _Version:
-        # Versions are numbered without gaps, so the last is found in logarithmically many probes.
+        return reader.parquet(*paths).select(*self.definition.columns)
+
+    def _write(self, pointer: _Pointer, rows: DataFrame) -> None:
+        """Publish the pointer with further partitions, which hold the rows."""
+        definition, write = pointer.definition, f"write_id=w{uuid.uuid4().hex}"
+        levels = (*definition.partition_by, _BUCKET)
+        layout = replace(definition, columns=definition.columns | {_BUCKET: "int"}, partition_by=levels)
+        layout.write(definition.conform(rows).withColumn(_BUCKET, pointer.bucket()), f"{self._data}/{write}")
+        written = dict.fromkeys(self._storage.data_below(f"data/{write}", len(levels)), write)
+        if written.keys() & pointer.partitions.keys():
+            raise RuntimeError("The rows changed between two readings, so the table was left alone; store them first")
+        self._publish(replace(pointer, partitions={**pointer.partitions, **written}))
+
+    def _current(self) -> _Pointer:
+        # Pointers are numbered without gaps, so the last is found in logarithmically many probes.
         number, step = self._seen.number, 1
         while step:
-            if self._storage.exists(_version_file(number + step)):
+            if self._storage.exists(_pointer_file(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
         if number != self._seen.number:
-            stored = json.loads(self._storage.read_text(_version_file(number)))
-            self._remember(_Version(number, TableDefinition(**stored["definition"]), stored["paths"]))
+            stored = json.loads(self._storage.read_text(_pointer_file(number)))
+            self._remember(_Pointer(**stored | {"definition": TableDefinition(**stored["definition"])}))
         return self._seen
 
-    def _publish(self, previous: _Version, definition: TableDefinition, paths: list[str]) -> None:
-        version = _Version(previous.number + 1, definition, paths)
-        self._storage.publish_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
-        self._remember(version)
+    def _publish(self, changed: _Pointer) -> None:
+        """Make a changed copy of the current pointer its successor, unless another writer has made one."""
+        pointer = replace(changed, number=changed.number + 1)
+        self._storage.publish_text(_pointer_file(pointer.number), json.dumps(asdict(pointer), indent=1))
+        self._remember(pointer)
 
-    def _remember(self, version: _Version) -> None:
-        self._seen, self.definition = version, version.definition
+    def _remember(self, pointer: _Pointer) -> None:
+        self._seen, self.definition = pointer, pointer.definition
 
 
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
+def _partitions_for(keys: DataFrame, pointer: _Pointer) -> Mapping[str, str]:
+    """The partitions that can hold these keys. A table of one bucket is read sooner than that is worked out."""
+    folders = pointer.folders(keys.columns) if pointer.buckets > 1 else []
+    if not folders:
+        return pointer.partitions
+    wanted = set(map(tuple, keys.select(*folders).distinct().collect()))
+    levels = {folder.partition("=")[0] for names in wanted for folder in names}
+    return {
+        path: write
+        for path, write in pointer.partitions.items()
+        if tuple(folder for folder in _folders_of(path) if folder.partition("=")[0] in levels) in wanted
+    }
 
 
-def _files_in(rows: DataFrame) -> set[str]:
-    """The files named in ``file_path``: never more than Spark has already listed for the scan."""
-    return {_below_data(row.file_path) for row in rows.select("file_path").distinct().collect()}
+def _folders_of(path: str) -> tuple[str, ...]:
+    return tuple(map(unquote, path.split("/")))
 
 
-def _below_data(uri: str) -> str:
-    return unquote(uri[uri.rindex("/write_id=") + 1 :])
+def _pointer_file(number: int) -> str:
+    return f"versions/{number:010d}.json"

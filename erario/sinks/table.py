@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.definition import TableDefinition
+from erario.execution import lookup_side
+from erario.operators.membership import among
 
 
 class Table(ABC):
@@ -30,6 +32,15 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """All rows; none, under the declared schema, if the table does not exist yet."""
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns. For few keys, little else of the table is read."""
+        keys = lookup_side(keys.distinct())
+        return among(self.read_around(keys), keys)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """A part of the table that includes the rows of :meth:`read_matching`."""
+        return self.read()
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add rows."""

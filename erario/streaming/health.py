@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario.definition import TableDefinition
 from erario.execution import lookup_side, materialize
 from erario.reports.runs import RUN, pair_entries
 from erario.sinks.warehouse import Warehouse
-from erario.streaming.buckets import BUCKET, bucketed_by_body, read_buckets_of, with_bucket
 from erario.streaming.runner import Schedule, for_each_update, run_over_table
 
 ALERT_AFTER_FAILURES = 2
 
 _JOB = {"entity": "string", "job_name": "string"}
-RUNS = bucketed_by_body({**_JOB, "run_id": "bigint", "outcome": "string", "ended_at": "timestamp"}, key=RUN)
-JOB_HEALTH = bucketed_by_body(
+RUNS = TableDefinition(
+    {**_JOB, "run_id": "bigint", "outcome": "string", "ended_at": "timestamp"}, key=RUN, sort_by=("entity",)
+)
+JOB_HEALTH = TableDefinition(
     {
         **_JOB,
         "succeeded": "bigint",
@@ -38,11 +40,9 @@ def watch_jobs(entries: DataFrame, warehouse: Warehouse, schedule: Schedule) ->
 
     def reassess(changed: DataFrame) -> None:
         runs.merge(changed)
-        jobs = lookup_side(changed.select(*_JOB).distinct())
-        affected = read_buckets_of(changed, runs).join(jobs, list(_JOB), "left_semi")
-        health.merge(materialize(with_bucket(health_of(affected))))
+        health.merge(materialize(health_of(runs.read_matching(changed.select(*_JOB)))))
 
-    return for_each_update(with_bucket(pair_entries(entries)).select(*RUNS.columns), reassess, schedule)
+    return for_each_update(pair_entries(entries).select(*RUNS.columns), reassess, schedule)
 
 
 def health_of(runs: DataFrame) -> DataFrame:
@@ -66,4 +66,4 @@ def health_of(runs: DataFrame) -> DataFrame:
 def stream_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every body's jobs after the whole ledger has streamed in."""
     warehouse = run_over_table(spark, data_dir, "ledger_entries", watch_jobs)
-    return warehouse.table("job_health", JOB_HEALTH).read().drop(BUCKET)
+    return warehouse.table("job_health", JOB_HEALTH).read()

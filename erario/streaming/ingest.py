@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.definition import TableDefinition
-from erario.execution import (
-    lookup_side,
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-    run_together,
-    spread,
-)
+from erario.execution import lookup_side, materialize, materialize_and_count, materialize_and_measure, run_together
 from erario.operators.loads import PERIOD
 from erario.plans.extract import Extraction, extract
 from erario.plans.loads import stored_filings
@@ -50,7 +43,7 @@ SET_ASIDE = TableDefinition(
 
 def ingest_files(files: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Keep each filing at its loadable file with the latest ``modified_at``."""
-    return for_each_batch(files, lambda batch: _load_files(spread(batch, "doc_id"), warehouse), schedule)
+    return for_each_batch(files, partial(_load_files, warehouse=warehouse), schedule)
 
 
 def ingest_folders(roots: Roots, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
@@ -127,8 +120,9 @@ def _current_files(warehouse: Warehouse) -> Table:
 def _apply(arrivals: DataFrame, extraction: Extraction, warehouse: Warehouse) -> None:
     register = _current_files(warehouse)
     best = CURRENT_FILES.conform(arrivals).groupBy(*FILING).agg(F.max(F.struct(*_RANK)).alias("new"))
+    known = register.read_around(arrivals.select("entity")).select(*FILING, F.struct(*_RANK).alias("old"))
     winners, changed = materialize_and_measure(
-        best.join(register.read().select(*FILING, F.struct(*_RANK).alias("old")), FILING, "left")
+        best.join(known, FILING, "left")
         .where(F.col("old").isNull() | (F.col("new") >= F.col("old")))
         .select(*FILING, "new.*"),
         **{s.name: F.count_if(F.col("dataset") == s.name) for s in STATEMENTS},

@@ -10,7 +10,6 @@ from erario.functions import dates
 from erario.sinks.warehouse import Warehouse
 from erario.sources import catalog, notifications
 from erario.statements import STATEMENTS
-from erario.streaming.buckets import BUCKET, bucketed_by_body, read_buckets_of, with_bucket
 from erario.streaming.runner import Schedule, first_sightings, for_each_update, run_over_table
 
 BURST_GAP_SECONDS = 30 * 60
@@ -31,8 +30,8 @@ FILING_COMPLETENESS = TableDefinition(
     key=("entity", "fiscal_year"),
 )
 _SLOT = {"entity": "string", "slot": "bigint", "object_key": "string"}
-UPLOAD_SLOTS = bucketed_by_body(_SLOT | _SPAN, key=tuple(_SLOT))
-UPLOAD_BURSTS = bucketed_by_body({"entity": "string", **_SPAN, "objects": "bigint"}, key=("entity", "first_at"))
+UPLOAD_SLOTS = TableDefinition(_SLOT | _SPAN, key=tuple(_SLOT))
+UPLOAD_BURSTS = TableDefinition({"entity": "string", **_SPAN, "objects": "bigint"}, key=("entity", "first_at"))
 
 
 def count_arrivals(messages: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
@@ -81,13 +80,14 @@ def track_bursts(messages: DataFrame, warehouse: Warehouse, schedule: Schedule)
 
     def redraw(changed: DataFrame) -> None:
         slots.merge(changed)
+        bodies = changed.select("entity")
         earliest = changed.groupBy("entity").agg(F.min("first_at").alias("changed_at"))
         out_of_reach = dates.seconds_between(F.col("last_at"), F.col("changed_at")) > BURST_GAP_SECONDS
-        settled = read_buckets_of(changed, bursts).join(earliest, "entity").where(out_of_reach).drop("changed_at")
+        settled = bursts.read_around(bodies).join(earliest, "entity").where(out_of_reach).drop("changed_at")
         horizons = earliest.join(settled.groupBy("entity").agg(F.max("last_at").alias("horizon")), "entity", "left")
-        history = read_buckets_of(changed, slots).join(lookup_side(horizons), "entity")
+        history = slots.read_around(bodies).join(lookup_side(horizons), "entity")
         redrawn = _bursts_of(history.where("horizon IS NULL OR first_at > horizon"))
-        bursts.merge(materialize(with_bucket(settled.unionByName(redrawn))), ["entity", BUCKET])
+        bursts.merge(materialize(settled.unionByName(redrawn)), ["entity"])
 
     per_slot = (
         notifications.statement_uploads(messages)
@@ -96,7 +96,6 @@ def track_bursts(messages: DataFrame, warehouse: Warehouse, schedule: Schedule)
         .groupBy(*_SLOT)
         .agg(F.min("sent_at"), F.max("sent_at"), F.count("*"))
         .toDF(*_SLOT, *_SPAN)
-        .transform(with_bucket)
     )
     return for_each_update(per_slot, redraw, schedule)
 
@@ -135,4 +134,4 @@ def stream_filing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body's bursts of uploads, of which each needs only one load."""
     warehouse = run_over_table(spark, data_dir, "notifications", track_bursts)
-    return warehouse.table("upload_bursts", UPLOAD_BURSTS).read().drop(BUCKET)
+    return warehouse.table("upload_bursts", UPLOAD_BURSTS).read()

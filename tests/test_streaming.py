@@ -15,7 +15,6 @@ from erario.sinks.warehouse import Warehouse
 from erario.sources.tables import look_up_workbooks, stream_table
 from erario.statements import BALANCE, EXPENDITURE, REVENUE
 from erario.streaming import health, ingest, spending, uploads
-from erario.streaming.buckets import BUCKET
 from erario.streaming.runner import Schedule
 from tests.support.compare import assert_matches_sql, values
 from tests.support.sheets import path_of, stored_file, upload_message, write_tree
@@ -71,7 +70,7 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(data_dir, warehouse,
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(job, table, second)
     deliver(job, table)
-    assert_matches_sql(warehouse.table(name, definition).read().drop(BUCKET), f"stream_{name}", data_dir)
+    assert_matches_sql(warehouse.table(name, definition).read(), f"stream_{name}", data_dir)
 
 
 def test_a_missing_input_table_is_an_error(spark, tmp_path):
@@ -87,7 +86,7 @@ def test_a_late_upload_joins_two_bursts(warehouse, deliver):
     deliver(uploads.track_bursts, "notifications", uploads_at(-31, 0, 60, 90.001))
     assert bursts.read().count() == 4
     deliver(uploads.track_bursts, "notifications", uploads_at(30, 0))
-    assert values(bursts.read().drop(BUCKET)) == [
+    assert values(bursts.read()) == [
         ("town", minute(-31), minute(-31), 1, 1),
         ("town", minute(0), minute(60), 3, 1),
         ("town", minute(90.001), minute(90.001), 1, 1),
@@ -101,7 +100,8 @@ def test_a_newer_load_takes_back_a_chapter_and_an_older_one_adds_nothing(warehou
     assert values(totals) == [(2024, "I", "B", 1, 1, 0, 3)]
 
 
-def test_a_batch_of_one_body_touches_one_part_of_the_history(warehouse, deliver):
+def test_a_batch_of_one_body_touches_one_part_of_the_history(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "rows_per_bucket", 1)
     runs = warehouse.table("runs", health.RUNS)
     deliver(health.watch_jobs, "ledger_entries", [(n, f"body-{n}", "job", 1, minute(0), "start") for n in range(30)])
     before = set(runs.read().inputFiles())
