@@ -1,15 +1,18 @@
 """Deciding which of many batches a keyed table accepts, without offering them one at a time."""
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, materialize_and_count
+from erario.operators import sweep
 from erario.operators.graphs import connected_components
 
+cloudpickle.register_pickle_by_value(sweep)
+
 BATCH = "_batch"
 # A pass that settles less of the claims than this is working along a chain, which a sweep does far sooner.
 _LEAST_PROGRESS = 0.1
@@ -32,29 +35,26 @@ def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), BATCH).alias("_row")).select("_row.*")
 
 
-def clashing(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def clashing(rows: DataFrame, stored: DataFrame, key: Sequence[str], max_held: int = 2**20) -> DataFrame:
     """The batches that bring a key which is stored or which an earlier accepted batch brings.
 
     A refused batch frees its keys, so one decision can hang on a chain of others. A pass accepts all batches
     that are first in line for every one of their keys and refuses their rivals, which settles a crowd around one
-    key. Passes repeat while they shrink the claims. What is left falls into disputes that share no key, and these
-    are settled side by side.
+    key. If that settles little, the batches form chains, and the next step sweeps along these side by side. A sweep
+    holds at most ``max_held`` keys and leaves the rest of a chain that needs more to the following steps.
     """
     key = list(key)
     claims = rows.select(BATCH, *key)
     refused = [_batches_of(claims.join(stored, key, "left_semi"))]
-    claims, remaining = _disputed(claims, refused[-1], key)
+    claims, remaining = _disputed(claims.join(refused[-1], BATCH, "left_anti"), key)
+    along_chains = False
     while remaining:
-        before = remaining
-        queued = claims.where(F.col(BATCH) > F.col("_first"))
-        waiting = _batches_of(queued)
-        taken = lookup_side(claims.join(waiting, BATCH, "left_anti").select(*key))
-        refused.append(_batches_of(queued.join(taken, key, "left_semi")))
-        claims, remaining = _disputed(claims.join(waiting, BATCH, "left_semi"), refused[-1], key)
-        if before - remaining < _LEAST_PROGRESS * before:
-            break
-    if remaining:
-        refused.append(_settle_disputes(claims, key))
+        accepted = lookup_side(_swept(claims, key, max_held) if along_chains else _first_in_line(claims))
+        taken = lookup_side(claims.join(accepted, BATCH, "left_semi").select(*key))
+        others = claims.join(accepted, BATCH, "left_anti")
+        refused.append(_batches_of(others.join(taken, key, "left_semi")))
+        claims, left = _disputed(others.join(refused[-1], BATCH, "left_anti"), key)
+        along_chains, remaining = along_chains or remaining - left < _LEAST_PROGRESS * remaining, left
     return reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit("existing_key"))
 
 
@@ -62,32 +62,26 @@ def _batches_of(claims: DataFrame) -> DataFrame:
     return lookup_side(claims.select(BATCH).distinct())
 
 
-def _disputed(claims: DataFrame, refused: DataFrame, key: list[str]) -> tuple[DataFrame, int]:
-    """The claims on keys that several unrefused batches want, with the ``_first`` of those, and their number."""
-    claims = claims.join(refused, BATCH, "left_anti").select(BATCH, *key)
+def _disputed(claims: DataFrame, key: list[str]) -> tuple[DataFrame, int]:
+    """The claims on keys that several batches want, with the ``_first`` and ``_last`` of those, and their number."""
+    claims = claims.select(BATCH, *key)
     wanted = claims.groupBy(*key).agg(F.min(BATCH).alias("_first"), F.max(BATCH).alias("_last"))
-    contested = lookup_side(wanted.where(F.col("_first") < F.col("_last")).drop("_last"))
-    return materialize_and_count(claims.join(contested, key))
-
-
-def _settle_disputes(claims: DataFrame, key: list[str]) -> DataFrame:
-    """The batches that are refused if these claims are granted in order, within each group of rival batches."""
-
-    def losers(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, taken = None, set()
-        for part in parts:
-            lost = []
-            for dispute, batch_id, wanted in zip(*part.to_pydict().values()):
-                if dispute != current:
-                    current, taken = dispute, set()
-                if taken.isdisjoint(wanted):
-                    taken.update(wanted)
-                else:
-                    lost.append(batch_id)
-            yield pa.record_batch({BATCH: pa.array(lost, pa.int64())})
-
-    digests = F.collect_list(F.unhex(F.sha2(F.to_json(F.struct(*key)), 256))).alias("wanted")
-    batches = claims.groupBy(F.col(BATCH).alias("node")).agg(digests)
-    disputes = connected_components(batches, claims.select(BATCH, "_first").toDF("a", "b"))
-    in_turn = disputes.repartition("component").sortWithinPartitions("component", "node")
-    return in_turn.select("component", "node", "wanted").mapInArrow(losers, f"{BATCH} bigint")
+    return materialize_and_count(claims.join(lookup_side(wanted.where(F.col("_first") < F.col("_last"))), key))
+
+
+def _first_in_line(claims: DataFrame) -> DataFrame:
+    return claims.groupBy(BATCH).agg(F.min("_first").alias("_first")).where(f"_first = {BATCH}").select(BATCH)
+
+
+def _swept(claims: DataFrame, key: list[str], max_held: int) -> DataFrame:
+    """Batches that are accepted if the claims are granted in order, within each group of rival batches."""
+    rivals = claims.select(BATCH, "_first").toDF("a", "b")
+    disputes = connected_components(claims.withColumnRenamed(BATCH, "node"), rivals)
+    in_turn = disputes.select(
+        F.col("component").alias("dispute"),
+        F.col("node").cast("bigint").alias("batch"),
+        F.unhex(F.sha2(F.to_json(F.struct(*key)), 256)).alias("key"),
+        (F.col("node") == F.col("_last")).alias("is_last"),
+    )
+    in_turn = in_turn.repartition("dispute").sortWithinPartitions("dispute", "batch")
+    return in_turn.mapInArrow(partial(sweep.accept_in_turn, max_held=max_held), "batch bigint").toDF(BATCH)

@@ -1,11 +1,15 @@
 import random
+import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
 from erario.operators import batches
 from erario.operators.batches import BATCH
+from erario.operators.sweep import Claim, accepted_batches
 from erario.plans.batch_loads import load_insert
 from erario.sinks.jdbc import default_database
 from erario.sinks.loader import KeyViolation, load
@@ -102,7 +106,7 @@ def test_rows_that_a_retried_task_stages_twice_are_stored_once(database, items):
     assert values(table.read()) == rows
 
 
-def test_a_merge_rewrites_only_the_files_it_hits_and_old_readers_go_on(warehouse, items):
+def test_a_merge_rewrites_only_the_partitions_it_hits_and_old_readers_go_on(warehouse, items):
     table = warehouse.table("items", ITEMS)
     table.reload(items(("k1", "a", 2020), ("k2", "b", 2021)))
     before = table.read()
@@ -116,29 +120,98 @@ def test_a_merge_rewrites_only_the_files_it_hits_and_old_readers_go_on(warehouse
 
 def test_frequent_small_writes_do_not_pile_up_files(warehouse, items):
     table = warehouse.table("items", ITEMS)
-    table.compact_every = 3
     rows = [(f"k{n}", "a", 2020) for n in range(6)]
     for row in rows:
         table.append(items(row))
-    assert len(table.read().inputFiles()) <= 3
+    assert len(table.read().inputFiles()) == 1
     assert values(table.read()) == rows
 
 
+def test_one_key_costs_one_bucket_and_the_buckets_double_as_the_table_grows(warehouse, items):
+    table = warehouse.table("items", ITEMS)
+    table.rows_per_bucket, rows = 25, [(f"k{n:03}", "a", 2020) for n in range(200)]
+    for some, buckets in [(rows[:100], 4), (rows[100:], 8)]:
+        table.append(items(*some))
+        before = set(table.read().inputFiles())
+        table.merge(items(rows[7]))
+        assert len(before) == buckets and len(before - set(table.read().inputFiles())) == 1
+    assert len(table.read_around(items(rows[7]).select("id")).inputFiles()) == 1
+    assert values(warehouse.table("items", ITEMS).read()) == rows
+
+
+def test_any_series_of_writes_equals_that_on_a_dictionary(spark, warehouse):
+    definition = replace(ITEMS, partition_by=("note", "year"))
+    table, model, chance = warehouse.table("items", definition), {}, random.Random(3)
+    table.rows_per_bucket = 8
+    for step in range(6):
+        keys = [f"k{n}" for n in chance.sample(range(20), 7)]
+        rows = [(key, chance.choice([None, "a/b=c", "50% año+", "*"]), chance.choice([None, -1])) for key in keys]
+        if step % 3 == 2:
+            table.delete(frame(spark, rows, ITEMS.ddl).select("id"))
+            model = {key: row for key, row in model.items() if key not in keys}
+        else:
+            table.merge(frame(spark, rows, ITEMS.ddl))
+            model |= dict(zip(keys, rows))
+        assert values(table.read()) == in_order(model.values())
+
+
+def test_rows_that_change_between_two_readings_cannot_displace_a_partition(spark, warehouse, items, tmp_path):
+    table, marker = warehouse.table("items", ITEMS), tmp_path / "was read"
+    table.reload(items(("k1", "a", 2020)))
+
+    def year_of(_):
+        year = 2020 if marker.exists() else 2021
+        marker.touch()
+        return year
+
+    with pytest.raises(RuntimeError, match="store them first"):
+        table.append(items(("k2", "b", None)).withColumn("year", F.udf(year_of, "int")("id")))
+    assert values(table.read()) == [("k1", "a", 2020)]
+
+
+def test_matching_rows_are_asked_of_the_source(table, items, capsys):
+    table.reload(items(("k1", "a", 2020), ("k2", "a", 2021), ("k3", "b", 2021)))
+    matching = table.read_matching(items(("k2", None, 2021), ("k2", None, 2021), ("k3", None, 1)).select("id", "year"))
+    matching.explain("formatted")
+    assert "In(id, [k2,k3])" in capsys.readouterr().out
+    assert values(matching) == [("k2", "a", 2021)]
+
+
 def test_an_append_goes_after_a_rival_writer_and_a_merge_gives_way(warehouse, items, monkeypatch):
     table, rival = warehouse.table("items", ITEMS), warehouse.table("items", ITEMS)
-    write, rival_keys = table._write, iter(["r1", "r2"])
+    write, rival_keys = table._write, ["r1"]
 
     def overtaken(*arguments):
-        rival.append(items((next(rival_keys), "a", 2020)))
+        while rival_keys:
+            rival.append(items((rival_keys.pop(), "a", 2020)))
         return write(*arguments)
 
     monkeypatch.setattr(table, "_write", overtaken)
     table.append(items(("k1", "a", 2020)))
+    rival_keys.append("r2")
     with pytest.raises(FileExistsError):
         table.merge(items(("k2", "a", 2020)))
     assert values(table.read(), "id") == [("k1",), ("r1",), ("r2",)]
 
 
+def test_the_statements_for_postgresql_create_stage_and_merge_in_one_transaction(spark, items, monkeypatch):
+    table, transactions = Warehouse(spark, "jdbc:postgresql://nowhere/finance").table("items", ITEMS), []
+    monkeypatch.setattr(table, "exists", lambda: False)
+    monkeypatch.setattr(table, "_transact", lambda *sql: transactions.append(re.sub(r"_\w{32}", "", "; ".join(sql))))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _: None)
+    table.merge(items(("k1", "a", 2020)))
+    assert transactions == [
+        'CREATE TABLE "items" ("id" TEXT NOT NULL, "note" TEXT, "year" INTEGER, PRIMARY KEY ("id"))',
+        'CREATE TABLE "stage" ("id" TEXT, "note" TEXT, "year" INTEGER, "id_is_set" BOOLEAN, "note_is_set" BOOLEAN)',
+        'CREATE INDEX "stage_on" ON "stage" ("id"); '
+        'DELETE FROM "items" WHERE EXISTS (SELECT 1 FROM "stage" s '
+        'WHERE s."id" = "items"."id" AND LENGTH(s."id") = LENGTH("items"."id")); '
+        'INSERT INTO "items" ("id", "note", "year") SELECT DISTINCT '
+        'CASE WHEN "id_is_set" THEN "id" END, CASE WHEN "note_is_set" THEN "note" END, "year" FROM "stage"',
+        'DROP TABLE "stage"',
+    ]
+
+
 def test_the_loader_refuses_before_writing(warehouse, items):
     table = warehouse.table("items", ITEMS)
     table.reload(items(("k1", "a", 2020)))
@@ -177,11 +250,27 @@ def test_a_refused_batch_frees_its_keys(spark, keys):
 
 def test_crowds_that_hang_on_each_other_are_settled_without_a_sweep(spark, monkeypatch):
     claims = [(batch_id, batch_id // 50) for batch_id in range(150)] + [(49, 1), (99, 2)]
-    monkeypatch.setattr(batches, "_settle_disputes", lambda *_: pytest.fail("A crowd was left to one task"))
+    monkeypatch.setattr(batches, "_swept", lambda *_: pytest.fail("A crowd was left to one task"))
     refused = batches.clashing(frame(spark, claims, f"{BATCH} bigint, id int"), frame(spark, [], "id int"), ["id"])
     assert values(refused, BATCH) == [(batch_id,) for batch_id in sorted(offer_one_by_one((), claims))]
 
 
+def test_a_sweep_along_a_long_chain_holds_two_keys():
+    claims = (Claim(0, batch_id, key, key == batch_id) for batch_id in range(50_000) for key in (batch_id + 1, batch_id))
+    assert list(accepted_batches(claims, max_held=2)) == list(range(0, 50_000, 2))
+
+
+def test_a_chain_that_needs_more_keys_than_a_sweep_may_hold_is_finished_by_further_steps(spark, monkeypatch):
+    claims = [(link, link + step) for link in range(60) for step in (0, 1)]
+    claims += [(batch_id, 100 + late) for late in range(41, 47) for batch_id in (20, late)]
+    swept, sweeps = batches._swept, []
+    monkeypatch.setattr(batches, "_swept", lambda *arguments: sweeps.append(1) or swept(*arguments))
+    offered, stored = frame(spark, claims, f"{BATCH} bigint, id int"), frame(spark, [], "id int")
+    refused = batches.clashing(offered, stored, ["id"], max_held=4)
+    assert values(refused, BATCH) == [(batch_id,) for batch_id in sorted(offer_one_by_one((), claims))]
+    assert len(sweeps) == 2
+
+
 def test_inserting_all_batches_equals_offering_them_in_turn(spark, data_dir):
     stored = values(read_table(spark, data_dir, "balance_lines").drop("load_id"))
     offered = values(read_table(spark, data_dir, "balance_batches"))
