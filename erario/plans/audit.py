@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
-from erario.execution import materialize, run_together
+from erario.execution import lookup_side, materialize, run_together
 from erario.functions.cases import first_case
+from erario.operators.membership import among
 from erario.operators.ordering import aggregate_preceding, running_sum
 from erario.plans.extract import Counts, Extraction, count_files, read_sheets, stored_sheets
 from erario.plans.loads import JOBS, RELOAD_JOBS, UPSERT_JOBS, Job, LoadRefused, choose_together, warehouse_in_force
@@ -30,6 +31,7 @@ LEDGER = TableDefinition(
     | dict.fromkeys(Counts._fields, "bigint")
     | {"fiscal_year": "int", "reason": "string", "rows_stored": "bigint"},
     key=("entry_id",),
+    sort_by=("entity",),
 )
 
 Ledger = Table | ParquetFolder
@@ -70,12 +72,9 @@ def ledger_of(warehouse: Warehouse) -> Ledger:
 
 
 def following_run_ids(entries: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``next_run_id`` of every body and job that has entries or ``is_wanted``; 1 without history."""
+    """The ``next_run_id`` of every body and job that has entries or is wanted; 1 without history."""
     history = entries.select(*_BODY_JOB, "run_id").unionByName(wanted, allowMissingColumns=True)
-    return history.groupBy(*_BODY_JOB).agg(
-        (F.zeroifnull(F.max("run_id")) + 1).alias("next_run_id"),
-        F.bool_or(F.col("run_id").isNull()).alias("is_wanted"),
-    )
+    return history.groupBy(*_BODY_JOB).agg((F.zeroifnull(F.max("run_id")) + 1).alias("next_run_id"))
 
 
 def every_run(bodies: DataFrame, jobs: Iterable[Job]) -> DataFrame:
@@ -132,7 +131,8 @@ def _plan_runs(jobs: Sequence[Job], files: DataFrame, expected: DataFrame | None
     wanted = files.select("entity", job_name.alias("job_name"))
     if expected is not None:
         wanted = wanted.unionByName(expected)
-    runs = following_run_ids(ledger.read(), wanted.dropna()).where("is_wanted")
+    wanted = lookup_side(wanted.dropna().distinct())
+    runs = following_run_ids(among(ledger.read(), wanted), wanted)
     placed = aggregate_preceding(runs, ["job_name"], ["entity"], place=running_sum(F.lit(1)))
     lane = first_case((F.col("job_name") == job.name, STATEMENTS.index(job.statement)) for job in jobs)
     return materialize(placed.select(*_BODY_JOB, F.col("next_run_id").alias("run_id"), "place", lane.alias("lane")))
@@ -178,7 +178,7 @@ def _attempt(outcome: Outcome, sheets: DataFrame, warehouse: Warehouse, strict:
 
 
 def _closing_entries(runs: DataFrame, outcome: Outcome, warehouse: Warehouse) -> DataFrame:
-    entries = runs.where(F.col("job_name") == outcome.job.name)
+    entries = runs = runs.where(F.col("job_name") == outcome.job.name)
     if outcome.extraction:
         counts = count_files(F.struct("rows_in", "rows_out", "reason"))
         reasons = F.when(counts["rows_out"] == 0, F.array_join(F.sort_array(F.collect_set("reason")), ", "))
@@ -188,7 +188,8 @@ def _closing_entries(runs: DataFrame, outcome: Outcome, warehouse: Warehouse) ->
         entries = entries.withColumn("reason", F.when(F.col("files") == 0, "no_file").otherwise(F.col("reason")))
     # After an unexpected error the table itself may be out of reach, and must not keep the ledger from being written.
     if not _broke_off(outcome):
-        stored = warehouse.lines(outcome.job.statement).read().groupBy("entity").agg(F.count("*").alias("rows_stored"))
+        stored = warehouse.lines(outcome.job.statement).read_matching(runs.select("entity"))
+        stored = stored.groupBy("entity").agg(F.count("*").alias("rows_stored"))
         entries = entries.join(stored, "entity", "left").fillna(0, ["rows_stored"])
     entries = entries.unionByName(LEDGER.no_rows(warehouse.spark), allowMissingColumns=True)
     if outcome.error:
@@ -244,4 +245,4 @@ def audited_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next run id of every body's jobs, including jobs that never ran."""
     wanted = every_run(read_table(spark, data_dir, "entities"), JOBS.values())
-    return following_run_ids(read_table(spark, data_dir, "ledger_entries"), wanted).drop("is_wanted")
+    return following_run_ids(read_table(spark, data_dir, "ledger_entries"), wanted)

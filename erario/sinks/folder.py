@@ -20,11 +20,17 @@ class ParquetFolder:
         """All rows; none, under the declared schema, if nothing has been written."""
         if not self._storage.data_in("."):
             return self.definition.no_rows(self.spark)
-        return self.spark.read.schema(self.definition.ddl).parquet(self._storage.root).select(*self.definition.columns)
+        reader = self.spark.read.schema(self.definition.ddl)
+        rows = reader.parquet(self._storage.root, recursiveFileLookup=not self.definition.partition_by)
+        return rows.select(*self.definition.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Add files to a folder without partitions. Any number of processes may do so at once."""
-        self._move(self._draft(rows), ".")
+        """Add rows to a folder without partitions. Any number of processes may do so at once.
+
+        The rows come in as one subfolder, so a reader sees all of them or none. It is named like a partition, since
+        Parquet readers do not look into other subfolders unless they are told to.
+        """
+        self._storage.rename(self._draft(rows), f"append_id=a{uuid.uuid4().hex}")
 
     def reload(self, rows: DataFrame) -> None:
         """Replace the contents. The earlier ones are kept under ``_replaced``, which Parquet readers pass over."""
@@ -39,7 +45,7 @@ class ParquetFolder:
 
     def _move(self, source: str, target: str) -> None:
         """Only what a write of this table would have made is moved; other files in the folder are left alone."""
-        own = f"{self.definition.partition_by[0]}=" if self.definition.partition_by else "part-"
+        own = f"{self.definition.partition_by[0]}=" if self.definition.partition_by else ("part-", "append_id=")
         for name in self._storage.data_in(source):
             if name.startswith(own):
                 self._storage.rename(f"{source}/{name}", f"{target}/{name}")
