@@ -4,21 +4,22 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.plans.audit import every_run, ledger_of, run_audited
 from erario.plans.dispatch import job_for_message
 from erario.plans.extract import archive_sheets, quarantine
 from erario.plans.loads import JOBS, RELOAD_JOBS, UPSERT_JOBS, Job, LatestUpsert, YearUpsert, backfill, job_named
+from erario.plans.reconciled import load_reconciled
 from erario.session import size_shuffles_for, submitted_session
 from erario.sinks.warehouse import Warehouse
 from erario.sources.catalog import catalog
 from erario.sources.folders import Roots, look_up_files
 from erario.sources.stores import open_store
-from erario.sources.tables import look_up_workbooks, read_table, stream_table
+from erario.sources.tables import look_up_workbooks, read_sheet_rows, read_table, stream_table
 from erario.statements import STATEMENTS
 from erario.streaming import health, ingest, spending, uploads
 from erario.streaming.runner import Schedule
@@ -94,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     one_year = add("load-year", _load_year, store, audited, some_bodies)
     one_year.add_argument("year", type=int)
     one_year.add_argument("--statement", action="append", choices=_STATEMENT_NAMES, help="default: all; repeatable")
+    add("load-reconciled", _load_reconciled).add_argument(
+        "--tables", required=True, metavar="FOLDER", help="data folder or warehouse that holds sheet_rows"
+    )
     add("backfill", _backfill, store)
     add("validate", _validate, store)
     add("archive", _archive, store)
@@ -131,6 +135,13 @@ def _load_year(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _run_jobs([YearUpsert(statement, year=options.year) for statement in statements], warehouse, options)
 
 
+def _load_reconciled(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """load each year whose three newest sheets agree, and list the others in the held_years table"""
+    years = load_reconciled(read_sheet_rows(warehouse.spark, options.tables), warehouse)
+    for outcome, count in sorted(years.groupBy("outcome").count().collect()):
+        _report(outcome=outcome, years=count)
+
+
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """load the years that are on file but not in the tables"""
     for statement, counts in backfill(_store(warehouse.spark, options), warehouse).totals.items():
@@ -175,7 +186,7 @@ def _run_jobs(jobs: Sequence[Job], warehouse: Warehouse, options: argparse.Names
     jobs = [replace(job, prefix=dict(options.prefix).get(job.statement.name)) for job in jobs]
     store = _store(warehouse.spark, options)
     if options.entity:
-        store = store.where(F.substring_index("doc_id", "/", 1).isin(options.entity))
+        store = store.where(reduce(Column.__or__, (F.col("doc_id").startswith(f"{name}/") for name in options.entity)))
     ledger = ledger_of(Warehouse(warehouse.spark, options.ledger or warehouse.location))
     outcomes, entries = run_audited(jobs, store, warehouse, ledger, options.strict, _expected(jobs, store, options))
 

@@ -1,5 +1,6 @@
 """Checks on the loaded lines that are in force."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from erario.functions.money import TOTAL_TOLERANCE, Money, as_doubles, finite
 from erario.operators.loads import PERIOD, aggregate_in_force, in_force
 from erario.operators.ordering import exact_medians
 from erario.sources.tables import read_table
-from erario.statements import BALANCE, EXPENDITURE, REVENUE, Statement
+from erario.statements import BALANCE, EXPENDITURE, REVENUE, STATEMENTS, Statement
 from erario.statements.revenue import is_heading
 
 # The two sums that each rule compares. An equality fails in either direction, a ceiling only upwards.
@@ -65,11 +66,16 @@ def line_arithmetic_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_statement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget balance's accrued revenue and spending against the two detailed statements."""
+    return reconcile({statement: read_table(spark, data_dir, statement.table_name) for statement in STATEMENTS})
+
+
+def reconcile(lines: Mapping[Statement, DataFrame]) -> DataFrame:
+    """Compare four balance concepts of each body and year with the sums of their details, among the rows in force."""
     concepts = [*REVENUE_CONCEPTS, *SPENDING_CONCEPTS]
 
     def sums(statement: Statement, conditions: dict[str, Column]) -> DataFrame:
         totals = {name: Money.of(F.when(held, statement.accrued())).each(F.sum) for name, held in conditions.items()}
-        return aggregate_in_force(read_table(spark, data_dir, statement.table_name), **money.columns(**totals))
+        return aggregate_in_force(lines[statement], **money.columns(**totals))
 
     def compared(code: str) -> Column:
         stated, detailed = Money.named(f"stated_{code}"), Money.named(code)
