@@ -30,10 +30,14 @@ def assert_same_rows(actual, expected):
 
 
 def run_sql(name, data_dir):
+    return run_statement(load_sql(name), data_dir)
+
+
+def run_statement(sql, data_dir):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return database.sql(load_sql(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result, name, data_dir):
