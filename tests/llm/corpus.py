@@ -10,6 +10,8 @@ from tests.support.tables import arrow_table, frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 LABELS = "doc_id bigint, quality int"
+BENCHMARK = "item_id bigint, text string"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 PAGES = "page_id bigint, url string, html string"
 
 SYLLABLES = {
@@ -41,6 +43,7 @@ def documents(spark, rows):
 
 def data_folder(folder, **tables):
     schemas = {"documents": DOCUMENTS, "embeddings": EMBEDDINGS, "labels": LABELS, "pages": PAGES}
+    schemas |= {"benchmark": BENCHMARK, "conversations": CONVERSATIONS}
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows, schemas[name]), folder / f"{name}.parquet")
     return str(folder)
