@@ -16,10 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from erario.llm.arrays import binary_array, chunk_slices, offsets_of, raw_bytes
+from erario.llm.arrays import TOKEN, binary_array, chunk_slices, offsets_of, raw_bytes
 from erario.llm.merges import Merges
 
-TOKEN = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # Pairs of characters between which the pre-tokenizer splits, whatever stands before and after them.
