@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import bpe
+from erario.llm import bpe, rank_bpe
 from erario.llm.jaccard import near_duplicate_classes
 from erario.llm.language import train_language_model
+from erario.llm.lexical_search import build_lexical_index
 from erario.llm.main_text import extract_main_text
 from erario.llm.neighbours import build_index
 from erario.llm.packing import pack
@@ -89,7 +90,24 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens, and digests of the ids and of the text."""
     vocabulary = ByteLevelBpe()
     encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return _round_trip_digests(bpe.decode(encoded, vocabulary))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    index = build_lexical_index(read_corpus_table(spark, data_dir, "documents"))
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"), k=50)
+
+
+def multilingual_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`token_round_trip`, by the ranks of a vocabulary for many languages."""
+    vocabulary = rank_bpe.RankedVocabulary.read()
+    encoded = rank_bpe.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return _round_trip_digests(rank_bpe.decode(encoded, vocabulary))
+
+
+def _round_trip_digests(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
         "doc_id",
         (F.octet_length("ids") / TOKEN.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
