@@ -86,7 +86,10 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
 
 
 class SpanHashes:
-    """64-bit polynomial hashes of any spans of a byte string, each in constant time."""
+    """64-bit polynomial hashes of any spans of a byte string, each in constant time.
+
+    Colliding spans are easy to construct, so these hashes may deal spans out but must not stand for them.
+    """
 
     def __init__(self, data: np.ndarray):
         self._sums = np.zeros(len(data) + 1, np.uint64)

@@ -5,8 +5,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from erario.llm.arrays import SpanHashes, offsets_of, owners_of, raw_bytes, scramble, whole
+from erario.llm.arrays import offsets_of, owners_of, whole
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
@@ -35,8 +36,8 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each entry of ``vocabulary``, the same in every batch."""
-        data, offsets = raw_bytes(self.vocabulary)
-        return scramble(SpanHashes(data).between(offsets[:-1], offsets[1:]))
+        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def matching(self, pattern: str) -> np.ndarray:
         """Whether a regular expression is found in each entry of ``vocabulary``."""
