@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 import pyarrow as pa
@@ -8,13 +9,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, ship_package, store
+from erario.execution import lookup_side, ship_package, store, store_briefly
 from erario.llm.arrays import CHUNK_BYTES, chunk_slices
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HEATS = 256
 
 
+class Scratch(ExitStack):
+    """Intermediate tables that are deleted as soon as they are released, and at the latest when the block ends."""
+
+    def __init__(self):
+        super().__init__()
+        self._lifetimes: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        lifetime = self.enter_context(ExitStack())
+        table = lifetime.enter_context(store_briefly(rows, purpose))
+        self._lifetimes[table] = lifetime
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._lifetimes.pop(table).close()
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Give the Python workers this package and, unless the session says otherwise, small batches.
 

@@ -4,14 +4,21 @@ Spark handles a binary value as one block of bytes but an array element by eleme
 more still. So tasks that only pass numbers to other tasks pack them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from erario.llm.arrays import binary_array, offsets_of, raw_bytes
 
 Values = dict[str, np.ndarray]
+Step = Callable[..., Iterable[pa.RecordBatch]]
+
+_TASK_KEYS = 12 * 2**20
 
 
 class Layout:
@@ -48,7 +55,69 @@ class Layout:
         """The length of one array in each row."""
         return np.diff(raw_bytes(rows[name])[1]) // self._arrays[name].itemsize
 
+    def answers(self, packets: pa.Table, sizes: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+        """A row for the ``sender`` of each packet that a ``bucket`` has received, with a value for each of its keys."""
+        return self.rows(sizes, bucket=packets["bucket"].to_numpy(), sender=packets["sender"].to_numpy(), **values)
+
+    def table(self, rows: Iterable[pa.RecordBatch]) -> pa.Table:
+        kinds = dict.fromkeys(self._keys, pa.int64()) | dict.fromkeys(self._arrays, pa.binary())
+        return pa.Table.from_batches(list(rows), pa.schema(kinds))
+
     def _packed(self, name: str, values: np.ndarray, sizes: np.ndarray) -> pa.Array:
         kind = self._arrays[name]
         data = np.ascontiguousarray(values, kind).view(np.uint8)
         return binary_array(data, kind.itemsize * offsets_of(sizes)).cast(pa.binary())
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Grouping by 64-bit hashes, with one row, a *packet*, for all that a ``sender`` has for a ``bucket``."""
+
+    count: int
+    tasks: int
+
+    @classmethod
+    def for_keys(cls, spark: SparkSession, keys: int, bucket_keys: int) -> "Buckets":
+        """So many that buckets and tasks keep their size as the keys grow. Unless these are few, no core is idle."""
+        count = max(ceil(keys / bucket_keys), 1)
+        return cls(count, max(ceil(keys / _TASK_KEYS), min(spark.sparkContext.defaultParallelism, count)))
+
+    def dealt(self, keys: np.ndarray, wave: int = 0, waves: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions of a wave's keys bucket by bucket, those buckets, and their numbers of keys."""
+        buckets = ((keys.view(np.uint64) >> 32) * np.uint64(self.count) >> 32).astype(np.min_scalar_type(self.count))
+        sizes = np.bincount(buckets)
+        is_due = (sizes > 0) & (np.arange(len(sizes)) % waves == wave)
+        return np.argsort(buckets, kind="stable")[np.repeat(is_due, sizes)], np.flatnonzero(is_due), sizes[is_due]
+
+    def packets(self, layout: Layout, sender: int, keys: np.ndarray, columns: Values) -> pa.RecordBatch:
+        """Each bucket's share of columns that have a value for each key."""
+        order, buckets, sizes = self.dealt(keys)
+        return layout.rows(sizes, bucket=buckets, sender=sender, **{name: own[order] for name, own in columns.items()})
+
+    def received(self, layout: Layout, answers: pa.Table, keys: np.ndarray, *names: str) -> list[np.ndarray]:
+        """Columns of the answers to the :meth:`packets` of these keys, in the order of the keys."""
+        answered, places = layout.joined(answers.sort_by("bucket")), np.empty(len(keys), np.int64)
+        places[self.dealt(keys)[0]] = np.arange(len(keys))
+        return [answered[name][places] for name in names]
+
+    def scatter(self, stored: DataFrame, step: Step, returns: Layout) -> DataFrame:
+        """Call ``step`` with the batches of a stored table, whose splits alone would be too little work for a task."""
+        return stored.coalesce(self.tasks).mapInArrow(step, returns.ddl)
+
+    def unpack(self, stored: DataFrame, layout: Layout) -> DataFrame:
+        """An ordinary row for each element of some equally long arrays of a stored table."""
+        kinds = from_arrow_schema(pa.record_batch(layout.joined(layout.table([]))).schema)
+        packed = stored.select(*layout.names).coalesce(self.tasks)
+        return packed.mapInArrow(lambda batches: (pa.record_batch(layout.joined(batch)) for batch in batches), kinds)
+
+    def gather(self, by: str, packets: DataFrame, step: Step, returns: Layout) -> DataFrame:
+        """Call ``step`` with the packets of each bucket, or of each sender."""
+        return self._grouped(packets, by).applyInArrow(lambda own: returns.table(step(own)), returns.ddl)
+
+    def meet(self, senders: DataFrame, answers: DataFrame, step: Step, returns: Layout) -> DataFrame:
+        """Call ``step`` with the row of each sender and the answers for it."""
+        groups = self._grouped(senders, "sender").cogroup(self._grouped(answers, "sender"))
+        return groups.applyInArrow(lambda own, answered: returns.table(step(own, answered)), returns.ddl)
+
+    def _grouped(self, rows: DataFrame, by: str) -> GroupedData:
+        return rows.repartition(self.tasks, by).groupBy(by)

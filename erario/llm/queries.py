@@ -13,7 +13,7 @@ from erario.llm.packing import pack
 from erario.llm.quality import train_quality_model
 from erario.llm.repeats import remove_repeats
 from erario.llm.semantic_duplicates import semantic_duplicates
-from erario.llm.suffix_tree import train_suffix_tree
+from erario.llm.suffix_tree import SuffixTree
 from erario.llm.tokenizer import TOKEN, ByteLevelBpe
 
 
@@ -61,10 +61,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document, under a suffix tree that has not seen a seventh of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _is_held_out(folds=7)
-    tree = train_suffix_tree(docs.where(~held_out))
-    train_tokens = F.lit(tree.tokens).cast("bigint").alias("train_tokens")
-    return tree.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return SuffixTree(depth=3).score(docs, learn_from=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

@@ -1,22 +1,23 @@
-"""A word-level probabilistic suffix tree (Ron, Singer and Tishby, 1996) for scoring texts.
+"""Scoring texts by a word-level probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 The root is the add-one distribution of all training words. A context gives each frequent successor its discounted
 share and leaves the rest to the next shorter context. It is retained if that distribution diverges significantly
 from the shorter context's, and a token is predicted by the longest retained context before it.
 
-Every suffix of a retained context is retained, so a prediction is the root's times one factor for each retained
-context before the token: its backoff weight, corrected if the token is a frequent successor. The log probability of
-a text is therefore the root's plus a ``gain`` for each word sequence in it.
+Every suffix of a retained context is retained, so the log probability of a token is the root's plus one *gain* for
+each retained context before it.
 
-All levels grow with the corpus and stay tables, keyed by 64-bit hashes. Their commonest sequences are also
-broadcast, which leaves only those that were rare in training to be joined. Sequences are shuffled in packets, since
-a row for each would cost more than all the work on it. Those of one length take several times the space of the
-texts, so they go in waves, each of which releases its shuffle before the next.
+The whole tree is about as large as its corpus, and joining texts with it costs more than growing it. So each part of
+it is grown in the task that scores with it (:mod:`erario.llm.contexts`):
+
+1. Texts are tokenized once, into blocks. Probes say which contexts are so common that they form the head.
+2. Each block counts the words after each context of the head. These counts are added up by word and sent back, with a
+   number for each frequent word, and the blocks score with the head.
+3. Each token goes to the subtree of its context, as a few numbers. The gains come back as a sum for each text.
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from math import ceil, log10
 
@@ -25,318 +26,305 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.execution import store, store_briefly
-from erario.llm.arrays import binary_array, chunked, list_array, offsets_of, owners_of, raw_bytes, scramble
-from erario.llm.frames import prepare_workers, text_udf
+from erario.execution import store
+from erario.llm.arrays import chunked, offsets_of, owners_of
+from erario.llm.contexts import EVIDENCE, ROOT, Head, evidence, grow_subtrees, longer_context, room_before, smoothed
+from erario.llm.frames import Scratch, prepare_workers
+from erario.llm.packed import Buckets, Layout
 from erario.llm.words import Words
 
 _END = 0
-_DISCOUNT = 0.75
 _MIN_COUNT = 2
-_BUCKET_TOKENS = 2**19
-_WAVES = 2
-
-
-class _Tokens:
-    """The tokens of a batch of texts. Each text is preceded by an end token that is context only."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(pc.ascii_lower(texts))
-        self.counts = words.counts + 1
-        self.owners = owners_of(words.counts + 2)
-        self.hashes = np.full(len(self.owners), _END, np.int64)
-        self.hashes[np.arange(len(words.ids)) + 2 * words.owners + 1] = words.hashes.view(np.int64)[words.ids]
-
-    def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the key of every sequence of this length that ends in a predicted token."""
-        if length == 1:
-            places = self._starts(2) + 1
-            return self.owners[places], self.hashes[places]
-        starts = self._starts(length)
-        return self.owners[starts], self._keys(length)[starts]
 
-    def parts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of those sequences without their last word, and without their first."""
-        starts, shorter = self._starts(length), self._keys(length - 1)
-        return shorter[starts], shorter[starts + 1]
-
-    def _starts(self, length: int) -> np.ndarray:
-        return np.flatnonzero(self.owners[: 1 - length] == self.owners[length - 1 :])
-
-    def _keys(self, length: int) -> np.ndarray:
-        keys = self.hashes
-        for _ in range(length - 1):
-            keys = _key_of(keys[:-1], keys[1:])
-        return keys
+# One token in so many is probed, and the head has at most so many contexts.
+_PROBE_EVERY = 512
+_MOST_HEAD_CONTEXTS = 2**20
 
+# Blocks and tokens take several times the space of the texts. So those of a corpus of some size are shuffled in
+# waves, each of which releases its files before the next.
+_WAVES = 2
+_LEAST_WAVE_TOKENS = 2**24
 
-class _Lookup:
-    """Some rows of a level in memory, by the position of their key in ``keys``."""
+# Rows go from one block, their ``sender``, to a ``bucket`` and back. Those under this sender concern the head.
+_HEAD = -1
 
-    def __init__(self, rows: pa.Table):
-        places, keys = pd.factorize(rows["key"].to_numpy())
-        self.keys = pd.Index(keys)
-        self.gains = np.bincount(places, rows["gain"].to_numpy(), len(keys))
-        self.counts = np.zeros(len(keys), np.int64)
-        self.counts[places] = rows["count"].to_numpy()
+# A text has a place for an end token that is context only, for each of its words, and for its own end token.
+_TEXTS = {"doc_ids": "<i8", "unnamed": "?", "trains": "?", "scored": "?", "lengths": "<i8"}
+_PROBES = {"probe_keys": "<i8", "probe_suffixes": "<i8", "probe_depths": "<i8"}
+_TOKENIZED = Layout("sender", "tokens", "train_tokens", **_TEXTS, words="<i4", hashes="<i8", **_PROBES)
+_REPORTS = Layout("bucket", "sender", hash="<i8", context="<i4", seen="<i4")
+# The gains of the head count as if all of it were retained. Those of the contexts in doubt are also listed by text.
+_SUMS = _TEXTS | dict.fromkeys(("known", "log_counts", "gains", "doubted_gains"), "<f8") | {"doubted": "<i8"}
+_GAINS = Layout("bucket", "sender", text="<i4", gain="<f8", needed="<i4")
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, gain double"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``levels`` has a table of ``key``, ``count`` and ``gain`` for each length of sequence.
-
-    The first has one row for every training word. A longer sequence may have two, as a context and as a successor,
-    whose gains add up. Sequences whose count reaches ``head_count`` are broadcast.
-    """
-
-    levels: list[DataFrame]
-    tokens: int
-    vocabulary: int
-    head_count: int
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and two log10 probabilities.
-
-        ``score`` is that of the text under the tree, and ``base_score`` under its root alone. Tokens are the
-        words with A-Z lower-cased and then one end token, which is all that a null or empty text has. Repeated
-        rows and rows without an id are scored like any other, and other columns are ignored.
-        """
-        spark, in_head = docs.sparkSession, F.col("count") >= self.head_count
-        heads = [spark.sparkContext.broadcast(_Lookup(level.where(in_head).toArrow())) for level in self.levels]
-        tails = [level.where(~in_head) for level in self.levels]
-        walk = text_udf(
-            spark,
-            lambda texts: _score_heads([head.value for head in heads], texts),
-            "struct<n_tokens: bigint, log_counts: double, gain: double, rare: array<bigint>>",
-        )
-        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        walked = texts.withColumn("walk", walk("text")).select("doc_id", "text", "walk.*")
-        walked = walked.withColumns({"n_rare": F.size("rare"), "row": F.monotonically_increasing_id()})
-        walked = store(walked, "walked-texts")
-        buckets = _buckets_for(spark, walked.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0])
-
-        words = walked.select("row", F.explode("rare").alias("key")).join(tails[0], "key")
-        found = [words.select("row", "gain", F.log10(F.col("count") + 1).alias("log_count"))]
-        for length, (head, tail) in enumerate(zip(heads[1:], tails[1:]), start=2):
-            for wave in range(0 if tail.isEmpty() else _WAVES):
-                gains = _tail_gains(walked, head, tail, length, buckets, wave)
-                found.append(gains.withColumn("log_count", F.lit(None)))
-        rare = (
-            reduce(DataFrame.unionByName, found)
-            .groupBy("row")
-            .agg(
-                F.count("log_count").alias("known"),
-                F.sum("log_count").alias("log_rare_counts"),
-                F.sum("gain").alias("rare_gain"),
-            )
-        )
-        log_total = F.col("n_tokens") * log10(self.tokens + self.vocabulary + 1)
-        base_score = F.col("log_counts") + F.zeroifnull("log_rare_counts") - log_total
-        return walked.join(rare, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("known")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
-        )
-
-
-def train_suffix_tree(
-    docs: DataFrame, depth: int = 3, min_share: float = 0.0, min_divergence: float = 1.0, head_share: float = 1e-6
-) -> SuffixTree:
-    """Learn contexts of up to ``depth`` words from the ``text`` of every row, repeated rows included.
+    """The rules for a tree with contexts of up to ``depth`` words.
 
     A sequence is frequent if it occurs at least twice, however large the corpus; a caller who wants a smaller model
     may also ask that it make up ``min_share`` of the tokens. A context is retained if its count times its
     Kullback-Leibler divergence from its suffix, which is the log-likelihood that it gains, reaches
     ``min_divergence`` nats for each frequent successor; so is every suffix of a retained context.
 
-    Sequences that make up ``head_share`` of the tokens are broadcast for scoring. That does not affect the result.
+    ``bucket_tokens``, the tokens whose subtrees are grown together, bounds a task's memory and does not affect the
+    result.
     """
-    prepare_workers(docs.sparkSession)
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    with ExitStack() as scratch:
-
-        def held(rows: DataFrame, purpose: str) -> DataFrame:
-            return scratch.enter_context(store_briefly(rows, purpose))
-
-        words = held(_count_words(texts), "word-counts")
-        tokens, vocabulary = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        min_count, head_count = (max(_MIN_COUNT, ceil(share * tokens)) for share in (min_share, head_share))
-        buckets = _buckets_for(docs.sparkSession, tokens)
-
-        # The suffix of a word is the root, whose count includes the ones that smoothing adds.
-        counts = {1: words.withColumns({"suffix": F.lit(0), "suffix_count": F.lit(tokens + vocabulary + 1)})}
-        for length in range(2, depth + 2):
-            suffixes = counts[length - 1].select("key", "count").toDF("suffix", "suffix_count")
-            waves = (_count_sequences(texts, length, min_count, buckets, wave) for wave in range(_WAVES))
-            linked = (held(sequences.join(suffixes, "suffix", "left"), "sequence-counts") for sequences in waves)
-            counts[length] = reduce(DataFrame.unionByName, linked)
-
-        levels, longer = [], None
-        for length in range(depth, 0, -1):
-            inherited = F.col("suffix_count") + (1.0 if length == 1 else -_DISCOUNT)
-            successors = counts[length + 1].withColumns({"own": F.col("count") - _DISCOUNT, "inherited": inherited})
-            contexts = held(_retained(counts[length], successors, longer, min_divergence), "contexts")
-            gains = _successor_gains(successors, contexts)
-            if longer is not None:
-                gains = gains.unionByName(longer.select(*gains.columns))
-            # A common sequence is listed even without a gain, so that no text has to ask for it in the join.
-            levels.insert(0, store(gains.where((F.col("gain") != 0) | (F.col("count") >= head_count)), "tree-level"))
-            longer = contexts
-
-        root = words.withColumn("gain", F.lit(0.0))
-        if longer is not None:
-            root = words.join(longer.select("key", "gain"), "key", "left").fillna(0.0, "gain")
-        return SuffixTree([store(root, "tree-level"), *levels], tokens, vocabulary, head_count)
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    """The ``count`` of each token by its ``key``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            _, keys = _Tokens(batch["text"]).sequences(1)
-            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+    depth: int = 3
+    min_share: float = 0.0
+    min_divergence: float = 1.0
+    bucket_tokens: int = 2**19
 
-    return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    def score(self, docs: DataFrame, learn_from: Column | DataFrame) -> DataFrame:
+        """Score the ``text`` of every row by the tree of another table's texts, or of the rows that meet a condition.
 
-
-def _count_sequences(texts: DataFrame, length: int, min_count: int, buckets: int, wave: int) -> DataFrame:
-    """The ``key`` and ``count`` of a wave's frequent sequences, with the keys of their ``prefix`` and ``suffix``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            prefix, suffix = _Tokens(batch["text"]).parts(length)
-            due = np.flatnonzero(_wave_of(_key_of(prefix, suffix)) == wave)
-            totals = _totals(prefix[due], suffix[due], np.ones(len(due), np.int64))
-            yield _packets(totals.pop("key"), buckets, totals)
-
-    def add_up(packets: pa.Table) -> pa.Table:
-        totals = _totals(*_unpacked(packets, "prefix", "suffix", "count"))
-        return pa.table(totals).filter(totals["count"] >= min_count)
-
-    packets = texts.mapInArrow(count, "bucket bigint, prefix binary, suffix binary, count binary")
-    return packets.groupBy("bucket").applyInArrow(add_up, "key bigint, prefix bigint, suffix bigint, count bigint")
-
-
-def _totals(prefix: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    places, keys = pd.factorize(_key_of(prefix, suffix))
-    example = np.empty(len(keys), np.int64)
-    example[places] = np.arange(len(places))
-    counts = np.bincount(places, counts, len(keys)).astype(np.int64)
-    return {"key": keys, "prefix": prefix[example], "suffix": suffix[example], "count": counts}
-
-
-def _retained(contexts: DataFrame, successors: DataFrame, longer: DataFrame | None, min_divergence: float) -> DataFrame:
-    """The contexts that diverge or are the suffix of a ``longer`` one. Their ``gain`` is the log10 backoff weight.
-
-    ``own`` and ``inherited`` are a successor's adjusted counts after the context and after the context's suffix.
-    """
-    sums = successors.groupBy(F.col("prefix").alias("key")).agg(
-        F.count("*").alias("successors"),
-        F.sum("own").alias("own"),
-        F.sum("inherited").alias("inherited"),
-        F.sum(F.col("own") * F.log(F.col("own") / F.col("inherited"))).alias("log_ratios"),
-    )
-    left_over = F.col("count") - F.col("own")
-    backoff = left_over / (F.col("suffix_count") - F.col("inherited")) * _rarity()
-    gained = F.col("log_ratios") + F.col("own") * F.log(_rarity()) + left_over * F.log(backoff)
-    tested, is_retained = contexts.join(sums, "key"), gained >= min_divergence * F.col("successors")
-    if longer is not None:
-        needed = longer.select(F.col("suffix").alias("key")).distinct().withColumn("needed", F.lit(True))
-        tested, is_retained = tested.join(needed, "key", "left"), is_retained | F.col("needed").isNotNull()
-    return tested.where(is_retained).select(
-        "key", "suffix", "count", _rarity().alias("rarity"), F.log10(backoff).alias("gain")
-    )
-
-
-def _rarity() -> Column:
-    """How many times rarer a context is than its suffix, which turns a ratio of counts into one of probabilities."""
-    return F.col("suffix_count") / F.col("count")
-
-
-def _successor_gains(successors: DataFrame, contexts: DataFrame) -> DataFrame:
-    """The ``gain`` that puts each successor's own probability in place of backing off, if its context is retained."""
-    retained = contexts.select("key", "rarity", "gain").toDF("prefix", "rarity", "log_backoff")
-    gain = F.log10(F.col("own") / F.col("inherited") * F.col("rarity")) - F.col("log_backoff")
-    return successors.join(retained, "prefix", "left").select("key", "count", F.zeroifnull(gain).alias("gain"))
-
-
-def _score_heads(heads: list[_Lookup], texts: pa.Array) -> pa.StructArray:
-    """All that the heads of the levels know about each text, and the ``rare`` words whose counts they lack."""
-    tokens, gain = _Tokens(texts), np.zeros(len(texts))
-
-    def by_text(owners: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, np.append(values, 0.0)[places], len(texts))
-
-    for length, head in enumerate(heads[1:], start=2):
-        owners, keys = tokens.sequences(length)
-        gain += by_text(owners, head.keys.get_indexer(keys), head.gains)
-    owners, keys = tokens.sequences(1)
-    word = heads[0].keys.get_indexer(keys)
-    fields = {
-        "n_tokens": tokens.counts.astype(np.int64),
-        "log_counts": by_text(owners, word, np.log10(heads[0].counts + 1)),
-        "gain": gain + by_text(owners, word, heads[0].gains),
-        "rare": list_array(keys[word < 0], np.bincount(owners[word < 0], minlength=len(texts))),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _tail_gains(texts: DataFrame, head: Broadcast, tail: DataFrame, length: int, buckets: int, wave: int) -> DataFrame:
-    """The ``gain`` of each ``row`` from a wave's sequences of one length that are too rare for the head."""
-    ask = partial(_ask_beyond_head, head=head, length=length, buckets=buckets, wave=wave)
-    asked = texts.select("row", "text").mapInArrow(ask, "bucket bigint, row binary, key binary")
-    due = tail.where(F.pmod(F.shiftright("key", 32), F.lit(_WAVES)) == wave)
-    known = due.withColumn("bucket", F.pmod("key", F.lit(buckets)))
-    gains = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answer, "row bigint, gain double")
-    return store(gains.groupBy("row").agg(F.sum("gain").alias("gain")), "tail-gains")
-
-
-def _ask_beyond_head(
-    batches: Iterator[pa.RecordBatch], head: Broadcast, length: int, buckets: int, wave: int
-) -> Iterator[pa.RecordBatch]:
+        Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and two log10
+        probabilities: ``score`` under the tree and ``base_score`` under its root alone. Tokens are the words with
+        A-Z lower-cased and then one end token, which is all that a null or empty text has. Texts of any length,
+        repeated rows and rows without an id teach and are scored like any other, and a null condition is false. Other
+        columns are ignored. An empty table gives no rows, and a tree that has learned nothing knows no token.
+        """
+        prepare_workers(docs.sparkSession)
+        with Scratch() as scratch:
+            tokenized = _with_roles(docs, learn_from).mapInArrow(partial(_tokenize, depth=self.depth), _TOKENIZED.ddl)
+            tokenized = scratch.store(tokenized, "tokenized-texts")
+            run = _Run.planned(self, tokenized)
+            reports = run.buckets.scatter(tokenized, run.report, _REPORTS)
+            counted = scratch.store(run.buckets.gather("bucket", reports, run.add_up, run.counts), "head-counts")
+            run, blocks = run.tested(counted.where(F.col("sender") == _HEAD)), []
+            for wave in range(run.waves):
+                sides = (rows.where(F.col("sender") != _HEAD).where(run.is_in(wave)) for rows in (tokenized, counted))
+                blocks.append(scratch.store(run.buckets.meet(*sides, run.number, run.numbered), "numbered-texts"))
+            scratch.release(tokenized, counted)
+
+            blocks = reduce(DataFrame.union, blocks)
+            gains = [scratch.store(run.subtree_gains(blocks, wave), "subtree-gains") for wave in range(run.waves)]
+            scores = store(run.scores(blocks, reduce(DataFrame.union, gains)), "text-scores")
+        base_score = F.col("log_counts") - F.col("n_tokens") * log10(run.head.value.counts[ROOT])
+        train_tokens = F.lit(run.train_tokens).cast("bigint")
+        results = {"train_tokens": train_tokens, "base_score": base_score, "score": base_score + F.col("gain")}
+        return scores.withColumns(results).drop("log_counts", "gain")
+
+
+def _with_roles(docs: DataFrame, learn_from: Column | DataFrame) -> DataFrame:
+    """All texts, with whether each ``trains`` and is ``scored``, and a number by which it can name a block."""
+
+    def texts(rows: DataFrame, doc_id: Column, trains: Column, scored: bool) -> DataFrame:
+        columns = doc_id.cast("bigint"), F.coalesce("text", F.lit("")), trains.eqNullSafe(True), F.lit(scored)
+        return rows.select(*columns).toDF("doc_id", "text", "trains", "scored")
+
+    if isinstance(learn_from, Column):
+        rows = texts(docs, F.col("doc_id"), learn_from, True)
+    else:
+        rows = texts(docs, F.col("doc_id"), F.lit(False), True).union(texts(learn_from, F.lit(0), F.lit(True), False))
+    return rows.withColumn("sender", F.monotonically_increasing_id())
+
+
+def _tokenize(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for batch in chunked(batches):
-        owners, keys = _Tokens(batch["text"]).sequences(length)
-        due = np.flatnonzero(_wave_of(keys) == wave)
-        rare = due[head.value.keys.get_indexer(keys[due]) < 0]
-        rows, keys = batch["row"].to_numpy()[owners[rare]], keys[rare]
-        yield _packets(keys, buckets, {"row": rows, "key": keys})
+        found, sender = Words(pc.ascii_lower(batch["text"])), batch["sender"][0].as_py()
+        lengths, hashes = found.counts + 2, np.append(found.hashes.view(np.int64), _END)
+        words = np.full(lengths.sum(), len(found.vocabulary), np.int32)
+        words[np.arange(len(found.ids)) + 2 * found.owners + 1] = found.ids
+
+        places = np.random.default_rng(sender).integers(len(words), size=ceil(len(words) / _PROBE_EVERY))
+        keys, starts = np.zeros((depth + 1, len(places)), np.int64), offsets_of(lengths)
+        for length in range(1, depth + 1):
+            keys[length] = longer_context(keys[length - 1], hashes[words.take(places - length, mode="clip")])
+        rooms = places - starts[starts.searchsorted(places, side="right") - 1]
+        fits = np.arange(depth)[:, None] < rooms
+        probes = dict(zip(_PROBES, (keys[1:][fits], keys[:-1][fits], fits.nonzero()[0] + 1)))
+        texts = batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), batch["trains"], batch["scored"], lengths
+        texts = dict(zip(_TEXTS, texts)) | {"words": words, "hashes": hashes}
+        train_tokens = (lengths - 1) @ np.asarray(batch["trains"])
+        yield _TOKENIZED.row(sender=sender, tokens=len(words), train_tokens=train_tokens, **texts, **probes)
 
 
-def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-    (rows, keys), level = _unpacked(asked, "row", "key"), _Lookup(known)
-    places = level.keys.get_indexer(keys)
-    owners, rows = pd.factorize(rows[places >= 0])
-    gains = np.bincount(owners, level.gains[places[places >= 0]], len(rows))
-    return pa.table({"row": rows, "gain": gains.astype(np.float64)})
-
-
-def _key_of(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    return scramble(scramble(prefix.view(np.uint64)) + suffix.view(np.uint64)).view(np.int64)
-
-
-def _wave_of(keys: np.ndarray) -> np.ndarray:
-    return (keys >> 32) % _WAVES
-
-
-def _buckets_for(spark: SparkSession, tokens: int) -> int:
-    """So many that a bucket keeps its size as the corpus grows."""
-    return max(ceil(tokens / _WAVES / _BUCKET_TOKENS), spark.sparkContext.defaultParallelism)
-
-
-def _packets(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each ``bucket`` of the keys, with its share of each column of 64-bit integers as bytes."""
-    bucket = keys % buckets
-    order, sizes = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable"), np.bincount(bucket)
-    offsets = 8 * offsets_of(sizes[sizes > 0])
-    packed = (binary_array(values[order].view(np.uint8), offsets).cast(pa.binary()) for values in columns.values())
-    return pa.record_batch([np.flatnonzero(sizes), *packed], ["bucket", *columns])
-
+@dataclass(frozen=True)
+class _Run:
+    """What the steps of one scoring share. Those that take Arrow data run inside tasks."""
 
-def _unpacked(packets: pa.Table, *names: str) -> list[np.ndarray]:
-    return [raw_bytes(packets[name])[0].view(np.int64) for name in names]
+    tree: SuffixTree
+    tokens: int
+    train_tokens: int
+    buckets: Buckets
+    head: Broadcast
+
+    @classmethod
+    def planned(cls, tree: SuffixTree, tokenized: DataFrame) -> "_Run":
+        """The head has the contexts that would fill half a bucket. Where the probes err, only the work moves."""
+        spark, layout = tokenized.sparkSession, Layout(**_PROBES)
+        tokens, train_tokens = tokenized.groupBy().sum("tokens", "train_tokens").fillna(0).first()
+        buckets = Buckets.for_keys(spark, tokens, tree.bucket_tokens)
+        probes = buckets.unpack(tokenized, layout).groupBy(*layout.names).count()
+        common = probes.where(F.col("count") * _PROBE_EVERY >= tree.bucket_tokens / 2)
+        # A context is probed no more often than its suffix, so in this order none comes without it.
+        common = common.orderBy(F.desc("count"), "probe_depths").limit(_MOST_HEAD_CONTEXTS).toArrow()
+        keys, suffixes, depths = (np.append(0, column) for column in common.sort_by("probe_depths").columns[:3])
+        head = Head(keys, pd.Index(keys).get_indexer(suffixes), depths)
+        return cls(tree, tokens, train_tokens, buckets, spark.sparkContext.broadcast(head))
+
+    @property
+    def waves(self) -> int:
+        return _WAVES if self.tokens > _LEAST_WAVE_TOKENS else 1
+
+    def is_in(self, wave: int) -> Column:
+        return F.pmod(F.xxhash64("sender"), F.lit(self.waves)) == wave
+
+    @property
+    def min_count(self) -> int:
+        return max(_MIN_COUNT, ceil(self.tree.min_share * self.train_tokens))
+
+    @property
+    def _whole(self) -> str:
+        """A type that holds every count and word number. Each bucket numbers at most a word per two of its tokens."""
+        return "<i4" if self.tokens + self.buckets.count < 2**31 else "<i8"
+
+    @property
+    def counts(self) -> Layout:
+        sums = dict.fromkeys(EVIDENCE, "<f8")
+        return Layout("bucket", "sender", seen=self._whole, number=self._whole, context="<i8", **sums)
+
+    @property
+    def numbered(self) -> Layout:
+        return Layout("sender", **_SUMS, words=self._whole, contexts=self._context, counts=self._whole)
+
+    @property
+    def _context(self) -> np.dtype:
+        return np.min_scalar_type(len(self.head.value.keys))
+
+    @property
+    def _earlier(self) -> list[str]:
+        return [f"earlier_{distance}" for distance in range(1, self.tree.depth + 1)]
+
+    @property
+    def _tokens(self) -> Layout:
+        numbers = dict.fromkeys(["word", "count", *self._earlier], self._whole)
+        return Layout("bucket", "sender", text="<i4", trains="?", context=self._context, **numbers)
+
+    def report(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each word is ``seen`` in training after each context of the head."""
+        for block in _TOKENIZED.each(blocks):
+            found = self.head.value.sequences(block["lengths"], block["words"], block["hashes"])
+            trains, hashes = np.repeat(block["trains"], block["lengths"]), block["hashes"][found.words]
+            seen = sum(np.bincount(slots[trains[places]], minlength=len(hashes)) for places, slots in found.uses)
+            columns = {"hash": hashes, "context": found.contexts, "seen": seen}
+            yield self.buckets.packets(_REPORTS, block["sender"], hashes, columns)
+
+    def add_up(self, packets: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Answer with the total counts and a number for each word that recurs, and pass on the evidence on the head."""
+        head, reported, bucket = self.head.value, _REPORTS.joined(packets), packets["bucket"][0].as_py()
+        words, size = pd.factorize(reported["hash"])[0], len(head.keys)
+        slots, pairs = pd.factorize(words * size + reported["context"])
+        seen, contexts = np.bincount(slots, reported["seen"]), pairs % size
+        recurring = np.flatnonzero((contexts == ROOT) & (seen >= self.min_count))
+        numbers = np.zeros(len(pairs), np.int64)
+        numbers[recurring] = np.arange(len(recurring)) * self.buckets.count + bucket + 1
+        yield self.counts.answers(packets, _REPORTS.sizes(packets, "hash"), seen=seen[slots], number=numbers[slots])
+
+        frequent = np.flatnonzero(seen >= np.where(contexts == ROOT, 1, self.min_count))
+        owners = contexts[frequent]
+        suffixes = pd.Index(pairs).get_indexer(pairs[frequent] - owners + head.suffixes[owners])
+        sums = evidence(owners, smoothed(seen[frequent], owners), smoothed(seen[suffixes], contexts[suffixes]), size)
+        sums["count"] = np.bincount(contexts, seen, size)
+        present = np.flatnonzero(sums["count"])
+        yield self.counts.row(bucket=bucket, sender=_HEAD, context=present, **{n: s[present] for n, s in sums.items()})
+
+    def tested(self, passed_on: DataFrame) -> "_Run":
+        """With the verdicts on the head."""
+        rows = self.buckets.unpack(passed_on, Layout(context="<i8", **dict.fromkeys(EVIDENCE, "<f8")))
+        found = rows.groupBy("context").sum(*EVIDENCE).toArrow()
+        sums = np.zeros((len(EVIDENCE), len(self.head.value.keys)))
+        sums[:, found["context"].to_numpy()] = found.columns[1:]
+        head = self.head.value.tested(dict(zip(EVIDENCE, sums)), self.tree.min_divergence)
+        return replace(self, head=passed_on.sparkSession.sparkContext.broadcast(head))
+
+    def number(self, blocks: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Score a block with the head, and give each place its word's number and its longest context in the head."""
+        head = self.head.value
+        for block in _TOKENIZED.each([blocks]):
+            found = head.sequences(block["lengths"], block["words"], block["hashes"])
+            answered = self.buckets.received(self.counts, answers, block["hashes"][found.words], "seen", "number")
+            (seen, numbers), owners = answered, owners_of(block["lengths"])
+            own, frequent = smoothed(seen, found.contexts), np.flatnonzero(seen >= self.min_count)
+            gains = head.verdicts.gains(found.contexts, frequent, own[frequent], own[found.suffixes[frequent]])
+            longest = block["words"].astype(np.int64)
+            for places, slots in found.uses[1:]:
+                longest[places] = slots
+
+            by_text, starts = partial(np.bincount, minlength=len(block["lengths"])), offsets_of(block["lengths"] - 1)
+            for name, values in {"known": np.sign(seen), "log_counts": np.log10(seen + 1.0)}.items():
+                block[name] = np.add.reduceat(values[found.uses[0][1]], starts[:-1])
+            places, slots = (np.concatenate(own)[len(own[0]) :] for own in zip(*found.uses))
+            in_doubt = np.flatnonzero(~head.verdicts.diverges[found.contexts][slots])
+            pairs = owners[places[in_doubt]] * len(head.keys) + found.contexts[slots[in_doubt]]
+            pair_slots, block["doubted"] = pd.factorize(pairs)
+            block["doubted_gains"] = np.bincount(pair_slots, gains[slots[in_doubt]])
+            block |= {"gains": by_text(owners[places], gains[slots]), "words": numbers[block["words"]]}
+            yield self.numbered.row(contexts=found.contexts[longest], counts=seen[longest], **block)
+
+    def subtree_gains(self, blocks: DataFrame, wave: int) -> DataFrame:
+        """For each block the gains of its texts from a wave of subtrees, and the contexts that these have ``needed``."""
+        tokens = self.buckets.scatter(blocks, partial(self.send_tokens, wave=wave), self._tokens)
+        return self.buckets.gather("sender", self.buckets.gather("bucket", tokens, self.grow, _GAINS), _total, _GAINS)
+
+    def send_tokens(self, blocks: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
+        for block in self.numbered.each(blocks):
+            words, depths = block["words"], self.head.value.depths.astype(np.int16)[block["contexts"]]
+            reach = np.minimum(room_before(block["lengths"]), self.tree.depth).astype(np.int16) - depths
+            nearest = words.take(np.arange(len(words)) - depths - 1, mode="clip")
+            places = np.flatnonzero((reach > 0) & (nearest > 0))
+            tops = longer_context(block["contexts"][places].astype(np.int64), nearest[places].astype(np.int64))
+            order, buckets, sizes = self.buckets.dealt(tops, wave, self.waves)
+            places = places[order]
+            texts, ends, reach = owners_of(block["lengths"])[places], places - depths[places], reach[places]
+            columns = {"text": texts, "trains": block["trains"][texts], "context": block["contexts"][places]}
+            columns |= {"word": words[places], "count": block["counts"][places]}
+            for distance, name in enumerate(self._earlier, start=1):
+                columns[name] = words.take(ends - distance, mode="clip") * (reach >= distance)
+            yield self._tokens.rows(sizes, bucket=buckets, sender=block["sender"], **columns)
+
+    def grow(self, packets: pa.Table) -> Iterator[pa.RecordBatch]:
+        tokens, bounds = self._tokens.joined(packets), offsets_of(self._tokens.sizes(packets, "text"))
+        earlier = [tokens[name] for name in self._earlier]
+        gains, needed = grow_subtrees(tokens, earlier, self.head.value, self.min_count, self.tree.min_divergence)
+        opens_text = np.diff(tokens["text"], prepend=-1) != 0
+        opens_text[bounds[:-1]] = True
+        starts = np.flatnonzero(opens_text)
+        sums = {"text": tokens["text"][starts], "gain": np.add.reduceat(gains, starts)}
+        yield _GAINS.answers(packets, np.diff(starts.searchsorted(bounds)), **sums)
+        yield _GAINS.row(bucket=0, sender=_HEAD, needed=needed[~self.head.value.verdicts.diverges[needed]])
+
+    def scores(self, blocks: DataFrame, gains: DataFrame) -> DataFrame:
+        """Add the gains of the subtrees to each text, and take back those of the contexts that are not retained."""
+        needed = self.buckets.unpack(gains.where(F.col("sender") == _HEAD), Layout(needed="<i4")).toArrow()["needed"]
+        dropped = blocks.sparkSession.sparkContext.broadcast(~self.head.value.retained(needed.to_numpy()))
+        layout = Layout("sender", **_SUMS)
+
+        def finish(sums: pa.Table, own_gains: pa.Table) -> pa.Table:
+            (block,), added = layout.each([sums]), _GAINS.joined(own_gains)
+            texts, contexts = np.divmod(block["doubted"], len(dropped.value))
+            changes = np.append(added["gain"], -block["doubted_gains"] * dropped.value[contexts])
+            columns = {
+                "doc_id": pa.array(block["doc_ids"], mask=block["unnamed"]),
+                "n_tokens": block["lengths"] - 1,
+                "n_known": block["known"].astype(np.int64),
+                "log_counts": block["log_counts"],
+                "gain": block["gains"] + np.bincount(np.append(added["text"], texts), changes, len(block["gains"])),
+            }
+            return pa.table(columns).filter(block["scored"])
+
+        by_block = gains.where(F.col("sender") != _HEAD).groupBy("sender")
+        return blocks.select(*layout.names).groupBy("sender").cogroup(by_block).applyInArrow(finish, _SCORES)
+
+
+def _total(packets: pa.Table) -> Iterator[pa.RecordBatch]:
+    """All that the buckets have for one sender, as one row."""
+    parts = _GAINS.joined(packets)
+    gains, sender = np.bincount(parts["text"], parts["gain"]), packets["sender"][0].as_py()
+    yield _GAINS.row(bucket=0, sender=sender, text=np.arange(len(gains)), gain=gains, needed=np.unique(parts["needed"]))

@@ -5,9 +5,11 @@ from collections import Counter
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
+from erario.llm import suffix_tree
 from erario.llm.queries import document_likelihoods
-from erario.llm.suffix_tree import train_suffix_tree
+from erario.llm.suffix_tree import SuffixTree
 from tests.llm.corpus import data_folder, documents
 from tests.support.compare import values
 
@@ -70,28 +72,34 @@ def test_scores_equal_those_of_a_plain_tree_whose_distributions_sum_to_one(spark
 
     texts += ["a b unseen c", " ".join(texts) * 5]
     docs = documents(spark, list(enumerate(texts)))
-    scores = values(train_suffix_tree(docs.where("doc_id < 150"), depth, min_share).score(docs), "doc_id", "score")
+    scores = values(SuffixTree(depth, min_share).score(docs, docs.where("doc_id < 150")), "doc_id", "score")
     assert [score for _, score in scores] == pytest.approx(list(map(plain.score, texts)))
 
 
-@pytest.mark.parametrize("head_share", [5e-3, 1.0], ids=["partly broadcast", "all joined"])
-def test_scores_do_not_depend_on_what_is_broadcast(spark, head_share):
+@pytest.mark.parametrize("bucket_tokens", [1500, 100], ids=["a small head", "every probed context"])
+def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch, bucket_tokens):
+    monkeypatch.setattr(suffix_tree, "_LEAST_WAVE_TOKENS", 0)
     chance = random.Random(14)
     phrases = ["a b c", "d b e", "a b c f", "x a b e", "g", "h"]
     texts = [" ".join(chance.choices([*phrases, f"rare{n % 40} end"], k=chance.randint(0, 20))) for n in range(120)]
+    texts += [None, " ".join(texts) * 30, "never seen " * 9000]
     plain, docs = PlainTree(texts[:90], 3, 0), documents(spark, list(enumerate(texts)))
-    tree = train_suffix_tree(docs.where("doc_id < 90"), head_share=head_share)
-    scores = values(tree.score(docs), "doc_id", "score")
-    assert [score for _, score in scores] == pytest.approx(list(map(plain.score, texts)))
-    assert tree.score(documents(spark, [(1, None)])).first().score == pytest.approx(plain.score(None))
+    scores = SuffixTree(bucket_tokens=bucket_tokens).score(docs, learn_from=F.col("doc_id") < 90)
+    assert [score for _, score in values(scores, "doc_id", "score")] == pytest.approx(list(map(plain.score, texts)))
 
 
 def test_a_pair_seen_twice_among_millions_of_tokens_is_still_predicted(spark):
     rows = [*((n, "a " * 10_000) for n in range(210)), (210, "tierra firme"), (211, "tierra firme")]
-    scored = train_suffix_tree(documents(spark, rows)).score(documents(spark, rows[-1:])).first()
+    scored = SuffixTree().score(documents(spark, rows[-1:]), learn_from=documents(spark, rows)).first()
     assert scored.score == pytest.approx(math.log10(1.25 / 212 * (1.25 / 2) ** 2))
 
 
+def test_words_that_a_polynomial_hash_confuses_count_apart(spark):
+    words = ("".join(letters[n.bit_count() % 2] for n in range(2048)) for letters in ("ab", "ba"))
+    scored = SuffixTree().score(documents(spark, list(enumerate(words))), learn_from=F.col("doc_id") == 0)
+    assert values(scored, "doc_id", "n_known") == [(0, 2), (1, 1)]
+
+
 def test_base_scores_follow_their_formula_on_odd_rows(spark, tmp_path):
     rows = [(None, "x y"), (0, None), (1, ""), (2, "É é\xa0X\x0b\x0cx"), (2, "É é\xa0X\x0b\x0cx")]
     rows += [(n, f" x\tonly{n}\r\n") for n in range(3, 20)]
@@ -112,6 +120,6 @@ def test_contexts_make_held_out_documents_likelier(spark, data_dir):
 
 
 def test_a_tree_that_has_seen_nothing_knows_no_token(spark):
-    tree = train_suffix_tree(documents(spark, []))
-    assert tree.score(documents(spark, [])).collect() == []
-    assert values(tree.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
+    nothing = documents(spark, [])
+    assert SuffixTree().score(nothing, learn_from=nothing).collect() == []
+    assert values(SuffixTree().score(documents(spark, [(1, "a b")]), learn_from=nothing)) == [(1, 3, 0, 0, 0, 0)]
