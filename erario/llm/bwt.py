@@ -3,35 +3,28 @@
 This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Each pass inserts one more suffix of
 every string into the sorted suffixes found so far. Its place follows from the Burrows-Wheeler transform of those
 suffixes, and its common prefixes with its neighbours follow from theirs, so no two strings are ever compared.
+
+The sorted suffixes lie in a file, as one *record* each: the common prefix with the suffix above, then a byte with the
+symbol before the suffix. A pass reads that file in sequence to count symbols, and once more to copy it into a second
+file with the new records in between. It holds one block of records at a time.
 """
 
 import os
 import tempfile
+from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
 
+BLOCK_RECORDS = 2**17
 
-class _Column:
-    """A column with one entry per sorted suffix, in a file that is only ever read or written from end to end."""
-
-    def __init__(self, file: BinaryIO, values: np.ndarray):
-        self._file, self._dtype = file, values.dtype
-        self.write(values)
-
-    def read(self) -> np.ndarray:
-        values = np.empty(self._size, self._dtype)
-        self._file.seek(0)
-        self._file.readinto(values)
-        return values
-
-    def write(self, values: np.ndarray) -> None:
-        self._file.seek(0)
-        self._file.write(values)
-        self._size = len(values)
+_SYMBOL_BITS = 8
+_ALL_SYMBOLS = np.arange(2**_SYMBOL_BITS).astype(np.uint8)
 
 
-def sort_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, offsets: np.ndarray, block_records: int = BLOCK_RECORDS
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of the non-empty strings ``data[offsets[i] : offsets[i + 1]]``, and its common prefixes.
 
     The first result gives the start in ``data`` of each suffix, in order. The second gives the number of bytes
@@ -42,33 +35,122 @@ def sort_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     # The strings that have begun, and the row of each one's longest suffix so far, in the order of those rows.
     begins = newest = np.empty(0, np.int64)
     with _spill_file() as first, _spill_file() as second:
-        bwt_file, lcp_file = _Column(first, data[:0]), _Column(second, np.empty(0, np.min_scalar_type(lengths.max())))
+        records = _Records(first, second, np.min_scalar_type(lengths.max() << _SYMBOL_BITS), block_records)
         # Strings are aligned on the left, so a short one begins late and the files stay short for longer.
         for column in range(lengths.max(), -1, -1):
-            bwt, lcp, joining = bwt_file.read(), lcp_file.read(), offsets[:-1][lengths == column]
-            order = np.argsort(bwt[newest], kind="stable")
-            ranks, above, below = _extend(bwt, lcp, newest[order])
+            preceding, joining = data[begins + column], offsets[:-1][lengths == column]
+            order = np.argsort(preceding, kind="stable")
+            ranks, above, below = _extend(records, newest, preceding).take(order, axis=1)
             # A string begins with its empty suffix, and those of all strings come first.
-            extended = len(begins) + len(joining) + ranks
-            newest = np.concatenate([len(begins) + np.arange(len(joining)), extended])
-            begins = np.concatenate([joining, begins[order]])
-
-            is_old = np.ones(len(bwt) + len(newest), bool)
-            is_old[newest] = False
-            bwt, lcp = _spread(bwt, is_old), _spread(lcp, is_old)
-            bwt[newest] = data[begins + column - 1]
-            lcp[extended[below > 0] + 1], lcp[extended] = below[below > 0], above
-            bwt_file.write(bwt)
-            lcp_file.write(lcp)
-    return _starts(bwt, np.flatnonzero(is_old), newest, begins), lcp[len(begins) :]
-
-
-def _starts(bwt: np.ndarray, preceded: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Where each non-empty suffix starts, by following every string from its own row to ever shorter suffixes.
+            started = len(begins) + len(joining)
+            newest = np.concatenate([np.arange(len(begins), started), started + ranks])
+            begins, nothing = np.concatenate([joining, begins[order]]), np.zeros_like(joining)
+            above, below = np.concatenate([nothing, above]), np.concatenate([nothing, below])
+            records.insert(newest, above << _SYMBOL_BITS | data[begins + column - 1], below)
+        final = np.concatenate(list(records.blocks()))
+    return _starts(final.astype(np.uint8), newest, begins), final[len(begins) :] >> _SYMBOL_BITS
+
+
+class _Records:
+    """The records of the sorted suffixes, in two files that are only ever read or written from end to end."""
+
+    def __init__(self, current: BinaryIO, spare: BinaryIO, kind: np.dtype, block_records: int):
+        self._current, self._spare, self._block = current, spare, block_records
+        self.kind, self.size = kind, 0
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        self._current.seek(0)
+        return (self._read(min(self._block, self.size - start)) for start in range(0, self.size, self._block))
+
+    def insert(self, rows: np.ndarray, new: np.ndarray, below: np.ndarray) -> None:
+        """Put new records at these ascending rows. An old record under one now shares ``below`` bytes with it."""
+        under, shared = rows[below > 0] + 1, below[below > 0] << _SYMBOL_BITS
+        self.size += len(rows)
+        self._current.seek(0)
+        self._spare.seek(0)
+        for start in range(0, self.size, self._block):
+            end = min(start + self._block, self.size)
+            added, changed = slice(*rows.searchsorted((start, end))), slice(*under.searchsorted((start, end)))
+            block, is_old = np.empty(end - start, self.kind), np.ones(end - start, bool)
+            new_rows, changed_rows = rows[added] - start, under[changed] - start
+            is_old[new_rows] = False
+            block[is_old] = self._read(len(block) - len(new_rows))
+            block[changed_rows] = shared[changed] | block[changed_rows].astype(np.uint8)
+            block[new_rows] = new[added]
+            self._spare.write(block)
+        self._current, self._spare = self._spare, self._current
+
+    def _read(self, count: int) -> np.ndarray:
+        block = np.empty(count, self.kind)
+        self._current.readinto(block)
+        return block
+
+
+def _extend(records: _Records, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Prepend its symbol to the suffix in each of ``rows``: the new ranks, and the prefixes shared above and below.
 
-    ``preceded`` are the rows that have a symbol before them, which is all but those of the whole strings.
+    The new neighbours extend the nearest rows with the same symbol, and share one byte more than those do. All that a
+    block has to know of those before it is therefore the running count of each symbol and its last row. These rows are
+    *carried* to the top of the block, each with the least common prefix since the one before.
     """
-    empty_suffixes = len(rows)
+    ranks, above, below = results = np.zeros((3, len(rows)), np.int64)
+    passed = counts = np.zeros(2**_SYMBOL_BITS, np.int64)
+    carried, waiting, waiting_rows, end = np.empty(0, records.kind), rows[:0], rows[:0], 0
+    for block in records.blocks():
+        start, end = end, end + len(block)
+        fresh = np.arange(*rows.searchsorted((start, end)))
+        asked, at = np.concatenate([waiting, fresh]), np.concatenate([waiting_rows, rows[fresh] - start + len(carried)])
+        # One more record lets every range of rows end at an index.
+        padded = np.concatenate([carried, block, block[:1]])
+        occurrences = _Occurrences(padded[:-1].astype(np.uint8))
+        (earlier, previous, following), counts = occurrences.around(at), np.diff(occurrences.bounds)
+        ranks[asked], below[asked] = passed[symbols[asked]] + earlier, _shared(padded, at, following)
+        above[fresh] = _shared(padded, previous, at)[len(waiting) :]
+        if end < records.size:
+            last = occurrences.last_rows()
+            least = np.minimum.reduceat(padded[:-1], np.concatenate([[0], last[:-1] + 1]))
+            carried = least >> _SYMBOL_BITS << _SYMBOL_BITS | padded[last].astype(np.uint8)
+            waiting, waiting_rows = asked[following == at], last.searchsorted(at[following == at])
+            passed = passed + np.maximum(counts - 1, 0)
+    totals = passed + counts
+    ranks += (totals.cumsum() - totals)[symbols]
+    return results
+
+
+class _Occurrences:
+    """The rows of a block symbol by symbol, found by counting, and the ``bounds`` between the symbols."""
+
+    def __init__(self, symbols: np.ndarray):
+        self._symbols, self._rows = symbols, symbols.argsort(kind="stable")
+        self.bounds = np.append(symbols.searchsorted(_ALL_SYMBOLS, sorter=self._rows), len(symbols))
+
+    def around(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For ascending rows: how many above have the same symbol, and the nearest such above and below.
+
+        Where there is none, the row itself is given.
+        """
+        own, is_asked, places = self._symbols[rows], np.zeros(len(self._rows), bool), np.empty_like(rows)
+        is_asked[rows] = True
+        places[own.argsort(kind="stable")] = is_asked.take(self._rows, mode="wrap").nonzero()[0]
+        first, last = self.bounds[own], self.bounds[1:][own] - 1
+        return places - first, self._rows[places - (places > first)], self._rows[places + (places < last)]
+
+    def last_rows(self) -> np.ndarray:
+        """The last row of each symbol that occurs, in ascending order."""
+        return np.sort(self._rows[self.bounds[1:][np.diff(self.bounds) > 0] - 1])
+
+
+def _shared(records: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """One more than the suffixes of two rows have in common, or 0 where the two are the same row."""
+    # Taken in falling order, the stretches between the wanted ranges are empty and cost nothing.
+    bounds = np.empty(2 * len(upper), np.int64)
+    bounds[::2], bounds[1::2] = upper[::-1], lower[::-1]
+    return ((np.minimum.reduceat(records[1:], bounds)[-2::-2] >> _SYMBOL_BITS) + 1) * (upper < lower)
+
+
+def _starts(bwt: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Where each non-empty suffix starts, by following every string from its own row to ever shorter suffixes."""
+    empty_suffixes, preceded = len(rows), np.delete(np.arange(len(bwt)), rows)
     shorter = preceded[np.argsort(bwt[preceded], kind="stable")] - empty_suffixes
     starts, rows = np.empty(len(shorter), np.int64), rows - empty_suffixes
     while len(rows):
@@ -78,36 +160,6 @@ def _starts(bwt: np.ndarray, preceded: np.ndarray, rows: np.ndarray, positions:
     return starts
 
 
-def _extend(bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Prepend its symbol to the suffix in each of ``rows``: the new ranks, and the prefixes shared above and below.
-
-    The new neighbours extend the nearest rows with the same symbol, and share one byte more than those do.
-    """
-    # Sorting symbol and row as one narrow integer is several times faster than a stable sort of the symbols.
-    row_bits = max(len(bwt).bit_length(), 24)
-    keys = bwt.astype(np.min_scalar_type(255 << row_bits)) << row_bits
-    keys |= np.arange(len(bwt), dtype=keys.dtype)
-    own_keys = keys[rows]
-    keys.sort()
-    ranks = np.searchsorted(keys, own_keys)
-    previous, following = (keys.take(ranks + step, mode="clip").astype(np.int64) % 2**row_bits for step in (-1, 1))
-    with_next = np.append(lcp[1:], lcp[:1])
-
-    def shared(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        # Taken in falling order, the stretches between the wanted ranges are empty and cost nothing.
-        bounds = np.column_stack([upper, lower])[::-1].ravel()
-        least = np.minimum.reduceat(with_next, bounds)[::2][::-1]
-        return np.where((upper < lower) & (bwt[upper] == bwt[lower]), least + 1, 0)
-
-    return ranks, shared(previous, rows), shared(rows, following)
-
-
-def _spread(old: np.ndarray, is_old: np.ndarray) -> np.ndarray:
-    column = np.zeros(len(is_old), old.dtype)
-    column[is_old] = old
-    return column
-
-
 def _spill_file() -> BinaryIO:
     """A nameless file beside Spark's own spills. It ends with the task, and a retried task starts a new one."""
     folder = os.environ.get("SPARK_LOCAL_DIRS", "").partition(",")[0]

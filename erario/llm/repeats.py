@@ -7,7 +7,7 @@ collections of short strings in a way that keeps equal windows together:
 1. Each window has an *anchor*, its substring of a fixed length with the least hash. Consecutive windows with the
    same anchor form a *fragment*. Equal windows have equal anchors.
 2. Fragments are shuffled by anchor, as positions and hashes only. A fragment that is alone with its anchor
-   repeats nothing. Of identical fragments the earliest stands for all, and the others go whole.
+   repeats nothing. Of those with the same anchor and XXH3 digest the earliest stands for all; the others go whole.
 3. The remaining fragments get their bytes and are dealt by anchor into collections. Each collection's suffixes
    are sorted column by column (:mod:`erario.llm.bwt`); equal windows are then neighbours with a long common prefix.
 4. The fragments of an anchor that has too many for one collection go through the same steps again, with longer
@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from erario.execution import store
 from erario.llm.arrays import SpanHashes, raw_bytes
@@ -40,6 +41,7 @@ _SEGMENT_WINDOWS = 2**16
 _POSITION_MASK = np.uint64(2**20 - 1)
 _BATCH_FRAGMENTS = 2**19
 _LANE_ROWS = 16
+_LEAST_COLLECTION = 256
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, collection_size: int = 2048) -> DataFrame:
@@ -51,7 +53,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, collection_size: int = 20
     ``kept``, the remaining bytes. A run may begin or end inside a character; see :func:`kept_text`.
 
     A null text is empty. Rows with the same id and text are one document and get the same result; different
-    texts under one id are ordered by their hash. A row without an id takes no part and keeps its text.
+    texts under one id are ordered by their hash. A row without an id takes no part and keeps its text. Texts of
+    any length are searched whole, and an empty table stays empty.
     ``collection_size``, the fragments sorted together, bounds a task's memory and does not affect the result.
     """
     if not 2 <= length <= _SEGMENT_WINDOWS:
@@ -122,7 +125,9 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: list[int], co
     shared = store(_fold_identical(fragments), "shared-fragments")
     spans = shared.where("is_copy").select(*_PLACE, "size")
     rivals = store(_with_bytes(shared.where(~F.col("is_copy")), texts), "rival-fragments")
-    collection = F.pmod(F.xxhash64("anchor"), F.lit(max(ceil(rivals.count() / collection_size), 1)))
+    count, cores = rivals.count(), texts.sparkSession.sparkContext.defaultParallelism
+    needed = max(ceil(count / collection_size), min(count // _LEAST_COLLECTION, 2 * cores), 1)
+    collection = F.pmod(F.xxhash64("anchor"), F.lit(needed))
 
     crowds = store(rivals.groupBy("anchor").count().where(F.col("count") > collection_size), "crowded-anchors")
     if longer_anchors and not crowds.isEmpty():
@@ -172,8 +177,7 @@ def _fragment_rows(texts: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]]) -
 
 def _fragments(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """The starts, sizes, anchor hashes and own hashes of the fragments of one string."""
-    hashes = SpanHashes(data)
-    anchors = hashes.of_length(anchor_length)
+    anchors = SpanHashes(data).of_length(anchor_length)
     # With its position in the low bits, the least value of a window names its leftmost least anchor.
     least = (anchors & ~_POSITION_MASK) | np.arange(len(anchors), dtype=np.uint64)
     covered, choices = 1, length - anchor_length + 1
@@ -182,7 +186,9 @@ def _fragments(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.nd
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     changes = np.flatnonzero(least[1:] != least[:-1]) + 1
     starts, ends = np.concatenate([[0], changes]), np.concatenate([changes + (length - 1), [len(data)]])
-    return starts, ends - starts, anchors[least[starts] & _POSITION_MASK], hashes.between(starts, ends)
+    text = data.tobytes()
+    digests = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return starts, ends - starts, anchors[least[starts] & _POSITION_MASK], np.array(digests, np.uint64)
 
 
 def _fold_identical(fragments: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ SHORT_STRINGS = st.binary(min_size=1, max_size=40) | st.text("ab", min_size=1, m
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(SHORT_STRINGS | st.just(bytes(range(256))), min_size=1, max_size=8))
-def test_the_column_wise_construction_sorts_all_suffixes(strings):
+@given(st.lists(SHORT_STRINGS | st.just(bytes(range(256))), min_size=1, max_size=8), st.integers(1, 5))
+def test_the_column_wise_construction_sorts_all_suffixes(strings, blocks):
     data, offsets = raw_bytes(pa.array(strings))
     suffixes = [text[at:] for text in strings for at in range(len(text))]
-    starts, common = sort_suffixes(data, offsets)
+    starts, common = sort_suffixes(data, offsets, block_records=(len(data) + len(strings)) // blocks + 1)
     assert sorted(starts) == list(range(len(data)))
     assert [suffixes[start] for start in starts] == sorted(suffixes)
     assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in pairwise(sorted(suffixes)))]
@@ -66,6 +66,14 @@ def test_odd_rows_have_their_stated_results(spark):
     assert set(values(found, "row", "start", "a.b")) == {("own",) * 3}
 
 
+def test_passages_that_a_polynomial_hash_confuses_are_both_kept(spark):
+    texts = ["".join(letters[n.bit_count() % 2] for n in range(2048)) for letters in ("ab", "ba")]
+    shared = "".join(random.Random(3).choices("cdef", k=40_000))
+    texts = [shared[:20_000] + text + shared[20_000:] for text in texts]
+    found = remove_repeats(documents(spark, list(enumerate(texts))), length=len(texts[0]))
+    assert values(found, "removed") == [([],), ([],)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert kept_text(remove_repeats(documents(spark, []))).collect() == []
 
