@@ -2,10 +2,10 @@ WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
       AND len(list_filter(embedding, lambda x: x <> 0)) > 0
-    QUALIFY len(embedding) = mode(len(embedding)) OVER ()
 ), links AS (
     SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
-    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93
+    WHERE a.vec_id <> b.vec_id AND len(a.vector) = len(b.vector)
+      AND list_cosine_similarity(a.vector, list_resize(b.vector, len(a.vector), 1)) >= 0.93
 ), reached AS (
     SELECT vec_id, vec_id AS other FROM embeddings
     UNION

@@ -7,7 +7,7 @@ import numpy as np
 _AXES = 10
 _BITS = 6
 _DEVIATIONS = 3.0
-_MAX_SHIFT = 0.25
+_MAX_SHIFT = 0.1
 
 
 @dataclass(frozen=True)
@@ -20,9 +20,11 @@ class Curve:
 
     @classmethod
     def fit(cls, sample: np.ndarray, ranges: int, random: np.random.Generator) -> "Curve":
-        """A curve whose ranges hold equal shares of the sample."""
-        axes = np.linalg.qr(random.normal(size=(sample.shape[1], min(_AXES, sample.shape[1]))))[0]
-        spread = (sample @ axes).std(axis=0).mean() or 1.0
+        """A curve whose ranges hold equal shares of the sample, on random axes that lean to where it spreads most."""
+        centred = (sample - sample.mean(axis=0)) / (np.abs(sample).max() or 1.0)
+        directions = random.normal(size=(sample.shape[1], min(_AXES, sample.shape[1])))
+        axes = np.linalg.qr(centred.T @ (centred @ directions))[0]
+        spread = (sample @ axes).std(axis=0).max() or 1.0
         projection = axes * (1 - _MAX_SHIFT) / (2 * _DEVIATIONS * spread)
         centre = 0.5 + random.uniform(-_MAX_SHIFT / 2, _MAX_SHIFT / 2, axes.shape[1])
         curve = cls(projection, centre - sample.mean(axis=0) @ projection, np.empty(0, np.int64))

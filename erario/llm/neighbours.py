@@ -7,12 +7,12 @@ to only once. Each stretch returns its nearest vectors by true distance, and the
 How wide a window must be depends on the data: a range or two where vectors cluster or fill few dimensions, and a
 good part of the curve where they fill many evenly. So the width is not guessed but measured, by searching a few
 queries exhaustively and looking how far along the curves their true neighbours lie. The same measurement says how
-many curves are worth searching: each one narrows the windows, but costs a shuffle of all vectors.
+many curves are worth searching: each one lowers the number of distances, but costs a shuffle of all vectors.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -25,13 +25,16 @@ from erario.execution import store
 from erario.llm.arrays import as_matrix, row_slices, rows_array
 from erario.llm.frames import bounded_sample, compare_in_tiles, draw, prepare_workers, top_per_group
 from erario.llm.hilbert import Curve
-from erario.llm.vectors import BLOCK_VALUES, COPIES_PER_WAVE, is_usable, usual_dimension
+from erario.llm.vectors import BLOCK_VALUES, common_lengths, is_usable, points_of, waves_for
 
 _NEIGHBOUR = "query_id bigint, vec_id bigint, score double"
 _SAMPLE_ROWS_PER_RANGE = 8
 _LEAST_CURVES = 3
+_LEAST_BLOCK_ROWS = 256
 _PRODUCTS_AT_ONCE = 2**20
 _PAIRS_AT_ONCE = 8192
+# Sending a vector to another task takes about as long as so many distances.
+_DISTANCES_PER_MOVE = 500
 
 
 @dataclass(frozen=True)
@@ -44,45 +47,42 @@ class Windows:
 
 @dataclass(frozen=True)
 class CurveIndex:
-    """Stored ``vectors``, each with the number of its range on each curve in ``ranges``."""
+    """Stored ``vectors`` of one length, each with the number of its range on each curve in ``ranges``."""
 
     vectors: DataFrame
+    rows: int
     curves: list[Curve]
     dimension: int
     k: int
-    range_rows: int
 
-    def search(self, queries: DataFrame, recall: float = 0.97, probes: int = 256) -> DataFrame:
-        """The ``k`` nearest vectors found for each query's ``embedding``, other than those with its own ``vec_id``.
+    def candidates(self, queries: DataFrame, recall: float, probes: int) -> list[DataFrame]:
+        """For each query of this length and each stretch that its windows cover, the nearest vectors within it."""
+        queries = store(_located(queries.where(F.size("embedding") == self.dimension), self.curves), "located-queries")
+        asking = queries.count()
+        return [self._visit(queries, asking, self.windows(queries, recall, probes))] if asking else []
 
-        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double
-        precision; ties go to the smaller id. Windows are as narrow as still finds the share ``recall`` of the true
-        neighbours of ``probes`` queries. Unusable queries (see :func:`build_index`) give no rows. Rows with the
-        same id count as one, query or neighbour, at the least of their distances.
+    def windows(self, queries: DataFrame, recall: float, probes: int) -> Windows:
+        """Of the windows that give the located queries this recall, the cheapest that cover less than all vectors.
+
+        If there are none such, those that cover least.
         """
-        queries = _located(_usable(queries, self.dimension).distinct(), self.curves, self.dimension)
-        queries = store(queries, "located-queries")
-        found = self._visit(queries, self.windows(queries, recall, probes))
-        merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+        asking = queries.count()
+
+        def cost(windows: Windows) -> tuple[float, float]:
+            share = self.coverage(windows)
+            return max(share, 1), share * asking + windows.curves * _DISTANCES_PER_MOVE
 
-    def windows(self, queries: DataFrame, recall: float, probes: int) -> Windows:
-        """Of the windows that give the located queries this recall, those that need the fewest vectors and visits."""
-        vectors, asking = self.vectors.count(), queries.count()
         choices = [Windows(*choice) for choice in enumerate(self.reaches(queries, recall, probes), start=1)]
-        return min(
-            choices[min(_LEAST_CURVES, len(choices)) - 1 :],
-            key=lambda windows: windows.curves * (vectors + asking * (2 * windows.reach + 1)),
-        )
+        return min(choices[min(_LEAST_CURVES, len(choices)) - 1 :], key=cost)
+
+    def coverage(self, windows: Windows) -> float:
+        """About how many distances a query takes for each indexed vector."""
+        return windows.curves * min((2 * windows.reach + 1) / self._ranges, 1)
 
     def reaches(self, queries: DataFrame, recall: float, probes: int) -> list[int]:
         """How far to each side the located queries have to look for this recall, on one curve, on two, and so on."""
         sample = bounded_sample(queries, queries.count(), probes, draw("vec_id", "embedding")).toArrow()
-        if not sample.num_rows:
-            return [1] * len(self.curves)
-        shared = queries.sparkSession.sparkContext.broadcast(sample)
-        scan = partial(_scan, probes=shared, dimension=self.dimension, k=self.k)
+        scan = partial(_scan, probes=queries.sparkSession.sparkContext.broadcast(sample), k=self.k)
         nearest = self.vectors.mapInArrow(scan, f"{_NEIGHBOUR}, apart array<int>")
         apart = top_per_group(nearest, ["query_id"], ["score", "vec_id"], self.k).select("apart").toArrow()["apart"]
         if not len(apart):
@@ -90,92 +90,136 @@ class CurveIndex:
         on_best_curve = np.minimum.accumulate(as_matrix(apart, len(self.curves), np.int32), axis=1)
         return np.quantile(on_best_curve, recall, axis=0, method="higher").clip(min=1).tolist()
 
-    def _visit(self, queries: DataFrame, windows: Windows) -> DataFrame:
-        """For each query and each stretch that its windows touch, the nearest vectors within them."""
-        ranges_per_core = len(self.curves[0].boundaries) // queries.sparkSession.sparkContext.defaultParallelism
-        stretch_ranges = max(min(windows.reach, ranges_per_core, BLOCK_VALUES // (self.dimension * self.range_rows)), 1)
+    @property
+    def _ranges(self) -> int:
+        return len(self.curves[0].boundaries) + 1
+
+    def _visit(self, queries: DataFrame, asking: int, windows: Windows) -> DataFrame:
+        """A window is rounded to whole stretches, so that a tile computes no distance that it does not use."""
+        range_rows, most_rows = ceil(self.rows / self._ranges), ceil(BLOCK_VALUES / self.dimension)
+        stretch_ranges = max(min(windows.reach // 2, most_rows // range_rows), 1)
+
+        def on_curves(rows: DataFrame, guest: bool, curves: range) -> DataFrame:
+            places = (F.struct(F.lit(curve).alias("curve"), F.col("ranges")[curve].alias("range")) for curve in curves)
+            return rows.select("vec_id", "embedding", F.lit(guest).alias("guest"), F.inline(F.array(*places)))
+
+        def stretch(offset: float) -> Column:
+            return F.floor((F.col("range") + offset) / stretch_ranges)
+
+        def visited(curves: range) -> DataFrame:
+            reach = windows.reach - (stretch_ranges - 1) / 2
+            covered = F.explode(F.sequence(stretch(-reach), stretch(reach)))
+            hosts = on_curves(self.vectors, False, curves).withColumn("stretch", stretch(0))
+            members = hosts.unionByName(on_curves(queries, True, curves).withColumn("stretch", covered))
+            block_rows = min(max(2 * stretch_ranges * range_rows, _LEAST_BLOCK_ROWS), most_rows)
+            return _compared(members, ["curve", "stretch"], self.k, block_rows, ceil(waves / windows.curves))
+
+        # A wave is some of the curves, or a share of one.
+        copies = windows.curves * (1 + asking * (2 * windows.reach + 1) / stretch_ranges / self.rows)
+        waves = waves_for(copies, self.rows * self.dimension)
+        shares = (range(first, windows.curves, waves) for first in range(min(waves, windows.curves)))
+        return reduce(DataFrame.unionByName, map(visited, shares))
 
-        def on_curves(rows: DataFrame, guest: bool) -> DataFrame:
-            places = F.posexplode(F.slice("ranges", 1, windows.curves)).alias("curve", "range")
-            return rows.select("vec_id", "embedding", F.lit(guest).alias("guest"), places)
 
-        def stretch(offset: int) -> Column:
-            last = F.array(*(F.lit(len(curve.boundaries)) for curve in self.curves))[F.col("curve")]
-            return F.floor(F.least(F.greatest(F.col("range") + offset, F.lit(0)), last) / stretch_ranges)
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """An index for each of the commonest lengths of vector, and the vectors of all ``others``, which are few."""
 
-        touched = F.explode(F.sequence(stretch(-windows.reach), stretch(windows.reach)))
-        visits = on_curves(queries, guest=True).withColumn("stretch", touched)
-        return compare_in_tiles(
-            on_curves(self.vectors, guest=False).withColumn("stretch", stretch(0)).unionByName(visits),
-            ["curve", "stretch"],
-            "vec_id",
-            partial(_search_tile, dimension=self.dimension, k=self.k, reach=windows.reach),
-            _NEIGHBOUR,
-            block_rows=2 * stretch_ranges * self.range_rows,
-            waves=ceil((windows.curves + visits.count() / max(self.vectors.count(), 1)) / COPIES_PER_WAVE),
-        )
+    by_length: dict[int, CurveIndex]
+    others: DataFrame | None
+    k: int
+
+    def search(self, queries: DataFrame, recall: float = 0.95, probes: int = 256) -> DataFrame:
+        """The ``k`` nearest vectors found for each query's ``embedding``, other than those with its own ``vec_id``.
+
+        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double
+        precision; ties go to the smaller id. Windows are as narrow as still finds the share ``recall`` of the true
+        neighbours of ``probes`` queries. A query meets the vectors of its own length. Unusable queries (see
+        :func:`build_index`) and an empty table give no rows. Rows with the same id count as one, query or neighbour,
+        at the least of their distances.
+        """
+        queries = _usable(queries).distinct()
+        found = [rows for index in self.by_length.values() for rows in index.candidates(queries, recall, probes)]
+        if self.others is not None:
+            members = self.others.withColumn("guest", F.lit(False)).union(queries.withColumn("guest", F.lit(True)))
+            members = members.withColumn("length", F.size("embedding"))
+            found.append(_compared(members, ["length"], self.k, 4 * _LEAST_BLOCK_ROWS))
+        found = reduce(DataFrame.unionByName, found or [queries.sparkSession.createDataFrame([], _NEIGHBOUR)])
+        merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
 
 
 def build_index(
-    vectors: DataFrame, k: int = 10, curves: int = 8, range_rows: int = 1024, sample_values: int = 2**22
-) -> CurveIndex:
-    """Index the ``embedding`` of every row for searches of ``k`` neighbours.
+    vectors: DataFrame, k: int = 10, curves: int = 24, range_rows: int = 32, sample_values: int = 2**21
+) -> NeighbourIndex:
+    """Index the ``embedding`` of every row, whatever its length, for searches of ``k`` neighbours.
 
-    Rows take no part if their ``vec_id`` is null, or if their vector is null, zero, holds a null or non-finite
-    number or has another length than most. Other columns are ignored. Curves and their ranges of about
-    ``range_rows`` are fitted on a sample of at most ``sample_values`` numbers; where that is too coarse for the
+    Rows take no part if their ``vec_id`` is null, or if their vector is null, zero or holds a null or non-finite
+    number. Other columns are ignored, and an empty table gives an index that finds nothing. Curves and their ranges of
+    about ``range_rows`` are fitted on a sample of at most ``sample_values`` numbers; where that is too coarse for the
     table, ranges are longer, and are split when they are searched.
     """
     prepare_workers(vectors.sparkSession)
-    dimension = usual_dimension(vectors)
-    usable = _usable(vectors, dimension)
-    rows, total = usable.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("embedding"))).first()
-    sample = bounded_sample(usable, rows, max(sample_values // dimension, 1), draw("vec_id", "embedding")).toArrow()
-    points = np.unique(as_matrix(sample["embedding"], dimension), axis=0) if len(sample) else np.zeros((1, dimension))
-    ranges = max(min(total // max(range_rows, k + 1), len(points) // _SAMPLE_ROWS_PER_RANGE), 1)
-    random = np.random.default_rng(0)
-    fitted = [Curve.fit(points, ranges, random) for _ in range(curves)]
+    usable, random = _usable(vectors), np.random.default_rng(0)
+    lengths, has_others = common_lengths(usable)
+
+    def indexed(dimension: int) -> CurveIndex:
+        own, lot = usable.where(F.size("embedding") == dimension), draw("vec_id", "embedding")
+        rows, total = own.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("embedding"))).first()
+        sample = bounded_sample(own, rows, max(sample_values // dimension, 1), lot).toArrow()
+        points = np.unique(points_of(sample["embedding"]), axis=0)
+        ranges = max(min(total // max(range_rows, k + 1), len(points) // _SAMPLE_ROWS_PER_RANGE), 1)
+        fitted = [Curve.fit(points, ranges, random) for _ in range(curves)]
+        stored = store(_located(_first_copies(own, k), fitted), "curve-index")
+        return CurveIndex(stored, stored.count(), fitted, dimension, k)
+
+    others = _first_copies(usable.where(~F.size("embedding").isin(lengths)), k)
+    by_length = {length: indexed(length) for length in lengths}
+    return NeighbourIndex(by_length, store(others, "other-vectors") if has_others else None, k)
 
-    # Ties go to the smaller id, so only the first k + 1 copies of a vector can ever be among anyone's neighbours.
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    distinct = usable.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    return CurveIndex(store(_located(distinct, fitted, dimension), "curve-index"), fitted, dimension, k, range_rows)
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    return vectors.where(is_usable()).select(F.col("vec_id").cast("bigint"), "embedding")
 
-def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
-    return vectors.where(is_usable(dimension)).select(F.col("vec_id").cast("bigint"), "embedding")
 
+def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Ties go to the smaller id, so only the first k + 1 copies of a vector can ever be among anyone's neighbours."""
+    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy").distinct()
 
-def _located(vectors: DataFrame, curves: list[Curve], dimension: int) -> DataFrame:
+
+def _located(vectors: DataFrame, curves: list[Curve]) -> DataFrame:
     @F.arrow_udf("array<int>")
     def ranges(embeddings: pa.Array) -> pa.Array:
-        points = as_matrix(embeddings, dimension)
+        points = points_of(embeddings)
         return rows_array(np.column_stack([curve.ranges(points) for curve in curves]))
 
     return vectors.withColumn("ranges", ranges("embedding"))
 
 
-def _search_tile(queries: pa.Table, vectors: pa.Table, dimension: int, k: int, reach: int) -> pa.Table:
-    vectors = vectors.sort_by("vec_id")
-    points, ids, ranges = as_matrix(vectors["embedding"], dimension), vectors["vec_id"].to_numpy(), vectors["range"]
-    found = []
+def _compared(members: DataFrame, keys: list[str], k: int, block_rows: int, waves: int = 1) -> DataFrame:
+    return compare_in_tiles(members, keys, "vec_id", partial(_search_tile, k=k), _NEIGHBOUR, block_rows, waves)
+
+
+def _search_tile(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
+    dimension, vectors = len(max(queries, vectors, key=len)["embedding"][0]), vectors.sort_by("vec_id")
+    points, ids, found = as_matrix(vectors["embedding"], dimension), vectors["vec_id"].to_numpy(), []
     for some in row_slices(queries, ceil(_PRODUCTS_AT_ONCE / max(len(vectors), 1))):
-        own_ids = some["vec_id"].to_numpy()
-        in_window = np.abs(some["range"].to_numpy()[:, None] - ranges.to_numpy()) <= reach
-        allowed = in_window & (own_ids[:, None] != ids)
-        query, vector, distance = _nearest(as_matrix(some["embedding"], dimension), points, ids, allowed, k)
+        own_ids, own_points = some["vec_id"].to_numpy(), as_matrix(some["embedding"], dimension)
+        query, vector, distance = _nearest(own_points, points, ids, own_ids[:, None] != ids, k)
         found.append(pa.table({"query_id": own_ids[query], "vec_id": ids[vector], "score": distance}))
     return pa.concat_tables(found)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], probes: Broadcast, dimension: int, k: int) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], probes: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
     """Each batch's nearest vectors to each probe, and how many ranges ``apart`` the two are on each curve."""
     queries = probes.value
     curves = len(queries["ranges"][0])
     own_ids, own_ranges = queries["vec_id"].to_numpy(), as_matrix(queries["ranges"], curves, np.int32)
-    own_points = as_matrix(queries["embedding"], dimension)
+    own_points = points_of(queries["embedding"])
     for batch in (unsorted.sort_by("vec_id") for unsorted in batches):
-        ids, points = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], dimension)
+        ids, points = batch["vec_id"].to_numpy(), points_of(batch["embedding"])
         query, vector, distance = _nearest(own_points, points, ids, own_ids[:, None] != ids, k)
         apart = rows_array(np.abs(own_ranges[query] - as_matrix(batch["ranges"], curves, np.int32)[vector]))
         yield pa.record_batch({"query_id": own_ids[query], "vec_id": ids[vector], "score": distance, "apart": apart})

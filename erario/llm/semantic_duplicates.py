@@ -7,7 +7,7 @@ outnumber the vectors many times, so the cells are worked off in waves, each abo
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from math import ceil, sqrt
 
@@ -19,19 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.execution import store_briefly
-from erario.llm.arrays import as_matrix, list_array, row_slices, whole
+from erario.llm.arrays import list_array, row_slices, whole
 from erario.llm.frames import bounded_sample, compare_in_tiles, draw, prepare_workers
 from erario.llm.links import LINK_SUMMARY, classes_of, merge_summaries, numbered, summarize_links
-from erario.llm.vectors import BLOCK_VALUES, COPIES_PER_WAVE, is_usable, unit_rows, usual_dimension
+from erario.llm.vectors import BLOCK_VALUES, common_lengths, is_usable, points_of, unit_rows, waves_for
 
+_GROUP = ["label", "length"]
 _ROWS_AT_ONCE = 1024
 _FIXED_POINT = 2**20
+_LEAST_CELLS = 4
+# The centres are broadcast, so both their count and their numbers are bounded.
+_MOST_CELLS = 2**16
+_MOST_CENTRE_VALUES = 2**22
 
 
 def semantic_duplicates(
     vectors: DataFrame,
     threshold: float = 0.93,
-    max_cells: int = 4096,
+    cell_rows: int = 2048,
     passes: int = 4,
     block_rows: int | None = None,
 ) -> DataFrame:
@@ -40,26 +45,26 @@ def semantic_duplicates(
     Returns for each row ``vec_id``; ``n_links``, the other rows linked directly; ``component_id``, the least id
     that links reach; and ``kept``, whether that is its own. No link is below the threshold.
 
-    A row links with nothing if its label or id is null, or if its vector is null, zero, holds a null or
-    non-finite number or has another length than most. Repeated rows are linked to each other and get the same
-    result. Other columns are ignored.
+    A row links with nothing if its label or id is null, or if its vector is null, zero or holds a null or
+    non-finite number. Vectors of every length take part, and link with those of the same length. Repeated rows are
+    linked to each other and get the same result. Other columns are ignored, and an empty table gives no rows.
 
     Visits reach half the greatest distance of two linked vectors, so no link is missed however the vectors spread.
-    The cells, at most ``max_cells``, come from ``passes`` of Lloyd's algorithm over all distinct vectors.
-    ``block_rows``, by default as many as hold a million numbers, bounds a task and does not affect the result.
+    The cells, of about ``cell_rows`` vectors of the commonest label, come from ``passes`` of Lloyd's algorithm over all
+    distinct vectors. ``block_rows``, by default as many as hold a million numbers, bounds a task. None of these three
+    affects the result.
     """
     prepare_workers(vectors.sparkSession)
-    dimension = usual_dimension(vectors)
-    takes_part = is_usable(dimension) & F.col("label").isNotNull()
-    digest = F.when(takes_part, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)))
+    hashes = (F.xxhash64(F.lit(name), "label", "embedding").alias(name) for name in ("high", "low"))
+    digest = F.when(is_usable() & F.col("label").isNotNull(), F.struct(*hashes))
     rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"))
     distinct = rows.dropna(subset="digest").groupBy("digest", "label", "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    margin = sqrt(2 - 2 * threshold) / 2
-    with store_briefly(distinct, "distinct-vectors") as stored:
-        centres = spherical_kmeans(stored, dimension, max_cells, passes)
-        nodes = numbered(_located(stored, centres, margin), "located-vectors")
-    summaries = _link_cells(nodes, dimension, threshold, block_rows or ceil(BLOCK_VALUES / dimension))
+    with store_briefly(distinct.withColumn("length", F.size("embedding")), "distinct-vectors") as stored:
+        lengths, _ = common_lengths(stored)
+        centres = {n: spherical_kmeans(stored.where(F.col("length") == n), n, cell_rows, passes) for n in lengths}
+        nodes = numbered(_located(stored, centres, margin=sqrt(2 - 2 * threshold) / 2), "located-vectors")
+    summaries = _link_cells(nodes, threshold, block_rows)
     component = F.coalesce("class_id", "vec_id")
     return rows.join(classes_of(nodes, summaries), "digest", "left").select(
         "vec_id",
@@ -69,17 +74,14 @@ def semantic_duplicates(
     )
 
 
-def spherical_kmeans(vectors: DataFrame, dimension: int, max_cells: int, passes: int) -> np.ndarray:
-    """Unit centres for the ``embedding`` of all rows: as many as the root of the rows of the commonest ``label``.
+def spherical_kmeans(vectors: DataFrame, dimension: int, cell_rows: int, passes: int) -> np.ndarray:
+    """Unit centres for the ``embedding`` of all rows: one for ``cell_rows`` rows of the commonest ``label``.
 
-    That number balances the cost of finding a vector's cells against that of comparing within them.
+    Sending a vector to a cell costs as much as a thousand products within it, so smaller cells would not pay.
     """
-    sizes = vectors.groupBy("label").count().agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count")))
-    total, largest = sizes.first()
-    if not total:
-        return np.eye(1, dimension)
-    seeds = bounded_sample(vectors, total, min(ceil(sqrt(largest)), max_cells), draw("embedding")).select("embedding")
-    centres = unit_rows(as_matrix(seeds.toArrow()["embedding"], dimension))
+    total, largest = vectors.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    cells = min(max(ceil(largest / cell_rows), _LEAST_CELLS), ceil(_MOST_CENTRE_VALUES / dimension), _MOST_CELLS)
+    centres = unit_rows(points_of(bounded_sample(vectors, total, cells, draw("digest")).toArrow()["embedding"]))
     for _ in range(passes):
         add_up = partial(_cell_sums, centres=vectors.sparkSession.sparkContext.broadcast(centres))
         parts = vectors.select("embedding").mapInArrow(add_up, "place bigint, total bigint")
@@ -90,27 +92,32 @@ def spherical_kmeans(vectors: DataFrame, dimension: int, max_cells: int, passes:
     return centres
 
 
-def _units(embeddings: pa.Array, dimension: int) -> Iterator[np.ndarray]:
-    for start in range(0, len(embeddings), _ROWS_AT_ONCE):
-        yield unit_rows(as_matrix(embeddings[start : start + _ROWS_AT_ONCE], dimension))
+def _units(embeddings: pa.Array, cells: int) -> Iterator[np.ndarray]:
+    at_once = ceil(_ROWS_AT_ONCE**2 / max(cells, _ROWS_AT_ONCE))
+    for start in range(0, len(embeddings), at_once):
+        yield unit_rows(points_of(embeddings[start : start + at_once]))
 
 
 def _cell_sums(batches: Iterator[pa.RecordBatch], centres: Broadcast) -> Iterator[pa.RecordBatch]:
     """A partition's sum of unit vectors in each cell. In fixed point, the order of adding cannot matter."""
     sums = np.zeros(centres.value.shape, np.int64)
     for batch in batches:
-        for points in _units(batch["embedding"], sums.shape[1]):
+        for points in _units(batch["embedding"], len(sums)):
             np.add.at(sums, (points @ centres.value.T).argmax(axis=1), np.rint(points * _FIXED_POINT).astype(np.int64))
     yield pa.record_batch({"place": np.flatnonzero(sums), "total": sums[sums != 0]})
 
 
-def _located(vectors: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
-    """Add each vector's ``home`` cell and the ``cells`` that it visits."""
-    shared, dimension = vectors.sparkSession.sparkContext.broadcast(centres), centres.shape[1]
+def _located(vectors: DataFrame, centres: dict[int, np.ndarray], margin: float) -> DataFrame:
+    """Add each vector's ``home`` cell and the ``cells`` that it visits. A length without centres has a single cell."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("struct<home: int, cells: array<int>>")
     def locate(embeddings: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_locate(points, shared.value, margin) for points in _units(embeddings, dimension)])
+        lengths, places = pc.list_value_length(embeddings).to_numpy(), []
+        for length in np.unique(lengths):
+            own = shared.value.get(length, np.eye(1, length))
+            places += [_locate(points, own, margin) for points in _units(embeddings.filter(lengths == length), len(own))]
+        return pa.concat_arrays(places).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     return vectors.withColumn("place", locate("embedding")).select(*vectors.columns, "place.*")
 
@@ -125,33 +132,32 @@ def _locate(points: np.ndarray, centres: np.ndarray, margin: float) -> pa.Struct
     return pa.StructArray.from_arrays([home.astype(np.int32), cells], ["home", "cells"])
 
 
-def _link_cells(nodes: DataFrame, dimension: int, threshold: float, block_rows: int) -> DataFrame:
-    """Link summaries from comparing, label by label, the vectors at home in each cell with all that visit it."""
-    located = nodes.select("node", "copies", "label", "embedding", "home", "cells")
-    hosts = located.withColumns({"cell": F.col("home"), "guest": F.lit(False)})
-    guests = located.withColumn("cell", F.explode("cells")).withColumns({"cells": F.lit(None), "guest": F.lit(True)})
-    visits_per_vector = located.agg(F.zeroifnull(F.avg(F.size("cells")))).first()[0]
-    return compare_in_tiles(
-        hosts.unionByName(guests),
-        ["label", "cell"],
-        "node",
-        partial(_link_tile, dimension=dimension, threshold=threshold),
-        LINK_SUMMARY,
-        block_rows,
-        waves=ceil((1 + visits_per_vector) / COPIES_PER_WAVE),
-    )
+def _link_cells(nodes: DataFrame, threshold: float, block_rows: int | None) -> DataFrame:
+    """Link summaries from comparing, by label and length, the vectors at home in each cell with all that visit it."""
+    sizes = F.avg(F.size("cells")), F.sum("length"), F.max("length")
+    visits, values, longest = nodes.agg(*(F.coalesce(size, F.lit(1)) for size in sizes)).first()
+    located, waves = nodes.select("node", "copies", *_GROUP, "embedding", "home", "cells"), waves_for(1 + visits, values)
+
+    def linked(wave: int) -> DataFrame:
+        hosts = located.where(F.col("home") % waves == wave).withColumns({"cell": F.col("home"), "guest": F.lit(False)})
+        guests = located.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell % waves == wave)))
+        members = hosts.unionByName(guests.withColumns({"cells": F.lit(None), "guest": F.lit(True)}))
+        compare, rows = partial(_link_tile, threshold=threshold), block_rows or ceil(BLOCK_VALUES / longest)
+        return compare_in_tiles(members, [*_GROUP, "cell"], "node", compare, LINK_SUMMARY, rows)
+
+    return reduce(DataFrame.unionByName, map(linked, range(waves)))
 
 
-def _link_tile(guests: pa.Table, hosts: pa.Table, dimension: int, threshold: float) -> pa.Table:
+def _link_tile(guests: pa.Table, hosts: pa.Table, threshold: float) -> pa.Table:
     """Parts of a tile are compared one after another, since all of its pairs may be links."""
     parts = product(row_slices(guests, _ROWS_AT_ONCE), row_slices(hosts, _ROWS_AT_ONCE))
-    return merge_summaries([_link_part(*sides, dimension, threshold) for sides in parts])
+    return merge_summaries([_link_part(*sides, threshold) for sides in parts])
 
 
-def _link_part(guests: pa.Table, hosts: pa.Table, dimension: int, threshold: float) -> pa.Table:
+def _link_part(guests: pa.Table, hosts: pa.Table, threshold: float) -> pa.Table:
     both = pa.concat_tables([guests, hosts])
     node, home, copies = (both[name].to_numpy() for name in ("node", "home", "copies"))
-    points = unit_rows(as_matrix(both["embedding"], dimension))
+    points = unit_rows(points_of(both["embedding"]))
     guest, host = np.nonzero(points[: len(guests)] @ points[len(guests) :].T >= threshold)
     host += len(guests)
 

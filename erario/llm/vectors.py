@@ -1,29 +1,50 @@
 """Which embeddings can be compared, and their directions."""
 
+from math import ceil
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.llm.arrays import as_matrix
+
 # The numbers in one block of vectors that a task compares with another, whatever their dimension.
 BLOCK_VALUES = 2**20
-# How many times the table of vectors may lie in the shuffle at once.
-COPIES_PER_WAVE = 2
+MOST_FITTED_LENGTHS = 4
+# How many times the table of vectors may lie in the shuffle at once, unless that is very little.
+_COPIES_PER_WAVE = 2
+_LEAST_WAVE_VALUES = 2**24
 
 
-def is_usable(dimension: int | None = None) -> Column:
+def is_usable() -> Column:
     """Whether a row has a ``vec_id``, and an ``embedding`` of finite numbers that are not all zero."""
     vector = F.col("embedding")
     # NaN sorts above every number, so both extremes are finite only if all components are.
     extreme = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
     complete = F.col("vec_id").isNotNull() & ~F.exists(vector, lambda component: component.isNull())
-    usable = complete & (extreme > 0) & (extreme < float("inf"))
-    return F.coalesce(usable if dimension is None else usable & (F.size(vector) == dimension), F.lit(False))
+    return F.coalesce(complete & (extreme > 0) & (extreme < float("inf")), F.lit(False))
+
+
+def common_lengths(usable: DataFrame) -> tuple[list[int], bool]:
+    """The commonest lengths of usable embeddings, and whether there are further ones.
+
+    Only vectors of one length can be compared, so each of these lengths gets a model of its own. Vectors of any
+    further length are compared with all others of that length instead.
+    """
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length")
+    found = [row.length for row in lengths.take(MOST_FITTED_LENGTHS + 1)]
+    return found[:MOST_FITTED_LENGTHS], len(found) > MOST_FITTED_LENGTHS
+
+
+def points_of(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Embeddings of one length as the rows of a matrix."""
+    return as_matrix(embeddings, len(embeddings[0]))
 
 
-def usual_dimension(vectors: DataFrame) -> int:
-    """The commonest length of the usable embeddings, the greater one on a tie, or 1 if there are none."""
-    lengths = vectors.where(is_usable()).groupBy(F.size("embedding").alias("length")).count()
-    return lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 1
+def waves_for(copies: float, values: int) -> int:
+    """In how many waves to shuffle so many copies of a table of so many numbers."""
+    return max(ceil(copies * values / max(_COPIES_PER_WAVE * values, _LEAST_WAVE_VALUES)), 1)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -4,7 +4,9 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from erario.llm import vectors as vector_rules
 from erario.llm.frames import compare_in_tiles
 from erario.llm.hilbert import hilbert_keys
 from erario.llm.neighbours import build_index
@@ -14,7 +16,7 @@ from tests.llm.corpus import EMBEDDINGS, classes_by_brute_force, data_folder, wi
 from tests.support.compare import assert_matches_sql, values
 from tests.support.tables import frame
 
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
 
 
 def embeddings(spark, points, labels=None):
@@ -35,7 +37,7 @@ def test_recall_holds_beyond_the_probes_and_windows_fit_the_data(spark, own_dime
     random = np.random.default_rng(1)
     axes = np.linalg.qr(random.normal(size=(32, own_dimensions)))[0]
     points = (random.normal(size=(4000, own_dimensions)) @ axes.T).astype(np.float32).astype(np.float64)
-    index = build_index(embeddings(spark, points), range_rows=64)
+    index = build_index(embeddings(spark, points))
     queries = embeddings(spark, points).where("vec_id % 10 = 0")
     found = np.array(values(index.search(queries, probes=100))).reshape(400, 10, 4)
 
@@ -44,13 +46,16 @@ def test_recall_holds_beyond_the_probes_and_windows_fit_the_data(spark, own_dime
     assert np.mean([np.isin(own, true).mean() for own, true in zip(ids, nearest)]) >= 0.9
     assert (found[:, :, 1] == np.arange(1, 11)).all() and (np.diff(found[:, :, 3]) >= 0).all()
     assert found[:, :, 3] == pytest.approx(np.take_along_axis(distances, ids, axis=1), rel=1e-14)
+    index = index.by_length[32]
+    assert index.coverage(index.windows(index.vectors, recall=0.95, probes=100)) < 1
     reaches = index.reaches(index.vectors, recall=0.9, probes=100)
     assert reaches == sorted(reaches, reverse=True) and reaches[-1] <= widest_reach
 
 
 def test_more_curves_are_searched_only_where_many_queries_repay_their_shuffle(spark):
-    index = build_index(embeddings(spark, np.random.default_rng(5).normal(size=(4000, 6))), range_rows=16)
-    for_few, for_all = (index.windows(index.vectors.where(which), 0.97, 100) for which in ("vec_id < 5", "true"))
+    index = build_index(embeddings(spark, np.random.default_rng(5).normal(size=(4000, 6))), range_rows=16).by_length[6]
+    many = index.vectors.withColumn("vec_id", F.explode(F.sequence("vec_id", F.lit(400_000), F.lit(4000))))
+    for_few, for_all = (index.windows(queries, 0.97, 100) for queries in (index.vectors.where("vec_id < 50"), many))
     assert for_few.curves < for_all.curves and for_few.reach > for_all.reach
 
 
@@ -92,6 +97,16 @@ def test_unusable_vectors_neither_ask_nor_answer(spark, tmp_path):
     assert values(nearest_embeddings(spark, data_folder(tmp_path, embeddings=rows))) == [(0, 1, 1, 5), (0, 2, 2, 5)]
 
 
+def test_vectors_of_every_length_ask_answer_and_link_among_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_rules, "MOST_FITTED_LENGTHS", 2)
+    rows = [(100 * length + n, [1.0 + n] * length, 7) for length in (1, 4, 9, 16) for n in range(2)]
+    folder = data_folder(tmp_path, embeddings=[*rows, (102, [-5.0], 7), (0, [1.0, 1.0], 7)])
+    pairs = [(100 * root**2, 1, 100 * root**2 + 1, root) for root in (1, 2, 3, 4)]
+    assert values(nearest_embeddings(spark, folder)) == [pairs[0], (100, 2, 102, 6), *pairs[1:]]
+    twins = [(vec_id, 1, vec_id - vec_id % 2, vec_id % 2 == 0) for vec_id, *_ in rows]
+    assert values(duplicate_embeddings(spark, folder)) == sorted([(0, 0, 0, True), (102, 0, 102, True), *twins])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0], 1)]], ids=["empty", "alone"])
 def test_tables_without_a_pair_give_no_neighbours_and_no_links(spark, tmp_path, rows):
     folder = data_folder(tmp_path, embeddings=rows)
@@ -126,12 +141,12 @@ def test_no_link_is_lost_among_vectors_with_few_effective_dimensions(spark):
 
 def test_a_cell_of_thousands_is_linked_across_the_parts_in_which_it_is_compared(spark):
     random = np.random.default_rng(6)
-    angles = random.uniform(0, 2, 2500) + np.pi * (np.arange(2500) % 2)
+    angles = random.uniform(0, 2, 5000) + np.pi * (np.arange(5000) % 2)
     points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
     units = points / np.linalg.norm(points.astype(np.float64), axis=1, keepdims=True)
     links = (units @ units.T >= 0.93).sum(axis=1) - 1
-    found = semantic_duplicates(embeddings(spark, points), max_cells=1, passes=1)
-    assert values(found) == [(n, links[n], n % 2, n < 2) for n in range(2500)]
+    found = semantic_duplicates(embeddings(spark, points), passes=1)
+    assert values(found) == [(n, links[n], n % 2, n < 2) for n in range(5000)]
 
 
 def test_odd_rows_link_as_stated(spark):
@@ -141,13 +156,13 @@ def test_odd_rows_link_as_stated(spark):
         (None, 0, None, True),
         *[(1, 2, 1, True)] * 2,
         (2, 2, 1, False),
-        *((vec_id, 0, vec_id, True) for vec_id in range(3, 19)),
+        *((vec_id, 0, vec_id, True) for vec_id in range(3, 17)),
     ]
 
 
 def test_the_query_agrees_with_its_sql(spark, tmp_path):
     points = np.random.default_rng(4).normal(size=(200, 4)).tolist()
-    rows = [(n, point, [None, 1, 2][n % 3]) for n, point in enumerate([*points, *UNUSABLE])]
+    rows = [(n, point, [None, 1, 2][n % 3]) for n, point in enumerate([*points, *UNUSABLE, *[[1.0, 2.0, 3.0]] * 6])]
     folder = data_folder(tmp_path, embeddings=rows)
     found = duplicate_embeddings(spark, folder)
     assert not found.where("NOT kept").isEmpty()
