@@ -2,9 +2,13 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import accumulate
+
+# How much of its text-to-tag ratio a line keeps in an element that is marked as furniture: by its tag or role, by its
+# name, or by a name that may just as well give a topic, such as ``related-work`` or ``share-price``.
+FIRM, NAMED, AMBIGUOUS = 0.0, 0.125, 0.75
 
 # Element names by the part that they play on a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -13,8 +17,8 @@ _UNSEEN = set(
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = set("article body center div main section td".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | {"p"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = HEADINGS | {"p"}
 _OTHER_BLOCKS = set(
     """address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr html li ol pre summary
     table tbody tfoot th thead tr ul""".split()
@@ -23,45 +27,53 @@ _BLOCKS = _FURNITURE | _CONTAINERS | _PROSE | _OTHER_BLOCKS
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SIBLINGS["tr"] = {"td", "th", "tr"}
 
-# Roles, and words in class names and ids, by which sites mark what surrounds an article.
+# Roles, and words in class names and ids, by which sites mark an article and what surrounds it.
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar signup social sponsor sponsored subscribe""".split()
+_TOPIC_WORDS = {"related", "share", "social"}
+_FURNITURE_WORDS = _TOPIC_WORDS | set(
+    """ad advert advertisement banner breadcrumb comment consent cookie footer masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo replies reply sidebar signup sponsor sponsored subscribe""".split()
 )
 _STATE_WORDS = {"category", "has", "no", "tag", "with", "without"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
-_FRAME_SHARE = 0.9
+_TEXT_WORDS = _ARTICLE_WORDS | {"body", "content", "text"}
 
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_COMMENTS_HEADING = re.compile(r"[\W\d]*(comments?|reply|replies)[\W\d]*", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 @dataclass(eq=False, slots=True)
 class Container:
-    """An element that groups blocks. ``lines`` counts those that no inner container of several lines has taken.
+    """An element that groups blocks: the lines from ``start`` to before ``end``.
 
-    For an article, ``has_paragraph`` says whether its text has begun.
+    ``lines`` counts those that no inner container of several lines has taken. For an article, ``has_paragraph`` says
+    whether its text has begun.
     """
 
     parent: "Container | None"
     style: tuple[str, str | None]
+    start: int = 0
+    end: float = float("inf")
     lines: int = 0
     has_paragraph: bool = False
 
+    @property
+    def is_named_as_text(self) -> bool:
+        return any(words and words <= _TEXT_WORDS for words in _words_by_name(self.style[1] or ""))
+
 
 @dataclass(eq=False, slots=True)
-class Furniture:
-    """An element that is marked as no part of the article, and the positions of the lines within it."""
+class Mark:
+    """An element that presents itself as no part of the article, and the next such around it."""
 
     tag: str
-    start: int
-    end: int | None = None
+    weight: float
+    outer: "Mark | None"
 
 
 @dataclass(slots=True)
@@ -73,10 +85,10 @@ class Element:
     article: Container | None = None
     block: str = "html"
     unseen: bool = False
-    furniture: Furniture | None = None
+    mark: Mark | None = None
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Line:
     """The text between two block boundaries, and the tags since the line before."""
 
@@ -90,6 +102,11 @@ class Line:
     def is_link_list(self) -> bool:
         return self.element.block not in _PROSE and self.link_chars > 0.6 * len(self.text)
 
+    @property
+    def own_chars(self) -> int:
+        """The characters that are not those of a link."""
+        return max(len(self.text) - self.link_chars, 0)
+
 
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page, in order. Unclosed and stray tags are tolerated."""
@@ -97,21 +114,9 @@ def read_lines(html: str) -> list[Line]:
     # A number of thousands of digits is beyond any character, but Python would refuse to read it.
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    _release_frame(reader.lines)
     return reader.lines
 
 
-def _release_frame(lines: list[Line]) -> None:
-    """Unmark furniture that holds nearly all text, with a headline and paragraphs of its own: it frames the page."""
-    before = [0, *accumulate(len(line.text) for line in lines)]
-    own_blocks = Counter((line.element.furniture, line.element.block) for line in lines)
-    for line in lines:
-        mark = line.element.furniture
-        if mark and own_blocks[mark, "h1"] and own_blocks[mark, "p"] > 1:
-            if before[mark.end] - before[mark.start] >= _FRAME_SHARE * before[-1]:
-                line.element.furniture = None
-
-
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -161,10 +166,9 @@ class _LineReader(HTMLParser):
         while True:
             element = self._stack.pop()
             self._open[element.tag] -= 1
-            if element.tag in _CONTAINERS and element.container.lines == 1:
-                element.container.parent.lines += 1
-            if element.furniture:
-                element.furniture.end = len(self.lines)
+            if element.tag in _CONTAINERS:
+                element.container.end = len(self.lines)
+                element.container.parent.lines += element.container.lines == 1
             if element.tag == tag:
                 return
 
@@ -173,41 +177,67 @@ class _LineReader(HTMLParser):
         line.text = _WHITE_SPACE.sub(" ", "".join(line.parts)).strip(" ")
         line.parts.clear()
         if line.text:
-            line.element.container.lines += 1
-            if line.element.article and line.element.block == "p" and not line.element.furniture:
-                line.element.article.has_paragraph = True
+            element = line.element
+            element.container.lines += 1
+            if element.article and element.block == "p" and not element.mark:
+                element.article.has_paragraph = True
+            if element.block in HEADINGS and element.block != "h1" and _COMMENTS_HEADING.fullmatch(line.text):
+                self._mark_rest_of_container(line.element)
             self.lines.append(line)
             self._line = Line()
 
+    def _mark_rest_of_container(self, heading: Element) -> None:
+        """The open elements are replaced, since the lines before the heading hold on to them as they were."""
+        heading.mark, depth = Mark(heading.block, FIRM, heading.mark), len(self._stack) - 1
+        while depth >= 0 and self._stack[depth].container is heading.container:
+            self._stack[depth], depth = replace(self._stack[depth], mark=heading.mark), depth - 1
+
     def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent, role = self._stack[-1], attributes.get("role")
         part = role if tag in _CONTAINERS and role in ("article", "main") else tag
         # The id of a heading repeats its words, and the classes within code name its syntax.
-        names = f"{attributes.get('class') or ''} {'' if tag in _HEADINGS else attributes.get('id') or ''}"
-        words = set() if tag not in _BLOCKS and (self._open["pre"] or self._open["code"]) else _words_in(names)
-        own_header = bool(parent.article or self._open["main"] or words & _ARTICLE_WORDS)
-        is_named = bool(words & _FURNITURE_WORDS) or ("header" in words and not own_header)
-        marked = part not in ("html", "body", "main") and (is_named or role in _FURNITURE_ROLES)
+        names = f"{attributes.get('class') or ''} {'' if tag in HEADINGS else attributes.get('id') or ''}"
+        is_syntax = tag not in _BLOCKS and (self._open["pre"] or self._open["code"])
+        weight = 1 if is_syntax else _weight(part, role, names, bool(parent.article or self._open["main"]))
+        # An article within the text of another is how HTML writes a comment on it.
+        if part == "article" and parent.article and parent.article.has_paragraph:
+            weight = FIRM
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
-        unseen = parent.unseen or tag in _UNSEEN or hidden or (marked and tag not in _BLOCKS)
+        unseen = parent.unseen or tag in _UNSEEN or hidden or (weight < AMBIGUOUS and tag not in _BLOCKS)
 
-        furniture = parent.furniture
-        if part == "main" or (part == "article" and furniture and furniture.tag == "form"):
+        mark = parent.mark
+        if part == "main" or (part == "article" and mark and mark.tag == "form"):
             # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-            furniture = None
-        # An article within the text of another is how HTML writes a comment on it.
-        is_comment = part == "article" and parent.article and parent.article.has_paragraph
-        if marked or is_comment or (tag in _FURNITURE and not (tag == "header" and own_header)):
-            furniture = Furniture(tag, len(self.lines))
+            mark = None
+        if weight < 1 and tag in _BLOCKS:
+            mark = Mark(tag, weight, mark)
 
         container = parent.container
         if tag in _CONTAINERS:
-            container = Container(container, (tag, attributes.get("class")))
+            container = Container(container, (part, attributes.get("class") or None), len(self.lines))
         article = parent.article or (container if part == "article" else None)
-        return Element(tag, container, article, tag if tag in _BLOCKS else parent.block, unseen, furniture)
+        return Element(tag, container, article, tag if tag in _BLOCKS else parent.block, unseen, mark)
+
+
+@lru_cache(maxsize=4096)
+def _weight(part: str, role: str | None, names: str, in_text: bool) -> float:
+    """What an element's tag, role and names leave of the ratios within it. A header ``in_text`` belongs to that."""
+    by_name = _words_by_name(names)
+    own_header = in_text or any(words & _ARTICLE_WORDS for words in by_name)
+
+    def weight_of(words: set[str]) -> float:
+        stems = {word.removesuffix("list").removesuffix("s") for word in words}
+        found = (words | stems) & (_FURNITURE_WORDS if own_header else _FURNITURE_WORDS | {"header"})
+        return 1 if not found else AMBIGUOUS if found <= _TOPIC_WORDS and stems - found - _ARTICLE_WORDS else NAMED
+
+    if role in _FURNITURE_ROLES or (part in _FURNITURE and not (part == "header" and own_header)):
+        return NAMED if part == "form" else FIRM
+    if part in ("html", "body", "main") or (by_name and by_name[0] and by_name[0] <= _ARTICLE_WORDS):
+        return 1
+    return min(map(weight_of, by_name), default=1)
 
 
-def _words_in(names: str) -> set[str]:
-    """The words of class names and ids, without those names that tell a state, such as ``has-sidebar``."""
+def _words_by_name(names: str) -> list[set[str]]:
+    """The words of each class name or id, without those names that tell a state, such as ``has-sidebar``."""
     by_name = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
-    return {word for words in by_name if not words & _STATE_WORDS for word in words}
+    return [words for words in by_name if not words & _STATE_WORDS]

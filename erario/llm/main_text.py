@@ -1,26 +1,42 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Prose has many characters to a tag; menus and other furniture have few. The ratios of a page's lines are smoothed,
-so that a line is judged with its neighbours, and split into two clusters. The lines of the upper cluster select
-the regions that are kept, with the short lines in them. Pages are independent, so nothing is shuffled.
+Prose has many characters to a tag; menus and other furniture have few. What a page marks as furniture only weighs on
+these ratios. They are smoothed, so that a line is judged with its neighbours, and split into two clusters. The text is
+the run of regions with a line in the upper cluster that begins at the headline. It ends at a valley of the smoothed
+ratios, where a series of like boxes begins, or with the element in which the page has set its text.
+
+Pages are independent, so nothing is shuffled.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Hashable
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from erario.llm.frames import text_of, text_udf
-from erario.llm.html_lines import Container, Line, read_lines
+from erario.llm.html_lines import AMBIGUOUS, FIRM, HEADINGS, Container, Line, Mark, read_lines
+
+# So many characters to a tag are prose on any page, and have the ratio 1. No threshold lies outside the two bounds.
+_PROSE_CHARS_PER_TAG = 80
+_THRESHOLD_BOUNDS = (0.2, 0.6)
+_VALLEY = 0.03
+
+# In the search for the article, marked text counts so many times less, and text below a headline so many times more.
+_HINT = 32
+_HEADLINE_HINTS = {"h1": _HINT**2, "h2": _HINT}
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Every row with ``text``, the article in its ``html``; a column of that name is replaced.
+    """Every row with ``text``, the article in its whole ``html``; a column of that name is replaced.
 
     Character references are decoded, white space is reduced to single spaces, and blocks are joined by one space.
     ``smoothing`` is the standard deviation of the Gaussian, in lines. A page that is null, empty or all furniture
-    has an empty text. Rows are treated one by one, whatever their other columns hold and however often they occur.
+    has an empty text, and of two texts with equal claims the first is taken. Rows are treated one by one, whatever
+    their other columns hold and however often they occur. An empty table stays empty.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -31,93 +47,224 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 def main_text(html: str, smoothing: float = 1.0) -> str:
     lines = read_lines(html)
-    # The root keeps one very long paragraph from putting all ordinary ones into the lower cluster.
-    ratios = np.sqrt([_ratio(line) for line in lines])
-    if not ratios.any():
+    frame, headline = _find_article(lines)
+    ratios, weights = tag_ratios(lines), _weights(lines, frame)
+    if headline is not None:
+        ratios[headline] = 1
+    if not ratios[weights == 1].any():
         return ""
-    smoothed = _smoothed(ratios, smoothing)
-    is_dense = np.minimum(ratios, smoothed) >= _two_means_threshold(smoothed)
-    dense = [line for line, chosen in zip(lines, is_dense) if chosen] or [lines[ratios.argmax()]]
-    content = [line for line in lines if not line.element.furniture and not line.is_link_list]
-    regions = _main_regions(dense, content)
-    return " ".join(line.text for line in content if _region(line) in regions or _around_table(line) in regions)
-
-
-def _main_regions(dense: list[Line], content: list[Line]) -> set[Hashable]:
-    """The regions of the dense lines, whatever their size, without unmarked notices, which their position gives away.
-
-    The last headline and every article with a headline add their regions, however short they are.
-    """
-    headlines = [line for line in content if line.element.block == "h1"]
-    marked = {_region(line) for line in headlines if line.element.article or line is headlines[-1]}
-    regions = set(map(_region, dense)) - _above_article(content)
-    return marked | (regions - _closing_notice([line for line in content if _region(line) in regions]))
-
-
-def _closing_notice(chosen: list[Line]) -> set[Hashable]:
-    """The nameless box of a lone last line, if the text before it is set in sections or in the page's main part."""
-    if len(chosen) < 2:
-        return set()
-    *text, last = chosen
-    is_lone = _is_nameless(last) and _region(last) not in map(_region, text)
-    ended = text[-1].element
-    is_outside = ended.container.style[0] in ("main", "section") and not _lies_in(last, ended.container)
-    return {_region(last)} if is_lone and is_outside and not ended.article else set()
-
-
-def _lies_in(line: Line, outer: Container) -> bool:
-    container = line.element.container
-    while container and container is not outer:
-        container = container.parent
-    return container is outer
+    ratios *= weights
+    # A line's own ratio counts half, so that neither a lone paragraph drowns nor a link beside it floats.
+    levels = (ratios + smoothed(ratios, smoothing)) / 2
+    is_dense = dense_lines(levels, highest=levels[weights == 1].max())
+    is_usable = _usable(lines, weights, is_dense)
+    regions = _regions(lines, np.flatnonzero(is_usable).tolist(), is_dense)
+    chosen = _run_of(regions, headline, levels)
+    return " ".join(lines[at].text for at in _span(chosen, lines, is_usable, headline, levels) if is_usable[at])
 
 
-def _above_article(content: list[Line]) -> set[Hashable]:
-    """The nameless boxes that end above the page's first headline, if that opens an article."""
-    first = next((at for at, line in enumerate(content) if line.element.block == "h1"), None)
-    if first is None or not content[first].element.article:
-        return set()
-    return {_region(line) for line in content[:first] if _is_nameless(line)} - set(map(_region, content[first:]))
+def tag_ratios(lines: list[Line]) -> np.ndarray:
+    """Characters outside links to a tag, as a share of those of prose. The root lifts short paragraphs above menus."""
+    return np.sqrt([min(line.own_chars / max(line.tags, 1) / _PROSE_CHARS_PER_TAG, 1) for line in lines])
 
 
-def _is_nameless(line: Line) -> bool:
-    """Whether a line lies outside all articles, in a box whose tag and class say nothing about it."""
-    tag, name = line.element.container.style
-    return not line.element.article and not name and tag not in ("main", "section")
-
-
-def _ratio(line: Line) -> float:
-    """Characters to a tag. Those in links, or in what the page itself marks as furniture, do not count."""
-    return 0 if line.element.furniture else max(len(line.text) - line.link_chars, 0) / max(line.tags, 1)
-
-
-def _smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
+def smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
     radius = int(np.ceil(2 * deviation))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
     return np.convolve(values, kernel / kernel.sum())[radius:-radius]
 
 
-def _two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster, for the split that leaves the least variance within the two."""
+def two_means_threshold(values: np.ndarray) -> float:
+    """Halfway between the means of the two clusters that leave the least variance within them."""
     ordered = np.sort(values)
     if len(ordered) == 1:
         return ordered[0]
     below = np.arange(1, len(ordered))
-    explained = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * (len(ordered) - below))
-    return ordered[explained.argmax() + 1]
-
+    cut = (np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * (len(ordered) - below))).argmax() + 1
+    return (ordered[:cut].mean() + ordered[cut:].mean()) / 2
 
-def _region(line: Line) -> Hashable:
-    """The article around a line, or else its container together with the sibling containers of the same style."""
-    return line.element.article or _box(line.element.container)
 
+def dense_lines(levels: np.ndarray, highest: float) -> np.ndarray:
+    """Whether each line lies in the upper cluster, which the ``highest`` unmarked level always does."""
+    return levels >= min(np.clip(two_means_threshold(levels), *_THRESHOLD_BOUNDS), highest)
 
-def _around_table(line: Line) -> Hashable:
-    """For a line in a table cell, the region of the table. A table of data is kept with the text around it."""
-    container = line.element.container
-    return _box(container.parent) if container.style[0] == "td" else None
 
+def _find_article(lines: list[Line]) -> tuple[Mark | None, int | None]:
+    """The innermost mark around the article, which is then a mere frame, and the position of its headline.
 
-def _box(container: Container) -> Hashable:
+    The text under each mark, and that under none, has a claim by its length and by its best headline.
+    """
+    zones, best = defaultdict(list), (0, None, None)
+    for at, line in enumerate(lines):
+        if line.own_chars or line.element.block in HEADINGS:
+            zones[line.element.mark].append(at)
+    for mark, zone in zones.items():
+        prose = [lines[at].own_chars for at in zone if lines[at].element.block not in HEADINGS]
+        headline = _headline(lines, zone)
+        rank = None if headline is None else lines[headline].element.block
+        claim = (sum(prose) + (mark is None)) * _HEADLINE_HINTS.get(rank, 1)
+        if mark and mark.weight == FIRM:
+            claim *= (rank == "h1" and (len(prose) > 1 or sum(prose) > 3 * _PROSE_CHARS_PER_TAG)) / _HINT
+        elif mark and mark.weight < AMBIGUOUS:
+            claim *= (rank is not None or (mark.tag in ("form", "article") and len(prose) > 1)) / _HINT
+        if claim > best[0]:
+            best = claim, mark, headline
+    return best[1:]
+
+
+def _headline(lines: list[Line], zone: list[int]) -> int | None:
+    """Of the headings of the highest rank, one in an article if possible, and then that with the most text below.
+
+    A second-rank heading is a headline only if little text comes before it.
+    """
+    before = np.cumsum([0, *(lines[at].own_chars for at in zone)]).tolist()
+    for rank in _HEADLINE_HINTS:
+        found = [number for number, at in enumerate(zone) if lines[at].element.block == rank]
+        if found and rank == "h2":
+            return zone[found[0]] if before[found[0]] < _PROSE_CHARS_PER_TAG else None
+        if found:
+            below = {number: before[end] - before[number + 1] for number, end in pairwise([*found, len(zone)])}
+            return zone[max(found, key=lambda number: (bool(lines[zone[number]].element.article), below[number]))]
+    return None
+
+
+def _weights(lines: list[Line], frame: Mark | None) -> np.ndarray:
+    """For each line, the product of the weights of the marks around it that are not around the article as well."""
+    products = {None: 1.0}
+    while frame:
+        products[frame], frame = 1.0, frame.outer
+    for line in lines:
+        unknown, mark = [], line.element.mark
+        while mark not in products:
+            unknown.append(mark)
+            mark = mark.outer
+        for mark in reversed(unknown):
+            products[mark] = mark.weight * products[mark.outer]
+    return np.array([products[line.element.mark] for line in lines])
+
+
+def _usable(lines: list[Line], weights: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
+    """The unmarked lines, and those under a mark most of whose text lies in lines that are dense in spite of it."""
+    balance, marked = Counter(), np.flatnonzero(weights < 1).tolist()
+    for at in marked:
+        is_prose = is_dense[at] and weights[at] >= _THRESHOLD_BOUNDS[0]
+        balance[lines[at].element.mark] += len(lines[at].text) * (1 if is_prose else -1)
+    is_usable = weights == 1
+    is_usable[marked] = [balance[lines[at].element.mark] > 0 for at in marked]
+    return is_usable
+
+
+@dataclass(eq=False)
+class _Region:
+    """The usable lines of an article, or else of a container and its siblings of the same style, without link lists."""
+
+    boxes: dict[Container, None] = field(default_factory=dict)
+    lines: list[int] = field(default_factory=list)
+    dense: list[int] = field(default_factory=list)
+    dense_chars: int = 0
+    paragraphs: int = 0
+
+    @property
+    def box(self) -> Container:
+        return next(iter(self.boxes))
+
+    @property
+    def tag(self) -> str:
+        return self.box.style[0]
+
+    @property
+    def is_series(self) -> bool:
+        """Whether it consists of like boxes with several lines each, as comments and teasers do."""
+        return self.tag != "section" and len(self.lines) >= 2 * len(self.boxes) > 2
+
+    @property
+    def claim(self) -> float:
+        return self.dense_chars * (_HINT if self.tag == "article" else 1 / _HINT if self.is_series else 1)
+
+    def holds(self, at: int) -> bool:
+        return self.box.start <= at < next(reversed(self.boxes)).end
+
+
+def _regions(lines: list[Line], usable: list[int], is_dense: np.ndarray) -> list[_Region]:
+    """The regions that have a dense line, in the order of their first."""
+    regions = defaultdict(_Region)
+    for at in usable:
+        line = lines[at]
+        if not line.is_link_list:
+            region = regions[line.element.article or _family(line.element.container)]
+            region.boxes[line.element.article or line.element.container] = None
+            region.lines.append(at)
+            region.paragraphs += line.element.block not in HEADINGS
+            if is_dense[at]:
+                region.dense.append(at)
+                region.dense_chars += line.own_chars
+    return sorted((region for region in regions.values() if region.dense), key=lambda region: region.dense[0])
+
+
+def _family(container: Container) -> Hashable:
     is_plain = container.style in (("div", None), ("td", None)) and container.lines > 1
     return container if is_plain else (container.parent, container.style)
+
+
+def _run_of(regions: list[_Region], headline: int | None, levels: np.ndarray) -> list[_Region]:
+    """The core of the text, and the regions to either side of it as far as they continue it."""
+    below = [region for region in regions if headline is None or region.lines[-1] > headline] or regions
+    if not below:
+        return []
+    own = [region for region in below if headline in region.lines and (region.tag == "article" or region.dense[2:])]
+    core = max(own or below, key=lambda region: region.claim)
+    chosen, first, last = [core], core.lines[0], core.lines[-1]
+    for region in reversed(below[: below.index(core)]):
+        if _has_valley(levels, region.lines[-1], first) or not (headline in region.lines or _continues(core, region)):
+            break
+        chosen.append(region)
+        first = min(first, region.lines[0])
+    for region in below[below.index(core) + 1 :]:
+        if region.lines[-1] > last and (_has_valley(levels, last, region.dense[0]) or not _continues(core, region)):
+            break
+        chosen.append(region)
+        core = region if core.paragraphs <= 1 < region.paragraphs else core
+        last = max(last, region.lines[-1])
+    return chosen
+
+
+def _continues(text: _Region, other: _Region) -> bool:
+    """Whether a neighbouring region belongs to the same text. A single paragraph before more text is a teaser."""
+    if other.box.is_named_as_text and not other.holds(text.lines[0]):
+        return True
+    if text.paragraphs <= 1 and other.dense_chars > text.dense_chars:
+        return not other.is_series
+    if text.tag in ("article", "main", "section"):
+        are_sections = text.tag == other.tag == "section" and text.box.parent is other.box.parent
+        return are_sections or text.holds(other.lines[0]) or (text.tag == "section" and other.holds(text.lines[0]))
+    return not other.is_series
+
+
+def _has_valley(levels: np.ndarray, above: int, below: int) -> bool:
+    return (levels[above:below] < _VALLEY).any()
+
+
+def _span(
+    chosen: list[_Region], lines: list[Line], is_usable: np.ndarray, headline: int | None, levels: np.ndarray
+) -> range:
+    """From the first line of the chosen regions, or from a headline close above, to the last.
+
+    The span also takes in what adjoins it within their boxes, such as a table. Only in an article may that be a list
+    of links.
+    """
+    if not chosen:
+        return range(0)
+    top, bottom = min(chosen, key=lambda region: region.lines[0]), max(chosen, key=lambda region: region.lines[-1])
+
+    def reach(region: _Region, at: int, step: int) -> int:
+        while 0 <= (beyond := at + step) < len(lines) and is_usable[beyond] and region.holds(beyond):
+            in_cell = lines[beyond].element.container.style[0] == "td" and not lines[beyond].is_link_list
+            if not (in_cell or region.tag == "article"):
+                break
+            at = beyond
+        return at
+
+    first, last = reach(top, top.lines[0], -1), reach(bottom, bottom.lines[-1], 1)
+    if headline is not None and not _has_valley(levels, headline, first):
+        first = min(first, headline)
+    return range(first, last + 1)

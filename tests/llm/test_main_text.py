@@ -1,9 +1,14 @@
 """All pages here are made up for the tests."""
 
+import html
 import random
+import re
 
+import numpy as np
 import pytest
 
+from erario.llm import main_text as extraction
+from erario.llm.html_lines import read_lines
 from erario.llm.main_text import extract_main_text, main_text
 from erario.llm.queries import page_articles
 from tests.llm.corpus import PAGES, data_folder, prose, with_clashing_columns
@@ -44,6 +49,22 @@ LAYOUTS = {
     "an article as a mere wrapper": f"<article><article>{STORY}</article></article>",
     "an anchor named after its heading": f'<article><h2 id="social-costs">{BLOCKS[0]}</h2>{REST}</article>',
     "highlighted code": f'<article><pre><span class="comment">{BLOCKS[0]}</span></pre>{REST}</article>',
+    "a state among the classes": f'<article class="post comments-open">{STORY}</article>{SMALL_PRINT}',
+    "a topic among the classes": f'<article class="story section-social">{STORY}</article>{SMALL_PRINT}',
+    "a topic within a sentence": f'<article><h1><span class="share-price">{BLOCKS[0]}</span></h1>{REST}</article>',
+    "a topic as a section": f'<article>{HEADLINE}<section id="related-work">{REST}</section></article>',
+    "a valley before other prose": f"<div>{STORY}</div><div>{MENU}</div><div>{CHATTER}</div>",
+    "a series of boxes": f"<div>{STORY}</div><div>" + f'<div class="c"><b>Ana</b>{CHATTER}</div>' * 5,
+}
+
+AFTERWORDS = {
+    "a list of comments": f'<ol class="commentlist">{f"<li>{CHATTER}</li>" * 4}</ol>',
+    "a discussion": f'<div id="discussion">{CHATTER * 4}</div>',
+    "a section of comments": f"<section><h2>3 Comments</h2>{CHATTER}</section>",
+    "widgets": f'<div class="widget-area"><h2>About</h2>{CHATTER}</div>',
+    "a named notice": f'<div class="gdpr">{CHATTER}</div>',
+    "a plain notice": f"<div><p>{prose(CHANCE, 60)}</p></div>",
+    "a bare notice": f"<p>{prose(CHANCE, 60)}</p>",
 }
 
 
@@ -52,6 +73,66 @@ def test_the_whole_article_and_nothing_else_is_kept(body):
     assert main_text(f"<!DOCTYPE html><html><body>{body}") == " ".join(BLOCKS)
 
 
+@pytest.mark.parametrize("afterword", AFTERWORDS.values(), ids=AFTERWORDS)
+@pytest.mark.parametrize("page", ["{}", "<main>{}</main>", '<div class="content">{}</div>'])
+def test_dense_text_beside_a_complete_article_is_left_out(page, afterword):
+    assert main_text(MENU + page.format(f"<article>{STORY}</article>{afterword}")) == " ".join(BLOCKS)
+
+
+@pytest.mark.parametrize("name", ["a list of comments", "a section of comments"])
+@pytest.mark.parametrize("page", ["<article>{}{}</article>", "<div>{}</div>{}", "{}{}"])
+def test_marked_comments_are_left_out_wherever_they_follow(page, name):
+    assert main_text(page.format(STORY, AFTERWORDS[name])) == " ".join(BLOCKS)
+
+
+@pytest.mark.parametrize("frame_tag", ["form", 'div class="sidebar-left"'])
+@pytest.mark.parametrize("footer_tag", ["footer", 'div id="footer"'])
+@pytest.mark.parametrize("footer_words", [10, 40, 4000])
+@pytest.mark.parametrize("rank", ["h1", "h2"])
+def test_a_framed_article_is_kept_under_any_footer(frame_tag, footer_tag, footer_words, rank):
+    framed = f"<{frame_tag}>{MENU}<div>{STORY.replace('h1>', f'{rank}>')}</div></{frame_tag.split()[0]}>"
+    assert main_text(f"{framed}<{footer_tag}><p>{prose(CHANCE, footer_words)}") == " ".join(BLOCKS)
+
+
+@pytest.mark.parametrize("page", ["<article>{0}{1}</article>", "<article>{0}{1}{0}</article>", "<div>{0}{1}{0}</div>"])
+def test_linked_items_and_quotations_within_the_text_are_kept(page):
+    linked = '<ul><li><a href="/1">First source</a><li><a href="/2">Second</a></ul><blockquote><a href="/3">So it is</a>'
+    expected = re.sub("<[^>]*>", "", page).format(f"{' '.join(BLOCKS)} ", "First source Second So it is ")
+    assert main_text(MENU + page.format(PARAGRAPHS, f"{linked}</blockquote>") + MENU) == expected.strip()
+
+
+@pytest.mark.parametrize("verdict", [True, False], ids=["every line", "no line"])
+@pytest.mark.parametrize("layout", ["line breaks", "a box for each paragraph", "a table as layout"])
+def test_the_text_is_wrong_unless_the_ratios_say_which_lines_are_dense(monkeypatch, layout, verdict):
+    monkeypatch.setattr(extraction, "dense_lines", lambda levels, highest: np.full(len(levels), verdict))
+    assert main_text(LAYOUTS[layout]) != " ".join(BLOCKS)
+
+
+def test_ratios_smoothing_and_threshold_equal_their_plain_definitions():
+    lines = read_lines(f"<p>{'x' * 40}</p><p><a href=/>link</a><b>{'x' * 30}</b></p><p>{'x' * 999}")
+    assert extraction.tag_ratios(lines) ** 2 * 80 == pytest.approx([40 / 2, 30 / 6, 80])
+    ratios, kernel = np.random.default_rng(0).random(30), {step: np.exp(-(step**2) / 2) for step in range(-2, 3)}
+    plain = [sum(w * ratios[at + step] for step, w in kernel.items() if 0 <= at + step < 30) for at in range(30)]
+    assert extraction.smoothed(ratios, 1.0) == pytest.approx(np.array(plain) / sum(kernel.values()))
+    splits = [np.split(np.sort(ratios), [cut]) for cut in range(1, 30)]
+    low, high = min(splits, key=lambda sides: sum(side.var() * len(side) for side in sides))
+    assert extraction.two_means_threshold(ratios) == pytest.approx((low.mean() + high.mean()) / 2)
+
+
+def test_of_two_articles_with_equal_claims_the_first_is_taken():
+    first, second = (f"<article><h1>{name}</h1>{REST}</article>" for name in ("One", "Two"))
+    assert main_text(first + second) == " ".join(["One", *BLOCKS[1:]])
+
+
+def test_every_shared_page_gives_the_text_of_its_article(spark, data_dir):
+    def article_of(page):
+        inner = re.sub("</?b>", "", page.partition("<article>")[2].rpartition("</article>")[0])
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+    pages = values(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id", "html")
+    assert values(page_articles(spark, data_dir), "page_id", "text") == [(n, article_of(page)) for n, page in pages]
+
+
 def test_a_short_article_outranks_long_unmarked_chatter():
     assert main_text(f"<div>{CHATTER}</div><article><h1>Closed</h1><p>Back soon.</article>") == "Closed Back soon."
 
@@ -60,8 +141,8 @@ def test_a_short_article_outranks_long_unmarked_chatter():
 @pytest.mark.parametrize("blocks", [BLOCKS[2:], BLOCKS[3:4]], ids=["paragraphs", "one paragraph"])
 def test_a_dense_body_outside_the_article_of_the_headline_is_kept(box, blocks):
     body = f"<{box}>{''.join(f'<p>{block}</p>' for block in blocks)}</{box.split()[0]}>"
-    html = f"{MENU}<article>{HEADLINE}<p>{BLOCKS[1]}</p></article>{body}{MENU}{SMALL_PRINT}"
-    assert main_text(html) == " ".join(BLOCKS[:2] + blocks)
+    page = f"{MENU}<article>{HEADLINE}<p>{BLOCKS[1]}</p></article>{body}{MENU}{SMALL_PRINT}"
+    assert main_text(page) == " ".join(BLOCKS[:2] + blocks)
 
 
 @pytest.mark.parametrize("names", [("intro", "body", "conclusion"), ("", "body", "")], ids=["named", "nameless"])
@@ -78,8 +159,8 @@ def test_a_page_with_nothing_but_its_banner_has_no_article(banner):
 
 
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
-    html = "<article><header><h1> Caf&eacute;\n&amp;lt;</h1></header><p>un<b>bro</b>ken&nbsp; <a href=x>&#x1F600;</a>"
-    assert main_text(html) == "Café &lt; unbroken 😀"
+    page = "<article><header><h1> Caf&eacute;\n&amp;lt;</h1></header><p>un<b>bro</b>ken&nbsp; <a href=x>&#x1F600;</a>"
+    assert main_text(page) == "Café &lt; unbroken 😀"
     assert main_text(f"<p>a&#{'9' * 5000};b&#0000000065;") == "a�bA"
 
 
