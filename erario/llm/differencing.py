@@ -3,32 +3,80 @@
 import heapq
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 Subset = tuple[int, list[int]]
 
+# No item is cut to fill less than this share of a window.
+_LEAST_GAP = 1 / 64
+
+
+class Piece(NamedTuple):
+    item: int
+    start: int
+    length: int
+
 
 def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """Group the positions of ``sizes``, none above ``capacity``, into windows of near-equal load within it.
 
-    The count of windows starts at a lower bound and rises by as many as the overflow of the last attempt needs.
+    The count of windows starts at a lower bound and rises in doubling steps while one overflows. The last step is then
+    halved down, so that the attempts are logarithmically few.
     """
-    count = max(ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
-    while True:
+    too_few = max(ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes)) - 1
+    enough, fitting, step = None, [], 1
+    while enough is None or enough - too_few > 1:
+        count = too_few + step if enough is None else (too_few + enough) // 2
         windows = balance(sizes, count)
-        overflow = sum(load - capacity for load, _ in windows if load > capacity)
-        if not overflow:
-            return [members for _, members in windows]
-        count += ceil(overflow / capacity)
+        if all(load <= capacity for load, _ in windows):
+            enough, fitting = count, windows
+        else:
+            too_few, step = count, 2 * step
+    return [members for _, members in fitting]
+
+
+def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[Piece]]:
+    """Like :func:`fit_windows`, but items may be cut, so that windows are all but full whatever the sizes are.
+
+    A window that overflows gives up the excess, and is closed like one that is nearly full. The excesses are
+    differenced into the windows that are still open, whose count rises whenever their capacity is exceeded.
+    """
+    pieces, least_gap = [Piece(item, 0, size) for item, size in enumerate(sizes)], max(capacity * _LEAST_GAP, 1)
+    closed, still_open, placed = [], [], 0
+    while placed < len(pieces):
+        loose = [piece.length for piece in pieces[placed:]]
+        count = max(len(still_open), ceil((sum(loose) + sum(load for load, _ in still_open)) / capacity))
+        windows, still_open, placed = balance(loose, count, placed, still_open), [], len(pieces)
+        for load, members in windows:
+            if load > capacity:
+                _trim(members, load - capacity, pieces)
+            (still_open if capacity - load >= least_gap else closed).append((load, members))
+    return [[pieces[member] for member in members] for _, members in closed + still_open]
+
+
+def _trim(members: list[int], excess: int, pieces: list[Piece]) -> None:
+    """Take the excess off the ends of a window's longest pieces, and list it as further pieces."""
+    members.sort(key=lambda member: pieces[member].length)
+    while excess:
+        item, start, length = pieces[members[-1]]
+        cut = min(excess, length)
+        pieces[members[-1]], excess = Piece(item, start, length - cut), excess - cut
+        pieces.append(Piece(item, start + length - cut, cut))
+        if cut == length:
+            members.pop()
 
 
-def balance(sizes: Sequence[int], count: int) -> list[Subset]:
-    """The loads and members of at most ``count`` subsets with near-equal loads.
+def balance(sizes: Sequence[int], count: int, first: int = 0, begun: Sequence[Subset] = ()) -> list[Subset]:
+    """The loads and members of at most ``count`` subsets with near-equal loads. Items are numbered from ``first``.
 
-    Every item starts as a partition of its own. The two partitions with the widest spread between their heaviest
-    and lightest subset are merged, heaviest against lightest, so that their imbalances cancel. A partition is
-    held as a heap of its non-empty subsets, which makes a merge cost only as much as the smaller one.
+    Every item starts as a partition of its own, beside one of the subsets that are already ``begun``. The two
+    partitions with the widest spread between their heaviest and lightest subset are merged, heaviest against lightest,
+    so that their imbalances cancel. A partition is held as a heap of its non-empty subsets, which makes a merge cost
+    only as much as the smaller one.
     """
-    queue = [(-size, item, size, [(size, [item])]) for item, size in enumerate(sizes)]
+    queue = [(-size, item, size, [(size, [item])]) for item, size in enumerate(sizes, first)]
+    if begun := sorted(begun):
+        queue.append((begun[0][0] * (len(begun) == count) - begun[-1][0], -1, begun[-1][0], begun))
     heapq.heapify(queue)
     while len(queue) > 1:
         _, name, heaviest, larger = heapq.heappop(queue)

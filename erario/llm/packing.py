@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.arrays import binary_array, chunked, offsets_of, owners_of, ranges, raw_bytes
-from erario.llm.differencing import fit_windows
+from erario.llm.differencing import Piece, fill_windows, fit_windows
 from erario.llm.frames import prepare_workers, text_of
 from erario.llm.tokenizer import TOKEN, ByteLevelBpe
 
@@ -37,11 +37,12 @@ def pack(
     Sequence ids are unique but not consecutive, and depend on how the input is partitioned.
 
     A document fills whole sequences of ``window`` tokens as far as it can. The tails that remain are balanced
-    over as few sequences as hold them. ``split_tails`` cuts a tail once more at half a window, which lowers the
-    padding about tenfold; without it, no document that fits a window is cut.
+    over as few sequences as hold them. ``split_tails`` cuts those that overflow, which keeps the padding under 2%
+    for any lengths; without it, no document that fits a window is cut.
 
     A null or empty text is the one token ``end_id``. Every row is packed, also a repeated one or one without an
-    id. Other columns are ignored, and an empty table gives no pieces.
+    id, and tails of equal length are taken in the order of their rows. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     prepare_workers(docs.sparkSession)
     packer = partial(
@@ -94,30 +95,29 @@ def _tokenized_pools(
 def _pack_pool(pool: pa.Table, window: int, split_tails: bool, first_sequence: int) -> pa.RecordBatch:
     data, byte_offsets = raw_bytes(pool["ids"])
     documents = byte_offsets // TOKEN.itemsize
-    cuts = _cuts(documents, window, split_tails)
-    lengths, owners = np.diff(cuts), np.searchsorted(documents, cuts[:-1], side="right") - 1
-
-    tails = np.flatnonzero(lengths < window)
-    sequences = [*np.flatnonzero(lengths == window)[:, None]]
-    sequences += [tails[sorted(members)] for members in fit_windows(lengths[tails].tolist(), window)]
-    pieces, counts = np.concatenate(sequences), np.array([len(members) for members in sequences])
-    sequence, before = owners_of(counts), offsets_of(lengths[pieces])
+    full, tails = np.divmod(np.diff(documents), window)
+    with_tail = np.flatnonzero(tails)
+    sizes = tails[with_tail].tolist()
+    if split_tails:
+        windows = fill_windows(sizes, window)
+    else:
+        windows = [[Piece(item, 0, sizes[item]) for item in members] for members in fit_windows(sizes, window)]
+
+    items, in_tail, lengths = np.array([piece for own in windows for piece in sorted(own)], np.int64).reshape(-1, 3).T
+    owners = np.concatenate([owners_of(full), with_tail[items]])
+    starts = np.concatenate([window * ranges(np.zeros_like(full), full), window * full[with_tail[items]] + in_tail])
+    lengths = np.concatenate([np.full(full.sum(), window), lengths])
+    counts = np.array([1] * full.sum() + [len(own) for own in windows])
+    sequence, before, cuts = owners_of(counts), offsets_of(lengths), documents[owners] + starts
+    in_order = np.append(np.sort(cuts), documents[-1])
     return pa.record_batch(
         {
-            "doc_id": pool["doc_id"].combine_chunks().take(owners[pieces]),
-            "start": cuts[pieces] - documents[owners[pieces]],
-            "length": lengths[pieces],
-            "ids": binary_array(data, cuts * TOKEN.itemsize).take(pieces).cast(pa.binary()),
-            "doc_tokens": np.diff(documents)[owners[pieces]],
+            "doc_id": pool["doc_id"].combine_chunks().take(owners),
+            "start": starts,
+            "length": lengths,
+            "ids": binary_array(data, in_order * TOKEN.itemsize).take(in_order.searchsorted(cuts)).cast(pa.binary()),
+            "doc_tokens": np.diff(documents)[owners],
             "sequence_id": first_sequence + sequence,
             "offset": before[:-1] - before[offsets_of(counts)[sequence]],
         }
     )
-
-
-def _cuts(documents: np.ndarray, window: int, split_tails: bool) -> np.ndarray:
-    """The token positions at which pieces begin and end, given those at which documents do."""
-    full, tail = np.divmod(np.diff(documents), window)
-    every_window = np.repeat(documents[:-1], full + 1) + window * ranges(np.zeros_like(full), full + 1)
-    in_tails = (documents[1:] - tail + window // 2)[split_tails & (tail > window // 2)]
-    return np.unique(np.concatenate([documents, every_window, in_tails]))

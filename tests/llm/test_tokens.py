@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from erario.llm import bpe
-from erario.llm.differencing import balance, fit_windows
+from erario.llm.differencing import balance, fill_windows, fit_windows
 from erario.llm.packing import pack
 from erario.llm.queries import packed_sequences, token_round_trip
 from erario.llm.tokenizer import TOKEN, ByteLevelBpe
@@ -93,6 +93,35 @@ def test_every_item_lies_in_one_window_that_holds_it(sizes):
     assert all(0 < sum(sizes[item] for item in window) <= 64 for window in windows)
 
 
+@pytest.mark.parametrize("count", [2, 3, 7, 40])
+def test_differencing_equals_the_plain_method_on_tuples(count):
+    for seed in range(30):
+        sizes = random.Random(seed).sample(range(1, 10**9), 3 * seed + 1)
+        partitions = [[size, *[0] * (count - 1)] for size in sizes]
+        while len(partitions) > 1:
+            *partitions, these, those = sorted(partitions, key=lambda loads: max(loads) - min(loads))
+            partitions.append([a + b for a, b in zip(sorted(these), sorted(those, reverse=True))])
+        assert sorted(load for load, _ in balance(sizes, count)) == sorted(filter(None, partitions[0]))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 256), max_size=120))
+def test_cut_items_lie_whole_in_windows_of_which_hardly_one_is_too_many(sizes):
+    windows, covered = fill_windows(sizes, 256), [[] for _ in sizes]
+    for item, start, length in sorted(piece for window in windows for piece in window):
+        assert length > 0
+        covered[item] += range(start, start + length)
+    assert covered == [list(range(size)) for size in sizes]
+    assert all(0 < sum(piece.length for piece in window) <= 256 for window in windows)
+    assert (len(windows) - 1) * 253 <= sum(sizes)
+
+
+@pytest.mark.parametrize("shortest, longest", [(n, n) for n in (260, 334, 342, 350, 400, 513, 1000)] + [(350, 450)])
+def test_items_of_like_length_leave_little_padding(shortest, longest):
+    sizes = random.Random(0).choices(range(shortest, longest + 1), k=6000)
+    assert sum(sizes) / 1024 / len(fill_windows(sizes, 1024)) >= 0.98
+
+
 @pytest.mark.parametrize("split_tails, least_fill", [(True, 0.98), (False, 0.93)])
 def test_pieces_rebuild_the_documents_and_fill_their_sequences(spark, vocabulary, library, split_tails, least_fill):
     chance = random.Random(6)
@@ -126,4 +155,4 @@ def test_repeated_and_unnamed_rows_are_packed_too(spark, tmp_path):
     pieces = packed_sequences(spark, data_folder(tmp_path, documents=[(1, None), (1, None), (None, "")]))
     expected = [(doc_id, 0, 1, zlib.crc32(bytes(4)), 1) for doc_id in (None, 1, 1)]
     assert values(pieces.drop("sequence_id", "offset")) == expected
-    assert values(pieces, "offset") == [(0,), (1,), (2,)]
+    assert values(pieces, "offset", "doc_id") == [(0, 1), (1, 1), (2, None)]
