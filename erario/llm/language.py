@@ -26,9 +26,11 @@ _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
 _WORD_BYTES_AT_ONCE = 2**16
 _DIMENSIONS = 12
-_PASSAGE_WORDS = np.array([1, 2, 4, 8, 16])
+# The lengths of passages, from about one word on.
+_TRAINING_SUBWORDS = 24 * 2 ** np.arange(5)
+_CALIBRATION_SUBWORDS = 24 * 2 ** np.arange(9)
 _BATCH_PASSAGES = 64
-_CALIBRATION_PASSAGES = 4000
+_CALIBRATION_BATCHES = 64
 _HELD_OUT_EVERY = 5
 
 
@@ -51,7 +53,8 @@ class LanguageModel:
 
         Only ``text`` is read; columns with the names of results are replaced. A text that is null or has no
         letter is ``und``, with score 0, and rejected. Ties go to the first language by name. A model that has
-        learned no language calls every text ``und``, and has no grounds to reject one that has letters.
+        learned no language calls every text ``und``, and has no grounds to reject one that has letters. Each row is
+        judged by itself on its whole text, however long or repeated, and an empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         predict = text_udf(
@@ -91,17 +94,18 @@ def train_language_model(
 
     The sample consists of whole, distinct texts and gives each language an equal share of ``sample_bytes``, plus
     at most one text. Every fifth text of it is held out for calibration. The result does not depend on the order
-    or the partitioning of the rows.
+    or the partitioning of the rows, and the work of a step does not depend on the length of the texts or their words.
+    An empty table gives a model without languages.
     """
     sample = _sample(docs, sample_bytes)
     if not sample.num_rows:
         return LanguageModel((), np.zeros((0, 2**_BUCKET_BITS), np.float32))
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    words, random = Words(pc.utf8_lower(sample["text"])), np.random.default_rng(0)
+    passages = _Passages(Words(pc.utf8_lower(sample["text"])), np.random.default_rng(0))
     held_out = sample["rank"].to_numpy() % _HELD_OUT_EVERY == 0
-    weights = _descend(words, labels, np.flatnonzero(~held_out), steps_per_language * len(languages), random)
+    weights = _descend(passages, labels, np.flatnonzero(~held_out), steps_per_language * len(languages))
     model = LanguageModel(tuple(languages), weights)
-    return _calibrated(model, words, labels, np.flatnonzero(held_out), random) if held_out.any() else model
+    return _calibrated(model, passages, labels, np.flatnonzero(held_out)) if held_out.any() else model
 
 
 def _sample(docs: DataFrame, sample_bytes: int) -> pa.Table:
@@ -137,30 +141,35 @@ def _subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         yield lettered[part], sizes, buckets[is_subword]
 
 
-def _passages(
-    words: Words, texts: np.ndarray, wanted: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """A random passage of up to the wanted length from each of ``texts``: all their words, and whose each is."""
-    lengths = np.minimum(wanted, words.counts[texts])
-    starts = words.offsets[texts] + random.integers(words.counts[texts] - lengths + 1)
-    return words.ids[ranges(starts, lengths)], owners_of(lengths)
+class _Passages:
+    """Texts as streams of subwords, from which passages of a bounded length are drawn however the words are spaced."""
 
+    def __init__(self, words: Words, random: np.random.Generator):
+        entries, entry_sizes, self._buckets = map(np.concatenate, zip(*_subwords(words)))
+        sizes = np.zeros(len(words.vocabulary), np.int64)
+        sizes[entries] = entry_sizes
+        self._word_starts, self.random = offsets_of(sizes[words.ids]), random
+        # The subwords of each distinct word are held once; this leads there from a place in the stream.
+        self._shifts = offsets_of(sizes)[words.ids] - self._word_starts[:-1]
+        self._text_starts = self._word_starts[words.offsets]
 
-def _descend(
-    words: Words, labels: np.ndarray, texts: np.ndarray, steps: int, random: np.random.Generator
-) -> np.ndarray:
+    def draw(self, texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A passage from anywhere in each text, at most one of the lengths long: all buckets, and whose each is."""
+        available = self._text_starts[texts + 1] - self._text_starts[texts]
+        lengths = np.minimum(self.random.choice(lengths, len(texts)), available)
+        places = ranges(self._text_starts[texts] + self.random.integers(available - lengths + 1), lengths)
+        words = self._word_starts.searchsorted(places, side="right") - 1
+        return self._buckets[places + self._shifts[words]].astype(np.intp), owners_of(lengths)
+
+
+def _descend(passages: _Passages, labels: np.ndarray, texts: np.ndarray, steps: int) -> np.ndarray:
     """Minibatch SGD on short passages, which teaches the rare subwords that short texts depend on."""
-    entries, entry_sizes, buckets = map(np.concatenate, zip(*_subwords(words)))
-    sizes = np.zeros(len(words.vocabulary), np.int64)
-    sizes[entries] = entry_sizes
-    firsts, targets = offsets_of(sizes), np.eye(labels.max() + 1)
-    embeddings = np.zeros((_DIMENSIONS, 2**_BUCKET_BITS))
-    output = random.normal(size=(len(targets), _DIMENSIONS)) / np.sqrt(_DIMENSIONS)
+    targets, embeddings = np.eye(labels.max() + 1), np.zeros((_DIMENSIONS, 2**_BUCKET_BITS))
+    output = passages.random.normal(size=(len(targets), _DIMENSIONS)) / np.sqrt(_DIMENSIONS)
 
     for rate in np.linspace(2, 0, steps, endpoint=False):
-        batch = random.choice(texts, _BATCH_PASSAGES)
-        ids, passage = _passages(words, batch, random.choice(_PASSAGE_WORDS, len(batch)), random)
-        bucket, passage = buckets[ranges(firsts[ids], sizes[ids])].astype(np.intp), np.repeat(passage, sizes[ids])
+        batch = passages.random.choice(texts, _BATCH_PASSAGES)
+        bucket, passage = passages.draw(batch, _TRAINING_SUBWORDS)
         share = 1 / np.maximum(np.bincount(passage, minlength=len(batch)), 1)
         hidden = np.array([np.bincount(passage, row.take(bucket), len(batch)) for row in embeddings]) * share
         error = _softmax(hidden.T @ output.T) - targets[labels[batch]]
@@ -170,19 +179,19 @@ def _descend(
     return (output @ embeddings).astype(np.float32)
 
 
-def _calibrated(
-    model: LanguageModel, words: Words, labels: np.ndarray, texts: np.ndarray, random: np.random.Generator
-) -> LanguageModel:
+def _calibrated(model: LanguageModel, passages: _Passages, labels: np.ndarray, texts: np.ndarray) -> LanguageModel:
     """The model with the temperature under which held-out passages of all lengths are most likely."""
-    batch = random.choice(texts, _CALIBRATION_PASSAGES)
-    ids, passage = _passages(words, batch, 2 ** random.integers(9, size=len(batch)), random)
-    word_counts, word_sums = model._word_sums(words)
-    counts, *sums = (np.bincount(passage, row[ids], len(batch)) for row in (word_counts, *word_sums))
+
+    def totals(some: np.ndarray) -> np.ndarray:
+        bucket, passage = passages.draw(some, _CALIBRATION_SUBWORDS)
+        return np.column_stack([np.bincount(passage, row, len(some)) for row in (None, *model.weights[:, bucket])])
+
+    batches = passages.random.choice(texts, (_CALIBRATION_BATCHES, _BATCH_PASSAGES))
+    (counts, sums), truth = np.hsplit(np.vstack(list(map(totals, batches))), [1]), labels[batches.ravel()]
 
     def log_likelihood(temperature: tuple[float, float]) -> float:
         scale, half_trust = temperature
-        probabilities = _softmax(scale * np.column_stack(sums) / (counts[:, None] + half_trust))
-        return np.log(probabilities[np.arange(len(batch)), labels[batch]] + 1e-9).sum()
+        return np.log(_softmax(scale * sums / (counts + half_trust))[np.arange(len(truth)), truth] + 1e-9).sum()
 
     scale, half_trust = max(product(np.geomspace(0.1, 10, 21), np.geomspace(1, 256, 9)), key=log_likelihood)
     return LanguageModel(model.languages, model.weights, scale, half_trust)

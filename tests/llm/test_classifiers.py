@@ -2,9 +2,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from erario.llm.language import train_language_model
+from erario.llm import language
+from erario.llm.arrays import SpanHashes
+from erario.llm.language import LanguageModel, train_language_model
 from erario.llm.quality import train_quality_model
 from erario.llm.queries import document_languages, document_quality
 from tests.llm.corpus import LABELS, SYLLABLES, data_folder, documents, prose
@@ -40,6 +43,43 @@ def test_the_whole_text_counts_and_foreign_or_letterless_ones_are_rejected(spark
     assert not foreign[2]
 
 
+def test_scores_equal_a_softmax_over_the_subwords_taken_one_by_one(language_model):
+    def bucket(subword):
+        data = np.frombuffer(subword.encode(), np.uint8)
+        return SpanHashes(data).of_length(len(data))[0] >> 47
+
+    texts = ["Kata, mía 12 жи!", "é", "ta ta ta la"]
+    for text, found in zip(texts, language_model.predict(pa.array(texts), 0.6).to_pylist()):
+        words = [f" {word} " for word in text.lower().split() if any(map(str.isalpha, word))]
+        subwords = [word[at : at + n] for word in words for n in range(1, 5) for at in range(len(word) - n + 1)]
+        weights = language_model.weights[:, [bucket(subword) for subword in subwords if subword != " "]]
+        odds = np.exp(language_model.scale * weights.sum(axis=1) / (weights.shape[1] + language_model.half_trust))
+        assert found["lang_pred"] == language_model.languages[odds.argmax()]
+        assert found["score"] == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected():
+    undecided = LanguageModel(("east", "north"), np.zeros((2, 2**17), np.float32)).predict(pa.array(["kata"]), 0.6)
+    assert undecided.to_pylist() == [{"lang_pred": "east", "score": 0.5, "accepted": False}]
+
+
+def test_unspaced_texts_train_in_batches_as_small_as_spaced_ones(spark, monkeypatch):
+    chance, draw, sizes = random.Random(15), language._Passages.draw, []
+    scripts = {"signs": "山川日月木水火土人口", "letters": "acgt"}
+    rows = [(n, "".join(chance.choices(signs, k=2000)), lang) for n in range(20) for lang, signs in scripts.items()]
+    rows.append((99, "".join(chance.choices(scripts["letters"], k=300_000)), "letters"))
+
+    def measured(passages, texts, lengths):
+        buckets, owners = draw(passages, texts, lengths)
+        sizes.append(len(buckets))
+        return buckets, owners
+
+    monkeypatch.setattr(language._Passages, "draw", measured)
+    found = train_language_model(documents(spark, rows), steps_per_language=50).identify(documents(spark, rows))
+    assert max(sizes[:100]) <= 64 * 384
+    assert set(values(found, "lang", "lang_pred", "accepted")) == {(lang, lang, True) for lang in scripts}
+
+
 def test_held_out_documents_teach_nothing(spark, tmp_path):
     held_out = [n for n in range(20) if zlib.crc32(str(n).encode()) % 4 == 2]
     folder = data_folder(tmp_path, documents=[(n, "kata", "north" if n in held_out else None) for n in range(20)])
