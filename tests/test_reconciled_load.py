@@ -10,11 +10,13 @@ from tests.support.compare import assert_matches_sql, values
 from tests.support.sheets import EARMARKED, line, sheet, titles
 from tests.support.tables import add_rows, frame, spending_line
 
+STATED = {"A1": 10, "A2": 20, "B1": 30, "B2": 40}
+
 
 def filing(entity, spent=30, statements=STATEMENTS, received=0):
     """One year's sheets, which agree if 30 were ``spent`` in the free section, give or take one."""
     grids = {
-        BALANCE: [line(f"{code}. Suma", *[amount] * 3) for code, amount in zip(("A1", "A2", "B1", "B2"), (10, 20, 30, 40))],
+        BALANCE: [line(f"{code}. Suma", *[amount] * 3) for code, amount in STATED.items()],
         EXPENDITURE: [*titles(8), line("a1) Obra", *[spent] * 6), EARMARKED, line("a1) Obra", *[40] * 6)],
         REVENUE: [
             *titles(7),
@@ -23,7 +25,8 @@ def filing(entity, spent=30, statements=STATEMENTS, received=0):
             line("A. Fondos", *[20] * 6),
         ],
     }
-    return [row for s in statements for row in sheet(f"{entity}/{s.name}/{received}", s, grids[s], entity, 2024, received)]
+    sheets = (sheet(f"{entity}/{s.name}/{received}", s, grids[s], entity, received=received) for s in statements)
+    return [row for rows in sheets for row in rows]
 
 
 SHEETS = [
@@ -52,7 +55,7 @@ def test_only_a_complete_and_agreeing_year_replaces_what_is_stored(spark, tmp_pa
     assert_matches_sql(years, "reconciled_year_load", folder)
 
 
-def test_a_stopped_run_is_completed_and_a_corrected_year_leaves_the_list(spark, tmp_path, warehouse, monkeypatch, capsys):
+def test_a_stopped_run_is_completed_and_a_mended_year_is_released(spark, tmp_path, warehouse, monkeypatch, capsys):
     merge, held = ParquetTable.merge, warehouse.table("held_years", HELD_YEARS)
 
     def failing(table, *arguments):
@@ -75,4 +78,4 @@ def test_a_stopped_run_is_completed_and_a_corrected_year_leaves_the_list(spark,
     assert {"outcome": "loaded", "years": 2} in map(json.loads, capsys.readouterr().out.splitlines())
     assert values(held.read(), "entity") == [("broken",), ("partial",)]
     for statement, rows in zip(STATEMENTS, (12, 2, 2)):
-        assert values(warehouse.lines(statement).read().groupBy("entity").count()) == [("agreed", rows), ("amiss", rows)]
+        assert values(warehouse.lines(statement).read(), "entity") == [("agreed",)] * rows + [("amiss",)] * rows

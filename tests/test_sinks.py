@@ -256,7 +256,7 @@ def test_crowds_that_hang_on_each_other_are_settled_without_a_sweep(spark, monke
 
 
 def test_a_sweep_along_a_long_chain_holds_two_keys():
-    claims = (Claim(0, batch_id, key, key == batch_id) for batch_id in range(50_000) for key in (batch_id + 1, batch_id))
+    claims = (Claim(0, link, key, key == link) for link in range(50_000) for key in (link + 1, link))
     assert list(accepted_batches(claims, max_held=2)) == list(range(0, 50_000, 2))
 
 
