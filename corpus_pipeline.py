@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function ``(spark, docs, data_dir)`` that works on all that the stage before it kept. All but the
-last return the columns of their input. Rows with nulls, repeated rows and empty tables are treated as the
-operators in :mod:`erario.llm` describe, and a stage's working columns never clash with those of the documents.
+last return the columns of their input. Every stage takes texts of any length whole and gives an empty table for an
+empty one, and its working columns never clash with those of the documents.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,25 +21,38 @@ from erario.llm.tokenizer import ByteLevelBpe
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that is co-trained on these documents and the folder's ``labels``."""
+    """Drop what a classifier rejects that is co-trained on these documents and the folder's ``labels``.
+
+    A null or empty text goes, and a document on which the classifier is undecided stays. Repeated rows share their
+    fate, and nulls in other columns are values like any other.
+    """
     model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
     return restore(model.score(_exposing(docs, "text", *METADATA_COLUMNS)).where("kept"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that these documents are labelled with."""
+    """Drop the documents that are not clearly in one of the languages that these documents are labelled with.
+
+    A null, empty or letterless text goes, and so does one that is tied between two languages. If no document has a
+    language, all texts with letters stay. Repeated rows share their fate, and nulls in other columns do not matter.
+    """
     return restore(train_language_model(docs).identify(_exposing(docs, "text")).where("accepted"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    A null or empty text is a copy of nothing and stays. One of each repeated row stays, a null id comes after all
+    others, and texts that tie for the least id go by their hash.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages that have occurred before, and drop the documents that consist of nothing else.
 
-    ``n_chars`` follows the text where that has changed.
+    ``n_chars`` follows the text where that has changed. A null or empty text and a row without an id stay as they are.
+    Repeated rows are one document and share its fate, and different texts under one id go by their hash.
     """
     shortened = kept_text(remove_repeats(_exposing(docs, "doc_id", "text").withColumn("row", _without_text())))
     is_changed = F.size("removed") > 0
@@ -50,7 +63,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token ids, in pieces that are placed in sequences of 1,024."""
+    """The documents' token ids, in pieces that are placed in sequences of 1,024.
+
+    A null or empty text is the end token alone. Every row is packed, also a repeated one or one without an id, and
+    pieces of equal length are placed in the order of their rows.
+    """
     return pack(docs, ByteLevelBpe())
 
 
