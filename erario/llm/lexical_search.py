@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.execution import store
-from erario.llm.arrays import binary_array, chunked, list_array, offsets_of, owners_of, raw_bytes, whole
+from erario.llm.arrays import binary_array, chunked, list_array, owners_of, raw_bytes, whole
 from erario.llm.frames import prepare_workers, text_of, text_udf, top_per_group
 from erario.llm.packed import Layout
 from erario.llm.posting_blocks import (

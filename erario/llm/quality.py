@@ -51,7 +51,8 @@ class QualityModel:
         """Every row with the probability that it is good: ``content_score``, ``metadata_score`` and ``score``.
 
         The last combines the evidence of both views, and ``kept`` says whether it reaches ``threshold``.
-        A text without words, null included, scores 0. Columns with the names of results are replaced.
+        A text without words, null included, scores 0. Columns with the names of results are replaced. Each row is
+        judged by itself on its whole text, however long or repeated, and an empty table stays empty.
         """
         judge = text_udf(
             docs.sparkSession,

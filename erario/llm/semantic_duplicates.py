@@ -115,8 +115,8 @@ def _located(vectors: DataFrame, centres: dict[int, np.ndarray], margin: float)
     def locate(embeddings: pa.Array) -> pa.Array:
         lengths, places = pc.list_value_length(embeddings).to_numpy(), []
         for length in np.unique(lengths):
-            own = shared.value.get(length, np.eye(1, length))
-            places += [_locate(points, own, margin) for points in _units(embeddings.filter(lengths == length), len(own))]
+            own, alike = shared.value.get(length, np.eye(1, length)), embeddings.filter(lengths == length)
+            places += [_locate(points, own, margin) for points in _units(alike, len(own))]
         return pa.concat_arrays(places).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     return vectors.withColumn("place", locate("embedding")).select(*vectors.columns, "place.*")
@@ -136,7 +136,8 @@ def _link_cells(nodes: DataFrame, threshold: float, block_rows: int | None) -> D
     """Link summaries from comparing, by label and length, the vectors at home in each cell with all that visit it."""
     sizes = F.avg(F.size("cells")), F.sum("length"), F.max("length")
     visits, values, longest = nodes.agg(*(F.coalesce(size, F.lit(1)) for size in sizes)).first()
-    located, waves = nodes.select("node", "copies", *_GROUP, "embedding", "home", "cells"), waves_for(1 + visits, values)
+    located = nodes.select("node", "copies", *_GROUP, "embedding", "home", "cells")
+    waves = waves_for(1 + visits, values)
 
     def linked(wave: int) -> DataFrame:
         hosts = located.where(F.col("home") % waves == wave).withColumns({"cell": F.col("home"), "guest": F.lit(False)})

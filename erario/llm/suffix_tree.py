@@ -269,7 +269,7 @@ class _Run:
             yield self.numbered.row(contexts=found.contexts[longest], counts=seen[longest], **block)
 
     def subtree_gains(self, blocks: DataFrame, wave: int) -> DataFrame:
-        """For each block the gains of its texts from a wave of subtrees, and the contexts that these have ``needed``."""
+        """For each block the gains of its texts from a wave of subtrees, and the contexts ``needed`` by these."""
         tokens = self.buckets.scatter(blocks, partial(self.send_tokens, wave=wave), self._tokens)
         return self.buckets.gather("sender", self.buckets.gather("bucket", tokens, self.grow, _GAINS), _total, _GAINS)
 

@@ -8,7 +8,7 @@ import pytest
 from erario.llm import language
 from erario.llm.arrays import SpanHashes
 from erario.llm.language import LanguageModel, train_language_model
-from erario.llm.quality import train_quality_model
+from erario.llm.quality import _logistic, train_quality_model
 from erario.llm.queries import document_languages, document_quality
 from tests.llm.corpus import LABELS, SYLLABLES, data_folder, documents, prose
 from tests.support.compare import values
@@ -100,6 +100,22 @@ def test_quality_is_predicted_for_documents_whose_labels_were_withheld(spark, da
     assert np.mean([not kept for quality, kept in found if not quality]) >= 0.9
 
 
+def test_the_fit_equals_plain_gradient_descent_with_and_without_each_example():
+    chance = np.random.default_rng(1)
+    features = chance.normal(size=(60, 3))
+    design, labels = np.column_stack([features, np.ones(60)]), 1.0 * (features[:, 0] + chance.normal(size=60) > 0)
+
+    def descend(rows):
+        weights = np.zeros(4)
+        for _ in range(300):
+            weights -= 0.05 * (design[rows].T @ (1 / (1 + np.exp(-design[rows] @ weights)) - labels[rows]) + weights)
+        return weights
+
+    fitted, left_out = _logistic(features, labels, penalty=1.0)
+    assert [*fitted.weights, fitted.bias] == pytest.approx(descend(np.arange(60)), abs=0.01)
+    assert left_out == pytest.approx([design[n] @ descend(np.arange(60) != n) for n in range(60)], abs=0.05)
+
+
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
     """Junk comes from two sources, but only one of them has labels. The other can be learned from content alone."""
     chance = random.Random(10)

@@ -96,7 +96,7 @@ def test_a_framed_article_is_kept_under_any_footer(frame_tag, footer_tag, footer
 
 @pytest.mark.parametrize("page", ["<article>{0}{1}</article>", "<article>{0}{1}{0}</article>", "<div>{0}{1}{0}</div>"])
 def test_linked_items_and_quotations_within_the_text_are_kept(page):
-    linked = '<ul><li><a href="/1">First source</a><li><a href="/2">Second</a></ul><blockquote><a href="/3">So it is</a>'
+    linked = '<ul><li><a href="/1">First source</a><li><a href="/2">Second</a></ul><blockquote><a href=/3>So it is</a>'
     expected = re.sub("<[^>]*>", "", page).format(f"{' '.join(BLOCKS)} ", "First source Second So it is ")
     assert main_text(MENU + page.format(PARAGRAPHS, f"{linked}</blockquote>") + MENU) == expected.strip()
 

@@ -2,6 +2,7 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from erario.execution import store
@@ -37,5 +38,28 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     assert {n: library.decode(np.frombuffer(ids, TOKEN)[:-1].tolist()) for n, ids in packed.items()} == expected
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality", [None, 3, 3, 4, 5]),
+        ("language", [None, 3, 3, 4, 5]),
+        ("near_duplicates", [None, 1, 2, 3, 4, 5]),
+        ("repeated_passages", [None, 1, 2, 3, 3, 4, 5]),
+        ("packing", [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_by_itself_treats_odd_rows_as_stated(spark, tmp_path, name, kept):
+    chance = random.Random(16)
+    texts = [None, "", prose(chance, 40), prose(chance, 30_000), "".join(chance.choices("kaurtineo", k=300_000))]
+    rows = [(doc_id, text, "north") for doc_id, text in [*enumerate(texts, start=1), (None, prose(chance, 40))]]
+    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, [*rows, rows[2]])
+    result = stage(spark, docs, data_folder(tmp_path, labels=[]))
+    if name == "packing":
+        assert values(result.where("start = 0"), "doc_id") == [(doc_id,) for doc_id in kept]
+    else:
+        by_id = {row[0]: row for row in rows}
+        assert values(result, "doc_id", "text", "lang") == [by_id[doc_id] for doc_id in kept]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, documents=[], labels=[])).collect() == []
