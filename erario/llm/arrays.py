@@ -1,6 +1,7 @@
 """NumPy views of Arrow columns, and hashing on them, for code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,7 @@ TOKEN = np.dtype("<u4")
 
 _BYTE_CODES = np.random.PCG64(1).random_raw(256)
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -93,8 +95,8 @@ class SpanHashes:
 
     def __init__(self, data: np.ndarray):
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES.take(data) * self._powers(_BASE, len(data)), out=self._sums[1:])
-        self._unshift = self._powers(pow(_BASE, -1, 2**64), len(data) + 1)
+        np.cumsum(_BYTE_CODES.take(data) * _powers(_BASE, len(data).bit_length())[: len(data)], out=self._sums[1:])
+        self._unshift = _powers(_INVERSE_BASE, len(data).bit_length())[: len(data) + 1]
 
     def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return (self._sums[ends] - self._sums[starts]) * self._unshift[starts]
@@ -103,6 +105,7 @@ class SpanHashes:
         """The hashes of all spans of one length, by their start."""
         return self.between(slice(None, -length), slice(length, None))
 
-    @staticmethod
-    def _powers(base: int, count: int) -> np.ndarray:
-        return np.cumprod(np.full(count, base, np.uint64))
+
+@lru_cache(maxsize=32)
+def _powers(base: int, count_bits: int) -> np.ndarray:
+    return np.cumprod(np.full(2**count_bits, base, np.uint64))

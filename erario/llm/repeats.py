@@ -21,24 +21,27 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from erario.execution import store
-from erario.llm.arrays import SpanHashes, raw_bytes
+from erario.llm.arrays import SpanHashes, raw_bytes, scramble
 from erario.llm.bwt import sort_suffixes
 from erario.llm.frames import prepare_workers, restore, set_aside
+from erario.llm.packed import Buckets, Layout, Values
 from erario.operators.membership import probably_among
 
 _DOCUMENT = ["doc_id", "variant"]
 _TEXT = [*_DOCUMENT, "origin"]
 _PLACE = [*_DOCUMENT, "start"]
 _SPAN = "doc_id bigint, variant int, start int, size int"
+_FRAGMENT = {"doc_id": "<i8", "variant": "<i4", "start": "<i4", "size": "<i4", "origin": "<i4", "anchor": "<i8"}
+_PACKETS = Layout("bucket", **_FRAGMENT, digest="<u8", lane="<u4")
 
 _ANCHOR_SHARES = (1 / 3, 0.9, 1)
 _SEGMENT_WINDOWS = 2**16
-_POSITION_MASK = np.uint64(2**20 - 1)
+_POSITION_MASK = np.uint32(2 * _SEGMENT_WINDOWS - 1)
 _BATCH_FRAGMENTS = 2**19
 _LANE_ROWS = 16
 _LEAST_COLLECTION = 256
@@ -120,9 +123,12 @@ def _gaps(body: Column, runs: Column) -> Column:
 def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: list[int], collection_size: int) -> DataFrame:
     """Spans that cover just the windows which occurred before. A ``text`` lies at ``origin`` in its document."""
     anchor_length, *longer_anchors = anchor_lengths
-    cut = partial(_cut, length=length, anchor_length=anchor_length)
-    fragments = texts.mapInArrow(cut, f"{_SPAN}, origin int, anchor bigint, digest bigint, lane int")
-    shared = store(_fold_identical(fragments), "shared-fragments")
+    expected = 2 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (length - anchor_length + 2)
+    buckets = Buckets.for_keys(texts.sparkSession, expected, _BATCH_FRAGMENTS // 2)
+    cut = partial(_cut, length=length, anchor_length=anchor_length, buckets=buckets)
+    packets = texts.mapInArrow(cut, _PACKETS.ddl).groupBy("bucket")
+    shared = packets.applyInArrow(_fold_identical, f"{_SPAN}, origin int, anchor bigint, is_copy boolean")
+    shared = store(shared, "shared-fragments")
     spans = shared.where("is_copy").select(*_PLACE, "size")
     rivals = store(_with_bytes(shared.where(~F.col("is_copy")), texts), "rival-fragments")
     count, cores = rivals.count(), texts.sparkSession.sparkContext.defaultParallelism
@@ -140,7 +146,9 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: list[int], co
     return spans.unionByName(store(found, "repeated-spans"))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], length: int, anchor_length: int, buckets: Buckets
+) -> Iterator[pa.RecordBatch]:
     """The fragments of texts. Long texts are cut segment by segment, so that the working arrays stay small."""
     for batch in batches:
         data, offsets = raw_bytes(batch["text"])
@@ -151,35 +159,30 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) ->
                 parts.append((np.full(len(starts), row), starts + begin, *rest))
                 count += len(starts)
                 if count >= _BATCH_FRAGMENTS:
-                    yield _fragment_rows(batch, parts)
+                    yield _packets(batch, parts, buckets)
                     parts, count = [], 0
         if parts:
-            yield _fragment_rows(batch, parts)
+            yield _packets(batch, parts, buckets)
 
 
-def _fragment_rows(texts: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def _packets(texts: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]], buckets: Buckets) -> pa.RecordBatch:
     """The fragments of one anchor are dealt into lanes, a few from each batch to a lane, so that none runs hot."""
     rows, starts, sizes, anchors, digests = map(np.concatenate, zip(*parts))
-    origins = texts["origin"].to_numpy()[rows]
-    lanes = pd.Series(anchors).groupby(anchors, sort=False).cumcount().to_numpy() // _LANE_ROWS
-    return pa.record_batch(
-        {
-            **{name: texts[name].take(rows) for name in _DOCUMENT},
-            "start": origins + starts.astype(np.int32),
-            "size": sizes.astype(np.int32),
-            "origin": origins,
-            "anchor": anchors.view(np.int64),
-            "digest": digests.view(np.int64),
-            "lane": lanes.astype(np.int32),
-        }
-    )
+    lanes = pd.Series(anchors).groupby(anchors, sort=False).cumcount().to_numpy(np.uint32) // _LANE_ROWS
+    fragments = {name: texts[name].to_numpy()[rows] for name in _TEXT} | {"size": sizes, "digest": digests}
+    fragments |= {"start": fragments["origin"] + starts, "anchor": anchors.view(np.int64), "lane": lanes}
+    return buckets.packets(_PACKETS, 0, _lane_keys(fragments), fragments)
+
+
+def _lane_keys(fragments: Values) -> np.ndarray:
+    return scramble(scramble(fragments["anchor"].view(np.uint64)) + fragments["lane"])
 
 
 def _fragments(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """The starts, sizes, anchor hashes and own hashes of the fragments of one string."""
     anchors = SpanHashes(data).of_length(anchor_length)
     # With its position in the low bits, the least value of a window names its leftmost least anchor.
-    least = (anchors & ~_POSITION_MASK) | np.arange(len(anchors), dtype=np.uint64)
+    least = ((anchors >> 32).astype(np.uint32) & ~_POSITION_MASK) | np.arange(len(anchors), dtype=np.uint32)
     covered, choices = 1, length - anchor_length + 1
     while covered < choices:
         step = min(covered, choices - covered)
@@ -191,23 +194,27 @@ def _fragments(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.nd
     return starts, ends - starts, anchors[least[starts] & _POSITION_MASK], np.array(digests, np.uint64)
 
 
-def _fold_identical(fragments: DataFrame) -> DataFrame:
+def _fold_identical(packets: pa.Table) -> pa.Table:
     """The fragments that equal an earlier one (``is_copy``), and the others that may share a window with any.
 
     An anchor has further lanes only if its first is full. Each lane then passes on its own earliest fragments.
     """
-    lane = Window.partitionBy("anchor", "lane").orderBy("digest", *_PLACE)
-    whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same = {name: F.lag(name).over(lane).eqNullSafe(F.col(name)) for name in ["digest", *_PLACE]}
-    has_rivals = (
-        (F.min("digest").over(whole_lane) != F.max("digest").over(whole_lane))
-        | (F.count("*").over(whole_lane) >= _LANE_ROWS)
-        | (F.col("lane") > 0)
-    )
-    from_repeated_row = same["doc_id"] & same["variant"] & same["start"]
-    wanted = (same["digest"] | has_rivals) & ~from_repeated_row
-    judged = fragments.withColumns({"is_copy": same["digest"], "wanted": wanted})
-    return judged.where("wanted").drop("wanted", "digest", "lane")
+    fragments = _PACKETS.joined(packets)
+    lanes, keys = pd.factorize(_lane_keys(fragments))
+    sizes = np.bincount(lanes)
+    accompanied = np.flatnonzero((sizes[lanes] > 1) | (fragments["lane"] > 0))
+    order = [fragments[name][accompanied] for name in reversed(["digest", *_PLACE])]
+    order = accompanied[np.lexsort([*order, lanes[accompanied]])]
+    fragments, lanes = {name: values[order] for name, values in fragments.items()}, lanes[order]
+
+    def as_before(*names: str) -> np.ndarray:
+        return np.all([fragments[name] == np.roll(fragments[name], 1) for name in names], axis=0)
+
+    is_copy = (np.diff(lanes, prepend=-1) == 0) & as_before("digest")
+    kinds = np.bincount(lanes[~is_copy], minlength=len(keys))
+    has_rivals = (kinds[lanes] > 1) | (sizes[lanes] >= _LANE_ROWS) | (fragments["lane"] > 0)
+    wanted = np.where(is_copy, ~as_before(*_PLACE), has_rivals)
+    return pa.table({name: fragments[name] for name in _FRAGMENT} | {"is_copy": is_copy}).filter(wanted)
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
