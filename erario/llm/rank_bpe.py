@@ -68,7 +68,8 @@ def encode(docs: DataFrame, vocabulary: RankedVocabulary) -> DataFrame:
     the left one merges first. Rows are treated one by one, however long they are and however often they occur, and an
     empty table stays empty. A column named ``ids`` is replaced, and all others stay.
     """
-    return docs.withColumn("ids", _applied(RankedVocabulary.encode, vocabulary, docs)(text_of()))
+    # Told that the function is deterministic, Spark would encode a text anew for each use of its ids.
+    return docs.withColumn("ids", _applied(RankedVocabulary.encode, vocabulary, docs).asNondeterministic()(text_of()))
 
 
 def decode(rows: DataFrame, vocabulary: RankedVocabulary) -> DataFrame:
