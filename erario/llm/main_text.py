@@ -8,6 +8,7 @@ ratios, where a series of like boxes begins, or with the element in which the pa
 Pages are independent, so nothing is shuffled.
 """
 
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Hashable
 from dataclasses import dataclass, field
@@ -24,6 +25,8 @@ from erario.llm.html_lines import AMBIGUOUS, FIRM, HEADINGS, Container, Line, Ma
 _PROSE_CHARS_PER_TAG = 80
 _THRESHOLD_BOUNDS = (0.2, 0.6)
 _VALLEY = 0.03
+# Fewer characters below a heading may be the motto of a site.
+_LEAST_TEXT = 240
 
 # In the search for the article, marked text counts so many times less, and text below a headline so many times more.
 _HINT = 32
@@ -59,6 +62,9 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     is_dense = dense_lines(levels, highest=levels[weights == 1].max())
     is_usable = _usable(lines, weights, is_dense)
     regions = _regions(lines, np.flatnonzero(is_usable).tolist(), is_dense)
+    valleys = np.flatnonzero(levels < _VALLEY).tolist()
+    for region in regions:
+        region.trim(valleys)
     chosen = _run_of(regions, headline, levels)
     return " ".join(lines[at].text for at in _span(chosen, lines, is_usable, headline, levels) if is_usable[at])
 
@@ -104,7 +110,7 @@ def _find_article(lines: list[Line]) -> tuple[Mark | None, int | None]:
         rank = None if headline is None else lines[headline].element.block
         claim = (sum(prose) + (mark is None)) * _HEADLINE_HINTS.get(rank, 1)
         if mark and mark.weight == FIRM:
-            claim *= (rank == "h1" and (len(prose) > 1 or sum(prose) > 3 * _PROSE_CHARS_PER_TAG)) / _HINT
+            claim *= (rank == "h1" and (len(prose) > 1 or sum(prose) > _LEAST_TEXT)) / _HINT
         elif mark and mark.weight < AMBIGUOUS:
             claim *= (rank is not None or (mark.tag in ("form", "article") and len(prose) > 1)) / _HINT
         if claim > best[0]:
@@ -181,6 +187,17 @@ class _Region:
     def claim(self) -> float:
         return self.dense_chars * (_HINT if self.tag == "article" else 1 / _HINT if self.is_series else 1)
 
+    def is_text_from(self, headline: int, levels: np.ndarray) -> bool:
+        """Whether its headline opens a text, rather than naming the site above a menu."""
+        following = next((at for at in self.dense if at > headline), len(levels))
+        goes_on = self.dense_chars > _LEAST_TEXT and not _has_valley(levels, headline, following)
+        return goes_on or self.tag == "article"
+
+    def trim(self, valleys: list[int]) -> None:
+        """Unless it is an article, give up the lines that a valley parts from all its dense ones."""
+        first, last = bisect(valleys, self.dense[0]), bisect(valleys, self.dense[-1])
+        self.lines = [at for at in self.lines if self.tag == "article" or first <= bisect(valleys, at) <= last]
+
     def holds(self, at: int) -> bool:
         return self.box.start <= at < next(reversed(self.boxes)).end
 
@@ -211,7 +228,7 @@ def _run_of(regions: list[_Region], headline: int | None, levels: np.ndarray) ->
     below = [region for region in regions if headline is None or region.lines[-1] > headline] or regions
     if not below:
         return []
-    own = [region for region in below if headline in region.lines and (region.tag == "article" or region.dense[2:])]
+    own = [region for region in below if headline in region.lines and region.is_text_from(headline, levels)]
     core = max(own or below, key=lambda region: region.claim)
     chosen, first, last = [core], core.lines[0], core.lines[-1]
     for region in reversed(below[: below.index(core)]):

@@ -54,6 +54,8 @@ LAYOUTS = {
     "a topic within a sentence": f'<article><h1><span class="share-price">{BLOCKS[0]}</span></h1>{REST}</article>',
     "a topic as a section": f'<article>{HEADLINE}<section id="related-work">{REST}</section></article>',
     "a valley before other prose": f"<div>{STORY}</div><div>{MENU}</div><div>{CHATTER}</div>",
+    "no boxes at all": f"Welcome{MENU}{STORY}{MENU}All rights reserved",
+    "the name of the site as a heading": f"<h1>The Daily</h1>{MENU}<div>{STORY.replace('h1>', 'h2>')}</div>Bye",
     "a series of boxes": f"<div>{STORY}</div><div>" + f'<div class="c"><b>Ana</b>{CHATTER}</div>' * 5,
 }
 
@@ -119,6 +121,11 @@ def test_ratios_smoothing_and_threshold_equal_their_plain_definitions():
     assert extraction.two_means_threshold(ratios) == pytest.approx((low.mean() + high.mean()) / 2)
 
 
+def test_a_teaser_set_as_an_article_does_not_outrank_the_text_below_the_headline():
+    page = f"<div>{HEADLINE}<p>{BLOCKS[1]}</p></div>{MENU}<article><p>{BLOCKS[4]}</p></article>"
+    assert main_text(page) == " ".join(BLOCKS[:2])
+
+
 def test_of_two_articles_with_equal_claims_the_first_is_taken():
     first, second = (f"<article><h1>{name}</h1>{REST}</article>" for name in ("One", "Two"))
     assert main_text(first + second) == " ".join(["One", *BLOCKS[1:]])
