@@ -1,11 +1,16 @@
 """Small control files on whatever storage the session's Hadoop configuration reaches."""
 
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hadoop's name both for the option and for a storage's ability to honour it.
+CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
+
 
 class FileSystem:
     """The files below one root folder."""
@@ -69,17 +74,41 @@ class FileSystem:
             self._store.cancelDeleteOnExit(self._path(folder))
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear complete or not at all, unless it exists.
+        """Make a new file appear complete or not at all. Of rival writers, all but one get ``FileExistsError``.
 
-        Of two writers in the very same instant, one is refused only where a rename never overwrites, as on HDFS.
+        That takes a step which never overwrites: a conditional write on an object store that offers one, a hard link
+        on a mounted disk, or a rename on HDFS. On any other storage, two writers in the same instant may both succeed.
         """
+        conditional = self._store.hasPathCapability(self._at(name), CONDITIONAL_CREATE)
+        try:
+            (self._put_if_absent if conditional else self._move_in)(name, text.encode())
+        except (OSError, Py4JJavaError) as error:
+            if not self.exists(name):
+                raise OSError(f"The storage refused to publish {self.root}/{name}") from error
+            # A request whose answer was lost is sent again, and then fails on the file that it made itself.
+            if self.read_text(name) != text:
+                raise FileExistsError(f"Another writer has published {self.root}/{name}") from error
+
+    def _put_if_absent(self, name: str, content: bytes) -> None:
+        with closing(self._store.createFile(self._at(name)).must(CONDITIONAL_CREATE, True).build()) as stream:
+            stream.write(content)
+
+    def _move_in(self, name: str, content: bytes) -> None:
         draft = f"{name}.{uuid.uuid4().hex}.draft"
-        self.create(draft, text.encode())
-        if not self.exists(name) and self._store.rename(self._at(draft), self._at(name)):
-            return
-        if self.exists(name):
-            raise FileExistsError(f"Another writer has published {self.root}/{name}")
-        raise OSError(f"The storage refused to publish {self.root}/{name}")
+        self.create(draft, content)
+        try:
+            if not (self.root.startswith("file:") and self._link(draft, name)):
+                self.rename(draft, name)
+        finally:
+            self._store.delete(self._at(draft), False)
+
+    def _link(self, name: str, new_name: str) -> bool:
+        """Give a local file a second name, unless that is taken or the disk has no hard links."""
+        try:
+            os.link(*(self._at(each).toUri().getPath() for each in (name, new_name)))
+        except OSError:
+            return False
+        return True
 
     def _at(self, name: str):
         return self._path(self.root if name == "." else f"{self.root}/{name}")
