@@ -102,7 +102,7 @@ def run_audited(
     _reach(Step.STARTED, *outcomes)
     settings = {"strict": strict, "application": warehouse.spark.sparkContext.applicationId}
     config = first_case((F.col("job_name") == job.name, json.dumps(settings | job.settings)) for job in jobs)
-    last_id = ledger.read().agg(F.max("entry_id")).first()[0] or 0
+    last_id = ledger.greatest("entry_id") or 0
     files = catalog(store, {job.statement: job.folder for job in jobs})
     runs = _plan_runs(jobs, files, expected, ledger)
 

@@ -3,10 +3,13 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
 from erario.filesystem import FileSystem
 
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class ParquetFolder:
     """Rows are written to a hidden draft and moved in once they are complete, so a failed job adds nothing."""
@@ -24,6 +27,14 @@ class ParquetFolder:
         rows = reader.parquet(self._storage.root, recursiveFileLookup=not self.definition.partition_by)
         return rows.select(*self.definition.columns)
 
+    def greatest(self, column: str) -> int | None:
+        """The greatest value of an integer column, from the statistics in the files' footers. No row is read."""
+        # A session of its own, since these settings would change the plans of jobs that run beside this one.
+        session = self.spark.newSession()
+        for setting, value in (self.spark.conf.getAll | _FROM_FOOTERS).items() - session.conf.getAll.items():
+            session.conf.set(setting, value)
+        return ParquetFolder(session, self._storage.root, self.definition).read().agg(F.max(column)).first()[0]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to a folder without partitions. Any number of processes may do so at once.
 

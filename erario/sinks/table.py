@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
 from erario.execution import lookup_side
@@ -41,6 +42,10 @@ class Table(ABC):
         """A part of the table that includes the rows of :meth:`read_matching`."""
         return self.read()
 
+    def greatest(self, column: str) -> int | None:
+        """The greatest value of an integer column."""
+        return self.read().agg(F.max(column)).first()[0]
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
