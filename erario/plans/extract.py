@@ -82,10 +82,12 @@ def file_reports(warehouse: Warehouse, statement: Statement) -> Table:
 def read_sheets(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """The sheet rows of catalogued files, or only of those whose ``doc_id`` is ``chosen``.
 
-    Of a table of workbooks, only the parts that hold a chosen one are read (:mod:`erario.sources.parts`), and the
-    other rows of those parts are dropped at the scan. Where the chosen are too many to broadcast, a Bloom filter
-    does that, and the few files that pass it by chance are dropped once decoded, in the shuffle by sheet that
-    classifying needs anyway. Bytes are shuffled only to keep cores busy that the scan has no split for.
+    Of a table of workbooks, only the row groups that hold a chosen one are read, by the tasks that decode them
+    (:mod:`erario.sources.parts`).
+
+    Where Spark's scan has to read them instead, it drops the other rows of the parts that it opens. If the chosen are
+    too many to broadcast, a Bloom filter does that, and the few files that pass it by chance are dropped once decoded.
+    A scan's bytes are shuffled only to keep cores busy that it has no split for.
     """
 
     def decode(some: DataFrame) -> DataFrame:
@@ -96,6 +98,8 @@ def read_sheets(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
         return decode(files if ids is None else files.join(ids, "doc_id", "left_semi"))
     if ids is None:
         return decode(spread(files, "doc_id"))
+    if (found := parts.share_out(files, ids)) is not None:
+        return decode(found)
     places = parts.locate(files, ids)
     scan = files.where(places.condition)
     if places.ids is None:

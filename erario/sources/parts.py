@@ -1,8 +1,11 @@
 """Reading the bytes of a few workbooks out of a large Parquet table of them.
 
-A first pass reads nothing but ids, and notes the part file and the row of each wanted workbook. The pass that reads
-``content`` then opens only those part files. It is also given the wanted ids as a few ranges that leave out the
-longest runs of other rows, so that within a part file Parquet skips the row groups and pages between them.
+A first pass reads no contents, and notes the part file and the row of each wanted workbook. These places are shared
+out among tasks, which open just the row groups that hold one (:func:`share_out`). The table may be in any order, any
+number of workbooks may be wanted, and no content is shuffled.
+
+Storage that only Hadoop can open has to go through Spark's scan, which is narrowed instead (:func:`locate`): to the
+part files that hold a wanted workbook, and to a few ranges of ids that leave out the longest runs of other rows.
 """
 
 from dataclasses import dataclass
@@ -10,12 +13,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PLACE = PART, PART_ROW = "part", "part_row"
+from erario.execution import materialize_and_measure
+from erario.session import MAX_PARTITIONS, WORKBOOK_BYTES_PER_TASK
+from erario.sources import row_groups
+from erario.sources.row_groups import PART, PART_ROW, PLACE
+
+cloudpickle.register_pickle_by_value(row_groups)
 
-# The most workbooks, or else part files, that a plan names one by one. A load beyond that reads the whole table.
+# The most workbooks, or else part files, that a scan is told one by one. Beyond that it reads the whole table.
 MAX_LISTED = 2**15
 MAX_RANGES = 64
 
@@ -29,15 +38,43 @@ class Places:
 
 
 def with_places(scan: DataFrame) -> DataFrame:
-    """Add where each row of a Parquet scan lies. Part files go by a hash, since a chance match only costs a read."""
-    return scan.withColumns({PART: F.xxhash64("_metadata.file_path"), PART_ROW: F.col("_metadata.row_index")})
+    """Add where each row of a Parquet scan lies. Drop these columns if you change the ``content`` that they lead to."""
+    return scan.withColumns({PART: F.col("_metadata.file_path"), PART_ROW: F.col("_metadata.row_index")})
+
+
+def share_out(store: DataFrame, wanted: DataFrame) -> DataFrame | None:
+    """The rows whose ``doc_id`` is wanted, without ``content``, in tasks that each get a run of neighbouring places.
+
+    None if the store has no places, or lies where tasks cannot open it themselves.
+    """
+    if PART not in store.columns:
+        return None
+    found, totals = materialize_and_measure(
+        store.drop("content").join(wanted.select("doc_id"), "doc_id", "left_semi"),
+        files=F.count("*"),
+        size=F.zeroifnull(F.sum("size_bytes")),
+        remote=F.bool_or(~F.col(PART).startswith("file:")),
+    )
+    if totals["remote"] and found.select(PART).limit(1).mapInArrow(row_groups.unreachable, f"{PART} string").first():
+        return None
+    for_all_cores = min(totals["files"], store.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(max(1, for_all_cores, totals["size"] // WORKBOOK_BYTES_PER_TASK), MAX_PARTITIONS)
+    return found.repartitionByRange(tasks, *PLACE).sortWithinPartitions(*PLACE)
+
+
+def with_content(found: DataFrame) -> DataFrame:
+    """The rows of :func:`share_out` with their ``content`` in place of their places."""
+    schema = found.drop(*PLACE).withColumn("content", F.lit(None).cast("binary")).schema
+    return found.mapInArrow(row_groups.fetch, schema)
 
 
 def locate(store: DataFrame, wanted: DataFrame) -> Places:
     """Find the rows whose ``doc_id`` is wanted. A store that has no places cannot be narrowed down."""
     if PART not in store.columns:
         return Places(F.lit(True))
-    found = store.select("doc_id", *PLACE).join(wanted.select("doc_id"), "doc_id", "left_semi")
+    # Part files go by a hash, since a chance match only costs a read.
+    places = store.select("doc_id", F.xxhash64(PART).alias(PART), PART_ROW)
+    found = places.join(wanted.select("doc_id"), "doc_id", "left_semi")
     listed = found.limit(MAX_LISTED + 1).toArrow()
     if len(listed) <= MAX_LISTED:
         return Places(_in_parts(listed) & _in_ranges(listed), listed.select(["doc_id"]))
@@ -58,7 +95,7 @@ def id_ranges(listed: pa.Table, limit: int = MAX_RANGES) -> list[tuple[str, str]
 
 def _in_parts(listed: pa.Table) -> Column:
     numbers = ", ".join(map(str, listed[PART].unique().to_pylist()))
-    return F.expr(f"{PART} IN ({numbers})" if numbers else "false")
+    return F.expr(f"xxhash64({PART}) IN ({numbers})" if numbers else "false")
 
 
 def _in_ranges(listed: pa.Table) -> Column:

@@ -79,6 +79,8 @@ def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def look_up_workbooks(data_dir: str, wanted: DataFrame) -> DataFrame:
     """A part of the store that includes each wanted ``doc_id``. The bytes of the rest are not read."""
     store = read_workbooks(wanted.sparkSession, data_dir)
+    if (found := parts.share_out(store, wanted)) is not None:
+        return parts.with_content(found)
     return store.where(parts.locate(store, wanted).condition).drop(*parts.PLACE)
 
 

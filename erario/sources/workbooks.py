@@ -7,11 +7,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from erario.operators.grid import SHEET_COLUMNS
-from erario.sources import listing, xlsx
+from erario.sources import listing, row_groups, xlsx
 from erario.statements import by_dataset
 
 # Tasks carry the decoder with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(listing)
+cloudpickle.register_pickle_by_value(row_groups)
 cloudpickle.register_pickle_by_value(xlsx)
 
 
@@ -27,12 +28,14 @@ def decode(files: DataFrame, *carry: str) -> DataFrame:
     schema = StructType(files.select(*carried).schema.fields + from_arrow_schema(xlsx.ROW_FIELDS).fields)
     if holds_content(files):
         return files.select("content", sheet_name, *carried).mapInArrow(xlsx.decode_batches, schema)
-    places = files.select("root", "path", sheet_name, *carried)
-    return places.mapInArrow(lambda batches: xlsx.decode_batches(listing.fetch(batches)), schema)
+    in_table = row_groups.PART in files.columns
+    place, fetch = (row_groups.PLACE, row_groups.fetch) if in_table else (("root", "path"), listing.fetch)
+    places = files.select(*place, sheet_name, *carried)
+    return places.mapInArrow(lambda batches: xlsx.decode_batches(fetch(batches)), schema)
 
 
 def holds_content(files: DataFrame) -> bool:
-    """Whether the rows carry the files' bytes. Those of a folder listing are fetched by the decoder instead."""
+    """Whether the rows carry the files' bytes. If they only say where these lie, the decoder fetches them."""
     return "content" in files.columns
 
 

@@ -30,6 +30,13 @@ def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def mounted(spark):
+    """Gives a local folder an address that only Hadoop can open."""
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.stores.link./top", "file:///")
+    return lambda folder: f"viewfs://stores/top{os.path.abspath(folder)}"
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))

@@ -55,17 +55,23 @@ def test_files_in_folders_are_fetched_only_once_chosen(spark, tmp_path, plan_of)
 
 
 @pytest.mark.parametrize("job", [FullReload(BALANCE), LatestUpsert(BALANCE)], ids=lambda job: job.name)
-def test_workbook_bytes_go_from_the_scan_straight_to_the_decoder(spark, data_dir, plan_of, job):
+def test_workbook_bytes_go_from_the_scan_straight_to_the_decoder(spark, data_dir, mounted, plan_of, job):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
-    files = catalog.catalog(read_workbooks(session, data_dir))
+    files = catalog.catalog(read_workbooks(session, mounted(data_dir)))
     steps = plan_of(read_sheets(files, job.choose(files)), "formatted").split("\n\n")
     with_bytes = [step.split()[1] for step in steps if "content#" in step]
     assert with_bytes.count("Scan") == 1
     assert set(with_bytes) == {"Scan", "Filter", "Project", "MapInArrow"}
 
 
+@pytest.mark.parametrize("job", [FullReload(BALANCE), LatestUpsert(BALANCE)], ids=lambda job: job.name)
+def test_workbook_bytes_that_the_decoder_can_fetch_are_in_no_step_of_the_plan(spark, data_dir, plan_of, job):
+    files = catalog.catalog(read_workbooks(spark, data_dir))
+    assert "content#" not in plan_of(read_sheets(files, job.choose(files)), "formatted")
+
+
 @pytest.mark.parametrize("query", [audited_reload, workbook_rejects])
 def test_jobs_on_all_statements_read_the_workbooks_once(spark, data_dir, monkeypatch, query):
     passed, decode = spark.sparkContext.accumulator(0), workbooks.decode

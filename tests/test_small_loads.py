@@ -14,7 +14,7 @@ from erario.filesystem import FileSystem
 from erario.plans import audit, loads
 from erario.plans.extract import read_sheets
 from erario.sinks.parquet import ParquetTable
-from erario.sources import catalog, parts
+from erario.sources import catalog, parts, row_groups
 from erario.sources.tables import SCHEMAS, read_table, read_workbooks
 from erario.statements import BALANCE, EXPENDITURE, STATEMENTS
 from erario.streaming.ingest import stream_notified_load
@@ -49,40 +49,100 @@ def by_year(spark, tmp_path_factory):
     return add_rows(folder, "expenditure_lines", [])
 
 
+@pytest.fixture(params=["fetched by tasks", "scanned by Spark"])
+def address(request, mounted):
+    return str if request.param == "fetched by tasks" else mounted
+
+
+@pytest.fixture
+def unsorted(tmp_path):
+    """One part file whose row groups all span the same ids, so that no statistics tell them apart."""
+    groups = [[stored_file(BALANCE, body, year, [year]) for body in BODIES] for year in (2022, 2024, 2021, 2023)]
+    write_part(tmp_path, "a+b 100% [año]", *((files, n == 1) for n, files in enumerate(groups)))
+    return add_rows(tmp_path, "balance_lines", [])
+
+
+def test_an_upsert_opens_only_the_row_groups_with_a_chosen_file_and_lists_none(spark, unsorted, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_LISTED", 0)
+    table = loads.balance_latest_upsert(spark, unsorted).where("type = 'devengado'")
+    assert values(table, "entity", "amount") == [(body, 2024) for body in BODIES]
+
+
+def test_a_batch_of_notifications_opens_only_the_row_groups_that_it_names(spark, unsorted):
+    message = upload_message(*(path_of(BALANCE, body, 2024) for body in BODIES[::5]))
+    stored = stream_notified_load(spark, add_rows(Path(unsorted), "notifications", [(1, minute(0), message)]))
+    assert values(stored, "entity", "devengado") == [(body, 2024) for body in BODIES[::5]]
+
+
+def test_places_are_shared_out_by_size_in_runs_and_without_contents(spark, unsorted, monkeypatch):
+    store = read_workbooks(spark, unsorted)
+    monkeypatch.setattr(parts, "WORKBOOK_BYTES_PER_TASK", store.agg(F.sum("size_bytes")).first()[0] // 12)
+    found = parts.share_out(store, store)
+    assert "content" not in found.columns
+    assert values(found, parts.PART_ROW, F.spark_partition_id()) == [(row, row // 4) for row in range(48)]
+
+
+def places_in(part, rows):
+    places = {"doc_id": [f"file-{row}" for row in rows], parts.PART: [part.as_uri()] * len(rows), parts.PART_ROW: rows}
+    return pa.table(places).to_batches(7)
+
+
+@settings(deadline=None, database=None, max_examples=50)
+@given(rows=st.lists(st.integers(0, 99), min_size=1), group_rows=st.integers(1, 120), max_bytes=st.integers(1, 500))
+def test_fetching_rows_in_any_order_equals_reading_the_whole_part(tmp_path_factory, rows, group_rows, max_bytes):
+    part = tmp_path_factory.mktemp("part") / "rows.parquet"
+    contents = [bytes([row]) * (row % 50) if row % 9 else None for row in range(100)]
+    pq.write_table(pa.table({"Content": contents, "doc_id": [f"file-{row}" for row in range(100)]}), part, group_rows)
+    batches = [batch["content"].to_pylist() for batch in row_groups.fetch(places_in(part, rows), max_bytes)]
+    assert [content for batch in batches for content in batch] == [contents[row] for row in rows]
+    assert all(sum(len(content or b"") for content in batch[:-1]) < max_bytes for batch in batches)
+
+
+@pytest.mark.parametrize("row", [1, 2], ids=["another file", "past the end"])
+def test_a_part_that_was_replaced_after_the_search_stops_the_load(tmp_path, row):
+    part = tmp_path / "rows.parquet"
+    pq.write_table(pa.table({"doc_id": ["file-0", "newcomer"]}), part)
+    assert next(row_groups.fetch(places_in(part, [0]))).to_pylist() == [{"doc_id": "file-0", "content": None}]
+    with pytest.raises(row_groups.PartChanged):
+        next(row_groups.fetch(places_in(part, [row])))
+
+
 @pytest.mark.parametrize("max_listed", [parts.MAX_LISTED, 3], ids=["files listed", "only parts listed"])
-def test_an_upsert_reads_contents_only_from_the_parts_with_a_chosen_file(spark, by_year, monkeypatch, max_listed):
+def test_an_upsert_reads_contents_only_from_parts_with_a_chosen_file(spark, by_year, address, monkeypatch, max_listed):
     monkeypatch.setattr(parts, "MAX_LISTED", max_listed)
-    table = loads.expenditure_latest_upsert(spark, by_year)
+    table = loads.expenditure_latest_upsert(spark, address(by_year))
     assert values(table, "entity", "devengado") == [(body, 2024) for body in BODIES]
 
 
-def test_a_reload_does_read_the_other_parts(spark, by_year):
+def test_a_reload_does_read_the_other_parts(spark, by_year, mounted):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        loads.expenditure_full_reload(spark, mounted(by_year))
+    with pytest.raises(Exception, match="Cannot read body-.* from file:"):
         loads.expenditure_full_reload(spark, by_year)
 
 
-def test_unchosen_files_of_a_chosen_part_are_dropped_before_any_shuffle(spark, by_year, capsys):
-    files = catalog.catalog(read_workbooks(spark, by_year))
+def test_unchosen_files_of_a_chosen_part_are_dropped_before_any_shuffle(spark, by_year, mounted, capsys):
+    files = catalog.catalog(read_workbooks(spark, mounted(by_year)))
     read_sheets(files, loads.LatestUpsert(EXPENDITURE).choose(files)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi, BuildRight") < plan.index("FileScan")
 
 
-def test_a_load_of_more_parts_than_can_be_listed_loses_no_file(spark, tmp_path, monkeypatch):
+def test_a_load_of_more_parts_than_can_be_listed_loses_no_file(spark, tmp_path, address, monkeypatch):
     for body in BODIES[:3]:
         add_rows(tmp_path, "workbooks", [stored_file(EXPENDITURE, body, year, [year]) for year in (2023, 2024)])
     monkeypatch.setattr(parts, "MAX_LISTED", 2)
-    table = loads.expenditure_latest_upsert(spark, add_rows(tmp_path, "expenditure_lines", []))
+    table = loads.expenditure_latest_upsert(spark, address(add_rows(tmp_path, "expenditure_lines", [])))
     assert values(table, "entity", "devengado") == [(body, 2024) for body in BODIES[:3]]
 
 
-def test_a_batch_that_names_the_first_and_the_last_body_skips_those_between(spark, tmp_path):
+def test_a_batch_that_names_the_first_and_the_last_body_skips_those_between(spark, tmp_path, address):
     named = [BODIES[0], BODIES[5], BODIES[-1]]
     groups = [([stored_file(BALANCE, body, year, [year]) for year in (2023, 2024)], body in named) for body in BODIES]
     write_part(tmp_path, "sorted", *groups)
     message = upload_message(*(path_of(BALANCE, body, 2024) for body in [*named, "body-03 that is gone"]))
-    stored = stream_notified_load(spark, add_rows(tmp_path, "notifications", [(1, minute(0), message)]))
+    stored = stream_notified_load(spark, address(add_rows(tmp_path, "notifications", [(1, minute(0), message)])))
     assert values(stored, "entity", "devengado") == [(body, 2024) for body in named]
 
 
@@ -116,6 +176,19 @@ def test_a_run_for_one_body_reads_one_bucket_of_each_table(spark, tmp_path, ware
     assert values(closing, "entity", "rows_stored") == [("body-07", 3), ("body-07", 3), ("body-07", 9)]
 
 
+def test_the_last_entry_id_is_found_without_reading_an_entry(spark, warehouse):
+    ledger = audit.ledger_of(warehouse)
+    assert ledger.greatest("entry_id") is None
+    for ids in ([3, 41, 7], [], [12]):
+        ledger.append(frame(spark, [(n, "town", "job", n, minute(n), "start") for n in ids], "ledger_entries"))
+    for path in map(Path.from_uri, ledger.read().inputFiles()):
+        stored = path.read_bytes()
+        pages = len(stored) - pq.read_metadata(path).serialized_size - 12
+        path.write_bytes(stored[:4] + b"\xff" * pages + stored[4 + pages :])
+        path.with_name(f".{path.name}.crc").write_bytes(b"")
+    assert ledger.greatest("entry_id") == 41
+
+
 def test_the_entries_of_one_append_appear_together(spark, warehouse, monkeypatch):
     ledger, rename, seen = audit.ledger_of(warehouse), FileSystem.rename, []
     ledger.append(frame(spark, [(0, "town", "job", 1, minute(0), "start")], "ledger_entries"))
