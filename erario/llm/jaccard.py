@@ -2,24 +2,31 @@
 
 Identical texts are one node. Nodes that share a MinHash bucket are candidates, but Spark never lists these pairs.
 It deals the nodes into blocks of bounded size, likely partners together, and sends a node to one *tile* for each
-block that holds a partner. A pair lies in exactly one tile, where it is pruned on its signatures or else verified
-on its shingles, and the tile returns a row per node (:mod:`erario.llm.links`).
+block that holds a partner. A pair lies in exactly one tile, and each tile is worked on twice. First it gets nothing
+but stored signatures, and prunes. Only the texts that keep a partner are then read again, and are shingled once however
+many tiles need them. The tile verifies its surviving pairs on these, and returns a row per node
+(:mod:`erario.llm.links`).
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, store
-from erario.llm.arrays import rows_array
+from erario.llm.arrays import raw_bytes, rows_array
 from erario.llm.frames import restore, set_aside, text_of, text_udf
 from erario.llm.links import LINK_SUMMARY, classes_of, numbered, summarize_links
-from erario.llm.minhash import Similarity, signatures_of
+from erario.llm.minhash import HASH, HASHES, Similarity, signatures_of
 from erario.llm.words import WORD_CHARACTER
 from erario.operators.membership import probably_among
 
 _BLOCK_BYTES = 4 * 2**20
+_TILE = ["low", "high"]
+# ``partners`` has a bit for each survivor of the tile, in the order of their nodes. A pair is set on one side only.
+_SURVIVOR = "low bigint, high bigint, node bigint, partners binary"
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = 512) -> DataFrame:
@@ -34,22 +41,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     the work of one task and does not affect the result.
     """
     spark = docs.sparkSession
-    to_buckets = text_udf(
-        spark, lambda texts: rows_array(similarity.buckets(signatures_of(similarity.shingles(texts)))), "array<bigint>"
-    )
+    to_sketch = text_udf(spark, partial(_sketches, similarity), "struct<signature: binary, buckets: array<bigint>>")
     texts = docs.select("doc_id", text_of().alias("text"), _digest().alias("digest"))
     sketches = texts.dropna(subset="digest").select(
-        "doc_id", "digest", F.octet_length("text").alias("size"), to_buckets("text").alias("buckets")
+        "doc_id", "digest", F.octet_length("text").alias("size"), to_sketch("text").alias("sketch")
     )
-    distinct = sketches.groupBy("digest", "size", "buckets").agg(
+    distinct = sketches.groupBy("digest", "size", "sketch.signature", "sketch.buckets").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
     nodes = numbered(distinct, "distinct-texts")
 
-    visits = _with_text(_visits(nodes, block_texts), nodes, texts).withColumn("other", F.explode("others"))
-    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = visits.withColumns(tile).drop("other", "others")
-    summaries = tiles.groupBy(*tile).applyInArrow(lambda members: _link_tile(members, similarity), LINK_SUMMARY)
+    survivors = _survivors(nodes, similarity, block_texts)
+    tiles = survivors.join(_shingled(survivors, nodes, texts, similarity), "node").groupBy(*_TILE)
+    summaries = tiles.applyInArrow(lambda members: _verify_tile(members, similarity), LINK_SUMMARY)
 
     placed = texts.select("doc_id", "digest").join(classes_of(nodes, summaries), "digest", "left")
     class_id = F.coalesce("class_id", "doc_id")
@@ -100,21 +104,51 @@ def _visits(nodes: DataFrame, block_texts: int) -> DataFrame:
     return placed.join(present, "bucket").groupBy("node", "block").agg(others.alias("others"))
 
 
-def _with_text(visits: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each node's text. Most texts have no candidate, and are passed over where they are read."""
-    wanted = store(visits.join(nodes.select("node", "digest", "copies", "first_id"), "node"), "candidates")
+def _survivors(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Rows of ``_SURVIVOR`` for the nodes of each tile that pruning leaves a partner there."""
+    visits = store(_visits(nodes, block_texts).join(nodes.select("node", "signature"), "node"), "candidates")
+    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tiles = visits.withColumn("other", F.explode("others")).withColumns(sides).drop("other", "others").groupBy(*_TILE)
+    return store(tiles.applyInArrow(lambda members: _prune_tile(members, similarity), _SURVIVOR), "survivors")
+
+
+def _shingled(survivors: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each surviving node's ``copies`` and ``shingles``. All other texts are passed over where they are read."""
+    wanted = nodes.select("node", "digest", "copies", "first_id").join(survivors.select("node").distinct(), "node")
+    wanted = store(wanted, "surviving-texts")
     texts = probably_among(texts, wanted.select(F.col("first_id").alias("doc_id")), "doc_id")
     first_copy = (wanted["digest"] == texts["digest"]) & wanted["first_id"].eqNullSafe(texts["doc_id"])
-    found = wanted.join(texts, first_copy).select("node", "copies", "block", "others", "text")
-    return store(found.dropDuplicates(["node"]), "candidate-texts")
+    found = wanted.join(texts, first_copy).select("node", "copies", "text").dropDuplicates(["node"])
+    to_shingles = text_udf(texts.sparkSession, lambda some: _packed(similarity.shingle_sets(some)), "binary")
+    return store(found.select("node", "copies", to_shingles("text").alias("shingles")), "shingles")
+
+
+def _packed(rows: np.ndarray | list[np.ndarray]) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _sketches(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    signatures = signatures_of(similarity.shingles(texts))
+    fields = [_packed(signatures), rows_array(similarity.buckets(signatures))]
+    return pa.StructArray.from_arrays(fields, ["signature", "buckets"])
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    shingles = similarity.shingles(tile["text"])
-    signatures = signatures_of(shingles)
+def _prune_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    tile = tile.sort_by("node")
+    signatures = raw_bytes(tile["signature"])[0].view(HASH).reshape(-1, HASHES)
     buckets, block = similarity.buckets(signatures), tile["block"].to_numpy()
-    low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+    low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in _TILE)
     collide = (buckets[low, None] == buckets[high]).any(axis=2)
     i, j = np.nonzero(np.triu(collide, 1) if tile["low"][0] == tile["high"][0] else collide)
-    a, b = similarity.verify(shingles, *similarity.prune(signatures, low[i], high[j]))
-    return summarize_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), a, b)
+    partners = np.zeros((len(tile), len(tile)), bool)
+    partners[similarity.prune(signatures, low[i], high[j])] = True
+    survives = partners.any(axis=0) | partners.any(axis=1)
+    bits = _packed(np.packbits(partners[survives][:, survives], axis=1))
+    return tile.select([*_TILE, "node"]).filter(survives).append_column("partners", bits)
+
+
+def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    tile = tile.sort_by("node")
+    pairs = np.nonzero(np.unpackbits(raw_bytes(tile["partners"])[0].reshape(len(tile), -1), axis=1))
+    sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
+    return summarize_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), *similarity.verify(sets, *pairs))

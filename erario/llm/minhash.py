@@ -13,11 +13,15 @@ from erario.llm.words import Words
 
 HASHES = 256
 STEP = 32
+# Half of each least image is enough: a chance match can only keep a pair for the exact test.
+HASH = np.dtype("<u2")
 
 _MULTIPLIERS = np.random.PCG64(2).random_raw(HASHES).astype(np.uint32) | 1
 _BAND_WEIGHTS = np.random.PCG64(3).random_raw(HASHES) | 1
 _SHINGLES_AT_ONCE = 512
 _COLUMNS_AT_ONCE = 4096
+# With more pairs than this for each set, one product of matrices is cheaper than a look-up for each pair.
+_DENSE_PAIRS = 8
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,10 @@ class Similarity:
         starts = words.offsets[:-1] + gap * np.arange(len(texts))
         return [hashes[start : start + count] for start, count in zip(starts, np.maximum(words.counts - gap, 1))]
 
+    def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+        """Like :meth:`shingles`, in ascending order and without repeats."""
+        return [own[np.append(True, own[1:] != own[:-1])] for own in map(np.sort, self.shingles(texts))]
+
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
         """One hash for each band of each signature."""
         bands, rows = self._bandings[-1]
@@ -76,20 +84,20 @@ class Similarity:
         """The pairs of signatures that stay plausible while their hashes are compared step by step."""
         matches = np.zeros(len(a), np.int16)
         for start, least in zip(range(0, HASHES, STEP), self.least_matches):
-            # Half of each hash is enough: a chance match can only keep a pair for the exact test.
-            part = signatures[:, start : start + STEP].astype(np.uint16)
+            part = np.ascontiguousarray(signatures[:, start : start + STEP])
             matches += np.bitwise_count(np.packbits(part.take(a, 0) == part.take(b, 0)).view(f"u{STEP // 8}"))
             plausible = matches >= least
             a, b, matches = a[plausible], b[plausible], matches[plausible]
         return a, b
 
-    def verify(self, shingles: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs whose exact Jaccard similarity reaches the threshold."""
-        if not len(a):
-            return a, b
-        involved, position = np.unique(np.concatenate([a, b]), return_inverse=True)
-        shared, (i, j) = _intersections([shingles[text] for text in involved]), np.split(position, 2)
-        linked = shared[i, j] / (shared[i, i] + shared[j, j] - shared[i, j]) >= self.threshold
+    def verify(self, sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of :meth:`shingle_sets` whose exact Jaccard similarity reaches the threshold."""
+        if len(a) > _DENSE_PAIRS * len(sets):
+            shared = _intersections(sets)[a, b]
+        else:
+            shared = np.array([_intersection(sets[one], sets[other]) for one, other in zip(a, b)])
+        sizes = np.array([len(members) for members in sets])
+        linked = shared / (sizes[a] + sizes[b] - shared) >= self.threshold
         return a[linked], b[linked]
 
 
@@ -101,17 +109,26 @@ def signatures_of(shingles: list[np.ndarray]) -> np.ndarray:
         for start in range(0, len(keys), _SHINGLES_AT_ONCE):
             images = keys[start : start + _SHINGLES_AT_ONCE, None] * _MULTIPLIERS
             np.minimum(signature, images.min(axis=0), out=signature)
-    return signatures
+    return signatures.astype(HASH)
+
+
+def _intersection(one: np.ndarray, other: np.ndarray) -> int:
+    return np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
 
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of distinct values that each two sets share, as products of blocks of their incidence matrix."""
+    """The number of values that each two different sets share, as products of blocks of their incidence matrix.
+
+    A value that only one set holds gets no column. Among near copies, most distinct values are of that kind.
+    """
     values = np.concatenate(sets)
     order = np.argsort(values)
-    owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]
-    columns = np.concatenate([[0], np.cumsum(np.diff(values[order]) != 0)])
+    repeats = np.append(False, np.diff(values[order]) == 0)
+    is_shared = repeats | np.roll(repeats, -1)
+    owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order[is_shared]]
+    columns = np.cumsum(~repeats[is_shared]) - 1
     shared = np.zeros((len(sets), len(sets)))
-    for first in range(0, columns[-1] + 1, _COLUMNS_AT_ONCE):
+    for first in range(0, columns.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
         within = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
         incidence = np.zeros((len(sets), columns[within][-1] - first + 1), np.float32)
         incidence[owners[within], columns[within] - first] = 1

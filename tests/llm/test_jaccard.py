@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from erario.llm import jaccard
 from erario.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from erario.llm.minhash import Similarity, signatures_of
 from erario.llm.queries import near_duplicate_documents
@@ -48,6 +49,26 @@ def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
     assert len(similarity.prune(signatures, whole, whole + 2)[0]) == 0
 
 
+def test_only_the_texts_that_survive_pruning_are_read_and_shingled_again(spark, monkeypatch):
+    stored, store = {}, jaccard.store
+    monkeypatch.setattr(jaccard, "store", lambda rows, purpose: stored.setdefault(purpose, store(rows, purpose)))
+    # Any two of these share 40% of their shingles: enough to meet in some bucket, too few to stay plausible.
+    texts = [f"{numbered_words('template', 0, 64)} {numbered_words(f'own{n}-', 0, 45)}" for n in range(60)]
+    found = near_duplicate_classes(documents(spark, list(enumerate([*texts, f"{texts[0]} more"]))), block_texts=7)
+    assert values(found.where("n_links > 0"), "doc_id") == [(0,), (60,)]
+    assert stored["candidates"].count() > 40 and stored["shingles"].count() == 2
+
+
+@pytest.mark.parametrize("pairs", [0, 30, 700], ids=["none", "sparse", "dense"])
+@pytest.mark.parametrize("universe", [45, 2**40], ids=["overlapping", "disjoint"])
+def test_verifying_given_pairs_equals_comparing_their_sets(pairs, universe):
+    chance = random.Random(5)
+    sets = [set(chance.sample(range(universe), chance.randint(36, 44))) for _ in range(40)]
+    a, b = (side[:pairs] for side in np.triu_indices(len(sets), 1))
+    expected = [(i, j) for i, j in zip(a, b) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
+    assert list(zip(*Similarity().verify([np.array(sorted(own), np.uint64) for own in sets], a, b))) == expected
+
+
 def test_a_threshold_that_the_signatures_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="cannot serve"):
         Similarity(threshold=0.01)
