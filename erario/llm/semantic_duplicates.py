@@ -1,36 +1,30 @@
 """Near duplicates among embeddings, by comparing within the cells of spherical k-means (Abbas et al., 2023).
 
-A pair that a cell boundary divides would be lost, so a vector also visits the cells whose boundary it lies near.
-Of two linked vectors, one is at most half their distance away from the boundary between their cells. Cells are
-compared in blocks of bounded size, and each block returns a row per vector (:mod:`erario.llm.links`). The visits
-outnumber the vectors many times, so the cells are worked off in waves, each about twice the size of the table.
+A pair that a cell boundary divides would be lost, so a vector also visits the cells that may hold a link of its own
+(:mod:`erario.llm.cells`). Cells are compared in blocks of bounded size, and each block returns a row per vector
+(:mod:`erario.llm.links`). The visits may outnumber the vectors many times, so the cells are worked off in waves, each
+about twice the size of the table.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import product
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.execution import store_briefly
-from erario.llm.arrays import list_array, row_slices, whole
-from erario.llm.frames import bounded_sample, compare_in_tiles, draw, prepare_workers
+from erario.llm.arrays import row_slices, whole
+from erario.llm.cells import fit_cells, located
+from erario.llm.frames import compare_in_tiles, prepare_workers
 from erario.llm.links import LINK_SUMMARY, classes_of, merge_summaries, numbered, summarize_links
-from erario.llm.vectors import BLOCK_VALUES, common_lengths, is_usable, points_of, unit_rows, waves_for
+from erario.llm.vectors import BLOCK_VALUES, is_usable, points_of, unit_rows, waves_for
 
 _GROUP = ["label", "length"]
 _ROWS_AT_ONCE = 1024
-_FIXED_POINT = 2**20
-_LEAST_CELLS = 4
-# The centres are broadcast, so both their count and their numbers are bounded.
-_MOST_CELLS = 2**16
-_MOST_CENTRE_VALUES = 2**22
 
 
 def semantic_duplicates(
@@ -49,10 +43,9 @@ def semantic_duplicates(
     non-finite number. Vectors of every length take part, and link with those of the same length. Repeated rows are
     linked to each other and get the same result. Other columns are ignored, and an empty table gives no rows.
 
-    Visits reach half the greatest distance of two linked vectors, so no link is missed however the vectors spread.
-    The cells, of about ``cell_rows`` vectors of the commonest label, come from ``passes`` of Lloyd's algorithm over all
-    distinct vectors. ``block_rows``, by default as many as hold a million numbers, bounds a task. None of these three
-    affects the result.
+    Visits follow exact bounds, so no link is missed however the vectors spread. Each label and length has cells of its
+    own, of about ``cell_rows`` vectors, from ``passes`` of Lloyd's algorithm over all its distinct vectors.
+    ``block_rows``, by default as many as hold a million numbers, bounds a task. None of these three affects the result.
     """
     prepare_workers(vectors.sparkSession)
     hashes = (F.xxhash64(F.lit(name), "label", "embedding").alias(name) for name in ("high", "low"))
@@ -60,10 +53,10 @@ def semantic_duplicates(
     rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"))
     distinct = rows.dropna(subset="digest").groupBy("digest", "label", "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    with store_briefly(distinct.withColumn("length", F.size("embedding")), "distinct-vectors") as stored:
-        lengths, _ = common_lengths(stored)
-        centres = {n: spherical_kmeans(stored.where(F.col("length") == n), n, cell_rows, passes) for n in lengths}
-        nodes = numbered(_located(stored, centres, margin=sqrt(2 - 2 * threshold) / 2), "located-vectors")
+    grouped = distinct.withColumn("length", F.size("embedding")).withColumn("group", F.xxhash64(*_GROUP))
+    with store_briefly(grouped, "distinct-vectors") as stored:
+        cells = fit_cells(stored, threshold, cell_rows, passes)
+        nodes = numbered(located(stored, cells, threshold), "located-vectors")
     summaries = _link_cells(nodes, threshold, block_rows)
     component = F.coalesce("class_id", "vec_id")
     return rows.join(classes_of(nodes, summaries), "digest", "left").select(
@@ -74,74 +67,16 @@ def semantic_duplicates(
     )
 
 
-def spherical_kmeans(vectors: DataFrame, dimension: int, cell_rows: int, passes: int) -> np.ndarray:
-    """Unit centres for the ``embedding`` of all rows: one for ``cell_rows`` rows of the commonest ``label``.
-
-    Sending a vector to a cell costs as much as a thousand products within it, so smaller cells would not pay.
-    """
-    total, largest = vectors.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
-    cells = min(max(ceil(largest / cell_rows), _LEAST_CELLS), ceil(_MOST_CENTRE_VALUES / dimension), _MOST_CELLS)
-    centres = unit_rows(points_of(bounded_sample(vectors, total, cells, draw("digest")).toArrow()["embedding"]))
-    for _ in range(passes):
-        add_up = partial(_cell_sums, centres=vectors.sparkSession.sparkContext.broadcast(centres))
-        parts = vectors.select("embedding").mapInArrow(add_up, "place bigint, total bigint")
-        totals = parts.groupBy("place").agg(F.sum("total").alias("total")).toArrow()
-        sums = np.zeros(centres.shape)
-        sums.flat[totals["place"].to_numpy()] = totals["total"].to_numpy()
-        centres = unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, centres))
-    return centres
-
-
-def _units(embeddings: pa.Array, cells: int) -> Iterator[np.ndarray]:
-    at_once = ceil(_ROWS_AT_ONCE**2 / max(cells, _ROWS_AT_ONCE))
-    for start in range(0, len(embeddings), at_once):
-        yield unit_rows(points_of(embeddings[start : start + at_once]))
-
-
-def _cell_sums(batches: Iterator[pa.RecordBatch], centres: Broadcast) -> Iterator[pa.RecordBatch]:
-    """A partition's sum of unit vectors in each cell. In fixed point, the order of adding cannot matter."""
-    sums = np.zeros(centres.value.shape, np.int64)
-    for batch in batches:
-        for points in _units(batch["embedding"], len(sums)):
-            np.add.at(sums, (points @ centres.value.T).argmax(axis=1), np.rint(points * _FIXED_POINT).astype(np.int64))
-    yield pa.record_batch({"place": np.flatnonzero(sums), "total": sums[sums != 0]})
-
-
-def _located(vectors: DataFrame, centres: dict[int, np.ndarray], margin: float) -> DataFrame:
-    """Add each vector's ``home`` cell and the ``cells`` that it visits. A length without centres has a single cell."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("struct<home: int, cells: array<int>>")
-    def locate(embeddings: pa.Array) -> pa.Array:
-        lengths, places = pc.list_value_length(embeddings).to_numpy(), []
-        for length in np.unique(lengths):
-            own, alike = shared.value.get(length, np.eye(1, length)), embeddings.filter(lengths == length)
-            places += [_locate(points, own, margin) for points in _units(alike, len(own))]
-        return pa.concat_arrays(places).take(np.argsort(np.argsort(lengths, kind="stable")))
-
-    return vectors.withColumn("place", locate("embedding")).select(*vectors.columns, "place.*")
-
-
-def _locate(points: np.ndarray, centres: np.ndarray, margin: float) -> pa.StructArray:
-    """Each point's nearest centre, and all cells, its own included, whose boundary is within the margin."""
-    cosines = points @ centres.T
-    home = cosines.argmax(axis=1)
-    between_centres = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-    near = cosines.max(axis=1, keepdims=True) - cosines <= margin * between_centres + 1e-9
-    cells = list_array(np.nonzero(near)[1].astype(np.int32), near.sum(axis=1))
-    return pa.StructArray.from_arrays([home.astype(np.int32), cells], ["home", "cells"])
-
-
 def _link_cells(nodes: DataFrame, threshold: float, block_rows: int | None) -> DataFrame:
     """Link summaries from comparing, by label and length, the vectors at home in each cell with all that visit it."""
     sizes = F.avg(F.size("cells")), F.sum("length"), F.max("length")
     visits, values, longest = nodes.agg(*(F.coalesce(size, F.lit(1)) for size in sizes)).first()
-    located = nodes.select("node", "copies", *_GROUP, "embedding", "home", "cells")
+    placed = nodes.select("node", "copies", *_GROUP, "embedding", "home", "cells")
     waves = waves_for(1 + visits, values)
 
     def linked(wave: int) -> DataFrame:
-        hosts = located.where(F.col("home") % waves == wave).withColumns({"cell": F.col("home"), "guest": F.lit(False)})
-        guests = located.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell % waves == wave)))
+        hosts = placed.where(F.col("home") % waves == wave).withColumns({"cell": F.col("home"), "guest": F.lit(False)})
+        guests = placed.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell % waves == wave)))
         members = hosts.unionByName(guests.withColumns({"cells": F.lit(None), "guest": F.lit(True)}))
         compare, rows = partial(_link_tile, threshold=threshold), block_rows or ceil(BLOCK_VALUES / longest)
         return compare_in_tiles(members, [*_GROUP, "cell"], "node", compare, LINK_SUMMARY, rows)

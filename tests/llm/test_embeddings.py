@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.llm import vectors as vector_rules
+from erario.llm.cells import LEANS, Cells, fit_cells, located
 from erario.llm.frames import compare_in_tiles
 from erario.llm.hilbert import hilbert_keys
 from erario.llm.neighbours import build_index
@@ -126,7 +127,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, block_rows):
     units = points / np.linalg.norm(points.astype(np.float64), axis=1, keepdims=True)
     close = units @ units.T >= 0.93
     expected = classes_by_brute_force(range(len(points)), lambda a, b: labels[a] == labels[b] and close[a, b])
-    found = semantic_duplicates(embeddings(spark, points, labels), block_rows=block_rows)
+    found = semantic_duplicates(embeddings(spark, points, labels), cell_rows=50, block_rows=block_rows)
     assert values(found) == [(vec_id, links, least, vec_id == least) for vec_id, least, links in expected]
 
 
@@ -136,7 +137,39 @@ def test_no_link_is_lost_among_vectors_with_few_effective_dimensions(spark):
     points = (random.normal(size=(300, 4)) @ axes.T).astype(np.float32)
     units = points / np.linalg.norm(points.astype(np.float64), axis=1, keepdims=True)
     links = (units @ units.T >= 0.93).sum(axis=1) - 1
-    assert values(semantic_duplicates(embeddings(spark, points)), "vec_id", "n_links") == list(enumerate(links))
+    found = semantic_duplicates(embeddings(spark, points), cell_rows=20)
+    assert values(found, "vec_id", "n_links") == list(enumerate(links))
+
+
+@pytest.mark.parametrize("lean", LEANS)
+@pytest.mark.parametrize("dimension, threshold", [(2, 0.999), (3, 0.93), (8, 0.7), (3, -0.5)])
+def test_of_any_two_linked_vectors_one_visits_the_home_of_the_other(lean, dimension, threshold):
+    points = vector_rules.unit_rows(np.random.default_rng(dimension).normal(size=(1500, dimension)))
+    centres = points[[0, *range(30)]]
+    cosines = points @ centres.T
+    radii = np.full(len(centres), np.nan)
+    np.fmax.at(radii, cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1)))
+    home, visits = Cells(centres, radii, lean).visits(points, threshold)
+    a, b = np.nonzero(points @ points.T >= threshold)
+    assert (home[a] != home[b]).any() and (visits[a, home[b]] | visits[b, home[a]]).all()
+    assert not visits[:, 1].any()
+
+
+def test_a_vector_near_a_boundary_passes_over_a_cell_whose_members_are_out_of_reach():
+    point = vector_rules.unit_rows(np.array([[1.0, 0.99]]))
+    tight, wide = (Cells(np.eye(2), np.array([0.8, radius])).visits(point, 0.93)[1] for radius in (0.3, 0.5))
+    assert tight.tolist() == [[True, False]] and wide.tolist() == [[True, True]]
+
+
+def test_each_large_group_gets_cells_of_its_own_and_the_lean_with_fewer_visits(spark):
+    random = np.random.default_rng(8)
+    groups = {1: random.normal(size=(800, 256)), 2: random.normal(size=(4000, 6)), 3: random.normal(size=(90, 2))}
+    rows = [(n, point, group) for group, points in groups.items() for n, point in enumerate(points.tolist())]
+    vectors = frame(spark, rows, EMBEDDINGS).toDF("digest", "embedding", "group")
+    cells = fit_cells(vectors, 0.93, cell_rows=100, passes=2)
+    assert {group: (len(own.centres), own.lean) for group, own in cells.items()} == {1: (8, 1.0), 2: (40, 0.5)}
+    visits = dict(values(located(vectors, cells, 0.93).groupBy("group").agg(F.avg(F.size("cells")))))
+    assert visits[1] < 5 and visits[2] < 8 and visits[3] == 1
 
 
 def test_a_cell_of_thousands_is_linked_across_the_parts_in_which_it_is_compared(spark):
