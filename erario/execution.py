@@ -24,7 +24,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A row of an intermediate table may hold megabytes, and Parquet would otherwise buffer a hundred before it looks.
-_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
 # For each session, the threads that are writing such a table and the cleanup setting that the first one found.
 _WRITERS: dict[SparkSession, tuple[int, str]] = {}
@@ -99,7 +99,7 @@ def _shared_storage(spark: SparkSession) -> FileSystem:
 
 def _write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.options(**_TABLE_OPTIONS).partitionBy(*partition_by).parquet(f"{folder}/rows")
+        rows.write.options(**TABLE_OPTIONS).partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
