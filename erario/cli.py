@@ -4,12 +4,14 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.plans.audit import every_run, ledger_of, run_audited
+from erario.plans.audit import Ledger, Outcome, every_run, ledger_of, run_audited
+from erario.plans.catch_up import RetryPolicy, close_abandoned, upsert_due
 from erario.plans.dispatch import job_for_message
 from erario.plans.extract import archive_sheets, quarantine
 from erario.plans.loads import JOBS, RELOAD_JOBS, UPSERT_JOBS, Job, LatestUpsert, YearUpsert, backfill, job_named
@@ -58,10 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--folder", action="append", help="tree with one subfolder per body; repeatable")
     source.add_argument("--body", action="append", nargs=2, metavar=("NAME", "FOLDER"), help="one body's tree")
 
-    audited = argparse.ArgumentParser(add_help=False)
-    audited.add_argument("--ledger", help="folder or JDBC URL of the run ledger (default: the warehouse)")
-    audited.add_argument("--strict", action="store_true", help="load nothing if any file is rejected")
-    audited.add_argument(
+    ledger = argparse.ArgumentParser(add_help=False)
+    ledger.add_argument("--ledger", help="folder or JDBC URL of the run ledger (default: the warehouse)")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[ledger])
+    loading.add_argument("--strict", action="store_true", help="load nothing if any file is rejected")
+    loading.add_argument(
         "--prefix",
         action="append",
         default=[],
@@ -69,12 +73,23 @@ def _parser() -> argparse.ArgumentParser:
         metavar="STATEMENT=PREFIX",
         help="where a statement's files lie within each body's tree, empty for a flat folder; repeatable",
     )
+
+    audited = argparse.ArgumentParser(add_help=False, parents=[loading])
     audited.add_argument("--registry", metavar="FOLDER", help="data folder whose entities are all expected to file")
     audited.set_defaults(entity=None)
 
     some_bodies = argparse.ArgumentParser(add_help=False)
     some_bodies.add_argument("--entity", action="append", help="load only this body; repeatable")
 
+    patient = argparse.ArgumentParser(add_help=False)
+    patient.add_argument(
+        "--patience",
+        type=lambda hours: timedelta(hours=float(hours)),
+        default=RetryPolicy.patience,
+        metavar="HOURS",
+        help="how long a run may stay open before it counts as abandoned (default: %(default)s)",
+    )
+
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     streamed.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
@@ -92,6 +107,10 @@ def _parser() -> argparse.ArgumentParser:
     choice.add_argument("--message", help='an upload notification or {"pipeline": JOB}, as JSON')
     add("reload-all", _reload_all, store, audited)
     add("upsert-all", _upsert_all, store, audited, some_bodies)
+    add("upsert-due", _upsert_due, store, loading, patient).add_argument(
+        "--attempts", type=int, default=RetryPolicy.attempts, help="runs for an unchanged file (default: %(default)s)"
+    )
+    add("close-abandoned", _close_abandoned, ledger, patient)
     one_year = add("load-year", _load_year, store, audited, some_bodies)
     one_year.add_argument("year", type=int)
     one_year.add_argument("--statement", action="append", choices=_STATEMENT_NAMES, help="default: all; repeatable")
@@ -104,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     add("watch", _watch, store, streamed).add_argument(
         "--notifications", metavar="FOLDER", help="load what notifications.parquet in this folder announces"
     )
+    add("retry-set-aside", _retry_set_aside, store)
     monitor = add("monitor", _monitor, streamed)
     monitor.add_argument("name", choices=list(MONITORS))
     monitor.add_argument("--tables", required=True, metavar="FOLDER", help="data folder with the input table")
@@ -129,6 +149,20 @@ def _upsert_all(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _run_jobs(UPSERT_JOBS, warehouse, options)
 
 
+def _upsert_due(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """upsert the latest year of just the bodies whose file the ledger does not show as loaded"""
+    jobs, store = _with_prefixes(UPSERT_JOBS, options), _store(warehouse.spark, options)
+    policy = RetryPolicy(datetime.now(UTC), options.patience, options.attempts)
+    return _report_runs(*upsert_due(jobs, store, warehouse, _ledger(warehouse, options), policy, options.strict))
+
+
+def _close_abandoned(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """record the runs that have stayed open for too long as failed"""
+    closed = close_abandoned(_ledger(warehouse, options), RetryPolicy(datetime.now(UTC), options.patience))
+    for job, runs in sorted(closed.groupBy("job_name").count().collect()):
+        _report(job=job, closed=runs)
+
+
 def _load_year(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """load or correct one year under the ledger, and leave all others alone"""
     statements = [s for s in STATEMENTS if s.name in (options.statement or _STATEMENT_NAMES)]
@@ -165,8 +199,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     spark, schedule = warehouse.spark, Schedule(options.checkpoint, options.every)
     if options.notifications:
         messages = stream_table(spark, options.notifications, "notifications")
-        source = (look_up_workbooks, options.tables) if options.tables else (look_up_files, _roots(options))
-        query = ingest.ingest_notified(messages, warehouse, schedule, partial(*source))
+        query = ingest.ingest_notified(messages, warehouse, schedule, _look_up(options))
     elif options.tables:
         query = ingest.ingest_files(stream_table(spark, options.tables, "workbooks"), warehouse, schedule)
     else:
@@ -174,6 +207,13 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _retry_set_aside(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """load the notified files that were missing or rejected when their message came"""
+    outcome = F.coalesce("reason", F.lit("resolved"))
+    for name, count in sorted(ingest.retry_set_aside(warehouse, _look_up(options)).groupBy(outcome).count().collect()):
+        _report(outcome=name, records=count)
+
+
 def _monitor(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """keep one monitoring table up to date"""
     table, job = MONITORS[options.name]
@@ -182,14 +222,14 @@ def _monitor(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _run_jobs(jobs: Sequence[Job], warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Report on each job. The exit status is 1 if the ledger records a failure for any body."""
-    jobs = [replace(job, prefix=dict(options.prefix).get(job.statement.name)) for job in jobs]
-    store = _store(warehouse.spark, options)
+    jobs, store, ledger = _with_prefixes(jobs, options), _store(warehouse.spark, options), _ledger(warehouse, options)
     if options.entity:
         store = store.where(reduce(Column.__or__, (F.col("doc_id").startswith(f"{name}/") for name in options.entity)))
-    ledger = ledger_of(Warehouse(warehouse.spark, options.ledger or warehouse.location))
-    outcomes, entries = run_audited(jobs, store, warehouse, ledger, options.strict, _expected(jobs, store, options))
+    return _report_runs(*run_audited(jobs, store, warehouse, ledger, options.strict, _expected(jobs, store, options)))
+
 
+def _report_runs(outcomes: Sequence[Outcome], entries: DataFrame) -> int:
+    """Report on each job. The exit status is 1 if the ledger records a failure for any body."""
     failures = entries.where(F.col("status") == "fail")
     failed = dict(failures.groupBy("job_name").count().collect())
     for outcome in outcomes:
@@ -229,6 +269,18 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store
 
 
+def _look_up(options: argparse.Namespace) -> ingest.LookUp:
+    return partial(look_up_workbooks, options.tables) if options.tables else partial(look_up_files, _roots(options))
+
+
+def _ledger(warehouse: Warehouse, options: argparse.Namespace) -> Ledger:
+    return ledger_of(Warehouse(warehouse.spark, options.ledger or warehouse.location))
+
+
+def _with_prefixes(jobs: Sequence[Job], options: argparse.Namespace) -> list[Job]:
+    return [replace(job, prefix=dict(options.prefix).get(job.statement.name)) for job in jobs]
+
+
 def _statement_and_prefix(text: str) -> tuple[str, str]:
     name, separator, prefix = text.partition("=")
     if not separator or name not in _STATEMENT_NAMES:

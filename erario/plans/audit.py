@@ -82,6 +82,22 @@ def every_run(bodies: DataFrame, jobs: Iterable[Job]) -> DataFrame:
     return bodies.select("entity", F.explode(F.lit([job.name for job in jobs])).alias("job_name"))
 
 
+def in_lanes(runs: DataFrame) -> DataFrame:
+    """Give each run the ``lane`` of its job's statement, and its ``place`` among the given runs in that lane."""
+    lane = first_case((F.col("job_name") == name, STATEMENTS.index(job.statement)) for name, job in JOBS.items())
+    order = [*_BODY_JOB, "run_id"]
+    return aggregate_preceding(runs.withColumn("lane", lane), ["lane"], order, place=running_sum(F.lit(1)))
+
+
+def entry_id(last_id: int, turn: int) -> Column:
+    """An id above ``last_id`` for the start (turn 1) or the closing entry (turn 2) of a run of :func:`in_lanes`.
+
+    Each statement numbers its entries in a lane of its own, so separate processes cannot collide.
+    """
+    lanes = len(STATEMENTS)
+    return (last_id // lanes + 2 * F.col("place") + turn) * lanes + F.col("lane")
+
+
 def run_audited(
     jobs: Sequence[Job],
     store: DataFrame,
@@ -89,12 +105,14 @@ def run_audited(
     ledger: Ledger,
     strict: bool = False,
     expected: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> tuple[list[Outcome], DataFrame]:
     """Run jobs on different statements over one reading of the store; return their outcomes and new entries.
 
     Each body with files is a run of its own, which fails if they give no line. Each row of ``expected`` is
     one too, and fails if it has no file. A job that refuses its input fails all its runs. Any other error does so
     too, and is raised once the ledger is written. Runs that an earlier process left open stay as they are.
+    If ``only`` is given, the jobs pass over all files whose ``doc_id`` it lacks.
     """
     if len({job.statement.name for job in jobs}) < len(jobs):
         raise ValueError("Jobs that run together must load different statements")
@@ -104,18 +122,16 @@ def run_audited(
     config = first_case((F.col("job_name") == job.name, json.dumps(settings | job.settings)) for job in jobs)
     last_id = ledger.greatest("entry_id") or 0
     files = catalog(store, {job.statement: job.folder for job in jobs})
-    runs = _plan_runs(jobs, files, expected, ledger)
+    offered = files if only is None else files.join(only.select("doc_id"), "doc_id", "left_semi")
+    runs = _plan_runs(jobs, offered, expected, ledger)
 
     def append(entries: DataFrame, turn: int) -> None:
-        # Each statement numbers its entries in a lane of its own, so separate processes cannot collide.
-        lanes = len(STATEMENTS)
-        entry_id = (last_id // lanes + 2 * F.col("place") + turn) * lanes + F.col("lane")
-        stamp = {"entry_id": entry_id, "logged_at": F.current_timestamp(), "config": config}
+        stamp = {"entry_id": entry_id(last_id, turn), "logged_at": F.current_timestamp(), "config": config}
         ledger.append(entries.withColumns(stamp).drop("place", "lane"))
 
     append(runs.withColumn("status", F.lit("start")), turn=1)
     _reach(Step.REGISTERED, *outcomes)
-    _attempt_all(outcomes, files, warehouse, strict)
+    _attempt_all(outcomes, files, offered, warehouse, strict)
     append(reduce(DataFrame.unionByName, (_closing_entries(runs, outcome, warehouse) for outcome in outcomes)), turn=2)
 
     for outcome in outcomes:
@@ -133,9 +149,7 @@ def _plan_runs(jobs: Sequence[Job], files: DataFrame, expected: DataFrame | None
         wanted = wanted.unionByName(expected)
     wanted = lookup_side(wanted.dropna().distinct())
     runs = following_run_ids(among(ledger.read(), wanted), wanted)
-    placed = aggregate_preceding(runs, ["job_name"], ["entity"], place=running_sum(F.lit(1)))
-    lane = first_case((F.col("job_name") == job.name, STATEMENTS.index(job.statement)) for job in jobs)
-    return materialize(placed.select(*_BODY_JOB, F.col("next_run_id").alias("run_id"), "place", lane.alias("lane")))
+    return materialize(in_lanes(runs.withColumnRenamed("next_run_id", "run_id")))
 
 
 def _reach(step: Step, *outcomes: Outcome, error: Exception | None = None) -> None:
@@ -148,10 +162,12 @@ def _broke_off(outcome: Outcome) -> bool:
     return outcome.error is not None and not isinstance(outcome.error, LoadRefused)
 
 
-def _attempt_all(outcomes: list[Outcome], files: DataFrame, warehouse: Warehouse, strict: bool) -> None:
+def _attempt_all(
+    outcomes: list[Outcome], files: DataFrame, offered: DataFrame, warehouse: Warehouse, strict: bool
+) -> None:
     try:
         _reach(Step.SEARCHING, *outcomes)
-        chosen = choose_together([outcome.job for outcome in outcomes], files)
+        chosen = choose_together([outcome.job for outcome in outcomes], offered)
         _reach(Step.FOUND, *outcomes)
         _reach(Step.READING, *outcomes)
         with stored_sheets(read_sheets(files, chosen)) as sheets:
@@ -215,7 +231,8 @@ def _log_text(outcome: Outcome) -> Column:
     return F.concat_ws("\n", *lines, first_case((fails, log_line(at, Step.FAILED, problem)) for fails, at in failures))
 
 
-def _copy_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
+def copy_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
+    """The ledger of a new warehouse, begun with the entries of a data folder."""
     ledger = ledger_of(warehouse)
     ledger.append(read_table(warehouse.spark, data_dir, "ledger_entries"))
     return ledger
@@ -224,7 +241,7 @@ def _copy_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
 def audited_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three full reloads under a copy of the ledger, and return the entries that they add."""
     warehouse = Warehouse.scratch(spark)
-    _, entries = run_audited(RELOAD_JOBS, read_workbooks(spark, data_dir), warehouse, _copy_ledger(warehouse, data_dir))
+    _, entries = run_audited(RELOAD_JOBS, read_workbooks(spark, data_dir), warehouse, copy_ledger(warehouse, data_dir))
     return entries.select(*_BODY_JOB, "run_id", "status", *Counts._fields)
 
 
@@ -235,7 +252,7 @@ def audited_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, store = warehouse_in_force(spark, data_dir), read_workbooks(spark, data_dir)
     bodies = read_table(spark, data_dir, "entities").select("entity").union(catalog(store).select("entity"))
-    ledger = _copy_ledger(warehouse, data_dir)
+    ledger = copy_ledger(warehouse, data_dir)
     _, entries = run_audited(UPSERT_JOBS, store, warehouse, ledger, expected=every_run(bodies, UPSERT_JOBS))
     steps = F.array_join(logged_steps(F.col("logs"))["step"].cast("array<string>"), ",").alias("log_steps")
     facts = ["fiscal_year", "reason", "rows_in", "rows_out", "rows_stored"]

@@ -36,9 +36,12 @@ CURRENT_FILES = TableDefinition(
 )
 SEEN_FILES = TableDefinition({"doc_id": "string", "modified_us": "bigint", "size_bytes": "bigint"}, key=("doc_id",))
 SET_ASIDE = TableDefinition(
-    {"event_id": "bigint", "record_idx": "int", "doc_id": "string", "reason": "string"},
+    {"event_id": "bigint", "record_idx": "int", "doc_id": "string", "reason": "string", "arrived_at": "timestamp"},
     key=("event_id", "record_idx"),
 )
+_BEYOND_RETRY = _UNROUTABLE, _NOT_A_STATEMENT = "unroutable", "not_a_statement"
+
+LookUp = Callable[[DataFrame], DataFrame]
 
 
 def ingest_files(files: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
@@ -71,9 +74,7 @@ def _load_files(files: DataFrame, warehouse: Warehouse) -> None:
     _apply(loadable.select(*FILING, F.col("modified_at").alias("arrived_at"), "doc_id"), extraction, warehouse)
 
 
-def ingest_notified(
-    messages: DataFrame, warehouse: Warehouse, schedule: Schedule, look_up: Callable[[DataFrame], DataFrame]
-) -> StreamingQuery:
+def ingest_notified(messages: DataFrame, warehouse: Warehouse, schedule: Schedule, look_up: LookUp) -> StreamingQuery:
     """Keep each filing at the loadable file that was notified last.
 
     ``look_up`` gives a part of the store that includes the files for a DataFrame of ``doc_id`` values. A file is
@@ -87,27 +88,47 @@ def ingest_notified(
             .transform(catalog.describe_keys)
             .select(*FILING, *_RANK)
         )
-        named = records.where(F.col("dataset").isNotNull()).select("doc_id").distinct()
-        extraction = extract(catalog.catalog(look_up(named)), named)
-        found = lookup_side(extraction.files().select("doc_id", F.struct("reason").alias("file")))
-        reason = (
-            F.when(F.col("doc_id").isNull(), "unroutable")
-            .when(F.col("dataset").isNull(), "not_a_statement")
-            .when(F.col("file").isNull(), "missing_object")
-            .otherwise(F.col("file.reason"))
-        )
-        assessed = records.join(found, "doc_id", "left").withColumn("reason", reason)
-        arrivals = assessed.where(F.col("reason").isNull()).select(*FILING, *_RANK)
-        set_aside = assessed.where(F.col("reason").isNotNull()).select(*SET_ASIDE.columns).distinct()
-        run_together(
-            warehouse.spark,
-            partial(_apply, arrivals, extraction, warehouse),
-            partial(warehouse.table("set_aside", SET_ASIDE).merge, set_aside),
-        )
+        _load_records(records, warehouse, look_up)
 
     return for_each_batch(messages, load_batch, schedule)
 
 
+def retry_set_aside(warehouse: Warehouse, look_up: LookUp) -> DataFrame:
+    """Offer the records of :func:`ingest_notified` again whose file was missing or rejected, while that stream rests.
+
+    A message can overtake its file, and a file can be mended without a new message. A record keeps the time at which
+    it was sent, so it never displaces a file that was notified later. Those whose file is loadable now leave
+    ``set_aside`` last, so a retry that stops can be repeated. Returns the records with the ``reason`` that remains.
+    """
+    table = _set_aside(warehouse)
+    waiting = catalog.describe_files(table.read().where(~F.col("reason").isin(*_BEYOND_RETRY)))
+    assessed = _load_records(materialize(waiting.select(*FILING, *_RANK)), warehouse, look_up)
+    table.delete(assessed.where(F.col("reason").isNull()).select(*SET_ASIDE.key))
+    return assessed.select(*SET_ASIDE.columns)
+
+
+def _load_records(records: DataFrame, warehouse: Warehouse, look_up: LookUp) -> DataFrame:
+    """Load the files that stored records name. Each record comes back with the ``reason`` if it was set aside."""
+    named = records.where(F.col("dataset").isNotNull()).select("doc_id").distinct()
+    extraction = extract(catalog.catalog(look_up(named)), named)
+    found = lookup_side(extraction.files().select("doc_id", F.struct("reason").alias("file")))
+    reason = (
+        F.when(F.col("doc_id").isNull(), _UNROUTABLE)
+        .when(F.col("dataset").isNull(), _NOT_A_STATEMENT)
+        .when(F.col("file").isNull(), "missing_object")
+        .otherwise(F.col("file.reason"))
+    )
+    assessed = records.join(found, "doc_id", "left").withColumn("reason", reason)
+    arrivals = assessed.where(F.col("reason").isNull()).select(*FILING, *_RANK)
+    set_aside = assessed.where(F.col("reason").isNotNull()).select(*SET_ASIDE.columns).distinct()
+    run_together(
+        warehouse.spark,
+        partial(_apply, arrivals, extraction, warehouse),
+        partial(_set_aside(warehouse).merge, set_aside),
+    )
+    return assessed
+
+
 def current_filings(warehouse: Warehouse) -> DataFrame:
     """Each stored filing with the arrival that it came from, its line count and its accrued total."""
     return _current_files(warehouse).read().join(stored_filings(warehouse), FILING)
@@ -117,6 +138,10 @@ def _current_files(warehouse: Warehouse) -> Table:
     return warehouse.table("current_files", CURRENT_FILES)
 
 
+def _set_aside(warehouse: Warehouse) -> Table:
+    return warehouse.table("set_aside", SET_ASIDE)
+
+
 def _apply(arrivals: DataFrame, extraction: Extraction, warehouse: Warehouse) -> None:
     register = _current_files(warehouse)
     best = CURRENT_FILES.conform(arrivals).groupBy(*FILING).agg(F.max(F.struct(*_RANK)).alias("new"))

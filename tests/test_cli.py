@@ -12,6 +12,7 @@ from erario.sinks.warehouse import Warehouse
 from erario.sources.stores import open_store
 from erario.statements import BALANCE, REVENUE, STATEMENTS
 from erario.streaming.health import JOB_HEALTH
+from erario.streaming.ingest import SET_ASIDE, current_filings
 from erario.streaming.uploads import ARRIVAL_COUNTS
 from tests.support.compare import values
 from tests.support.sheets import path_of, stored_file, upload_message, write_tree
@@ -129,3 +130,25 @@ def test_validation_names_the_file_that_stops_a_strict_reload(spark, tmp_path, w
     assert [warehouse.lines(statement).exists() for statement in STATEMENTS] == [False, True, True]
     failed = run_outcomes(spark, warehouse.location).where("outcome = 'fail'")
     assert values(failed, "entity", "job_name") == [("city", "balance_cp_bulk"), ("town", "balance_cp_bulk")]
+
+
+def test_a_retry_loads_late_and_mended_files_but_displaces_none_notified_later(spark, tmp_path, warehouse, printed):
+    # The empty files stand for damaged uploads.
+    contents = {"mended": b"", "damaged": b"", "replaced": [1]}
+    tree = write_tree(tmp_path / "in", [stored_file(REVENUE, body, 2024, own) for body, own in contents.items()])
+    named = [path_of(REVENUE, body, 2024) for body in ("late", "mended", "damaged", "absent")]
+    first = upload_message(*named, path_of(REVENUE, "replaced", 2024, "old/"))
+    messages = [(1, minute(1), first), (2, minute(2), upload_message(path_of(REVENUE, "replaced", 2024)))]
+    common = ["--folder", tree, "--warehouse", warehouse.location]
+    inbox = add_rows(tmp_path, "notifications", [*messages, (3, minute(3), "{")])
+    cli.main(["watch", "--notifications", inbox, "--checkpoint", f"{tmp_path}/progress", *common])
+
+    arrivals = [stored_file(REVENUE, "late", 2024, [2]), stored_file(REVENUE, "mended", 2024, [3])]
+    write_tree(tmp_path / "in", [*arrivals, stored_file(REVENUE, "replaced", 2024, [4], "old/")])
+    cli.main(["retry-set-aside", *common])
+    outcomes = {report["outcome"]: report["records"] for report in printed()}
+    assert outcomes == {"missing_object": 1, "resolved": 3, "unreadable": 1}
+    stored = values(current_filings(warehouse), "entity", "event_id", "devengado")
+    assert stored == [("late", 1, 2), ("mended", 1, 3), ("replaced", 2, 1)]
+    waiting = values(warehouse.table("set_aside", SET_ASIDE).read(), "event_id", "record_idx", "reason")
+    assert waiting == [(1, 2, "unreadable"), (1, 3, "missing_object"), (3, -1, "unroutable")]

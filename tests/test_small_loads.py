@@ -15,30 +15,16 @@ from erario.plans import audit, loads
 from erario.plans.extract import read_sheets
 from erario.sinks.parquet import ParquetTable
 from erario.sources import catalog, parts, row_groups
-from erario.sources.tables import SCHEMAS, read_table, read_workbooks
+from erario.sources.tables import read_table, read_workbooks
 from erario.statements import BALANCE, EXPENDITURE, STATEMENTS
 from erario.streaming.ingest import stream_notified_load
 from tests.support.compare import values
 from tests.support.sheets import path_of, stored_file, upload_message
-from tests.support.tables import add_rows, arrow_table, frame, minute
+from tests.support.tables import add_rows, frame, minute, write_part
 
 BODIES = [f"body-{n:02}" for n in range(12)]
 
 
-def write_part(folder, name, *groups):
-    """Store workbooks in one part file, given as pairs of a row group and whether its contents stay readable."""
-    path = folder / "workbooks.parquet" / f"{name}.parquet"
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with pq.ParquetWriter(path, arrow_table([], SCHEMAS["workbooks"]).schema) as writer:
-        for files, _ in groups:
-            writer.write_table(arrow_table(files, SCHEMAS["workbooks"]))
-    stored, layout = bytearray(path.read_bytes()), pq.read_metadata(path)
-    for contents in (layout.row_group(n).column(3) for n, (_, readable) in enumerate(groups) if not readable):
-        start, size = contents.dictionary_page_offset or contents.data_page_offset, contents.total_compressed_size
-        stored[start : start + size] = b"\xff" * size
-    path.write_bytes(stored)
-
-
 @pytest.fixture(scope="module")
 def by_year(spark, tmp_path_factory):
     """A part file for each year, of which only the latest has readable contents. It also holds a stray old file."""

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from erario.plans import audit, batch_loads, dispatch, maintenance, reconciled
+from erario.plans import audit, batch_loads, catch_up, dispatch, maintenance, reconciled
 from erario.quality import files, filings, lines, sheets
 from erario.reports import balance as balance_reports
 from erario.reports import labels, runs, spending
@@ -38,6 +38,8 @@ QUERIES = [
     notifications.route_arrivals,
     dispatch.dispatch_invocations,
     audit.next_run_ids,
+    catch_up.load_backlog,
+    catch_up.close_abandoned_runs,
     reconciled.reconciled_year_load,
     batch_loads.load_insert,
     batch_loads.load_upsert,

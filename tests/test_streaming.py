@@ -183,10 +183,10 @@ def test_the_file_notified_last_wins_and_the_rest_is_set_aside(spark, warehouse,
 
     assert values(ingest.current_filings(warehouse), "doc_id", "event_id", "lines", "devengado") == [(b, 3, 1, 4)]
     assert values(warehouse.table("set_aside", ingest.SET_ASIDE).read().drop("doc_id")) == [
-        (2, -1, "unroutable"),
-        (3, 2, "unreadable"),
-        (3, 3, "missing_object"),
-        (3, 4, "not_a_statement"),
+        (2, -1, "unroutable", minute(11)),
+        (3, 2, "unreadable", minute(20)),
+        (3, 3, "missing_object", minute(20)),
+        (3, 4, "not_a_statement", minute(20)),
     ]
     in_one_batch = ingest.stream_notified_load(spark, str(tmp_path))
     assert values(in_one_batch) == [("expenditure", "town", 2024, b, 3, 1, 4)]
