@@ -53,7 +53,8 @@ class PairRanks:
                 if len(pieces) >= _LEAST_SIDE_BY_SIDE:
                     self._merge_side_by_side(spaced, height)
                 else:
-                    spaced = np.ravel([self._merged_alone(piece) for piece in spaced.reshape(len(pieces), -1).tolist()])
+                    for piece in spaced.reshape(len(pieces), -1):
+                        self._merge_alone(piece, height)
                 tokens[places] = spaced[leaves]
         is_live = tokens != _NO_TOKEN
         return tokens[is_live], offsets_of(is_live)[offsets]
@@ -75,10 +76,11 @@ class PairRanks:
             trees.update(previous, self._leaf_values(previous, tokens[previous], merged))
             least = trees.update(left, self._leaf_values(left, merged, tokens[following]))
 
-    def _merged_alone(self, tokens: list[int]) -> list[int]:
-        """The same for one piece. Node i of its tree has the children 2i and 2i + 1."""
-        width = len(tokens)
-        tree, before, after = [_NO_PAIR] * 2 * width, [width - 1, *range(width - 1)], [*range(1, width), 0]
+    def _merge_alone(self, piece: np.ndarray, height: int) -> None:
+        """The same for one piece, through views of flat arrays, which hold no Python object for each number."""
+        width, places = len(piece), np.arange(len(piece), dtype=np.uint32)
+        nodes = MinimumTrees(self._leaf_values(places, piece, np.roll(piece, -1)), height).as_heap()
+        tokens, tree, before, after = map(memoryview, (piece, nodes, np.roll(places, 1), np.roll(places, -1)))
 
         def refresh(place: int) -> None:
             value = self._by_pair.get(tokens[place] << _PLACE_BITS | tokens[after[place]], _NO_PAIR) | place
@@ -87,8 +89,6 @@ class PairRanks:
                 tree[node] = value
                 value, node = min(value, tree[node ^ 1]), node >> 1
 
-        for place in range(width):
-            refresh(place)
         while tree[1] != _NO_PAIR:
             left = tree[1] & _PLACE_MASK
             right = after[left]
@@ -96,7 +96,6 @@ class PairRanks:
             after[left], before[after[right]] = after[right], left
             for place in (right, before[left], left):
                 refresh(place)
-        return tokens
 
     def _leaf_values(self, places: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._merged[self._pairs.get_indexer(left << _PLACE_BITS | right)] | places
@@ -113,6 +112,10 @@ class MinimumTrees:
     def roots(self) -> np.ndarray:
         return self._levels[-1]
 
+    def as_heap(self) -> np.ndarray:
+        """A single tree as one array, in which node 1 is the root and node i has the children 2i and 2i + 1."""
+        return np.concatenate([[_NO_PAIR], *reversed(self._levels)])
+
     def update(self, leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Set at most one leaf of each tree, and return the new roots of those trees."""
         nodes = leaves
