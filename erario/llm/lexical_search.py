@@ -8,6 +8,7 @@ documents of each task.
 
 import string
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil, floor, log
@@ -15,10 +16,10 @@ from math import ceil, floor, log
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.execution import store
+from erario.execution import TABLE_OPTIONS, store
 from erario.llm.arrays import binary_array, chunked, list_array, owners_of, raw_bytes, whole
 from erario.llm.frames import prepare_workers, text_of, text_udf, top_per_group
 from erario.llm.packed import Layout
@@ -60,6 +61,21 @@ class LexicalIndex:
     shards: DataFrame
     documents: int
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "LexicalIndex":
+        """The index that :meth:`write` has left in a folder."""
+        (documents,) = spark.read.parquet(f"{folder}/corpus").first()
+        return cls(spark.read.schema(_SHARDS.ddl).parquet(f"{folder}/shards"), documents)
+
+    def write(self, folder: str) -> None:
+        """Keep the index for later applications, in a folder that holds none yet.
+
+        The size of the corpus is written last, so an index whose writing was cut short cannot be read.
+        """
+        self.shards.write.options(**TABLE_OPTIONS).parquet(f"{folder}/shards")
+        corpus = self.shards.sparkSession.range(1, numPartitions=1).select(F.lit(self.documents).alias("documents"))
+        corpus.write.parquet(f"{folder}/corpus")
+
     def search(self, queries: DataFrame, k: int = 50, batch_bytes: int = 2**20) -> DataFrame:
         """The ``k`` documents with the highest scores above 0 for the ``text`` of each ``item_id``.
 
@@ -68,6 +84,7 @@ class LexicalIndex:
         A query without a known term, such as a null or empty one, gives no rows. Other columns are ignored.
 
         Queries are broadcast in batches whose terms take about ``batch_bytes``, and each batch reads the index once.
+        Its findings are stored before the next is fetched, so only one batch is ever held.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -87,15 +104,24 @@ class LexicalIndex:
         terms = lists.flatten().cast(pa.large_binary()).dictionary_encode()
         places = terms.indices.to_numpy(), lists.offsets.to_numpy()
         queries = _Queries(whole(by_item["item_id"]), terms.dictionary, self.weights(terms.dictionary), *places)
-        search = partial(_search_shards, queries=asked.sparkSession.sparkContext.broadcast(queries), k=k)
-        item_type = asked.schema["item_id"].dataType.simpleString()
-        return self.shards.mapInArrow(search, f"item_id {item_type}, doc_id bigint, score bigint")
+        returns = f"item_id {asked.schema['item_id'].dataType.simpleString()}, doc_id bigint, score bigint"
+        with self._shared(queries) as shared:
+            return store(self.shards.mapInArrow(partial(_search_shards, queries=shared, k=k), returns), "leaders")
+
+    @contextmanager
+    def _shared(self, value: object) -> Iterator[Broadcast]:
+        shared = self.shards.sparkSession.sparkContext.broadcast(value)
+        try:
+            yield shared
+        finally:
+            shared.destroy()
 
     def weights(self, terms: pa.Array) -> np.ndarray:
         """The inverse document frequency of each of some distinct terms over the whole corpus, in thousandths."""
-        count = partial(_count_holders, terms=self.shards.sparkSession.sparkContext.broadcast(terms))
-        counts = self.shards.select(*_DICTIONARIES.names).mapInArrow(count, "term bigint, holders bigint")
-        found, holders = counts.groupBy("term").sum("holders").toArrow().columns, np.zeros(len(terms), np.int64)
+        dictionaries, holders = self.shards.select(*_DICTIONARIES.names), np.zeros(len(terms), np.int64)
+        with self._shared(terms) as shared:
+            counts = dictionaries.mapInArrow(partial(_count_holders, terms=shared), "term bigint, holders bigint")
+            found = counts.groupBy("term").sum("holders").toArrow().columns
         holders[found[0].to_numpy()] = found[1].to_numpy()
         return np.array([floor(1000 * log((2 * self.documents + 2) / (2 * n + 1))) for n in holders.tolist()], np.int64)
 

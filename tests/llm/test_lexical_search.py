@@ -7,8 +7,10 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast
+from pyspark.errors import AnalysisException
 
-from erario.llm.lexical_search import build_lexical_index
+from erario.llm.lexical_search import LexicalIndex, build_lexical_index
 from erario.llm.posting_blocks import Leaders, Shard, ShardSearch
 from erario.llm.queries import benchmark_matches
 from erario.llm.words import Words
@@ -87,5 +89,24 @@ def test_empty_tables_find_nothing(spark, tmp_path, docs, items):
     assert benchmark_matches(spark, data_folder(tmp_path, documents=docs, benchmark=items)).collect() == []
 
 
+def test_a_written_index_ranks_alike_and_is_never_overwritten(spark, tmp_path):
+    docs, items = [(1, "red fox"), (2, "red red hen"), (3, None)], [(1, "red"), (2, "fox hen")]
+    index = build_lexical_index(documents(spark, docs))
+    index.write(str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        index.write(str(tmp_path))
+    found = LexicalIndex.read(spark, str(tmp_path)).search(items_of(spark, items))
+    assert values(found) == by_brute_force(docs, items, 50)
+
+
+def test_a_batch_of_queries_is_released_before_the_next_is_sent(spark, monkeypatch):
+    docs, items, steps = [(1, "red fox"), (2, "hen")], [(1, "red"), (2, "fox"), (3, "hen"), (4, "owl")], []
+    index, send, release = build_lexical_index(documents(spark, docs)), spark.sparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: steps.append("sent") or send(value))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: steps.append("released") or release(shared))
+    assert values(index.search(items_of(spark, items), batch_bytes=6)) == by_brute_force(docs, items, 50)
+    assert steps == ["sent", "released"] * 4
+
+
 def test_the_query_agrees_with_its_sql(spark, data_dir):
     assert_matches_sql(benchmark_matches(spark, data_dir), "benchmark_matches", data_dir)
