@@ -1,13 +1,23 @@
-"""Finding pairs of sets that overlap by half or more, exactly and without comparing all pairs."""
+"""Finding pairs of sets that overlap by half or more, exactly and without comparing all pairs.
 
-from pyspark.sql import DataFrame, Window
+With all items ordered by rarity, two sets that have ``overlap`` items in common still share one after each has
+set aside its ``overlap - 1`` commonest (Chaudhuri et al., 2006). In a large table single items coincide by chance
+far too often, though. So each set keeps ``parts`` more items and hashes what it keeps into that many parts: now
+``parts + 1`` are shared, two of them lie in one part, and sets meet on such couples (Wang et al., 2016).
+Every further item that is kept guarantees one more meeting, so pairs that meet less often need no comparison.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, materialize
+from erario.execution import lookup_side, store
 
 MIN_SIMILARITY = 0.5
 
 _SALTS = 256
+_ITEMS_PER_PART = 4
+_ITEMS_PER_MEETING = 64
+_ITEMS_PER_TASK = 500_000
 
 
 def similar_pairs(sets: DataFrame) -> DataFrame:
@@ -15,17 +25,18 @@ def similar_pairs(sets: DataFrame) -> DataFrame:
 
     Equal sets are searched as one, so a flood of exact copies costs only its output.
     """
-    sets = materialize(sets.withColumn("shape", F.unhex(F.sha2(F.col("items").cast("string"), 256))))
-    shapes = sets.select(F.col("shape").alias("member"), "items").dropDuplicates(["member"])
-    candidates = candidate_pairs(shapes)
+    sets = store(sets.withColumn("shape", F.unhex(F.sha2(F.col("items").cast("string"), 256))), "sets")
+    distinct = sets.select("shape", "items").dropDuplicates(["shape"])
+    shapes = store(distinct.withColumn("member", F.monotonically_increasing_id()), "shapes")
+    candidates = store(candidate_pairs(shapes), "candidates")
 
     shared = F.size(F.array_intersect("items_a", "items_b"))
     matches = (
-        candidates.join(shapes.toDF("id_a", "items_a"), "id_a")
-        .join(shapes.toDF("id_b", "items_b"), "id_b")
+        candidates.join(shapes.toDF("bucket_a", "items_a", "id_a"), "id_a")
+        .join(shapes.toDF("bucket_b", "items_b", "id_b"), "id_b")
         .select(
-            F.col("id_a").alias("bucket_a"),
-            F.col("id_b").alias("bucket_b"),
+            "bucket_a",
+            "bucket_b",
             shared.alias("shared"),
             (shared / (F.size("items_a") + F.size("items_b") - shared)).alias("similarity"),
         )
@@ -37,22 +48,94 @@ def similar_pairs(sets: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """The pairs of ``member`` ids that are worth comparing. Sharing a common template is not enough."""
-    members = materialize(_rare_item_buckets(sets))
-    return _expand(_shared_buckets(members), members).distinct()
+    """The pairs of ``member`` ids that are worth comparing. Sharing a template or a stray item is not enough."""
+    items = sets.agg(F.sum(F.size("items"))).first()[0] or 0
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, items // _ITEMS_PER_TASK)
+    rare = store(_rare_items(sets, tasks), "rare-items")
+    members = store(_couple_buckets(rare, tasks).unionByName(_single_buckets(rare)), "buckets")
+    matches = members.select(F.col("bucket").alias("bucket_a"), F.col("meets").alias("bucket_b"), "scale").distinct()
+    return (
+        _expand(matches, members.hint("merge"), "scale")
+        .where(F.col("id_a") != F.col("id_b"))
+        .groupBy("id_a", "id_b", "scale")
+        .count()
+        .where(F.col("count") >= _meetings(F.col("scale")))
+        .select("id_a", "id_b")
+        .distinct()
+    )
 
 
-def _rare_item_buckets(sets: DataFrame) -> DataFrame:
-    """Two sets that overlap enough must share one of the rarest items of each (Chaudhuri et al., 2006)."""
-    items = materialize(sets.select("member", F.size("items").alias("size"), F.explode("items").alias("item")))
-    repeated = lookup_side(items.groupBy("item").count().where(F.col("count") > 1))
-    rarity = F.row_number().over(Window.partitionBy("member").orderBy(F.asc_nulls_first("count"), "item"))
-    is_rare = F.col("rarity") <= F.col("size") - F.ceil(F.col("size") * MIN_SIMILARITY) + 1
+def _rare_items(sets: DataFrame, tasks: int) -> DataFrame:
+    """For each ``member``, ``scale`` and part: the ``items`` to couple, and the ``rarest``, which serve singly.
+
+    A set's scale is its size cut down to a power of two. Two sets meet at the scale of the larger, which has at most
+    twice the items, so each set takes part at its own scale and the next. Items that only one set has are left out.
+    A set is searched ``singly`` if it is too small to divide, or if couples would draw on an item, such as one of a
+    template, that has more holders than all its rarest items together.
+    """
+    items = sets.select("member", F.size("items").alias("size"), F.explode("items").alias("item"))
+    # These rows compress so well that Spark would otherwise broadcast millions of them.
+    repeated = store(items.groupBy("item").count().where(F.col("count") > 1), "item-counts").hint("merge")
+
+    size, scale, holders, rank = F.col("size"), F.col("scale"), F.col("count"), F.col("rank")
+    own_scale = F.pow(2, F.length(F.bin(size)) - 1).cast("bigint")
+    whole_set = Window.partitionBy("member")
+    first_rare = _first_rare(own_scale)
+    met_singly = F.sum(F.when(rank >= first_rare, holders - 1).otherwise(0)).over(whole_set)
+    commonest = F.max(F.when(rank >= first_rare - _parts(own_scale), holders).otherwise(1)).over(whole_set)
     return (
-        items.join(repeated, "item", "left")
-        .withColumn("rarity", rarity)
-        .where(is_rare & F.col("count").isNotNull())
-        .select("member", F.xxhash64("item").alias("bucket"))
+        items.join(repeated, "item")
+        .repartition(tasks, "member")
+        .withColumn("rank", F.row_number().over(whole_set.orderBy(holders.desc(), "item")))
+        .withColumn("singly", (size < _ITEMS_PER_PART) | (commonest > met_singly))
+        .withColumn("scale", F.explode(F.array(own_scale, 2 * own_scale)))
+        .where(rank >= _first_rare(scale) - F.when(F.col("singly"), 0).otherwise(_parts(scale)))
+        .groupBy("member", "singly", "scale", F.pmod(F.xxhash64("item"), _parts(scale)).alias("part"))
+        .agg(
+            F.sort_array(F.collect_list("item")).alias("items"),
+            F.collect_list(F.when(rank >= _first_rare(scale), F.col("item"))).alias("rarest"),
+        )
+        .drop("part")
+    )
+
+
+def _first_rare(scale: Column) -> Column:
+    """The rank, from the commonest item, at which a set of ``size`` starts to use items singly at this scale."""
+    size = F.col("size")
+    smallest_partner = F.when(scale > size, scale).otherwise(size * MIN_SIMILARITY)
+    overlap = F.ceil((size + smallest_partner) * MIN_SIMILARITY / (1 + MIN_SIMILARITY))
+    return overlap - _meetings(scale) + 1
+
+
+def _meetings(scale: Column) -> Column:
+    return F.floor(scale / _ITEMS_PER_MEETING) + 1
+
+
+def _parts(scale: Column) -> Column:
+    return F.greatest(F.floor(scale / _ITEMS_PER_PART), F.lit(1))
+
+
+def _couple_buckets(rare: DataFrame, tasks: int) -> DataFrame:
+    """A ``bucket`` for every two items of one part that several sets have. It ``meets`` only itself."""
+    return (
+        rare.where(~F.col("singly"))
+        .select("member", "scale", "items", F.posexplode("items").alias("position", "second"))
+        .select("member", "scale", "second", F.explode(F.slice("items", 1, F.col("position"))).alias("first"))
+        .select("member", "scale", F.xxhash64("scale", "first", "second").alias("bucket"))
+        .repartition(tasks, "bucket")
+        .withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("count") > 1)
+        .select("member", "scale", "bucket", F.col("bucket").alias("meets"))
+    )
+
+
+def _single_buckets(rare: DataFrame) -> DataFrame:
+    """Two buckets for an item: its holders that are searched singly, and the others. Each ``meets`` the former."""
+    key = ["scale", "item"]
+    rarest = rare.select("member", "singly", "scale", F.explode("rarest").alias("item"))
+    wanted = lookup_side(rarest.where("singly").select(*key).distinct())
+    return rarest.join(wanted, key, "left_semi").select(
+        "member", "scale", F.xxhash64(*key, "singly").alias("bucket"), F.xxhash64(*key, F.lit(True)).alias("meets")
     )
 
 

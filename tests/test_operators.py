@@ -160,3 +160,35 @@ def test_a_common_template_does_not_make_every_pair_a_candidate(spark):
     candidates = values(similarity.candidate_pairs(frame(spark, sets, "member int, items array<int>")))
     assert (0, 1) in candidates
     assert len(candidates) < 2 * count
+
+
+def test_items_shared_by_chance_do_not_make_candidates(spark):
+    chance, count = random.Random(10), 1_000
+    sets = [(n, sorted(chance.sample(range(30_000), 80))) for n in range(1, count + 1)]
+    sets.append((0, sets[0][1][:40]))
+    candidates = values(similarity.candidate_pairs(frame(spark, sets, "member int, items array<int>")))
+    assert (0, 1) in candidates
+    assert len(candidates) < count
+
+
+def test_a_huge_set_is_no_candidate_for_small_ones(spark):
+    sets = [(n, list(range(20 * n, 20 * n + 20))) for n in range(100)] + [(100, list(range(2_000)))]
+    assert values(similarity.candidate_pairs(frame(spark, sets, "member int, items array<int>"))) == []
+
+
+def test_no_similar_pair_is_lost_at_any_size_among_crowded_items(spark):
+    chance, sets = random.Random(11), {"empty": set()}
+    for size in [*range(1, 70), 96, 127, 128, 129, 192, 255, 256]:
+        for kind, template in [("plain", []), ("templated", list(range(size // 2)))]:
+            pool = template + chance.sample(range(100, 4_000), 2 * size - len(template))
+            sets[f"{size}-{kind}-small"] = set(pool[:size])
+            sets[f"{size}-{kind}-other half"] = set(pool[size:])
+            sets[f"{size}-{kind}-shifted"] = set(pool[size // 3 :][:size])
+            sets[f"{size}-{kind}-double"] = set(pool)
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
+    ]
+    rows = frame(spark, [(name, sorted(items)) for name, items in sets.items()], "id string, items array<double>")
+    assert values(similarity.similar_pairs(rows)) == in_order(expected)
