@@ -154,6 +154,15 @@ def spread(rows: DataFrame, *key: str, like: DataFrame | None = None) -> DataFra
     return rows if (rows if like is None else like).rdd.getNumPartitions() >= cores else rows.repartition(cores, *key)
 
 
+def scanned_bytes(rows: DataFrame, column: str) -> int:
+    """The size of the files that ``rows`` are read from, counting only tables that have this column. No job runs."""
+    unknown = int(rows.sparkSession._jconf.defaultSizeInBytes())
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    sizes = (table.relation().sizeInBytes() for table in tables if table.schema().getFieldIndex(column).isDefined())
+    return sum(size for size in sizes if size != unknown)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all and raise the first failure."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

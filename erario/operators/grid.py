@@ -5,14 +5,29 @@ cannot run hot: a worksheet holds at most 1,048,576 rows however large the table
 sheets of a body that files again and again are spread over the whole cluster.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side
+from erario.execution import lookup_side, scanned_bytes
 
 _FILING = ["dataset", "entity", "fiscal_year"]
 SHEET_COLUMNS = ("doc_id", *_FILING)
 
+STORED_BYTES_PER_TASK = 8 * 1024 * 1024
+
+
+def gather_sheets(rows: DataFrame) -> DataFrame:
+    """Shuffle by sheet into as many tasks as the stored table calls for; a small table is left to Spark.
+
+    Left alone, Spark sizes these tasks by their compressed bytes, and starts no more than the session's shuffle
+    partitions. Sheet rows repeat their ids and labels, so they take many times that size once a window sorts them.
+    """
+    tasks = math.ceil(scanned_bytes(rows, "cells") / STORED_BYTES_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), "doc_id") if tasks > 1 else rows
+
 
 def sheet(*within: str) -> WindowSpec:
     """All rows of one sheet, or those of it that agree in the given columns."""
@@ -44,9 +59,9 @@ def row_range(first: Column | int, end: Column | int) -> Column:
     return (F.col("row_idx") >= first) & (F.col("row_idx") < end)
 
 
-def sheet_width() -> Column:
-    """The length of the sheet's longest row."""
-    return F.max(F.size("cells")).over(sheet())
+def sheet_width(row_width: Column | None = None) -> Column:
+    """The length of the sheet's longest row. With a ``row_width`` taken earlier, ``cells`` need not be shuffled."""
+    return F.max(F.size("cells") if row_width is None else row_width).over(sheet())
 
 
 def sheet_height() -> Column:

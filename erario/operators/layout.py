@@ -20,7 +20,8 @@ def detect_label_column(rows: DataFrame, search_columns: int = 16) -> DataFrame:
     whole_sheet = grid.sheet()
     scores = [F.count_if(F.get("keyed", position)).over(whole_sheet) for position in range(search_columns)]
     return (
-        rows.withColumn("keyed", keyed)
+        grid.gather_sheets(rows)
+        .withColumn("keyed", keyed)
         .withColumn("scores", F.array(*scores))
         .withColumn("label_col", (F.array_position("scores", F.array_max("scores")) - 1).cast("int"))
         .drop("keyed", "scores")

@@ -56,8 +56,9 @@ def split_between_markers(rows: DataFrame, openers: list[Marker], closer: Marker
     start, end = F.col("start_row"), F.col("end_row")
     endless = F.lit(2**31)
     return (
-        rows.withColumn("closes", closer.found())
-        .withColumn("opening", F.min(opening).over(grid.sheet()))
+        rows.withColumns({"closes": closer.found(), "opening": opening})
+        .transform(grid.gather_sheets)
+        .withColumn("opening", F.min("opening").over(grid.sheet()))
         .withColumns({"marker": F.coalesce(marker, F.lit("none")), "start_row": F.col("opening.row_idx")})
         .withColumn("end_row", grid.first_row_where((F.col("row_idx") > start) & F.col("closes")))
         .withColumn("seccion", _section(first_row, F.coalesce(start, endless), F.coalesce(end, endless)))

@@ -53,7 +53,8 @@ class Balance(Statement):
         )
         return (
             self._read_fixed_layout(rows, LABEL_COLUMN)
-            .withColumn("rejected", F.when(grid.sheet_width() != WIDTH, "bad_width"))
+            .transform(grid.gather_sheets)
+            .withColumn("rejected", F.when(grid.sheet_width(F.col("row_width")) != WIDTH, "bad_width"))
             .withColumn("kept_row", grid.first_row_with_same("code"))
             .withColumns({"seccion": F.lit(None).cast("string"), "dropped": dropped})
         )

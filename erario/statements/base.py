@@ -98,6 +98,7 @@ class Statement(ABC):
         printed = F.when(F.col("code").isNotNull(), grid.cell_range(label_col + 1, count))
         return rows.withColumns({"label": label, "code": self.code_of(label)}).withColumns(
             {
+                "row_width": F.size("cells"),
                 "label_col": F.lit(label_col),
                 "amount_cols": F.sequence(F.lit(label_col + 1), F.lit(label_col + count)),
                 "amounts": amounts.parse_each(printed),

@@ -56,7 +56,8 @@ class Expenditure(Statement):
         )
         return (
             self._read_fixed_layout(rows, LABEL_COLUMN)
-            .withColumn("too_narrow", grid.sheet_width() < MIN_WIDTH)
+            .transform(grid.gather_sheets)
+            .withColumn("too_narrow", grid.sheet_width(F.col("row_width")) < MIN_WIDTH)
             .transform(sections.split_at_label, EARMARKED_TITLE, FIRST_ROW)
             .withColumn("kept_row", grid.first_row_with_same("seccion", "code"))
             .withColumns({"rejected": rejected, "dropped": dropped})
@@ -80,7 +81,7 @@ EXPENDITURE = Expenditure()
 
 def split_sections(rows: DataFrame) -> DataFrame:
     """Tag the rows of expenditure sheets with their ``label`` and section."""
-    labelled = rows.withColumn("label", grid.cell(LABEL_COLUMN))
+    labelled = grid.gather_sheets(rows.withColumn("label", grid.cell(LABEL_COLUMN)))
     return sections.split_at_label(labelled, EARMARKED_TITLE, FIRST_ROW)
 
 

@@ -1,16 +1,19 @@
 """The plans that the jobs rely on at scale."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from erario.execution import lookup_side, shared_folder
+from erario.operators import grid
 from erario.operators.membership import probably_among
 from erario.plans.audit import audited_reload
 from erario.plans.extract import read_sheets, workbook_rejects
 from erario.plans.loads import FullReload, LatestUpsert
 from erario.quality.formulas import formula_totals
-from erario.quality.sheets import chapter_total_checks
+from erario.quality.sheets import chapter_total_checks, dropped_rows
 from erario.reports.revenue import revenue_outline
 from erario.reports.spending import top_underspent_lines
 from erario.session import size_shuffles_for
@@ -18,7 +21,9 @@ from erario.sources import catalog, workbooks
 from erario.sources.folders import read_folders
 from erario.sources.tables import read_table, read_workbooks
 from erario.statements import BALANCE, STATEMENTS
-from tests.support.sheets import stored_file, write_tree
+from tests.support.compare import values
+from tests.support.sheets import sheet, stored_file, write_tree
+from tests.support.tables import add_rows
 
 
 @pytest.fixture
@@ -43,6 +48,39 @@ def test_sheet_checks_reuse_the_shuffle_of_their_statement(spark, data_dir, plan
     assert plan_of(query(spark, data_dir)).count("Exchange") == 1
 
 
+@pytest.fixture
+def misshapen_sheets(tmp_path):
+    """Sheets that every statement rejects: too wide, without a section title and with a stray amount."""
+    cells = [["A. Text", *[None] * 8, "5"]] * 9
+    rows = [row for s in STATEMENTS for n in range(200) for row in sheet(f"{s.name}-{n}", s, cells)]
+    return add_rows(tmp_path, "sheet_rows", rows)
+
+
+def divide_sheets(monkeypatch, data_dir, tasks):
+    stored = os.path.getsize(f"{data_dir}/sheet_rows.parquet/part-0.parquet")
+    monkeypatch.setattr(grid, "STORED_BYTES_PER_TASK", stored // tasks, raising=False)
+
+
+def most_rows_of_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_dropped_rows_are_found_by_more_tasks_as_the_table_outgrows_one(spark, misshapen_sheets, monkeypatch):
+    expected = values(dropped_rows(spark, misshapen_sheets))
+    divide_sheets(monkeypatch, misshapen_sheets, 60)
+    found = dropped_rows(spark, misshapen_sheets)
+    assert len(expected) == 5_400 and values(found) == expected
+    assert most_rows_of_a_task(found) <= len(expected) / 20
+
+
+@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda statement: statement.name)
+def test_a_large_statement_is_still_shuffled_once(spark, misshapen_sheets, monkeypatch, plan_of, statement):
+    divide_sheets(monkeypatch, misshapen_sheets, 60)
+    steps = plan_of(statement.lines(read_table(spark, misshapen_sheets, "sheet_rows")), "formatted").split("\n\n")
+    (shuffle,) = (step for step in steps if "hashpartitioning" in step)
+    assert ("cells#" in shuffle) == (statement.name == "revenue")
+
+
 def test_discovery_never_reads_file_contents(spark, data_dir, plan_of):
     assert "content" not in plan_of(catalog.file_resolve(spark, data_dir))
 
