@@ -13,7 +13,7 @@ from erario.plans.audit import audited_reload
 from erario.plans.extract import read_sheets, workbook_rejects
 from erario.plans.loads import FullReload, LatestUpsert
 from erario.quality.formulas import formula_totals
-from erario.quality.sheets import chapter_total_checks, dropped_rows
+from erario.quality.sheets import chapter_total_checks, dropped_rows, sheet_rejects
 from erario.reports.revenue import revenue_outline
 from erario.reports.spending import top_underspent_lines
 from erario.session import size_shuffles_for
@@ -73,6 +73,14 @@ def test_dropped_rows_are_found_by_more_tasks_as_the_table_outgrows_one(spark, m
     assert most_rows_of_a_task(found) <= len(expected) / 20
 
 
+def test_rejected_sheets_are_found_by_more_tasks_as_the_table_outgrows_one(spark, misshapen_sheets, monkeypatch):
+    expected = values(sheet_rejects(spark, misshapen_sheets))
+    divide_sheets(monkeypatch, misshapen_sheets, 60)
+    found = sheet_rejects(spark, misshapen_sheets)
+    assert len(expected) == 600 and values(found) == expected
+    assert most_rows_of_a_task(found) <= len(expected) / 20
+
+
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda statement: statement.name)
 def test_a_large_statement_is_still_shuffled_once(spark, misshapen_sheets, monkeypatch, plan_of, statement):
     divide_sheets(monkeypatch, misshapen_sheets, 60)
