@@ -156,11 +156,21 @@ def spread(rows: DataFrame, *key: str, like: DataFrame | None = None) -> DataFra
 
 def scanned_bytes(rows: DataFrame, column: str) -> int:
     """The size of the files that ``rows`` are read from, counting only tables that have this column. No job runs."""
+    return sum(table.sizeInBytes() for table in _scanned_tables(rows, column))
+
+
+def scanned_rows(rows: DataFrame, column: str) -> int:
+    """The number of rows in the files of :func:`scanned_bytes`. A job counts them without reading any column."""
+    session = rows.sparkSession._jsparkSession
+    return sum(session.baseRelationToDataFrame(table).count() for table in _scanned_tables(rows, column))
+
+
+def _scanned_tables(rows: DataFrame, column: str) -> list:
     unknown = int(rows.sparkSession._jconf.defaultSizeInBytes())
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    sizes = (table.relation().sizeInBytes() for table in tables if table.schema().getFieldIndex(column).isDefined())
-    return sum(size for size in sizes if size != unknown)
+    wanted = (table.relation() for table in tables if table.schema().getFieldIndex(column).isDefined())
+    return [table for table in wanted if table.sizeInBytes() != unknown]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -10,12 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from erario.execution import lookup_side, scanned_bytes
+from erario.execution import lookup_side, scanned_bytes, scanned_rows
 
 _FILING = ["dataset", "entity", "fiscal_year"]
 SHEET_COLUMNS = ("doc_id", *_FILING)
 
 STORED_BYTES_PER_TASK = 8 * 1024 * 1024
+STORED_ROWS_PER_TASK = 250_000
 
 
 def gather_sheets(rows: DataFrame) -> DataFrame:
@@ -23,8 +24,11 @@ def gather_sheets(rows: DataFrame) -> DataFrame:
 
     Left alone, Spark sizes these tasks by their compressed bytes, and starts no more than the session's shuffle
     partitions. Sheet rows repeat their ids and labels, so they take many times that size once a window sorts them.
+    The files are compressed too: their size reveals long rows, but only a count reveals many rows that are alike.
     """
-    tasks = math.ceil(scanned_bytes(rows, "cells") / STORED_BYTES_PER_TASK)
+    by_size = scanned_bytes(rows, "cells") / STORED_BYTES_PER_TASK
+    by_count = scanned_rows(rows, "cells") / STORED_ROWS_PER_TASK
+    tasks = math.ceil(max(by_size, by_count))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(tasks, cores), "doc_id") if tasks > 1 else rows
 

@@ -81,6 +81,22 @@ def test_rejected_sheets_are_found_by_more_tasks_as_the_table_outgrows_one(spark
     assert most_rows_of_a_task(found) <= len(expected) / 20
 
 
+def test_sheets_that_compress_well_are_divided_by_their_rows(spark, misshapen_sheets, monkeypatch):
+    expected = values(sheet_rejects(spark, misshapen_sheets))
+    monkeypatch.setattr(grid, "STORED_ROWS_PER_TASK", 90, raising=False)
+    found = sheet_rejects(spark, misshapen_sheets)
+    assert len(expected) == 600 and values(found) == expected
+    assert most_rows_of_a_task(found) <= len(expected) / 20
+
+
+def test_a_small_file_of_millions_of_rows_gives_no_large_task(spark, tmp_path):
+    blank_forms = spark.range(4_000_000).selectExpr("string(id div 50) AS doc_id", "array('A1. Text', '0') AS cells")
+    blank_forms.write.parquet(f"{tmp_path}/forms")
+    assert sum(part.stat().st_size for part in tmp_path.glob("forms/*.parquet")) < grid.STORED_BYTES_PER_TASK
+    gathered = grid.gather_sheets(spark.read.parquet(f"{tmp_path}/forms"))
+    assert most_rows_of_a_task(gathered) <= 300_000
+
+
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda statement: statement.name)
 def test_a_large_statement_is_still_shuffled_once(spark, misshapen_sheets, monkeypatch, plan_of, statement):
     divide_sheets(monkeypatch, misshapen_sheets, 60)
