stream_notified_load: pick files without shuffling their full rows

Symptom: Loading 33 MB of notifications and workbooks wrote 150 MB of shuffle and read 149 MB.
Evidence: Two joins that only pick files by id moved 80 MB: every decoded row was joined with the notified ids (47 MB), and every finished line, hashed key included, with the winning files (33 MB).
Fix: Files that were not notified are found from one row per file after decoding, and winners are picked before lines are unpivoted and keyed. Tasks decode by statement, so storing the sheets sorts no rows. No new broadcast on the usual path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 802 s, shuffle 1.05 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 297 -> 143 MB; at 6 GB of input CPU 2513 -> 2289 s, shuffle 9.28 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.16 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 739 -> 337 MB; with hot keys, at 1 GB of input CPU 737 -> 716 s, shuffle 1.05 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 297 -> 143 MB.

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
-from erario.execution import materialize_and_measure, run_together, spread, store_briefly
+from erario.execution import (
+    lookup_side,
+    materialize_and_count,
+    materialize_and_measure,
+    run_together,
+    spread,
+    store_briefly,
+)
 from erario.operators import grid
 from erario.operators.membership import probably_among
 from erario.sinks.table import Table
@@ -57,9 +64,13 @@ class Extraction:
     _rows: dict[Statement, DataFrame]
     totals: dict[Statement, Counts]
 
-    def lines(self, statement: Statement, *carry: str) -> DataFrame:
-        """The table rows of one statement."""
-        return statement.to_lines(self._rows[statement], *carry)
+    def lines(self, statement: Statement, *carry: str, only: DataFrame | None = None) -> DataFrame:
+        """The table rows of one statement, from all files or from those whose ``doc_id`` is in ``only``."""
+        rows = self._rows[statement]
+        if only is not None:
+            # Before the rows are unpivoted and given their keys, which would nearly double what the join shuffles.
+            rows = rows.join(only.select("doc_id"), "doc_id", "left_semi")
+        return statement.to_lines(rows, *carry)
 
     def files(self, *carry: str) -> DataFrame:
         """One row per file: sheet rows read, lines produced and, if there are none, the ``reason``."""
@@ -79,7 +90,7 @@ def file_reports(warehouse: Warehouse, statement: Statement) -> Table:
     return warehouse.table(f"{statement.name}_files", FILE_REPORTS)
 
 
-def read_sheets(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+def read_sheets(files: DataFrame, chosen: DataFrame | None = None, rough: bool = False) -> DataFrame:
     """The sheet rows of catalogued files, or only of those whose ``doc_id`` is ``chosen``.
 
     Of a table of workbooks, only the row groups that hold a chosen one are read, by the tasks that decode them
@@ -87,6 +98,7 @@ def read_sheets(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
 
     Where Spark's scan has to read them instead, it drops the other rows of the parts that it opens. If the chosen are
     too many to broadcast, a Bloom filter does that, and the few files that pass it by chance are dropped once decoded.
+    That shuffles every row, so a ``rough`` reading leaves them in, and has each task decode its files by statement.
     A scan's bytes are shuffled only to keep cores busy that it has no split for.
     """
 
@@ -103,14 +115,20 @@ def read_sheets(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     places = parts.locate(files, ids)
     scan = files.where(places.condition)
     if places.ids is None:
-        return decode(spread(probably_among(scan, ids, "doc_id"), "doc_id", like=scan)).join(ids, "doc_id", "left_semi")
+        likely = spread(probably_among(scan, ids, "doc_id"), "doc_id", like=scan)
+        if rough:
+            return decode(likely.sortWithinPartitions("dataset"))
+        return decode(likely).join(ids, "doc_id", "left_semi")
     listed = F.broadcast(files.sparkSession.createDataFrame(places.ids))
     return decode(spread(scan.join(listed, "doc_id", "left_semi"), "doc_id", like=scan))
 
 
-def stored_sheets(sheets: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Decode now and file the rows by statement, so that each statement reads only its own and no workbook twice."""
-    return store_briefly(sheets, "sheets", "dataset")
+def stored_sheets(sheets: DataFrame, in_order: bool = False) -> AbstractContextManager[DataFrame]:
+    """Decode now and file the rows by statement, so that each statement reads only its own and no workbook twice.
+
+    Filing them in folders sorts all rows of a task. If they come ``in_order`` of statement, readers skip pages.
+    """
+    return store_briefly(sheets, "sheets") if in_order else store_briefly(sheets, "sheets", "dataset")
 
 
 def classify_sheets(sheets: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> Extraction:
@@ -121,8 +139,17 @@ def classify_sheets(sheets: DataFrame, statements: Sequence[Statement] = STATEME
 
 def extract(files: DataFrame, chosen: DataFrame | None = None) -> Extraction:
     """Read and classify the files of all three statements in one pass over the store."""
-    with stored_sheets(read_sheets(files, chosen)) as sheets:
-        return classify_sheets(sheets)
+    # Contents without places are always picked by the Bloom filter.
+    rough = chosen is not None and workbooks.holds_content(files) and parts.PART not in files.columns
+    with stored_sheets(read_sheets(files, chosen, rough), in_order=rough) as sheets:
+        return classify_sheets(_without_strays(sheets, chosen) if rough else sheets)
+
+
+def _without_strays(sheets: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The stored sheets that are ``chosen``. The others are found from one row of each file."""
+    decoded = sheets.where(F.col("row_idx") == 0).select("doc_id")
+    strays, count = materialize_and_count(decoded.join(chosen, "doc_id", "left_anti"))
+    return sheets.join(lookup_side(strays), "doc_id", "left_anti") if count else sheets
 
 
 def _classify_one(sheets: DataFrame, statement: Statement) -> tuple[DataFrame, Counts]:

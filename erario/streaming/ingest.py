@@ -154,8 +154,7 @@ def _apply(arrivals: DataFrame, extraction: Extraction, warehouse: Warehouse) ->
     )
 
     def merge(statement: Statement) -> None:
-        lines = extraction.lines(statement, "doc_id").join(winners, "doc_id", "left_semi")
-        warehouse.lines(statement).merge(lines.drop("doc_id"), PERIOD)
+        warehouse.lines(statement).merge(extraction.lines(statement, only=winners), PERIOD)
 
     merges = [partial(merge, statement) for statement in STATEMENTS if changed[statement.name]]
     run_together(warehouse.spark, *merges)
