@@ -3,7 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# Values that take the place of columns as rows are written. These keep their types and have no part in the layout.
+Finish = dict[str, Column]
 
 
 @dataclass(frozen=True)
@@ -32,12 +35,14 @@ class TableDefinition:
         values = {name: f"`{name}`" if name in given else "NULL" for name in self.columns}
         return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows to a new Parquet folder in this layout."""
+    def write(self, rows: DataFrame, path: str, finish: Finish | None = None) -> None:
+        """Write rows to a new Parquet folder in this layout. ``finish`` is computed after the shuffle and the sort."""
         # Rebalancing splits a hot partition over many tasks and merges small ones into few files.
         rows = self.conform(rows).hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        if finish:
+            rows = rows.withColumns(finish)
         rows.write.partitionBy(*self.partition_by).parquet(path)
 
     def no_rows(self, spark: SparkSession) -> DataFrame:

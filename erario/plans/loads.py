@@ -83,7 +83,7 @@ class Job(ABC):
 
     def write(self, extraction: Extraction, warehouse: Warehouse) -> None:
         """Store the lines, and only then the report that says so for each file."""
-        self._store(extraction.lines(self.statement), warehouse.lines(self.statement))
+        self._store(extraction, warehouse.lines(self.statement))
         extraction.record(warehouse)
 
     def _objection(self, extraction: Extraction, strict: bool) -> str | None:
@@ -99,7 +99,7 @@ class Job(ABC):
     def _choose(self, resolved: DataFrame) -> DataFrame: ...
 
     @abstractmethod
-    def _store(self, lines: DataFrame, table: Table) -> None: ...
+    def _store(self, extraction: Extraction, table: Table) -> None: ...
 
 
 class FullReload(Job):
@@ -114,8 +114,8 @@ class FullReload(Job):
         empty = f"None of the {self.statement.name} workbooks gives a line"
         return super()._objection(extraction, strict) or (None if extraction.totals[self.statement].rows_out else empty)
 
-    def _store(self, lines: DataFrame, table: Table) -> None:
-        table.reload(lines)
+    def _store(self, extraction: Extraction, table: Table) -> None:
+        table.reload(*self.statement.defer_keys(extraction.lines(self.statement, "row_idx")))
 
 
 class Upsert(Job):
@@ -126,7 +126,8 @@ class Upsert(Job):
 
     suffix = "single"
 
-    def _store(self, lines: DataFrame, table: Table) -> None:
+    def _store(self, extraction: Extraction, table: Table) -> None:
+        lines = extraction.lines(self.statement)
         require_valid_keys(lines, self.statement.table.key)
         table.merge(lines, PERIOD)
 

@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.definition import TableDefinition
+from erario.definition import Finish, TableDefinition
 from erario.execution import is_single_process, new_work_folder
 from erario.functions.money import finite
 from erario.sinks.table import Table
@@ -103,9 +103,9 @@ class JdbcTable(Table):
         with self._staged(TableDefinition(dict(keys.dtypes)), keys.dropna()) as stage:
             self._transact(*self._delete_sql(keys.columns, stage))
 
-    def reload(self, rows: DataFrame) -> None:
+    def reload(self, rows: DataFrame, finish: Finish | None = None) -> None:
         self.create()
-        with self._staged(self.definition, rows) as stage:
+        with self._staged(self.definition, rows.withColumns(finish) if finish else rows) as stage:
             self._transact(f"TRUNCATE TABLE {_quote(self._name)}", self._insert_sql(self.definition, stage))
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -19,7 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.definition import TableDefinition
+from erario.definition import Finish, TableDefinition
 from erario.execution import lookup_side
 from erario.filesystem import FileSystem
 from erario.sinks.table import Table
@@ -94,16 +94,16 @@ class ParquetTable(Table):
         current = self._current()
         self._change(current, current.definition.no_rows(self.spark), keys)
 
-    def reload(self, rows: DataFrame) -> None:
-        self._fill(self._current(), rows)
+    def reload(self, rows: DataFrame, finish: Finish | None = None) -> None:
+        self._fill(self._current(), rows, finish)
 
     def overwrite(self, rows: DataFrame) -> None:
         current = self._current()
         self._fill(replace(current, definition=current.definition.with_columns_of(rows)), rows)
 
-    def _fill(self, current: _Pointer, rows: DataFrame) -> None:
+    def _fill(self, current: _Pointer, rows: DataFrame, finish: Finish | None = None) -> None:
         count = rows.count()
-        self._write(replace(current, rows=count, buckets=self._buckets_for(count), partitions={}), rows)
+        self._write(replace(current, rows=count, buckets=self._buckets_for(count), partitions={}), rows, finish)
 
     def _change(self, current: _Pointer, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Rewrite the partitions that gain one of the rows or lose one to the ``replaced`` keys."""
@@ -138,12 +138,12 @@ class ParquetTable(Table):
         reader = self.spark.read.schema(self.definition.ddl).option("basePath", self._data)
         return reader.parquet(*paths).select(*self.definition.columns)
 
-    def _write(self, pointer: _Pointer, rows: DataFrame) -> None:
+    def _write(self, pointer: _Pointer, rows: DataFrame, finish: Finish | None = None) -> None:
         """Publish the pointer with further partitions, which hold the rows."""
         definition, write = pointer.definition, f"write_id=w{uuid.uuid4().hex}"
         levels = (*definition.partition_by, _BUCKET)
         layout = replace(definition, columns=definition.columns | {_BUCKET: "int"}, partition_by=levels)
-        layout.write(definition.conform(rows).withColumn(_BUCKET, pointer.bucket()), f"{self._data}/{write}")
+        layout.write(definition.conform(rows).withColumn(_BUCKET, pointer.bucket()), f"{self._data}/{write}", finish)
         written = dict.fromkeys(self._storage.data_below(f"data/{write}", len(levels)), write)
         if written.keys() & pointer.partitions.keys():
             raise RuntimeError("The rows changed between two readings, so the table was left alone; store them first")

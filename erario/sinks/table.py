@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.definition import TableDefinition
+from erario.definition import Finish, TableDefinition
 from erario.execution import lookup_side
 from erario.operators.membership import among
 
@@ -59,8 +59,11 @@ class Table(ABC):
         """Take out all rows that equal a row of ``keys`` in its columns."""
 
     @abstractmethod
-    def reload(self, rows: DataFrame) -> None:
-        """Replace the contents and keep the definition."""
+    def reload(self, rows: DataFrame, finish: Finish | None = None) -> None:
+        """Replace the contents and keep the definition.
+
+        ``finish`` computes columns from the rest of their row at the last moment, so that they are not shuffled.
+        """
 
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:

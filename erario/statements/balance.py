@@ -37,6 +37,7 @@ class Balance(Statement):
         partition_by=("fiscal_year",),
         sort_by=("entity",),
     )
+    grain = ("concept", "type")
     lines_per_row = len(amount_names)
 
     def accrued(self) -> Column:

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.definition import TableDefinition
+from erario.definition import Finish, TableDefinition
 from erario.functions import amounts, dates
 from erario.functions.keys import surrogate_key
 from erario.operators import grid
@@ -45,6 +45,8 @@ class Statement(ABC):
 
     amount_names: tuple[str, ...]
     table: TableDefinition
+    # What :meth:`line_key` is given for a line: a column of the table, then another one or ``row_idx``.
+    grain: tuple[str, str]
     lines_per_row = 1
 
     @property
@@ -85,6 +87,15 @@ class Statement(ABC):
         """The key of the line that ``grain`` identifies within one body's statement for a year."""
         return surrogate_key(F.lit(self.name), F.col("entity"), F.col("fiscal_year"), *grain)
 
+    def defer_keys(self, lines: DataFrame) -> tuple[DataFrame, Finish]:
+        """Lines that carry their ``row_idx`` as table rows with a stub for each key, and what turns it into the key.
+
+        A key is a hash, which does not compress: it weighs about as much in a shuffle as the rest of its line.
+        """
+        group, item = map(F.col, self.grain)
+        stubs = lines.withColumn("surrogate_key", item.cast("string")).drop("row_idx")
+        return stubs, {"surrogate_key": self.line_key(group, F.col("surrogate_key"))}
+
     def code_of(self, label: Column) -> Column:
         """The code of which a section keeps only the first row; null if the statement keeps repeats."""
         return F.lit(None).cast("string")

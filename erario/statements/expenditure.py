@@ -42,6 +42,7 @@ class Expenditure(Statement):
         partition_by=("fiscal_year",),
         sort_by=("entity",),
     )
+    grain = ("seccion", "codigo")
 
     def code_of(self, label: Column) -> Column:
         return codes.item_code(label)

@@ -50,6 +50,7 @@ class Revenue(Statement):
         partition_by=("fiscal_year",),
         sort_by=("entity",),
     )
+    grain = ("seccion", "row_idx")
 
     def _apply_rules(self, rows: DataFrame) -> DataFrame:
         laid_out = (
