rekey_loaded_lines: compute the repaired rows once

Symptom: Repairing a table of 0.02 GB wrote and read 205 MB of shuffle.
Evidence: The table counts its rows before writing them, so the join with the last loads (36 MB) and the grouping by line (42 MB) both ran twice on whole rows.
Fix: The repaired rows are stored once in a compressed scratch table, which serves the count and the write and is released afterwards. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 242 s, shuffle 2.42 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.71 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 1032 -> 992 s, shuffle 15.68 -> 9.70 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.71 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 307 -> 268 s, shuffle 1.97 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.definition import TableDefinition
-from erario.execution import new_work_folder
+from erario.execution import new_work_folder, store_briefly
 from erario.functions import dates, money
 from erario.functions.cases import first_case
 from erario.functions.text import label_or_null
@@ -75,7 +75,10 @@ def rekey(lines: DataFrame) -> DataFrame:
 def rekey_loaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the expenditure table without its copies, and map each old key to its stable successor."""
     table = Warehouse.scratch(spark).lines(EXPENDITURE)
-    table.overwrite(rekey(read_table(spark, data_dir, EXPENDITURE.table_name)))
+    repaired = rekey(read_table(spark, data_dir, EXPENDITURE.table_name))
+    # The table counts its rows before it writes them, which would run the join and the grouping twice.
+    with store_briefly(repaired, "rekeyed") as stored:
+        table.overwrite(stored)
     return table.read().select(*_EXPENDITURE_LINE, "surrogate_key", "old_key", "load_id", "copies_removed")
 
 
